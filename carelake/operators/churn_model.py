@@ -1,0 +1,127 @@
+"""The trained churn model: a stratified split, gradient-boosted trees and scoring, on MLlib."""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from carelake.functions.numeric import stable_uniform
+from carelake.operators.churn_rules import (
+    FEATURES,
+    SEED,
+    as_score_table,
+    is_labelled,
+    with_risk_band,
+    with_top_reason,
+)
+from carelake.operators.ranking import numbered
+
+TRAIN, TEST = "train", "test"
+TEST_SHARE = 0.25
+TREES = 100
+TREE_DEPTH = 3
+LEARNING_RATE = 0.1
+
+# The two features that may be unknown. Neither stand-in is extreme: a middling tenure, and no
+# evidence of autopay.
+STAND_INS = {"tenure_months": 24, "autopay": 0}
+
+# Boosting runs a few hundred short jobs, so a task needs enough rows to be worth scheduling.
+_FEWEST_ROWS_PER_TASK = 20_000
+_MOST_ROWS_PER_TASK = 1_000_000
+
+
+def stratified_split(
+    accounts: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED
+) -> DataFrame:
+    """The labelled accounts with a ``split``, holding out exactly the given share of each label.
+
+    Accounts are taken in the order of a seeded hash of their id, so neither the order nor the
+    partitioning of the input matters. The share is rounded up to a whole account.
+    """
+    draw = stable_uniform("account_id", seed, "split")
+    drawn = accounts.where(is_labelled()).withColumn("draw", draw)
+    ranked = numbered(drawn, ["draw", "account_id"], by=["churn_label"], size="peers")
+    held_out = F.col("position") <= F.ceil(F.col("peers") * F.lit(test_share).cast("decimal(7,6)"))
+    return ranked.select(*accounts.columns, F.when(held_out, TEST).otherwise(TRAIN).alias("split"))
+
+
+def _with_vector(features: DataFrame) -> DataFrame:
+    filled = {f"{name}_filled": F.coalesce(name, F.lit(value)) for name, value in STAND_INS.items()}
+    inputs = [f"{name}_filled" if name in STAND_INS else name for name in FEATURES]
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+    return assembler.transform(features.withColumns(filled))
+
+
+@dataclass(frozen=True)
+class ChurnModel:
+    """Fitted trees with the facts of their training. ``version`` is set by the registry."""
+
+    classifier: GBTClassificationModel
+    train_rows: int
+    test_rows: int
+    test_auc: float | None
+    version: int | None = None
+
+    def importances(self) -> dict[str, float]:
+        """Each feature's share of the gain of all splits."""
+        return dict(zip(FEATURES, self.classifier.featureImportances.toArray().tolist()))
+
+    def predict(self, features: DataFrame) -> DataFrame:
+        """Add ``churn_probability``, to three places, and its ``risk_band``. No row is dropped."""
+        predicted = self.classifier.transform(_with_vector(features))
+        probability = F.round(vector_to_array(F.col("probability"))[1], 3)
+        return with_risk_band(
+            predicted.select(*features.columns, probability.alias("churn_probability"))
+        )
+
+    def scores(self, features: DataFrame, as_of: date) -> DataFrame:
+        """The score table for stored features, with reasons weighted by feature importance."""
+        return as_score_table(with_top_reason(self.predict(features), self.importances()), as_of)
+
+
+def train(split: DataFrame, trees: int = TREES, seed: int = SEED) -> ChurnModel:
+    """Fit the trees on all training accounts of a split, and measure them on the held-out ones.
+
+    Boosting cuts its lineage with checkpoints in the shared folder, so a lost executor costs at
+    most a few trees. The ROC area is exact, and unknown unless both labels were held out.
+    """
+    counts = split.groupBy("split", "churn_label").count().collect()
+    train_rows = sum(row["count"] for row in counts if row["split"] == TRAIN)
+    test_rows_by_label = [row["count"] for row in counts if row["split"] == TEST]
+    if train_rows == 0:
+        raise ValueError("Too few accounts with observed churn to train on; use stand-in labels")
+
+    cores = split.sparkSession.sparkContext.defaultParallelism
+    tasks = max(
+        min(cores, math.ceil(train_rows / _FEWEST_ROWS_PER_TASK)),
+        math.ceil(train_rows / _MOST_ROWS_PER_TASK),
+    )
+    vectors = _with_vector(split)
+    # A fixed layout makes the trees independent of how the input happened to be partitioned.
+    training = (
+        vectors.where(F.col("split") == TRAIN)
+        .repartition(tasks, "account_id")
+        .sortWithinPartitions("account_id")
+    )
+    classifier = GBTClassifier(
+        labelCol="churn_label",
+        maxIter=trees,
+        maxDepth=TREE_DEPTH,
+        stepSize=LEARNING_RATE,
+        seed=seed,
+    ).fit(training)
+
+    test_auc = None
+    if len(test_rows_by_label) == 2:
+        evaluator = BinaryClassificationEvaluator(labelCol="churn_label", numBins=0)
+        test_auc = evaluator.evaluate(classifier.transform(vectors.where(F.col("split") == TEST)))
+    return ChurnModel(classifier, train_rows, sum(test_rows_by_label), test_auc)

@@ -1,0 +1,89 @@
+"""Numbered versions of the churn model, kept in a folder."""
+
+from __future__ import annotations
+
+import logging
+
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.sql import SparkSession
+
+from carelake.operators.churn_model import ChurnModel
+from carelake.operators.churn_rules import FEATURES
+from carelake.sources import files
+
+log = logging.getLogger(__name__)
+
+_CARD = "card.json"
+_REGISTRY_ERRORS = (Py4JError, PySparkException, OSError, LookupError, ValueError)
+
+
+class ModelRegistry:
+    """Each version is a folder with the trees and a card that describes them.
+
+    The card is written last, so an interrupted save is never served. Nothing is overwritten.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = str(folder).rstrip("/")
+
+    def versions(self) -> list[int]:
+        """The complete versions, in numeric order."""
+        names = files.folders_holding(self.spark, self.folder, _CARD)
+        return sorted(int(name) for name in names if name.isdecimal())
+
+    def card(self, version: int) -> dict:
+        """The type, features, row counts and held-out ROC area of a version."""
+        return files.read_json(self.spark, f"{self.folder}/{version}/{_CARD}")
+
+    def register(self, model: ChurnModel, version: int | None = None) -> int:
+        """Save the model under the given number, or the next unused one, and return that."""
+        if version is None:
+            files.make_folder(self.spark, self.folder)
+            names = files.list_names(self.spark, self.folder)
+            version = max((int(name) for name in names if name.isdecimal()), default=0) + 1
+        model.classifier.save(f"{self.folder}/{version}/model")
+        card = {
+            "model_type": type(model.classifier).__name__,
+            "trees": model.classifier.getNumTrees,
+            "features": FEATURES,
+            "train_rows": model.train_rows,
+            "test_rows": model.test_rows,
+            "test_auc": model.test_auc,
+        }
+        files.write_json(self.spark, f"{self.folder}/{version}/{_CARD}", card)
+        log.info("Registered churn model version %d with test ROC area %s", version, model.test_auc)
+        return version
+
+    def try_register(self, model: ChurnModel) -> int | None:
+        """Like :meth:`register`, but a failure is only reported: scores matter more."""
+        try:
+            return self.register(model)
+        except _REGISTRY_ERRORS as error:
+            log.warning("Could not register the churn model in %s: %s", self.folder, error)
+            return None
+
+    def load(self, version: int) -> ChurnModel:
+        """One version of the model."""
+        card = self.card(version)
+        if tuple(card["features"]) != FEATURES:
+            raise ValueError(f"Churn model version {version} was trained on other features")
+        classifier = GBTClassificationModel.load(f"{self.folder}/{version}/model")
+        return ChurnModel(
+            classifier, card["train_rows"], card["test_rows"], card["test_auc"], version
+        )
+
+    def latest(self, fallback: ChurnModel | None = None) -> ChurnModel:
+        """The highest version. If that cannot be loaded, warn and use ``fallback``, if given."""
+        try:
+            versions = self.versions()
+            if not versions:
+                raise LookupError(f"No churn model is registered in {self.folder}")
+            return self.load(versions[-1])
+        except _REGISTRY_ERRORS as error:
+            if fallback is None:
+                raise
+            log.warning("Could not load the latest churn model; using the one in memory: %s", error)
+            return fallback
