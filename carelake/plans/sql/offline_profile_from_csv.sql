@@ -1,0 +1,7 @@
+-- The smaller profile: empty text reads as null, and there are no scores.
+SELECT customer_id, account_id, nullif(first_name, '') AS first_name,
+       nullif(last_name, '') AS last_name, nullif(account_status, '') AS account_status, autopay,
+       nullif(city, '') AS city, nullif(zip, '') AS zip, active_products, total_mrc,
+       last_invoice_amount, last_invoice_due, last_invoice_paid, last_invoice_is_first_bill,
+       open_balance, NULL::TEXT AS risk_band
+FROM customer_360
