@@ -22,7 +22,7 @@ from carelake.operators.churn_rules import (
     with_risk_band,
     with_top_reason,
 )
-from carelake.operators.ranking import numbered
+from carelake.operators.ranking import numbered_within
 
 TRAIN, TEST = "train", "test"
 TEST_SHARE = 0.25
@@ -49,7 +49,7 @@ def stratified_split(
     """
     draw = stable_uniform("account_id", seed, "split")
     drawn = accounts.where(is_labelled()).withColumn("draw", draw)
-    ranked = numbered(drawn, ["draw", "account_id"], by=["churn_label"], size="peers")
+    ranked = numbered_within(drawn, ["churn_label"], ["draw", "account_id"], size="peers")
     held_out = F.col("position") <= F.ceil(F.col("peers") * F.lit(test_share).cast("decimal(7,6)"))
     return ranked.select(*accounts.columns, F.when(held_out, TEST).otherwise(TRAIN).alias("split"))
 

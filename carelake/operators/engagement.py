@@ -11,7 +11,7 @@ from carelake.functions.temporal import HOUR_SECONDS, utc_day
 from carelake.operators.console import primary_accounts
 from carelake.operators.joins import latest_preceding, lookup
 from carelake.operators.products import account_owners
-from carelake.operators.ranking import numbered
+from carelake.operators.ranking import numbered_within
 from carelake.operators.rollups import CANCEL_REQUEST
 from carelake.session import stacked
 from carelake.sources.event_feeds import OUTAGE_EVENTS, WEB_SESSIONS, Feed
@@ -89,7 +89,7 @@ def customer_events(tables: Tables, feed: Feed, columns: Sequence[str], total: s
     shown = (feed.key, feed.time_column, *columns)
     records = _of_known_customers(tables.rows(feed.name, "customer_id", *shown), tables)
     in_time = [F.asc_nulls_last(feed.time_column), feed.key]
-    ranked = numbered(records, in_time, by=["customer_id"], size=total)
+    ranked = numbered_within(records, ["customer_id"], in_time, size=total)
     return ranked.select("customer_id", "position", *shown, total)
 
 
@@ -110,10 +110,10 @@ def customer_timeline(tables: Tables) -> DataFrame:
         )
         for feed in (OUTAGE_EVENTS, WEB_SESSIONS)
     )
-    spans = numbered(
+    spans = numbered_within(
         _of_known_customers(records, tables),
+        ["customer_id", "feed"],
         ["valid_from", "record_id"],
-        by=["customer_id", "feed"],
         following=("valid_to", "valid_from"),
     )
     properties = (name for names in TIMELINE_PROPERTIES.values() for name in names)

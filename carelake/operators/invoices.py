@@ -15,7 +15,7 @@ from carelake.operators.billing import CREDIT, ONE_TIME, RECURRING, USAGE
 from carelake.operators.glossary import is_past_due
 from carelake.operators.joins import lookup
 from carelake.operators.products import account_owners
-from carelake.operators.ranking import numbered, top_per_group
+from carelake.operators.ranking import numbered_within, top_per_group
 from carelake.sources.tables import Tables
 
 INVOICES_SHOWN = 12
@@ -65,7 +65,7 @@ def first_bill_lines(tables: Tables) -> DataFrame:
         where=F.col("is_first_bill"),
     )
     largest_first = [F.desc_nulls_last("amount"), "invoice_id", "invoice_line_id"]
-    ranked = numbered(lines, largest_first, by=["account_id"])
+    ranked = numbered_within(lines, ["account_id"], largest_first)
     return ranked.select("account_id", "position", *lines.columns[1:])
 
 

@@ -26,7 +26,8 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     renamed = {key: f"parent_{key}" for key in keys}
-    same_hash = F.xxhash64(*keys) == F.xxhash64(*renamed.values())
+    alike = (F.col(renamed[key]).cast(rows.schema[key].dataType) for key in keys)
+    same_hash = F.xxhash64(*keys) == F.xxhash64(*alike)
     same_key = [F.col(key) == F.col(parent_key) for key, parent_key in renamed.items()]
     joined = rows.join(parents.withColumnsRenamed(renamed), [same_hash, *same_key], how)
     return joined.drop(*renamed.values())

@@ -1,31 +1,19 @@
-"""Help articles: index records, and keyword search ranked by BM25.
-
-The ranking follows Robertson and Zaragoza, "The Probabilistic Relevance Framework" (2009).
-"""
+"""Help articles as records of the knowledge index."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.arrays import present
-from carelake.functions.text import first_line, or_empty, tokens
-from carelake.operators.joins import lookup
-from carelake.operators.ranking import numbered, top_per_group
-from carelake.sources.workspace import materialize
-
-ALL_SOURCES = "all"
-ARTICLES_SHOWN = 5
-K1, B = 1.2, 0.75
+from carelake.functions.text import first_line, or_empty
+from carelake.operators.ranking import numbered
 
 
 def index_records(articles: DataFrame) -> DataFrame:
     """Markdown articles, given as ``source`` (the file name) and ``content``, as index records.
 
-    Ids follow the order of the file names. The title is the first line without its heading marks,
-    or the file's stem if the article is empty.
+    Ids follow the order of the file names, and only those names are sorted. The title is the first
+    line without its heading marks, or the file's stem if the article is empty.
     """
     places = numbered(articles.select("source"), ["source"])
     content = or_empty("content")
@@ -37,38 +25,3 @@ def index_records(articles: DataFrame) -> DataFrame:
         content.alias("content"),
         "source",
     )
-
-
-def search(
-    articles: DataFrame,
-    questions: DataFrame,
-    sources: Sequence[str] = (),
-    limit: int = ARTICLES_SHOWN,
-) -> DataFrame:
-    """The best articles for each question, among all articles and within each given source."""
-    text = or_empty("text")
-    words = tokens(F.concat_ws("\n", first_line(text), text))
-    asked = questions.select("item_id", F.explode(F.array_distinct(tokens("text"))).alias("token"))
-    tokenized = articles.repartition("doc_id").select("doc_id", "source", words.alias("words"))
-    measured = tokenized.withColumn("length", F.size("words"))
-    count, mean_length = measured.agg(F.count("*"), F.avg("length")).first()
-    found = measured.select("doc_id", "source", "length", F.explode("words").alias("token"))
-    postings = materialize(
-        lookup(found, asked.select("token").distinct(), "token", "left_semi")
-        .groupBy("doc_id", "source", "length", "token")
-        .agg(F.count("*").alias("tf"))
-    )
-    df, tf = F.count("*"), F.col("tf")
-    idf = postings.groupBy("token").agg(F.log(1 + (count - df + 0.5) / (df + 0.5)).alias("idf"))
-    gain = F.col("idf") * (K1 + 1) * tf / (tf + K1 * (1 - B + B * F.col("length") / mean_length))
-    scored = (
-        lookup(postings, lookup(asked, idf, "token", "inner"), "token", "inner")
-        .groupBy("item_id", "doc_id", "source")
-        .agg(F.sum(gain).alias("score"))
-    )
-    source = F.col("source")
-    scopes = present(F.lit(ALL_SOURCES), F.when(source.isin(list(sources)), source))
-    scoped = scored.withColumn("scope", F.explode(scopes))
-    order = [F.round("score", 6).desc(), "doc_id"]
-    best = top_per_group(scoped, ["item_id", "scope"], order, limit)
-    return best.select("item_id", "scope", "position", "doc_id", "score")

@@ -11,6 +11,10 @@ from carelake.sources.workspace import materialize
 
 Order = Sequence[Column | str]
 
+_WHOLE_WINDOW = (Window.unboundedPreceding, Window.unboundedFollowing)
+# Spark's increasing ids count the rows of a partition in their lower 33 bits.
+_IDS_PER_PARTITION = 2**33
+
 
 def first_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
     """The whole row with the lowest ``order`` of each key, found by partial aggregation."""
@@ -27,7 +31,7 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, limit: int)
     """
     pushed_down = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     if limit > pushed_down:
-        return numbered(rows, order, by=by).where(F.col("position") <= limit)
+        return numbered_within(rows, by, order).where(F.col("position") <= limit)
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     kept = rows.withColumn("position", place).where(F.col("position") <= limit)
     return kept.withColumn("position", F.col("position").cast("long"))
@@ -39,50 +43,66 @@ def top_overall(rows: DataFrame, order: Order, limit: int) -> DataFrame:
     return rows.orderBy(*order).limit(limit).withColumn("position", place)
 
 
-def numbered(
+def _sliced(rows: DataFrame, order: Order) -> DataFrame:
+    """The rows cut into even, ordered slices, each with its ``_slice`` and its ``_row`` in it.
+
+    The cut points come from a sample, so the result is stored before anything reads it twice.
+    """
+    row_in_slice = F.monotonically_increasing_id() % _IDS_PER_PARTITION
+    return materialize(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_slice": F.spark_partition_id(), "_row": row_in_slice})
+    )
+
+
+def numbered(rows: DataFrame, order: Order) -> DataFrame:
+    """Add each row's ``position``, from 1, in the whole table. ``order`` must leave no ties.
+
+    Each slice of the sorted rows is numbered on its own, and shifted by the sizes of the slices
+    before it. Only those sizes, one row per partition, pass through one task and are broadcast.
+    """
+    sliced = _sliced(rows, order)
+    before = F.sum("count").over(Window.orderBy("_slice")) - F.col("count")
+    offsets = sliced.groupBy("_slice").count().select("_slice", before.alias("_before"))
+    position = (F.col("_before") + F.col("_row") + 1).alias("position")
+    return sliced.join(F.broadcast(offsets), "_slice").select(*rows.columns, position)
+
+
+def numbered_within(
     rows: DataFrame,
+    by: Sequence[str],
     order: Order,
     *,
-    by: Sequence[str] = (),
     size: str | None = None,
     following: tuple[str, str] | None = None,
 ) -> DataFrame:
-    """Add each row's ``position``, from 1, within its group or else within the whole table.
+    """Add each row's ``position``, from 1, within its group. ``order`` must leave no ties.
 
-    ``order`` must leave no ties, and the ``by`` columns must not be null. ``size`` names a column
-    for the number of rows in the group. ``following`` is a pair: the name of a new column, and the
-    column whose value in the group's next row it takes.
+    ``size`` names a column for the number of rows in the group. ``following`` is a pair: the name
+    of a new column, and the column whose value in the group's next row it takes.
 
-    Rows are range-partitioned by group and order, which cuts large groups into even slices. Each
-    slice is numbered on its own and shifted by the rows of the slices before it. The cut points
-    come from a sample, so the sliced rows are stored before they are read twice.
+    Slicing by group and order cuts a large group into pieces of bounded size. Each piece is
+    numbered on its own, and then stitched to its neighbours.
     """
-    sliced = materialize(
-        rows.repartitionByRange(*by, *order)
-        .sortWithinPartitions(*by, *order)
-        .withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
-    )
-    group = list(by) or [F.lit(0)]
+    sliced = _sliced(rows, [*by, *order]).withColumn("_group", F.struct(*by))
     leading = F.min_by(following[1], "_row") if following else F.lit(None)
-    pieces = sliced.groupBy(*by, "_slice").agg(F.count("*").alias("rows"), leading.alias("leading"))
-    in_order = Window.partitionBy(*group).orderBy("_slice")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # Only a group that crosses a cut needs its neighbours: at most two rows for each slice.
-    seams = pieces.select(
-        *by,
-        "_slice",
-        "rows",
-        (F.sum("rows").over(in_order) - F.col("rows")).alias("_before"),
-        F.sum("rows").over(whole).alias("_size"),
-        F.lead("leading").over(in_order).alias("_next"),
+    pieces = sliced.groupBy("_group", "_slice").agg(
+        F.count("*").alias("rows"), leading.alias("leading")
     )
-    seams = seams.where(F.col("rows") < F.col("_size")).drop("rows")
+    in_order = Window.partitionBy("_group").orderBy("_slice")
+    neighbours = {
+        "_before": F.sum("rows").over(in_order) - F.col("rows"),
+        "_size": F.sum("rows").over(in_order.rowsBetween(*_WHOLE_WINDOW)),
+        "_next": F.lead("leading").over(in_order),
+    }
+    # Only a group that crosses a cut has seams, so there are at most two for each partition.
+    seams = pieces.withColumns(neighbours).where(F.col("rows") < F.col("_size"))
+    seams = F.broadcast(seams.select("_group", "_slice", *neighbours))
 
     piece = Window.partitionBy("_slice", *by).orderBy("_row")
     place = F.row_number().over(piece)
-    piece_size = F.count("*").over(
-        piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
+    piece_size = F.count("*").over(piece.rowsBetween(*_WHOLE_WINDOW))
     added = {"position": F.coalesce("_before", F.lit(0)) + place}
     if size:
         added[size] = F.coalesce("_size", piece_size)
@@ -90,5 +110,5 @@ def numbered(
         name, source = following
         within_piece = F.lead(source).over(piece)
         added[name] = F.when(place < piece_size, within_piece).otherwise(F.col("_next"))
-    joined = sliced.join(F.broadcast(seams), [*by, "_slice"], "left")
-    return joined.select(*rows.columns, *(value.alias(name) for name, value in added.items()))
+    stitched = sliced.join(seams, ["_group", "_slice"], "left").withColumns(added)
+    return stitched.select(*rows.columns, *added)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.operators import knowledge
+from carelake.operators import knowledge, search
 from carelake.sources.articles import KnowledgeIndex, articles_from_folder, articles_from_table
 from carelake.sources.landing import Landing
 from carelake.sources.workspace import output_folder
@@ -31,8 +31,8 @@ def knowledge_search(
     spark: SparkSession,
     landing: str,
     sources: Sequence[str] = ("src3",),
-    limit: int = knowledge.ARTICLES_SHOWN,
+    limit: int = search.ARTICLES_SHOWN,
 ) -> DataFrame:
     """Rank the articles for every landed question, overall and within each of the sources."""
     folder = Landing(spark, landing)
-    return knowledge.search(folder.read("documents"), folder.read("benchmark"), sources, limit)
+    return search.search(folder.read("documents"), folder.read("benchmark"), sources, limit)

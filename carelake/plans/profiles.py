@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from carelake.operators import console, profile
 from carelake.plans.inputs import AS_OF, Source, output_warehouse
-from carelake.plans.scoring import score_and_profile
+from carelake.plans.scoring import publish_profiles, score_and_profile
 from carelake.sources.schemas import PROFILES
 from carelake.sources.warehouse import GOLD, Warehouse
 
@@ -34,7 +34,7 @@ def customer_360(
     """
     tables = Source(spark, source).tables
     profiles = profile.build_profiles(tables, as_of, scores=scores, recommendations=recommendations)
-    return output_warehouse(spark, output).publish(GOLD, PROFILES, profiles)
+    return publish_profiles(output_warehouse(spark, output), profiles)
 
 
 def customer_360_learned(

@@ -23,15 +23,15 @@ from carelake.sources.schemas import (
 from carelake.sources.tables import Tables
 
 BILLED_BY_LAST_NAME = """
-SELECT account.account_id,
-       customer.last_name,
-       count(*) AS invoices,
-       CAST(sum(CAST(invoice.amount AS DECIMAL(18, 2))) AS DOUBLE) AS billed
-FROM dim_customer AS customer
-JOIN dim_account AS account ON account.customer_id = customer.customer_id
-JOIN fact_invoice AS invoice ON invoice.account_id = account.account_id
-WHERE contains(customer.last_name, :name_part) AND invoice.period_end >= :since
-GROUP BY account.account_id, customer.last_name
+WITH billing AS (
+    SELECT account_id, count(*) AS invoices, sum(CAST(amount AS DECIMAL(18, 2))) AS total
+    FROM fact_invoice
+    WHERE period_end >= :since
+    GROUP BY account_id
+)
+SELECT account_id, last_name, invoices, CAST(total AS DOUBLE) AS billed
+FROM billing JOIN dim_account USING (account_id) JOIN dim_customer USING (customer_id)
+WHERE contains(last_name, :name_part)
 """
 
 

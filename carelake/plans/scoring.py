@@ -65,6 +65,11 @@ def publish_model_scores(
     return warehouse.publish(GOLD, CHURN_SCORES, model.scores(features, as_of))
 
 
+def publish_profiles(warehouse: Warehouse, profiles: DataFrame) -> DataFrame:
+    """Publish the profile with each file in customer order, so that a lookup reads few pages."""
+    return warehouse.publish(GOLD, PROFILES, profiles.sortWithinPartitions("customer_id"))
+
+
 def score_and_profile(tables: Tables, warehouse: Warehouse, as_of: date) -> DataFrame:
     """The scoring stage: publish model scores and recommendations, then the profile on both."""
     jobs = (
@@ -73,7 +78,7 @@ def score_and_profile(tables: Tables, warehouse: Warehouse, as_of: date) -> Data
     )
     scores, recommended = concurrently(warehouse.spark, lambda job: job(), jobs)
     built = profile.build_profiles(tables, as_of, scores=scores, recommendations=recommended)
-    profiles = warehouse.publish(GOLD, PROFILES, built)
+    profiles = publish_profiles(warehouse, built)
 
     counts = row_counts({CHURN_SCORES: scores, RECOMMENDATIONS: recommended, PROFILES: profiles})
     log.info("Published rows: %s", counts)

@@ -28,6 +28,24 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Tuning that is applied only to a session that the library starts itself.
+STARTUP_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One build generates far more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # Dropping copies groups by nearly unique keys, for which the small first-level map only costs.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Recording the Python call site of every column expression slows down building a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def session_builder() -> SparkSession.Builder:
+    """A builder tuned for these jobs. The master and the resources are left to ``spark-submit``."""
+    return SparkSession.builder.appName("carelake").config(map=STARTUP_SETTINGS)
+
 
 def apply_defaults(spark: SparkSession) -> None:
     """Set what the jobs need at scale, leaving alone whatever the cluster has set itself."""

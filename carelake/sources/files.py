@@ -45,6 +45,12 @@ def folders_holding(spark: SparkSession, parent: str, marker: str) -> list[str]:
     return sorted(match.getPath().getParent().getName() for match in matches)
 
 
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a scratch folder that this run has made removed when the application ends."""
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)
+
+
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
     """Store a small document, replacing an earlier one."""
     file_system, location = _locate(spark, path)

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from carelake.functions.conditional import all_of
 from carelake.session import no_rows, stacked
 from carelake.sources import files
 from carelake.sources.schemas import FLAG, WHOLE, record
@@ -22,6 +23,11 @@ REMOVED = "removed"
 BATCHES_PER_SNAPSHOT = 32
 
 
+def _within_range_of(keys: DataFrame) -> Column:
+    ranges = keys.agg(*(F.struct(F.min(name), F.max(name)) for name in keys.columns)).first()
+    return all_of(F.col(name).between(*ends) for name, ends in zip(keys.columns, ranges))
+
+
 class AppendTable:
     """A table to which every batch adds rows."""
 
@@ -102,13 +108,14 @@ class UpsertTable:
         """The table as it stands, or as it stood before a batch.
 
         ``matching`` holds values of some or all key columns. Only their rows are merged and
-        returned, which keeps the shuffle in proportion to a batch rather than to the table.
+        returned, and stored data outside their range is skipped by the scan.
         """
         snapshot, changes = self._parts(before)
         versions = stacked(
             [self._snapshots.read_batches(snapshot), self._changes.read_batches(changes)]
         )
-        if matching is not None:
+        if matching is not None and (snapshot or changes):
+            versions = versions.where(_within_range_of(matching))
             versions = versions.join(matching, matching.columns, "left_semi")
         if len(snapshot) + len(changes) > 1:
             values = F.struct(*(name for name in versions.columns if name not in self.key))

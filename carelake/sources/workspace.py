@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carelake.sources import files
+
 log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -49,8 +51,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts lineage and survives the loss of executors. Unlike a row checkpoint, the table also
     gives later steps column pruning and its true size, on which Spark bases its choice of join.
+    It lasts until the application ends.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "scratch/table")
-    rows.write.parquet(path)
+    rows.write.mode("errorifexists").parquet(path)
+    files.remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)

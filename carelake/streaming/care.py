@@ -17,7 +17,7 @@ from carelake.session import no_rows, stacked
 from carelake.sources.curation import with_types
 from carelake.sources.incremental import AppendTable, UpsertTable
 from carelake.sources.workspace import materialize
-from carelake.streaming.runner import CATCH_UP, Pace, Stream
+from carelake.streaming.runner import CATCH_UP, Pace, Stream, cached
 
 
 def message_queues(
@@ -92,8 +92,9 @@ def profile_refresh(
         table.upsert(rollups.with_defaults(blank), 0)
 
     def store(batch: DataFrame, number: int) -> None:
-        known = table.changes_of(0).select(*ids)
-        table.upsert(rollups.with_defaults(known.join(batch, "account_id")), number + 1)
+        with cached(batch) as changed:
+            known = table.changes_of(0).select(*ids).join(changed, "account_id")
+            table.upsert(rollups.with_defaults(known), number + 1)
 
     stream.run(status, store, mode="update")
     return table.read()

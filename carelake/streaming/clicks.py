@@ -8,11 +8,25 @@ from pyspark.sql import functions as F
 from carelake.operators import sessions
 from carelake.session import stacked
 from carelake.sources.incremental import REMOVED, UpsertTable
-from carelake.streaming.runner import CATCH_UP, Pace, Stream
+from carelake.streaming.runner import CATCH_UP, Pace, Stream, cached
 
 _START = "session_start"
 
 
+def _changed_sessions(stored: DataFrame, spans: DataFrame, gap_seconds: int) -> DataFrame:
+    """The sessions that new spans create or alter, and removals for starts that are no more."""
+    merged = sessions.merge_spans(
+        stacked([stored, spans]),
+        gap_seconds,
+        F.collect_list(_START).alias("former_starts"),
+        F.bool_or(F.col(_START).isNull()).alias("changed"),
+    )
+    start = F.col("first_view.ts")
+    starts = F.explode(F.array_union("former_starts", F.array(start)))
+    changes = merged.where(F.col("changed")).withColumn(_START, starts)
+    return changes.withColumn(REMOVED, F.col(_START) != start)
+
+
 def click_sessions(
     spark: SparkSession,
     landing: str,
@@ -28,22 +42,13 @@ def click_sessions(
     """
     stream = Stream(spark, "click_sessions", landing, output, pace)
     views = sessions.distinct_views(stream.read("events"))
-    start = F.col("first_view.ts")
-    schema = sessions.view_spans(views, gap_seconds).withColumn(_START, start).schema
+    schema = sessions.view_spans(views).withColumn(_START, F.col("first_view.ts")).schema
     table = UpsertTable(spark, stream.path("sessions"), schema, key=["user_id", _START])
 
     def store(batch: DataFrame, number: int) -> None:
-        spans = sessions.view_spans(batch, gap_seconds)
-        stored = table.read(before=number, matching=spans.select("user_id").distinct())
-        merged = sessions.merge_spans(
-            stacked([stored, spans]),
-            gap_seconds,
-            F.collect_list(_START).alias("former_starts"),
-            F.bool_or(F.col(_START).isNull()).alias("changed"),
-        )
-        starts = F.explode(F.array_union("former_starts", F.array(start)))
-        changes = merged.where(F.col("changed")).withColumn(_START, starts)
-        table.upsert(changes.withColumn(REMOVED, F.col(_START) != start), number)
+        with cached(sessions.view_spans(batch, gap_seconds)) as spans:
+            stored = table.read(before=number, matching=spans.select("user_id").distinct())
+            table.upsert(_changed_sessions(stored, spans, gap_seconds), number)
 
     stream.run(views, store)
     return sessions.as_sessions(table.read())

@@ -116,6 +116,13 @@ def _contributions(lines: DataFrame) -> DataFrame:
     )
 
 
+def _superseding(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """The arrived records that are new or newer, each with the ``former`` state it replaces."""
+    former = known.select(*_RECORD_KEY, F.col("state").alias("former"))
+    newer = F.col("former").isNull() | (F.col("state.line") > F.col("former.line"))
+    return arrived.join(former, list(_RECORD_KEY), "left").where(newer)
+
+
 def _trend_changes(replaced: DataFrame) -> DataFrame:
     """Per customer and day: the new ``state`` of records, less their ``former`` one."""
 
@@ -146,20 +153,18 @@ def customer_event_trend(
     """
     stream = Stream(spark, "customer_event_trend", landing, output, pace)
     lines = stream.read("event_lines")
-    records = UpsertTable(spark, stream.path("records"), _contributions(lines).schema, _RECORD_KEY)
+    record_schema = _contributions(lines).withColumn("former", F.col("state")).schema
+    records = UpsertTable(spark, stream.path("records"), record_schema, _RECORD_KEY)
     trend = UpsertTable(spark, stream.path("trend"), _TREND_SCHEMA, _TREND_KEY)
 
     def store(batch: DataFrame, number: int) -> None:
-        arrived = _contributions(batch)
-        known = records.read(before=number, matching=arrived.select(*_RECORD_KEY))
-        paired = arrived.join(known.withColumnRenamed("state", "former"), [*_RECORD_KEY], "left")
-        newer = F.col("former").isNull() | (F.col("state.line") > F.col("former.line"))
-        with cached(paired.where(newer)) as replaced:
-            records.upsert(replaced, number)
-            changes = _trend_changes(replaced)
-            so_far = trend.read(before=number, matching=changes.select(*_TREND_KEY))
-            days = _added_up(stacked([so_far, changes]))
-            trend.upsert(days.withColumn(REMOVED, F.col("records") == 0), number)
+        with cached(_contributions(batch)) as arrived:
+            known = records.read(before=number, matching=arrived.select(*_RECORD_KEY))
+            records.upsert(_superseding(arrived, known), number)
+        changes = _trend_changes(records.changes_of(number))
+        so_far = trend.read(before=number, matching=changes.select(*_TREND_KEY))
+        days = _added_up(stacked([so_far, changes]))
+        trend.upsert(days.withColumn(REMOVED, F.col("records") == 0), number)
 
     stream.run(lines, store)
     total_seconds = F.col("seconds").cast("double").alias("total_seconds")

@@ -30,9 +30,14 @@ CATCH_UP = Pace()
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows while a batch uses them several times. Lost blocks are simply recomputed."""
+    """Compute rows once, in full, for a batch that uses them several times or only in part.
+
+    Stateful steps commit their state only when all their output has been read. Blocks lost with
+    an executor are simply computed again.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -64,7 +64,7 @@ MESSAGES = [
 ]
 FLAGS = [True, True, False, False, None]
 AMOUNTS = [None, 0.0, 0.01, 0.1, 0.2, 0.3, -5.0, 35.0, 35.0, 70.07, 1234.5]
-PRODUCTS = ["PROD_INT", "PROD_INT", "PROD_MOB", "PROD_TV", "PROD_VOICE", "prod_mob", "PROD_TV ", None]
+PRODUCTS = ["PROD_INT"] * 2 + ["PROD_MOB", "PROD_TV", "PROD_VOICE", "prod_mob", "PROD_TV ", None]
 PLANS = {"P60": 60.0, "P250": 250.0, "P250B": 250.0, "P2000": 2000.0, "PNONE": None}
 PROMOTIONS = {"PROMO_A": "acquisition", "PROMO_XSELL_1": "crosssell", "PROMO_RET_1": "retention"}
 WORDS = ["the", "the", "the", "Router", "reset", "bill", "Größe", "x2", "fee", "line", "of", "..."]
@@ -270,7 +270,10 @@ def _engagement_facts(dice, customers, accounts):
         {"feedback_id": f"F{n}", "account_id": dice.choice(accounts), "csat": csat}
         for n, csat in enumerate([None, 2, 3, 5] * 40)
     ]
-    return {"fact_contact": dice.with_copies(contacts), "fact_feedback": dice.with_copies(responses)}
+    return {
+        "fact_contact": dice.with_copies(contacts),
+        "fact_feedback": dice.with_copies(responses),
+    }
 
 
 def _event_lines(dice, areas, customers):
