@@ -14,12 +14,24 @@ from carelake.plans.inputs import AS_OF, output_warehouse
 from carelake.session import concurrently, literal_rows
 from carelake.sources import files
 from carelake.sources.landing import Landing
-from carelake.sources.schemas import TEXT, WHOLE, record
+from carelake.sources.schemas import (
+    CARE_TABLES,
+    CHURN_SCORES,
+    PROFILES,
+    RECOMMENDATIONS,
+    TEXT,
+    WHOLE,
+    record,
+)
 from carelake.sources.warehouse import BRONZE, GOLD, Warehouse
 
 log = logging.getLogger(__name__)
 
 STAGES = ("setup", "bronze", "gold", "scores")
+BUILT_TABLES = (
+    *((BRONZE, name) for name in CARE_TABLES),
+    *((GOLD, name) for name in (*CARE_TABLES, CHURN_SCORES, RECOMMENDATIONS, PROFILES)),
+)
 
 _PROGRESS_FILE = "build_progress.json"
 
@@ -100,6 +112,6 @@ def warehouse_build(
     """
     warehouse = output_warehouse(spark, output)
     run_stages(Landing(spark, landing), warehouse, as_of, stages, resume)
-    stored = [(layer, name) for layer in (BRONZE, GOLD) for name in warehouse.names(layer)]
+    stored = [table for table in BUILT_TABLES if warehouse.has(*table)]
     report = concurrently(spark, lambda table: (*table, warehouse.read(*table).count()), stored)
     return literal_rows(spark, report, record(layer=TEXT, table_name=TEXT, row_count=WHOLE))

@@ -44,7 +44,7 @@ STARTUP_SETTINGS = {
 
 def session_builder() -> SparkSession.Builder:
     """A builder tuned for these jobs. The master and the resources are left to ``spark-submit``."""
-    return SparkSession.builder.appName("carelake").config(map=STARTUP_SETTINGS)
+    return SparkSession.builder.appName("carelake").config(map=SESSION_DEFAULTS | STARTUP_SETTINGS)
 
 
 def apply_defaults(spark: SparkSession) -> None:

@@ -17,6 +17,7 @@ log = logging.getLogger(__name__)
 INDEX_SCHEMA = record(id=TEXT, title=TEXT, content=TEXT, source=TEXT)
 
 _ENDING = ".md"
+_HIDDEN = ("_", ".")
 
 
 def articles_from_table(documents: DataFrame) -> DataFrame:
@@ -28,14 +29,22 @@ def articles_from_table(documents: DataFrame) -> DataFrame:
 def articles_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The UTF-8 Markdown files directly inside a folder, as ``source`` and ``content``.
 
-    Spark's readers skip empty files, so the names come from a listing of the folder.
+    Spark's readers skip empty files, so the names come from a listing of the folder. They also
+    hide names like ``_index.md``; those few files are opened directly.
     """
-    names = [(name,) for name in files.list_names(spark, folder) if name.endswith(_ENDING)]
+    listed = [
+        (name, files.read_text(spark, f"{folder}/{name}") if name.startswith(_HIDDEN) else None)
+        for name in files.list_names(spark, folder)
+        if name.endswith(_ENDING)
+    ]
     texts = spark.read.text(folder, wholetext=True, pathGlobFilter=f"*{_ENDING}")
     # File names are reported as parts of a URI, in which a plus sign stands for itself.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    contents = texts.select(name.alias("source"), F.col("value").alias("content"))
-    return literal_rows(spark, names, record(source=TEXT)).join(contents, "source", "left")
+    return (
+        literal_rows(spark, listed, record(source=TEXT, opened=TEXT))
+        .join(texts.select(name.alias("source"), "value"), "source", "left")
+        .select("source", F.coalesce("value", "opened").alias("content"))
+    )
 
 
 class KnowledgeIndex:

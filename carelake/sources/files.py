@@ -61,16 +61,21 @@ def write_json(spark: SparkSession, path: str, document: dict) -> None:
         stream.close()
 
 
-def read_json(spark: SparkSession, path: str) -> dict:
-    """Load a document stored by :func:`write_json`."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of one small UTF-8 file."""
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
-        return json.loads(stream.readAllBytes())
+        return stream.readAllBytes().decode()
     finally:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> dict:
+    """Load a document stored by :func:`write_json`."""
+    return json.loads(read_text(spark, path))
+
+
 def replacing(rows: DataFrame) -> DataFrameWriter:
     """A writer that replaces a table's rows and schema, and marks the folder once complete."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from carelake.functions.text import truthy
 from carelake.session import no_rows
 from carelake.sources import files
 from carelake.sources.landing import Landing
-from carelake.sources.schemas import FLAG, NESTED_TABLES, TEXT, flat_schema, record
+from carelake.sources.schemas import FLAG, NESTED_TABLES, flat_schema
 from carelake.sources.tables import Tables, unnest
 
 # A file with line breaks inside values cannot be split between tasks, so files are kept short.
@@ -21,6 +22,7 @@ ROWS_PER_CSV_FILE = 1_000_000
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -35,6 +37,12 @@ def flat_table(landing: Landing, name: str) -> DataFrame:
     return landing.read(name).select(*flat_schema(name).names)
 
 
+def _typed(field: StructField, header: Sequence[str]) -> Column:
+    text = F.col(field.name) if field.name in header else F.lit(None)
+    value = truthy(text) if field.dataType == FLAG else text.try_cast(field.dataType)
+    return value.alias(field.name)
+
+
 class CsvFolder:
     """Tables as headered CSV. Flags are spelled ``True`` and ``False``; nulls are empty."""
 
@@ -55,18 +63,20 @@ class CsvFolder:
     def read(self, name: str, columns: Sequence[str] = ()) -> DataFrame:
         """A table with its declared types, from the folder ``name`` or the file ``name.csv``.
 
-        An absent table reads as empty. ``columns`` narrows the result.
+        Columns are found by the header; one that is missing there is null. An absent table reads
+        as empty. ``columns`` narrows the result.
         """
         schema = flat_schema(name)
+        columns = columns or schema.names
         candidates = (f"{self.folder}/{name}", f"{self.folder}/{name}.csv")
         path = next((path for path in candidates if files.exists(self.spark, path)), None)
         if path is None:
-            return no_rows(self.spark, schema).select(*(columns or schema.names))
-        flags = [field.name for field in schema if field.dataType == FLAG]
-        stored = record(**{f.name: TEXT if f.name in flags else f.dataType for f in schema})
-        rows = self.spark.read.options(multiLine=True, **_DIALECT).csv(path, stored)
-        rows = rows.withColumns({flag: truthy(flag) for flag in flags})
-        return rows.select(*(columns or schema.names))
+            return no_rows(self.spark, schema).select(*columns)
+        reader = self.spark.read.options(multiLine=True, enforceSchema=False, **_DIALECT)
+        texts = reader.csv(path)
+        if any(column.endswith("\r") for column in texts.columns):
+            texts = reader.csv(path, lineSep="\r\n")
+        return texts.select(*(_typed(schema[column], texts.columns) for column in columns))
 
     def tables(self) -> Tables:
         """The CSV tables, curated on the fly."""

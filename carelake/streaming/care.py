@@ -20,7 +20,7 @@ from carelake.sources.workspace import materialize
 from carelake.streaming.runner import CATCH_UP, Pace, Stream, cached
 
 
-def message_queues(
+def message_routing(
     spark: SparkSession,
     landing: str,
     output: str | None = None,
@@ -33,7 +33,7 @@ def message_queues(
     Profiles are those of ``source`` (by default the landing folder) when the stream starts.
     Returns the hourly load of each queue.
     """
-    stream = Stream(spark, "message_queues", landing, output, pace)
+    stream = Stream(spark, "message_routing", landing, output, pace)
     profiles = Source(spark, source or landing, as_of).profiles(routing.SIGNAL_COLUMNS)
     signals = materialize(routing.profile_signals(profiles))
     contacts = with_types(stream.read("fact_contact"), "fact_contact")

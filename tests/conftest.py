@@ -4,8 +4,8 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from carelake.session import session_builder
 from tests.awkward import awkward_tables
 from tests.helpers import write_landing
 
@@ -13,13 +13,13 @@ from tests.helpers import write_landing
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.buffer.pageSize", "2m")
         # Far from UTC, so that any dependence on the session's time zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Marquesas")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
@@ -37,12 +37,6 @@ def sample():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def small_sample():
-    """The same with a tenth of the accounts."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
-
-
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory):
     """A landing folder that is dense with ties, nulls, copies, orphans and values on a limit."""
