@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import SparkSession
 
-from carelake.operators.churn_model import ChurnModel
+from carelake.models.churn_model import ChurnModel
 from carelake.operators.churn_rules import FEATURES
 from carelake.sources import files
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.temporal import HOUR_SECONDS, utc_day
+from carelake.functions.temporal import DAY_SECONDS, HOUR_SECONDS, time_slot, utc_day
 from carelake.operators.console import primary_accounts
 from carelake.operators.joins import latest_preceding, lookup
 from carelake.operators.products import account_owners
@@ -37,6 +37,12 @@ def handled_by() -> Column:
     return F.when(reached_agent, AGENT).otherwise(SELF_SERVICE)
 
 
+def contact_handling(tables: Tables) -> DataFrame:
+    """Every contact with who handled it."""
+    columns = ("contact_id", "customer_id", "channel", "reason", "contact_ts")
+    return tables.rows("fact_contact", *columns, handled_by().alias("handled_by"))
+
+
 def contact_rollup(tables: Tables) -> DataFrame:
     """Per customer who made contact: how often, when last, to cancel or not, and who handled it."""
     contacts = tables.rows(
@@ -122,6 +128,36 @@ def customer_timeline(tables: Tables) -> DataFrame:
     )
 
 
+def seconds_lasted(feed: Feed) -> Column:
+    """How long an outage event or a web session lasted."""
+    return F.col("duration_minutes") * 60 if feed is OUTAGE_EVENTS else F.col("duration_seconds")
+
+
+def event_trend(tables: Tables, days: int = 1) -> DataFrame:
+    """Per feed, customer and window of ``days``: the records that began in it, and their duration.
+
+    A window is named by its first ``day``, and windows are counted from the start of 1970.
+    """
+    records = stacked(
+        tables.rows(
+            feed.name,
+            F.lit(feed.name).alias("feed"),
+            "customer_id",
+            (time_slot(feed.time_column, days * DAY_SECONDS) * days).cast("int").alias("window"),
+            seconds_lasted(feed).alias("seconds"),
+        )
+        for feed in (OUTAGE_EVENTS, WEB_SESSIONS)
+    )
+    return (
+        records.dropna(subset=["customer_id", "window"])
+        .groupBy("feed", "customer_id", F.date_from_unix_date("window").alias("day"))
+        .agg(
+            F.count("*").alias("records"),
+            F.coalesce(F.sum("seconds"), F.lit(0.0)).alias("total_seconds"),
+        )
+    )
+
+
 def web_audience(sessions: DataFrame) -> DataFrame:
     """Per day and device: sessions, and estimated distinct customers that day and that week.
 

@@ -265,3 +265,14 @@ def slice_measures(
             for name in names
         ),
     )
+
+
+def as_displayed(report: DataFrame) -> DataFrame:
+    """The report with each measure as text in its display format, such as ``$1,234.50``."""
+    texts = {}
+    for field in report.schema:
+        if "format" in field.metadata:
+            # Spark takes the size of a digit group from the pattern; spreadsheets always use three.
+            pattern = field.metadata["format"].replace("#,0", "#,##0")
+            texts[field.name] = F.call_function("format_number", field.name, F.lit(pattern))
+    return report.withColumns(texts)

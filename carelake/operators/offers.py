@@ -16,7 +16,7 @@ from carelake.operators import rollups
 from carelake.operators.churn_rules import is_high_risk
 from carelake.operators.glossary import is_active, is_new_customer, is_past_due
 from carelake.operators.joins import lookup
-from carelake.operators.products import INTERNET, MOBILE, TV, VOICE, plan_availability
+from carelake.operators.products import INTERNET, MOBILE, PRODUCTS, TV, VOICE, plan_availability
 from carelake.operators.ranking import numbered
 from carelake.sources.tables import Tables
 
@@ -47,14 +47,21 @@ SAVE_OFFER_MONTHS = 6
 _TENURE_CEILING = 60
 
 
+def owned_products(tables: Tables, among: Sequence[str] = PRODUCTS) -> DataFrame:
+    """A rollup of the accounts with subscriptions: which of the products each holds or has held."""
+    product = F.when(F.col("product_id").isin(*among), F.col("product_id"))
+    owned = F.sort_array(F.collect_set(product)).alias("owned_products")
+    return tables.deliveries("fact_subscription").groupBy("account_id").agg(owned)
+
+
 def with_recommendation(facts: DataFrame, pitches: Sequence[Pitch] = PITCHES) -> DataFrame:
-    """Add the first product an open account has never held, given its ``owned`` products.
+    """Add the first product an open account has never held, given its ``owned_products``.
 
     The score rises from 0.4 to 0.7 over five years of tenure; unknown tenure counts as long. The
     added columns are null for cancelled accounts, those with no subscription and those that have
     held everything.
     """
-    gaps = ((~F.array_contains("owned", p.product_id), n) for n, p in enumerate(pitches))
+    gaps = ((~F.array_contains("owned_products", p.product_id), n) for n, p in enumerate(pitches))
     chosen = F.when(F.col("account_status") != "cancelled", first_match(gaps))
     product, promotion, rationale = (F.get(F.lit(list(v)), "pitch") for v in zip(*pitches))
     thousandths = 400 + 5 * F.least("tenure_months", F.lit(_TENURE_CEILING))
@@ -69,7 +76,7 @@ def with_recommendation(facts: DataFrame, pitches: Sequence[Pitch] = PITCHES) ->
 
 def recommendations(tables: Tables, as_of: date) -> DataFrame:
     """The recommendation table: one row for each account that has a product to be offered."""
-    facts = rollups.accounts_with(tables, rollups.owned_products(tables))
+    facts = rollups.accounts_with(tables, owned_products(tables))
     recommended = with_recommendation(facts).where(F.col("recommended_product_id").isNotNull())
     return recommended.select(
         "account_id",
@@ -94,7 +101,7 @@ def _promotions(tables: Tables) -> DataFrame:
         "dim_promotion",
         "promotion_id",
         F.col("name").alias("promotion_name"),
-        F.col("category").alias("pool"),
+        F.col("type").alias("pool"),
     )
 
 
@@ -105,11 +112,11 @@ def promotion_pools(tables: Tables, as_of: date) -> DataFrame:
     the rest the retention pool.
     """
     accounts = tables.rows("dim_account", "account_id", "open_date")
-    never_mobile = ~is_true(F.array_contains("owned", MOBILE))
+    never_mobile = ~is_true(F.array_contains("owned_products", MOBILE))
     pool = first_match(
         [(is_new_customer(as_of), "acquisition"), (never_mobile, "crosssell")], "retention"
     )
-    pools = accounts.join(rollups.owned_products(tables), "account_id", "left").select(
+    pools = accounts.join(owned_products(tables), "account_id", "left").select(
         "account_id", pool.alias("pool")
     )
     return lookup(pools, _promotions(tables), "pool", "inner")

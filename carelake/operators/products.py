@@ -11,7 +11,7 @@ from carelake.operators.glossary import is_active
 from carelake.operators.joins import lookup
 from carelake.sources.tables import Tables
 
-INTERNET, MOBILE, TV, VOICE = "PROD_INT", "PROD_MOB", "PROD_TV", "PROD_VOICE"
+INTERNET, MOBILE, TV, VOICE = PRODUCTS = ("PROD_INT", "PROD_MOB", "PROD_TV", "PROD_VOICE")
 
 # How a product category is named to customers. Anything else is taken to be internet.
 SERVICE_LABELS = {"internet": "Internet", "mobile": "Mobile", "voice": "Voice", "tv": "TV"}
@@ -52,7 +52,8 @@ def subscription_pricing(tables: Tables) -> DataFrame:
     either is missing from the catalog. A subscription should be active until it has an end date.
     """
     plans = tables.rows("dim_plan", "plan_id", hundredths("price").alias("plan_cents"))
-    devices = tables.rows("dim_device", "device_id", hundredths("price").alias("device_cents"))
+    rental = hundredths("monthly_price").alias("device_cents")
+    devices = tables.rows("dim_device", "device_id", rental)
     planned = lookup(tables.rows("fact_subscription"), plans, "plan_id")
     device_cents = F.when(F.col("device_id").isNull(), 0).otherwise(F.col("device_cents"))
     list_cents = F.col("plan_cents") + device_cents

@@ -93,7 +93,7 @@ def build_profiles(
     if with_pitch and recommendations is not None:
         given.append(recommendations.select("account_id", *_FROM_RECOMMENDATIONS))
     elif with_pitch:
-        needed.append(rollups.owned_products)
+        needed.append(offers.owned_products)
         rules.append(offers.with_recommendation)
 
     computed = (rollup(tables) for rollup in dict.fromkeys(needed))
@@ -107,6 +107,22 @@ def build_profiles(
     )
 
 
+def account_overview(tables: Tables, as_of: date) -> DataFrame:
+    """Every account, even one without a customer, with its products, tickets and satisfaction."""
+    accounts = tables.rows(
+        "dim_account", "account_id", "customer_id", is_new_customer(as_of).alias("is_new_customer")
+    )
+    for rollup in (
+        rollups.active_subscriptions,
+        offers.owned_products,
+        rollups.open_work_orders,
+        rollups.satisfaction,
+    ):
+        accounts = accounts.join(rollup(tables), "account_id", "left")
+    owned = F.coalesce("owned_products", F.array())
+    return rollups.with_defaults(accounts).withColumn("owned_products", owned)
+
+
 def has_unpaid_first_bill() -> Column:
     """The account's latest invoice is a first bill, and is known to be unpaid."""
     return F.col("last_invoice_is_first_bill") & ~F.col("last_invoice_paid")

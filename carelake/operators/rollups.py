@@ -47,12 +47,6 @@ def active_subscriptions(tables: Tables) -> DataFrame:
     )
 
 
-def owned_products(tables: Tables) -> DataFrame:
-    """Per account: the set of product ids it holds or once held."""
-    subscriptions = tables.deliveries("fact_subscription")
-    return subscriptions.groupBy("account_id").agg(F.collect_set("product_id").alias("owned"))
-
-
 def newest_invoice() -> Column:
     """Aggregate: the invoice with the greatest period end (unknown ranks lowest), then id."""
     return F.max(

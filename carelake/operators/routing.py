@@ -103,10 +103,16 @@ def _reason(hits: Column, signal: Column, score: Column) -> Column:
     return F.concat(grounds, F.lit(" (score "), score.cast("string"), F.lit(")"))
 
 
-def route(hits: DataFrame, signals: DataFrame, journeys: Sequence[Journey] = JOURNEYS) -> DataFrame:
+def route(
+    hits: DataFrame,
+    signals: DataFrame,
+    journeys: Sequence[Journey] = JOURNEYS,
+    evidence: bool = False,
+) -> DataFrame:
     """Replace the keyword hits by the winning ``journey``, every journey's score and a ``reason``.
 
-    A journey scores a point for each of its keywords, and one for a signal from the profile.
+    A journey scores a point for each of its keywords, and one for a signal from the profile. With
+    ``evidence``, the hits and signals of all journeys follow the reason.
     """
     hit_columns = [f"{journey.prefix}_hits" for journey in journeys]
     kept = [name for name in hits.columns if name not in hit_columns]
@@ -121,7 +127,9 @@ def route(hits: DataFrame, signals: DataFrame, journeys: Sequence[Journey] = JOU
     winner = first_match(zip(wins, (journey.name for journey in journeys)), DEFAULT_JOURNEY)
     reason = first_match(zip(wins, reasons), DEFAULT_REASON)
     scored = lookup(hits, signals, "customer_id").withColumns(scores)
-    return scored.select(*kept, winner.alias("journey"), *scores, reason.alias("reason"))
+    flags = [is_true(name).alias(name) for name in signals.columns if name != "customer_id"]
+    shown = [*hit_columns, *flags] if evidence else []
+    return scored.select(*kept, winner.alias("journey"), *scores, reason.alias("reason"), *shown)
 
 
 def with_prompt(messages: DataFrame, profiles: DataFrame) -> DataFrame:

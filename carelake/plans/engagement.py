@@ -15,6 +15,11 @@ def contact_rollup(spark: SparkSession, source: str) -> DataFrame:
     return engagement.contact_rollup(Source(spark, source).tables)
 
 
+def contact_handling(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each contact reached an agent or stayed self-service."""
+    return engagement.contact_handling(Source(spark, source).tables)
+
+
 def customer_outage_events(spark: SparkSession, source: str) -> DataFrame:
     """The outage events that each customer has met, counted and in time order."""
     tables, columns = Source(spark, source).tables, ("outage_type", "severity", "affected_service")
@@ -32,6 +37,11 @@ def customer_timeline(spark: SparkSession, source: str) -> DataFrame:
     return engagement.customer_timeline(Source(spark, source).tables)
 
 
+def customer_event_trend(spark: SparkSession, source: str, days: int = 1) -> DataFrame:
+    """Each customer's outage events and web sessions, counted and timed per day or longer."""
+    return engagement.event_trend(Source(spark, source).tables, days)
+
+
 def approx_web_customers(spark: SparkSession, source: str) -> DataFrame:
     """Estimates of the customers on the web site per day and trailing week, by device type."""
     return engagement.web_audience(Source(spark, source).tables.rows(WEB_SESSIONS.name))

@@ -1,4 +1,4 @@
-"""Flat exports of the care tables, and the profile that can be built from CSV files alone."""
+"""Flat exports and imports, and the profile that can be built from CSV files alone."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from carelake.operators.profile import build_profiles
 from carelake.plans.inputs import AS_OF
 from carelake.session import concurrently, literal_rows
 from carelake.sources import files
-from carelake.sources.flat_files import CsvFolder, flat_table
+from carelake.sources.flat_files import FORMATS, CsvFolder, ParquetFolder, flat_folder
 from carelake.sources.landing import Landing
 from carelake.sources.schemas import (
     CARE_TABLES,
@@ -23,10 +23,10 @@ from carelake.sources.schemas import (
     flat_schema,
     record,
 )
+from carelake.sources.star_schema import assembled, flattened
 from carelake.sources.warehouse import row_counts
 from carelake.sources.workspace import output_folder
 
-FORMATS = ("csv", "parquet")
 EXPORTED_TABLES = (*CARE_TABLES, *NESTED_TABLES)
 MANIFEST = "manifest.json"
 
@@ -57,37 +57,28 @@ OFFLINE_COLUMNS = (
 )
 
 
-def _export(landing: Landing, folder: str, file_format: str, name: str) -> DataFrame:
-    """Write one table in one format, and return it as read back."""
-    spark, rows = landing.spark, flat_table(landing, name)
-    if file_format == "csv":
-        csv = CsvFolder(spark, f"{folder}/csv")
-        csv.write(name, rows)
-        return csv.read(name)
-    path = f"{folder}/parquet/{name}"
-    files.replacing(rows).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 def tables_export(
     spark: SparkSession,
     landing: str,
     output: str | None = None,
     as_of: date = AS_OF,
-    formats: Sequence[str] = FORMATS,
+    formats: Sequence[str] = tuple(FORMATS),
 ) -> DataFrame:
     """Export the raw tables and their nested lists as flat CSV, Parquet or both, with a manifest.
 
     Rows are counted as read back from the files. The manifest is written last, and names the
     formats that belong to this export.
     """
-    formats = list(dict.fromkeys(formats))
-    if not formats or not set(formats) <= set(FORMATS):
-        raise ValueError(f"Cannot export as {formats}; choose from {list(FORMATS)}")
     source, folder = Landing(spark, landing), output_folder(spark, output, "export")
+    targets = {each: flat_folder(spark, f"{folder}/{each}", each) for each in formats or FORMATS}
+    formats = list(targets)
+
+    def export(file_format: str, name: str) -> DataFrame:
+        targets[file_format].write(name, flattened(source, name))
+        return targets[file_format].read(name)
+
     exports = [(file_format, name) for name in EXPORTED_TABLES for file_format in formats]
-    written = concurrently(spark, lambda export: _export(source, folder, *export), exports)
-    counts = row_counts(dict(zip(exports, written)))
+    counts = row_counts(dict(zip(exports, concurrently(spark, lambda e: export(*e), exports))))
 
     entries = {
         name: {"rows": counts[formats[-1], name], "columns": flat_schema(name).names}
@@ -111,6 +102,22 @@ def tables_export(
     return literal_rows(spark, report, schema)
 
 
+def tables_import(
+    spark: SparkSession, folder: str, landing: str, file_format: str = "csv"
+) -> DataFrame:
+    """Turn a folder of flat tables into a landing folder, and count the rows of each table.
+
+    The folder may be an export, or a star schema that also keeps products, plans, devices,
+    promotions, data usage, voice usage and service metrics in tables of their own.
+    """
+    flat, target = flat_folder(spark, folder, file_format), ParquetFolder(spark, landing)
+    if not any(name.startswith(tuple(CARE_TABLES)) for name in files.list_names(spark, folder)):
+        raise ValueError(f"{folder} holds none of the care tables")
+    concurrently(spark, lambda name: target.write(name, assembled(flat.read, name)), CARE_TABLES)
+    counts = row_counts({name: Landing(spark, landing).read(name) for name in CARE_TABLES})
+    return literal_rows(spark, counts.items(), record(table_name=TEXT, row_count=WHOLE))
+
+
 def offline_profile(spark: SparkSession, csv_folder: str, as_of: date = AS_OF) -> DataFrame:
     """The smaller profile, straight from a folder of CSV tables; absent tables read as empty."""
     csv = CsvFolder(spark, csv_folder)
@@ -123,5 +130,5 @@ def offline_profile_from_csv(
 ) -> DataFrame:
     """Write the five tables of the offline kit as CSV, then build the smaller profile from them."""
     source, csv = Landing(spark, landing), CsvFolder(spark, output_folder(spark, output, "csv"))
-    concurrently(spark, lambda name: csv.write(name, flat_table(source, name)), OFFLINE_TABLES)
+    concurrently(spark, lambda name: csv.write(name, flattened(source, name)), OFFLINE_TABLES)
     return offline_profile(spark, csv.folder, as_of)

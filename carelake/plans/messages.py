@@ -23,11 +23,16 @@ def message_keyword_hits(spark: SparkSession, source: str) -> DataFrame:
     return _hits(Source(spark, source).tables)
 
 
-def message_routing(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
-    """Route every message to a journey, by its keywords and the sender's profile, and say why."""
+def message_routing(
+    spark: SparkSession, source: str, as_of: date = AS_OF, evidence: bool = False
+) -> DataFrame:
+    """Route every message to a journey, by its keywords and the sender's profile, and say why.
+
+    ``evidence`` adds the keyword hits and profile signals of all journeys, not just the winner.
+    """
     inputs = Source(spark, source, as_of)
     signals = routing.profile_signals(inputs.profiles(routing.SIGNAL_COLUMNS))
-    return routing.route(_hits(inputs.tables, "customer_id"), signals)
+    return routing.route(_hits(inputs.tables, "customer_id"), signals, evidence=evidence)
 
 
 def message_context(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:

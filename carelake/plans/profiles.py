@@ -107,6 +107,11 @@ def profile_briefing(spark: SparkSession, source: str, as_of: date = AS_OF) -> D
     return console.profile_briefings(profiles)
 
 
+def account_overview(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+    """Each account's products, now and ever, with its open work orders and mean satisfaction."""
+    return profile.account_overview(Source(spark, source).tables, as_of)
+
+
 def account_detail(
     spark: SparkSession, source: str, as_of: date = AS_OF, customer_ids: console.CustomerIds = None
 ) -> DataFrame:

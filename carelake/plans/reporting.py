@@ -7,20 +7,27 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from carelake.operators import audit, glossary
-from carelake.operators.measures import HEADLINE_MEASURES, slice_measures
+from carelake.operators.measures import HEADLINE_MEASURES, as_displayed, slice_measures
 from carelake.plans.inputs import AS_OF, Source
+from carelake.session import literal_rows
+from carelake.sources import catalog
 from carelake.sources.event_feeds import FEEDS
 from carelake.sources.schemas import (
     CARE_TABLES,
-    CATALOG_KINDS,
     CHURN_SCORES,
     NESTED_TABLES,
     PROFILES,
     RECOMMENDATIONS,
+    SHARED_TABLES,
+    TEXT,
+    WHOLE,
+    record,
 )
 from carelake.sources.tables import Tables
+from carelake.sources.warehouse import Warehouse, row_counts
 
 BILLED_BY_LAST_NAME = """
 WITH billing AS (
@@ -50,12 +57,15 @@ def measure_report(
     measures: Sequence[str] = tuple(HEADLINE_MEASURES),
     by: dict | None = None,
     where: dict | None = None,
+    displayed: bool = False,
 ) -> DataFrame:
     """Any measures, grouped and filtered by any fields that their tables can reach.
 
     ``by`` maps output columns to ``table.column`` fields; ``where`` maps fields to the values kept.
+    With ``displayed``, the measures come as text in their display formats.
     """
-    return slice_measures(_with_derived_tables(Source(spark, source)), measures, by, where)
+    report = slice_measures(_with_derived_tables(Source(spark, source)), measures, by, where)
+    return as_displayed(report) if displayed else report
 
 
 def business_measures(spark: SparkSession, source: str) -> DataFrame:
@@ -105,22 +115,35 @@ def offer_acceptance_by_promotion(spark: SparkSession, source: str) -> DataFrame
         "promotion_id": "dim_promotion.promotion_id",
         "channel": "fact_offer.channel",
         "promotion_name": "dim_promotion.name",
-        "promotion_type": "dim_promotion.category",
+        "promotion_type": "dim_promotion.type",
     }
     return measure_report(spark, source, ("offers", "accepted", "offer_acceptance_rate"), by)
 
 
+def register_tables(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Declare a warehouse in Spark's catalog, so that any SQL can read ``gold.customer_360``."""
+    declared = catalog.register(Warehouse(spark, warehouse))
+    return literal_rows(spark, declared, record(layer=TEXT, table_name=TEXT))
+
+
 def run_sql(
-    spark: SparkSession, source: str, statement: str, parameters: dict | None = None
+    spark: SparkSession,
+    source: str,
+    statement: str,
+    parameters: dict | None = None,
+    register: bool = False,
 ) -> DataFrame:
     """Answer a SQL query over the gold tables, which it addresses by their plain names.
 
     ``parameters`` are bound to the ``:name`` markers as values, and never become part of the
-    statement. A marker without a value fails with an error that names it.
+    statement. A marker without a value fails with an error that names it. With ``register``, a
+    warehouse is first declared in the catalog, so that names may also start with their layer.
     """
+    if register:
+        register_tables(spark, source)
     inputs = Source(spark, source)
     tables = _with_derived_tables(inputs)
-    derived = (*NESTED_TABLES, *CATALOG_KINDS, *FEEDS, CHURN_SCORES, RECOMMENDATIONS, PROFILES)
+    derived = (*NESTED_TABLES, *SHARED_TABLES, *FEEDS, CHURN_SCORES, RECOMMENDATIONS, PROFILES)
     for name in dict.fromkeys([*CARE_TABLES, *derived, *inputs.published]):
         # Opening a table lists its files, so only those that the statement mentions are opened.
         if name in statement.lower():
@@ -145,6 +168,15 @@ def glossary_terms(
     return glossary.resolve_terms(Source(spark, source).tables, terms, as_of)
 
 
+def table_manifest(spark: SparkSession, source: str) -> DataFrame:
+    """The records and columns of every care, nested and event table, with copies counted once."""
+    tables = Source(spark, source).tables
+    listed = {name: tables.rows(name) for name in (*CARE_TABLES, *NESTED_TABLES, *FEEDS)}
+    report = [(name, count, listed[name].columns) for name, count in row_counts(listed).items()]
+    schema = record(table_name=TEXT, records=WHOLE, column_names=ArrayType(TEXT))
+    return literal_rows(spark, report, schema)
+
+
 def relationship_audit(spark: SparkSession, source: str) -> DataFrame:
     """Missing and dangling keys in the relationships that profiles, measures and graph rely on."""
     return audit.relationship_audit(Source(spark, source).tables)

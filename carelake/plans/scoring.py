@@ -8,11 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.operators import churn_model, churn_rules, console, offers, profile, rollups
-from carelake.operators.churn_model import ChurnModel
+from carelake.models import churn_model
+from carelake.models.churn_model import ChurnModel
+from carelake.models.registry import ModelRegistry
+from carelake.operators import churn_rules, console, offers, profile, rollups
 from carelake.plans.inputs import AS_OF, Source, output_warehouse
 from carelake.session import concurrently, literal_rows
-from carelake.sources.model_registry import ModelRegistry
 from carelake.sources.schemas import (
     CHURN_SCORES,
     NUMBER,

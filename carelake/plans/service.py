@@ -27,6 +27,13 @@ def outage_aftermath(spark: SparkSession, source: str) -> DataFrame:
     return outages.outage_aftermath(Source(spark, source).tables)
 
 
+def outage_impacts(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+    """An event for every outage so far, customer in its area and service, as a backfill."""
+    tables = Source(spark, source).tables
+    services = outages.services_by_area(tables)
+    return outages.outage_impacts(tables.rows("fact_outage"), services, as_of)
+
+
 def service_health(spark: SparkSession, source: str) -> DataFrame:
     """Every account's service, day by day, against the limits for a healthy line."""
     return service.daily_health(Source(spark, source).tables)

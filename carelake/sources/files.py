@@ -15,6 +15,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, so that it means the same to a catalog as it does here."""
+    file_system, location = _locate(spark, path)
+    return (location if location.isAbsolute() else file_system.makeQualified(location)).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)

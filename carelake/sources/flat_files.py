@@ -1,19 +1,19 @@
-"""Folders of flat CSV tables, for people and tools that work without a cluster."""
+"""Folders of flat CSV or Parquet tables, for people and tools that work without a cluster."""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 from carelake.functions.text import truthy
 from carelake.session import no_rows
 from carelake.sources import files
-from carelake.sources.landing import Landing
-from carelake.sources.schemas import FLAG, NESTED_TABLES, flat_schema
-from carelake.sources.tables import Tables, unnest
+from carelake.sources.schemas import FLAG, TEXT, flat_schema
+from carelake.sources.tables import Tables
 
 # A file with line breaks inside values cannot be split between tasks, so files are kept short.
 ROWS_PER_CSV_FILE = 1_000_000
@@ -29,29 +29,54 @@ _DIALECT = {
 }
 
 
-def flat_table(landing: Landing, name: str) -> DataFrame:
-    """A landed table without its lists, or one of those lists as a table. Values stay raw."""
-    if name in NESTED_TABLES:
-        parent, column = NESTED_TABLES[name]
-        return unnest(landing.read(parent), column)
-    return landing.read(name).select(*flat_schema(name).names)
+def _typed(field: StructField, stored: StructType) -> Column:
+    if field.name not in stored.names:
+        return F.lit(None).cast(field.dataType)
+    if field.dataType == FLAG and stored[field.name].dataType == TEXT:
+        return truthy(field.name)
+    return F.col(field.name).try_cast(field.dataType)
 
 
-def _typed(field: StructField, header: Sequence[str]) -> Column:
-    text = F.col(field.name) if field.name in header else F.lit(None)
-    value = truthy(text) if field.dataType == FLAG else text.try_cast(field.dataType)
-    return value.alias(field.name)
+class FlatFolder(ABC):
+    """A folder of flat tables, each a folder of files or a single file with the usual ending."""
 
-
-class CsvFolder:
-    """Tables as headered CSV. Flags are spelled ``True`` and ``False``; nulls are empty."""
+    ending: str
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
+    @abstractmethod
     def write(self, name: str, rows: DataFrame) -> None:
         """Replace a table."""
+
+    @abstractmethod
+    def _load(self, path: str) -> DataFrame:
+        """The files at a path, with the columns that they name themselves."""
+
+    def read(self, name: str, columns: Sequence[str] = ()) -> DataFrame:
+        """A table with its declared types, optionally narrowed to ``columns``.
+
+        Columns are found by name, and one that the files lack is null. An absent table is empty.
+        """
+        schema = flat_schema(name)
+        candidates = (f"{self.folder}/{name}", f"{self.folder}/{name}{self.ending}")
+        path = next((path for path in candidates if files.exists(self.spark, path)), None)
+        stored = self._load(path) if path else no_rows(self.spark, schema)
+        wanted = columns or schema.names
+        return stored.select(*(_typed(schema[c], stored.schema).alias(c) for c in wanted))
+
+    def tables(self) -> Tables:
+        """The tables of the folder, curated on the fly."""
+        return Tables(self.spark, self.read)
+
+
+class CsvFolder(FlatFolder):
+    """Tables as headered CSV. Flags are spelled ``True`` and ``False``; nulls are empty."""
+
+    ending = ".csv"
+
+    def write(self, name: str, rows: DataFrame) -> None:
         flags = {
             field.name: F.when(F.col(field.name), "True").when(~F.col(field.name), "False")
             for field in rows.schema
@@ -60,24 +85,30 @@ class CsvFolder:
         writer = files.replacing(rows.withColumns(flags))
         writer.options(maxRecordsPerFile=ROWS_PER_CSV_FILE, **_DIALECT).csv(f"{self.folder}/{name}")
 
-    def read(self, name: str, columns: Sequence[str] = ()) -> DataFrame:
-        """A table with its declared types, from the folder ``name`` or the file ``name.csv``.
-
-        Columns are found by the header; one that is missing there is null. An absent table reads
-        as empty. ``columns`` narrows the result.
-        """
-        schema = flat_schema(name)
-        columns = columns or schema.names
-        candidates = (f"{self.folder}/{name}", f"{self.folder}/{name}.csv")
-        path = next((path for path in candidates if files.exists(self.spark, path)), None)
-        if path is None:
-            return no_rows(self.spark, schema).select(*columns)
+    def _load(self, path: str) -> DataFrame:
         reader = self.spark.read.options(multiLine=True, enforceSchema=False, **_DIALECT)
         texts = reader.csv(path)
-        if any(column.endswith("\r") for column in texts.columns):
-            texts = reader.csv(path, lineSep="\r\n")
-        return texts.select(*(_typed(schema[column], texts.columns) for column in columns))
+        has_windows_line_ends = any(column.endswith("\r") for column in texts.columns)
+        return reader.csv(path, lineSep="\r\n") if has_windows_line_ends else texts
 
-    def tables(self) -> Tables:
-        """The CSV tables, curated on the fly."""
-        return Tables(self.spark, self.read)
+
+class ParquetFolder(FlatFolder):
+    """Tables as Parquet."""
+
+    ending = ".parquet"
+
+    def write(self, name: str, rows: DataFrame) -> None:
+        files.replacing(rows).parquet(f"{self.folder}/{name}")
+
+    def _load(self, path: str) -> DataFrame:
+        return self.spark.read.parquet(path)
+
+
+FORMATS = {"csv": CsvFolder, "parquet": ParquetFolder}
+
+
+def flat_folder(spark: SparkSession, folder: str, file_format: str) -> FlatFolder:
+    """A folder of flat tables in the named format."""
+    if file_format not in FORMATS:
+        raise ValueError(f"Unknown file format {file_format!r}; choose from {list(FORMATS)}")
+    return FORMATS[file_format](spark, folder)

@@ -269,12 +269,43 @@ NESTED_TABLES = {
     "fact_appointment": Nested("fact_work_order", "appointments"),
 }
 
-# The dimensions that share the catalog table, and the kind that marks their rows.
-CATALOG_KINDS = {
-    "dim_product": "product",
-    "dim_plan": "plan",
-    "dim_device": "device",
-    "dim_promotion": "promotion",
+
+class Share(NamedTuple):
+    """A table that is stored as some columns of a wider one, and maybe only its rows of one kind.
+
+    ``columns`` maps the table's own column names to the stored ones.
+    """
+
+    table: str
+    columns: dict[str, str]
+    kind: str | None = None
+
+    @property
+    def condition(self) -> str:
+        """The stored rows that belong to the table, in SQL."""
+        return f"kind = '{self.kind}'" if self.kind else "true"
+
+
+def _catalog_part(kind: str, *same: str, **renamed: str) -> Share:
+    columns = {f"{kind}_id": "catalog_id", **dict(zip(same, same)), **renamed}
+    return Share("dim_catalog", columns, kind)
+
+
+def _daily_series(day: str, *values: str) -> Share:
+    columns = {"account_id": "account_id", day: "reading_date", **dict(zip(values, values))}
+    return Share("fact_daily_reading", columns)
+
+
+SHARED_TABLES = {
+    "dim_product": _catalog_part("product", "name", "category", monthly_price="price"),
+    "dim_plan": _catalog_part("plan", "product_id", "name", "speed_mbps", "data_gb", "price"),
+    "dim_device": _catalog_part("device", model="name", type="category", monthly_price="price"),
+    "dim_promotion": _catalog_part("promotion", "name", "terms", type="category"),
+    "fact_usage_data": _daily_series("usage_date", "gb_used"),
+    "fact_usage_voice": _daily_series("usage_date", "minutes_used"),
+    "fact_service_metric": _daily_series(
+        "metric_date", "latency_ms", "packet_loss_pct", "uptime_pct"
+    ),
 }
 
 
@@ -318,6 +349,9 @@ def flat_schema(name: str) -> StructType:
             top_reason=TEXT,
             scored_date=DATE,
         )
+    if name in SHARED_TABLES:
+        table, columns, _ = SHARED_TABLES[name]
+        return record(**{own: LANDED_SCHEMAS[table][c].dataType for own, c in columns.items()})
     if name in NESTED_TABLES:
         parent, column = NESTED_TABLES[name]
         schema = LANDED_SCHEMAS[parent]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from carelake.session import apply_defaults
 from carelake.sources.curation import curate, with_types
 from carelake.sources.event_feeds import FEEDS
-from carelake.sources.schemas import CARE_TABLES, CATALOG_KINDS, NESTED_TABLES, flat_schema
+from carelake.sources.schemas import CARE_TABLES, NESTED_TABLES, SHARED_TABLES, flat_schema
 
 
 def unnest(parent: DataFrame, column: str) -> DataFrame:
@@ -22,7 +22,8 @@ class Tables:
     """Typed rows by table name.
 
     Besides the stored tables, the names cover nested lists (``fact_invoice_line``), the parts of
-    the catalog (``dim_plan``) and the current state of the event feeds (``web_sessions``).
+    shared tables (``dim_plan``, ``fact_usage_data``) and the current state of the event feeds
+    (``web_sessions``).
 
     ``read`` supplies a stored table. Unless its tables are already ``curated``, they are typed
     and rid of repeated deliveries on the fly.
@@ -78,10 +79,10 @@ class Tables:
         if name in NESTED_TABLES:
             parent, column = NESTED_TABLES[name]
             return unnest(self.deliveries(parent), column)
-        if name in CATALOG_KINDS:
-            kind = CATALOG_KINDS[name]
-            entries = self.deliveries("dim_catalog").where(F.col("kind") == kind)
-            return entries.drop("kind", f"{kind}_id").withColumnRenamed("catalog_id", f"{kind}_id")
+        if name in SHARED_TABLES:
+            share = SHARED_TABLES[name]
+            stored = self.rows(share.table, *share.columns.values(), where=F.expr(share.condition))
+            return stored.toDF(*share.columns)
         if name in FEEDS and not self.curated:
             return FEEDS[name].current(self._read("event_lines"))
         if name in CARE_TABLES and not self.curated:

@@ -36,7 +36,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, table_format: str = "parquet"):
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.root = files.qualified(spark, str(root))
         self.table_format = table_format
 
     def create_layers(self, *layers: str) -> None:
@@ -46,7 +46,7 @@ class Warehouse:
 
     def has(self, layer: str, name: str) -> bool:
         """Whether the table has been written completely."""
-        return files.exists(self.spark, f"{self._path(layer, name)}/{files.SUCCESS_MARKER}")
+        return files.exists(self.spark, f"{self.path(layer, name)}/{files.SUCCESS_MARKER}")
 
     def names(self, layer: str) -> list[str]:
         """The completely written tables of a layer."""
@@ -56,7 +56,7 @@ class Warehouse:
         self, layer: str, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Replace the rows and schema of a table, and return it as stored."""
-        path = self._path(layer, name)
+        path = self.path(layer, name)
         files.replacing(rows).partitionBy(*partition_by).save(path, self.table_format)
         return self.spark.read.load(path, self.table_format, rows.schema)
 
@@ -64,13 +64,14 @@ class Warehouse:
         """A published table."""
         if not self.has(layer, name):
             raise MissingTableError(f"Table {layer}.{name} has not been published in {self.root}")
-        return self.spark.read.load(self._path(layer, name), self.table_format)
+        return self.spark.read.load(self.path(layer, name), self.table_format)
 
     def tables(self) -> Tables:
         """The gold layer."""
         return Tables(self.spark, lambda name: self.read(GOLD, name), curated=True)
 
-    def _path(self, layer: str, name: str) -> str:
+    def path(self, layer: str, name: str) -> str:
+        """The folder of a table."""
         if layer not in LAYERS or not name.isidentifier():
             raise ValueError(f"Not a valid table name: {layer}.{name}")
         return f"{self.root}/{layer}/{name}"

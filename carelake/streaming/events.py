@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from carelake.functions.temporal import utc_day
+from carelake.operators.engagement import seconds_lasted
 from carelake.session import concurrently, stacked
-from carelake.sources.event_feeds import FEEDS, LINE_KEY, OUTAGE_EVENTS, WEB_SESSIONS
+from carelake.sources.event_feeds import FEEDS, LINE_KEY, OUTAGE_EVENTS
 from carelake.sources.incremental import REMOVED, AppendTable, UpsertTable
 from carelake.sources.schemas import DATE, TEXT, WHOLE, record
 from carelake.streaming.runner import CATCH_UP, Pace, Stream, cached
@@ -97,10 +98,6 @@ def outage_upsert(
 
 def _contributions(lines: DataFrame) -> DataFrame:
     """For each record in the lines: what its last line among them adds to the trend."""
-    seconds = {
-        OUTAGE_EVENTS.name: F.col("duration_minutes") * 60,
-        WEB_SESSIONS.name: F.col("duration_seconds"),
-    }
     return stacked(
         feed.current(lines, *LINE_KEY).select(
             F.lit(name).alias("feed"),
@@ -109,7 +106,7 @@ def _contributions(lines: DataFrame) -> DataFrame:
                 F.struct(*LINE_KEY).alias("line"),
                 "customer_id",
                 utc_day(feed.time_column).alias("day"),
-                F.coalesce(seconds[name].try_cast(_SECONDS), F.lit(0)).alias("seconds"),
+                F.coalesce(seconds_lasted(feed).try_cast(_SECONDS), F.lit(0)).alias("seconds"),
             ).alias("state"),
         )
         for name, feed in FEEDS.items()

@@ -115,6 +115,27 @@ def test_the_warehouse_is_served_without_redoing_its_work(spark, built, scores):
     assert count == sum(row["risk_band"] == "High" for row in scores.values())
 
 
+def test_a_registered_warehouse_answers_to_layered_names(spark, sample, built):
+    reporting.register_tables(spark, built.root)
+    statement = """
+        SELECT count(*), (SELECT count(*) FROM gold.fact_service_metric)
+        FROM gold.fact_invoice JOIN gold.fact_invoice_line USING (invoice_id)
+        WHERE is_first_bill
+    """
+    counts = reporting.run_sql(spark, built.root, statement, register=True).first()
+    expected = [specified(name, sample) for name in ("first_bill_lines", "typed_readings")]
+    assert list(counts) == [len(rows) for rows in expected]
+
+
+def test_registering_never_drops_a_managed_table(spark, output):
+    spark.sql("CREATE SCHEMA IF NOT EXISTS silver")
+    spark.range(3).write.saveAsTable("silver.precious")
+    Warehouse(spark, output).publish("silver", "precious", spark.range(1))
+    with pytest.raises(ValueError, match="not an external table"):
+        reporting.register_tables(spark, output)
+    assert spark.table("silver.precious").count() == 3
+
+
 def test_a_failed_stage_is_named_and_the_build_resumes_there(spark, landing, output, monkeypatch):
     source, warehouse = Landing(spark, landing()), Warehouse(spark, output)
 

@@ -6,10 +6,10 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from carelake.operators import churn_model
+from carelake.models import churn_model
+from carelake.models.registry import ModelRegistry
 from carelake.plans import scoring
 from carelake.plans.inputs import Source
-from carelake.sources.model_registry import ModelRegistry
 from tests.helpers import by_key, records
 
 

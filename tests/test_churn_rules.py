@@ -5,7 +5,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from carelake.operators import churn_model, churn_rules
+from carelake.models import churn_model
+from carelake.operators import churn_rules
 from carelake.plans import scoring
 from tests.helpers import assert_same_rows, by_key, records, specified
 

@@ -6,11 +6,12 @@ from pathlib import Path
 
 import pytest
 
-from carelake.plans import exports
-from carelake.sources.flat_files import CsvFolder, flat_table
+from carelake.plans import billing, exports, graph, reporting
+from carelake.sources.flat_files import CsvFolder
 from carelake.sources.landing import Landing
-from carelake.sources.schemas import flat_schema
-from tests.helpers import assert_same_rows, by_key, records
+from carelake.sources.schemas import CARE_TABLES, flat_schema
+from carelake.sources.star_schema import flattened
+from tests.helpers import assert_same_rows, by_key, records, specified
 
 
 def test_both_formats_read_back_as_they_landed(spark, awkward, output):
@@ -21,7 +22,7 @@ def test_both_formats_read_back_as_they_landed(spark, awkward, output):
     assert report["fact_offer"]["column_names"][:2] == ["account_id", "offer_id"]
     total = sum(row["parquet_rows"] for row in report.values())
     for name, row in report.items():
-        landed = records(flat_table(Landing(spark, awkward), name))
+        landed = records(flattened(Landing(spark, awkward), name))
         assert row["csv_rows"] == row["parquet_rows"] == len(landed)
         assert row["total_rows"] == manifest["total_rows"] == total
         assert manifest["tables"][name] == {"rows": len(landed), "columns": list(landed[0])}
@@ -53,6 +54,39 @@ def test_an_export_in_one_format_replaces_the_one_before(spark, landing, output)
         exports.tables_export(spark, landing(), output, formats=["xml"])
 
 
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_an_export_imports_as_an_equivalent_landing_folder(spark, awkward, output, file_format):
+    exports.tables_export(spark, awkward, output, formats=[file_format])
+    imported = f"{output}/landing"
+    report = exports.tables_import(spark, f"{output}/{file_format}", imported, file_format)
+    assert by_key(report, "table_name", "row_count") == {
+        name: Landing(spark, awkward).read(name).count() for name in CARE_TABLES
+    }
+    for job in (billing.billing_lines, graph.graph_account_appointments):
+        assert_same_rows(records(job(spark, imported)), specified(job.__name__, awkward))
+
+
+def test_a_star_schema_with_separate_catalog_and_usage_tables_imports(spark, tmp_path, output):
+    files = {
+        "dim_account": "account_id,customer_id\nA,C\n",
+        "dim_device": "device_id,model,type,monthly_price\nD,Gateway,modem,5.0\n",
+        "fact_usage_data": "account_id,usage_date,gb_used\nA,2026-06-01,1.5\nA,2026-06-02,2\n",
+        "fact_service_metric": "account_id,metric_date,uptime_pct\nA,2026-06-01,99.25\n",
+    }
+    with pytest.raises(ValueError, match="none of the care tables"):
+        exports.tables_import(spark, str(tmp_path), output)
+    for name, content in files.items():
+        (tmp_path / f"{name}.csv").write_text(content)
+    exports.tables_import(spark, str(tmp_path), output)
+
+    def answer(statement):
+        return set(map(tuple, reporting.run_sql(spark, output, statement).collect()))
+
+    assert answer("SELECT * FROM dim_device") == {("D", "Gateway", "modem", 5)}
+    assert answer("SELECT gb_used, uptime_pct FROM fact_daily_reading") == {(1.5, 99.25), (2, None)}
+    assert answer("SELECT sum(gb_used), day(max(usage_date)) FROM fact_usage_data") == {(3.5, 2)}
+
+
 def test_an_absent_csv_table_reads_as_empty(spark, output):
     absent = CsvFolder(spark, output).read("fact_invoice")
     assert (absent.count(), absent.schema) == (0, flat_schema("fact_invoice"))

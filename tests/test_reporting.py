@@ -42,6 +42,32 @@ def test_tables_do_not_multiply_each_other_and_orphans_group_under_null(spark, s
     assert formats == ["$#,0.00", "$#,0.00", "0.0%"]
 
 
+def test_measures_can_be_shown_in_their_display_formats(spark, landing):
+    offers = [{"offer_id": "1", "status": "accepted"}, {"offer_id": "2"}, {"offer_id": "3"}]
+    folder = landing(
+        dim_account=[{"account_id": "A", "customer_id": "C", "offers": offers}],
+        fact_invoice=[{"invoice_id": "I", "account_id": "A", "amount": 1234567.5}],
+    )
+    measures = ["total_billed", "offer_acceptance_rate", "offers", "avg_csat"]
+    shown = reporting.measure_report(spark, folder, measures, displayed=True)
+    assert tuple(shown.first()) == ("$1,234,567.50", "33.3%", "3", None)
+
+
+def test_the_manifest_counts_each_record_once(spark, awkward):
+    manifest = by_key(reporting.table_manifest(spark, awkward), "table_name")
+    specifications = {
+        "fact_daily_reading": "typed_readings",
+        "fact_invoice_line": "issued_lines",
+        "fact_appointment": "visits",
+        "fact_offer": "made_offers",
+        "web_sessions": "web_sessions_load",
+    }
+    for name, specification in specifications.items():
+        assert manifest[name]["records"] == len(specified(specification, awkward))
+    assert manifest["fact_invoice"]["records"] == 450
+    assert manifest["outage_events"]["column_names"][:2] == ["event_id", "customer_id"]
+
+
 def test_a_measures_own_condition_replaces_a_filter_on_that_column(spark, shop):
     where = {"dim_account.status": ["suspended", "cancelled"]}
     report = reporting.measure_report(spark, shop, ["active_accounts", "total_billed"], None, where)

@@ -1,6 +1,7 @@
 """Routing messages to journeys."""
 
 from carelake.operators import routing
+from carelake.plans.messages import message_routing
 from tests.helpers import by_key
 
 
@@ -34,6 +35,13 @@ def test_only_the_primary_account_signals_and_only_once(spark):
     }
 
 
+def test_the_evidence_adds_up_to_the_scores(spark, awkward):
+    for row in message_routing(spark, awkward, evidence=True).collect():
+        assert row.billing_score == len(row.billing_hits) + row.billing_signal
+        assert row.service_score == len(row.service_hits) + row.service_signal
+        assert row.crosssell_score == len(row.crosssell_hits)
+
+
 def test_journeys_are_a_parameter(spark):
     journeys = [routing.Journey("Moving", "moving", ["address"]), *routing.JOURNEYS]
     assert routed(spark, [("my address", None)], journeys)["my address"][0] == "Moving"
