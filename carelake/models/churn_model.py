@@ -23,6 +23,7 @@ from carelake.operators.churn_rules import (
     with_top_reason,
 )
 from carelake.operators.ranking import numbered_within
+from carelake.sources.workspace import shared_folder
 
 TRAIN, TEST = "train", "test"
 TEST_SHARE = 0.25
@@ -100,6 +101,7 @@ def train(split: DataFrame, trees: int = TREES, seed: int = SEED) -> ChurnModel:
     if train_rows == 0:
         raise ValueError("Too few accounts with observed churn to train on; use stand-in labels")
 
+    shared_folder(split.sparkSession)
     cores = split.sparkSession.sparkContext.defaultParallelism
     tasks = max(
         min(cores, math.ceil(train_rows / _FEWEST_ROWS_PER_TASK)),

@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.functions.conditional import any_of
 from carelake.functions.temporal import utc_midnight
 from carelake.session import literal_rows, stacked
 from carelake.sources.curation import TemporalField, temporal_fields
@@ -46,6 +47,12 @@ def _is_bad(field: TemporalField, text: Column) -> Column:
     return text.isNotNull() & field.parse(text).isNull()
 
 
+def _has_bad(field: TemporalField) -> Column:
+    if field.within is None:
+        return _is_bad(field, F.col(field.name))
+    return F.exists(field.path, lambda text: _is_bad(field, text))
+
+
 def conversion_report(
     spark: SparkSession, landed: Mapping[str, DataFrame], curated: Mapping[str, DataFrame]
 ) -> DataFrame:
@@ -63,12 +70,16 @@ def conversion_report(
         spec, table_name = CARE_TABLES[name], F.lit(name).alias("table_name")
         values = curated[name].select(table_name, F.inline(_cells(fields, _as_time)))
         identity = [spec.key] if spec.key else raw.columns
-        bad = F.filter(_cells(fields, _is_bad), lambda cell: cell.value).column_name
-        spoiled = raw.select(*identity, F.explode(bad).alias("column_name"))
-        spoiled = spoiled.distinct() if spec.repeats else spoiled
+        spoiled = (
+            raw.where(any_of(map(_has_bad, fields)))
+            .select(*identity, _cells(fields, _is_bad).alias("cells"))
+            .distinct()
+            .select(table_name, F.inline("cells"))
+            .where(F.col("value"))
+        )
         observations += [
             values.withColumn("curated", F.lit(True)),
-            spoiled.select(table_name, "column_name", F.lit(False).alias("curated")),
+            spoiled.drop("value").withColumn("curated", F.lit(False)),
         ]
     every_column = literal_rows(spark, columns, record(table_name=TEXT, column_name=TEXT))
     return (

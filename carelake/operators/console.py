@@ -237,6 +237,11 @@ def account_details(
         "work_orders": work_order_history(tables),
         "usage": daily_usage(tables),
     }
+    if customer_ids is not None and not isinstance(customer_ids, DataFrame):
+        # There is at most one account per id given, and naming them lets the scans skip the rest.
+        wanted = F.col("account_id").isin(primary.agg(F.collect_list("account_id")).first()[0])
+        lists = {name: rows.where(wanted) for name, rows in lists.items()}
+        scores = scores.where(wanted)
     for name, rows in lists.items():
         details = details.join(_as_list(rows, name), "account_id", "left")
         details = details.withColumn(name, F.coalesce(name, F.array()))

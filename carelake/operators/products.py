@@ -39,9 +39,12 @@ def customer_services(tables: Tables) -> DataFrame:
     categorized = lookup(active, tables.rows("dim_product", "product_id", "category"), "product_id")
     service = translated(F.col("category"), SERVICE_LABELS, F.lit(DEFAULT_SERVICE))
     return (
-        lookup(categorized, account_owners(tables), "account_id", "inner")
+        categorized.groupBy("account_id")
+        .agg(F.collect_set(service).alias("services"))
+        .join(account_owners(tables), "account_id")
+        .select("customer_id", F.explode("services").alias("service"))
         .groupBy("customer_id")
-        .agg(F.sort_array(F.collect_set(service)).alias("services"))
+        .agg(F.sort_array(F.collect_set("service")).alias("services"))
     )
 
 

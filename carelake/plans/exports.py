@@ -30,13 +30,6 @@ from carelake.sources.workspace import output_folder
 EXPORTED_TABLES = (*CARE_TABLES, *NESTED_TABLES)
 MANIFEST = "manifest.json"
 
-OFFLINE_TABLES = (
-    "dim_geography",
-    "dim_customer",
-    "dim_account",
-    "fact_subscription",
-    "fact_invoice",
-)
 OFFLINE_COLUMNS = (
     "customer_id",
     "account_id",
@@ -123,12 +116,3 @@ def offline_profile(spark: SparkSession, csv_folder: str, as_of: date = AS_OF) -
     csv = CsvFolder(spark, csv_folder)
     scores = csv.read(CHURN_SCORES)
     return build_profiles(csv.tables(), as_of, scores=scores, columns=OFFLINE_COLUMNS)
-
-
-def offline_profile_from_csv(
-    spark: SparkSession, landing: str, output: str | None = None, as_of: date = AS_OF
-) -> DataFrame:
-    """Write the five tables of the offline kit as CSV, then build the smaller profile from them."""
-    source, csv = Landing(spark, landing), CsvFolder(spark, output_folder(spark, output, "csv"))
-    concurrently(spark, lambda name: csv.write(name, flattened(source, name)), OFFLINE_TABLES)
-    return offline_profile(spark, csv.folder, as_of)

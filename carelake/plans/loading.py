@@ -64,7 +64,8 @@ def promote_to_gold(warehouse: Warehouse) -> dict[str, DataFrame]:
         log.warning("Tables missing from the bronze layer: %s", ", ".join(missing))
 
     def promote(name: str) -> DataFrame:
-        return warehouse.publish(GOLD, name, curate(warehouse.read(BRONZE, name), name))
+        curated = curate(warehouse.read(BRONZE, name), name, clustered=True)
+        return warehouse.publish(GOLD, name, curated)
 
     return dict(zip(names, concurrently(warehouse.spark, promote, names)))
 

@@ -29,7 +29,6 @@ from carelake.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-PREVIEW_TREES = 10
 _SAMPLE_ROWS = 10
 
 
@@ -164,42 +163,22 @@ def churn_model_scores(
     return publish_model_scores(Source(spark, source).tables, warehouse, as_of, stand_in_labels)
 
 
-def _predictions(model: ChurnModel, features: DataFrame) -> DataFrame:
-    version = F.lit(model.version).cast("long").alias("model_version")
-    return model.predict(features).select("account_id", version, "churn_probability", "risk_band")
-
-
 def latest_model_scores(
-    spark: SparkSession, source: str, warehouse: str | None = None
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    *,
+    fallback: ChurnModel | None = None,
 ) -> DataFrame:
     """Score all accounts with the highest registered model version, without training.
 
-    The models are those of ``warehouse``, which by default is the source itself.
+    The models are those of ``warehouse``, which by default is the source itself. If none can be
+    loaded, ``fallback`` is used with a warning.
     """
-    model = registry_of(Warehouse(spark, warehouse or source)).latest()
-    return _predictions(model, churn_features(spark, source))
-
-
-def churn_model_rescore(
-    spark: SparkSession, source: str, output: str | None = None, first_version: int = 9
-) -> DataFrame:
-    """Release a small preview model and then the full one, and rescore with the latest version.
-
-    The two are registered as ``first_version`` and the number after it. The scoring step knows
-    nothing of them: it takes the numerically highest version that it finds.
-    """
-    features = stored_features(Source(spark, source).tables)
-    split = churn_model.stratified_split(features)
-    registry = registry_of(output_warehouse(spark, output))
-    releases = {first_version: PREVIEW_TREES, first_version + 1: churn_model.TREES}
-
-    def release(version: int) -> ChurnModel:
-        model = churn_model.train(split, releases[version])
-        registry.register(model, version)
-        return model
-
-    models = concurrently(spark, release, releases)
-    return _predictions(registry.latest(fallback=models[-1]), features)
+    model = registry_of(Warehouse(spark, warehouse or source)).latest(fallback)
+    version = F.lit(model.version).cast("long").alias("model_version")
+    predicted = model.predict(churn_features(spark, source))
+    return predicted.select("account_id", version, "churn_probability", "risk_band")
 
 
 def crosssell_recommendations(

@@ -49,12 +49,14 @@ class TableSpec:
     """A care table.
 
     ``key`` identifies a record; without one, only the whole row does. A table that ``repeats``
-    may deliver a record several times, always as an exact copy.
+    may deliver a record several times, always as an exact copy. ``cluster_by`` is the order in
+    which the curated table is stored.
     """
 
     key: str | None
     repeats: bool
     schema: StructType
+    cluster_by: tuple[str, ...] = ()
 
     @property
     def landed_schema(self) -> StructType:
@@ -148,6 +150,7 @@ CARE_TABLES = {
     "fact_invoice": TableSpec(
         key="invoice_id",
         repeats=True,
+        cluster_by=("account_id",),
         schema=record(
             invoice_id=TEXT,
             account_id=TEXT,
@@ -166,6 +169,7 @@ CARE_TABLES = {
     "fact_daily_reading": TableSpec(
         key=None,
         repeats=True,
+        cluster_by=("account_id", "reading_date"),
         schema=record(
             account_id=TEXT,
             circuit_id=WHOLE,
@@ -194,6 +198,7 @@ CARE_TABLES = {
     "fact_work_order": TableSpec(
         key="work_order_id",
         repeats=True,
+        cluster_by=("account_id",),
         schema=record(
             work_order_id=TEXT,
             account_id=TEXT,
@@ -215,6 +220,7 @@ CARE_TABLES = {
     "fact_contact": TableSpec(
         key="contact_id",
         repeats=True,
+        cluster_by=("customer_id",),
         schema=record(
             contact_id=TEXT,
             customer_id=TEXT,

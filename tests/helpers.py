@@ -54,11 +54,16 @@ def by_key(frame, key, value=None):
 
 def specified(name, folder):
     """The rows that a SQL specification gives over a landing folder."""
+    return sql_rows(sql_specs.statement(name), folder)
+
+
+def sql_rows(statement, folder):
+    """The rows that DuckDB gives for a statement over a landing folder."""
     with duckdb.connect(config={"temp_directory": ""}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for table in LANDED_SCHEMAS:
             connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
-        result = connection.sql(sql_specs.statement(name))
+        result = connection.sql(statement)
         return _plain([dict(zip(result.columns, row)) for row in result.fetchall()])
 
 

@@ -92,6 +92,16 @@ def test_an_absent_csv_table_reads_as_empty(spark, output):
     assert (absent.count(), absent.schema) == (0, flat_schema("fact_invoice"))
 
 
+def test_the_offline_profile_of_an_export_agrees_with_the_full_one(spark, awkward, output):
+    exports.tables_export(spark, awkward, output, formats=["csv"])
+    expected = [
+        {name: None if row[name] == "" else row[name] for name in exports.OFFLINE_COLUMNS}
+        | {"risk_band": None}
+        for row in specified("customer_360", awkward)
+    ]
+    assert_same_rows(records(exports.offline_profile(spark, f"{output}/csv")), expected)
+
+
 def test_the_offline_profile_reads_hand_made_files_by_their_headers(spark, tmp_path):
     files = {
         "dim_customer": "last_name,customer_id\r\nLee,C1\r\n",

@@ -14,7 +14,7 @@ from carelake.sources.landing import SchemaMismatchError
 from carelake.sources.schemas import CARE_TABLES
 from carelake.sources.warehouse import MissingTableError, Warehouse
 from carelake.sources.workspace import materialize, shared_folder
-from tests.helpers import assert_same_rows, by_key, records, write_table
+from tests.helpers import assert_same_rows, by_key, records, settings, write_table
 
 
 def test_audit_matches_names_exactly_and_only_warns(spark, tmp_path, output, caplog):
@@ -78,6 +78,22 @@ def test_gold_keeps_rows_that_differ_only_in_their_bad_dates(spark, landing, out
     assert (row["value_count"], row["null_count"], row["bad_count"]) == (3, 3, 2)
 
 
+def test_every_bad_time_in_a_list_counts_but_only_in_one_copy(spark, landing):
+    visits = [{"appointment_id": name, "window_start": "soon"} for name in "12"]
+    order = {"work_order_id": "W", "account_id": "A", "appointments": visits}
+    report = loading.gold_curate(spark, landing(fact_work_order=[order, order]))
+    assert by_key(report, "column_name", "bad_count")["appointments.window_start"] == 2
+
+
+def test_gold_files_hold_runs_of_accounts_and_share_out_a_large_one(spark, awkward, output):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        loading.gold_curate(spark, awkward, output)
+    parts = sorted(Path(output, "gold", "fact_daily_reading").glob("*.parquet"))
+    runs = [pq.read_table(part)["account_id"].to_pylist() for part in parts]
+    assert sum(runs, []) == sorted(sum(runs, []))
+    assert sum("A1" in run for run in runs) >= 3
+
+
 def outage_lines(file_name, *texts):
     return [
         {"file_name": file_name, "line_no": number, "feed": "outage_events", "raw_line": text}

@@ -137,6 +137,15 @@ def test_the_account_view_nests_what_the_flat_reports_list(spark, awkward):
         assert detail["usage_voice"] == listed("usage_series", key, "position", "gb_used")
 
 
+def test_the_view_of_one_customer_scans_only_their_account(spark, awkward):
+    detail = profiles.account_detail(spark, awkward, customer_ids="C1")
+    usage = detail.select("account_id", "usage_voice")
+    (row,) = usage.collect()
+    assert f"EqualTo(account_id,{row.account_id})" in physical_plan(usage.select("usage_voice"))
+    days = [day for day in specified("usage_series", awkward) if day["account_id"] == row[0]]
+    assert days and len(row.usage_voice) == len(days)
+
+
 def test_a_prompt_parses_back_into_profile_and_message(spark, awkward):
     primary = {row["customer_id"]: row for row in specified("primary_profiles", awkward)}
     contacts = [row for row in specified("typed_contacts", awkward) if row["message"] is not None]
