@@ -20,6 +20,11 @@ def is_true(flag: Column | str) -> Column:
     return as_column(flag).eqNullSafe(True)
 
 
+def is_among(column: str, ids: str | Iterable[str]) -> Column:
+    """The column equals the one id given, or any of several."""
+    return F.col(column).isin([ids] if isinstance(ids, str) else list(ids))
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """True when at least one condition is; false for no conditions."""
     return reduce(operator.or_, conditions, F.lit(False))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.arrays import present, translated
-from carelake.functions.conditional import any_of, is_true
+from carelake.functions.conditional import any_of, is_among, is_true
 from carelake.functions.numeric import whole_percent
 from carelake.functions.text import fixed_point, initials, money_text, or_empty
 from carelake.operators.churn_rules import is_high_risk
@@ -31,8 +31,7 @@ def for_customers(rows: DataFrame, customer_ids: CustomerIds) -> DataFrame:
     if isinstance(customer_ids, DataFrame):
         wanted = customer_ids.select("customer_id").distinct()
         return lookup(rows, wanted, "customer_id", "left_semi")
-    wanted = [customer_ids] if isinstance(customer_ids, str) else list(customer_ids)
-    return rows.where(F.col("customer_id").isin(wanted))
+    return rows.where(is_among("customer_id", customer_ids))
 
 
 def primary_accounts(rows: DataFrame, customer_ids: CustomerIds = None) -> DataFrame:
@@ -229,6 +228,9 @@ def account_details(
     per day. None grows with the size of the account, and a list without entries is empty.
     """
     primary = primary_accounts(profiles, customer_ids)
+    if customer_ids is not None and not isinstance(customer_ids, DataFrame):
+        # There is at most one account per id given, and naming them lets the scans skip the rest.
+        tables = tables.for_accounts(row[0] for row in primary.select("account_id").collect())
     details = with_product_names(primary, tables.rows("dim_product")).select(
         "customer_id", "account_id", F.struct("*").alias("profile")
     )
@@ -237,15 +239,10 @@ def account_details(
         "work_orders": work_order_history(tables),
         "usage": daily_usage(tables),
     }
-    if customer_ids is not None and not isinstance(customer_ids, DataFrame):
-        # There is at most one account per id given, and naming them lets the scans skip the rest.
-        wanted = F.col("account_id").isin(primary.agg(F.collect_list("account_id")).first()[0])
-        lists = {name: rows.where(wanted) for name, rows in lists.items()}
-        scores = scores.where(wanted)
     for name, rows in lists.items():
         details = details.join(_as_list(rows, name), "account_id", "left")
         details = details.withColumn(name, F.coalesce(name, F.array()))
-    churn = scores.select("account_id", F.struct("*").alias("churn"))
+    churn = for_customers(scores, customer_ids).select("account_id", F.struct("*").alias("churn"))
     return details.join(churn, "account_id", "left").select(
         "customer_id",
         "account_id",

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.temporal import DAY_SECONDS, HOUR_SECONDS, time_slot, utc_day
-from carelake.operators.console import primary_accounts
+from carelake.operators.console import CustomerIds, for_customers, primary_accounts
 from carelake.operators.joins import latest_preceding, lookup
 from carelake.operators.products import account_owners
 from carelake.operators.ranking import numbered_within
@@ -83,23 +83,27 @@ def handoff_context(tables: Tables, recommended: DataFrame) -> DataFrame:
     )
 
 
-def _of_known_customers(records: DataFrame, tables: Tables) -> DataFrame:
-    return lookup(records, tables.rows("dim_customer", "customer_id"), "customer_id", "inner")
+def _of_known_customers(records: DataFrame, tables: Tables, customer_ids: CustomerIds) -> DataFrame:
+    known = for_customers(tables.rows("dim_customer", "customer_id"), customer_ids)
+    return lookup(records, known, "customer_id", "inner")
 
 
-def customer_events(tables: Tables, feed: Feed, columns: Sequence[str], total: str) -> DataFrame:
+def customer_events(
+    tables: Tables, feed: Feed, columns: Sequence[str], total: str, customer_ids: CustomerIds = None
+) -> DataFrame:
     """All of each known customer's records in a feed, in time order; unknown times come last.
 
     The column named ``total`` repeats the customer's number of records.
     """
     shown = (feed.key, feed.time_column, *columns)
-    records = _of_known_customers(tables.rows(feed.name, "customer_id", *shown), tables)
+    records = tables.rows(feed.name, "customer_id", *shown)
+    records = _of_known_customers(records, tables, customer_ids)
     in_time = [F.asc_nulls_last(feed.time_column), feed.key]
     ranked = numbered_within(records, ["customer_id"], in_time, size=total)
     return ranked.select("customer_id", "position", *shown, total)
 
 
-def customer_timeline(tables: Tables) -> DataFrame:
+def customer_timeline(tables: Tables, customer_ids: CustomerIds = None) -> DataFrame:
     """Outage events and web sessions as properties of a customer that change over time.
 
     Each is valid from its own time until that of the customer's next record of the same feed.
@@ -117,7 +121,7 @@ def customer_timeline(tables: Tables) -> DataFrame:
         for feed in (OUTAGE_EVENTS, WEB_SESSIONS)
     )
     spans = numbered_within(
-        _of_known_customers(records, tables),
+        _of_known_customers(records, tables, customer_ids),
         ["customer_id", "feed"],
         ["valid_from", "record_id"],
         following=("valid_to", "valid_from"),

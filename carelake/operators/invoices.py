@@ -37,7 +37,7 @@ def billing_status(tables: Tables) -> DataFrame:
     )
 
 
-def invoice_history(tables: Tables, limit: int = INVOICES_SHOWN) -> DataFrame:
+def invoice_history(tables: Tables, limit: int | None = INVOICES_SHOWN) -> DataFrame:
     """The newest invoices of every account; those without a period end come last."""
     columns = (
         "invoice_id",

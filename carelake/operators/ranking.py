@@ -23,12 +23,14 @@ def first_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
     return first.select(key, "first.*").select(*rows.columns)
 
 
-def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, limit: int) -> DataFrame:
-    """The first ``limit`` rows of each group, with their ``position`` from 1.
+def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, limit: int | None) -> DataFrame:
+    """The first ``limit`` rows of each group, or all for ``None``, with their ``position`` from 1.
 
     Spark applies a small limit on each side of the shuffle, so a large group sends only that many
     rows per input partition. Beyond the limits it handles so, the groups are numbered in full.
     """
+    if limit is None:
+        return numbered_within(rows, by, order)
     pushed_down = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     if limit > pushed_down:
         return numbered_within(rows, by, order).where(F.col("position") <= limit)

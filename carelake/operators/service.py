@@ -128,7 +128,7 @@ def usage_summary(tables: Tables) -> DataFrame:
     return tables.rows("dim_account", "account_id").join(summary, "account_id", "left").fillna(0)
 
 
-def work_order_history(tables: Tables, limit: int = WORK_ORDERS_SHOWN) -> DataFrame:
+def work_order_history(tables: Tables, limit: int | None = WORK_ORDERS_SHOWN) -> DataFrame:
     """The newest work orders of every account; those without an opening date come last."""
     columns = (
         "work_order_id",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,15 +71,20 @@ def account_billing_status(spark: SparkSession, source: str) -> DataFrame:
 
 
 def invoice_history(
-    spark: SparkSession, source: str, limit: int = invoices.INVOICES_SHOWN
+    spark: SparkSession,
+    source: str,
+    limit: int | None = invoices.INVOICES_SHOWN,
+    account_ids: Sequence[str] | None = None,
 ) -> DataFrame:
     """The newest invoices of every account, as the care console lists them."""
-    return invoices.invoice_history(Source(spark, source).tables, limit)
+    return invoices.invoice_history(Source(spark, source).tables.for_accounts(account_ids), limit)
 
 
-def first_bill_lines(spark: SparkSession, source: str) -> DataFrame:
+def first_bill_lines(
+    spark: SparkSession, source: str, account_ids: Sequence[str] | None = None
+) -> DataFrame:
     """The charges on each account's first bill, largest first."""
-    return invoices.first_bill_lines(Source(spark, source).tables)
+    return invoices.first_bill_lines(Source(spark, source).tables.for_accounts(account_ids))
 
 
 def unpaid_first_bills(spark: SparkSession, source: str) -> DataFrame:

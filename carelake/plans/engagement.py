@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.operators import engagement, sessions
+from carelake.operators import console, engagement, sessions
 from carelake.plans.inputs import Source
 from carelake.sources.event_feeds import OUTAGE_EVENTS, WEB_SESSIONS
 from carelake.sources.landing import Landing
@@ -20,21 +20,27 @@ def contact_handling(spark: SparkSession, source: str) -> DataFrame:
     return engagement.contact_handling(Source(spark, source).tables)
 
 
-def customer_outage_events(spark: SparkSession, source: str) -> DataFrame:
+def customer_outage_events(
+    spark: SparkSession, source: str, customer_ids: console.CustomerIds = None
+) -> DataFrame:
     """The outage events that each customer has met, counted and in time order."""
     tables, columns = Source(spark, source).tables, ("outage_type", "severity", "affected_service")
-    return engagement.customer_events(tables, OUTAGE_EVENTS, columns, total="event_count")
+    return engagement.customer_events(tables, OUTAGE_EVENTS, columns, "event_count", customer_ids)
 
 
-def customer_web_sessions(spark: SparkSession, source: str) -> DataFrame:
+def customer_web_sessions(
+    spark: SparkSession, source: str, customer_ids: console.CustomerIds = None
+) -> DataFrame:
     """Each customer's visits to the web site, counted and in time order."""
     tables, columns = Source(spark, source).tables, ("entry_page", "exit_page", "converted")
-    return engagement.customer_events(tables, WEB_SESSIONS, columns, total="session_count")
+    return engagement.customer_events(tables, WEB_SESSIONS, columns, "session_count", customer_ids)
 
 
-def customer_timeline(spark: SparkSession, source: str) -> DataFrame:
+def customer_timeline(
+    spark: SparkSession, source: str, customer_ids: console.CustomerIds = None
+) -> DataFrame:
     """Outage events and web sessions as properties of the customer, each valid until the next."""
-    return engagement.customer_timeline(Source(spark, source).tables)
+    return engagement.customer_timeline(Source(spark, source).tables, customer_ids)
 
 
 def customer_event_trend(spark: SparkSession, source: str, days: int = 1) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,9 +40,14 @@ def service_health(spark: SparkSession, source: str) -> DataFrame:
     return service.daily_health(Source(spark, source).tables)
 
 
-def service_quality(spark: SparkSession, source: str, since: date | None = None) -> DataFrame:
+def service_quality(
+    spark: SparkSession,
+    source: str,
+    since: date | None = None,
+    account_ids: Sequence[str] | None = None,
+) -> DataFrame:
     """The mean uptime and latency of every account."""
-    return service.service_quality(Source(spark, source).tables, since)
+    return service.service_quality(Source(spark, source).tables.for_accounts(account_ids), since)
 
 
 def approx_service_percentiles(spark: SparkSession, source: str) -> DataFrame:
@@ -49,18 +55,25 @@ def approx_service_percentiles(spark: SparkSession, source: str) -> DataFrame:
     return service.area_percentiles(Source(spark, source).tables)
 
 
-def usage_summary(spark: SparkSession, source: str) -> DataFrame:
+def usage_summary(
+    spark: SparkSession, source: str, account_ids: Sequence[str] | None = None
+) -> DataFrame:
     """The total, daily mean and peak day of data and voice usage for every account."""
-    return service.usage_summary(Source(spark, source).tables)
+    return service.usage_summary(Source(spark, source).tables.for_accounts(account_ids))
 
 
-def usage_series(spark: SparkSession, source: str) -> DataFrame:
+def usage_series(
+    spark: SparkSession, source: str, account_ids: Sequence[str] | None = None
+) -> DataFrame:
     """Every account's daily data and voice usage, oldest day first."""
-    return service.usage_series(Source(spark, source).tables)
+    return service.usage_series(Source(spark, source).tables.for_accounts(account_ids))
 
 
 def work_order_history(
-    spark: SparkSession, source: str, limit: int = service.WORK_ORDERS_SHOWN
+    spark: SparkSession,
+    source: str,
+    limit: int | None = service.WORK_ORDERS_SHOWN,
+    account_ids: Sequence[str] | None = None,
 ) -> DataFrame:
     """The newest work orders of every account, as the care console lists them."""
-    return service.work_order_history(Source(spark, source).tables, limit)
+    return service.work_order_history(Source(spark, source).tables.for_accounts(account_ids), limit)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.functions.conditional import is_among
 from carelake.session import apply_defaults
 from carelake.sources.curation import curate, with_types
 from carelake.sources.event_feeds import FEEDS
@@ -46,6 +47,18 @@ class Tables:
 
         return Tables(self.spark, read, curated=self.curated)
 
+    def for_accounts(self, account_ids: str | Iterable[str] | None) -> Tables:
+        """These tables with only the given accounts, filtered in the scan; all for ``None``."""
+        if account_ids is None:
+            return self
+        wanted = is_among("account_id", account_ids)
+
+        def read(name: str) -> DataFrame:
+            rows = self._read(name)
+            return rows.where(wanted) if "account_id" in rows.columns else rows
+
+        return Tables(self.spark, read, curated=self.curated)
+
     def deliveries(self, name: str) -> DataFrame:
         """Typed rows that may still repeat. Enough for a minimum, a maximum or an existence test,
         and one shuffle cheaper than :meth:`rows`.

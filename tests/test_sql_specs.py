@@ -1,10 +1,12 @@
 """Every job that SQL can restate gives the same rows as its specification in DuckDB."""
 
+import inspect
+
 import pytest
 
 from carelake import sql_specs
 from carelake.jobs import jobs
-from tests.helpers import assert_same_rows, records, specified
+from tests.helpers import assert_same_rows, records, specified, sql_rows
 
 SPECIFIED = [name for name in jobs() if name in sql_specs.names()]
 
@@ -16,3 +18,35 @@ def test_job_matches_its_specification(spark, request, name, data):
     expected = specified(name, folder)
     assert expected, "the input should give the job something to return"
     assert_same_rows(records(jobs()[name](spark, folder)), expected)
+
+
+@pytest.mark.parametrize(
+    ("name", "key", "value"),
+    [
+        (name, key, value)
+        for name in SPECIFIED
+        for key, value in [("account_id", "A1"), ("customer_id", "C1")]
+        if f"{key}s" in inspect.signature(jobs()[name]).parameters
+    ],
+)
+def test_a_job_for_one_key_gives_that_keys_rows(spark, awkward, name, key, value):
+    expected = [row for row in specified(name, awkward) if row[key] == value]
+    assert expected
+    assert_same_rows(records(jobs()[name](spark, awkward, **{f"{key}s": [value]})), expected)
+
+
+def test_a_history_without_a_limit_is_complete(spark, awkward):
+    history = records(jobs()["invoice_history"](spark, awkward, limit=None))
+    assert len(history) == len(specified("typed_invoices", awkward))
+    newest = [row for row in history if row["position"] <= 12]
+    assert_same_rows(newest, specified("invoice_history", awkward))
+
+
+def test_a_weekly_trend_adds_up_the_daily_one(spark, awkward):
+    weekly = f"""
+        SELECT feed, customer_id, time_bucket(INTERVAL 7 DAY, day, DATE '1970-01-01') AS day,
+               sum(records) AS records, sum(total_seconds) AS total_seconds
+        FROM ({sql_specs.statement("customer_event_trend")}) GROUP BY 1, 2, 3
+    """
+    trend = jobs()["customer_event_trend"](spark, awkward, days=7)
+    assert_same_rows(records(trend), sql_rows(weekly, awkward))
