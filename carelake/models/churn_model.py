@@ -23,7 +23,7 @@ from carelake.operators.churn_rules import (
     with_top_reason,
 )
 from carelake.operators.ranking import numbered_within
-from carelake.sources.workspace import shared_folder
+from carelake.sources.workspace import checkpointed
 
 TRAIN, TEST = "train", "test"
 TEST_SHARE = 0.25
@@ -40,6 +40,10 @@ _FEWEST_ROWS_PER_TASK = 20_000
 _MOST_ROWS_PER_TASK = 1_000_000
 
 
+class NoTrainingDataError(ValueError):
+    """No labelled account is left for training."""
+
+
 def stratified_split(
     accounts: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
@@ -89,6 +93,20 @@ class ChurnModel:
         return as_score_table(with_top_reason(self.predict(features), self.importances()), as_of)
 
 
+def _training_set(split: DataFrame, rows: int) -> DataFrame:
+    """The training vectors in a fixed layout, so that the trees don't depend on the input's."""
+    cores = split.sparkSession.sparkContext.defaultParallelism
+    tasks = max(
+        min(cores, math.ceil(rows / _FEWEST_ROWS_PER_TASK)), math.ceil(rows / _MOST_ROWS_PER_TASK)
+    )
+    return checkpointed(
+        _with_vector(split.where(F.col("split") == TRAIN))
+        .repartition(tasks, "account_id")
+        .sortWithinPartitions("account_id")
+        .select("features", "churn_label")
+    )
+
+
 def train(split: DataFrame, trees: int = TREES, seed: int = SEED) -> ChurnModel:
     """Fit the trees on all training accounts of a split, and measure them on the held-out ones.
 
@@ -99,31 +117,18 @@ def train(split: DataFrame, trees: int = TREES, seed: int = SEED) -> ChurnModel:
     train_rows = sum(row["count"] for row in counts if row["split"] == TRAIN)
     test_rows_by_label = [row["count"] for row in counts if row["split"] == TEST]
     if train_rows == 0:
-        raise ValueError("Too few accounts with observed churn to train on; use stand-in labels")
-
-    shared_folder(split.sparkSession)
-    cores = split.sparkSession.sparkContext.defaultParallelism
-    tasks = max(
-        min(cores, math.ceil(train_rows / _FEWEST_ROWS_PER_TASK)),
-        math.ceil(train_rows / _MOST_ROWS_PER_TASK),
-    )
-    vectors = _with_vector(split)
-    # A fixed layout makes the trees independent of how the input happened to be partitioned.
-    training = (
-        vectors.where(F.col("split") == TRAIN)
-        .repartition(tasks, "account_id")
-        .sortWithinPartitions("account_id")
-    )
+        raise NoTrainingDataError("Too little observed churn to train on; use stand-in labels")
     classifier = GBTClassifier(
         labelCol="churn_label",
         maxIter=trees,
         maxDepth=TREE_DEPTH,
         stepSize=LEARNING_RATE,
         seed=seed,
-    ).fit(training)
+    ).fit(_training_set(split, train_rows))
 
     test_auc = None
     if len(test_rows_by_label) == 2:
+        held_out = classifier.transform(_with_vector(split.where(F.col("split") == TEST)))
         evaluator = BinaryClassificationEvaluator(labelCol="churn_label", numBins=0)
-        test_auc = evaluator.evaluate(classifier.transform(vectors.where(F.col("split") == TEST)))
+        test_auc = evaluator.evaluate(held_out)
     return ChurnModel(classifier, train_rows, sum(test_rows_by_label), test_auc)

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.text import first_line, or_empty
+from carelake.operators.joins import lookup
 from carelake.operators.ranking import numbered
+from carelake.operators.search import search
+
+_ID_PREFIX = "doc"
 
 
 def index_records(articles: DataFrame) -> DataFrame:
@@ -20,8 +26,20 @@ def index_records(articles: DataFrame) -> DataFrame:
     heading = F.trim(F.ltrim(first_line(content), F.lit("# ")), F.lit(" \t"))
     stem = F.regexp_replace("source", r"\.md\z", "")
     return articles.join(places, "source").select(
-        F.concat(F.lit("doc"), (F.col("position") - 1).cast("string")).alias("id"),
+        F.concat(F.lit(_ID_PREFIX), (F.col("position") - 1).cast("string")).alias("id"),
         F.when(content == "", stem).otherwise(heading).alias("title"),
         content.alias("content"),
         "source",
     )
+
+
+def best_records(
+    records: DataFrame, questions: DataFrame, sources: Sequence[str], limit: int
+) -> DataFrame:
+    """The index records that best answer each question, overall and within each given source."""
+    articles = records.withColumns(
+        {"doc_id": F.substring_index("id", _ID_PREFIX, -1).cast("long"), "text": F.col("content")}
+    )
+    found = search(articles, questions, sources, limit)
+    shown = lookup(found, articles.select("doc_id", "id", "title", "source"), "doc_id", "inner")
+    return shown.drop("doc_id")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -14,6 +15,8 @@ from carelake.sources.schemas import CHURN_SCORES, PROFILES, RECOMMENDATIONS
 from carelake.sources.warehouse import GOLD, Warehouse
 from carelake.sources.workspace import output_folder
 
+log = logging.getLogger(__name__)
+
 # The business date of a run that names none. No job reads the clock, so reruns are repeatable.
 AS_OF = date(2026, 6, 30)
 
@@ -31,6 +34,8 @@ class Source:
         """The published churn scores, or else those of the scorecard."""
         if CHURN_SCORES in self.published:
             return self._warehouse.read(GOLD, CHURN_SCORES)
+        if self.published:
+            log.warning("%s has no churn scores; using the scorecard", self._warehouse.root)
         return churn_rules.scorecard_scores(self.tables, self.as_of)
 
     def recommendations(self) -> DataFrame:
@@ -43,7 +48,7 @@ class Source:
         """The given columns of the customer profile."""
         if PROFILES in self.published:
             return self._warehouse.read(GOLD, PROFILES).select(*columns)
-        scores = self.scores() if CHURN_SCORES in self.published else None
+        scores = self.scores() if self.published else None
         return build_profiles(self.tables, self.as_of, scores=scores, columns=columns)
 
 

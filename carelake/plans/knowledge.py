@@ -7,10 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators import knowledge, search
+from carelake.session import literal_rows
 from carelake.sources.articles import KnowledgeIndex, articles_from_folder, articles_from_table
 from carelake.sources.landing import Landing
+from carelake.sources.schemas import TEXT, WHOLE, record
 from carelake.sources.workspace import output_folder
 
+INDEX_FOLDER = "knowledge_index"
+
 
 def knowledge_index_load(spark: SparkSession, landing: str, output: str | None = None) -> DataFrame:
     """Turn help articles into index records, and upsert them into the stored index.
@@ -22,7 +26,7 @@ def knowledge_index_load(spark: SparkSession, landing: str, output: str | None =
         articles = articles_from_table(folder.read("documents"))
     else:
         articles = articles_from_folder(spark, folder.folder)
-    index = KnowledgeIndex(spark, f"{output_folder(spark, output, 'warehouse')}/knowledge_index")
+    index = KnowledgeIndex(spark, f"{output_folder(spark, output, 'warehouse')}/{INDEX_FOLDER}")
     index.upsert(knowledge.index_records(articles))
     return index.read()
 
@@ -36,3 +40,16 @@ def knowledge_search(
     """Rank the articles for every landed question, overall and within each of the sources."""
     folder = Landing(spark, landing)
     return search.search(folder.read("documents"), folder.read("benchmark"), sources, limit)
+
+
+def knowledge_lookup(
+    spark: SparkSession,
+    warehouse: str,
+    questions: Sequence[str],
+    sources: Sequence[str] = (),
+    limit: int = search.ARTICLES_SHOWN,
+) -> DataFrame:
+    """Search a warehouse's stored knowledge index; ``item_id`` numbers the questions from 0."""
+    records = KnowledgeIndex(spark, f"{warehouse}/{INDEX_FOLDER}").read()
+    asked = literal_rows(spark, enumerate(questions), record(item_id=WHOLE, text=TEXT))
+    return knowledge.best_records(records, asked, sources, limit)

@@ -55,10 +55,18 @@ def publish_model_scores(
     """Train and register a model, score every account with it, and publish the scores.
 
     Scoring uses the model as loaded back from the registry, which proves that it can be served.
-    If the registry fails, the model in memory takes its place.
+    If the registry fails, the model in memory takes its place. Until any churn has been observed,
+    stand-in labels keep the profiles coming.
     """
     features = stored_features(tables, stand_in_labels)
-    model = churn_model.train(churn_model.stratified_split(features))
+    try:
+        model = churn_model.train(churn_model.stratified_split(features))
+    except churn_model.NoTrainingDataError:
+        if not stand_in_labels:
+            log.warning("Too little observed churn; training on stand-in labels")
+            return publish_model_scores(tables, warehouse, as_of, stand_in_labels=True)
+        log.warning("Too few accounts to train on; publishing the scorecard")
+        return warehouse.publish(GOLD, CHURN_SCORES, churn_rules.scorecard_scores(tables, as_of))
     registry = registry_of(warehouse)
     if registry.try_register(model) is not None:
         model = registry.latest(fallback=model)

@@ -23,7 +23,7 @@ def register(warehouse: Warehouse) -> list[tuple[str, str]]:
     """Declare each layer as a schema and each of its tables as an external table.
 
     Nested lists and the parts of shared tables become views in ``gold``. No data is touched: an
-    earlier external declaration is replaced, and anything else under the same name is an error.
+    earlier declaration is replaced, but a managed table of the same name is an error.
     Returns the schema and name of all that was declared.
     """
     spark, declared = warehouse.spark, []

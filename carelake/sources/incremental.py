@@ -104,16 +104,24 @@ class UpsertTable:
         stored = self._changes.read_batches([batch])
         return stored.where(~F.col(REMOVED)).select(*self.schema.names)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        before: int | None = None,
+        matching: DataFrame | None = None,
+        reaching: Column | None = None,
+    ) -> DataFrame:
         """The table as it stands, or as it stood before a batch.
 
         ``matching`` holds values of some or all key columns. Only their rows are merged and
-        returned, and stored data outside their range is skipped by the scan.
+        returned, and stored data outside their range is skipped by the scan. ``reaching`` is a
+        further filter for the scan; once it holds for a key, it must hold for all later versions.
         """
         snapshot, changes = self._parts(before)
         versions = stacked(
             [self._snapshots.read_batches(snapshot), self._changes.read_batches(changes)]
         )
+        if reaching is not None:
+            versions = versions.where(reaching)
         if matching is not None and (snapshot or changes):
             versions = versions.where(_within_range_of(matching))
             versions = versions.join(matching, matching.columns, "left_semi")

@@ -46,10 +46,16 @@ def output_folder(spark: SparkSession, output: str | None, label: str) -> str:
     return output
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Cut lineage with a checkpoint in the shared folder, keeping partitions and row order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a scratch table, and continue from there.
 
-    This cuts lineage and survives the loss of executors. Unlike a row checkpoint, the table also
+    This cuts lineage and survives the loss of executors. Unlike a checkpoint, the table also
     gives later steps column pruning and its true size, on which Spark bases its choice of join.
     It lasts until the application ends.
     """

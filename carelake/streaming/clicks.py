@@ -37,8 +37,9 @@ def click_sessions(
     """Summarize page views into stored web sessions that end after 30 minutes of silence.
 
     Spark's own session windows would hold back each user's last session and drop late views. Here
-    a batch is merged with the stored sessions of its users instead. A late view can so extend a
-    session or join two, and the sessions that it swallows are removed.
+    a batch is merged with the stored sessions of its users instead, going back only as far as its
+    earliest view. A late view can so extend a session or join two, and the sessions that it
+    swallows are removed.
     """
     stream = Stream(spark, "click_sessions", landing, output, pace)
     views = sessions.distinct_views(stream.read("events"))
@@ -47,7 +48,9 @@ def click_sessions(
 
     def store(batch: DataFrame, number: int) -> None:
         with cached(sessions.view_spans(batch, gap_seconds)) as spans:
-            stored = table.read(before=number, matching=spans.select("user_id").distinct())
+            earliest = spans.agg(F.min(F.unix_seconds("first_view.ts"))).first()[0]
+            in_reach = F.col("last_view.ts") >= F.timestamp_seconds(F.lit(earliest) - gap_seconds)
+            stored = table.read(number, spans.select("user_id").distinct(), reaching=in_reach)
             table.upsert(_changed_sessions(stored, spans, gap_seconds), number)
 
     stream.run(views, store)

@@ -93,3 +93,18 @@ def test_without_observed_churn_training_needs_stand_in_labels(spark, landing, o
         "tenure_months": 1.0
     }
     assert {row["train_rows"] + row["test_rows"] for row in report} == {200}
+
+
+def test_a_single_label_trains_trees_that_never_split(spark, landing):
+    accounts = [{"account_id": name, "customer_id": "C", "churn_label": 0} for name in "AB"]
+    folder = landing(dim_customer=[{"customer_id": "C"}], dim_account=accounts)
+    report = scoring.churn_model_train(spark, folder, trees=2).drop("feature")
+    assert set(map(tuple, report.collect())) == {(0.0, 1, 1, None)}
+
+
+def test_scoring_warns_and_still_publishes_when_nothing_can_be_learned(spark, landing, caplog):
+    account = {"account_id": "A", "customer_id": "C"}
+    folder = landing(dim_customer=[{"customer_id": "C"}], dim_account=[account])
+    assert scoring.churn_model_scores(spark, folder).first().risk_band == "Low"
+    assert "training on stand-in labels" in caplog.text
+    assert "publishing the scorecard" in caplog.text

@@ -1,7 +1,7 @@
 """The knowledge index and keyword search."""
 
 from carelake.operators.search import search
-from carelake.plans.knowledge import knowledge_index_load
+from carelake.plans.knowledge import knowledge_index_load, knowledge_lookup
 from carelake.sources.landing import Landing
 from tests.helpers import assert_same_rows, by_key, records, specified
 
@@ -32,6 +32,18 @@ def test_loading_replaces_equal_ids_and_keeps_the_others(spark, landing, output,
     assert "Stored 1 records" in caplog.text
 
 
+def test_the_stored_index_can_be_searched(spark, landing, output):
+    texts = ["# Routers\nReset the router.", "# Bills\nA router costs extra.", "# Moving"]
+    documents = [{"doc_id": n, "text": text} for n, text in enumerate(texts)]
+    knowledge_index_load(spark, landing(documents=documents), output)
+    found = knowledge_lookup(spark, output, ["reset my router"], sources=["1.md"])
+    assert sorted((row.scope, row.position, row.title) for row in found.collect()) == [
+        ("1.md", 1, "Bills"),
+        ("all", 1, "Routers"),
+        ("all", 2, "Bills"),
+    ]
+
+
 def test_many_small_shards_and_question_blocks_rank_like_brute_force(spark, awkward):
     folder = Landing(spark, awkward)
     found = search(folder.read("documents"), folder.read("benchmark"), ["src3"], rows_per_task=30)

@@ -2,6 +2,7 @@
 
 import os
 import random
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -77,6 +78,22 @@ def test_a_rough_history_gives_the_batch_result(spark, awkward, tmp_path, monkey
     assert stored_files(output) == before
 
 
+def test_later_batches_extend_and_join_stored_sessions(spark, tmp_path, output):
+    def sessions_after(batch, *minutes):
+        views = [
+            {"event_id": n, "user_id": 1, "ts": datetime(2026, 6, 1) + timedelta(minutes=n)}
+            for n in minutes
+        ]
+        write_table(tmp_path / "events" / f"{batch}.parquet", "events", views)
+        stored = jobs()["stream_click_sessions"](spark, str(tmp_path), output)
+        return [row.page_views for row in stored.orderBy("session_start").collect()]
+
+    assert sessions_after("first", 0, 60, 200) == [1, 1, 1]
+    assert sessions_after("on-the-limit", 230, 261) == [1, 1, 2, 1]
+    assert sessions_after("late", 30) == [3, 2, 1]
+    assert sessions_after("beside-a-swallowed-session", 90) == [4, 2, 1]
+
+
 def test_each_message_is_queued_once_with_its_reason(spark, awkward, output):
     jobs()["stream_message_routing"](spark, awkward, output)
     expected = specified("message_routing", awkward)
