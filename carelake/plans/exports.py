@@ -12,7 +12,7 @@ from carelake.operators.profile import build_profiles
 from carelake.plans.inputs import AS_OF
 from carelake.session import concurrently, literal_rows
 from carelake.sources import files
-from carelake.sources.flat_files import FORMATS, CsvFolder, ParquetFolder, flat_folder
+from carelake.sources.flat_files import FORMATS, CsvFolder, flat_folder
 from carelake.sources.landing import Landing
 from carelake.sources.schemas import (
     CARE_TABLES,
@@ -98,15 +98,21 @@ def tables_export(
 def tables_import(
     spark: SparkSession, folder: str, landing: str, file_format: str = "csv"
 ) -> DataFrame:
-    """Turn a folder of flat tables into a landing folder, and count the rows of each table.
+    """Turn a folder of flat tables into a new landing folder, and count the rows of each table.
 
     The folder may be an export, or a star schema that also keeps products, plans, devices,
     promotions, data usage, voice usage and service metrics in tables of their own.
     """
-    flat, target = flat_folder(spark, folder, file_format), ParquetFolder(spark, landing)
+    flat = flat_folder(spark, folder, file_format)
     if not any(name.startswith(tuple(CARE_TABLES)) for name in files.list_names(spark, folder)):
         raise ValueError(f"{folder} holds none of the care tables")
-    concurrently(spark, lambda name: target.write(name, assembled(flat.read, name)), CARE_TABLES)
+    if files.exists(spark, landing) and files.list_names(spark, landing):
+        raise FileExistsError(f"{landing} is not empty; an import never replaces landed data")
+
+    def land(name: str) -> None:
+        assembled(flat.read, name).write.parquet(f"{landing}/{name}")
+
+    concurrently(spark, land, CARE_TABLES)
     counts = row_counts({name: Landing(spark, landing).read(name) for name in CARE_TABLES})
     return literal_rows(spark, counts.items(), record(table_name=TEXT, row_count=WHOLE))
 

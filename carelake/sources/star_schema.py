@@ -19,8 +19,7 @@ Reader = Callable[[str], DataFrame]
 def flattened(landing: Landing, name: str) -> DataFrame:
     """A landed table without its lists, or one of those lists as a table. Values stay raw."""
     if name in NESTED_TABLES:
-        parent, column = NESTED_TABLES[name]
-        return unnest(landing.read(parent), column)
+        return unnest(landing.read(NESTED_TABLES[name].parent), name)
     return landing.read(name).select(*flat_schema(name).names)
 
 

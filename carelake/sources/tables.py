@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.conditional import is_among
 from carelake.session import apply_defaults
-from carelake.sources.curation import curate, with_types
+from carelake.sources.curation import curate, temporal_fields, with_types
 from carelake.sources.event_feeds import FEEDS
 from carelake.sources.schemas import CARE_TABLES, NESTED_TABLES, SHARED_TABLES, flat_schema
 
 
-def unnest(parent: DataFrame, column: str) -> DataFrame:
-    """One row per element of a list column: the parent's first column, then the element's."""
-    return parent.select(parent.columns[0], F.inline(column))
+def unnest(parents: DataFrame, name: str) -> DataFrame:
+    """A nested table from the rows that hold it: the parent's key, then the element's fields."""
+    parent, column = NESTED_TABLES[name]
+    elements = parents.select(CARE_TABLES[parent].key, F.explode(column).alias("element"))
+    return elements.select(CARE_TABLES[parent].key, "element.*")
+
+
+def _narrowed(rows: DataFrame, columns: Sequence[Column | str], where: Column | None) -> DataFrame:
+    kept = rows if where is None else rows.where(where)
+    return kept.select(*columns) if columns else kept
 
 
 class Tables:
@@ -60,8 +67,9 @@ class Tables:
         return Tables(self.spark, read, curated=self.curated)
 
     def deliveries(self, name: str) -> DataFrame:
-        """Typed rows that may still repeat. Enough for a minimum, a maximum or an existence test,
-        and one shuffle cheaper than :meth:`rows`.
+        """Typed rows that may still repeat.
+
+        They serve for a minimum, a maximum or an existence test, and save :meth:`rows`' shuffle.
         """
         if name not in self._opened:
             self._opened[name] = self._open(name)
@@ -74,24 +82,28 @@ class Tables:
         they reach the scan, and only what is left of a record is shuffled to drop its copies.
         """
         spec = CARE_TABLES.get(NESTED_TABLES[name].parent if name in NESTED_TABLES else name)
-        repeats = spec is not None and spec.repeats and not self.curated
-        keyless = repeats and spec.key is None
-        rows = curate(self._read(name), name) if keyless else self.deliveries(name)
-        if where is not None:
-            rows = rows.where(where)
-        if keyless or not repeats:
-            return rows.select(*columns) if columns else rows
+        if self.curated or spec is None or not spec.repeats:
+            return _narrowed(self.deliveries(name), columns, where)
+        if spec.key is None:
+            # A reading always has an account. Saying so here, as a join would, makes all uses of
+            # the table within a query alike, so that they share one scan and one shuffle.
+            owned = self._read(name).where(F.col("account_id").isNotNull())
+            return _narrowed(curate(owned, name), columns, where)
         identity = flat_schema(name).names[:2] if name in NESTED_TABLES else [spec.key]
         if not columns:
-            return rows.dropDuplicates(identity)
+            return _narrowed(self.deliveries(name), columns, where).dropDuplicates(identity)
         named = {column for column in columns if isinstance(column, str)}
         unasked = [column for column in identity if column not in named]
-        return rows.select(*columns, *unasked).distinct().drop(*unasked)
+        narrow = _narrowed(self.deliveries(name), [*columns, *unasked], where)
+        return narrow.distinct().drop(*unasked)
 
     def _open(self, name: str) -> DataFrame:
         if name in NESTED_TABLES:
             parent, column = NESTED_TABLES[name]
-            return unnest(self.deliveries(parent), column)
+            stored = self._read(parent)
+            texts = () if self.curated else temporal_fields(parent, stored.schema)
+            typed = {text.name: text.parse(text.name) for text in texts if text.within == column}
+            return unnest(stored, name).withColumns(typed)
         if name in SHARED_TABLES:
             share = SHARED_TABLES[name]
             stored = self.rows(share.table, *share.columns.values(), where=F.expr(share.condition))

@@ -78,6 +78,8 @@ def test_a_star_schema_with_separate_catalog_and_usage_tables_imports(spark, tmp
     for name, content in files.items():
         (tmp_path / f"{name}.csv").write_text(content)
     exports.tables_import(spark, str(tmp_path), output)
+    with pytest.raises(FileExistsError, match="never replaces"):
+        exports.tables_import(spark, str(tmp_path), output)
 
     def answer(statement):
         return set(map(tuple, reporting.run_sql(spark, output, statement).collect()))

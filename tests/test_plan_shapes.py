@@ -5,7 +5,7 @@ import re
 import pytest
 
 from carelake.jobs import jobs
-from carelake.plans import billing, messages, profiles, scoring
+from carelake.plans import billing, messages, profiles, reporting, scoring
 from tests.helpers import physical_plan, records, settings, write_landing
 from tests.test_sql_specs import SPECIFIED
 
@@ -73,6 +73,12 @@ def test_the_profile_reads_the_largest_table_once(spark, empty):
     assert len(scans_of("fact_daily_reading", messages.message_context(spark, empty))) == 1
 
 
+def test_measures_and_scores_share_one_pass_over_the_readings(spark, awkward):
+    measures = reporting.business_measures(spark, awkward)
+    measures.collect()
+    assert len(scans_of("fact_daily_reading", measures)) == 1
+
+
 def test_messages_are_not_shuffled_for_routing(spark, empty):
     plan = physical_plan(messages.message_routing(spark, empty))
     assert not re.search(r"(Exchange|Aggregate).*\bmessage#", plan)
