@@ -35,7 +35,8 @@ def _add_arguments(command: argparse.ArgumentParser, target: Callable) -> None:
         elif reader is not None and parameter.default is parameter.empty:
             command.add_argument(name, **reader)
         elif reader is not None:
-            command.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, **reader)
+            option, default = f"--{name.replace('_', '-')}", parameter.default
+            command.add_argument(option, default=default, help="default: %(default)s", **reader)
 
 
 def _arguments_for(target: Callable, given: dict) -> dict:

@@ -36,7 +36,10 @@ class ModelRegistry:
 
     def card(self, version: int) -> dict:
         """The type, features, row counts and held-out ROC area of a version."""
-        return files.read_json(self.spark, f"{self.folder}/{version}/{_CARD}")
+        card = files.read_json(self.spark, f"{self.folder}/{version}/{_CARD}")
+        if card is None:
+            raise LookupError(f"Churn model version {version} is not complete in {self.folder}")
+        return card
 
     def register(self, model: ChurnModel, version: int | None = None) -> int:
         """Save the model under the given number, or the next unused one, and return that."""

@@ -27,8 +27,8 @@ TIMELINE_PROPERTIES = {
     WEB_SESSIONS.name: ("device_type", "exit_page", "converted"),
 }
 
-# 2 ** 14 registers give a standard error of 0.8 percent.
-_SKETCH_PRECISION = 14
+# 2 ** 16 registers give a standard error of 0.4 percent.
+_SKETCH_PRECISION = 16
 
 
 def handled_by() -> Column:

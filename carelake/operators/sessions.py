@@ -67,8 +67,8 @@ def merge_spans(spans: DataFrame, gap_seconds: int, *also: Column) -> DataFrame:
     )
 
 
-def as_sessions(merged: DataFrame) -> DataFrame:
-    """Merged spans as session summaries. A session ends at its last view."""
+def as_sessions(merged: DataFrame, *keep: str) -> DataFrame:
+    """Merged spans as session summaries, followed by ``keep``. A session ends at its last view."""
     duration = F.unix_micros("last_view.ts") - F.unix_micros("first_view.ts")
     return merged.select(
         "user_id",
@@ -80,6 +80,7 @@ def as_sessions(merged: DataFrame) -> DataFrame:
         "page_views",
         "authenticated",
         "converted",
+        *keep,
     )
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import date
-from json import JSONDecodeError
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,14 +45,8 @@ class StageFailedError(RuntimeError):
 
 def finished_stages(warehouse: Warehouse) -> list[str]:
     """The stages whose results in the warehouse are complete and up to date."""
-    path = f"{warehouse.root}/{_PROGRESS_FILE}"
-    if not files.exists(warehouse.spark, path):
-        return []
-    try:
-        return files.read_json(warehouse.spark, path)["finished"]
-    except JSONDecodeError:
-        log.warning("%s was cut short; taking no stage as finished", path)
-        return []
+    progress = files.read_json(warehouse.spark, f"{warehouse.root}/{_PROGRESS_FILE}")
+    return progress["finished"] if progress else []
 
 
 def _record_progress(warehouse: Warehouse, finished: list[str]) -> None:

@@ -13,7 +13,7 @@ from carelake.operators import audit, glossary
 from carelake.operators.measures import HEADLINE_MEASURES, as_displayed, slice_measures
 from carelake.plans.inputs import AS_OF, Source
 from carelake.session import literal_rows
-from carelake.sources import catalog
+from carelake.sources import catalog, incremental
 from carelake.sources.event_feeds import FEEDS
 from carelake.sources.schemas import (
     CARE_TABLES,
@@ -177,6 +177,11 @@ def table_manifest(spark: SparkSession, source: str) -> DataFrame:
     return literal_rows(spark, report, schema)
 
 
+def streamed_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The current rows of a table that a stream keeps, whether or not the stream is running."""
+    return incremental.read_table(spark, folder)
+
+
 def relationship_audit(spark: SparkSession, source: str) -> DataFrame:
     """Missing and dangling keys in the relationships that profiles, measures and graph rely on."""
     return audit.relationship_audit(Source(spark, source).tables)

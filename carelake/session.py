@@ -21,6 +21,9 @@ CONCURRENT_JOBS = 8
 SESSION_DEFAULTS = {
     # Split a hot join key over many tasks even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows of one key compress very well, so a partition is hot at fewer bytes than Spark assumes.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     # Streams remember every id they have seen, so their state belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

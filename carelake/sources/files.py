@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import json
+import logging
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+log = logging.getLogger(__name__)
+
 SUCCESS_MARKER = "_SUCCESS"
 
 
@@ -77,9 +80,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def read_json(spark: SparkSession, path: str) -> dict:
-    """Load a document stored by :func:`write_json`."""
-    return json.loads(read_text(spark, path))
+def read_json(spark: SparkSession, path: str) -> dict | None:
+    """A document stored by :func:`write_json`; None if it is absent or a crash cut it short."""
+    try:
+        return json.loads(read_text(spark, path)) if exists(spark, path) else None
+    except json.JSONDecodeError:
+        log.warning("Ignoring %s, which is incomplete", path)
+        return None
 
 
 def replacing(rows: DataFrame) -> DataFrameWriter:

@@ -22,6 +22,19 @@ BATCH = "batch"
 REMOVED = "removed"
 BATCHES_PER_SNAPSHOT = 32
 
+_DECLARATION = "_table.json"
+
+
+def _declare(spark: SparkSession, path: str, schema: StructType, key: list[str] | None) -> None:
+    """Record a new table's columns and key, or check that an existing table has the same."""
+    declared = {"columns": schema.simpleString(), "key": key}
+    location = f"{path}/{_DECLARATION}"
+    stored = files.read_json(spark, location)
+    if stored is None:
+        files.write_json(spark, location, declared)
+    elif stored != declared:
+        raise ValueError(f"The table at {path} was created as {stored}, not as {declared}")
+
 
 def _within_range_of(keys: DataFrame) -> Column:
     ranges = keys.agg(*(F.struct(F.min(name), F.max(name)) for name in keys.columns)).first()
@@ -39,6 +52,11 @@ class AppendTable:
         self.schema = schema
         self.partition_by = partition_by
 
+    def create(self) -> AppendTable:
+        """Create the table, empty, unless it exists."""
+        _declare(self.spark, self.path, self.schema, key=None)
+        return self
+
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, in order."""
         folders = files.folders_holding(self.spark, self.path, files.SUCCESS_MARKER)
@@ -79,6 +97,8 @@ class UpsertTable:
         key: Sequence[str],
         snapshot_every: int = BATCHES_PER_SNAPSHOT,
     ):
+        self.spark = spark
+        self.path = path
         self.schema = schema
         self.key = list(key)
         self.snapshot_every = snapshot_every
@@ -86,6 +106,11 @@ class UpsertTable:
         self._changes = AppendTable(spark, f"{path}/changes", stored)
         self._snapshots = AppendTable(spark, f"{path}/snapshots", stored)
 
+    def create(self) -> UpsertTable:
+        """Create the table, empty, unless it exists."""
+        _declare(self.spark, self.path, self.schema, self.key)
+        return self
+
     def next_batch(self) -> int:
         """The number after that of the last complete batch; 0 for a new table."""
         return max(self._changes.batches(), default=-1) + 1
@@ -136,3 +161,13 @@ class UpsertTable:
         snapshot = self._snapshots.batches(before)[-1:]
         changes = self._changes.batches(before)
         return snapshot, [batch for batch in changes if not snapshot or batch > snapshot[0]]
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a table of either kind, also while a stream is writing to it."""
+    declared = files.read_json(spark, f"{path}/{_DECLARATION}")
+    if declared is None:
+        raise LookupError(f"There is no table at {path}")
+    schema, key = StructType.fromDDL(declared["columns"]), declared["key"]
+    table = UpsertTable(spark, path, schema, key) if key else AppendTable(spark, path, schema)
+    return table.read()

@@ -15,8 +15,6 @@ from carelake.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
-FILES_PER_BATCH = 1_000
-
 _ENDING = ".parquet"
 
 
@@ -71,12 +69,15 @@ class Landing:
             log.warning("Landed table %s has the undeclared columns %s", name, extra)
         return landed
 
-    def stream(self, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """A table as a stream of its files, under its declared schema, in bounded batches."""
+    def stream(self, name: str, bytes_per_batch: int) -> DataFrame:
+        """A table as a stream of its files, under its declared schema.
+
+        A batch takes whole files up to the given size, and always at least one.
+        """
         # A streaming source takes a single file only by way of a pattern.
         folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.folder)
         reader = self.spark.readStream.schema(LANDED_SCHEMAS[name])
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
         # By default Spark ignores files that are a week older than the newest one.
         reader = reader.option("maxFileAge", "36500d")
         return reader.parquet(f"{folder}/{{{name},{name}{_ENDING}}}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +44,8 @@ class Tables:
         apply_defaults(spark)
         self.spark = spark
         self.curated = curated
-        self._read = read
+        # Reading a table lists its files, which is worth doing only once.
+        self._read = cache(read)
         self._opened: dict[str, DataFrame] = {}
 
     def including(self, derived: Mapping[str, Callable[[], DataFrame]]) -> Tables:

@@ -15,7 +15,6 @@ from carelake.operators.glossary import is_unpaid
 from carelake.plans.inputs import AS_OF, Source
 from carelake.session import no_rows, stacked
 from carelake.sources.curation import with_types
-from carelake.sources.incremental import AppendTable, UpsertTable
 from carelake.sources.workspace import materialize
 from carelake.streaming.runner import CATCH_UP, Pace, Stream, cached
 
@@ -40,7 +39,7 @@ def message_routing(
     kept = ("contact_id", "customer_id", "contact_ts", "handoff_to_agent")
     hits = routing.keyword_hits(contacts, *kept).dropDuplicates(["contact_id"])
     schema = routing.route(hits, signals).schema
-    queues = AppendTable(spark, stream.path("queues"), schema, partition_by=["journey"])
+    queues = stream.append_table("queues", schema, partition_by=["journey"])
     stream.run(hits, lambda batch, number: queues.append(routing.route(batch, signals), number))
     return (
         queues.read()
@@ -87,7 +86,7 @@ def profile_refresh(
     ids = ("account_id", "customer_id")
     accounts = Source(spark, source or landing).profiles(ids)
     blank = accounts.join(no_rows(spark, status.schema), "account_id", "left")
-    table = UpsertTable(spark, stream.path("billing_profile"), blank.schema, key=["account_id"])
+    table = stream.upsert_table("billing_profile", blank.schema, key=["account_id"])
     if table.next_batch() == 0:
         table.upsert(rollups.with_defaults(blank), 0)
 

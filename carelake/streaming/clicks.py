@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from carelake.operators import sessions
 from carelake.session import stacked
-from carelake.sources.incremental import REMOVED, UpsertTable
+from carelake.sources.incremental import REMOVED
 from carelake.streaming.runner import CATCH_UP, Pace, Stream, cached
 
 _START = "session_start"
+# Stored beside each summary, so that later views can be merged with it.
+_EDGES = ("first_view", "last_view")
 
 
 def _changed_sessions(stored: DataFrame, spans: DataFrame, gap_seconds: int) -> DataFrame:
@@ -21,10 +23,9 @@ def _changed_sessions(stored: DataFrame, spans: DataFrame, gap_seconds: int) ->
         F.collect_list(_START).alias("former_starts"),
         F.bool_or(F.col(_START).isNull()).alias("changed"),
     )
-    start = F.col("first_view.ts")
-    starts = F.explode(F.array_union("former_starts", F.array(start)))
-    changes = merged.where(F.col("changed")).withColumn(_START, starts)
-    return changes.withColumn(REMOVED, F.col(_START) != start)
+    changed = sessions.as_sessions(merged.where(F.col("changed")), *_EDGES, "former_starts")
+    starts = changed.withColumn(_START, F.explode(F.array_union("former_starts", F.array(_START))))
+    return starts.withColumn(REMOVED, F.col(_START) != F.col("first_view.ts"))
 
 
 def click_sessions(
@@ -43,15 +44,15 @@ def click_sessions(
     """
     stream = Stream(spark, "click_sessions", landing, output, pace)
     views = sessions.distinct_views(stream.read("events"))
-    schema = sessions.view_spans(views).withColumn(_START, F.col("first_view.ts")).schema
-    table = UpsertTable(spark, stream.path("sessions"), schema, key=["user_id", _START])
+    schema = sessions.as_sessions(sessions.view_spans(views), *_EDGES).schema
+    table = stream.upsert_table("sessions", schema, key=["user_id", _START])
 
     def store(batch: DataFrame, number: int) -> None:
         with cached(sessions.view_spans(batch, gap_seconds)) as spans:
             earliest = spans.agg(F.min(F.unix_seconds("first_view.ts"))).first()[0]
-            in_reach = F.col("last_view.ts") >= F.timestamp_seconds(F.lit(earliest) - gap_seconds)
+            in_reach = F.col("session_end") >= F.timestamp_seconds(F.lit(earliest) - gap_seconds)
             stored = table.read(number, spans.select("user_id").distinct(), reaching=in_reach)
             table.upsert(_changed_sessions(stored, spans, gap_seconds), number)
 
     stream.run(views, store)
-    return sessions.as_sessions(table.read())
+    return table.read().drop(*_EDGES)

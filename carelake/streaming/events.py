@@ -10,13 +10,14 @@ from carelake.functions.temporal import utc_day
 from carelake.operators.engagement import seconds_lasted
 from carelake.session import concurrently, stacked
 from carelake.sources.event_feeds import FEEDS, LINE_KEY, OUTAGE_EVENTS
-from carelake.sources.incremental import REMOVED, AppendTable, UpsertTable
+from carelake.sources.incremental import REMOVED
 from carelake.sources.schemas import DATE, TEXT, WHOLE, record
 from carelake.streaming.runner import CATCH_UP, Pace, Stream, cached
 
 REJECTED = "rejected_lines"
 
-# Durations are kept as decimals, so that taking one back leaves no rounding error behind.
+# Durations are kept as decimals, so that taking one back leaves no rounding error behind. One
+# that does not fit, with over 26 digits before the point, counts as unreadable.
 _SECONDS = DecimalType(38, 12)
 _TREND_KEY = ("feed", "customer_id", "day")
 _TREND_SCHEMA = record(feed=TEXT, customer_id=TEXT, day=DATE, records=WHOLE, seconds=_SECONDS)
@@ -39,8 +40,7 @@ def event_ingest(
     stream = Stream(spark, "event_ingest", landing, output, pace)
     lines = stream.read("event_lines").where(F.col("feed").isin(*FEEDS))
     tables = {
-        name: AppendTable(spark, stream.path(name), rows.schema)
-        for name, rows in _sorted_out(lines).items()
+        name: stream.append_table(name, rows.schema) for name, rows in _sorted_out(lines).items()
     }
 
     def store(batch: DataFrame, number: int) -> None:
@@ -91,7 +91,7 @@ def outage_upsert(
         )
         .select("event_id", *(f"last.{name}" for name in current), "first_status", "line_count")
     )
-    table = UpsertTable(spark, stream.path("outage_state"), events.schema, key=["event_id"])
+    table = stream.upsert_table("outage_state", events.schema, key=["event_id"])
     stream.run(events, table.upsert, mode="update")
     return table.read()
 
@@ -151,8 +151,8 @@ def customer_event_trend(
     stream = Stream(spark, "customer_event_trend", landing, output, pace)
     lines = stream.read("event_lines")
     record_schema = _contributions(lines).withColumn("former", F.col("state")).schema
-    records = UpsertTable(spark, stream.path("records"), record_schema, _RECORD_KEY)
-    trend = UpsertTable(spark, stream.path("trend"), _TREND_SCHEMA, _TREND_KEY)
+    records = stream.upsert_table("records", record_schema, _RECORD_KEY)
+    trend = stream.upsert_table("trend", _TREND_SCHEMA, _TREND_KEY)
 
     def store(batch: DataFrame, number: int) -> None:
         with cached(_contributions(batch)) as arrived:

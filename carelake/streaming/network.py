@@ -15,14 +15,19 @@ from carelake.operators.joins import lookup
 from carelake.plans.inputs import AS_OF, Source
 from carelake.session import stacked
 from carelake.sources.curation import with_types
-from carelake.sources.incremental import AppendTable, UpsertTable
-from carelake.sources.schemas import DATE, TEXT, WHOLE, record
+from carelake.sources.schemas import DATE, FLAG, NUMBER, TEXT, WHOLE, record
 from carelake.sources.workspace import materialize
 from carelake.streaming.runner import CATCH_UP, Pace, Stream
 
 _AREA_DAY = ("geo_id", "reading_date")
 _TALLIES = ("readings", "unhealthy_readings", "uptime_values", "uptime_hundredths")
-_AREA_DAY_SCHEMA = record(geo_id=TEXT, reading_date=DATE, **dict.fromkeys(_TALLIES, WHOLE))
+_AREA_DAY_SCHEMA = record(
+    geo_id=TEXT,
+    reading_date=DATE,
+    **dict.fromkeys(_TALLIES, WHOLE),
+    avg_uptime=NUMBER,
+    degraded=FLAG,
+)
 
 
 def outage_impacts(
@@ -41,7 +46,7 @@ def outage_impacts(
     services = materialize(outages.services_by_area(Source(spark, source or landing).tables))
     arriving = with_types(stream.read("fact_outage"), "fact_outage").dropDuplicates(["outage_id"])
     impacts = outages.outage_impacts(arriving, services, as_of)
-    table = AppendTable(spark, stream.path("impacts"), impacts.schema)
+    table = stream.append_table("impacts", impacts.schema)
     stream.run(impacts, table.append)
     return table.read()
 
@@ -59,6 +64,13 @@ def _tally(readings: DataFrame, areas: DataFrame) -> DataFrame:
     )
 
 
+def _judged(tallies: DataFrame) -> DataFrame:
+    totals = tallies.groupBy(*_AREA_DAY).agg(*(F.sum(name).alias(name) for name in _TALLIES))
+    mean = F.try_divide("uptime_hundredths", F.col("uptime_values") * 100)
+    degraded = is_true(mean < DEGRADED_BELOW_UPTIME)
+    return totals.withColumns({"avg_uptime": mean, "degraded": degraded})
+
+
 def area_health(
     spark: SparkSession,
     landing: str,
@@ -76,8 +88,8 @@ def area_health(
     areas = materialize(service.account_areas(Source(spark, source or landing).tables))
     typed = with_types(stream.read("fact_daily_reading"), "fact_daily_reading")
     readings = typed.where(F.col("reading_date").isNotNull())
-    counted = AppendTable(spark, stream.path("readings"), readings.schema, ["reading_date"])
-    area_days = UpsertTable(spark, stream.path("area_days"), _AREA_DAY_SCHEMA, _AREA_DAY)
+    counted = stream.append_table("readings", readings.schema, ["reading_date"])
+    area_days = stream.upsert_table("area_days", _AREA_DAY_SCHEMA, _AREA_DAY)
 
     def store(batch: DataFrame, number: int) -> None:
         days = batch.agg(F.collect_set("reading_date")).first()[0]
@@ -85,15 +97,7 @@ def area_health(
         counted.append(batch.subtract(earlier), number)
         added = _tally(counted.read_batches([number]), areas)
         so_far = area_days.read(before=number, matching=added.select(*_AREA_DAY))
-        totals = (F.sum(name).alias(name) for name in _TALLIES)
-        area_days.upsert(stacked([so_far, added]).groupBy(*_AREA_DAY).agg(*totals), number)
+        area_days.upsert(_judged(stacked([so_far, added])), number)
 
     stream.run(readings, store)
-    avg_uptime = F.try_divide("uptime_hundredths", F.col("uptime_values") * 100)
-    return area_days.read().select(
-        *_AREA_DAY,
-        "readings",
-        "unhealthy_readings",
-        avg_uptime.alias("avg_uptime"),
-        is_true(avg_uptime < DEGRADED_BELOW_UPTIME).alias("degraded"),
-    )
+    return area_days.read().drop("uptime_values", "uptime_hundredths")

@@ -3,25 +3,27 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from carelake.sources.landing import FILES_PER_BATCH, Landing
+from carelake.sources.incremental import AppendTable, UpsertTable
+from carelake.sources.landing import Landing
 from carelake.sources.workspace import output_folder
 
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream reads.
+    """How much a stream reads in one batch, and for how long it runs.
 
     Without an ``interval`` it takes in what has landed and stops, which suits a scheduler. With
     one, such as ``"1 minute"``, it keeps watching for files.
     """
 
-    files_per_batch: int = FILES_PER_BATCH
+    bytes_per_batch: int = 16 * 2**30
     interval: str | None = None
 
 
@@ -59,11 +61,17 @@ class Stream:
 
     def read(self, table: str) -> DataFrame:
         """The files of a landed table as they arrive."""
-        return self.landing.stream(table, self.pace.files_per_batch)
+        return self.landing.stream(table, self.pace.bytes_per_batch)
 
-    def path(self, table: str) -> str:
-        """Where one of the job's tables is stored."""
-        return f"{self.folder}/{table}"
+    def append_table(
+        self, name: str, schema: StructType, partition_by: Sequence[str] = ()
+    ) -> AppendTable:
+        """One of the job's tables to which batches add rows, created if it is absent."""
+        return AppendTable(self.spark, f"{self.folder}/{name}", schema, partition_by).create()
+
+    def upsert_table(self, name: str, schema: StructType, key: Sequence[str]) -> UpsertTable:
+        """One of the job's tables with one row per key, created if it is absent."""
+        return UpsertTable(self.spark, f"{self.folder}/{name}", schema, key).create()
 
     def run(
         self, rows: DataFrame, store: Callable[[DataFrame, int], None], mode: str = "append"
@@ -86,7 +94,7 @@ class Stream:
         query = (
             rows.writeStream.foreachBatch(store_batch)
             .outputMode(mode)
-            .option("checkpointLocation", self.path("checkpoint"))
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
         )

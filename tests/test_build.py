@@ -136,6 +136,11 @@ def test_registering_never_drops_a_managed_table(spark, output):
     assert spark.table("silver.precious").count() == 3
 
 
+def test_a_progress_file_that_was_cut_short_finishes_no_stage(spark, tmp_path):
+    (tmp_path / "build_progress.json").write_text('{"finished": ["set')
+    assert build.finished_stages(Warehouse(spark, tmp_path)) == []
+
+
 def test_a_failed_stage_is_named_and_the_build_resumes_there(spark, landing, output, monkeypatch):
     source, warehouse = Landing(spark, landing()), Warehouse(spark, output)
 

@@ -1,4 +1,4 @@
-"""Routing messages to journeys."""
+"""Routing messages to journeys. The messages are made up for the tests."""
 
 from carelake.operators import routing
 from carelake.plans.messages import message_routing

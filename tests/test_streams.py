@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -10,7 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from carelake.jobs import jobs
-from carelake.sources.incremental import AppendTable, UpsertTable
+from carelake.sources.incremental import AppendTable, UpsertTable, read_table
 from carelake.sources.schemas import LANDED_SCHEMAS, TEXT, WHOLE, record
 from carelake.streaming.runner import Pace, Stream
 from tests.helpers import assert_same_rows, by_key, records, specified, write_table
@@ -25,7 +27,7 @@ STREAMED_TABLES = {
     "stream_profile_refresh": "fact_invoice",
     "stream_area_health": "fact_daily_reading",
 }
-ONE_FILE_AT_A_TIME = Pace(files_per_batch=1)
+ONE_FILE_AT_A_TIME = Pace(bytes_per_batch=1)
 
 
 def crash_after_storing(monkeypatch, doomed_batch):
@@ -94,6 +96,37 @@ def test_later_batches_extend_and_join_stored_sessions(spark, tmp_path, output):
     assert sessions_after("beside-a-swallowed-session", 90) == [4, 2, 1]
 
 
+def test_a_running_stream_picks_up_files_and_can_be_read_meanwhile(spark, tmp_path, output):
+    (tmp_path / "event_lines").mkdir()
+    job, pace = jobs()["stream_outage_upsert"], Pace(interval="100 milliseconds")
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(job, spark, str(tmp_path), output, pace)
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for number, status in enumerate(["Detected", "Resolved"], start=2):
+                line = {"file_name": "f", "line_no": number, "feed": "outage_events"}
+                line["raw_line"] = f"E1,,,,,,{status},,,,"
+                write_table(tmp_path / "staged", "event_lines", [line])
+                (tmp_path / "staged").rename(tmp_path / "event_lines" / f"{number}.parquet")
+                # The first wait may end with a listing that began before the file was there.
+                query.processAllAvailable()
+                query.processAllAvailable()
+                state = read_table(spark, f"{output}/streams/outage_upsert/outage_state")
+                assert by_key(state, "event_id", "status") == {"E1": status}
+        finally:
+            query.stop()
+    assert running.result().first().line_count == 2
+
+
+def test_a_table_cannot_be_reopened_with_other_columns(spark, output):
+    AppendTable(spark, output, record(key=TEXT)).create().create()
+    assert read_table(spark, output).columns == ["key"]
+    with pytest.raises(ValueError, match="was created as"):
+        AppendTable(spark, output, record(key=WHOLE)).create()
+
+
 def test_each_message_is_queued_once_with_its_reason(spark, awkward, output):
     jobs()["stream_message_routing"](spark, awkward, output)
     expected = specified("message_routing", awkward)
