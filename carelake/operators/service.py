@@ -39,8 +39,9 @@ def account_areas(tables: Tables) -> DataFrame:
     return accounts.select("account_id", "geo_id")
 
 
-def _dated_readings(tables: Tables) -> DataFrame:
-    return tables.rows("fact_daily_reading", where=F.col("reading_date").isNotNull())
+def _dated_readings(tables: Tables, since: date | None = None) -> DataFrame:
+    day = F.col("reading_date")
+    return tables.rows("fact_daily_reading", where=day >= since if since else day.isNotNull())
 
 
 def daily_health(tables: Tables) -> DataFrame:
@@ -88,19 +89,19 @@ def area_percentiles(tables: Tables) -> DataFrame:
     )
 
 
-def daily_usage(tables: Tables) -> DataFrame:
+def daily_usage(tables: Tables, since: date | None = None) -> DataFrame:
     """Per account and day with readings: data and minutes over all its lines."""
     return (
-        _dated_readings(tables)
+        _dated_readings(tables, since)
         .groupBy("account_id", F.col("reading_date").alias("usage_date"))
         .agg(exact_sum("gb_used").alias("gb_used"), F.sum("minutes_used").alias("minutes_used"))
     )
 
 
-def usage_series(tables: Tables) -> DataFrame:
+def usage_series(tables: Tables, since: date | None = None) -> DataFrame:
     """Daily usage, numbered from the oldest day. The window holds one row per calendar day."""
     position = F.row_number().over(Window.partitionBy("account_id").orderBy("usage_date"))
-    return daily_usage(tables).select(
+    return daily_usage(tables, since).select(
         "account_id",
         "usage_date",
         position.cast("long").alias("position"),
@@ -109,10 +110,10 @@ def usage_series(tables: Tables) -> DataFrame:
     )
 
 
-def usage_summary(tables: Tables) -> DataFrame:
+def usage_summary(tables: Tables, since: date | None = None) -> DataFrame:
     """Per account: total, daily mean and peak day of data and of voice; unknown usage is 0."""
     summary = (
-        daily_usage(tables)
+        daily_usage(tables, since)
         .fillna(0)
         .groupBy("account_id")
         .agg(

@@ -6,8 +6,10 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from carelake.operators.event_files import as_event_lines
 from carelake.operators.profile import build_profiles
 from carelake.plans.inputs import AS_OF
 from carelake.session import concurrently, literal_rows
@@ -108,13 +110,21 @@ def tables_import(
         raise ValueError(f"{folder} holds none of the care tables")
     if files.exists(spark, landing) and files.list_names(spark, landing):
         raise FileExistsError(f"{landing} is not empty; an import never replaces landed data")
+    target = Landing(spark, landing)
+    concurrently(spark, lambda name: target.deliver(name, assembled(flat.read, name)), CARE_TABLES)
+    counts = row_counts({name: target.read(name) for name in CARE_TABLES})
+    return literal_rows(spark, counts.items(), record(table_name=TEXT, row_count=WHOLE))
 
-    def land(name: str) -> None:
-        assembled(flat.read, name).write.parquet(f"{landing}/{name}")
 
-    concurrently(spark, land, CARE_TABLES)
-    counts = row_counts({name: Landing(spark, landing).read(name) for name in CARE_TABLES})
-    return literal_rows(spark, counts.items(), record(table_name=TEXT, row_count=WHOLE))
+def event_files_import(spark: SparkSession, folder: str, landing: str) -> DataFrame:
+    """Add a folder's ``outage_events*.csv`` and ``web_sessions*.csv`` files to a landing folder.
+
+    Importing a file again is harmless, as a repeated line counts once; changed content needs a new
+    file name. Returns the number of lines in each file.
+    """
+    lines = as_event_lines(spark.read.text(folder, pathGlobFilter="*.csv"))
+    Landing(spark, landing).deliver("event_lines", lines)
+    return lines.groupBy("feed", "file_name").agg(F.count("*").alias("lines"))
 
 
 def offline_profile(spark: SparkSession, csv_folder: str, as_of: date = AS_OF) -> DataFrame:

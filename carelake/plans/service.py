@@ -56,17 +56,23 @@ def approx_service_percentiles(spark: SparkSession, source: str) -> DataFrame:
 
 
 def usage_summary(
-    spark: SparkSession, source: str, account_ids: Sequence[str] | None = None
+    spark: SparkSession,
+    source: str,
+    since: date | None = None,
+    account_ids: Sequence[str] | None = None,
 ) -> DataFrame:
     """The total, daily mean and peak day of data and voice usage for every account."""
-    return service.usage_summary(Source(spark, source).tables.for_accounts(account_ids))
+    return service.usage_summary(Source(spark, source).tables.for_accounts(account_ids), since)
 
 
 def usage_series(
-    spark: SparkSession, source: str, account_ids: Sequence[str] | None = None
+    spark: SparkSession,
+    source: str,
+    since: date | None = None,
+    account_ids: Sequence[str] | None = None,
 ) -> DataFrame:
     """Every account's daily data and voice usage, oldest day first."""
-    return service.usage_series(Source(spark, source).tables.for_accounts(account_ids))
+    return service.usage_series(Source(spark, source).tables.for_accounts(account_ids), since)
 
 
 def work_order_history(

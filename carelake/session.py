@@ -24,6 +24,8 @@ SESSION_DEFAULTS = {
     # Rows of one key compress very well, so a partition is hot at fewer bytes than Spark assumes.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    # Dropping copies groups by nearly unique keys, for which the small first-level map only costs.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Streams remember every id they have seen, so their state belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -38,8 +40,8 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One build generates far more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "5000",
-    # Dropping copies groups by nearly unique keys, for which the small first-level map only costs.
-    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Unlike the default encoding, this one has statistics by which scans can skip data.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -33,7 +33,7 @@ def _leaf_types(kind: DataType, path: str = "") -> dict[str, str]:
 
 
 class Landing:
-    """Reads the tables of a landing folder, in batch or as a stream."""
+    """The tables of a landing folder, to be read in batch or as a stream."""
 
     def __init__(self, spark: SparkSession, folder: str):
         apply_defaults(spark)
@@ -82,6 +82,10 @@ class Landing:
         reader = reader.option("maxFileAge", "36500d")
         return reader.parquet(f"{folder}/{{{name},{name}{_ENDING}}}")
 
+    def deliver(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table as new files."""
+        rows.write.mode("append").parquet(self._path(name))
+
     def tables(self) -> Tables:
         """The landed tables, curated on the fly."""
         return Tables(self.spark, self.read)

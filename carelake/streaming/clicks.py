@@ -11,8 +11,14 @@ from carelake.sources.incremental import REMOVED
 from carelake.streaming.runner import CATCH_UP, Pace, Stream, cached
 
 _START = "session_start"
-# Stored beside each summary, so that later views can be merged with it.
-_EDGES = ("first_view", "last_view")
+# Stored beside each summary, so that later views can be merged with it. The end is repeated as a
+# number, because a scan cannot skip by timestamps in Spark's default encoding.
+_EDGES, _END = ("first_view", "last_view"), "end_seconds"
+
+
+def _as_stored(spans: DataFrame, *keep: str) -> DataFrame:
+    summaries = sessions.as_sessions(spans, *_EDGES, *keep)
+    return summaries.withColumn(_END, F.unix_seconds("session_end"))
 
 
 def _changed_sessions(stored: DataFrame, spans: DataFrame, gap_seconds: int) -> DataFrame:
@@ -23,7 +29,7 @@ def _changed_sessions(stored: DataFrame, spans: DataFrame, gap_seconds: int) ->
         F.collect_list(_START).alias("former_starts"),
         F.bool_or(F.col(_START).isNull()).alias("changed"),
     )
-    changed = sessions.as_sessions(merged.where(F.col("changed")), *_EDGES, "former_starts")
+    changed = _as_stored(merged.where(F.col("changed")), "former_starts")
     starts = changed.withColumn(_START, F.explode(F.array_union("former_starts", F.array(_START))))
     return starts.withColumn(REMOVED, F.col(_START) != F.col("first_view.ts"))
 
@@ -44,15 +50,15 @@ def click_sessions(
     """
     stream = Stream(spark, "click_sessions", landing, output, pace)
     views = sessions.distinct_views(stream.read("events"))
-    schema = sessions.as_sessions(sessions.view_spans(views), *_EDGES).schema
+    schema = _as_stored(sessions.view_spans(views)).schema
     table = stream.upsert_table("sessions", schema, key=["user_id", _START])
 
     def store(batch: DataFrame, number: int) -> None:
         with cached(sessions.view_spans(batch, gap_seconds)) as spans:
             earliest = spans.agg(F.min(F.unix_seconds("first_view.ts"))).first()[0]
-            in_reach = F.col("session_end") >= F.timestamp_seconds(F.lit(earliest) - gap_seconds)
+            in_reach = F.col(_END) >= F.lit(earliest).cast("long") - gap_seconds
             stored = table.read(number, spans.select("user_id").distinct(), reaching=in_reach)
             table.upsert(_changed_sessions(stored, spans, gap_seconds), number)
 
     stream.run(views, store)
-    return table.read().drop(*_EDGES)
+    return table.read().drop(*_EDGES, _END)

@@ -11,7 +11,7 @@ from carelake.sources.flat_files import CsvFolder
 from carelake.sources.landing import Landing
 from carelake.sources.schemas import CARE_TABLES, flat_schema
 from carelake.sources.star_schema import flattened
-from tests.helpers import assert_same_rows, by_key, records, specified
+from tests.helpers import assert_same_rows, by_key, records, settings, specified
 
 
 def test_both_formats_read_back_as_they_landed(spark, awkward, output):
@@ -89,6 +89,20 @@ def test_a_star_schema_with_separate_catalog_and_usage_tables_imports(spark, tmp
     assert answer("SELECT sum(gb_used), day(max(usage_date)) FROM fact_usage_data") == {(3.5, 2)}
 
 
+def test_event_files_keep_their_line_numbers_when_read_in_blocks(spark, tmp_path, output):
+    texts = ["header", "", *(f"E{n % 50},,,,,,step {n},,,," for n in range(3_000))]
+    (tmp_path / "outage_events_1.csv").write_bytes("\r\n".join(texts).encode())
+    (tmp_path / "notes.csv").write_text("ignored")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        for _ in range(2):
+            report = exports.event_files_import(spark, str(tmp_path), f"{output}/landing")
+    assert by_key(report, "file_name", "lines") == {"outage_events_1.csv": len(texts)}
+    landed = Landing(spark, f"{output}/landing")
+    lines = by_key(landed.read("event_lines").distinct(), "line_no", "raw_line")
+    assert lines == dict(enumerate(texts, start=1))
+    assert by_key(landed.tables().rows("outage_events"), "event_id", "status")["E7"] == "step 2957"
+
+
 def test_an_absent_csv_table_reads_as_empty(spark, output):
     absent = CsvFolder(spark, output).read("fact_invoice")
     assert (absent.count(), absent.schema) == (0, flat_schema("fact_invoice"))
