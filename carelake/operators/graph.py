@@ -145,27 +145,44 @@ def distances(graph: DataFrame, starts: DataFrame) -> DataFrame:
     return stacked(levels)
 
 
+def _has_one_parent(tables: Tables, link: Relationship) -> bool:
+    """Whether no target has two such edges. Keys ensure that, except for nested records."""
+    if link.holder != link.target or link.target.table not in NESTED_TABLES:
+        return link.holder == link.target
+    parents = tables.rows(link.target.table, link.target.key).groupBy(link.target.key).count()
+    return parents.where(F.col("count") > 1).isEmpty()
+
+
+def _core_and_branches(
+    tables: Tables, links: Sequence[Relationship]
+) -> tuple[list[Relationship], list[list[Relationship]]]:
+    """The relationships that can form cycles, and the rest in tiers from those outwards."""
+    core, tiers = list(links), []
+    single = [link for link in links if _has_one_parent(tables, link)]
+    while True:
+        uses = Counter(entity for link in core for entity in (link.source, link.target))
+        dead_ends = [link for link in core if link in single and uses[link.target] == 1]
+        if not dead_ends:
+            return core, tiers
+        core, tiers = [link for link in core if link not in dead_ends], [dead_ends, *tiers]
+
+
 def outage_reach(tables: Tables) -> DataFrame:
     """Everything connected to an area with an unresolved outage, with its distance in hops.
 
-    Products and plans are left out, as they would connect everyone. Most edges lead to dead ends,
-    such as invoices, that have a single parent and nothing else. Those stay out of the search and
-    are attached once at the end.
+    Products and plans are left out, as they would connect everyone. Most edges lie in trees that
+    hang from a single vertex, such as a customer's accounts with their invoices and work orders.
+    Those stay out of the search, and are each followed just once afterwards.
     """
     used = [link for link in RELATIONSHIPS if link.target not in (PRODUCT, PLAN)]
-    links_of = Counter(entity for link in used for entity in (link.source, link.target))
-    dead_ends = [
-        link
-        for link in used
-        if link.holder == link.target
-        and links_of[link.target] == 1
-        and link.target.table not in NESTED_TABLES
-    ]
+    core, tiers = _core_and_branches(tables, used)
     unresolved = tables.deliveries("fact_outage").where(~F.col("resolved"))
     starts = vertices(tables, [GEOGRAPHY]).join(
         unresolved.select(F.col("geo_id").alias("vertex_id")), "vertex_id", "left_semi"
     )
-    reached = distances(edges(tables, [link for link in used if link not in dead_ends]), starts)
-    last_steps = stacked(_stated_edges(tables, link) for link in dead_ends)
-    beyond = _one_hop_from(reached, last_steps.select(*EDGE_COLUMNS[1:]).toDF(*_STEP))
-    return stacked([reached, beyond]).withColumnRenamed("origin", "nearest_geo_id")
+    reached = distances(edges(tables, core), starts)
+    for tier in tiers:
+        branches = stacked(_stated_edges(tables, link) for link in tier)
+        beyond = _one_hop_from(reached, branches.select(*EDGE_COLUMNS[1:]).toDF(*_STEP))
+        reached = stacked([reached, beyond if tier is tiers[-1] else materialize(beyond)])
+    return reached.withColumnRenamed("origin", "nearest_geo_id")

@@ -133,7 +133,7 @@ def run_sql(
     parameters: dict | None = None,
     register: bool = False,
 ) -> DataFrame:
-    """Answer a SQL query over the gold tables, which it addresses by their plain names.
+    """Answer a SQL query over the gold tables, which become temporary views of the same name.
 
     ``parameters`` are bound to the ``:name`` markers as values, and never become part of the
     statement. A marker without a value fails with an error that names it. With ``register``, a
