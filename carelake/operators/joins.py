@@ -58,7 +58,7 @@ def latest_preceding(
     No pairs are formed. Time is cut into slots as long as the look-back, and both sides are
     reduced to one row per key and instant. One ordered pass over a slot, which also holds the last
     record of the slot before, answers all its instants. With whole-second times, a task so sees at
-    most two rows per second of a slot, however busy the key.
+    most one row per second of a slot, however busy the key.
     """
     values = [name for name in history.columns if name not in (key, history_time)]
     found = F.struct(history_time, *values)
