@@ -74,6 +74,7 @@ class ChurnModel:
     train_rows: int
     test_rows: int
     test_auc: float | None
+    stand_in_labels: bool = False
     version: int | None = None
 
     def importances(self) -> dict[str, float]:

@@ -16,6 +16,7 @@ from carelake.sources import files
 log = logging.getLogger(__name__)
 
 _CARD = "card.json"
+_TRAINING_FACTS = ("train_rows", "test_rows", "test_auc", "stand_in_labels")
 _REGISTRY_ERRORS = (Py4JError, PySparkException, OSError, LookupError, ValueError)
 
 
@@ -52,9 +53,7 @@ class ModelRegistry:
             "model_type": type(model.classifier).__name__,
             "trees": model.classifier.getNumTrees,
             "features": FEATURES,
-            "train_rows": model.train_rows,
-            "test_rows": model.test_rows,
-            "test_auc": model.test_auc,
+            **{fact: getattr(model, fact) for fact in _TRAINING_FACTS},
         }
         files.write_json(self.spark, f"{self.folder}/{version}/{_CARD}", card)
         log.info("Registered churn model version %d with test ROC area %s", version, model.test_auc)
@@ -74,9 +73,8 @@ class ModelRegistry:
         if tuple(card["features"]) != FEATURES:
             raise ValueError(f"Churn model version {version} was trained on other features")
         classifier = GBTClassificationModel.load(f"{self.folder}/{version}/model")
-        return ChurnModel(
-            classifier, card["train_rows"], card["test_rows"], card["test_auc"], version
-        )
+        facts = {fact: card[fact] for fact in _TRAINING_FACTS}
+        return ChurnModel(classifier, version=version, **facts)
 
     def latest(self, fallback: ChurnModel | None = None) -> ChurnModel:
         """The highest version. If that cannot be loaded, warn and use ``fallback``, if given."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import logging
 from datetime import date
 
@@ -44,11 +45,18 @@ def stored_features(tables: Tables, stand_in_labels: bool = False) -> DataFrame:
     """
     facts = churn_rules.feature_facts(tables)
     if stand_in_labels:
-        label = F.coalesce("churn_label", "drawn_label")
+        label = F.coalesce(F.when(churn_rules.is_labelled(), F.col("churn_label")), "drawn_label")
         facts = churn_rules.with_propensity(facts).withColumn("churn_label", label)
     return materialize(churn_rules.as_features(facts))
 
 
+def _trained(
+    features: DataFrame, stand_in_labels: bool, trees: int = churn_model.TREES
+) -> ChurnModel:
+    model = churn_model.train(churn_model.stratified_split(features), trees)
+    return dataclasses.replace(model, stand_in_labels=stand_in_labels)
+
+
 def publish_model_scores(
     tables: Tables, warehouse: Warehouse, as_of: date, stand_in_labels: bool = False
 ) -> DataFrame:
@@ -60,7 +68,7 @@ def publish_model_scores(
     """
     features = stored_features(tables, stand_in_labels)
     try:
-        model = churn_model.train(churn_model.stratified_split(features))
+        model = _trained(features, stand_in_labels)
     except churn_model.NoTrainingDataError:
         if not stand_in_labels:
             log.warning("Too little observed churn; training on stand-in labels")
@@ -147,7 +155,7 @@ def churn_model_train(
 ) -> DataFrame:
     """Train and register the churn model; report feature importances and held-out ROC area."""
     features = stored_features(Source(spark, source).tables, stand_in_labels)
-    model = churn_model.train(churn_model.stratified_split(features), trees)
+    model = _trained(features, stand_in_labels, trees)
     registry_of(output_warehouse(spark, output)).try_register(model)
     report = [
         (feature, importance, model.train_rows, model.test_rows, model.test_auc)

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from carelake.session import session_builder
+from carelake.session import apply_defaults, session_builder
 from tests.awkward import awkward_tables
 from tests.helpers import write_landing
 
@@ -27,6 +27,7 @@ def spark(tmp_path_factory):
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    apply_defaults(session)
     yield session
     session.stop()
 

@@ -10,6 +10,7 @@ from carelake.models import churn_model
 from carelake.models.registry import ModelRegistry
 from carelake.plans import scoring
 from carelake.plans.inputs import Source
+from carelake.sources.warehouse import Warehouse
 from tests.helpers import by_key, records
 
 
@@ -93,6 +94,7 @@ def test_without_observed_churn_training_needs_stand_in_labels(spark, landing, o
         "tenure_months": 1.0
     }
     assert {row["train_rows"] + row["test_rows"] for row in report} == {200}
+    assert scoring.registry_of(Warehouse(spark, output)).latest().stand_in_labels
 
 
 def test_a_single_label_trains_trees_that_never_split(spark, landing):

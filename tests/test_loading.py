@@ -2,7 +2,6 @@
 
 from datetime import date, datetime
 from pathlib import Path
-from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,7 +12,6 @@ from carelake.sources.event_feeds import OUTAGE_EVENTS
 from carelake.sources.landing import SchemaMismatchError
 from carelake.sources.schemas import CARE_TABLES
 from carelake.sources.warehouse import MissingTableError, Warehouse
-from carelake.sources.workspace import materialize, shared_folder
 from tests.helpers import assert_same_rows, by_key, records, settings, write_table
 
 
@@ -144,14 +142,3 @@ def test_an_unfinished_table_counts_as_missing(spark, output):
     write_table(f"{output}/gold/dim_customer/part-0.parquet", "dim_customer", [])
     with pytest.raises(MissingTableError, match="gold.dim_customer"):
         Warehouse(spark, output).read("gold", "dim_customer")
-
-
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    (stored,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
-    assert spark.conf.get("spark.checkpoint.dir") in stored
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

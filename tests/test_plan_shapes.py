@@ -49,6 +49,7 @@ def scans_of(table, frame):
 def test_report_runs_on_empty_tables_without_cross_joins_or_row_udfs(spark, empty, name):
     result = jobs()[name](spark, empty)
     assert not re.search("Cartesian|NestedLoop|BatchEvalPython", physical_plan(result))
+    assert not re.search(r"[:<](int|decimal|void)\b", result.schema.simpleString())
     assert len(records(result)) == ROWS_WITHOUT_DATA.get(name, 0)
 
 
