@@ -50,8 +50,8 @@ def billing_run(
 ) -> DataFrame:
     """Bill all accounts from their subscriptions, and publish the invoices and their lines.
 
-    Invoices are totalled from the lines as stored, so the two tables always agree. A rerun
-    replaces both.
+    Invoices are totalled from the lines as stored, so the two tables of a finished run agree. A
+    rerun replaces both.
     """
     warehouse = output_warehouse(spark, output)
     schedule, lines = _schedule_and_lines(Source(spark, source).tables, as_of, terms)

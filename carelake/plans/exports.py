@@ -61,12 +61,13 @@ def tables_export(
 ) -> DataFrame:
     """Export the raw tables and their nested lists as flat CSV, Parquet or both, with a manifest.
 
-    Rows are counted as read back from the files. The manifest is written last, and names the
-    formats that belong to this export.
+    Rows are counted as read back from the files. The manifest stays empty until all is
+    written, and then names the formats that belong to this export.
     """
     source, folder = Landing(spark, landing), output_folder(spark, output, "export")
     targets = {each: flat_folder(spark, f"{folder}/{each}", each) for each in formats or FORMATS}
     formats = list(targets)
+    files.write_json(spark, f"{folder}/{MANIFEST}", {})
 
     def export(file_format: str, name: str) -> DataFrame:
         targets[file_format].write(name, flattened(source, name))

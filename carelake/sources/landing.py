@@ -74,6 +74,8 @@ class Landing:
 
         A batch takes whole files up to the given size, and always at least one.
         """
+        if name not in self.names():
+            log.warning("Nothing of table %s has landed in %s yet", name, self.folder)
         # A streaming source takes a single file only by way of a pattern.
         folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.folder)
         reader = self.spark.readStream.schema(LANDED_SCHEMAS[name])

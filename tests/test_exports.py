@@ -5,6 +5,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from carelake.plans import billing, exports, graph, reporting
 from carelake.sources.flat_files import CsvFolder
@@ -54,6 +55,13 @@ def test_an_export_in_one_format_replaces_the_one_before(spark, landing, output)
         exports.tables_export(spark, landing(), output, formats=["xml"])
 
 
+def test_a_failed_export_leaves_no_stale_manifest(spark, landing, tmp_path, output):
+    exports.tables_export(spark, landing(), output, formats=["parquet"])
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        exports.tables_export(spark, str(tmp_path / "nowhere"), output, formats=["parquet"])
+    assert json.loads(Path(output, "manifest.json").read_text()) == {}
+
+
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
 def test_an_export_imports_as_an_equivalent_landing_folder(spark, awkward, output, file_format):
     exports.tables_export(spark, awkward, output, formats=[file_format])

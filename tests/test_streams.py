@@ -120,6 +120,11 @@ def test_a_running_stream_picks_up_files_and_can_be_read_meanwhile(spark, tmp_pa
     assert running.result().first().line_count == 2
 
 
+def test_a_stream_warns_if_its_table_has_not_landed(spark, tmp_path, caplog):
+    assert jobs()["stream_outage_upsert"](spark, str(tmp_path)).count() == 0
+    assert "Nothing of table event_lines" in caplog.text
+
+
 def test_a_table_cannot_be_reopened_with_other_columns(spark, output):
     AppendTable(spark, output, record(key=TEXT)).create().create()
     assert read_table(spark, output).columns == ["key"]
