@@ -52,15 +52,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once, into a scratch table, and continue from there.
 
     This cuts lineage and survives the loss of executors. Unlike a checkpoint, the table also
     gives later steps column pruning and its true size, on which Spark bases its choice of join.
-    It lasts until the application ends.
+    It lasts until the application ends. ``compression`` overrides the session's Parquet codec.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "scratch/table")
-    rows.write.mode("errorifexists").parquet(path)
+    rows.write.mode("errorifexists").parquet(path, compression=compression)
     files.remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
