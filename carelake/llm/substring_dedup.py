@@ -9,6 +9,8 @@
 3. *Seed again.* Windows that this leaves unmatched can still equal one another. They serve as
    their own anchors, which makes the result exact.
 4. *Chain.* Overlapping matches with one source and alignment merge into maximal repeats.
+
+An exact copy of an earlier text is one repeat as a whole, and needs no seeds.
 """
 
 from __future__ import annotations
@@ -23,15 +25,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
 from carelake.llm import arrays, frames
-from carelake.llm.words import Words, window_hashes
+from carelake.llm.words import WORD_PATTERN, Words, window_hashes
+from carelake.operators.joins import lookup
 from carelake.session import stacked
 
 MIN_WORDS = 20
 ANCHOR_WORDS = 8
 
-_STRETCH = "anchor long, doc_id long, start int, lead int"
+_STRETCH = "anchor long, doc_id long, place long"
 _MATCHES = "doc_id long, start long, stop long, source_id long, source_start long, content long"
 _POSITION_BITS = np.uint64(0xFFFFFFFF)
+# Stretches are most of the rows that get shuffled, so one number holds a stretch's place: its
+# first word, the words before its anchor, and its length.
+_PLACE = (2**30, 2**16, 2**16)
 
 
 def _one_per_id(docs: DataFrame) -> DataFrame:
@@ -67,17 +73,17 @@ def _earliest_alike(keys: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) -
     return earliest
 
 
-def _corpus_order(key: str, settled: str) -> WindowSpec:
-    """The rows of a key in corpus order, except that each settled row stands alone.
+def _corpus_order(key: str, position: str, settled: str) -> WindowSpec:
+    """The rows of a key in corpus order, except that settled rows stay with their document.
 
     All rows of a key but one are settled within their batch, so no key is hot.
     """
-    salt = F.when(F.expr(settled), F.hash("doc_id", "start"))
-    return Window.partitionBy(key, salt).orderBy("doc_id", "start")
+    salt = F.when(F.expr(settled), F.col("doc_id"))
+    return Window.partitionBy(key, salt).orderBy("doc_id", position)
 
 
 def _winnow(batch: pa.RecordBatch, min_words: int, anchor_words: int) -> frames.Columns:
-    """The stretches of some documents; ``lead`` counts the words before the anchor."""
+    """The stretches of some documents. The first with an anchor stands for all that have it."""
     words = Words(batch["text"])
     grams = window_hashes(words.hashes(), anchor_words)
     windows = words.window_starts(min_words)
@@ -90,9 +96,7 @@ def _winnow(batch: pa.RecordBatch, min_words: int, anchor_words: int) -> frames.
     return {
         "anchor": grams[at],
         "doc_id": doc_id,
-        "start": start,
-        "lead": at - first,
-        "length": np.diff(bounds) + min_words - 1,
+        "place": np.ravel_multi_index((start, at - first, np.diff(bounds) + min_words - 1), _PLACE),
         "stands_for": np.bincount(earliest, minlength=len(at)),
     }
 
@@ -102,16 +106,16 @@ def _seeds(docs: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     stretches = frames.map_batches(
         docs,
         partial(_winnow, min_words=min_words, anchor_words=anchor_words),
-        f"{_STRETCH}, length int, stands_for int",
+        f"{_STRETCH}, stands_for int",
     )
-    in_order = _corpus_order("anchor", settled="stands_for = 0")
+    in_order = _corpus_order("anchor", "place", settled="stands_for = 0")
     marked = stretches.withColumns(
         {
             "earliest": (F.col("stands_for") > 0) & (F.row_number().over(in_order) == 1),
             "followed": (F.col("stands_for") > 1) | F.lead("doc_id").over(in_order).isNotNull(),
         }
     )
-    seed = F.struct("anchor", "start", "lead", "length", "earliest")
+    seed = F.struct("anchor", "place", "earliest")
     shared = marked.where(~F.col("earliest") | F.col("followed")).repartition("doc_id")
     return shared.groupBy("doc_id").agg(F.collect_list(seed).alias("seeds"))
 
@@ -121,11 +125,13 @@ def _quote(batch: pa.RecordBatch) -> frames.Columns:
     words = Words(batch["text"])
     doc = arrays.owners(batch["seeds"].value_lengths().to_numpy())
     seeds = pa.RecordBatch.from_struct_array(batch["seeds"].flatten())
-    start, length = frames.numbers(seeds, "start", "length")
+    start, _, length = np.unravel_index(seeds["place"].to_numpy(), _PLACE)
     first = words.bounds[doc] + start
     size = words.stops[first + length - 1] - words.starts[first]
     quoted = words.data[arrays.ranges(words.starts[first], size)]
-    return {name: seeds[name] for name in ("anchor", "start", "lead")} | {
+    return {
+        "anchor": seeds["anchor"],
+        "place": seeds["place"],
         "doc_id": batch["doc_id"].take(doc),
         "quote": arrays.as_binary(quoted, arrays.bounds_of(size)),
     }
@@ -157,10 +163,9 @@ def _matching_words(
 
 def _extend(batch: pa.RecordBatch, min_words: int) -> frames.Columns:
     """The matches of stretches with their sources, and then the windows outside those matches."""
-    doc_id, start, lead = frames.numbers(batch, "doc_id", "start", "lead")
-    source_id, source_start, source_lead = frames.numbers(
-        batch, "source_id", "source_start", "source_lead"
-    )
+    doc_id, source_id = frames.numbers(batch, "doc_id", "source_id")
+    start, lead, _ = np.unravel_index(batch["place"].to_numpy(), _PLACE)
+    source_start, source_lead, _ = np.unravel_index(batch["source_place"].to_numpy(), _PLACE)
     own, source = Words(batch["quote"]), Words(batch["source_quote"])
     ours, theirs = own.hashes(), source.hashes()
     at, their_at = own.bounds[:-1] + lead, source.bounds[:-1] + source_lead
@@ -191,25 +196,40 @@ def _extend(batch: pa.RecordBatch, min_words: int) -> frames.Columns:
     }
 
 
-def _matches(docs: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
-    """Spans of at least ``min_words`` words, each with an earlier place that has the same words."""
-    if not 1 <= anchor_words <= min_words:
-        raise ValueError("An anchor must have between one and min_words words")
-    docs = docs.select("doc_id", "text")
+def _extended(docs: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     seeded = docs.join(_seeds(docs, min_words, anchor_words), "doc_id")
-    sources = _quoted(seeded, earliest=True).toDF(
-        "anchor", "source_id", "source_start", "source_lead", "source_quote"
-    )
+    sources = _quoted(seeded, earliest=True)
+    sources = sources.toDF("anchor", "source_id", "source_place", "source_quote")
     pairs = _quoted(seeded, earliest=False).join(sources, "anchor").drop("anchor")
     found = frames.map_batches(pairs, partial(_extend, min_words=min_words), _MATCHES)
 
     here = F.struct(F.col("doc_id").alias("source_id"), F.col("start").alias("source_start"))
-    first_alike = F.first(here).over(_corpus_order("content", settled="source_id IS NOT NULL"))
-    source = F.nvl2("source_id", F.struct("source_id", "source_start"), first_alike)
+    alike = _corpus_order("content", "start", settled="source_id IS NOT NULL")
+    source = F.nvl2("source_id", F.struct("source_id", "source_start"), F.first(here).over(alike))
     sourced = found.select("doc_id", "start", "stop", source.alias("source"))
     return sourced.where(F.col("source") != here).select("doc_id", "start", "stop", "source.*")
 
 
+def _matches(docs: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
+    """Spans of at least ``min_words`` words, each with an earlier place that has the same words."""
+    if not 1 <= anchor_words <= min_words <= _PLACE[-1] // 2:
+        raise ValueError("An anchor must fit a window, and a window have at most 32,768 words")
+    docs = docs.select("doc_id", "text")
+    digests = docs.select("doc_id", F.unhex(F.md5("text")).alias("digest"))
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("source_id"))
+    copies = lookup(digests, firsts, "digest", "inner").where("doc_id > source_id").drop("digest")
+    docs = docs.join(copies, "doc_id", "left")
+    whole = docs.where("source_id IS NOT NULL").withColumns(
+        {
+            "start": F.lit(0),
+            "stop": F.nvl2("source_id", F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)),
+            "source_start": F.lit(0),
+        }
+    )
+    parts = _extended(docs.where("source_id IS NULL").drop("source_id"), min_words, anchor_words)
+    return parts.unionByName(whole.where(F.col("stop") >= min_words).drop("text"))
+
+
 def _chained(matches: DataFrame) -> DataFrame:
     diagonal = ("doc_id", "source_id", "shift")
     along = Window.partitionBy(*diagonal).orderBy("start")

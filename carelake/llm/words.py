@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from carelake.llm import arrays
 
 SPACE, LINE_FEED = b" \n"
+WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
