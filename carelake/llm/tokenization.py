@@ -12,6 +12,7 @@ import json
 import os
 import re
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -30,7 +31,7 @@ _BLANKS = [chr(code) for code in range(0x3001) if chr(code).isspace()] + ["\u180
 CHUNK_BOUNDARY = re.compile(f"(?<=[^{''.join(_BLANKS)}])(?=[ \t-\r])")
 
 _REMEMBERED_BYTES = 64 << 20
-_CHUNKS_PER_CALL = 256
+_CHUNKS_PER_STRING = 64
 
 
 @dataclass(frozen=True)
@@ -59,12 +60,18 @@ def _ends_in_blank() -> np.ndarray:
 _ENDS_IN_BLANK = _ends_in_blank()
 
 
+def _may_cut(data: np.ndarray) -> np.ndarray:
+    """Marks the positions, up to the end, that lie between a visible character and white space."""
+    spaces = np.flatnonzero(words.is_space(data[1:])) + 1
+    may_cut = np.zeros(len(data) + 1, bool)
+    may_cut[spaces] = ~_ENDS_IN_BLANK[data[spaces - 2], data[spaces - 1]]
+    return may_cut
+
+
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All chunks of the texts, and the bounds of the texts among them."""
     data, text_bounds = arrays.bytes_of(texts.fill_null(""))
-    spaces = np.flatnonzero(words.is_space(data[1:])) + 1
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = ~_ENDS_IN_BLANK[data[spaces - 2], data[spaces - 1]]
+    is_cut = _may_cut(data)
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     return arrays.as_binary(data, cuts), np.searchsorted(cuts, text_bounds)
@@ -89,6 +96,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        sizes |= {token["id"]: len(token["content"].encode()) for token in parts["added_tokens"]}
+        self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
         self._forget()
 
     def _forget(self) -> None:
@@ -119,19 +129,22 @@ class Encoder:
         places = np.searchsorted(self._hashes, hashes[new])
         self._hashes = np.insert(self._hashes, places, hashes[new])
         self._rows = np.insert(self._rows, places, rows[new])
-        self._known_ids = pa.concat_arrays([self._known_ids, *self._tokenize(chunks.take(new))])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._tokenize(chunks.take(new))])
         self._known_chunks = pa.concat_arrays([self._known_chunks, chunks.take(new)])
         return self._known_ids.take(rows)
 
-    def _tokenize(self, chunks: pa.Array) -> list[pa.Array]:
-        texts = [chunk.decode(errors="replace") for chunk in chunks.to_numpy(zero_copy_only=False)]
-        encoded = []
-        for start in range(0, len(texts), _CHUNKS_PER_CALL):
-            some = texts[start : start + _CHUNKS_PER_CALL]
-            found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            bounds = arrays.bounds_of(np.bincount(found.word_ids, minlength=len(some)))
-            encoded.append(arrays.as_binary(np.array(found.ids, "<u4"), bounds))
-        return encoded
+    def _tokenize(self, chunks: pa.Array) -> pa.Array:
+        """Encode chunks in long strings, which is faster, and divide the ids by their bytes."""
+        data, bounds = arrays.bytes_of(chunks)
+        is_break = ~_may_cut(data)[bounds]
+        is_break[::_CHUNKS_PER_STRING] = True
+        texts = arrays.as_binary(data, bounds[is_break]).view(pa.large_string()).to_pylist()
+        # A task has one core, so the tokenizer should start no threads of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), "<u4")
+        byte_bounds = arrays.bounds_of(self._token_bytes[ids])
+        return arrays.as_binary(ids, np.searchsorted(byte_bounds, bounds))
 
 
 def shared_encoder(spark: SparkSession, tokenizer_file: str | None = None) -> Broadcast[Encoder]:
