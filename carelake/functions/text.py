@@ -50,6 +50,12 @@ def first_line(text: Column | str) -> Column:
     return F.substring_index(F.substring_index(text, "\n", 1), "\r", 1)
 
 
+def file_name() -> Column:
+    """The name of the file that a row was read from."""
+    # Spark reports it as part of a URI, in which a plus sign stands for itself.
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+
+
 def tokens(text: Column | str) -> Column:
     """The runs of Unicode letters and numbers in the lower-cased text."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)

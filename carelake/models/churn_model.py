@@ -38,6 +38,7 @@ STAND_INS = {"tenure_months": 24, "autopay": 0}
 # Boosting runs a few hundred short jobs, so a task needs enough rows to be worth scheduling.
 _FEWEST_ROWS_PER_TASK = 20_000
 _MOST_ROWS_PER_TASK = 1_000_000
+_MOST_SMALL_TASKS = 64
 
 
 class NoTrainingDataError(ValueError):
@@ -95,11 +96,9 @@ class ChurnModel:
 
 
 def _training_set(split: DataFrame, rows: int) -> DataFrame:
-    """The training vectors in a fixed layout, so that the trees don't depend on the input's."""
-    cores = split.sparkSession.sparkContext.defaultParallelism
-    tasks = max(
-        min(cores, math.ceil(rows / _FEWEST_ROWS_PER_TASK)), math.ceil(rows / _MOST_ROWS_PER_TASK)
-    )
+    """The training vectors in a layout that only their number decides, as it shapes the trees."""
+    small_tasks = min(_MOST_SMALL_TASKS, math.ceil(rows / _FEWEST_ROWS_PER_TASK))
+    tasks = max(small_tasks, math.ceil(rows / _MOST_ROWS_PER_TASK))
     return checkpointed(
         _with_vector(split.where(F.col("split") == TRAIN))
         .repartition(tasks, "account_id")

@@ -12,16 +12,28 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelake.functions.arrays import translated
 from carelake.functions.numeric import exact_sum, percent_of
 from carelake.functions.temporal import monthly_anchor, whole_months
 from carelake.functions.text import numbered_id
 from carelake.operators.joins import lookup
+from carelake.operators.ranking import numbered_within
 from carelake.session import stacked
 from carelake.sources.tables import Tables
 
-RECURRING, ONE_TIME, USAGE, CREDIT = "recurring", "one-time", "usage", "credit"
+# In the order of a statement.
+RECURRING, ONE_TIME, USAGE, CREDIT = CATEGORIES = ("recurring", "one-time", "usage", "credit")
 LINE_COLUMNS = ("account_id", "period_no", "category", "source_id", "amount")
 
+# How a statement words each kind of charge. A recurring one starts with its product id.
+_MONTHLY_SERVICE = "monthly service"
+_DESCRIPTIONS = {
+    "activation": "One-time activation fee",
+    "proration": "Partial month proration",
+    USAGE: "Data usage overage",
+    CREDIT: "Goodwill/service credit",
+}
+
 
 @dataclass(frozen=True)
 class BillingTerms:
@@ -116,7 +128,7 @@ def charge_lines(
     adjustments: DataFrame,
     terms: BillingTerms = STANDARD_TERMS,
 ) -> DataFrame:
-    """The lines of every period of the scheduled accounts.
+    """The lines of every period of the scheduled accounts, each with a ``description``.
 
     These are a recurring line for each subscription that has started, activation and proration on
     the first bill, and the adjustments dated within a period. An unknown amount is billed as 0,
@@ -137,6 +149,7 @@ def charge_lines(
         F.lit(RECURRING).alias("category"),
         F.col("subscription_id").alias("source_id"),
         F.col("mrc").alias("amount"),
+        "product_id",
     )
     carried = (
         lookup(adjustments, schedule, "account_id", "inner")
@@ -145,7 +158,10 @@ def charge_lines(
         .select(*LINE_COLUMNS)
     )
     lines = stacked([recurring, _first_bill_fees(schedule, spans, terms), carried])
-    return lines.withColumn("amount", F.coalesce("amount", F.lit(0.0)))
+    kind = F.when(F.col("category") == ONE_TIME, F.col("source_id")).otherwise(F.col("category"))
+    service = F.concat_ws(" ", "product_id", F.lit(_MONTHLY_SERVICE))
+    described = lines.withColumn("description", translated(kind, _DESCRIPTIONS, service))
+    return described.withColumn("amount", F.coalesce("amount", F.lit(0.0))).drop("product_id")
 
 
 def with_invoice_id(rows: DataFrame) -> DataFrame:
@@ -154,6 +170,12 @@ def with_invoice_id(rows: DataFrame) -> DataFrame:
     return rows.select(invoice_id.alias("invoice_id"), "*")
 
 
+def with_line_ids(lines: DataFrame) -> DataFrame:
+    """Add the ids of each line's invoice and of the line itself, the same in every run."""
+    line_id = F.concat_ws("/", "invoice_id", "category", "source_id")
+    return with_invoice_id(lines).withColumn("invoice_line_id", line_id)
+
+
 def invoice_totals(
     billed_periods: DataFrame, lines: DataFrame, terms: BillingTerms = STANDARD_TERMS
 ) -> DataFrame:
@@ -172,3 +194,22 @@ def invoice_totals(
         F.coalesce("amount", F.lit(0.0)).alias("amount"),
     )
     return with_invoice_id(invoices)
+
+
+def statements(invoices: DataFrame, lines: DataFrame, owners: DataFrame) -> DataFrame:
+    """Each line with its invoice and customer, numbered by kind of charge and then by source."""
+    period = ["account_id", "period_no"]
+    order = [F.array_position(F.lit(list(CATEGORIES)), F.col("category")), "source_id"]
+    numbered = numbered_within(lines, period, order).withColumnRenamed("position", "line_no")
+    headers = invoices.select(*period, "due_date", F.col("amount").alias("invoice_amount"))
+    return lookup(numbered, headers.join(owners, "account_id", "left"), period, "inner").select(
+        *period,
+        "line_no",
+        "customer_id",
+        "invoice_id",
+        "due_date",
+        "invoice_amount",
+        "invoice_line_id",
+        "description",
+        "amount",
+    )

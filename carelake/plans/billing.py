@@ -11,7 +11,7 @@ from carelake.operators import billing, invoices, products, profile
 from carelake.operators.billing import STANDARD_TERMS, BillingTerms
 from carelake.plans.inputs import AS_OF, Source, output_warehouse
 from carelake.sources.tables import Tables
-from carelake.sources.warehouse import GOLD
+from carelake.sources.warehouse import GOLD, Warehouse
 
 BILLED_INVOICES, BILLED_LINES = "billing_invoice", "billing_invoice_line"
 
@@ -37,7 +37,7 @@ def billing_lines(
 ) -> DataFrame:
     """The charge lines of every period: recurring charges, first-bill fees and adjustments."""
     _, lines = _schedule_and_lines(Source(spark, source).tables, as_of, terms)
-    return lines
+    return lines.select(*billing.LINE_COLUMNS)
 
 
 def billing_run(
@@ -50,14 +50,35 @@ def billing_run(
 ) -> DataFrame:
     """Bill all accounts from their subscriptions, and publish the invoices and their lines.
 
-    Invoices are totalled from the lines as stored, so the two tables of a finished run agree. A
-    rerun replaces both.
+    Invoices are totalled from the lines as stored, and a rerun replaces both tables or neither, so
+    the two always agree. Each line has an id and a description.
     """
     warehouse = output_warehouse(spark, output)
     schedule, lines = _schedule_and_lines(Source(spark, source).tables, as_of, terms)
-    stored_lines = warehouse.publish(GOLD, BILLED_LINES, billing.with_invoice_id(lines))
-    totals = billing.invoice_totals(billing.periods(schedule), stored_lines, terms)
-    return warehouse.publish(GOLD, BILLED_INVOICES, totals)
+    with warehouse.replacement() as staged:
+        stored_lines = staged.add(GOLD, BILLED_LINES, billing.with_line_ids(lines))
+        totals = billing.invoice_totals(billing.periods(schedule), stored_lines, terms)
+        staged.add(GOLD, BILLED_INVOICES, totals)
+    return warehouse.read(GOLD, BILLED_INVOICES, totals.schema)
+
+
+def published_statements(
+    spark: SparkSession, warehouse: str, source: str | None = None
+) -> DataFrame:
+    """The itemized statements of the last billing run; accounts are those of ``source``, if any."""
+    stored = Warehouse(spark, warehouse)
+    owners = products.account_owners(Source(spark, source or warehouse).tables)
+    billed, lines = stored.read(GOLD, BILLED_INVOICES), stored.read(GOLD, BILLED_LINES)
+    return billing.statements(billed, lines, owners)
+
+
+def billing_statements(
+    spark: SparkSession, source: str, output: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Run the billing, then itemize each invoice with charges that an agent can cite."""
+    root = output_warehouse(spark, output).root
+    billing_run(spark, source, root, as_of)
+    return published_statements(spark, root, source)
 
 
 def subscription_pricing(spark: SparkSession, source: str) -> DataFrame:

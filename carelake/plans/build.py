@@ -59,6 +59,7 @@ def run_stages(
     as_of: date,
     stages: Sequence[str] = STAGES,
     resume: bool = False,
+    stand_in_labels: bool = False,
 ) -> list[str]:
     """Run the chosen stages in build order, and return those that ran.
 
@@ -71,7 +72,9 @@ def run_stages(
         "setup": lambda: loading.prepare(landing, warehouse),
         "bronze": lambda: loading.copy_to_bronze(landing, warehouse),
         "gold": lambda: loading.promote_to_gold(warehouse),
-        "scores": lambda: scoring.score_and_profile(warehouse.tables(), warehouse, as_of),
+        "scores": lambda: scoring.score_and_profile(
+            warehouse.tables(), warehouse, as_of, stand_in_labels
+        ),
     }
     finished, ran = finished_stages(warehouse), []
     for place, stage in enumerate(STAGES):
@@ -97,14 +100,16 @@ def warehouse_build(
     as_of: date = AS_OF,
     stages: Sequence[str] = STAGES,
     resume: bool = False,
+    stand_in_labels: bool = False,
 ) -> DataFrame:
     """Build bronze, gold, scores and profiles, and count the rows of every table.
 
     ``stages`` picks a subset of setup, bronze, gold and scores. ``resume`` continues a build that
-    stopped, without redoing the stages that it finished.
+    stopped, without redoing the stages that it finished. Until churn has been observed, the scores
+    stage fails unless ``stand_in_labels`` lets it train on drawn ones.
     """
     warehouse = output_warehouse(spark, output)
-    run_stages(Landing(spark, landing), warehouse, as_of, stages, resume)
+    run_stages(Landing(spark, landing), warehouse, as_of, stages, resume, stand_in_labels)
     stored = [table for table in BUILT_TABLES if warehouse.has(*table)]
     report = concurrently(spark, lambda table: (*table, warehouse.read(*table).count()), stored)
     return literal_rows(spark, report, record(layer=TEXT, table_name=TEXT, row_count=WHOLE))

@@ -49,11 +49,9 @@ def copy_to_bronze(landing: Landing, warehouse: Warehouse) -> dict[str, DataFram
     """Copy the care tables that have landed, unchanged, and return them as stored."""
     warehouse.create_layers(BRONZE)
     names = [name for name, present in _presence(landing, CARE_TABLES).items() if present]
-
-    def copy(name: str) -> DataFrame:
-        return warehouse.publish(BRONZE, name, landing.read_checked(name))
-
-    return dict(zip(names, concurrently(warehouse.spark, copy, names)))
+    landed = concurrently(warehouse.spark, landing.read_checked, names)
+    stored = warehouse.publish_all({(BRONZE, name): rows for name, rows in zip(names, landed)})
+    return dict(zip(names, stored))
 
 
 def promote_to_gold(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -62,12 +60,9 @@ def promote_to_gold(warehouse: Warehouse) -> dict[str, DataFrame]:
     names = [name for name in warehouse.names(BRONZE) if name in CARE_TABLES]
     if missing := [name for name in CARE_TABLES if name not in names]:
         log.warning("Tables missing from the bronze layer: %s", ", ".join(missing))
-
-    def promote(name: str) -> DataFrame:
-        curated = curate(warehouse.read(BRONZE, name), name, clustered=True)
-        return warehouse.publish(GOLD, name, curated)
-
-    return dict(zip(names, concurrently(warehouse.spark, promote, names)))
+    raw = concurrently(warehouse.spark, lambda name: warehouse.read(BRONZE, name), names)
+    curated = {(GOLD, name): curate(rows, name, clustered=True) for name, rows in zip(names, raw)}
+    return dict(zip(names, warehouse.publish_all(curated)))
 
 
 def load_feed(
@@ -83,11 +78,11 @@ def load_feed(
         lines = landing.read("event_lines") if "event_lines" in landing.names() else None
         if lines is not None and not feed.lines(lines).isEmpty():
             rejected = feed.rejected(lines).select(*LINE_KEY, "raw_line").distinct()
-            writes = [
-                (GOLD, feed.name, feed.current(lines)),
-                (BRONZE, f"{feed.name}_rejected", rejected),
-            ]
-            return concurrently(spark, lambda write: warehouse.publish(*write), writes)[0]
+            tables = {
+                (GOLD, feed.name): feed.current(lines),
+                (BRONZE, f"{feed.name}_rejected"): rejected,
+            }
+            return warehouse.publish_all(tables)[0]
         log.warning("Feed %s has no lines; its table is left as it is", feed.name)
     if warehouse.has(GOLD, feed.name):
         return warehouse.read(GOLD, feed.name)
@@ -132,3 +127,17 @@ def web_sessions_load(
     """Publish one typed row per web session, setting malformed lines aside."""
     warehouse = output_warehouse(spark, output)
     return load_feed(WEB_SESSIONS, Landing(spark, landing), warehouse, create_only)
+
+
+def tables_replace(spark: SparkSession, warehouse: str, tables: dict) -> DataFrame:
+    """Replace published tables that belong together: all of them, or after an error none.
+
+    ``tables`` maps names such as ``gold.fact_invoice`` to a Parquet folder or a DataFrame. The
+    earlier tables stay readable until all new ones are written. Returns the new row counts.
+    """
+    new = {
+        tuple(name.split(".")): spark.read.parquet(rows) if isinstance(rows, str) else rows
+        for name, rows in tables.items()
+    }
+    counts = row_counts(dict(zip(tables, Warehouse(spark, warehouse).publish_all(new))))
+    return literal_rows(spark, counts.items(), record(table_name=TEXT, row_count=WHOLE))

@@ -57,47 +57,40 @@ def _trained(
     return dataclasses.replace(model, stand_in_labels=stand_in_labels)
 
 
-def publish_model_scores(
-    tables: Tables, warehouse: Warehouse, as_of: date, stand_in_labels: bool = False
+def model_scores(
+    tables: Tables, registry: ModelRegistry, as_of: date, stand_in_labels: bool = False
 ) -> DataFrame:
-    """Train and register a model, score every account with it, and publish the scores.
+    """Train and register a model, and score every account with it.
 
     Scoring uses the model as loaded back from the registry, which proves that it can be served.
-    If the registry fails, the model in memory takes its place. Until any churn has been observed,
-    stand-in labels keep the profiles coming.
+    If the registry fails, the model in memory takes its place. Without observed churn this raises
+    ``NoTrainingDataError``: labels are drawn only if ``stand_in_labels`` asks for it.
     """
     features = stored_features(tables, stand_in_labels)
-    try:
-        model = _trained(features, stand_in_labels)
-    except churn_model.NoTrainingDataError:
-        if not stand_in_labels:
-            log.warning("Too little observed churn; training on stand-in labels")
-            return publish_model_scores(tables, warehouse, as_of, stand_in_labels=True)
-        log.warning("Too few accounts to train on; publishing the scorecard")
-        return warehouse.publish(GOLD, CHURN_SCORES, churn_rules.scorecard_scores(tables, as_of))
-    registry = registry_of(warehouse)
+    model = _trained(features, stand_in_labels)
     if registry.try_register(model) is not None:
         model = registry.latest(fallback=model)
-    return warehouse.publish(GOLD, CHURN_SCORES, model.scores(features, as_of))
-
+    return model.scores(features, as_of)
 
-def publish_profiles(warehouse: Warehouse, profiles: DataFrame) -> DataFrame:
-    """Publish the profile with each file in customer order, so that a lookup reads few pages."""
-    return warehouse.publish(GOLD, PROFILES, profiles.sortWithinPartitions("customer_id"))
 
-
-def score_and_profile(tables: Tables, warehouse: Warehouse, as_of: date) -> DataFrame:
-    """The scoring stage: publish model scores and recommendations, then the profile on both."""
-    jobs = (
-        lambda: publish_model_scores(tables, warehouse, as_of),
-        lambda: warehouse.publish(GOLD, RECOMMENDATIONS, offers.recommendations(tables, as_of)),
-    )
-    scores, recommended = concurrently(warehouse.spark, lambda job: job(), jobs)
-    built = profile.build_profiles(tables, as_of, scores=scores, recommendations=recommended)
-    profiles = publish_profiles(warehouse, built)
-
-    counts = row_counts({CHURN_SCORES: scores, RECOMMENDATIONS: recommended, PROFILES: profiles})
-    log.info("Published rows: %s", counts)
+def score_and_profile(
+    tables: Tables, warehouse: Warehouse, as_of: date, stand_in_labels: bool = False
+) -> DataFrame:
+    """The scoring stage: publish model scores, recommendations and the profile on both together."""
+    makers = {
+        CHURN_SCORES: lambda: model_scores(tables, registry_of(warehouse), as_of, stand_in_labels),
+        RECOMMENDATIONS: lambda: offers.recommendations(tables, as_of),
+    }
+    with warehouse.replacement() as staged:
+        scores, recommended = concurrently(
+            warehouse.spark, lambda name: staged.add(GOLD, name, makers[name]()), makers
+        )
+        built = profile.build_profiles(tables, as_of, scores=scores, recommendations=recommended)
+        staged.add(GOLD, PROFILES, profile.in_lookup_order(built))
+
+    published = {name: warehouse.read(GOLD, name) for name in (*makers, PROFILES)}
+    log.info("Published rows: %s", row_counts(published))
+    profiles = published[PROFILES]
     sample = profile.unpaid_first_bills(profiles).drop("first_name", "last_name")
     log.info("Sample of unpaid first bills: %s", sample.take(_SAMPLE_ROWS))
     return profiles
@@ -175,8 +168,9 @@ def churn_model_scores(
     stand_in_labels: bool = False,
 ) -> DataFrame:
     """Train and register the churn model, then publish a probability, band and reason for all."""
-    warehouse = output_warehouse(spark, output)
-    return publish_model_scores(Source(spark, source).tables, warehouse, as_of, stand_in_labels)
+    tables, warehouse = Source(spark, source).tables, output_warehouse(spark, output)
+    scores = model_scores(tables, registry_of(warehouse), as_of, stand_in_labels)
+    return warehouse.publish(GOLD, CHURN_SCORES, scores)
 
 
 def latest_model_scores(

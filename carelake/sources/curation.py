@@ -69,15 +69,13 @@ def curate(landed: DataFrame, table: str, *, clustered: bool = False) -> DataFra
     Copies are dropped before typing, because two rows with different bad dates are different
     records although both dates become null.
 
-    Dropping them scatters each account over all partitions. For a table that is to be stored,
-    ``clustered`` spends one more shuffle on bringing accounts back together. Every later rollup
-    then shrinks before its shuffle, and a lookup of one account skips nearly all files. Cutting by
-    range spreads a very large account over as many files as it needs.
+    For a table that is to be stored, ``clustered`` makes that one shuffle go by ranges of accounts.
+    Every later rollup then shrinks before its shuffle, and a lookup of one account skips nearly all
+    files. A very large account spreads over as many files as it needs.
     """
     spec = CARE_TABLES[table]
-    rows = landed.distinct() if spec.repeats else landed
-    if clustered and spec.cluster_by:
-        wanted = dict.fromkeys([*spec.cluster_by, *([spec.key] if spec.key else landed.columns)])
-        order = [name for name in wanted if name in landed.columns]
-        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    if not (clustered and spec.cluster_by):
+        return with_types(landed.distinct() if spec.repeats else landed, table)
+    order = [name for name in (*spec.cluster_by, spec.key) if name in landed.columns]
+    rows = landed.repartitionByRange(*order).distinct().sortWithinPartitions(*order)
     return with_types(rows, table)

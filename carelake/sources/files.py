@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import logging
+import re
+from collections.abc import Iterable, Iterator
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -47,11 +49,45 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
         raise OSError(f"Cannot list {folder}: {error.java_exception.getMessage()}") from error
 
 
-def folders_holding(spark: SparkSession, parent: str, marker: str) -> list[str]:
-    """The names of the folders directly inside ``parent`` that hold a file named ``marker``."""
-    file_system, pattern = _locate(spark, f"{parent}/*/{marker}")
-    matches = file_system.globStatus(pattern) or ()
-    return sorted(match.getPath().getParent().getName() for match in matches)
+def entries(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """The name and size of each file directly inside a folder, one after the other."""
+    file_system, location = _locate(spark, folder)
+    listing = file_system.listStatusIterator(location)
+    while listing.hasNext():
+        if (entry := listing.next()).isFile():
+            yield entry.getPath().getName(), entry.getLen()
+
+
+def folders_holding(spark: SparkSession, parent: str, marker: str, depth: int = 1) -> list[str]:
+    """The paths from ``parent`` of the folders ``depth`` levels down that hold a ``marker``."""
+    file_system, pattern = _locate(spark, f"{as_pattern(parent)}/{'*/' * depth}{marker}")
+    folders = (match.getPath().toString() for match in file_system.globStatus(pattern) or ())
+    return sorted("/".join(folder.split("/")[-depth - 1 : -1]) for folder in folders)
+
+
+def as_pattern(path: str) -> str:
+    """A file pattern that matches just this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def completed_at(spark: SparkSession, folder: str) -> int:
+    """When the table in a folder was completed, in milliseconds of the file system's clock."""
+    file_system, location = _locate(spark, f"{folder}/{SUCCESS_MARKER}")
+    return file_system.getFileStatus(location).getModificationTime()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is free."""
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"Cannot move {source} to {target}")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has made."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
 
 
 def remove_at_exit(spark: SparkSession, path: str) -> None:
@@ -60,16 +96,26 @@ def remove_at_exit(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
-def write_json(spark: SparkSession, path: str, document: dict) -> None:
-    """Store a small document, replacing an earlier one."""
+def _write(spark: SparkSession, path: str, texts: Iterable[str]) -> None:
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(document, indent=2).encode())
+        for text in texts:
+            stream.write(text.encode())
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, document: dict) -> None:
+    """Store a small document, replacing an earlier one."""
+    _write(spark, path, [json.dumps(document, indent=2)])
+
+
+def write_json_lines(spark: SparkSession, path: str, records: Iterable[dict]) -> None:
+    """Store records one to a line, holding only one at a time."""
+    _write(spark, path, (f"{json.dumps(each)}\n" for each in records))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of one small UTF-8 file."""
     file_system, location = _locate(spark, path)
@@ -89,7 +135,7 @@ def read_json(spark: SparkSession, path: str) -> dict | None:
         return None
 
 
-def replacing(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces a table's rows and schema, and marks the folder once complete."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+def table_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for a new table, which marks the folder once it is complete."""
+    writer = rows.write.mode("errorifexists")
     return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

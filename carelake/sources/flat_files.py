@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from carelake.functions.text import truthy
+from carelake.functions.text import non_empty, truthy
 from carelake.session import no_rows
 from carelake.sources import files
 from carelake.sources.schemas import FLAG, TEXT, flat_schema
 from carelake.sources.tables import Tables
+from carelake.sources.workspace import materialize
 
 # A file with line breaks inside values cannot be split between tasks, so files are kept short.
 ROWS_PER_CSV_FILE = 1_000_000
@@ -28,6 +29,10 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A record with its line end, and a field with the comma after it. Quotes protect both marks.
+_RECORD = r'(?:[^"\n]++|"[^"]*+")++\n?'
+_FIELD = r'((?:"[^"]*+")++|[^,]*+),'
+
 
 def _typed(field: StructField, stored: StructType) -> Column:
     if field.name not in stored.names:
@@ -48,12 +53,17 @@ class FlatFolder(ABC):
 
     @abstractmethod
     def write(self, name: str, rows: DataFrame) -> None:
-        """Replace a table."""
+        """Write a table that is not there yet."""
 
     @abstractmethod
     def _load(self, path: str) -> DataFrame:
         """The files at a path, with the columns that they name themselves."""
 
+    def holds(self, names: Sequence[str]) -> list[str]:
+        """Those of the tables that the folder has."""
+        listed = files.list_names(self.spark, self.folder)
+        return [name for name in names if name in listed or name + self.ending in listed]
+
     def read(self, name: str, columns: Sequence[str] = ()) -> DataFrame:
         """A table with its declared types, optionally narrowed to ``columns``.
 
@@ -82,7 +92,7 @@ class CsvFolder(FlatFolder):
             for field in rows.schema
             if field.dataType == FLAG
         }
-        writer = files.replacing(rows.withColumns(flags))
+        writer = files.table_writer(rows.withColumns(flags))
         writer.options(maxRecordsPerFile=ROWS_PER_CSV_FILE, **_DIALECT).csv(f"{self.folder}/{name}")
 
     def _load(self, path: str) -> DataFrame:
@@ -98,12 +108,56 @@ class ParquetFolder(FlatFolder):
     ending = ".parquet"
 
     def write(self, name: str, rows: DataFrame) -> None:
-        files.replacing(rows).parquet(f"{self.folder}/{name}")
+        files.table_writer(rows).parquet(f"{self.folder}/{name}")
 
     def _load(self, path: str) -> DataFrame:
         return self.spark.read.parquet(path)
 
 
+class PackedCsvFiles:
+    """CSV files that came as rows of a table, with their ``table_name`` and whole ``content``.
+
+    They are split into fields once, by all tasks together, and kept by table.
+    """
+
+    def __init__(self, packed: DataFrame):
+        content = F.col("content")
+        line_end = F.when(F.substring_index(content, "\n", 1).endswith("\r"), r"\r?\n\z")
+        split = packed.hint("rebalance").select(
+            "table_name",
+            line_end.otherwise(r"\n\z").alias("line_end"),
+            F.regexp_extract_all(content, F.lit(_RECORD), 0).alias("records"),
+        )
+        headed = split.withColumn("header", self._fields(F.get("records", 0)))
+        body = F.slice("records", 2, F.size("records"))
+        records = headed.withColumn("record", F.explode(body))
+        records = records.select("header", self._fields("record").alias("fields"), "table_name")
+        self._records = materialize(records, partition_by="table_name")
+
+    @staticmethod
+    def _fields(record: Column | str) -> Column:
+        def unquoted(field: Column) -> Column:
+            inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+            return F.when(field.startswith('"'), inner).otherwise(field)
+
+        ended = F.concat(F.regexp_replace(record, F.col("line_end"), F.lit("")), F.lit(","))
+        return F.transform(F.regexp_extract_all(ended, F.lit(_FIELD)), unquoted)
+
+    def holds(self, names: Sequence[str]) -> list[str]:
+        """Those of the tables that have records."""
+        listed = self._records.where(F.col("table_name").isin(*names))
+        return listed.agg(F.collect_set("table_name")).first()[0]
+
+    def read(self, name: str) -> DataFrame:
+        """A table with its declared types, as :meth:`FlatFolder.read` gives it."""
+        schema = flat_schema(name)
+        places = {each: F.array_position("header", each).cast("int") - 1 for each in schema.names}
+        texts = self._records.where(F.col("table_name") == name).select(
+            *(non_empty(F.get("fields", place)).alias(each) for each, place in places.items())
+        )
+        return texts.select(*(_typed(field, texts.schema).alias(field.name) for field in schema))
+
+
 FORMATS = {"csv": CsvFolder, "parquet": ParquetFolder}
 
 

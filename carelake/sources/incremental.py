@@ -7,7 +7,7 @@ replay its last batch after a crash without losing or doubling anything.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from carelake.functions.conditional import all_of
 from carelake.session import no_rows, stacked
-from carelake.sources import files
+from carelake.sources import files, staging
 from carelake.sources.schemas import FLAG, WHOLE, record
 
 BATCH = "batch"
@@ -51,6 +51,7 @@ class AppendTable:
         self.path = path
         self.schema = schema
         self.partition_by = partition_by
+        self._written: set[int] = set()
 
     def create(self) -> AppendTable:
         """Create the table, empty, unless it exists."""
@@ -65,8 +66,20 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store the rows of a batch, in place of any earlier attempt at it."""
-        writer = files.replacing(rows.select(*self.schema.names)).partitionBy(*self.partition_by)
-        writer.parquet(f"{self.path}/{BATCH}={batch}")
+        staging.set_aside(self.spark, self.path, f"{BATCH}={batch}")
+        writer = files.table_writer(rows.select(*self.schema.names))
+        writer.partitionBy(*self.partition_by).parquet(self.folder(batch))
+        self._written.add(batch)
+
+    def folder(self, batch: int) -> str:
+        """Where a batch is stored."""
+        return f"{self.path}/{BATCH}={batch}"
+
+    def retire(self, before: int) -> None:
+        """Remove the batches below a number, as far as this object wrote them itself."""
+        for batch in sorted(batch for batch in self._written if batch < before):
+            files.remove(self.spark, self.folder(batch))
+            self._written.remove(batch)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all complete batches, or of those numbered below ``before``."""
@@ -77,16 +90,17 @@ class AppendTable:
         schema = StructType([*self.schema, *record(batch=WHOLE)])
         if not batches:
             return no_rows(self.spark, schema)
-        folders = [f"{self.path}/{BATCH}={batch}" for batch in batches]
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*schema.names)
+        return reader.parquet(*map(self.folder, batches)).select(*schema.names)
 
 
 class UpsertTable:
     """A table with one row per key, where a batch writes only the rows that it changes.
 
     A reader takes the newest version of each key. Every ``snapshot_every`` batches the changes are
-    folded into a snapshot, so reading never has to merge more than that many batches.
+    folded into a snapshot, so reading never has to merge more than that many batches. What the
+    snapshot before it had superseded is then retired, which gives readers time to finish. Files
+    are sorted by ``cluster_by``, so that a filter on those columns skips most of their content.
     """
 
     def __init__(
@@ -96,12 +110,14 @@ class UpsertTable:
         schema: StructType,
         key: Sequence[str],
         snapshot_every: int = BATCHES_PER_SNAPSHOT,
+        cluster_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = list(key)
         self.snapshot_every = snapshot_every
+        self.cluster_by = cluster_by
         stored = StructType([*schema, *record(removed=FLAG)])
         self._changes = AppendTable(spark, f"{path}/changes", stored)
         self._snapshots = AppendTable(spark, f"{path}/snapshots", stored)
@@ -119,10 +135,22 @@ class UpsertTable:
         """Insert or replace one row per key. A row whose ``removed`` column is true deletes it."""
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
-        self._changes.append(rows, batch)
-        _, changes = self._parts(batch + 1)
+        self._changes.append(self._clustered(rows), batch)
+        previous, changes = self._parts(batch + 1)
         if len(changes) >= self.snapshot_every:
-            self._snapshots.append(self.read(batch + 1).withColumn(REMOVED, F.lit(False)), batch)
+            whole = self.read(batch + 1).withColumn(REMOVED, F.lit(False))
+            self._snapshots.append(self._clustered(whole), batch)
+            for snapshot in previous:
+                self._snapshots.retire(before=snapshot)
+                self._changes.retire(before=snapshot + 1)
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self.cluster_by) if self.cluster_by else rows
+
+    def written_at(self) -> int:
+        """When the last batch was completed, in milliseconds; 0 for a new table."""
+        batch = self.next_batch() - 1
+        return files.completed_at(self.spark, self._changes.folder(batch)) if batch >= 0 else 0
 
     def changes_of(self, batch: int) -> DataFrame:
         """The rows that one batch inserted or replaced."""
@@ -133,20 +161,20 @@ class UpsertTable:
         self,
         before: int | None = None,
         matching: DataFrame | None = None,
-        reaching: Column | None = None,
+        narrowed: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
         """The table as it stands, or as it stood before a batch.
 
         ``matching`` holds values of some or all key columns. Only their rows are merged and
-        returned, and stored data outside their range is skipped by the scan. ``reaching`` is a
-        further filter for the scan; once it holds for a key, it must hold for all later versions.
+        returned, and stored data outside their range is skipped by the scan. ``narrowed`` filters
+        the stored versions further; once it keeps one of a key, it must keep all later ones.
         """
         snapshot, changes = self._parts(before)
         versions = stacked(
             [self._snapshots.read_batches(snapshot), self._changes.read_batches(changes)]
         )
-        if reaching is not None:
-            versions = versions.where(reaching)
+        if narrowed is not None and (snapshot or changes):
+            versions = narrowed(versions)
         if matching is not None and (snapshot or changes):
             versions = versions.where(_within_range_of(matching))
             versions = versions.join(matching, matching.columns, "left_semi")
@@ -163,11 +191,15 @@ class UpsertTable:
         return snapshot, [batch for batch in changes if not snapshot or batch > snapshot[0]]
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a table of either kind, also while a stream is writing to it."""
+def open_table(spark: SparkSession, path: str) -> AppendTable | UpsertTable:
+    """An existing table, of the kind and with the columns that it was created with."""
     declared = files.read_json(spark, f"{path}/{_DECLARATION}")
     if declared is None:
         raise LookupError(f"There is no table at {path}")
     schema, key = StructType.fromDDL(declared["columns"]), declared["key"]
-    table = UpsertTable(spark, path, schema, key) if key else AppendTable(spark, path, schema)
-    return table.read()
+    return UpsertTable(spark, path, schema, key) if key else AppendTable(spark, path, schema)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a table of either kind, also while a stream is writing to it."""
+    return open_table(spark, path).read()

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import logging
-import re
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from carelake.session import apply_defaults
-from carelake.sources import files
+from carelake.session import apply_defaults, concurrently
+from carelake.sources import files, staging
 from carelake.sources.schemas import LANDED_SCHEMAS
 from carelake.sources.tables import Tables
 
@@ -48,13 +48,17 @@ class Landing:
         """A table under its declared schema, with repeated rows and dates still as text."""
         return self.spark.read.schema(LANDED_SCHEMAS[name]).parquet(self._path(name))
 
+    def read_as_stored(self, name: str) -> DataFrame:
+        """Any table of the folder, under the schema of its own files."""
+        return self.spark.read.parquet(self._path(name))
+
     def read_checked(self, name: str) -> DataFrame:
         """A table under the schema of its own files, after comparing that with the declared one.
 
         A column of another type is an error. Missing and extra columns are only reported, since
         source systems add and retire columns.
         """
-        landed = self.spark.read.parquet(self._path(name))
+        landed = self.read_as_stored(name)
         declared, actual = _leaf_types(LANDED_SCHEMAS[name]), _leaf_types(landed.schema)
         conflicts = [
             f"{column} is {actual[column]}, not {kind}"
@@ -77,16 +81,22 @@ class Landing:
         if name not in self.names():
             log.warning("Nothing of table %s has landed in %s yet", name, self.folder)
         # A streaming source takes a single file only by way of a pattern.
-        folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.folder)
+        folder = files.as_pattern(self.folder)
         reader = self.spark.readStream.schema(LANDED_SCHEMAS[name])
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
         # By default Spark ignores files that are a week older than the newest one.
         reader = reader.option("maxFileAge", "36500d")
         return reader.parquet(f"{folder}/{{{name},{name}{_ENDING}}}")
 
-    def deliver(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table as new files."""
-        rows.write.mode("append").parquet(self._path(name))
+    def replace(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace some tables, all of them or none."""
+        single_files = [name + _ENDING for name in tables]
+        with staging.replacement(self.spark, self.folder, superseded=single_files) as staged:
+
+            def write(name: str) -> None:
+                files.table_writer(tables[name]).parquet(f"{staged}/{name}")
+
+            concurrently(self.spark, write, tables)
 
     def tables(self) -> Tables:
         """The landed tables, curated on the fly."""

@@ -169,7 +169,7 @@ CARE_TABLES = {
     "fact_daily_reading": TableSpec(
         key=None,
         repeats=True,
-        cluster_by=("account_id", "reading_date"),
+        cluster_by=("account_id", "reading_date", "circuit_id"),
         schema=record(
             account_id=TEXT,
             circuit_id=WHOLE,

@@ -6,20 +6,23 @@ a team's own intermediate tables.
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Hashable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from carelake.session import stacked
-from carelake.sources import files
+from carelake.session import concurrently, stacked
+from carelake.sources import files, staging
+from carelake.sources.event_feeds import FEEDS
 from carelake.sources.tables import Tables
 
 BRONZE, SILVER, GOLD = LAYERS = ("bronze", "silver", "gold")
 
 
 class MissingTableError(LookupError):
-    """A table has not been published, or its last write did not finish."""
+    """A table has not been published."""
 
 
 def row_counts(tables: Mapping[Hashable, DataFrame]) -> dict[Hashable, int]:
@@ -52,19 +55,40 @@ class Warehouse:
         """The completely written tables of a layer."""
         return files.folders_holding(self.spark, f"{self.root}/{layer}", files.SUCCESS_MARKER)
 
-    def publish(
+    @contextmanager
+    def replacement(self) -> Iterator[Warehouse]:
+        """An empty warehouse, whose tables replace those of this one if the block ends well."""
+        with staging.replacement(self.spark, self.root, depth=2) as folder:
+            yield Warehouse(self.spark, folder, self.table_format)
+
+    def add(
         self, layer: str, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
     ) -> DataFrame:
-        """Replace the rows and schema of a table, and return it as stored."""
+        """Write a table that is not there yet, and return it as stored."""
         path = self.path(layer, name)
-        files.replacing(rows).partitionBy(*partition_by).save(path, self.table_format)
-        return self.spark.read.load(path, self.table_format, rows.schema)
+        files.table_writer(rows).partitionBy(*partition_by).save(path, self.table_format)
+        return self.read(layer, name, rows.schema)
 
-    def read(self, layer: str, name: str) -> DataFrame:
-        """A published table."""
+    def publish(
+        self, layer: str, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Replace the rows and schema of a table, and return it as stored."""
+        with self.replacement() as staged:
+            staged.add(layer, name, rows, partition_by)
+        return self.read(layer, name, rows.schema)
+
+    def publish_all(self, tables: Mapping[tuple[str, str], DataFrame]) -> list[DataFrame]:
+        """Replace several tables, given by layer and name: all of them, or after an error none."""
+        with self.replacement() as staged:
+            concurrently(self.spark, lambda table: staged.add(*table, tables[table]), tables)
+        return [self.read(*table, rows.schema) for table, rows in tables.items()]
+
+    def read(self, layer: str, name: str, schema: StructType | None = None) -> DataFrame:
+        """A published table. Its schema, if known, saves opening a file."""
         if not self.has(layer, name):
-            raise MissingTableError(f"Table {layer}.{name} has not been published in {self.root}")
-        return self.spark.read.load(self.path(layer, name), self.table_format)
+            remedy = f"; run the job {name}_load first" if name in FEEDS else ""
+            raise MissingTableError(f"{layer}.{name} has not been published in {self.root}{remedy}")
+        return self.spark.read.load(self.path(layer, name), self.table_format, schema)
 
     def tables(self) -> Tables:
         """The gold layer."""

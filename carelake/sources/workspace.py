@@ -52,7 +52,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, compression: str | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Compute the rows once, into a scratch table, and continue from there.
 
     This cuts lineage and survives the loss of executors. Unlike a checkpoint, the table also
@@ -61,6 +63,6 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "scratch/table")
-    rows.write.mode("errorifexists").parquet(path, compression=compression)
+    rows.write.parquet(path, "errorifexists", partitionBy=partition_by, compression=compression)
     files.remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -6,6 +6,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from carelake.jobs import jobs
 from carelake.models import churn_model
 from carelake.models.registry import ModelRegistry
 from carelake.plans import scoring
@@ -104,9 +105,11 @@ def test_a_single_label_trains_trees_that_never_split(spark, landing):
     assert set(map(tuple, report.collect())) == {(0.0, 1, 1, None)}
 
 
-def test_scoring_warns_and_still_publishes_when_nothing_can_be_learned(spark, landing, caplog):
-    account = {"account_id": "A", "customer_id": "C"}
-    folder = landing(dim_customer=[{"customer_id": "C"}], dim_account=[account])
-    assert scoring.churn_model_scores(spark, folder).first().risk_band == "Low"
-    assert "training on stand-in labels" in caplog.text
-    assert "publishing the scorecard" in caplog.text
+@pytest.mark.parametrize("name", ["churn_model_scores", "customer_360_learned"])
+def test_without_observed_churn_scoring_fails_and_publishes_nothing(spark, landing, output, name):
+    accounts = [{"account_id": f"A{n}", "customer_id": "C"} for n in range(200)]
+    folder = landing(dim_customer=[{"customer_id": "C"}], dim_account=accounts)
+    with pytest.raises(churn_model.NoTrainingDataError):
+        jobs()[name](spark, folder, output)
+    warehouse = Warehouse(spark, output)
+    assert warehouse.names("gold") == scoring.registry_of(warehouse).versions() == []
