@@ -151,7 +151,7 @@ def scorecard_scores(tables: Tables, as_of: date) -> DataFrame:
 
 def feature_facts(tables: Tables) -> DataFrame:
     """Accounts with everything the features are made from."""
-    return risk_facts(tables, rollups.active_subscriptions(tables))
+    return risk_facts(tables, rollups.subscriptions(tables))
 
 
 def as_features(facts: DataFrame, *keep: str) -> DataFrame:

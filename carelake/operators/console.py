@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.arrays import present, translated
@@ -15,12 +16,14 @@ from carelake.operators.churn_rules import is_high_risk
 from carelake.operators.invoices import invoice_history
 from carelake.operators.joins import lookup
 from carelake.operators.ranking import first_per_key, top_per_group
-from carelake.operators.service import daily_usage, work_order_history
+from carelake.operators.service import usage_series, work_order_history
+from carelake.session import stacked
 from carelake.sources.tables import Tables
 
 CustomerIds = str | Iterable[str] | DataFrame | None
 
 MATCHES_SHOWN = 10
+PAGE_SIZE = 500
 MOST_PRODUCTS_INLINED = 500
 
 
@@ -213,43 +216,80 @@ def profile_briefings(profiles: DataFrame) -> DataFrame:
     return profiles.select("account_id", "customer_id", briefing.alias("briefing"))
 
 
-def _as_list(rows: DataFrame, name: str) -> DataFrame:
-    """An account's rows as one list, sorted by the columns after the account id."""
-    entry = F.struct(*rows.columns[1:])
-    return rows.groupBy("account_id").agg(F.sort_array(F.collect_list(entry)).alias(name))
+def with_churn_record(profiles: DataFrame, as_of: date, scores: DataFrame | None) -> DataFrame:
+    """Add the nested ``churn`` record: from published scores, or else from the profile itself."""
+    if scores is not None:
+        records = scores.select("account_id", F.struct("*").alias("churn"))
+        return profiles.join(records, "account_id", "left").select(*profiles.columns, "churn")
+    reason = F.col("churn_top_reason").alias("top_reason")
+    scored = F.lit(as_of).alias("scored_date")
+    record = F.struct("customer_id", "account_id", "churn_probability", "risk_band", reason, scored)
+    return profiles.withColumn("churn", record)
+
+
+def _paged(lists: Mapping[str, DataFrame], page_size: int) -> DataFrame:
+    """Per account and ``page``, that part of each list; with the ``pages`` and lists' totals."""
+    page = F.ceil(F.col("position") / page_size).alias("page")
+    entries = stacked(
+        rows.select("account_id", page, F.struct(*rows.columns[1:]).alias(name))
+        for name, rows in lists.items()
+    )
+    parts = (F.sort_array(F.collect_list(name)).alias(name) for name in lists)
+    account = Window.partitionBy("account_id")
+    totals = {f"total_{name}": F.sum(F.size(name)).over(account) for name in lists}
+    pages = entries.groupBy("account_id", "page").agg(*parts)
+    return pages.withColumns({"pages": F.max("page").over(account), **totals})
 
 
 def account_details(
-    tables: Tables, profiles: DataFrame, scores: DataFrame, customer_ids: CustomerIds = None
+    tables: Tables,
+    profiles: DataFrame,
+    customer_ids: CustomerIds = None,
+    page_size: int = PAGE_SIZE,
 ) -> DataFrame:
-    """One nested record per customer, with everything on the page of their primary account.
+    """Everything about each customer's primary account, from profiles with their churn record.
 
-    The lists are those of the console: the newest invoices and work orders, and one usage entry
-    per day. None grows with the size of the account, and a list without entries is empty.
+    The lists are complete: invoices and work orders from the newest, usage from the oldest day.
+    A row holds up to ``page_size`` entries of each, so most customers have one row, and the
+    largest as many ``pages`` as they need. ``profile`` and ``churn`` stand on page 1 only.
     """
     primary = primary_accounts(profiles, customer_ids)
     if customer_ids is not None and not isinstance(customer_ids, DataFrame):
         # There is at most one account per id given, and naming them lets the scans skip the rest.
         tables = tables.for_accounts(row[0] for row in primary.select("account_id").collect())
-    details = with_product_names(primary, tables.rows("dim_product")).select(
-        "customer_id", "account_id", F.struct("*").alias("profile")
-    )
+    named = with_product_names(primary, tables.rows("dim_product"))
+    profile = F.struct(*named.drop("churn").columns).alias("profile")
     lists = {
-        "invoices": invoice_history(tables),
-        "work_orders": work_order_history(tables),
-        "usage": daily_usage(tables),
+        "invoices": invoice_history(tables, limit=None),
+        "work_orders": work_order_history(tables, limit=None),
+        "days": usage_series(tables),
     }
-    for name, rows in lists.items():
-        details = details.join(_as_list(rows, name), "account_id", "left")
-        details = details.withColumn(name, F.coalesce(name, F.array()))
-    churn = for_customers(scores, customer_ids).select("account_id", F.struct("*").alias("churn"))
-    return details.join(churn, "account_id", "left").select(
+    totals = [f"total_{name}" for name in lists]
+    details = (
+        named.select("customer_id", "account_id", profile, "churn")
+        .join(_paged(lists, page_size), "account_id", "left")
+        .fillna({"page": 1, "pages": 1, **dict.fromkeys(totals, 0)})
+        .withColumns({name: F.coalesce(name, F.array()) for name in lists})
+    )
+
+    def on_first_page(name: str) -> Column:
+        # Arrow readers refuse a missing record whose fields are declared as never null.
+        optional = F.col(name).cast(details.schema[name].dataType.toNullable())
+        return F.when(F.col("page") == 1, optional).alias(name)
+
+    def usage_without(other: str) -> Column:
+        return F.transform("days", lambda day: day.dropFields("position", other))
+
+    return details.select(
         "customer_id",
         "account_id",
-        "profile",
+        "page",
+        "pages",
+        *totals,
+        on_first_page("profile"),
+        on_first_page("churn"),
         "invoices",
         "work_orders",
-        F.transform("usage", lambda day: day.dropFields("minutes_used")).alias("usage_data"),
-        F.transform("usage", lambda day: day.dropFields("gb_used")).alias("usage_voice"),
-        "churn",
+        usage_without("minutes_used").alias("usage_data"),
+        usage_without("gb_used").alias("usage_voice"),
     )

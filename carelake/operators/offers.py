@@ -16,7 +16,7 @@ from carelake.operators import rollups
 from carelake.operators.churn_rules import is_high_risk
 from carelake.operators.glossary import is_active, is_new_customer, is_past_due
 from carelake.operators.joins import lookup
-from carelake.operators.products import INTERNET, MOBILE, PRODUCTS, TV, VOICE, plan_availability
+from carelake.operators.products import INTERNET, MOBILE, TV, VOICE, plan_availability
 from carelake.operators.ranking import numbered
 from carelake.sources.tables import Tables
 
@@ -47,10 +47,9 @@ SAVE_OFFER_MONTHS = 6
 _TENURE_CEILING = 60
 
 
-def owned_products(tables: Tables, among: Sequence[str] = PRODUCTS) -> DataFrame:
-    """A rollup of the accounts with subscriptions: which of the products each holds or has held."""
-    product = F.when(F.col("product_id").isin(*among), F.col("product_id"))
-    owned = F.sort_array(F.collect_set(product)).alias("owned_products")
+def owned_products(tables: Tables) -> DataFrame:
+    """A rollup of the accounts with subscriptions: every product that each holds or has held."""
+    owned = F.sort_array(F.collect_set("product_id")).alias("owned_products")
     return tables.deliveries("fact_subscription").groupBy("account_id").agg(owned)
 
 

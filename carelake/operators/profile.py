@@ -30,7 +30,7 @@ _IDENTITY = (
 )
 _ROLLUP_COLUMNS = {
     rollups.addresses: ("city", "state", "region", "zip"),
-    rollups.active_subscriptions: ("active_products", "total_mrc", "product_list"),
+    rollups.subscriptions: ("active_products", "total_mrc", "product_list"),
     rollups.latest_invoice: (
         "last_invoice_amount",
         "last_invoice_due",
@@ -41,6 +41,7 @@ _ROLLUP_COLUMNS = {
     rollups.open_work_orders: ("open_work_orders",),
     rollups.last_contact: ("last_contact_ts",),
 }
+BILLING_COLUMNS = _ROLLUP_COLUMNS[rollups.latest_invoice] + _ROLLUP_COLUMNS[rollups.unpaid_invoices]
 _EXPOSURE = "recent_outage_exposure"
 
 # Columns of the two score tables, and their names in the profile.
@@ -93,7 +94,7 @@ def build_profiles(
     if with_pitch and recommendations is not None:
         given.append(recommendations.select("account_id", *_FROM_RECOMMENDATIONS))
     elif with_pitch:
-        needed.append(offers.owned_products)
+        needed.append(rollups.subscriptions)
         rules.append(offers.with_recommendation)
 
     computed = (rollup(tables) for rollup in dict.fromkeys(needed))
@@ -107,17 +108,28 @@ def build_profiles(
     )
 
 
+def in_lookup_order(profiles: DataFrame) -> DataFrame:
+    """Profiles as they are stored: each file in customer order, so a lookup reads few pages."""
+    return profiles.sortWithinPartitions("customer_id")
+
+
+def with_billing(profiles: DataFrame, billing: DataFrame) -> DataFrame:
+    """Take the billing columns from a newer billing status, for accounts that have an invoice."""
+    columns = [name for name in BILLING_COLUMNS if name in profiles.columns]
+    if not columns:
+        return profiles
+    invoiced = billing.where(F.col("last_invoice_id").isNotNull())
+    newer = invoiced.select("account_id", F.struct(*columns).alias("newer"))
+    current = {name: F.nvl2("newer", f"newer.{name}", name) for name in columns}
+    return profiles.join(newer, "account_id", "left").withColumns(current).drop("newer")
+
+
 def account_overview(tables: Tables, as_of: date) -> DataFrame:
     """Every account, even one without a customer, with its products, tickets and satisfaction."""
     accounts = tables.rows(
         "dim_account", "account_id", "customer_id", is_new_customer(as_of).alias("is_new_customer")
     )
-    for rollup in (
-        rollups.active_subscriptions,
-        offers.owned_products,
-        rollups.open_work_orders,
-        rollups.satisfaction,
-    ):
+    for rollup in (rollups.subscriptions, rollups.open_work_orders, rollups.satisfaction):
         accounts = accounts.join(rollup(tables), "account_id", "left")
     owned = F.coalesce("owned_products", F.array())
     return rollups.with_defaults(accounts).withColumn("owned_products", owned)

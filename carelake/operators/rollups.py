@@ -28,26 +28,29 @@ WITHOUT_FACTS = {
 }
 
 
-def active_subscriptions(tables: Tables) -> DataFrame:
-    """Per account: the number, monthly charge and sorted product ids of active subscriptions.
+def subscriptions(tables: Tables) -> DataFrame:
+    """Per account: its active subscriptions' number, charge and products, and all it ever held.
 
     Subscriptions are counted per product first, so an account gathers one entry for each product
     rather than one for each subscription.
     """
-    active = tables.rows("fact_subscription", "account_id", "product_id", "mrc", where=is_active())
-    products = active.groupBy("account_id", "product_id").agg(
-        F.count("*").alias("held"), exact_sum("mrc").alias("mrc")
+    rows = tables.rows("fact_subscription", "account_id", "product_id", "status", "mrc")
+    products = rows.groupBy("account_id", "product_id").agg(
+        F.count_if(is_active()).alias("held"),
+        exact_sum(F.when(is_active(), F.col("mrc"))).alias("mrc"),
     )
-    entries = F.sort_array(F.collect_list(F.struct("product_id", "held")))
-    product_ids = F.transform(entries, lambda e: F.array_repeat(e.product_id, e.held.cast("int")))
+    further = F.repeat(F.concat(F.lit(", "), "product_id"), (F.col("held") - 1).cast("int"))
+    listed = F.when(F.col("held") > 0, F.concat("product_id", further)).alias("listed")
+    entries = F.sort_array(F.collect_list(F.struct("product_id", listed)))
     return products.groupBy("account_id").agg(
         F.sum("held").alias("active_products"),
         exact_sum("mrc").alias("total_mrc"),
-        F.array_join(F.flatten(product_ids), ", ").alias("product_list"),
+        F.when(F.sum("held") > 0, F.array_join(entries.listed, ", ")).alias("product_list"),
+        F.array_compact(entries.product_id).alias("owned_products"),
     )
 
 
-def newest_invoice() -> Column:
+def newest_invoice(*more: Column) -> Column:
     """Aggregate: the invoice with the greatest period end (unknown ranks lowest), then id."""
     return F.max(
         F.struct(
@@ -57,6 +60,7 @@ def newest_invoice() -> Column:
             F.col("due_date").alias("last_invoice_due"),
             F.col("paid").alias("last_invoice_paid"),
             F.col("is_first_bill").alias("last_invoice_is_first_bill"),
+            *more,
         )
     )
 

@@ -9,7 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators import churn_rules, offers
-from carelake.operators.profile import PROFILE_COLUMNS, build_profiles
+from carelake.operators.profile import PROFILE_COLUMNS, build_profiles, with_billing
+from carelake.sources import files, incremental
 from carelake.sources.landing import Landing
 from carelake.sources.schemas import CHURN_SCORES, PROFILES, RECOMMENDATIONS
 from carelake.sources.warehouse import GOLD, Warehouse
@@ -20,6 +21,9 @@ log = logging.getLogger(__name__)
 # The business date of a run that names none. No job reads the clock, so reruns are repeatable.
 AS_OF = date(2026, 6, 30)
 
+# Where in a warehouse the invoice stream keeps the billing side of the profile.
+STREAMED_BILLING = "streams/profile_refresh/billing_profile"
+
 
 class Source:
     """Tables, scores and profiles: as published in a warehouse, or else derived on the fly."""
@@ -47,10 +51,22 @@ class Source:
     def profiles(self, columns: Sequence[str] = PROFILE_COLUMNS) -> DataFrame:
         """The given columns of the customer profile."""
         if PROFILES in self.published:
-            return self._warehouse.read(GOLD, PROFILES).select(*columns)
+            stored = self._warehouse.read(GOLD, PROFILES)
+            stored = stored.select(*dict.fromkeys(["account_id", *columns]))
+            return self._refreshed(stored).select(*columns)
         scores = self.scores() if self.published else None
         return build_profiles(self.tables, self.as_of, scores=scores, columns=columns)
 
+    def _refreshed(self, profiles: DataFrame) -> DataFrame:
+        """The profiles with the invoice stream's results, if it has written since they were."""
+        spark, path = self._warehouse.spark, f"{self._warehouse.root}/{STREAMED_BILLING}"
+        if not files.exists(spark, path):
+            return profiles
+        streamed = incremental.open_table(spark, path)
+        built_at = files.completed_at(spark, self._warehouse.path(GOLD, PROFILES))
+        is_newer = streamed.written_at() > built_at
+        return with_billing(profiles, streamed.read()) if is_newer else profiles
+
 
 def output_warehouse(spark: SparkSession, output: str | None) -> Warehouse:
     """The warehouse a job publishes to: the caller's, or else a new one in the shared folder."""

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from carelake.operators import console, profile
 from carelake.plans.inputs import AS_OF, Source, output_warehouse
-from carelake.plans.scoring import publish_profiles, score_and_profile
-from carelake.sources.schemas import PROFILES
+from carelake.plans.scoring import score_and_profile
+from carelake.sources.schemas import CHURN_SCORES, PROFILES
 from carelake.sources.warehouse import GOLD, Warehouse
 
 # Typical things that agents type: parts of names and ids, in any case, and stray punctuation.
@@ -33,15 +33,20 @@ def customer_360(
     rules.
     """
     tables = Source(spark, source).tables
-    profiles = profile.build_profiles(tables, as_of, scores=scores, recommendations=recommendations)
-    return publish_profiles(output_warehouse(spark, output), profiles)
+    built = profile.build_profiles(tables, as_of, scores=scores, recommendations=recommendations)
+    return output_warehouse(spark, output).publish(GOLD, PROFILES, profile.in_lookup_order(built))
 
 
 def customer_360_learned(
-    spark: SparkSession, source: str, output: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    as_of: date = AS_OF,
+    stand_in_labels: bool = False,
 ) -> DataFrame:
     """Train the churn model, publish scores and recommendations, and the profile built on them."""
-    return score_and_profile(Source(spark, source).tables, output_warehouse(spark, output), as_of)
+    tables, warehouse = Source(spark, source).tables, output_warehouse(spark, output)
+    return score_and_profile(tables, warehouse, as_of, stand_in_labels)
 
 
 def verify_published_profile(
@@ -69,13 +74,23 @@ def profile_verify(
 
 
 def profile_lookup(
-    spark: SparkSession, source: str, as_of: date = AS_OF, customer_ids: console.CustomerIds = None
+    spark: SparkSession,
+    source: str,
+    as_of: date = AS_OF,
+    customer_ids: console.CustomerIds = None,
+    product_names: bool = False,
 ) -> DataFrame:
-    """The full profile of the given customers, by default of all handed over to a live agent."""
+    """The full profile of the given customers, by default of all handed over to a live agent.
+
+    ``product_names`` adds the names of the products held and of the one recommended.
+    """
     inputs = Source(spark, source, as_of)
     if customer_ids is None:
         customer_ids = inputs.tables.deliveries("fact_contact").where(F.col("handoff_to_agent"))
-    return console.primary_accounts(inputs.profiles(), customer_ids)
+    found = console.primary_accounts(inputs.profiles(), customer_ids)
+    if product_names:
+        return console.with_product_names(found, inputs.tables.rows("dim_product"))
+    return found
 
 
 def customer_search(
@@ -113,11 +128,17 @@ def account_overview(spark: SparkSession, source: str, as_of: date = AS_OF) -> D
 
 
 def account_detail(
-    spark: SparkSession, source: str, as_of: date = AS_OF, customer_ids: console.CustomerIds = None
+    spark: SparkSession,
+    source: str,
+    as_of: date = AS_OF,
+    customer_ids: console.CustomerIds = None,
+    page_size: int = console.PAGE_SIZE,
 ) -> DataFrame:
-    """One nested record per customer: profile, invoices, work orders, usage and churn record."""
+    """Each customer's profile and churn record, and all invoices, work orders and usage."""
     inputs = Source(spark, source, as_of)
-    return console.account_details(inputs.tables, inputs.profiles(), inputs.scores(), customer_ids)
+    scores = inputs.scores() if CHURN_SCORES in inputs.published else None
+    profiles = console.with_churn_record(inputs.profiles(), as_of, scores)
+    return console.account_details(inputs.tables, profiles, customer_ids, page_size)
 
 
 def top_at_risk(

@@ -1,6 +1,7 @@
 """The customer profile and what the console makes of it."""
 
 import json
+from collections import Counter
 from datetime import UTC, date, datetime
 
 import pytest
@@ -124,6 +125,10 @@ def test_the_account_view_nests_what_the_flat_reports_list(spark, awkward):
 
     reports = ("invoice_history", "work_order_history", "usage_series")
     flat = {name: specified(name, awkward) for name in reports}
+    totals = {
+        name: Counter(row["account_id"] for row in specified(f"typed_{name}", awkward))
+        for name in ("invoices", "work_orders")
+    }
     scores = {row["customer_id"]: row for row in specified("churn_lookup", awkward)}
     details = by_key(profiles.account_detail(spark, awkward), "customer_id")
     assert set(details) == set(scores)
@@ -131,12 +136,34 @@ def test_the_account_view_nests_what_the_flat_reports_list(spark, awkward):
         detail, key = details[primary["customer_id"]], primary["account_id"]
         assert {name: detail["profile"][name] for name in PROFILE_COLUMNS} == primary
         assert detail["churn"] == scores[primary["customer_id"]]
-        assert detail["invoices"] == listed("invoice_history", key)
-        assert detail["work_orders"] == listed("work_order_history", key)
+        assert detail["invoices"][:12] == listed("invoice_history", key)
+        assert detail["work_orders"][:20] == listed("work_order_history", key)
+        for name, counts in totals.items():
+            assert len(detail[name]) == detail[f"total_{name}"] == counts[key]
         assert detail["usage_data"] == listed("usage_series", key, "position", "minutes_used")
         assert detail["usage_voice"] == listed("usage_series", key, "position", "gb_used")
 
 
+def test_the_account_view_pages_through_all_invoices_and_work_orders(spark, landing):
+    invoices, orders = [f"I{n:02}" for n in range(30)], [f"W{n:02}" for n in range(50)]
+    folder = landing(
+        dim_customer=[CUSTOMER],
+        dim_account=[account("A1")],
+        fact_invoice=[{"invoice_id": key, "account_id": "A1"} for key in invoices * 2],
+        fact_work_order=[{"work_order_id": key, "account_id": "A1"} for key in orders],
+    )
+    pages = records(profiles.account_detail(spark, folder, page_size=20).orderBy("page"))
+    assert [each["invoice_id"] for page in pages for each in page["invoices"]] == invoices[::-1]
+    assert [each["work_order_id"] for page in pages for each in page["work_orders"]] == orders[::-1]
+    assert [(p["page"], len(p["work_orders"]), bool(p["profile"])) for p in pages] == [
+        (1, 20, True),
+        (2, 20, False),
+        (3, 10, False),
+    ]
+    for page in pages:
+        assert (page["pages"], page["total_invoices"], page["total_work_orders"]) == (3, 30, 50)
+
+
 def test_the_view_of_one_customer_scans_only_their_account(spark, awkward):
     detail = profiles.account_detail(spark, awkward, customer_ids="C1")
     usage = detail.select("account_id", "usage_voice")
