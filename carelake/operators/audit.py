@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from carelake.functions.conditional import any_of
 from carelake.functions.temporal import utc_midnight
@@ -16,6 +17,7 @@ from carelake.sources.schemas import (
     DATE,
     FOREIGN_KEYS,
     NESTED_TABLES,
+    NUMBER,
     TEXT,
     ForeignKey,
     record,
@@ -139,3 +141,31 @@ def relationship_audit(tables: Tables) -> DataFrame:
             F.count_if(orphan).alias("orphan_keys"),
         )
     )
+
+
+def _contents(table: str, rows: DataFrame, prefix: str = "") -> Iterator[DataFrame]:
+    summaries = []
+    for field in rows.schema:
+        if isinstance(field.dataType, ArrayType):
+            yield from _contents(table, rows.select(F.inline(field.name)), f"{field.name}.")
+            continue
+        size = F.length(field.name) if field.dataType == TEXT else F.col(field.name)
+        exact = size.cast("decimal(28,8)" if field.dataType == NUMBER else "long")
+        summaries.append(
+            F.struct(
+                F.lit(table).alias("table_name"),
+                F.lit(prefix + field.name).alias("column_name"),
+                F.count("*").alias("value_count"),
+                F.count_if(F.isnull(field.name)).alias("null_count"),
+                F.zeroifnull(F.sum(exact).cast("double")).alias("total"),
+            )
+        )
+    yield rows.agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))
+
+
+def content_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per column or list field: its values, its nulls, and a total by which to compare copies.
+
+    The total adds up numbers, true flags or the lengths of texts.
+    """
+    return stacked(part for name, rows in tables.items() for part in _contents(name, rows))

@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.conditional import first_match
+from carelake.functions.text import file_name
 from carelake.operators.ranking import numbered_within
 from carelake.sources.event_feeds import FEEDS
 
 
-def as_event_lines(text_files: DataFrame) -> DataFrame:
+def _feed_of(name: Column) -> Column:
+    """A CSV file belongs to the feed whose name starts its own; any other file to none."""
+    return first_match((name.startswith(feed) & name.endswith(".csv"), feed) for feed in FEEDS)
+
+
+def lines_of_files(text_files: DataFrame) -> DataFrame:
     """Lines read by Spark's text source, each with its file, its number in it and its feed.
 
-    A file belongs to the feed whose name starts its own; other files are ignored. A large file is
-    read in blocks by many tasks, so its lines are ordered by block and then by order of reading.
+    A large file is read in blocks by many tasks, so its lines are ordered by block and then by
+    order of reading.
     """
-    name = F.col("_metadata.file_name")
     lines = text_files.select(
-        name.alias("file_name"),
-        first_match((name.startswith(feed), feed) for feed in FEEDS).alias("feed"),
+        file_name().alias("file_name"),
+        _feed_of(file_name()).alias("feed"),
         F.col("value").alias("raw_line"),
         F.col("_metadata.file_block_start").alias("block"),
     )
@@ -27,3 +32,18 @@ def as_event_lines(text_files: DataFrame) -> DataFrame:
     return numbered_within(ordered, ["file_name"], ["block", "read"]).select(
         "file_name", F.col("position").alias("line_no"), "feed", "raw_line"
     )
+
+
+def lines_of_contents(packed: DataFrame) -> DataFrame:
+    """The same from rows of ``file_name`` and whole ``content``; a repeated file counts once.
+
+    As in a file, a byte order mark is dropped, and a line ends at CR, LF or both together.
+    """
+    known = packed.withColumn("feed", _feed_of(F.col("file_name"))).dropna(subset=["feed"])
+    text = F.regexp_replace("content", r"\A\uFEFF", "")
+    lines = F.regexp_extract_all(text, F.lit(r"(?!\z)([^\r\n]*+)(?:\r\n?|\n)?"))
+    numbered = known.dropDuplicates(["file_name"]).select(
+        "file_name", "feed", F.posexplode(lines).alias("place", "raw_line")
+    )
+    line_no = (F.col("place").cast("long") + 1).alias("line_no")
+    return numbered.select("file_name", line_no, "feed", "raw_line")

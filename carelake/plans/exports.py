@@ -2,35 +2,45 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import cache
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from carelake.operators.event_files import as_event_lines
+from carelake.operators import event_files
+from carelake.operators.audit import content_report
 from carelake.operators.profile import build_profiles
 from carelake.plans.inputs import AS_OF
 from carelake.session import concurrently, literal_rows
-from carelake.sources import files
-from carelake.sources.flat_files import FORMATS, CsvFolder, flat_folder
+from carelake.sources import files, staging
+from carelake.sources.event_feeds import FEEDS
+from carelake.sources.flat_files import FORMATS, CsvFolder, PackedCsvFiles, flat_folder
 from carelake.sources.landing import Landing
 from carelake.sources.schemas import (
     CARE_TABLES,
     CHURN_SCORES,
     NESTED_TABLES,
+    SHARED_TABLES,
     TEXT,
     WHOLE,
     flat_schema,
     record,
 )
-from carelake.sources.star_schema import assembled, flattened
+from carelake.sources.star_schema import assembled, flattened, orphans
 from carelake.sources.warehouse import row_counts
 from carelake.sources.workspace import output_folder
 
+log = logging.getLogger(__name__)
+
 EXPORTED_TABLES = (*CARE_TABLES, *NESTED_TABLES)
 MANIFEST = "manifest.json"
+PACKED_TABLES, PACKED_EVENTS = "flat_files", "event_files"
+ORPHANS = "orphans"
 
 OFFLINE_COLUMNS = (
     "customer_id",
@@ -61,20 +71,25 @@ def tables_export(
 ) -> DataFrame:
     """Export the raw tables and their nested lists as flat CSV, Parquet or both, with a manifest.
 
-    Rows are counted as read back from the files. The manifest stays empty until all is
-    written, and then names the formats that belong to this export.
+    Rows are counted as read back from the files. The export replaces an earlier one as a whole,
+    also its tables in a format that is no longer asked for. If it fails, the earlier one stays.
     """
     source, folder = Landing(spark, landing), output_folder(spark, output, "export")
     targets = {each: flat_folder(spark, f"{folder}/{each}", each) for each in formats or FORMATS}
     formats = list(targets)
-    files.write_json(spark, f"{folder}/{MANIFEST}", {})
+    exports = list(product(formats, EXPORTED_TABLES))
+    earlier = map("/".join, product(FORMATS, EXPORTED_TABLES))
+    with staging.replacement(spark, folder, depth=2, superseded=earlier) as staged:
 
-    def export(file_format: str, name: str) -> DataFrame:
-        targets[file_format].write(name, flattened(source, name))
-        return targets[file_format].read(name)
+        def export(file_format: str, name: str) -> None:
+            target = flat_folder(spark, f"{staged}/{file_format}", file_format)
+            target.write(name, flattened(source, name))
 
-    exports = [(file_format, name) for name in EXPORTED_TABLES for file_format in formats]
-    counts = row_counts(dict(zip(exports, concurrently(spark, lambda e: export(*e), exports))))
+        concurrently(spark, lambda each: export(*each), exports)
+        # From the switch until the new tables are counted, the manifest promises nothing.
+        files.write_json(spark, f"{folder}/{MANIFEST}", {})
+    stored = concurrently(spark, lambda each: targets[each[0]].read(each[1]), exports)
+    counts = row_counts(dict(zip(exports, stored)))
 
     entries = {
         name: {"rows": counts[formats[-1], name], "columns": flat_schema(name).names}
@@ -99,33 +114,53 @@ def tables_export(
 
 
 def tables_import(
-    spark: SparkSession, folder: str, landing: str, file_format: str = "csv"
+    spark: SparkSession, folder: str, landing: str | None = None, file_format: str = "csv"
 ) -> DataFrame:
-    """Turn a folder of flat tables into a new landing folder, and count the rows of each table.
+    """Turn flat tables into a landing folder, and report what every written column holds.
 
-    The folder may be an export, or a star schema that also keeps products, plans, devices,
-    promotions, data usage, voice usage and service metrics in tables of their own.
+    The folder holds a table ``flat_files`` with whole CSV files as rows, or else the flat tables
+    themselves. They may be an export, or a star schema that also keeps products, plans, devices,
+    promotions, data usage, voice usage and service metrics in tables of their own. The import
+    replaces an earlier one. Child records without a parent go to the table ``orphans``.
     """
-    flat = flat_folder(spark, folder, file_format)
-    if not any(name.startswith(tuple(CARE_TABLES)) for name in files.list_names(spark, folder)):
-        raise ValueError(f"{folder} holds none of the care tables")
-    if files.exists(spark, landing) and files.list_names(spark, landing):
-        raise FileExistsError(f"{landing} is not empty; an import never replaces landed data")
-    target = Landing(spark, landing)
-    concurrently(spark, lambda name: target.deliver(name, assembled(flat.read, name)), CARE_TABLES)
-    counts = row_counts({name: target.read(name) for name in CARE_TABLES})
-    return literal_rows(spark, counts.items(), record(table_name=TEXT, row_count=WHOLE))
-
-
-def event_files_import(spark: SparkSession, folder: str, landing: str) -> DataFrame:
-    """Add a folder's ``outage_events*.csv`` and ``web_sessions*.csv`` files to a landing folder.
-
-    Importing a file again is harmless, as a repeated line counts once; changed content needs a new
-    file name. Returns the number of lines in each file.
+    source = Landing(spark, folder)
+    if PACKED_TABLES in source.names():
+        flat = PackedCsvFiles(source.read_as_stored(PACKED_TABLES))
+    else:
+        flat = flat_folder(spark, folder, file_format)
+        if not flat.holds(list(CARE_TABLES)):
+            raise ValueError(f"{folder} holds none of the care tables")
+    held = flat.holds([*EXPORTED_TABLES, *SHARED_TABLES])
+    wholes = {name: share.table for name, share in SHARED_TABLES.items()}
+    expected = [name for name in (*EXPORTED_TABLES, *wholes) if name not in wholes.values()]
+    if absent := [name for name in expected if name not in held and wholes.get(name) not in held]:
+        log.warning("Tables absent from %s: %s", folder, ", ".join(absent))
+
+    target = Landing(spark, output_folder(spark, landing, "landing"))
+    read = cache(flat.read)
+    tables = concurrently(spark, lambda name: assembled(read, name), CARE_TABLES)
+    target.replace(dict(zip(CARE_TABLES, tables)) | {ORPHANS: orphans(read)})
+    return content_report({name: target.read(name).drop("circuit_id") for name in CARE_TABLES})
+
+
+def event_files_import(spark: SparkSession, folder: str, landing: str | None = None) -> DataFrame:
+    """Turn the CSV files of both event feeds into the numbered lines that the event loads read.
+
+    The folder holds a table ``event_files`` with whole files as rows, or else the files themselves:
+    ``outage_events*.csv`` and ``web_sessions*.csv``. The lines replace the landing folder's
+    ``event_lines``, and are returned as stored.
     """
-    lines = as_event_lines(spark.read.text(folder, pathGlobFilter="*.csv"))
-    Landing(spark, landing).deliver("event_lines", lines)
-    return lines.groupBy("feed", "file_name").agg(F.count("*").alias("lines"))
+    source = Landing(spark, folder)
+    if PACKED_EVENTS in source.names():
+        lines = event_files.lines_of_contents(source.read_as_stored(PACKED_EVENTS))
+    else:
+        lines = event_files.lines_of_files(spark.read.text(folder, pathGlobFilter="*.csv"))
+    target = Landing(spark, output_folder(spark, landing, "landing"))
+    target.replace({"event_lines": lines})
+    stored = target.read("event_lines")
+    for feed in sorted(FEEDS.keys() - stored.agg(F.collect_set("feed")).first()[0]):
+        log.warning("%s has no lines of the feed %s", folder, feed)
+    return stored
 
 
 def offline_profile(spark: SparkSession, csv_folder: str, as_of: date = AS_OF) -> DataFrame:

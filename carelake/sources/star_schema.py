@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.numeric import exact_sum, rounded_mean
+from carelake.functions.text import json_object
 from carelake.session import stacked
 from carelake.sources.landing import Landing
 from carelake.sources.schemas import LANDED_SCHEMAS, NESTED_TABLES, SHARED_TABLES, flat_schema
@@ -50,8 +51,8 @@ def _side_by_side(series: DataFrame) -> DataFrame:
 def assembled(read: Reader, name: str) -> DataFrame:
     """A care table in its landed form, from flat tables of which any may be empty.
 
-    Child records are nested in their parent, whose row has to hold them; a child without a parent
-    has no place in that form. The catalog and the readings may come whole or in their parts.
+    Child records are nested in their parent, whose row has to hold them; for a child without a
+    parent, see :func:`orphans`. The catalog and the readings may come whole or in parts.
     """
     rows = read(name)
     if name == "dim_catalog":
@@ -65,3 +66,14 @@ def assembled(read: Reader, name: str) -> DataFrame:
             lists = read(child).dropna(subset=[key]).distinct().groupBy(key).agg(children)
             rows = rows.join(lists, key, "left")
     return rows.select(*LANDED_SCHEMAS[name].names)
+
+
+def orphans(read: Reader) -> DataFrame:
+    """The child records whose parent is unknown, each as JSON beside its ``table_name``."""
+
+    def without_parent(child: str, parent: str) -> DataFrame:
+        key = flat_schema(child).names[0]
+        left = read(child).join(read(parent).select(key), key, "left_anti").distinct()
+        return left.select(F.lit(child).alias("table_name"), json_object("*").alias("record"))
+
+    return stacked(without_parent(child, parent) for child, (parent, _) in NESTED_TABLES.items())

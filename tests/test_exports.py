@@ -1,14 +1,18 @@
 """Flat exports, and reading CSV folders."""
 
+import csv
+import io
 import itertools
 import json
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
 from carelake.plans import billing, exports, graph, reporting
-from carelake.sources.flat_files import CsvFolder
+from carelake.sources.flat_files import CsvFolder, PackedCsvFiles
 from carelake.sources.landing import Landing
 from carelake.sources.schemas import CARE_TABLES, flat_schema
 from carelake.sources.star_schema import flattened
@@ -36,30 +40,33 @@ def test_any_mix_of_special_characters_survives_csv(spark, landing, output):
     special = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "a", "\u2028", "\ufeff", "\0"]
     names = ["".join(mix) for size in (1, 2, 3) for mix in itertools.product(special, repeat=size)]
     rows = [{"customer_id": f"{n:05}", "first_name": name} for n, name in enumerate(names)]
-    csv = CsvFolder(spark, output)
-    csv.write("dim_customer", Landing(spark, landing(dim_customer=rows)).read("dim_customer"))
-    read_back = csv.read("dim_customer", ["customer_id", "first_name"])
+    flat = CsvFolder(spark, output)
+    flat.write("dim_customer", Landing(spark, landing(dim_customer=rows)).read("dim_customer"))
+    read_back = flat.read("dim_customer", ["customer_id", "first_name"])
     assert read_back.count() == len(rows)
     assert_same_rows(records(read_back), rows)
 
 
 def test_an_export_in_one_format_replaces_the_one_before(spark, landing, output):
     customers = [{"customer_id": "C1"}, {"customer_id": "C2"}]
-    exports.tables_export(spark, landing(dim_customer=customers), output, formats=["csv"])
+    exports.tables_export(spark, landing(dim_customer=customers), output)
+    Path(output, "parquet", "notes.txt").touch()
     fewer = landing(dim_customer=customers[:1])
     again = exports.tables_export(spark, fewer, output, formats=["csv"])
     row = by_key(again, "table_name")["dim_customer"]
     assert (row["csv_rows"], row["parquet_rows"], row["total_rows"]) == (1, None, 1)
-    assert not Path(output, "parquet").exists()
+    assert [path.name for path in Path(output, "parquet").iterdir()] == ["notes.txt"]
     with pytest.raises(ValueError, match="xml"):
         exports.tables_export(spark, landing(), output, formats=["xml"])
 
 
-def test_a_failed_export_leaves_no_stale_manifest(spark, landing, tmp_path, output):
+def test_a_failed_export_leaves_the_one_before(spark, landing, tmp_path, output):
     exports.tables_export(spark, landing(), output, formats=["parquet"])
+    manifest = Path(output, "manifest.json").read_text()
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         exports.tables_export(spark, str(tmp_path / "nowhere"), output, formats=["parquet"])
-    assert json.loads(Path(output, "manifest.json").read_text()) == {}
+    assert Path(output, "manifest.json").read_text() == manifest
+    assert len(list(Path(output).glob("parquet/*/_SUCCESS"))) == 15
 
 
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
@@ -67,7 +74,8 @@ def test_an_export_imports_as_an_equivalent_landing_folder(spark, awkward, outpu
     exports.tables_export(spark, awkward, output, formats=[file_format])
     imported = f"{output}/landing"
     report = exports.tables_import(spark, f"{output}/{file_format}", imported, file_format)
-    assert by_key(report, "table_name", "row_count") == {
+    rows = report.where("column_name NOT LIKE '%.%'").select("table_name", "value_count").distinct()
+    assert by_key(rows, "table_name", "value_count") == {
         name: Landing(spark, awkward).read(name).count() for name in CARE_TABLES
     }
     for job in (billing.billing_lines, graph.graph_account_appointments):
@@ -85,8 +93,7 @@ def test_a_star_schema_with_separate_catalog_and_usage_tables_imports(spark, tmp
         exports.tables_import(spark, str(tmp_path), output)
     for name, content in files.items():
         (tmp_path / f"{name}.csv").write_text(content)
-    exports.tables_import(spark, str(tmp_path), output)
-    with pytest.raises(FileExistsError, match="never replaces"):
+    for _ in range(2):
         exports.tables_import(spark, str(tmp_path), output)
 
     def answer(statement):
@@ -103,14 +110,79 @@ def test_event_files_keep_their_line_numbers_when_read_in_blocks(spark, tmp_path
     (tmp_path / "notes.csv").write_text("ignored")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
         for _ in range(2):
-            report = exports.event_files_import(spark, str(tmp_path), f"{output}/landing")
-    assert by_key(report, "file_name", "lines") == {"outage_events_1.csv": len(texts)}
+            lines = exports.event_files_import(spark, str(tmp_path), f"{output}/landing")
+    assert by_key(lines, "line_no", "raw_line") == dict(enumerate(texts, start=1))
     landed = Landing(spark, f"{output}/landing")
-    lines = by_key(landed.read("event_lines").distinct(), "line_no", "raw_line")
-    assert lines == dict(enumerate(texts, start=1))
     assert by_key(landed.tables().rows("outage_events"), "event_id", "status")["E7"] == "step 2957"
 
 
+@pytest.mark.parametrize("as_table", [True, False])
+def test_lines_end_at_cr_or_lf_and_nothing_else(spark, tmp_path, caplog, as_table):
+    # The damaged files are made up for the test.
+    contents = {
+        "web_sessions 1+.csv": '\ufeffa\r\n"b\rc\x0c\u2028 \n\n\ufeffd',
+        "web_sessions_2.csv": "x\nx\n\r",
+        "web_sessions_3.csv": "",
+        "web_sessions_4.CSV": "ignored",
+        "Outage_events.csv": "ignored",
+    }
+    if as_table:
+        names, texts = [*contents, "web_sessions_5.csv"], [*contents.values(), None]
+        packed = pa.table({"file_name": names * 2, "content": texts * 2})
+        pq.write_table(packed, tmp_path / "event_files.parquet")
+    else:
+        for name, content in contents.items():
+            (tmp_path / name).write_bytes(content.encode())
+    first = enumerate(["a", '"b', "c\x0c\u2028 ", "", "\ufeffd"], start=1)
+    second = enumerate(["x", "x", ""], start=1)
+    assert sorted(map(tuple, exports.event_files_import(spark, str(tmp_path)).collect())) == [
+        *(("web_sessions 1+.csv", number, "web_sessions", line) for number, line in first),
+        *(("web_sessions_2.csv", number, "web_sessions", line) for number, line in second),
+    ]
+    assert "no lines of the feed outage_events" in caplog.text
+
+
+def test_packed_files_are_split_as_the_csv_module_splits_them(spark, sample):
+    files = pq.read_table(f"{sample}/flat_files.parquet").to_pylist()
+    packed = PackedCsvFiles(spark.read.parquet(f"{sample}/flat_files.parquet"))
+    readers = {"string": str, "bigint": int, "double": float, "boolean": "True".__eq__}
+    for name in ("dim_customer", "fact_work_order", "fact_feedback", "fact_invoice_line"):
+        types = {field.name: readers[field.dataType.simpleString()] for field in flat_schema(name)}
+        expected = [
+            {column: read(row[column]) if row[column] else None for column, read in types.items()}
+            for file in files
+            if file["table_name"] == name
+            for row in csv.DictReader(io.StringIO(file["content"] or "", newline=""))
+        ]
+        assert_same_rows(records(packed.read(name)), expected)
+
+
+def test_an_import_nests_children_sets_orphans_aside_and_reports(spark, tmp_path, output, caplog):
+    contents = [
+        ("dim_account", 'autopay,account_id,x\r\nTrue,"A ""1"",\n",\\\r\nTrue,"A ""1"",\n",\\\r\n'),
+        ("dim_account", 'autopay,account_id,x\n"", é\\,\n'),
+        ("dim_account", None),
+        ("fact_offer", 'offer_id,account_id\n' + 'O1,"A ""1"",\n"\n' * 2 + "O2,gone\nO3,\n"),
+        ("dim_device", "device_id,model,monthly_price\nD1,Hub,0.1\nD2,Box,0.2\n"),
+        ("unknown", "a\n1\n"),
+    ]
+    packed = pa.table(list(zip(*contents)), ["table_name", "content"])
+    pq.write_table(packed, tmp_path / "flat_files.parquet")
+    report = {row[:2]: row[2:] for row in exports.tables_import(spark, tmp_path, output).collect()}
+    assert report["dim_account", "account_id"] == (3, 0, 17)
+    assert report["dim_account", "autopay"] == (3, 1, 2)
+    assert report["dim_account", "offers.offer_id"] == (2, 0, 4)
+    assert report["dim_account", "offers.status"] == (2, 2, 0)
+    assert report["dim_catalog", "price"] == (2, 0, 0.3)
+    assert report["fact_invoice", "invoice_lines.amount"] == (0, 0, 0)
+    assert ("fact_daily_reading", "circuit_id") not in report and "dim_plan" in caplog.text
+    orphans = spark.read.parquet(f"{output}/orphans").collect()
+    assert {(name, json.loads(record)["offer_id"]) for name, record in orphans} == {
+        ("fact_offer", "O2"),
+        ("fact_offer", "O3"),
+    }
+
+
 def test_an_absent_csv_table_reads_as_empty(spark, output):
     absent = CsvFolder(spark, output).read("fact_invoice")
     assert (absent.count(), absent.schema) == (0, flat_schema("fact_invoice"))
