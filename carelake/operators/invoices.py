@@ -69,7 +69,8 @@ def first_bill_lines(tables: Tables) -> DataFrame:
     return ranked.select("account_id", "position", *lines.columns[1:])
 
 
-def _charged_as(*categories: str) -> Column:
+def charged_as(*categories: str) -> Column:
+    """The sum of an invoice's lines in the given categories."""
     return exact_total(F.filter("invoice_lines", lambda x: x.category.isin(*categories)).amount)
 
 
@@ -104,8 +105,8 @@ def first_bill_breakdown(tables: Tables) -> DataFrame:
         "period_end",
         "due_date",
         "amount",
-        *(_charged_as(category).alias(name) for category, name in _CATEGORY_TOTALS.items()),
-        exact_difference(all_lines, _charged_as(*_CATEGORY_TOTALS)).alias("other_amount"),
+        *(charged_as(category).alias(name) for category, name in _CATEGORY_TOTALS.items()),
+        exact_difference(all_lines, charged_as(*_CATEGORY_TOTALS)).alias("other_amount"),
         where=F.col("is_first_bill"),
     )
     while_payable = F.filter(

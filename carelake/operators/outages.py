@@ -32,6 +32,13 @@ def exposed_areas(tables: Tables, as_of: date, days: int = RECENT_DAYS) -> DataF
     return recent.select("geo_id").distinct().withColumn("recent_outage_exposure", F.lit(True))
 
 
+def latest_recent(tables: Tables, as_of: date, days: int = RECENT_DAYS) -> DataFrame:
+    """Per area: the outage that started last in the last ``days``; the greater id wins a tie."""
+    recent = tables.deliveries("fact_outage").where(_started_within("start_time", as_of, days))
+    latest = F.max(F.struct("start_time", "outage_id", "root_cause")).alias("latest")
+    return recent.groupBy("geo_id").agg(latest).select("geo_id", "latest.*")
+
+
 def outage_exposure(tables: Tables, as_of: date) -> DataFrame:
     """Per customer: outages in their area in the last 14 and 30 days, and the latest one."""
     begun = utc_day("start_time") <= as_of
@@ -108,10 +115,13 @@ def _uptime_near(tables: Tables, onsets: DataFrame) -> DataFrame:
         hundredths("uptime_pct").alias("uptime"),
         where=F.col("uptime_pct").isNotNull(),
     )
+    account_days = readings.groupBy("account_id", "day").agg(
+        F.sum("uptime").alias("uptime"), F.count("*").alias("readings")
+    )
     area_days = (
-        lookup(readings, account_areas(tables), "account_id", "inner")
+        lookup(account_days, account_areas(tables), "account_id", "inner")
         .groupBy("geo_id", "day")
-        .agg(F.sum("uptime").alias("uptime"), F.count("*").alias("readings"))
+        .agg(F.sum("uptime").alias("uptime"), F.sum("readings").alias("readings"))
     )
 
     def mean_over(days: Column) -> Column:
@@ -159,7 +169,7 @@ def services_by_area(tables: Tables) -> DataFrame:
 def outage_impacts(outages: DataFrame, services: DataFrame, as_of: date) -> DataFrame:
     """One event for each outage begun by ``as_of``, customer in its area and service they use.
 
-    ``outages`` may be a stream. A resolved outage of known duration also has a restoration time.
+    A resolved outage of known duration also has a restoration time.
     """
     begun = outages.where(utc_day("start_time") <= as_of)
     seconds = F.rint(F.col("duration_hours") * HOUR_SECONDS).cast("long")

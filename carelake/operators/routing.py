@@ -29,25 +29,78 @@ class Journey(NamedTuple):
 
 # The keywords of each journey. They are lower case and match anywhere, even inside a word.
 _BILLING_WORDS = (
-    "bill, billing, invoice, charge, charged, payment, pay, balance, due, refund, overcharge, "
-    "first bill, statement, autopay, late fee, proration, activation fee"
+    "bill",
+    "billing",
+    "invoice",
+    "charge",
+    "charged",
+    "payment",
+    "pay",
+    "balance",
+    "due",
+    "refund",
+    "overcharge",
+    "first bill",
+    "statement",
+    "autopay",
+    "late fee",
+    "proration",
+    "activation fee",
 )
 _SERVICE_WORDS = (
-    "outage, down, slow, degrad, latency, packet, drop, no service, not working, ticket, "
-    "work order, technician, appointment, cancel, cancellation, disconnect, retention, leave, "
-    "switch, credit, compensat, reliab, speed issue"
+    "outage",
+    "down",
+    "slow",
+    "degrad",
+    "latency",
+    "packet",
+    "drop",
+    "no service",
+    "not working",
+    "ticket",
+    "work order",
+    "technician",
+    "appointment",
+    "cancel",
+    "cancellation",
+    "disconnect",
+    "retention",
+    "leave",
+    "switch",
+    "credit",
+    "compensat",
+    "reliab",
+    "speed issue",
 )
 _CROSSSELL_WORDS = (
-    "add, upgrade, cross-sell, crosssell, upsell, bundle, offer, promo, promotion, deal, "
-    "new service, new product, mobile, internet, tv, phone line, plan, recommend, discount, save, "
-    "eligible"
+    "add",
+    "upgrade",
+    "cross-sell",
+    "crosssell",
+    "upsell",
+    "bundle",
+    "offer",
+    "promo",
+    "promotion",
+    "deal",
+    "new service",
+    "new product",
+    "mobile",
+    "internet",
+    "tv",
+    "phone line",
+    "plan",
+    "recommend",
+    "discount",
+    "save",
+    "eligible",
 )
 
 # In the order that settles ties.
 JOURNEYS = (
-    Journey("Billing", "billing", _BILLING_WORDS.split(", ")),
-    Journey("ServiceRetention", "service", _SERVICE_WORDS.split(", ")),
-    Journey("CrossSell", "crosssell", _CROSSSELL_WORDS.split(", ")),
+    Journey("Billing", "billing", _BILLING_WORDS),
+    Journey("ServiceRetention", "service", _SERVICE_WORDS),
+    Journey("CrossSell", "crosssell", _CROSSSELL_WORDS),
 )
 DEFAULT_JOURNEY = "CrossSell"
 DEFAULT_REASON = "no keyword or profile signal → default agent"

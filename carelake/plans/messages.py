@@ -7,10 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.operators import routing
+from carelake.operators import grounding, routing
 from carelake.plans.inputs import AS_OF, Source
+from carelake.session import literal_rows, no_rows, stacked
+from carelake.sources.schemas import TEXT, record
 from carelake.sources.tables import Tables
 
+_REQUEST = record(request_id=TEXT, message=TEXT, customer_id=TEXT)
+
 
 def _hits(tables: Tables, *keep: str) -> DataFrame:
     """Keyword hits per contact. Copies are dropped after matching, so no message is shuffled."""
@@ -43,3 +47,52 @@ def message_context(spark: SparkSession, source: str, as_of: date = AS_OF) -> Da
     )
     prompts = routing.with_prompt(messages, inputs.profiles())
     return prompts.select("contact_id", "account_id", "prompt")
+
+
+def _requests(
+    tables: Tables, requests: str | DataFrame | None, message: str | None, customer_id: str | None
+) -> DataFrame:
+    spark = tables.spark
+    if message is not None:
+        return literal_rows(spark, [("1", message, customer_id)], _REQUEST)
+    if requests is None:
+        return tables.deliveries("fact_contact").withColumnRenamed("contact_id", "request_id")
+    given = spark.read.parquet(requests) if isinstance(requests, str) else requests
+    return stacked([given, no_rows(spark, record(customer_id=TEXT))])
+
+
+def request_routing(
+    spark: SparkSession,
+    source: str,
+    requests: str | DataFrame | None = None,
+    message: str | None = None,
+    customer_id: str | None = None,
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Route requests, given as for ``request_grounding``, with all scores, hits and the reason."""
+    inputs = Source(spark, source, as_of)
+    given = _requests(inputs.tables, requests, message, customer_id)
+    hits = routing.keyword_hits(given, "request_id", "customer_id").distinct()
+    signals = routing.profile_signals(inputs.profiles(routing.SIGNAL_COLUMNS))
+    return routing.route(hits, signals, evidence=True)
+
+
+def request_grounding(
+    spark: SparkSession,
+    source: str,
+    requests: str | DataFrame | None = None,
+    message: str | None = None,
+    customer_id: str | None = None,
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Route care requests, and give each the bill, offer or outage that its answer must cite.
+
+    ``requests`` is a table or Parquet folder with ``request_id``, ``message`` and optionally
+    ``customer_id``. A single request can be given as ``message`` and ``customer_id`` instead.
+    Without either, every stored contact is a request. Requests are not stored and change no
+    profile.
+    """
+    inputs = Source(spark, source, as_of)
+    given = _requests(inputs.tables, requests, message, customer_id)
+    profiles = inputs.profiles(grounding.PROFILE_COLUMNS)
+    return grounding.grounded(given, inputs.tables, profiles, as_of)
