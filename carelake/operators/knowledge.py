@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.text import first_line, or_empty
 from carelake.operators.joins import lookup
 from carelake.operators.ranking import numbered
-from carelake.operators.search import search
 
 _ID_PREFIX = "doc"
 
@@ -33,13 +30,13 @@ def index_records(articles: DataFrame) -> DataFrame:
     )
 
 
-def best_records(
-    records: DataFrame, questions: DataFrame, sources: Sequence[str], limit: int
-) -> DataFrame:
-    """The index records that best answer each question, overall and within each given source."""
-    articles = records.withColumns(
-        {"doc_id": F.substring_index("id", _ID_PREFIX, -1).cast("long"), "text": F.col("content")}
-    )
-    found = search(articles, questions, sources, limit)
-    shown = lookup(found, articles.select("doc_id", "id", "title", "source"), "doc_id", "inner")
-    return shown.drop("doc_id")
+def as_articles(records: DataFrame) -> DataFrame:
+    """Index records in the form that is searched, with the number in their id as ``doc_id``."""
+    doc_id = F.substring_index("id", _ID_PREFIX, -1).cast("long")
+    return records.withColumns({"doc_id": doc_id, "text": F.col("content")})
+
+
+def with_titles(found: DataFrame, records: DataFrame) -> DataFrame:
+    """Search results with the id, title and source of their index record."""
+    shown = as_articles(records).select("doc_id", "id", "title", "source")
+    return lookup(found, shown, "doc_id", "inner").drop("doc_id")

@@ -1,110 +1,108 @@
 """Exact keyword search for a batch of questions, ranked by BM25.
 
-The ranking follows Robertson and Zaragoza, "The Probabilistic Relevance Framework" (2009).
+The ranking follows Robertson and Zaragoza, "The Probabilistic Relevance Framework" (2009). The
+index is two ordinary tables, of postings and of their frequencies.
 
-Joining questions to postings would make a row of every question and article that share a word, and
-common words are shared by nearly all. Instead Spark builds the postings, spreads the articles over
-shards of bounded size, and sends each question's terms to the shards that hold them. A task adds up
-its shard's scores in an array and passes on only the best few. As shards go by article, a common
-word or a much-copied article spreads evenly over all of them.
+Questions are taken in blocks of bounded size, whose terms are broadcast to postings that lie by
+article. So only articles that share a term are scored, a common word is no hot key, and each task
+completes its scores and passes on only the best few.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelake.functions.arrays import present
 from carelake.functions.text import first_line, tokens
 from carelake.operators.joins import lookup
 from carelake.operators.ranking import top_per_group
 from carelake.session import literal_rows, stacked
-from carelake.sources.schemas import NUMBER, TEXT, WHOLE, record
+from carelake.sources.schemas import TEXT, record
 from carelake.sources.workspace import materialize
 
 ALL_SOURCES = "all"
 ARTICLES_SHOWN = 5
 K1, B = 1.2, 0.75
-
-# About the most postings, and the most question terms, that one task holds at a time.
-ROWS_PER_TASK = 1_000_000
-_FEWEST_ROWS_PER_TASK = 200_000
+TERMS_PER_BLOCK = 500_000
 
 # Every article also gets this token, which no text yields, so the postings describe the corpus.
 _PRESENCE = ""
-_MATCH_SCHEMA = record(item_id=WHOLE, scope=TEXT, doc_id=WHOLE, score=NUMBER, rounded=NUMBER)
 
 
-def _postings(articles: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """How often each article uses each token of the vocabulary. Its title counts a second time."""
-    words = tokens(F.concat_ws("\n", first_line("text"), "text"))
-    occurrences = (
-        articles.repartition("doc_id")
-        .withColumn("words", words)
+def postings(articles: DataFrame) -> DataFrame:
+    """How often each article uses each ``token``, with its ``length``. Its title counts twice."""
+    cores = articles.sparkSession.sparkContext.defaultParallelism
+    if len(articles.inputFiles()) < cores:
+        articles = articles.repartition(cores, "doc_id")
+    return (
+        articles.withColumn("words", tokens(F.concat_ws("\n", first_line("text"), "text")))
         .withColumn("length", F.size("words"))
         .withColumn("token", F.explode(F.array_append("words", _PRESENCE)))
-    )
-    presence = literal_rows(articles.sparkSession, [(_PRESENCE,)], record(token=TEXT))
-    return (
-        lookup(occurrences, stacked([vocabulary, presence]), "token", "inner")
-        .groupBy("doc_id", "source", "length", "token")
+        .groupBy("token", "doc_id", "source", "length")
         .agg(F.count("*").alias("tf"))
     )
 
 
-def _shard_ranker(sources: Sequence[str], limit: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """The function that finds the best articles of one shard for each question and scope."""
-    scopes = {ALL_SOURCES: None, **{source: source for source in sources}}
-    result = pa.schema(
-        zip(_MATCH_SCHEMA.names, [pa.int64(), pa.string(), pa.int64(), pa.float64(), pa.float64()])
+def frequencies(held: DataFrame) -> DataFrame:
+    """For each token of some postings: in how many articles it occurs, and their mean length."""
+    return held.groupBy("token").agg(F.count("*").alias("df"), F.avg("length").alias("mean_length"))
+
+
+def _asked(questions: DataFrame) -> DataFrame:
+    return questions.select("item_id", F.explode(F.array_distinct(tokens("text"))).alias("token"))
+
+
+def vocabulary(questions: DataFrame) -> DataFrame:
+    """The tokens whose postings and frequencies are needed to answer the questions."""
+    presence = literal_rows(questions.sparkSession, [(_PRESENCE,)], record(token=TEXT))
+    return materialize(stacked([_asked(questions).select("token"), presence]).distinct())
+
+
+def _scores(held: DataFrame, terms: DataFrame, mean_length: float | None) -> DataFrame:
+    tf = F.col("tf")
+    gain = (K1 + 1) * tf / (tf + K1 * (1 - B + B * F.try_divide("length", F.lit(mean_length))))
+    spark = held.sparkSession
+    # The join makes far more rows than it reads, so its partitions must not be merged by size.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        held.select("token", "doc_id", "source", gain.alias("gain"))
+        .repartition(tasks, "doc_id")
+        .join(F.broadcast(terms), "token")
+        .groupBy("doc_id", "source", "item_id")
+        .agg(F.sum(F.col("idf") * F.col("gain")).alias("score"))
     )
 
-    def best(places: np.ndarray, rounded: np.ndarray) -> np.ndarray:
-        if len(places) > limit:
-            places = places[rounded[places] >= np.partition(rounded[places], -limit)[-limit]]
-        return places[np.argsort(-rounded[places], kind="stable")[:limit]]
-
-    def rank(postings: pa.Table, terms: pa.Table) -> pa.Table:
-        if postings.num_rows == 0 or terms.num_rows == 0:
-            return result.empty_table()
-        doc_ids, first_rows, article = np.unique(postings["doc_id"].to_numpy(), True, True)
-        origin = postings["source"].take(first_rows).to_numpy()
-        admitted = {scope: only is None or origin == only for scope, only in scopes.items()}
-
-        known = pc.unique(postings["token"])
-        codes = pc.index_in(postings["token"], known).to_numpy()
-        by_token = np.argsort(codes, kind="stable")
-        article, gain = article[by_token], postings["gain"].to_numpy()[by_token]
-        starts = np.searchsorted(codes[by_token], np.arange(len(known) + 1))
-
-        coded = terms.append_column("code", pc.index_in(terms["token"], known)).sort_by("token")
-        questions = coded.group_by("item_id", use_threads=False)
-        matches = []
-        for question in questions.aggregate([("code", "list"), ("idf", "list")]).to_pylist():
-            scores = np.zeros(len(doc_ids))
-            for code, idf in zip(question["code_list"], question["idf_list"]):
-                span = slice(starts[code], starts[code + 1])
-                scores[article[span]] += idf * gain[span]
-            rounded = scores.round(6)
-            matches += [
-                (question["item_id"], scope, doc_ids[place], scores[place], rounded[place])
-                for scope, allowed in admitted.items()
-                for place in best(np.flatnonzero((scores > 0) & allowed), rounded)
-            ]
-        return pa.Table.from_pylist([dict(zip(result.names, match)) for match in matches], result)
-
-    return rank
-
-
-def _by_task(rows: DataFrame, task: Column, tasks: int) -> GroupedData:
-    assigned = rows.withColumn("task", task).drop("shard")
-    # Both sides of the cogroup stem from the postings, so each needs columns of its own.
-    return assigned.toDF(*assigned.columns).repartition(tasks, "task").groupBy("task")
+
+def rank(
+    held: DataFrame,
+    counted: DataFrame,
+    questions: DataFrame,
+    sources: Sequence[str] = (),
+    limit: int = ARTICLES_SHOWN,
+    terms_per_block: int = TERMS_PER_BLOCK,
+) -> DataFrame:
+    """Answer questions from postings and frequencies that cover their :func:`vocabulary`."""
+    if ALL_SOURCES in sources:
+        raise ValueError(f"{ALL_SOURCES!r} names the search without a filter, and cannot be one")
+    corpus = counted.where(F.col("token") == _PRESENCE).select("df", "mean_length").first()
+    articles, mean_length = corpus or (0, None)
+    idf = F.log(1 + (articles - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    terms = lookup(_asked(questions), counted, "token", "inner")
+    terms = materialize(terms.select("item_id", "token", idf.alias("idf")))
+    blocks = max(math.ceil(terms.count() / terms_per_block), 1)
+    block_of = F.pmod(F.xxhash64("item_id"), F.lit(blocks))
+
+    own_scope = F.when(F.col("source").isin(*sources), F.col("source"))
+    scopes = F.explode(present(F.lit(ALL_SOURCES), own_scope))
+    best_first = [F.rint(F.col("score") * 1e6).desc(), "doc_id"]
+    scored = (_scores(held, terms.where(block_of == block), mean_length) for block in range(blocks))
+    matches = stacked(scored).withColumn("scope", scopes)
+    ranked = top_per_group(matches, ["item_id", "scope"], best_first, limit)
+    return ranked.select("item_id", "scope", "position", "doc_id", "score")
 
 
 def search(
@@ -112,44 +110,12 @@ def search(
     questions: DataFrame,
     sources: Sequence[str] = (),
     limit: int = ARTICLES_SHOWN,
-    rows_per_task: int = ROWS_PER_TASK,
+    terms_per_block: int = TERMS_PER_BLOCK,
 ) -> DataFrame:
     """The best articles for each question, among all articles and within each given source.
 
     Articles have a ``doc_id``, ``text`` and ``source``; questions an ``item_id`` and ``text``.
     Scores that agree to six places tie, and the lower ``doc_id`` then comes first.
     """
-    asked = questions.select("item_id", F.explode(F.array_distinct(tokens("text"))).alias("token"))
-    postings = materialize(_postings(articles, asked.select("token").distinct()))
-    lengths = F.when(F.col("token") == _PRESENCE, F.col("length"))
-    size, count, mean_length = postings.agg(F.count("*"), F.count(lengths), F.avg(lengths)).first()
-
-    cores = articles.sparkSession.sparkContext.defaultParallelism
-    shards = max(math.ceil(size / rows_per_task), min(cores, size // _FEWEST_ROWS_PER_TASK), 1)
-    tf = F.col("tf")
-    saturation = K1 * (1 - B + B * F.try_divide("length", F.lit(mean_length)))
-    sharded = postings.where(F.col("token") != _PRESENCE).select(
-        F.pmod(F.xxhash64("doc_id"), F.lit(shards)).alias("shard"),
-        "doc_id",
-        "source",
-        "token",
-        ((K1 + 1) * tf / (tf + saturation)).alias("gain"),
-    )
-
-    df = F.sum("count").over(Window.partitionBy("token"))
-    idf = F.log(1 + (count - df + 0.5) / (df + 0.5))
-    holders = sharded.groupBy("token", "shard").count().select("token", "shard", idf.alias("idf"))
-    terms = lookup(asked, holders, "token", "inner")
-
-    # A task takes one shard of the articles and one block of the questions.
-    blocks = max(math.ceil(asked.count() / rows_per_task), 1)
-    first = F.col("shard") * blocks
-    every_block = F.explode(F.sequence(first, first + blocks - 1))
-    own_block = first + F.pmod(F.xxhash64("item_id"), F.lit(blocks))
-    matches = (
-        _by_task(sharded, every_block, shards * blocks)
-        .cogroup(_by_task(terms, own_block, shards * blocks))
-        .applyInArrow(_shard_ranker(sources, limit), _MATCH_SCHEMA)
-    )
-    ranked = top_per_group(matches, ["item_id", "scope"], [F.desc("rounded"), "doc_id"], limit)
-    return ranked.select("item_id", "scope", "position", "doc_id", "score")
+    held = materialize(postings(articles).join(vocabulary(questions), "token", "left_semi"))
+    return rank(held, frequencies(held), questions, sources, limit, terms_per_block)

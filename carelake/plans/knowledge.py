@@ -11,7 +11,7 @@ from carelake.session import literal_rows
 from carelake.sources.articles import KnowledgeIndex, articles_from_folder, articles_from_table
 from carelake.sources.landing import Landing
 from carelake.sources.schemas import TEXT, WHOLE, record
-from carelake.sources.workspace import output_folder
+from carelake.sources.workspace import materialize, output_folder
 
 INDEX_FOLDER = "knowledge_index"
 
@@ -19,7 +19,8 @@ INDEX_FOLDER = "knowledge_index"
 def knowledge_index_load(spark: SparkSession, landing: str, output: str | None = None) -> DataFrame:
     """Turn help articles into index records, and upsert them into the stored index.
 
-    The articles are the folder's ``documents`` table or, without one, its Markdown files.
+    The articles are the folder's ``documents`` table or, without one, its Markdown files. The
+    postings of the whole index are stored with it, so that a lookup reads no article text.
     """
     folder = Landing(spark, landing)
     if "documents" in folder.names():
@@ -27,7 +28,9 @@ def knowledge_index_load(spark: SparkSession, landing: str, output: str | None =
     else:
         articles = articles_from_folder(spark, folder.folder)
     index = KnowledgeIndex(spark, f"{output_folder(spark, output, 'warehouse')}/{INDEX_FOLDER}")
-    index.upsert(knowledge.index_records(articles))
+    index.create().upsert(knowledge.index_records(articles))
+    postings = materialize(search.postings(knowledge.as_articles(index.read())))
+    index.store_terms(postings, search.frequencies(postings))
     return index.read()
 
 
@@ -50,6 +53,7 @@ def knowledge_lookup(
     limit: int = search.ARTICLES_SHOWN,
 ) -> DataFrame:
     """Search a warehouse's stored knowledge index; ``item_id`` numbers the questions from 0."""
-    records = KnowledgeIndex(spark, f"{warehouse}/{INDEX_FOLDER}").read()
+    index = KnowledgeIndex(spark, f"{warehouse}/{INDEX_FOLDER}")
     asked = literal_rows(spark, enumerate(questions), record(item_id=WHOLE, text=TEXT))
-    return knowledge.best_records(records, asked, sources, limit)
+    found = search.rank(*index.terms(search.vocabulary(asked)), asked, sources, limit)
+    return knowledge.with_titles(found, index.read())

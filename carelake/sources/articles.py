@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.session import literal_rows
-from carelake.sources import files
+from carelake.functions.text import file_name
+from carelake.sources import files, slots, staging
 from carelake.sources.incremental import UpsertTable
 from carelake.sources.schemas import TEXT, record
+from carelake.sources.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -18,6 +20,7 @@ INDEX_SCHEMA = record(id=TEXT, title=TEXT, content=TEXT, source=TEXT)
 
 _ENDING = ".md"
 _HIDDEN = ("_", ".")
+_POSTINGS, _FREQUENCIES = "postings", "frequencies"
 
 
 def articles_from_table(documents: DataFrame) -> DataFrame:
@@ -29,30 +32,50 @@ def articles_from_table(documents: DataFrame) -> DataFrame:
 def articles_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The UTF-8 Markdown files directly inside a folder, as ``source`` and ``content``.
 
-    Spark's readers skip empty files, so the names come from a listing of the folder. They also
-    hide names like ``_index.md``; those few files are opened directly.
+    Spark's readers skip empty files and hide names like ``_index.md``. Those exceptions are copied
+    one by one into a scratch file, which Spark reads beside the rest.
     """
-    listed = [
-        (name, files.read_text(spark, f"{folder}/{name}") if name.startswith(_HIDDEN) else None)
-        for name in files.list_names(spark, folder)
-        if name.endswith(_ENDING)
-    ]
+
+    def skipped() -> Iterator[dict]:
+        for name, size in files.entries(spark, folder):
+            if name.endswith(_ENDING) and (size == 0 or name.startswith(_HIDDEN)):
+                yield {"source": name, "content": files.read_text(spark, f"{folder}/{name}")}
+
+    scratch = new_folder(spark, "scratch/articles")
+    files.write_json_lines(spark, scratch, skipped())
+    files.remove_at_exit(spark, scratch)
     texts = spark.read.text(folder, wholetext=True, pathGlobFilter=f"*{_ENDING}")
-    # File names are reported as parts of a URI, in which a plus sign stands for itself.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return (
-        literal_rows(spark, listed, record(source=TEXT, opened=TEXT))
-        .join(texts.select(name.alias("source"), "value"), "source", "left")
-        .select("source", F.coalesce("value", "opened").alias("content"))
-    )
+    texts = texts.select(file_name().alias("source"), F.col("value").alias("content"))
+    return texts.union(spark.read.json(scratch, texts.schema))
 
 
 class KnowledgeIndex:
-    """The stored index records. An index that does not exist yet reads as empty."""
+    """The stored index records, and the tables by which they are searched."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
         self._table = UpsertTable(spark, path, INDEX_SCHEMA, key=["id"])
 
+    def create(self) -> KnowledgeIndex:
+        """Declare the index with its fields, or check that an existing one has the same."""
+        self._table.create()
+        return self
+
+    def store_terms(self, postings: DataFrame, frequencies: DataFrame) -> None:
+        """Replace the postings and their frequencies together."""
+        with staging.replacement(self._spark, self._path) as staged:
+            ordered = slots.in_slot_order(postings, "token", "doc_id")
+            files.table_writer(ordered).parquet(f"{staged}/{_POSTINGS}")
+            ordered = slots.in_slot_order(frequencies, "token")
+            files.table_writer(ordered).parquet(f"{staged}/{_FREQUENCIES}")
+
+    def terms(self, tokens: DataFrame) -> list[DataFrame]:
+        """The stored postings and the stored frequencies of some tokens."""
+        if not files.exists(self._spark, f"{self._path}/{_POSTINGS}"):
+            raise LookupError(f"{self._path} cannot be searched; run knowledge_index_load first")
+        paths = (f"{self._path}/{name}" for name in (_POSTINGS, _FREQUENCIES))
+        return [slots.fetch(self._spark.read.parquet(path), tokens, "token") for path in paths]
+
     def upsert(self, records: DataFrame) -> int:
         """Replace the records with equal ids, add the others, and return how many were stored."""
         batch = self._table.next_batch()

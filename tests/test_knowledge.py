@@ -1,9 +1,14 @@
 """The knowledge index and keyword search."""
 
+import math
+
+import pytest
+
 from carelake.operators.search import search
 from carelake.plans.knowledge import knowledge_index_load, knowledge_lookup
+from carelake.sources.incremental import read_table
 from carelake.sources.landing import Landing
-from tests.helpers import assert_same_rows, by_key, records, specified
+from tests.helpers import assert_same_rows, by_key, physical_plan, records, specified
 
 
 def test_a_folder_of_markdown_files_is_indexed(spark, tmp_path, output):
@@ -42,11 +47,13 @@ def test_the_stored_index_can_be_searched(spark, landing, output):
         ("all", 1, "Routers"),
         ("all", 2, "Bills"),
     ]
+    assert "regexp_extract_all" not in physical_plan(found)
+    assert read_table(spark, f"{output}/knowledge_index").count() == 3
 
 
-def test_many_small_shards_and_question_blocks_rank_like_brute_force(spark, awkward):
+def test_many_small_question_blocks_rank_like_brute_force(spark, awkward):
     folder = Landing(spark, awkward)
-    found = search(folder.read("documents"), folder.read("benchmark"), ["src3"], rows_per_task=30)
+    found = search(folder.read("documents"), folder.read("benchmark"), ["src3"], terms_per_block=8)
     assert_same_rows(records(found), specified("knowledge_search", awkward))
 
 
@@ -55,3 +62,16 @@ def test_the_end_of_a_long_article_is_searched_and_copies_tie_by_id(spark):
     articles = spark.createDataFrame(texts, "doc_id long, text string, source string")
     found = search(articles, spark.createDataFrame([(1, "Needle?")], ["item_id", "text"]), limit=3)
     assert by_key(found, "position", "doc_id") == {1: 1, 2: 2, 3: 3}
+
+
+def test_a_score_worked_out_by_hand_and_a_source_named_all(spark):
+    # With its title, the first article is "wifi wifi slow wifi". The mean length is 2.
+    texts = [(1, "WiFi\nslow wifi", "all"), (2, "bill", "x"), (3, None, None)]
+    articles = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    questions = spark.createDataFrame([(1, "wifi, wifi?"), (2, "Bill")], ["item_id", "text"])
+    idf = math.log(1 + 2.5 / 1.5)
+    assert by_key(search(articles, questions), "doc_id", "score") == pytest.approx(
+        {1: idf * 2.2 * 3 / (3 + 1.2 * 1.75), 2: idf * 2.2 * 2 / (2 + 1.2)}
+    )
+    with pytest.raises(ValueError, match="without a filter"):
+        search(articles, questions, ["all"])
