@@ -14,6 +14,7 @@ from carelake.operators import rollups, routing
 from carelake.operators.glossary import is_unpaid
 from carelake.plans.inputs import AS_OF, Source
 from carelake.session import no_rows, stacked
+from carelake.sources import slots
 from carelake.sources.curation import with_types
 from carelake.sources.workspace import materialize
 from carelake.streaming.runner import CATCH_UP, Pace, Stream, cached
@@ -79,21 +80,26 @@ def profile_refresh(
     """Keep the billing columns of a stored profile current as invoices stream in.
 
     The first start stores the accounts of ``source`` (by default the landing folder) without any
-    invoices. After that, a batch writes only the accounts that it has invoices for.
+    invoices. After that, a batch reads and writes only the accounts that it has invoices for.
+    Reports on the warehouse ``output`` show these columns in place of those of an older profile.
     """
     stream = Stream(spark, "profile_refresh", landing, output, pace)
     status = _running_billing_status(with_types(stream.read("fact_invoice"), "fact_invoice"))
-    ids = ("account_id", "customer_id")
-    accounts = Source(spark, source or landing).profiles(ids)
-    blank = accounts.join(no_rows(spark, status.schema), "account_id", "left")
+    ids = Source(spark, source or landing).profiles(("account_id", "customer_id"))
+    slotted = slots.in_slot_order(ids, "account_id")
+    accounts = stream.append_table("accounts", slotted.schema)
+    if not accounts.batches():
+        accounts.append(slotted, 0)
+    known = accounts.read()
+    blank = known.select(*ids.columns).join(no_rows(spark, status.schema), "account_id", "left")
     table = stream.upsert_table("billing_profile", blank.schema, key=["account_id"])
     if table.next_batch() == 0:
         table.upsert(rollups.with_defaults(blank), 0)
 
     def store(batch: DataFrame, number: int) -> None:
         with cached(batch) as changed:
-            known = table.changes_of(0).select(*ids).join(changed, "account_id")
-            table.upsert(rollups.with_defaults(known), number + 1)
+            owned = slots.fetch(known, changed, "account_id").join(changed, "account_id")
+            table.upsert(rollups.with_defaults(owned), number + 1)
 
     stream.run(status, store, mode="update")
     return table.read()

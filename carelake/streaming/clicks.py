@@ -2,23 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.functions.conditional import any_of
+from carelake.functions.temporal import DAY_SECONDS, time_slot
 from carelake.operators import sessions
 from carelake.session import stacked
 from carelake.sources.incremental import REMOVED
 from carelake.streaming.runner import CATCH_UP, Pace, Stream, cached
 
 _START = "session_start"
-# Stored beside each summary, so that later views can be merged with it. The end is repeated as a
-# number, because a scan cannot skip by timestamps in Spark's default encoding.
-_EDGES, _END = ("first_view", "last_view"), "end_seconds"
+# Stored beside each summary, so that later views can be merged with it. Start and end are repeated
+# as numbers, because a scan cannot skip by timestamps in Spark's default encoding.
+_EDGES, _FROM, _UNTIL = ("first_view", "last_view"), "start_seconds", "end_seconds"
+_SCANNED_RANGES = 64
 
 
-def _as_stored(spans: DataFrame, *keep: str) -> DataFrame:
-    summaries = sessions.as_sessions(spans, *_EDGES, *keep)
-    return summaries.withColumn(_END, F.unix_seconds("session_end"))
+def _with_seconds(summaries: DataFrame) -> DataFrame:
+    return summaries.withColumns(
+        {_FROM: F.unix_seconds(_START), _UNTIL: F.unix_seconds("session_end")}
+    )
+
+
+def _near(stored: DataFrame, spans: DataFrame, gap_seconds: int) -> DataFrame:
+    """The stored sessions within the gap of a day on which their own user has new views."""
+
+    def touches(first: Column | int, last: Column | int) -> Column:
+        return (F.col(_UNTIL) >= first - gap_seconds) & (F.col(_FROM) <= last + gap_seconds)
+
+    def extents(*by: Column) -> DataFrame:
+        return spans.groupBy(*by, time_slot("first_view.ts", DAY_SECONDS).alias("day")).agg(
+            F.min(F.unix_seconds("first_view.ts")).alias("first"),
+            F.max(F.unix_seconds("last_view.ts")).alias("last"),
+        )
+
+    days = sorted(extents().collect())
+    # The scan is told a bounded number of time ranges, which together cover all those days.
+    size = len(days) // _SCANNED_RANGES + 1
+    ranges = (days[start : start + size] for start in range(0, len(days), size))
+    in_range = any_of(touches(some[0].first, max(day.last for day in some)) for some in ranges)
+    own = (F.col("user_id") == F.col("viewer")) & touches(F.col("first"), F.col("last"))
+    return stored.where(in_range).join(extents(F.col("user_id").alias("viewer")), own, "left_semi")
 
 
 def _changed_sessions(stored: DataFrame, spans: DataFrame, gap_seconds: int) -> DataFrame:
@@ -29,9 +54,9 @@ def _changed_sessions(stored: DataFrame, spans: DataFrame, gap_seconds: int) ->
         F.collect_list(_START).alias("former_starts"),
         F.bool_or(F.col(_START).isNull()).alias("changed"),
     )
-    changed = _as_stored(merged.where(F.col("changed")), "former_starts")
+    changed = sessions.as_sessions(merged.where(F.col("changed")), *_EDGES, "former_starts")
     starts = changed.withColumn(_START, F.explode(F.array_union("former_starts", F.array(_START))))
-    return starts.withColumn(REMOVED, F.col(_START) != F.col("first_view.ts"))
+    return _with_seconds(starts).withColumn(REMOVED, F.col(_START) != F.col("first_view.ts"))
 
 
 def click_sessions(
@@ -44,21 +69,18 @@ def click_sessions(
     """Summarize page views into stored web sessions that end after 30 minutes of silence.
 
     Spark's own session windows would hold back each user's last session and drop late views. Here
-    a batch is merged with the stored sessions of its users instead, going back only as far as its
-    earliest view. A late view can so extend a session or join two, and the sessions that it
-    swallows are removed.
+    each user's new views are merged with that user's stored sessions of the same days instead. A
+    late view can so extend a session or join two, and the sessions that it swallows are removed.
     """
     stream = Stream(spark, "click_sessions", landing, output, pace)
     views = sessions.distinct_views(stream.read("events"))
-    schema = _as_stored(sessions.view_spans(views)).schema
-    table = stream.upsert_table("sessions", schema, key=["user_id", _START])
+    schema = _with_seconds(sessions.as_sessions(sessions.view_spans(views), *_EDGES)).schema
+    table = stream.upsert_table("sessions", schema, key=["user_id", _START], cluster_by=[_FROM])
 
     def store(batch: DataFrame, number: int) -> None:
         with cached(sessions.view_spans(batch, gap_seconds)) as spans:
-            earliest = spans.agg(F.min(F.unix_seconds("first_view.ts"))).first()[0]
-            in_reach = F.col(_END) >= F.lit(earliest).cast("long") - gap_seconds
-            stored = table.read(number, spans.select("user_id").distinct(), reaching=in_reach)
+            stored = table.read(number, narrowed=lambda rows: _near(rows, spans, gap_seconds))
             table.upsert(_changed_sessions(stored, spans, gap_seconds), number)
 
     stream.run(views, store)
-    return table.read().drop(*_EDGES, _END)
+    return table.read().drop(*_EDGES, _FROM, _UNTIL)

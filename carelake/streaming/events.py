@@ -2,26 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DecimalType
 
 from carelake.functions.temporal import utc_day
 from carelake.operators.engagement import seconds_lasted
 from carelake.session import concurrently, stacked
-from carelake.sources.event_feeds import FEEDS, LINE_KEY, OUTAGE_EVENTS
+from carelake.sources.event_feeds import FEEDS, LINE_KEY, OUTAGE_EVENTS, Feed
 from carelake.sources.incremental import REMOVED
-from carelake.sources.schemas import DATE, TEXT, WHOLE, record
+from carelake.sources.schemas import DATE, NUMBER, TEXT, WHOLE, record
 from carelake.streaming.runner import CATCH_UP, Pace, Stream, cached
 
 REJECTED = "rejected_lines"
 
-# Durations are kept as decimals, so that taking one back leaves no rounding error behind. One
-# that does not fit, with over 26 digits before the point, counts as unreadable.
+# Durations are kept as decimals, so that taking one back leaves no rounding error behind. The
+# ``rest`` is what a decimal cannot hold of a duration, which is almost always nothing.
 _SECONDS = DecimalType(38, 12)
 _TREND_KEY = ("feed", "customer_id", "day")
-_TREND_SCHEMA = record(feed=TEXT, customer_id=TEXT, day=DATE, records=WHOLE, seconds=_SECONDS)
-_RECORD_KEY = ("feed", "record_id")
+_TREND_SCHEMA = record(
+    feed=TEXT, customer_id=TEXT, day=DATE, records=WHOLE, seconds=_SECONDS, rest=NUMBER
+)
+_LAST_LINE = record(file_name=TEXT, line_no=WHOLE, raw_line=TEXT)
+_REVISION = record(feed=TEXT, raw_line=TEXT, former_line=TEXT)
 
 
 def _sorted_out(lines: DataFrame) -> dict[str, DataFrame]:
@@ -96,47 +104,56 @@ def outage_upsert(
     return table.read()
 
 
-def _contributions(lines: DataFrame) -> DataFrame:
-    """For each record in the lines: what its last line among them adds to the trend."""
-    return stacked(
-        feed.current(lines, *LINE_KEY).select(
-            F.lit(name).alias("feed"),
-            F.col(feed.key).alias("record_id"),
-            F.struct(
-                F.struct(*LINE_KEY).alias("line"),
-                "customer_id",
-                utc_day(feed.time_column).alias("day"),
-                F.coalesce(seconds_lasted(feed).try_cast(_SECONDS), F.lit(0)).alias("seconds"),
-            ).alias("state"),
-        )
-        for name, feed in FEEDS.items()
-    )
-
+def _revisions(lines: DataFrame) -> DataFrame:
+    """Per batch, the line that becomes the last of each record, and the one that was so before.
 
-def _superseding(arrived: DataFrame, known: DataFrame) -> DataFrame:
-    """The arrived records that are new or newer, each with the ``former`` state it replaces."""
-    former = known.select(*_RECORD_KEY, F.col("state").alias("former"))
-    newer = F.col("former").isNull() | (F.col("state.line") > F.col("former.line"))
-    return arrived.join(former, list(_RECORD_KEY), "left").where(newer)
+    Spark's keyed state holds each record's last line. No built-in aggregate tells what it has
+    replaced, so this one comparison is made in Python; the lines are parsed afterwards.
+    """
+    columns = pd.Index(_REVISION.names)
 
+    def revise(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+        file_name, line_no, raw_line = max(
+            max(zip(part["file_name"].values, part["line_no"].values, part["raw_line"].values))
+            for part in parts
+        )
+        former = state.getOption
+        if former is None or (file_name, line_no) > former[:2]:
+            state.update((file_name, int(line_no), raw_line))
+            revision = np.array([[key[0], raw_line, former and former[2]]], object)
+            yield pd.DataFrame(revision, columns=columns, dtype=object)
+
+    accepted = stacked(
+        feed.accepted(lines).withColumnRenamed(feed.key, "record_id") for feed in FEEDS.values()
+    )
+    return accepted.groupBy("feed", "record_id").applyInPandasWithState(
+        revise, _REVISION, _LAST_LINE, "append", GroupStateTimeout.NoTimeout
+    )
 
-def _trend_changes(replaced: DataFrame) -> DataFrame:
-    """Per customer and day: the new ``state`` of records, less their ``former`` one."""
 
-    def entry(state: Column, added: bool) -> Column:
-        return F.struct(
-            state.customer_id.alias("customer_id"),
-            state.day.alias("day"),
-            F.lit(1 if added else -1).alias("records"),
-            (state.seconds if added else -state.seconds).alias("seconds"),
+def _trend_changes(revisions: DataFrame) -> DataFrame:
+    """Per customer and day: what the new lines add, less what the former ones had added."""
+    both = F.create_map(F.lit(1), "raw_line", F.lit(-1), "former_line")
+    signed = revisions.select("feed", F.explode(both).alias("records", "raw_line")).dropna()
+
+    def entries(feed: Feed) -> DataFrame:
+        lines = feed.lines(signed).withColumn(feed.key, F.lit(None))
+        seconds = F.zeroifnull(seconds_lasted(feed)) * F.col("records")
+        exact = F.coalesce(seconds.try_cast(_SECONDS), F.lit(0))
+        return feed.typed(lines, "feed", "records").select(
+            "feed",
+            "customer_id",
+            utc_day(feed.time_column).alias("day"),
+            "records",
+            exact.alias("seconds"),
+            (seconds - exact.cast("double")).alias("rest"),
         )
 
-    entries = F.array(entry(F.col("state"), added=True), entry(F.col("former"), added=False))
-    return _added_up(replaced.select("feed", F.inline(entries)).dropna(subset=_TREND_KEY))
+    return _added_up(stacked(map(entries, FEEDS.values())).dropna(subset=_TREND_KEY))
 
 
 def _added_up(entries: DataFrame) -> DataFrame:
-    totals = (F.sum(name).alias(name) for name in ("records", "seconds"))
+    totals = (F.sum(name).alias(name) for name in ("records", "seconds", "rest"))
     return entries.groupBy(*_TREND_KEY).agg(*totals)
 
 
@@ -145,24 +162,22 @@ def customer_event_trend(
 ) -> DataFrame:
     """Keep each customer's daily count and duration of outage events and web sessions.
 
-    A newer line may move a record to another day or customer. So each record's contribution is
-    stored too: a batch takes back those it replaces, and rewrites only the days that it changes.
+    A newer line may move a record to another day or customer. So a batch takes back what the
+    replaced lines had added, and reads and rewrites only the days that it changes.
     """
     stream = Stream(spark, "customer_event_trend", landing, output, pace)
-    lines = stream.read("event_lines")
-    record_schema = _contributions(lines).withColumn("former", F.col("state")).schema
-    records = stream.upsert_table("records", record_schema, _RECORD_KEY)
-    trend = stream.upsert_table("trend", _TREND_SCHEMA, _TREND_KEY)
+    trend = stream.upsert_table("trend", _TREND_SCHEMA, _TREND_KEY, cluster_by=["day"])
 
     def store(batch: DataFrame, number: int) -> None:
-        with cached(_contributions(batch)) as arrived:
-            known = records.read(before=number, matching=arrived.select(*_RECORD_KEY))
-            records.upsert(_superseding(arrived, known), number)
-        changes = _trend_changes(records.changes_of(number))
-        so_far = trend.read(before=number, matching=changes.select(*_TREND_KEY))
-        days = _added_up(stacked([so_far, changes]))
-        trend.upsert(days.withColumn(REMOVED, F.col("records") == 0), number)
-
-    stream.run(lines, store)
-    total_seconds = F.col("seconds").cast("double").alias("total_seconds")
+        with cached(batch) as revisions, cached(_trend_changes(revisions)) as changes:
+
+            def on_changed_days(stored: DataFrame) -> DataFrame:
+                return stored.where(F.col("day").isin(changes.agg(F.collect_set("day")).first()[0]))
+
+            so_far = trend.read(number, changes.select(*_TREND_KEY), on_changed_days)
+            days = _added_up(stacked([so_far, changes]))
+            trend.upsert(days.withColumn(REMOVED, F.col("records") == 0), number)
+
+    stream.run(_revisions(stream.read("event_lines")), store)
+    total_seconds = (F.col("seconds").cast("double") + F.col("rest")).alias("total_seconds")
     return trend.read().select(*_TREND_KEY, "records", total_seconds)

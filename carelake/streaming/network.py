@@ -11,13 +11,13 @@ from carelake.functions.conditional import is_true
 from carelake.functions.numeric import hundredths
 from carelake.operators import outages, service
 from carelake.operators.churn_rules import DEGRADED_BELOW_UPTIME
-from carelake.operators.joins import lookup
 from carelake.plans.inputs import AS_OF, Source
 from carelake.session import stacked
+from carelake.sources import slots
 from carelake.sources.curation import with_types
 from carelake.sources.schemas import DATE, FLAG, NUMBER, TEXT, WHOLE, record
 from carelake.sources.workspace import materialize
-from carelake.streaming.runner import CATCH_UP, Pace, Stream
+from carelake.streaming.runner import CATCH_UP, Pace, Stream, cached
 
 _AREA_DAY = ("geo_id", "reading_date")
 _TALLIES = ("readings", "unhealthy_readings", "uptime_values", "uptime_hundredths")
@@ -40,27 +40,30 @@ def outage_impacts(
 ) -> DataFrame:
     """Turn each arriving area outage into an event for every customer and service in the area.
 
-    Customers are those of ``source`` (by default the landing folder) when the stream starts.
+    Customers are those of ``source`` (by default the landing folder) when the stream starts. A
+    batch reads only those who live in its areas.
     """
     stream = Stream(spark, "outage_impacts", landing, output, pace)
-    services = materialize(outages.services_by_area(Source(spark, source or landing).tables))
+    services = outages.services_by_area(Source(spark, source or landing).tables)
+    services = materialize(slots.in_slot_order(services, "geo_id", "customer_id"))
     arriving = with_types(stream.read("fact_outage"), "fact_outage").dropDuplicates(["outage_id"])
-    impacts = outages.outage_impacts(arriving, services, as_of)
-    table = stream.append_table("impacts", impacts.schema)
-    stream.run(impacts, table.append)
+    table = stream.append_table("impacts", outages.outage_impacts(arriving, services, as_of).schema)
+
+    def store(batch: DataFrame, number: int) -> None:
+        with cached(batch) as begun:
+            affected = slots.fetch(services, begun, "geo_id")
+            table.append(outages.outage_impacts(begun, affected, as_of), number)
+
+    stream.run(arriving, store)
     return table.read()
 
 
-def _tally(readings: DataFrame, areas: DataFrame) -> DataFrame:
-    return (
-        lookup(readings, areas, "account_id", "inner")
-        .groupBy(*_AREA_DAY)
-        .agg(
-            F.count("*").alias("readings"),
-            F.count_if(~service.is_healthy()).alias("unhealthy_readings"),
-            F.count("uptime_pct").alias("uptime_values"),
-            F.sum(hundredths("uptime_pct")).alias("uptime_hundredths"),
-        )
+def _account_days(readings: DataFrame) -> DataFrame:
+    return readings.groupBy("account_id", "reading_date").agg(
+        F.count("*").alias("readings"),
+        F.count_if(~service.is_healthy()).alias("unhealthy_readings"),
+        F.count("uptime_pct").alias("uptime_values"),
+        F.sum(hundredths("uptime_pct")).alias("uptime_hundredths"),
     )
 
 
@@ -80,24 +83,22 @@ def area_health(
 ) -> DataFrame:
     """Keep the daily health of every area up to date as line readings stream in.
 
-    Readings have no key and are by far the largest feed, too large to remember in Spark's state.
-    Those counted so far are kept in a table partitioned by day instead. A copy always has the day
-    of its original, so a batch is checked against only the days that it contains.
+    Spark's keyed state, which is on disk, recognizes a repeated reading however late it comes. A
+    batch is summed per account and day, placed in its areas, and added to just those areas' days.
     """
     stream = Stream(spark, "area_health", landing, output, pace)
-    areas = materialize(service.account_areas(Source(spark, source or landing).tables))
+    areas = service.account_areas(Source(spark, source or landing).tables)
+    areas = materialize(slots.in_slot_order(areas, "account_id"))
     typed = with_types(stream.read("fact_daily_reading"), "fact_daily_reading")
-    readings = typed.where(F.col("reading_date").isNotNull())
-    counted = stream.append_table("readings", readings.schema, ["reading_date"])
-    area_days = stream.upsert_table("area_days", _AREA_DAY_SCHEMA, _AREA_DAY)
+    readings = typed.where(F.col("reading_date").isNotNull()).dropDuplicates()
+    area_days = stream.upsert_table("area_days", _AREA_DAY_SCHEMA, _AREA_DAY, ["reading_date"])
 
     def store(batch: DataFrame, number: int) -> None:
-        days = batch.agg(F.collect_set("reading_date")).first()[0]
-        earlier = counted.read(before=number).where(F.col("reading_date").isin(days))
-        counted.append(batch.subtract(earlier), number)
-        added = _tally(counted.read_batches([number]), areas)
-        so_far = area_days.read(before=number, matching=added.select(*_AREA_DAY))
-        area_days.upsert(_judged(stacked([so_far, added])), number)
+        with cached(_account_days(batch)) as tallies:
+            homes = slots.fetch(areas, tallies, "account_id")
+            with cached(_judged(tallies.join(homes, "account_id"))) as added:
+                so_far = area_days.read(before=number, matching=added.select(*_AREA_DAY))
+                area_days.upsert(_judged(stacked([so_far, added])), number)
 
     stream.run(readings, store)
     return area_days.read().drop("uptime_values", "uptime_hundredths")

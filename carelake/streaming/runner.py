@@ -69,9 +69,12 @@ class Stream:
         """One of the job's tables to which batches add rows, created if it is absent."""
         return AppendTable(self.spark, f"{self.folder}/{name}", schema, partition_by).create()
 
-    def upsert_table(self, name: str, schema: StructType, key: Sequence[str]) -> UpsertTable:
+    def upsert_table(
+        self, name: str, schema: StructType, key: Sequence[str], cluster_by: Sequence[str] = ()
+    ) -> UpsertTable:
         """One of the job's tables with one row per key, created if it is absent."""
-        return UpsertTable(self.spark, f"{self.folder}/{name}", schema, key).create()
+        path = f"{self.folder}/{name}"
+        return UpsertTable(self.spark, path, schema, key, cluster_by=cluster_by).create()
 
     def run(
         self, rows: DataFrame, store: Callable[[DataFrame, int], None], mode: str = "append"

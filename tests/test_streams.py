@@ -12,10 +12,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from carelake.jobs import jobs
+from carelake.sources import slots
 from carelake.sources.incremental import AppendTable, UpsertTable, read_table
 from carelake.sources.schemas import LANDED_SCHEMAS, TEXT, WHOLE, record
+from carelake.sources.workspace import materialize
 from carelake.streaming.runner import Pace, Stream
-from tests.helpers import assert_same_rows, by_key, records, specified, write_table
+from tests.helpers import assert_same_rows, by_key, physical_plan, records, specified, write_table
 
 STREAMED_TABLES = {
     "stream_event_ingest": "event_lines",
@@ -144,7 +146,7 @@ def test_each_message_is_queued_once_with_its_reason(spark, awkward, output):
 def test_upserts_survive_snapshots_and_replays(spark, output):
     table = UpsertTable(spark, output, record(key=TEXT, value=WHOLE), ["key"], snapshot_every=3)
     dice, expected = random.Random(5), {}
-    for batch in range(7):
+    for batch in range(10):
         assert by_key(table.read(), "key", "value") == expected
         earlier = dict(expected)
         changes = [(key, dice.choice([batch, None]), dice.random() < 0.3) for key in "abcdef"]
@@ -157,11 +159,61 @@ def test_upserts_survive_snapshots_and_replays(spark, output):
             if removed:
                 del expected[key]
         assert by_key(table.read(before=batch), "key", "value") == earlier
-    assert sorted(os.listdir(f"{output}/snapshots")) == ["batch=2", "batch=5"]
+    assert sorted(os.listdir(f"{output}/snapshots")) == ["batch=5", "batch=8"]
+    assert AppendTable(spark, f"{output}/changes", table.schema).batches() == [6, 7, 8, 9]
     matching = table.read(matching=spark.createDataFrame([("b",), ("e",)], ["key"]))
     assert by_key(matching, "key", "value") == {k: v for k, v in expected.items() if k in "be"}
 
 
+def test_batches_of_an_earlier_run_are_never_retired(spark, output):
+    AppendTable(spark, output, record(id=WHOLE)).append(spark.range(1), 0)
+    table = AppendTable(spark, output, record(id=WHOLE))
+    table.append(spark.range(1), 1)
+    table.retire(before=2)
+    assert table.batches() == [0]
+
+
+def test_the_served_profile_shows_invoices_that_streamed_in_since(spark, landing, output):
+    owners = {
+        "dim_customer": [{"customer_id": "C1"}, {"customer_id": "C2"}],
+        "dim_account": [{"account_id": f"A{n}", "customer_id": f"C{n}"} for n in (1, 2)],
+    }
+    bill = {"invoice_id": "I", "account_id": "A1", "amount": 50, "paid": False}
+    bill["is_first_bill"] = True
+
+    def balances():
+        found = jobs()["profile_lookup"](spark, output, customer_ids=["C1", "C2"])
+        return by_key(found, "account_id", "open_balance")
+
+    jobs()["customer_360"](spark, landing(**owners), output)
+    assert balances() == {"A1": 0, "A2": 0}
+    jobs()["stream_profile_refresh"](spark, landing(**owners, fact_invoice=[bill]), output)
+    assert balances() == {"A1": 50, "A2": 0}
+    assert list(by_key(jobs()["unpaid_first_bills"](spark, output), "account_id")) == ["A1"]
+    both = [bill, bill | {"invoice_id": "J"}]
+    jobs()["customer_360"](spark, landing(**owners, fact_invoice=both), output)
+    assert balances() == {"A1": 100, "A2": 0}
+
+
+def test_fetching_a_few_keys_filters_the_scan(spark):
+    stored = materialize(slots.in_slot_order(spark.range(10_000), "id"))
+    found = slots.fetch(stored, spark.range(9_998, 10_001), "id")
+    assert sorted(by_key(found, "id")) == [9_998, 9_999]
+    assert "PushedFilters: [In(key_slot" in physical_plan(found)
+    assert slots.fetch(stored, spark.range(0), "id").count() == 0
+
+
+def test_the_streamed_trend_keeps_extreme_durations(spark, landing):
+    durations = {"C1": "1" + "0" * 30, "C2": "0.0000000000001"}
+    lines = [
+        {"file_name": key, "line_no": 2, "feed": "web_sessions"}
+        | {"raw_line": f"S{key},{key},2026-06-01 10:00,,{seconds}" + "," * 9}
+        for key, seconds in durations.items()
+    ]
+    trend = jobs()["stream_customer_event_trend"](spark, landing(event_lines=lines))
+    assert by_key(trend, "customer_id", "total_seconds") == {"C1": 1e30, "C2": 1e-13}
+
+
 def test_a_batch_that_was_cut_short_is_not_read(spark, output):
     table = AppendTable(spark, output, LANDED_SCHEMAS["benchmark"])
     write_table(f"{output}/batch=0/part-0.parquet", "benchmark", [{"item_id": 1}])
