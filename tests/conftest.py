@@ -4,10 +4,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from carelake.session import apply_defaults, session_builder
 from tests.awkward import awkward_tables
-from tests.helpers import write_landing
+from tests.helpers import physical_plan, write_landing
 
 
 @pytest.fixture(scope="session")
@@ -54,3 +55,16 @@ def landing(tmp_path):
 def output(tmp_path):
     """An unused folder for a job to write to."""
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plans of all that gets written during the test, published or scratch."""
+    plans, create = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        plans.append(physical_plan(rows))
+        create(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans

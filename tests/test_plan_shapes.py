@@ -5,7 +5,9 @@ import re
 import pytest
 
 from carelake.jobs import jobs
-from carelake.plans import billing, messages, profiles, reporting, scoring
+from carelake.plans import billing, messages, profiles, reporting, scoring, service
+from carelake.sources.curation import curate
+from carelake.sources.landing import Landing
 from tests.helpers import physical_plan, records, settings, write_landing
 from tests.test_sql_specs import SPECIFIED
 
@@ -83,3 +85,24 @@ def test_measures_and_scores_share_one_pass_over_the_readings(spark, awkward):
 def test_messages_are_not_shuffled_for_routing(spark, empty):
     plan = physical_plan(messages.message_routing(spark, empty))
     assert not re.search(r"(Exchange|Aggregate).*\bmessage#", plan)
+
+
+def test_the_published_profile_reads_subscriptions_once(spark, awkward, written_plans):
+    profiles.customer_360(spark, awkward)
+    (plan,) = written_plans
+    assert plan.count("/fact_subscription.parquet") == 1
+
+
+def test_the_account_view_derives_the_scorecard_once(spark, awkward):
+    assert len(scans_of("fact_feedback", profiles.account_detail(spark, awkward))) == 1
+
+
+@pytest.mark.parametrize("name", ["fact_invoice", "fact_daily_reading", "fact_contact"])
+def test_one_shuffle_drops_copies_and_clusters_a_gold_table(spark, awkward, name):
+    curated = curate(Landing(spark, awkward).read(name), name, clustered=True)
+    assert physical_plan(curated).count("Exchange") == 1
+
+
+def test_readings_are_summed_per_account_before_they_meet_an_area(spark, awkward):
+    plan = physical_plan(service.outage_aftermath(spark, awkward))
+    assert re.search(r"keys=\[account_id#\d+, day#\d+\], functions=\[partial_sum\(uptime", plan)

@@ -1,23 +1,27 @@
 """Every job that SQL can restate gives the same rows as its specification in DuckDB."""
 
 import inspect
+import re
 
 import pytest
 
 from carelake import sql_specs
 from carelake.jobs import jobs
-from tests.helpers import assert_same_rows, records, specified, sql_rows
+from tests.helpers import assert_same_rows, physical_plan, records, specified, sql_rows
 
 SPECIFIED = [name for name in jobs() if name in sql_specs.names()]
 
 
 @pytest.mark.parametrize("data", ["awkward", "sample"])
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_job_matches_its_specification(spark, request, name, data):
+def test_job_matches_its_specification_with_sound_plans(spark, request, written_plans, name, data):
     folder = request.getfixturevalue(data)
     expected = specified(name, folder)
     assert expected, "the input should give the job something to return"
-    assert_same_rows(records(jobs()[name](spark, folder)), expected)
+    result = jobs()[name](spark, folder)
+    for plan in (*written_plans, physical_plan(result)):
+        assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan)
+    assert_same_rows(records(result), expected)
 
 
 @pytest.mark.parametrize(
