@@ -14,6 +14,7 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.functions.text import or_empty
 from carelake.llm import (
     chat_format,
     decontamination,
@@ -73,7 +74,7 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses in repeated 20-word windows, and a digest of the rest."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    kept_words = F.trim(F.regexp_replace("text", r"[ \t-\r]{2,}|[\t-\r]", " "))
+    kept_words = F.trim(F.regexp_replace(or_empty("text"), r"[ \t-\r]{2,}|[\t-\r]", " "))
     return substring_dedup.remove_repeats(docs).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )
