@@ -28,7 +28,7 @@ def in_slot_order(rows: DataFrame, key: str, *spread_by: str) -> DataFrame:
 def fetch(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The stored rows whose key is among the wanted ones, which are read twice."""
     touched = wanted.agg(F.collect_set(_slot_of(key))).first()[0]
-    # As one piece of SQL, thousands of numbers take one call to the JVM instead of one each.
-    in_reach = F.expr(f"{_SLOT} IN ({', '.join(map(str, touched or [-1]))})")
-    narrowed = stored if len(touched) == SLOTS else stored.where(in_reach)
-    return narrowed.drop(_SLOT).join(wanted.select(key).distinct(), key, "left_semi")
+    if len(touched) < SLOTS / 2:
+        # As one piece of SQL, thousands of numbers take one call to the JVM instead of one each.
+        stored = stored.where(f"{_SLOT} IN ({', '.join(map(str, touched or [-1]))})")
+    return stored.drop(_SLOT).join(wanted.select(key).distinct(), key, "left_semi")
