@@ -8,10 +8,33 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from carelake.llm import arrays
+
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 _REMEMBERED_STEPS = 12
-_SMALLEST_STEP = 1e-10
+_MOST_HALVINGS = 30
+
+
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    """BLAS would start threads for long vectors, which crawl while Spark keeps the cores busy."""
+    return np.einsum("i,i", left, right)
+
+
+def _descent(gradient: np.ndarray, history: deque) -> np.ndarray:
+    """The direction of a Newton step, with the curvature that the last steps have shown."""
+    direction, shares = -gradient, []
+    for moved, turned, curvature in reversed(history):
+        shares.append(_dot(moved, direction) / curvature)
+        direction -= shares[-1] * turned
+    if history:
+        _, turned, curvature = history[-1]
+        direction *= curvature / _dot(turned, turned)
+    else:
+        direction /= 1 + np.sqrt(_dot(gradient, gradient))
+    for (moved, turned, curvature), share in zip(history, reversed(shares)):
+        direction += moved * (share - _dot(turned, direction) / curvature)
+    return direction
 
 
 def minimize(objective: Objective, size: int, steps: int = 100) -> np.ndarray:
@@ -19,26 +42,17 @@ def minimize(objective: Objective, size: int, steps: int = 100) -> np.ndarray:
     point, history = np.zeros(size), deque(maxlen=_REMEMBERED_STEPS)
     value, gradient = objective(point)
     for _ in range(steps):
-        direction, shares = -gradient, []
-        for moved, turned in reversed(history):
-            shares.append(moved @ direction / (moved @ turned))
-            direction = direction - shares[-1] * turned
-        if history:
-            moved, turned = history[-1]
-            direction = direction * (moved @ turned) / (turned @ turned)
-        for (moved, turned), share in zip(history, reversed(shares)):
-            direction = direction + moved * (share - turned @ direction / (moved @ turned))
-
-        step = 1.0 if history else 1 / (1 + np.linalg.norm(gradient))
-        while step > _SMALLEST_STEP:
-            new_value, new_gradient = objective(point + step * direction)
-            if new_value <= value + 1e-4 * step * (gradient @ direction):
+        moved = _descent(gradient, history)
+        for _ in range(_MOST_HALVINGS):
+            new_value, new_gradient = objective(point + moved)
+            if new_value <= value + 1e-4 * _dot(gradient, moved):
                 break
-            step /= 2
-        if step <= _SMALLEST_STEP or value - new_value <= 1e-6 * abs(value):
+            moved /= 2
+        if value - new_value <= 1e-6 * abs(value):
             break
-        history.append((step * direction, new_gradient - gradient))
-        point, value, gradient = point + step * direction, new_value, new_gradient
+        turned = new_gradient - gradient
+        history.append((moved, turned, _dot(moved, turned)))
+        point, value, gradient = point + moved, new_value, new_gradient
     return point
 
 
@@ -47,6 +61,34 @@ def probability(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
+@dataclass(frozen=True)
+class SparseRows:
+    """A matrix as the columns and values of its entries, with the bounds of its rows among them."""
+
+    columns: np.ndarray
+    values: np.ndarray
+    bounds: np.ndarray
+    width: int
+
+    # Makes NumPy leave ``vector @ matrix`` to this class.
+    __array_ufunc__ = None
+
+    @property
+    def shape(self) -> tuple[int, int]:
+        """The numbers of rows and columns."""
+        return len(self.bounds) - 1, self.width
+
+    def __matmul__(self, vector: np.ndarray) -> np.ndarray:
+        return arrays.sums(self.values * vector[self.columns], self.bounds)
+
+    def __rmatmul__(self, vector: np.ndarray) -> np.ndarray:
+        weighted = self.values * np.repeat(vector, np.diff(self.bounds))
+        return np.bincount(self.columns, weighted, self.width)
+
+
+Features = np.ndarray | SparseRows
+
+
 @dataclass(frozen=True)
 class Logistic:
     """A logistic regression."""
@@ -55,7 +97,7 @@ class Logistic:
     bias: float
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray, penalty: float = 1.0) -> Logistic:
+    def fit(cls, features: Features, labels: np.ndarray, penalty: float = 1.0) -> Logistic:
         """Fit with a ridge penalty on all parameters, so that any sample has a solution."""
 
         def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
@@ -63,11 +105,11 @@ class Logistic:
             errors = probability(log_odds) - labels
             misfit = np.sum(np.logaddexp(0, log_odds) - labels * log_odds)
             gradient = np.append(errors @ features, errors.sum())
-            return misfit + penalty / 2 * point @ point, gradient + penalty * point
+            return misfit + penalty / 2 * _dot(point, point), gradient + penalty * point
 
         best = minimize(loss, features.shape[1] + 1)
         return cls(best[:-1], best[-1])
 
-    def log_odds(self, features: np.ndarray) -> np.ndarray:
+    def log_odds(self, features: Features) -> np.ndarray:
         """The log-odds of each row."""
         return features @ self.weights + self.bias

@@ -6,7 +6,7 @@ the unlabelled documents that it is surest of, and hands them to the other. In t
 calibrated on labelled documents that neither has learned from. The same documents weigh the views
 against each other, so that evidence which both have does not count twice.
 
-The texts are read once, into a few hundred bytes of features per document.
+The texts are read once, into a table of hashed features.
 """
 
 from __future__ import annotations
@@ -20,20 +20,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm import arrays, fitting, frames
-from carelake.llm.fitting import Logistic
+from carelake.llm.fitting import Logistic, SparseRows
 from carelake.llm.words import LINE_FEED, Words, window_hashes
 from carelake.operators.ranking import top_per_group
 from carelake.sources.workspace import materialize
 
 TEXT, METADATA = VIEWS = ("text", "metadata")
 
-_WORD_BUCKETS = 256
+# A view is stored as its nonzero features, each a column and a value in steps of 1/255.
+_ENTRY = np.dtype([("column", "<u2"), ("value", "u1")])
+_COLUMNS = 2**16
 _REPEAT_WIDTHS = (1, 2, 3)
-_WIDTHS = {TEXT: _WORD_BUCKETS + 256 + 1 + len(_REPEAT_WIDTHS), METADATA: 256}
+# There are many words to a text, so each has to count for little.
+_WORD_VALUE = 0.08
 _PENALTIES = {TEXT: 0.03, METADATA: 1.0}
+_CHANCE_DEVIATIONS = 3
 _BINS_PER_DOUBLING = 3
 _CALIBRATION_FOLDS = 4
-_SCORES = "text_probability double, metadata_probability double, probability double, kept boolean"
 
 Classifiers = Mapping[str, Logistic]
 
@@ -43,7 +46,7 @@ class CoTraining:
     """How the classifiers learn.
 
     They are fitted on at most ``max_labelled`` labelled documents, chosen by hash. Each of the
-    ``exchanges`` scores all unlabelled documents, and raises by ``per_exchange`` the number that
+    ``exchanges`` scores all other documents, and raises by ``per_exchange`` the number that
     a view may hand over for each class. It must be at least ``confidence`` sure of them.
     """
 
@@ -51,12 +54,27 @@ class CoTraining:
     exchanges: int = 3
     per_exchange: int = 200
     confidence: float = 0.9
-    threshold: float = 0.5
 
 
-def _shares(doc: np.ndarray, bucket: np.ndarray, docs: int, buckets: int) -> np.ndarray:
-    counts = np.bincount(doc * buckets + bucket, minlength=docs * buckets).reshape(docs, buckets)
-    return counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+@dataclass(frozen=True)
+class CoTrained:
+    """The calibrated classifier of each view for one label, and how the two are combined."""
+
+    label: str
+    views: Classifiers
+    pooling: Logistic
+
+
+def _stored(shares: np.ndarray, doc: np.ndarray, hashes: np.ndarray, value: float) -> pa.Array:
+    """Each document's row of shares, followed by ``value`` in the column of each of its hashes."""
+    docs, fixed = shares.shape
+    own_cells = np.ravel_multi_index(np.nonzero(shares), (docs, _COLUMNS))
+    hashed_cells = doc * _COLUMNS + fixed + (hashes % (_COLUMNS - fixed)).view(np.int64)
+    row, column = np.divmod(arrays.distinct(np.concatenate([own_cells, hashed_cells])), _COLUMNS)
+    values = np.full(len(row), value, float)
+    values[column < fixed] = shares[shares != 0]
+    entries = np.rec.fromarrays([column, np.rint(255 * values)], _ENTRY)
+    return arrays.as_binary(entries, np.searchsorted(row, np.arange(docs + 1)))
 
 
 def _repeats(doc: np.ndarray, hashes: np.ndarray, docs: int, in_a_row: bool = False) -> np.ndarray:
@@ -66,52 +84,59 @@ def _repeats(doc: np.ndarray, hashes: np.ndarray, docs: int, in_a_row: bool = Fa
     return np.bincount(keys[~arrays.run_heads(keys)] >> 40, minlength=docs)
 
 
-def _text_view(words: Words) -> np.ndarray:
-    """Square roots of the shares of word hashes and bytes, and the shares of repeats."""
+def _text_view(words: Words) -> pa.Array:
+    """The square roots of the shares of bytes, the shares of repeats, and which words occur."""
     docs, hashes, doc = len(words.counts), words.hashes(), arrays.owners(words.counts)
-    word_shares = _shares(doc, (hashes % _WORD_BUCKETS).astype(np.int64), docs, _WORD_BUCKETS)
-    byte_shares = _shares(arrays.owners(np.diff(words.text_bounds)), words.data, docs, 256)
+    sizes = np.diff(words.text_bounds)
+    byte_counts = np.bincount(256 * arrays.owners(sizes) + words.data, minlength=256 * docs)
+    byte_shares = byte_counts.reshape(docs, 256) / sizes[:, None]
     repeats = [_repeats(doc, hashes, docs, in_a_row=True)]
     for width in _REPEAT_WIDTHS:
         starts = words.window_starts(width)
         repeats.append(_repeats(doc[starts], window_hashes(hashes, width)[starts], docs))
     repeat_shares = np.column_stack(repeats) / np.maximum(words.counts, 1)[:, None]
-    return np.hstack([np.sqrt(word_shares), np.sqrt(byte_shares), repeat_shares])
+    return _stored(np.hstack([np.sqrt(byte_shares), repeat_shares]), doc, hashes, _WORD_VALUE)
 
 
-def _metadata_view(words: Words, categories: np.ndarray) -> np.ndarray:
-    """Hashed indicators of the categories, and of logarithmic bins of size and layout."""
+def _metadata_view(words: Words, categories: np.ndarray) -> pa.Array:
+    """Indicators of the categories, and of logarithmic bins of size and layout."""
     size = np.diff(words.text_bounds)
     lines = np.diff(np.searchsorted(np.flatnonzero(words.data == LINE_FEED), words.text_bounds))
     layout = np.column_stack([size, lines, size / lines, size / (words.counts + 1)])
     bins = np.floor(_BINS_PER_DOUBLING * np.log2(layout)).astype(np.int64)
     keys = np.hstack([bins * layout.shape[1] + np.arange(layout.shape[1]), categories])
-    indicators = np.zeros((len(size), _WIDTHS[METADATA]))
-    buckets = arrays.mixed(keys.view(np.uint64) + arrays.GOLDEN) % _WIDTHS[METADATA]
-    np.put_along_axis(indicators, buckets.astype(np.int64), 1, axis=1)
-    return indicators
+    doc, hashes = np.indices(keys.shape)[0].ravel(), arrays.mixed(keys.ravel().view(np.uint64))
+    return _stored(np.empty((len(size), 0)), doc, hashes, 1)
 
 
 def _features(texts: pa.Array, categories: pa.Array) -> frames.Columns:
-    """Both views, with one byte for each feature."""
-    words = Words(texts)
-    categories = categories.flatten().to_numpy().reshape(len(texts), -1)
-    views = {TEXT: _text_view(words), METADATA: _metadata_view(words, categories)}
-    return {
-        view: arrays.rows_as_binary(np.rint(255 * values).astype(np.uint8))
-        for view, values in views.items()
-    }
+    words, categories = Words(texts), categories.flatten().to_numpy().reshape(len(texts), -1)
+    return {TEXT: _text_view(words), METADATA: _metadata_view(words, categories)}
 
 
-def _matrix(column: pa.Array | pa.ChunkedArray, view: str) -> np.ndarray:
-    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return arrays.bytes_of(column)[0].reshape(-1, _WIDTHS[view]) / 255
+def _matrix(view: pa.Array | pa.ChunkedArray) -> SparseRows:
+    data, bounds = arrays.bytes_of(view if isinstance(view, pa.Array) else view.combine_chunks())
+    entries, bounds = data.view(_ENTRY), bounds // _ENTRY.itemsize
+    return SparseRows(entries["column"].astype(np.intp), entries["value"] / 255, bounds, _COLUMNS)
 
 
 def _fit(view: str, *examples: pa.Table) -> Logistic:
-    features = np.vstack([_matrix(table[view], view) for table in examples])
-    labels = np.concatenate([frames.numbers(table, "label")[0] for table in examples])
-    return Logistic.fit(features, labels, _PENALTIES[view])
+    """A logistic regression that penalizes a feature less, the more it goes with a class.
+
+    Otherwise a few telltale words would drown among the many that tell nothing.
+    """
+    parts = (table.select([view, "label"]) for table in examples)
+    rows = pa.concat_tables(parts, promote_options="default")
+    features, (labels,) = _matrix(rows[view]), frames.numbers(rows, "label")
+    share = labels.sum() / max(len(labels), 1)
+    noise = share * (1 - share) * np.bincount(features.columns, features.values**2, _COLUMNS)
+    deviations = np.abs((labels - share) @ features) / np.sqrt(noise + 1e-12)
+    emphasis = np.maximum(deviations - _CHANCE_DEVIATIONS, 1)
+    values = features.values * emphasis[features.columns]
+    used, columns = np.unique(features.columns, return_inverse=True)
+    compact = SparseRows(columns, values, features.bounds, len(used))
+    fitted = Logistic.fit(compact, labels, _PENALTIES[view])
+    return Logistic(np.bincount(used, fitted.weights, _COLUMNS) * emphasis, fitted.bias)
 
 
 def _nominate(
@@ -121,7 +146,7 @@ def _nominate(
     best: dict[tuple[str, bool], pa.RecordBatch] = {}
     for batch in batches:
         for view, classifier in classifiers.items():
-            log_odds = classifier.log_odds(_matrix(batch[view], view)).round(9)
+            log_odds = classifier.log_odds(_matrix(batch[view])).round(9)
             for label, margin in ((True, log_odds), (False, -log_odds)):
                 sure = batch.append_column("margin", pa.array(margin))
                 sure = sure.filter(fitting.probability(margin) >= confidence)
@@ -158,7 +183,7 @@ def _co_train(learning: pa.Table, unlabelled: DataFrame, settings: CoTraining) -
 
 def _calibrated(classifier: Logistic, view: str, held_out: pa.Table) -> Logistic:
     """Platt scaling, folded into the classifier's own weights."""
-    log_odds = classifier.log_odds(_matrix(held_out[view], view))
+    log_odds = classifier.log_odds(_matrix(held_out[view]))
     scaling = Logistic.fit(log_odds[:, None], frames.numbers(held_out, "label")[0])
     (slope,) = scaling.weights
     return Logistic(slope * classifier.weights, slope * classifier.bias + scaling.bias)
@@ -166,48 +191,57 @@ def _calibrated(classifier: Logistic, view: str, held_out: pa.Table) -> Logistic
 
 def _both_views(classifiers: Classifiers, rows: pa.Table | frames.Columns) -> np.ndarray:
     """The log-odds by row and view."""
-    each = [classifiers[view].log_odds(_matrix(rows[view], view)) for view in VIEWS]
+    each = [classifiers[view].log_odds(_matrix(rows[view])) for view in VIEWS]
     return np.column_stack(each)
 
 
-def classify(
-    docs: DataFrame,
-    labels: DataFrame,
-    label: str = "quality",
-    metadata: Sequence[str] = ("source", "lang"),
-    settings: CoTraining = CoTraining(),
-) -> DataFrame:
-    """Learn the 0/1 column ``label`` of ``labels``, by ``doc_id``, and predict it for all rows.
+def describe(docs: DataFrame, metadata: Sequence[str] = ("source", "lang")) -> DataFrame:
+    """Store each row's ``doc_id`` and its two views, for any number of labels to be learned.
 
-    Returns per row ``doc_id``, the calibrated ``text_probability`` and ``metadata_probability``,
-    their combination ``probability``, and ``kept``: whether that reaches the threshold.
-
-    A null text is empty, null metadata is a category of its own, and a null label is no label. Of
-    conflicting labels the lower counts, and ties in confidence go to the lower id. A repeated row,
-    or one without an id, is scored like any other. Without labels every probability is one half;
-    with one class only, all documents lean to it. Other columns are ignored.
+    A null text is empty, and null metadata is a category of its own. Other columns are ignored.
     """
     categories = F.array(*(F.xxhash64(F.lit(name), name) for name in metadata))
     rows = docs.select("doc_id", "text", categories.cast("array<long>").alias(METADATA))
     rows = frames.with_computed(rows, _features, "text binary, metadata binary", *VIEWS)
-    rows = materialize(rows, compression="zstd")
+    return materialize(rows, compression="zstd")
+
 
-    chosen = F.broadcast(frames.labelled_sample(labels, label, settings.max_labelled))
-    sample = rows.join(chosen, "doc_id").groupBy("doc_id", "label")
+def train(
+    described: DataFrame, labels: DataFrame, label: str, settings: CoTraining = CoTraining()
+) -> CoTrained:
+    """Learn the 0/1 column ``label`` of ``labels``, which names documents by ``doc_id``.
+
+    A null label is no label, and of conflicting ones the lower counts. Ties in confidence go to the
+    lower id. Without labels every probability is one half; with one class only, all lean to it.
+    """
+    chosen = F.broadcast(materialize(frames.labelled_sample(labels, label, settings.max_labelled)))
+    sample = described.join(chosen, "doc_id").groupBy("doc_id", "label")
     sample = sample.agg(F.min(F.struct(*VIEWS)).alias("views")).select("doc_id", "label", "views.*")
     sample = sample.toArrow().sort_by([("label", "ascending"), ("doc_id", "ascending")])
     calibrating = np.arange(len(sample)) % _CALIBRATION_FOLDS == 1
-    unlabelled = rows.join(labels.where(F.col(label).isNotNull()), "doc_id", "left_anti")
+    learning, held_out = sample.filter(~calibrating), sample.filter(calibrating)
 
-    classifiers = _co_train(sample.filter(~calibrating), materialize(unlabelled), settings)
-    held_out = sample.filter(calibrating)
-    classifiers = {view: _calibrated(classifiers[view], view, held_out) for view in VIEWS}
-    pooling = Logistic.fit(_both_views(classifiers, held_out), frames.numbers(held_out, "label")[0])
+    views = _co_train(learning, described.join(chosen, "doc_id", "left_anti"), settings)
+    views = {view: _calibrated(views[view], view, held_out) for view in VIEWS}
+    pooling = Logistic.fit(_both_views(views, held_out), frames.numbers(held_out, "label")[0])
+    return CoTrained(label, views, pooling)
 
-    def combine(*columns: pa.Array) -> frames.Columns:
-        views = _both_views(classifiers, dict(zip(VIEWS, columns)))
-        combined = fitting.probability(pooling.log_odds(views))
-        each = zip((f"{view}_probability" for view in VIEWS), fitting.probability(views).T)
-        return dict(each) | {"probability": combined, "kept": combined >= settings.threshold}
 
-    return frames.with_computed(rows, combine, _SCORES, *VIEWS).drop(*VIEWS)
+def score(described: DataFrame, *models: CoTrained) -> DataFrame:
+    """Score every row, also one that is repeated or has no id.
+
+    Returns ``doc_id`` and, for a label such as ``quality``, the calibrated ``quality_by_text`` and
+    ``quality_by_metadata``, and their combination ``quality_probability``.
+    """
+    endings = [*(f"by_{view}" for view in VIEWS), "probability"]
+    names = [f"{model.label}_{ending}" for model in models for ending in endings]
+
+    def combine(*columns: pa.Array) -> frames.Columns:
+        log_odds = []
+        for model in models:
+            views = _both_views(model.views, dict(zip(VIEWS, columns)))
+            log_odds += [*views.T, model.pooling.log_odds(views)]
+        return dict(zip(names, map(fitting.probability, log_odds)))
+
+    schema = ", ".join(f"`{name}` double" for name in names)
+    return frames.with_computed(described, combine, schema, *VIEWS).drop(*VIEWS)

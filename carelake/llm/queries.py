@@ -26,6 +26,7 @@ from carelake.llm import (
     quality_rules,
     substring_dedup,
 )
+from carelake.llm.line_crf import LineCrf
 
 _FOLDS, _HELD_OUT_FOLD = 5, 1
 _LAST_SENTENCE = r"(?s)^(.*[.?!])\s+(\S.*)$"
@@ -52,10 +53,10 @@ def benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     return items.select("item_id", question.alias("question"), answer.alias("answer"))
 
 
-def assessed(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents with the verdict of a line model that their own labels have trained."""
-    model = quality_rules.train(quality_rules.labelled_texts(docs, labels))
-    return quality_rules.assess(docs, model)
+def line_model(spark: SparkSession, folder: str) -> LineCrf:
+    """The line model that the folder's labelled documents train."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    return quality_rules.train(quality_rules.labelled_texts(docs, labels))
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,15 +93,19 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """The co-trained probability that each document is of good quality."""
-    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
-    return quality_classifier.classify(docs, labels)
+    """How likely each document is good, and how likely toxic. It is kept if good and not toxic."""
+    described = quality_classifier.describe(table(spark, folder, "documents"))
+    labels = table(spark, folder, "labels")
+    models = (quality_classifier.train(described, labels, label) for label in ("quality", "toxic"))
+    good, toxic = F.col("quality_probability") >= 0.5, F.col("toxic_probability") > 0.5
+    scores = quality_classifier.score(described, *models)
+    return scores.withColumns({"good": good, "toxic": toxic, "kept": good & ~toxic})
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The statistics, boilerplate lines and verdict of each document."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    return assessed(docs, table(spark, folder, "labels")).drop("text")
+    return quality_rules.assess(docs, line_model(spark, folder)).drop("text")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

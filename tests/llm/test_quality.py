@@ -26,6 +26,17 @@ def path_scores(model, features):
     }
 
 
+def assessed(docs, labels):
+    model = quality_rules.train(quality_rules.labelled_texts(docs, labels))
+    return quality_rules.assess(docs, model)
+
+
+def classified(docs, labels, settings=CoTraining()):
+    described = quality_classifier.describe(docs)
+    model = quality_classifier.train(described, labels, labels.columns[1], settings)
+    return quality_classifier.score(described, model)
+
+
 @pytest.fixture(scope="module")
 def line_model(spark):
     texts = [*map(prose, range(150)), *map(junk, range(90)), None]
@@ -87,14 +98,14 @@ def test_boilerplate_lines_are_found_and_their_share_decides(spark, line_model):
 
 def test_without_labels_only_the_plain_rules_reject(spark):
     docs = documents(spark, [junk(1), junk(1), "short"], ids=[1, 1, None])
-    rows = records(queries.assessed(docs, spark.createDataFrame([(1, None)], LABELS)))
+    rows = records(assessed(docs, spark.createDataFrame([(1, None)], LABELS)))
     assert sorted(row["kept"] for row in rows) == [False, True, True]
-    assert records(queries.assessed(docs.limit(0), spark.createDataFrame([], LABELS))) == []
+    assert records(assessed(docs.limit(0), spark.createDataFrame([], LABELS))) == []
 
 
 def test_the_line_model_agrees_with_held_out_labels(halves):
     docs, labels, hidden = halves
-    rows = by_key(queries.assessed(docs, labels), "doc_id")
+    rows = by_key(assessed(docs, labels), "doc_id")
     judged = [key for key in hidden if not rows[key]["base_failed"]]
     assert {hidden[key] for key in judged} == {0, 1}
     assert np.mean([rows[key]["kept"] == hidden[key] for key in judged]) >= 0.98
@@ -102,9 +113,22 @@ def test_the_line_model_agrees_with_held_out_labels(halves):
 
 def test_the_classifier_is_accurate_and_calibrated_on_held_out_labels(halves):
     docs, labels, hidden = halves
-    rows = by_key(quality_classifier.classify(docs, labels), "doc_id")
-    assert np.mean([rows[key]["kept"] == label for key, label in hidden.items()]) >= 0.97
-    assert np.mean([(rows[key]["probability"] - y) ** 2 for key, y in hidden.items()]) < 0.02
+    chances = by_key(classified(docs, labels), "doc_id", "quality_probability")
+    assert np.mean([(chances[key] >= 0.5) == label for key, label in hidden.items()]) >= 0.97
+    assert np.mean([(chances[key] - label) ** 2 for key, label in hidden.items()]) < 0.02
+
+
+def test_junk_and_toxic_documents_are_not_kept(spark, tmp_path):
+    # Made up: "grumpkin" stands for an insult, in every fifth of the otherwise good texts.
+    ids = range(1000)
+    texts = [prose(at) + " grumpkin" * (at % 5 == 1) if at % 5 else junk(at) for at in ids]
+    docs = documents(spark, texts, source=["web"] * len(ids), lang=["en"] * len(ids))
+    known = [(at, int(at % 5 != 0), int(at % 5 == 1)) for at in range(500)]
+    labels = spark.createDataFrame(known, f"{LABELS}, toxic int")
+    for name, rows in (("documents", docs), ("labels", labels)):
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    kept = by_key(queries.quality_scores(spark, tmp_path), "doc_id", "kept")
+    assert np.mean([kept[at] == (at % 5 > 1) for at in range(500, 1000)]) >= 0.99
 
 
 def test_metadata_teaches_the_text_view_a_vocabulary_without_labels(spark):
@@ -117,8 +141,8 @@ def test_metadata_teaches_the_text_view_a_vocabulary_without_labels(spark):
 
     def sure_and_right(exchanges):
         settings = CoTraining(exchanges=exchanges, per_exchange=50)
-        scores = quality_classifier.classify(docs, labels, settings=settings)
-        chances = by_key(scores, "doc_id", "text_probability")
+        scores = classified(docs, labels, settings)
+        chances = by_key(scores, "doc_id", "quality_by_text")
         return np.mean([abs(chances[at] - at % 2) < 0.2 for at in ids if at % 4 >= 2])
 
     assert sure_and_right(0) < 0.1 and sure_and_right(2) > 0.95
@@ -132,8 +156,8 @@ def test_the_classifier_on_odd_rows_and_missing_labels(spark):
 
     def chances(rows, labels):
         labels, settings = spark.createDataFrame(labels, LABELS), CoTraining(exchanges=1)
-        scores = quality_classifier.classify(rows, labels, settings=settings)
-        return [row["probability"] for row in records(scores)]
+        scores = classified(rows, labels, settings)
+        return [row["quality_probability"] for row in records(scores)]
 
     assert chances(docs, [(1, None), (None, 0)]) == [0.5] * len(texts)
     assert max(chances(docs, [(1, 1), *((at, 0) for at in range(1, 12))])) < 0.5
