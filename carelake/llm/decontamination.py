@@ -120,7 +120,10 @@ def _searched(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(benchmark)
     found = frames.unused_name(docs, "found")
     docs = frames.with_computed(
-        docs, lambda texts: {found: shared.value.matches(texts)}, f"{found} array<{_MATCH}>", "text"
+        docs,
+        lambda texts: {found: shared.value.matches(texts)},
+        f"{found} array<{_MATCH}>",
+        F.make_valid_utf8("text"),
     )
     return docs.withColumn("matches", F.array_union("matches", found)).drop(found)
 

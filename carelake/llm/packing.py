@@ -155,15 +155,15 @@ def pack(
     the share ``max_padding`` of that sequence empty: such leftovers are cut where a sequence ends.
     With ``max_padding=1`` that never happens.
 
-    A null or empty text is just ``end_id``. Every row is packed, also one that is repeated or has
-    no id; ties go by id, then content. Other columns are ignored, and no rows give no pieces.
+    A null or empty text is just ``end_id``, and invalid UTF-8 becomes U+FFFD. Every row is packed,
+    also one that is repeated or has no id; ties go by id, then content. Other columns are ignored.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")
     spark = docs.sparkSession
     encoder = shared_encoder(spark, tokenizer_file)
     pieces = frames.map_batches(
-        docs.select("doc_id", "text"),
+        docs.select("doc_id", F.make_valid_utf8("text").alias("text")),
         lambda batch: _cut(batch, encoder.value, capacity, end_id),
         "doc_id long, start long, length long, doc_tokens long, ids binary",
     )

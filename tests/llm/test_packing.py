@@ -93,3 +93,9 @@ def test_the_sample_is_packed_with_right_checksums(spark, sample, sample_texts,
         assert piece["ids_crc32"] == zlib.crc32(own[piece["start"] :][: piece["length"]])
     filled = filled_sequences(pieces, 2048)
     assert sum(map(len, ids)) == filled.total() > 0.995 * 2048 * len(filled)
+
+
+def test_broken_bytes_are_replaced(spark, ids_of):
+    # The text is deliberately not valid UTF-8.
+    docs = spark.sql("SELECT 1L AS doc_id, CAST(X'61FF2062' AS string) AS text")
+    assert reassembled(records(packing.pack(docs))) == {1: ids_of("a" + chr(0xFFFD) + " b") + [1]}
