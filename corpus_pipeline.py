@@ -6,10 +6,20 @@ tables ``documents``, ``labels`` and ``benchmark``. All but the last return docu
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import decontamination, near_dedup, packing, queries, substring_dedup
+from carelake.llm import (
+    decontamination,
+    near_dedup,
+    packing,
+    quality_rules,
+    queries,
+    substring_dedup,
+)
+from carelake.session import session_builder
 from carelake.sources.workspace import materialize
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -21,8 +31,7 @@ def _documents(rows: DataFrame) -> DataFrame:
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules; a null or empty text does not."""
-    labels = queries.table(spark, sf_dir, "labels")
-    return _documents(queries.assessed(docs, labels).where("kept"))
+    return _documents(quality_rules.assess(docs, queries.line_model(spark, sf_dir)).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +74,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         rows = materialize(stage(spark, rows, sf_dir))
     return rows
+
+
+def main() -> None:
+    """Run the pipeline on a folder, and write the padded sequences to a new one."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("folder")
+    parser.add_argument("output")
+    given = parser.parse_args()
+    pieces = run(session_builder().getOrCreate(), given.folder)
+    packing.sequences(pieces).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
