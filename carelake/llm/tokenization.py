@@ -77,6 +77,29 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return arrays.as_binary(data, cuts), np.searchsorted(cuts, text_bounds)
 
 
+class _Shelf:
+    """Binary values that grow in place, so that adding some never holds a second copy of all."""
+
+    def __init__(self):
+        self._data, self._bounds = bytearray(), bytearray(np.zeros(1, np.int64))
+
+    def __len__(self) -> int:
+        return len(self._bounds) // 8 - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + len(self._bounds)
+
+    def extend(self, values: pa.Array) -> None:
+        data, bounds = arrays.bytes_of(values)
+        self._bounds += (bounds[1:] + len(self._data)).tobytes()
+        self._data += data.tobytes()
+
+    def take(self, rows: np.ndarray) -> pa.Array:
+        data, bounds = np.frombuffer(self._data, np.uint8), np.frombuffer(self._bounds, np.int64)
+        return arrays.as_binary(data, bounds).take(rows)
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives with ``add_special_tokens=False``.
 
@@ -102,7 +125,7 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._known_chunks = self._known_ids = pa.array([], pa.large_binary())
+        self._known_chunks, self._known_ids = _Shelf(), _Shelf()
         self._hashes, self._rows = np.empty(0, np.uint64), np.empty(0, np.int32)
 
     def encode(self, texts: pa.Array) -> Encoded:
@@ -129,8 +152,8 @@ class Encoder:
         places = np.searchsorted(self._hashes, hashes[new])
         self._hashes = np.insert(self._hashes, places, hashes[new])
         self._rows = np.insert(self._rows, places, rows[new])
-        self._known_ids = pa.concat_arrays([self._known_ids, self._tokenize(chunks.take(new))])
-        self._known_chunks = pa.concat_arrays([self._known_chunks, chunks.take(new)])
+        self._known_ids.extend(self._tokenize(chunks.take(new)))
+        self._known_chunks.extend(chunks.take(new))
         return self._known_ids.take(rows)
 
     def _tokenize(self, chunks: pa.Array) -> pa.Array:
