@@ -2,8 +2,8 @@
 
 The items form a BM25 index of word pairs. Every passage of every document is a query, which
 retrieves all items above their threshold; the overlap with each one's question and answer then
-decides. Case and punctuation play no part. The index travels to the documents, in shards of
-bounded size, so the corpus is never shuffled.
+decides. Case and punctuation play no part. The index travels to the documents, so the corpus is not
+shuffled. Items that are too many for that are searched one shard after the other.
 """
 
 from __future__ import annotations
@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from carelake.llm import arrays, bm25, frames
 from carelake.llm.words import Words, window_hashes
+from carelake.operators.joins import lookup
+from carelake.session import stacked
+from carelake.sources.workspace import materialize
 
 TERM_WORDS = 2
 OVERLAP_WORDS = 3
@@ -115,17 +118,31 @@ class Benchmark:
         return [[(self.item_ids[item], *found[item]) for item in found] for found in best]
 
 
-def _searched(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
-    """Add the matches of one shard to those found so far."""
-    shared = docs.sparkSession.sparkContext.broadcast(benchmark)
-    found = frames.unused_name(docs, "found")
-    docs = frames.with_computed(
+def _searched(docs: DataFrame, items: DataFrame, leak: Leak) -> DataFrame:
+    """Add the ``matches`` among items that are few enough to broadcast."""
+    shared = docs.sparkSession.sparkContext.broadcast(Benchmark(items.distinct().toArrow(), leak))
+    return frames.with_computed(
         docs,
-        lambda texts: {found: shared.value.matches(texts)},
-        f"{found} array<{_MATCH}>",
+        lambda texts: {"matches": shared.value.matches(texts)},
+        f"matches array<{_MATCH}>",
         F.make_valid_utf8("text"),
     )
-    return docs.withColumn("matches", F.array_union("matches", found)).drop(found)
+
+
+def _searched_in_shards(docs: DataFrame, items: DataFrame, leak: Leak, shards: int) -> DataFrame:
+    """Read the texts once for each shard of the items, and join the few hits back to them."""
+    digest = frames.unused_name(docs, "digest")
+    shard_of = F.pmod(F.xxhash64(*items.columns), F.lit(shards))
+
+    def hits(shard: int) -> DataFrame:
+        found = _searched(docs.select("text"), items.where(shard_of == shard), leak)
+        found = found.where(F.size("matches") > 0).select(F.md5("text").alias(digest), "matches")
+        return materialize(found.select(digest, F.explode("matches").alias("match")))
+
+    gathered = stacked(map(hits, range(shards))).groupBy(digest)
+    gathered = gathered.agg(F.collect_set("match").alias("matches"))
+    joined = lookup(docs.drop("matches").withColumn(digest, F.md5("text")), gathered, digest)
+    return joined.withColumn("matches", F.nvl("matches", F.array())).drop(digest)
 
 
 def find_leaks(
@@ -144,9 +161,9 @@ def find_leaks(
     items = items.select("item_id", "question", "answer").fillna("", ["question", "answer"])
     size = items.agg(F.sum(F.octet_length(F.concat("question", "answer")))).first()[0] or 0
     shards = -(-size // shard_bytes)
-    docs = docs.withColumn("matches", F.array().cast(f"array<{_MATCH}>"))
-    for shard in range(shards):
-        own = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(shards)) == shard)
-        docs = _searched(docs, Benchmark(own.distinct().toArrow(), leak))
-    docs = docs.withColumn("matches", F.sort_array("matches"))
+    if shards > 1:
+        docs = _searched_in_shards(docs, items, leak, shards)
+    else:
+        docs = _searched(docs, items, leak)
+    docs = docs.withColumn("matches", F.sort_array(F.array_distinct("matches")))
     return docs.withColumn("contaminated", F.size("matches") > 0)

@@ -70,7 +70,7 @@ def test_leaks_are_told_from_lookalikes(spark, shard_bytes):
     assert by_key(leaks, "doc_id", "matches")[3] == [
         {"item_id": 7, "question_overlap": 0.9, "answer_overlap": 1.0}
     ]
-    assert "Exchange" not in physical_plan(leaks)
+    assert ("Exchange" in physical_plan(leaks)) == (shard_bytes < decontamination.SHARD_BYTES)
 
 
 def test_odd_items_and_rows(spark):
