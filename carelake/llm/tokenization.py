@@ -8,9 +8,11 @@ often that remembering their ids saves nine tenths of the work.
 
 from __future__ import annotations
 
+import ctypes
 import json
 import os
 import re
+import sys
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
@@ -30,7 +32,7 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 _BLANKS = [chr(code) for code in range(0x3001) if chr(code).isspace()] + ["\u180e"]
 CHUNK_BOUNDARY = re.compile(f"(?<=[^{''.join(_BLANKS)}])(?=[ \t-\r])")
 
-_REMEMBERED_BYTES = 64 << 20
+_REMEMBERED_BYTES = 40 << 20
 _CHUNKS_PER_STRING = 64
 
 
@@ -77,6 +79,13 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return arrays.as_binary(data, cuts), np.searchsorted(cuts, text_bounds)
 
 
+def _give_memory_back() -> None:
+    """Python workers are reused, and their allocators would keep what earlier encoders freed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 class _Shelf:
     """Binary values that grow in place, so that adding some never holds a second copy of all."""
 
@@ -139,6 +148,8 @@ class Encoder:
         """The ids of distinct chunks, as one binary value each."""
         if self._known_chunks.nbytes + self._known_ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
+        if not len(self._hashes):
+            _give_memory_back()
         data, bounds = arrays.bytes_of(chunks)
         hashes = words.span_hashes(data, bounds[:-1], np.diff(bounds))
         hits, places = arrays.find(self._hashes, hashes)
