@@ -7,6 +7,8 @@ turns each step of the algorithm into a few array operations.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 
 from carelake.llm import arrays
@@ -19,14 +21,24 @@ _THRESHOLD = 1 - 1e-6
 _FILTER_BITS = 22
 
 
-def weights(terms: np.ndarray, items: np.ndarray, n_items: int) -> np.ndarray:
-    """For each occurrence of a term in an item, its part of the term's BM25 weight there."""
-    _, term = np.unique(terms, return_inverse=True)
-    keys = term * n_items + items
-    postings, posting, tf = np.unique(keys, return_inverse=True, return_counts=True)
-    df, lengths = np.bincount(postings // n_items)[term], np.bincount(items)[items]
-    idf = np.log(1 + (n_items - df + 0.5) / (df + 0.5))
-    return idf * (K1 + 1) / (tf[posting] + K1 * (1 - B + B * lengths * n_items / len(terms)))
+@dataclass(frozen=True)
+class Statistics:
+    """The size of a whole collection, and how many of its items hold each of some sorted terms."""
+
+    n_items: int
+    occurrences: int
+    terms: np.ndarray
+    holders: np.ndarray
+
+    def weights(self, terms: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """For each occurrence of a term in an item, its part of the term's BM25 weight there."""
+        term = np.searchsorted(self.terms, terms)
+        keys = items * len(self.terms) + term
+        _, posting, tf = np.unique(keys, return_inverse=True, return_counts=True)
+        df, lengths = self.holders[term], np.bincount(items)[items]
+        idf = np.log(1 + (self.n_items - df + 0.5) / (df + 0.5))
+        relative_length = lengths * self.n_items / self.occurrences
+        return idf * (K1 + 1) / (tf[posting] + K1 * (1 - B + B * relative_length))
 
 
 class Index:

@@ -3,12 +3,13 @@
 The items form a BM25 index of word pairs. Every passage of every document is a query, which
 retrieves all items above their threshold; the overlap with each one's question and answer then
 decides. Case and punctuation play no part. The index travels to the documents, so the corpus is not
-shuffled. Items that are too many for that are searched one shard after the other.
+shuffled. Items that are too many for that are searched one shard after the other, with the
+statistics of all items, so that sharding changes no result.
 """
 
 from __future__ import annotations
 
-import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,8 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelake.functions.text import or_empty
 from carelake.llm import arrays, bm25, frames
-from carelake.llm.words import Words, window_hashes
+from carelake.llm.words import Words, plain_words, window_hashes
 from carelake.operators.joins import lookup
 from carelake.session import stacked
 from carelake.sources.workspace import materialize
@@ -27,10 +29,8 @@ TERM_WORDS = 2
 OVERLAP_WORDS = 3
 SHARD_BYTES = 8 << 20
 
+_ITEM = "item_id long, question string, answer string"
 _MATCH = "struct<item_id: long, question_overlap: double, answer_overlap: double>"
-_ASCII_MARKS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
-# The spaces and punctuation of Latin-1, of General Punctuation and of CJK.
-_OTHER_MARKS = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 
 
 @dataclass(frozen=True)
@@ -53,11 +53,17 @@ class Leak:
             raise ValueError("A run must have at least three words, and fit half a passage")
 
 
-def _plain_words(texts: pa.Array) -> Words:
-    lowered = pc.replace_substring_regex(pc.utf8_lower(texts.fill_null("")), _OTHER_MARKS, " ")
-    data, bounds = arrays.bytes_of(lowered)
-    spaced = np.frombuffer(data.tobytes().translate(_ASCII_MARKS), np.uint8)
-    return Words(arrays.as_binary(spaced, bounds))
+def _item_words(items: pa.RecordBatch) -> Words:
+    return plain_words(pc.binary_join_element_wise(items["question"], items["answer"], " "))
+
+
+def _item_terms(items: pa.RecordBatch) -> frames.Columns:
+    """The items, each with the hashes of its ``terms``."""
+    words = _item_words(items)
+    starts = words.window_starts(TERM_WORDS)
+    terms = window_hashes(words.hashes(), TERM_WORDS)[starts].view(np.int64)
+    terms = pa.LargeListArray.from_arrays(np.searchsorted(starts, words.bounds), terms)
+    return dict(zip(items.schema.names, items.columns)) | {"terms": terms}
 
 
 def _shared_windows(item: np.ndarray, region: np.ndarray, width: int) -> np.ndarray:
@@ -68,16 +74,15 @@ def _shared_windows(item: np.ndarray, region: np.ndarray, width: int) -> np.ndar
 class Benchmark:
     """Some test items, each as the words of its question and answer, and their index."""
 
-    def __init__(self, items: pa.Table, leak: Leak):
-        question, answer = (items[name].combine_chunks() for name in ("question", "answer"))
-        words = _plain_words(pc.binary_join_element_wise(question, answer, " "))
+    def __init__(self, items: pa.RecordBatch, statistics: bm25.Statistics, leak: Leak):
+        words = _item_words(items)
         self.leak, self.item_ids = leak, items["item_id"].to_pylist()
         self.hashes, self.bounds = words.hashes(), words.bounds
-        self.question_words = _plain_words(question).counts
+        self.question_words = plain_words(items["question"]).counts
 
         starts = words.window_starts(TERM_WORDS)
         terms, item = window_hashes(self.hashes, TERM_WORDS)[starts], words.text_of(starts)
-        weights = bm25.weights(terms, item, len(items))
+        weights = statistics.weights(terms, item)
         thresholds = leak.score_share * np.bincount(item, weights, len(items))
         before = np.append(0, np.cumsum(np.bincount(starts, weights, len(words))))
         runs = words.window_starts(leak.run_words)
@@ -99,7 +104,7 @@ class Benchmark:
 
     def matches(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, the id and the two overlaps of every item that has leaked into it."""
-        words, stride = _plain_words(texts), self.leak.passage_words // 2
+        words, stride = plain_words(texts), self.leak.passage_words // 2
         hashes = words.hashes()
         at, term = self.index.look_up(window_hashes(hashes, TERM_WORDS))
         # A passage is known by its first word. A term lies in two, except at a text's start.
@@ -118,9 +123,36 @@ class Benchmark:
         return [[(self.item_ids[item], *found[item]) for item in found] for found in best]
 
 
-def _searched(docs: DataFrame, items: DataFrame, leak: Leak) -> DataFrame:
+def _shards(items: DataFrame, leak: Leak, shard_bytes: int) -> tuple[int, Iterator[Benchmark]]:
+    """How many shards the distinct items make, and the shards, each built when it is asked for."""
+    parts = (F.make_valid_utf8(or_empty(name)).alias(name) for name in ("question", "answer"))
+    items = items.select("item_id", *parts).distinct()
+    items = materialize(frames.map_batches(items, _item_terms, f"{_ITEM}, terms array<long>"))
+    n_items, occurrences, size = items.agg(
+        F.count("*"),
+        F.zeroifnull(F.sum(F.size("terms"))),
+        F.zeroifnull(F.sum(F.octet_length(F.concat_ws(" ", "question", "answer")))),
+    ).first()
+    holders = items.select(F.explode(F.array_distinct("terms")).alias("term"))
+    holders = holders.groupBy("term").count()
+    shards = max(-(-size // shard_bytes), 1)
+
+    def shard(number: int) -> Benchmark:
+        own = items.where(F.pmod(F.xxhash64("item_id", "question", "answer"), shards) == number)
+        wanted = own.select(F.explode("terms").alias("term")).distinct()
+        counted = holders.join(wanted, "term").toArrow()
+        terms, counts = frames.numbers(counted, "term", "count")
+        terms, counts = arrays.totals_by_key(terms.view(np.uint64), counts)
+        rows = own.drop("terms").toArrow()
+        rows = pa.record_batch([column.combine_chunks() for column in rows.columns], rows.schema)
+        return Benchmark(rows, bm25.Statistics(n_items, occurrences, terms, counts), leak)
+
+    return shards, map(shard, range(shards))
+
+
+def _searched(docs: DataFrame, shard: Benchmark) -> DataFrame:
     """Add the ``matches`` among items that are few enough to broadcast."""
-    shared = docs.sparkSession.sparkContext.broadcast(Benchmark(items.distinct().toArrow(), leak))
+    shared = docs.sparkSession.sparkContext.broadcast(shard)
     return frames.with_computed(
         docs,
         lambda texts: {"matches": shared.value.matches(texts)},
@@ -129,17 +161,16 @@ def _searched(docs: DataFrame, items: DataFrame, leak: Leak) -> DataFrame:
     )
 
 
-def _searched_in_shards(docs: DataFrame, items: DataFrame, leak: Leak, shards: int) -> DataFrame:
+def _searched_in_shards(docs: DataFrame, shards: Iterator[Benchmark]) -> DataFrame:
     """Read the texts once for each shard of the items, and join the few hits back to them."""
     digest = frames.unused_name(docs, "digest")
-    shard_of = F.pmod(F.xxhash64(*items.columns), F.lit(shards))
 
-    def hits(shard: int) -> DataFrame:
-        found = _searched(docs.select("text"), items.where(shard_of == shard), leak)
+    def hits(shard: Benchmark) -> DataFrame:
+        found = _searched(docs.select("text"), shard)
         found = found.where(F.size("matches") > 0).select(F.md5("text").alias(digest), "matches")
         return materialize(found.select(digest, F.explode("matches").alias("match")))
 
-    gathered = stacked(map(hits, range(shards))).groupBy(digest)
+    gathered = stacked(map(hits, shards)).groupBy(digest)
     gathered = gathered.agg(F.collect_set("match").alias("matches"))
     joined = lookup(docs.drop("matches").withColumn(digest, F.md5("text")), gathered, digest)
     return joined.withColumn("matches", F.nvl("matches", F.array())).drop(digest)
@@ -151,19 +182,14 @@ def find_leaks(
     """Add ``contaminated``, and ``matches``: each leaked ``item_id`` with its two overlaps.
 
     ``items`` has an integer ``item_id``, a ``question`` and an ``answer``. They are indexed in
-    shards of about ``shard_bytes`` of text, each with its own BM25 statistics.
+    shards of about ``shard_bytes`` of text, which bounds memory and does not change the result.
 
     A null text, question or answer is empty, and an empty part of an item counts as fully present.
     An item of fewer than three words never matches, and a repeated one is listed once. Without
     items nothing is contaminated. Rows are judged one by one, whatever their ids, and keep their
     other columns.
     """
-    items = items.select("item_id", "question", "answer").fillna("", ["question", "answer"])
-    size = items.agg(F.sum(F.octet_length(F.concat("question", "answer")))).first()[0] or 0
-    shards = -(-size // shard_bytes)
-    if shards > 1:
-        docs = _searched_in_shards(docs, items, leak, shards)
-    else:
-        docs = _searched(docs, items, leak)
+    count, shards = _shards(items, leak, shard_bytes)
+    docs = _searched_in_shards(docs, shards) if count > 1 else _searched(docs, next(shards))
     docs = docs.withColumn("matches", F.sort_array(F.array_distinct("matches")))
     return docs.withColumn("contaminated", F.size("matches") > 0)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,6 +14,9 @@ SPACE, LINE_FEED = b" \n"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_ASCII_MARKS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+# The spaces and punctuation of Latin-1, of General Punctuation and of CJK.
+_OTHER_MARKS = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 
 
 def is_space(data: np.ndarray) -> np.ndarray:
@@ -90,3 +95,11 @@ class Words:
         sizes = arrays.sums(self.stops - self.starts + 1, self.bounds) + 1
         spaced = np.insert(data, ends, LINE_FEED)[np.insert(wanted, ends, True)]
         return spaced, arrays.bounds_of(sizes)
+
+
+def plain_words(texts: pa.Array) -> Words:
+    """The words of valid UTF-8 texts in lower case, where punctuation separates as a space does."""
+    lowered = pc.replace_substring_regex(pc.utf8_lower(texts.fill_null("")), _OTHER_MARKS, " ")
+    data, bounds = arrays.bytes_of(lowered)
+    spaced = np.frombuffer(data.tobytes().translate(_ASCII_MARKS), np.uint8)
+    return Words(arrays.as_binary(spaced, bounds))

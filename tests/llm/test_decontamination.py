@@ -26,7 +26,8 @@ def leaked_items(leaks):
 
 def test_a_weight_worked_out_by_hand():
     # Item 0 is "a a b" and item 1 is "b", so the mean length is 2.
-    weights = bm25.weights(np.array([7, 7, 8, 8], np.uint64), np.array([0, 0, 0, 1]), 2)
+    statistics = bm25.Statistics(2, 4, terms=np.array([7, 8]), holders=np.array([1, 2]))
+    weights = statistics.weights(np.array([7, 7, 8, 8]), np.array([0, 0, 0, 1]))
     assert weights[:2].sum() == pytest.approx(math.log(2) * 2 * 2.2 / (2 + 1.2 * 1.375))
     assert weights[3] == pytest.approx(math.log(1.2) * 2.2 / (1 + 1.2 * 0.625))
 
@@ -73,6 +74,17 @@ def test_leaks_are_told_from_lookalikes(spark, shard_bytes):
     assert ("Exchange" in physical_plan(leaks)) == (shard_bytes < decontamination.SHARD_BYTES)
 
 
+@pytest.mark.parametrize("shard_bytes", [decontamination.SHARD_BYTES, 100])
+def test_terms_are_weighed_by_all_items_whatever_the_shard(spark, shard_bytes):
+    # The text has 16 of item 0's 20 word pairs. Only because all six items have the other four do
+    # those weigh so little that it reaches 98% of the item's score.
+    own = [" ".join(f"w{item}x{at}" for at in range(16)) for item in range(6)]
+    items = [(item, f"say which of these is {words}", None) for item, words in enumerate(own)]
+    docs, leak = documents(spark, [f"is {own[0]}"]), decontamination.Leak(64, score_share=0.98)
+    leaks = decontamination.find_leaks(docs, spark.createDataFrame(items, ITEMS), leak, shard_bytes)
+    assert leaked_items(leaks) == [[0]]
+
+
 def test_odd_items_and_rows(spark):
     items = [(1, None, None), (2, "two words", ""), *[(3, None, "just these three")] * 2]
     items = spark.createDataFrame([*items, (None, "without an id", None)], ITEMS)
