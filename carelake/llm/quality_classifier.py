@@ -1,10 +1,10 @@
 """A document classifier that learns from few labels by co-training (Blum and Mitchell, 1998).
 
-One classifier sees what a text says: its words, its bytes and how much it repeats itself. The
-other sees only the page's metadata: source, language, size and layout. Time and again each labels
-the unlabelled documents that it is surest of, and hands them to the other. In the end both are
-calibrated on labelled documents that neither has learned from. The same documents weigh the views
-against each other, so that evidence which both have does not count twice.
+One classifier sees what a text says: its words and their stems, its bytes and how much it repeats
+itself. The other sees only the page's metadata: source, language, size and layout. Time and again
+each labels the unlabelled documents that it is surest of, and hands them to the other. In the end
+both are calibrated on labelled documents that neither has learned from. The same documents weigh
+the views against each other, so that evidence which both have does not count twice.
 
 The texts are read once, into a table of hashed features.
 """
@@ -21,15 +21,16 @@ from pyspark.sql import functions as F
 
 from carelake.llm import arrays, fitting, frames
 from carelake.llm.fitting import Logistic, SparseRows
-from carelake.llm.words import LINE_FEED, Words, window_hashes
+from carelake.llm.words import LINE_FEED, Words, plain_words, span_hashes, window_hashes
 from carelake.operators.ranking import top_per_group
 from carelake.sources.workspace import materialize
 
 TEXT, METADATA = VIEWS = ("text", "metadata")
 
-# A view is stored as its nonzero features, each a column and a value in steps of 1/255.
-_ENTRY = np.dtype([("column", "<u2"), ("value", "u1")])
-_COLUMNS = 2**16
+# A view is stored as its nonzero features: a column, and in the low byte a value in steps of 1/255.
+_ENTRY = np.dtype("<u4")
+_COLUMNS = 2**20
+_STEM_BYTES = 6
 _REPEAT_WIDTHS = (1, 2, 3)
 # There are many words to a text, so each has to count for little.
 _WORD_VALUE = 0.08
@@ -37,6 +38,7 @@ _PENALTIES = {TEXT: 0.03, METADATA: 1.0}
 _CHANCE_DEVIATIONS = 3
 _BINS_PER_DOUBLING = 3
 _CALIBRATION_FOLDS = 4
+_NOMINEE_SALTS = 256
 
 Classifiers = Mapping[str, Logistic]
 
@@ -73,7 +75,7 @@ def _stored(shares: np.ndarray, doc: np.ndarray, hashes: np.ndarray, value: floa
     row, column = np.divmod(arrays.distinct(np.concatenate([own_cells, hashed_cells])), _COLUMNS)
     values = np.full(len(row), value, float)
     values[column < fixed] = shares[shares != 0]
-    entries = np.rec.fromarrays([column, np.rint(255 * values)], _ENTRY)
+    entries = (256 * column + np.rint(255 * values)).astype(_ENTRY)
     return arrays.as_binary(entries, np.searchsorted(row, np.arange(docs + 1)))
 
 
@@ -84,8 +86,15 @@ def _repeats(doc: np.ndarray, hashes: np.ndarray, docs: int, in_a_row: bool = Fa
     return np.bincount(keys[~arrays.run_heads(keys)] >> 40, minlength=docs)
 
 
-def _text_view(words: Words) -> pa.Array:
-    """The square roots of the shares of bytes, the shares of repeats, and which words occur."""
+def _terms(plain: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The document and hash of each word and each stem, by which unseen word forms are known."""
+    doc, longer = arrays.owners(plain.counts), plain.stops - plain.starts > _STEM_BYTES
+    stems = span_hashes(plain.data, plain.starts[longer], np.full(longer.sum(), _STEM_BYTES))
+    return np.concatenate([doc, doc[longer]]), np.concatenate([plain.hashes(), stems])
+
+
+def _text_view(words: Words, plain: Words) -> pa.Array:
+    """The square roots of the shares of bytes, the shares of repeats, and which terms occur."""
     docs, hashes, doc = len(words.counts), words.hashes(), arrays.owners(words.counts)
     sizes = np.diff(words.text_bounds)
     byte_counts = np.bincount(256 * arrays.owners(sizes) + words.data, minlength=256 * docs)
@@ -95,7 +104,7 @@ def _text_view(words: Words) -> pa.Array:
         starts = words.window_starts(width)
         repeats.append(_repeats(doc[starts], window_hashes(hashes, width)[starts], docs))
     repeat_shares = np.column_stack(repeats) / np.maximum(words.counts, 1)[:, None]
-    return _stored(np.hstack([np.sqrt(byte_shares), repeat_shares]), doc, hashes, _WORD_VALUE)
+    return _stored(np.hstack([np.sqrt(byte_shares), repeat_shares]), *_terms(plain), _WORD_VALUE)
 
 
 def _metadata_view(words: Words, categories: np.ndarray) -> pa.Array:
@@ -111,13 +120,14 @@ def _metadata_view(words: Words, categories: np.ndarray) -> pa.Array:
 
 def _features(texts: pa.Array, categories: pa.Array) -> frames.Columns:
     words, categories = Words(texts), categories.flatten().to_numpy().reshape(len(texts), -1)
-    return {TEXT: _text_view(words), METADATA: _metadata_view(words, categories)}
+    said = _text_view(words, plain_words(texts))
+    return {TEXT: said, METADATA: _metadata_view(words, categories)}
 
 
 def _matrix(view: pa.Array | pa.ChunkedArray) -> SparseRows:
     data, bounds = arrays.bytes_of(view if isinstance(view, pa.Array) else view.combine_chunks())
     entries, bounds = data.view(_ENTRY), bounds // _ENTRY.itemsize
-    return SparseRows(entries["column"].astype(np.intp), entries["value"] / 255, bounds, _COLUMNS)
+    return SparseRows((entries >> 8).astype(np.intp), (entries & 255) / 255, bounds, _COLUMNS)
 
 
 def _fit(view: str, *examples: pa.Table) -> Logistic:
@@ -139,16 +149,23 @@ def _fit(view: str, *examples: pa.Table) -> Logistic:
     return Logistic(np.bincount(used, fitted.weights, _COLUMNS) * emphasis, fitted.bias)
 
 
+def _examples(described: DataFrame, chosen: DataFrame) -> pa.Table:
+    """A bounded number of rows with a ``doc_id``, each with the views of one such document."""
+    found = described.join(F.broadcast(chosen), "doc_id").groupBy(*chosen.columns)
+    found = found.agg(F.min(F.struct(*VIEWS)).alias("views")).select(*chosen.columns, "views.*")
+    return found.toArrow().sort_by([("label", "ascending"), ("doc_id", "ascending")])
+
+
 def _nominate(
     batches: frames.Batches, classifiers: Classifiers, quota: int, confidence: float
 ) -> Iterator[frames.Columns]:
-    """For each view and class, the documents of a partition that the view is surest of."""
+    """For each view and class, the ids of a partition that the view is surest of."""
     best: dict[tuple[str, bool], pa.RecordBatch] = {}
     for batch in batches:
         for view, classifier in classifiers.items():
             log_odds = classifier.log_odds(_matrix(batch[view])).round(9)
             for label, margin in ((True, log_odds), (False, -log_odds)):
-                sure = batch.append_column("margin", pa.array(margin))
+                sure = pa.record_batch({"doc_id": batch["doc_id"], "margin": margin})
                 sure = sure.filter(fitting.probability(margin) >= confidence)
                 rivals = pa.concat_batches([best.get((view, label), sure[:0]), sure])
                 ranking = [("margin", "descending"), ("doc_id", "ascending")]
@@ -161,14 +178,20 @@ def _nominate(
 def _pseudo_labels(
     unlabelled: DataFrame, classifiers: Classifiers, quota: int, confidence: float
 ) -> pa.Table:
-    """At most ``quota`` documents for each ``teacher`` view and ``label``."""
+    """At most ``quota`` documents for each ``teacher`` view and ``label``.
+
+    Only ids compete, first within salted groups, so the last ranking has a bounded number of rows
+    however many partitions nominate. The winners then fetch their features.
+    """
     nominees = frames.map_stream(
-        unlabelled.coalesce(unlabelled.sparkSession.sparkContext.defaultParallelism),
+        unlabelled,
         lambda batches: _nominate(batches, classifiers, quota, confidence),
-        "doc_id long, text binary, metadata binary, margin double, teacher string, label boolean",
-    )
-    ranking = [F.desc("margin"), F.asc_nulls_last("doc_id")]
-    return top_per_group(nominees, ["teacher", "label"], ranking, quota).toArrow()
+        "doc_id long, margin double, teacher string, label boolean",
+    ).withColumn("salt", F.pmod(F.xxhash64("doc_id", "margin"), F.lit(_NOMINEE_SALTS)))
+    for group in (["teacher", "label", "salt"], ["teacher", "label"]):
+        nominees = top_per_group(nominees, group, [F.desc("margin"), "doc_id"], quota)
+        nominees = nominees.drop("position")
+    return _examples(unlabelled, materialize(nominees.select("doc_id", "teacher", "label")))
 
 
 def _co_train(learning: pa.Table, unlabelled: DataFrame, settings: CoTraining) -> Classifiers:
@@ -198,10 +221,12 @@ def _both_views(classifiers: Classifiers, rows: pa.Table | frames.Columns) -> np
 def describe(docs: DataFrame, metadata: Sequence[str] = ("source", "lang")) -> DataFrame:
     """Store each row's ``doc_id`` and its two views, for any number of labels to be learned.
 
-    A null text is empty, and null metadata is a category of its own. Other columns are ignored.
+    A null text is empty, invalid UTF-8 becomes U+FFFD, and null metadata is a category of its own.
+    Other columns are ignored.
     """
     categories = F.array(*(F.xxhash64(F.lit(name), name) for name in metadata))
-    rows = docs.select("doc_id", "text", categories.cast("array<long>").alias(METADATA))
+    text = F.make_valid_utf8("text").alias(TEXT)
+    rows = docs.select("doc_id", text, categories.cast("array<long>").alias(METADATA))
     rows = frames.with_computed(rows, _features, "text binary, metadata binary", *VIEWS)
     return materialize(rows, compression="zstd")
 
@@ -212,16 +237,16 @@ def train(
     """Learn the 0/1 column ``label`` of ``labels``, which names documents by ``doc_id``.
 
     A null label is no label, and of conflicting ones the lower counts. Ties in confidence go to the
-    lower id. Without labels every probability is one half; with one class only, all lean to it.
+    lower id, and rows without an id teach nothing. Without labels every probability is one half;
+    with one class only, all lean to it.
     """
-    chosen = F.broadcast(materialize(frames.labelled_sample(labels, label, settings.max_labelled)))
-    sample = described.join(chosen, "doc_id").groupBy("doc_id", "label")
-    sample = sample.agg(F.min(F.struct(*VIEWS)).alias("views")).select("doc_id", "label", "views.*")
-    sample = sample.toArrow().sort_by([("label", "ascending"), ("doc_id", "ascending")])
+    chosen = materialize(frames.labelled_sample(labels, label, settings.max_labelled))
+    sample = _examples(described, chosen)
     calibrating = np.arange(len(sample)) % _CALIBRATION_FOLDS == 1
     learning, held_out = sample.filter(~calibrating), sample.filter(calibrating)
 
-    views = _co_train(learning, described.join(chosen, "doc_id", "left_anti"), settings)
+    unlabelled = described.dropna(subset="doc_id").join(F.broadcast(chosen), "doc_id", "left_anti")
+    views = _co_train(learning, unlabelled, settings)
     views = {view: _calibrated(views[view], view, held_out) for view in VIEWS}
     pooling = Logistic.fit(_both_views(views, held_out), frames.numbers(held_out, "label")[0])
     return CoTrained(label, views, pooling)

@@ -131,6 +131,18 @@ def test_junk_and_toxic_documents_are_not_kept(spark, tmp_path):
     assert np.mean([kept[at] == (at % 5 > 1) for at in range(500, 1000)]) >= 0.99
 
 
+def test_a_telltale_word_is_known_in_other_case_punctuation_and_endings(spark):
+    # Made up: "grumpkin" stands for an insult, of which only the plain form is ever labelled. The
+    # harmless texts have the same letters backwards, so that the shares of bytes tell nothing.
+    ids, forms = range(1000), ("Grumpkin!", "“grumpkin”", "grumpkins", "(grumpkinish)")
+    added = [forms[at % 4] if at >= 600 else "grumpkin" for at in ids]
+    texts = [f"{prose(at)} {added[at][:: -1 if at % 5 else 1]}" for at in ids]
+    docs = documents(spark, texts, source=["web"] * len(ids), lang=["en"] * len(ids))
+    labels = spark.createDataFrame([(at, int(at % 5 == 0)) for at in range(600)], LABELS)
+    chances = by_key(classified(docs, labels, CoTraining(exchanges=0)), "doc_id", "quality_by_text")
+    assert np.mean([(chances[at] > 0.5) == (at % 5 == 0) for at in range(600, 1000)]) >= 0.99
+
+
 def test_metadata_teaches_the_text_view_a_vocabulary_without_labels(spark):
     # Made up: each class has its source and two vocabularies, of which only one is ever labelled.
     rng, ids = random.Random(3), range(1200)
@@ -162,3 +174,6 @@ def test_the_classifier_on_odd_rows_and_missing_labels(spark):
     assert chances(docs, [(1, None), (None, 0)]) == [0.5] * len(texts)
     assert max(chances(docs, [(1, 1), *((at, 0) for at in range(1, 12))])) < 0.5
     assert chances(docs.limit(0), [(1, 1)]) == []
+    # Made up: bytes that are not UTF-8.
+    garbled = docs.withColumn("text", F.unhex(F.lit("61FF20C3")).cast("string"))
+    assert chances(garbled, []) == [0.5] * len(texts)
