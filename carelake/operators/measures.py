@@ -3,9 +3,10 @@
 A field is written ``table.column``. Filters and groups flow from the one side of a relationship to
 the many side. A row whose link is missing is kept, and groups under null.
 
-Every measure is made of whole-number tallies that can be added up. Each table is tallied on its
-own, per foreign key, before anything is joined. So the rows of one table never multiply those of
-another, and a hot account has shrunk to one row by the time it meets its dimensions.
+Every measure is made of whole-number tallies that can be added up. They climb the relationships one
+at a time: all that wait for the same parent are stacked, added up per foreign key, and only then
+joined to it. So the rows of one table never multiply those of another, each dimension is joined
+once, and a hot account, customer or area has shrunk to one row per group by then.
 """
 
 from __future__ import annotations
@@ -51,14 +52,13 @@ class Tally(NamedTuple):
         """The field on which this tally ignores filters and groups."""
         return f"{self.table}.{self.only[0]}" if self.only else None
 
-    def aggregate(self) -> Column:
-        """The tally over a group, which for ``distinct`` holds a single value of the column."""
+    def contribution(self) -> Column:
+        """What one row adds to the tally, before equal values of ``distinct`` are merged."""
         value = F.lit(1) if self.kind == "rows" else F.col(self.column)
         if self.only:
             value = F.when(F.col(self.only[0]) == self.only[1], value)
-        if self.kind == "thousandths":
-            return F.sum(F.rint(value * 1000).cast("long"))
-        return F.least(F.count(value), F.lit(1)) if self.kind == "distinct" else F.count(value)
+        added = F.rint(value * 1000) if self.kind == "thousandths" else value.isNotNull()
+        return added.cast("long")
 
 
 class Measure(NamedTuple):
@@ -126,6 +126,17 @@ class UnreachableFieldError(ValueError):
     """No chain of many-to-one relationships leads from a measure's table to a field."""
 
 
+class _Hop(NamedTuple):
+    """A foreign key that is still to be followed, and the fields that lie behind it."""
+
+    column: str
+    parent: str
+    fields: tuple[str, ...]
+
+
+_Route = tuple[_Hop, ...]
+
+
 def _table_of(field: str) -> str:
     return field.partition(".")[0]
 
@@ -144,10 +155,8 @@ def _link_towards(table: str, field: str) -> ForeignKey | None:
     return None
 
 
-def _sort_fields(
-    table: str, fields: Iterable[str]
-) -> tuple[list[str], dict[ForeignKey, list[str]]]:
-    """The table's own fields, and the others by the link that leads to them."""
+def _sort_fields(table: str, fields: Iterable[str]) -> tuple[list[str], _Route]:
+    """The table's own fields, and the first hops on the way to the others."""
     own, linked = [], defaultdict(list)
     for field in fields:
         if _table_of(field) == table:
@@ -156,35 +165,57 @@ def _sort_fields(
             linked[link].append(field)
         else:
             raise UnreachableFieldError(f"Measures of {table} cannot be sliced by {field}")
-    return own, linked
+    hops = (_Hop(link.column, link.parent, tuple(behind)) for link, behind in linked.items())
+    return own, tuple(sorted(hops))
 
 
-def _own_columns(fields: Iterable[str]) -> list[Column]:
-    return [F.col(field.partition(".")[2]).alias(_column_for(field)) for field in fields]
+def _length(route: _Route) -> int:
+    """The number of joins that it takes to reach all fields."""
+    return sum(1 + _length(_sort_fields(hop.parent, hop.fields)[1]) for hop in route)
 
 
-def _with_linked_fields(
-    tables: Tables, rows: DataFrame, linked: Mapping[ForeignKey, Sequence[str]]
-) -> DataFrame:
-    for link, fields in linked.items():
-        own, further = _sort_fields(link.parent, fields)
-        keys = [link.column, *(onward.column for onward in further)]
-        parents = tables.rows(link.parent, *keys, *_own_columns(own))
-        parents = _with_linked_fields(tables, parents, further)
-        rows = lookup(rows, parents.select(link.column, *map(_column_for, fields)), link.column)
-    return rows
+def _own_columns(fields: Iterable[str]) -> list[Column]:
+    return [F.col(field.partition(".")[2]).alias(_column_for(field)) for field in fields]
 
 
 def _tallied(
     tables: Tables, table: str, tallies: Sequence[Tally], keys: Sequence[str], own: Sequence[str]
 ) -> DataFrame:
-    """One table's tallies, per foreign key and own field."""
-    grain = dict.fromkeys([*keys, *(t.column for t in tallies if t.kind == "distinct")])
+    """What a table's rows add to its tallies, beside their foreign keys and own fields."""
     inputs = [t.column for t in tallies if t.column] + [t.only[0] for t in tallies if t.only]
-    rows = tables.rows(table, *dict.fromkeys([*grain, *inputs]), *_own_columns(own))
-    return rows.groupBy(*grain, *map(_column_for, own)).agg(
-        F.count("*").alias("rows"), *(tally.aggregate().alias(tally.name) for tally in tallies)
-    )
+    rows = tables.rows(table, *dict.fromkeys([*keys, *inputs]), *_own_columns(own))
+    grain = [*keys, *map(_column_for, own)]
+    if distinct := [tally.column for tally in tallies if tally.kind == "distinct"]:
+        merged = (
+            (F.max if tally.kind == "distinct" else F.sum)(tally.contribution()).alias(tally.name)
+            for tally in tallies
+        )
+        rows = rows.groupBy(*dict.fromkeys([*grain, *distinct])).agg(*merged)
+    else:
+        rows = rows.withColumns({tally.name: tally.contribution() for tally in tallies})
+    return rows.select(*grain, F.lit(1).alias("rows"), *(tally.name for tally in tallies))
+
+
+def _added_up(rows: DataFrame, grain: Iterable[str], amounts: Collection[str]) -> DataFrame:
+    return rows.groupBy(*grain).agg(*(F.sum(n).alias(n) for n in rows.columns if n in amounts))
+
+
+def _one_hop_up(
+    tables: Tables, rows: DataFrame, route: _Route, amounts: Collection[str]
+) -> tuple[DataFrame, _Route]:
+    """Trade the route's first key for its parent's fields and keys; also, the route from there."""
+    hop, *others = route
+    own, further = _sort_fields(hop.parent, hop.fields)
+    keys = [hop.column, *(onward.column for onward in further)]
+    parents = tables.rows(hop.parent, *keys, *_own_columns(own))
+    grain = [name for name in rows.columns if name not in amounts]
+    rows = _added_up(rows, grain, amounts)
+    # With one row per key none is hot, and the join can keep the partitioning of the sums.
+    if grain == [hop.column]:
+        joined = rows.join(parents, hop.column, "left")
+    else:
+        joined = lookup(rows, parents, hop.column)
+    return joined.drop(hop.column), tuple(sorted([*others, *further]))
 
 
 def _matches(field: str, allowed: object) -> Column:
@@ -200,24 +231,17 @@ def _totals(
     where: Mapping[str, object],
 ) -> DataFrame:
     """The tallies for every group that a row of the ``sources`` falls into."""
-    partials, routes = defaultdict(list), {}
+    amounts, waiting = {"rows", *(tally.name for tally in tallies)}, defaultdict(list)
     for table in sources:
-        own, linked = _sort_fields(table, dict.fromkeys([*by, *where]))
+        own, route = _sort_fields(table, dict.fromkeys([*by, *where]))
         counted = [tally for tally in tallies if tally.table == table]
-        # Tables with the same foreign keys share one join to their parents.
-        keys = tuple(link.column for link in linked)
-        partials[keys].append(_tallied(tables, table, counted, keys, own))
-        routes[keys] = linked
-    placed = stacked(
-        _with_linked_fields(tables, stacked(partials[keys]), linked)
-        for keys, linked in routes.items()
-    )
-    return (
-        placed.where(all_of(_matches(field, allowed) for field, allowed in where.items()))
-        .groupBy(*map(_column_for, by))
-        .agg(F.sum("rows").alias("rows"), *(F.sum(t.name).alias(t.name) for t in tallies))
-        .drop("rows")
-    )
+        waiting[route].append(_tallied(tables, table, counted, [hop.column for hop in route], own))
+    # The rows with the longest way go first, and so catch up with those that start further up.
+    while route := max(waiting, key=_length):
+        rows, onward = _one_hop_up(tables, stacked(waiting.pop(route)), route, amounts)
+        waiting[onward].append(rows)
+    wanted = all_of(_matches(field, allowed) for field, allowed in where.items())
+    return _added_up(stacked(waiting[()]).where(wanted), map(_column_for, by), amounts).drop("rows")
 
 
 def _attach(result: DataFrame, totals: DataFrame, by: Sequence[str]) -> DataFrame:

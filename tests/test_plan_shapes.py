@@ -82,6 +82,15 @@ def test_measures_and_scores_share_one_pass_over_the_readings(spark, awkward):
     assert len(scans_of("fact_daily_reading", measures)) == 1
 
 
+def test_measures_of_several_tables_share_each_sum_and_join(spark, awkward):
+    measures = ["monthly_recurring_revenue", "offers", "customer_count"]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        report = reporting.measure_report(spark, awkward, measures, {"in": "dim_geography.region"})
+        assert [len(scans_of(name, report)) for name in ("dim_customer", "dim_geography")] == [2, 1]
+        # Both sides of the joins to accounts, customers and areas, and the regions' totals.
+        assert physical_plan(report).count("Exchange") == 7
+
+
 def test_messages_are_not_shuffled_for_routing(spark, empty):
     plan = physical_plan(messages.message_routing(spark, empty))
     assert not re.search(r"(Exchange|Aggregate).*\bmessage#", plan)
