@@ -29,6 +29,8 @@ VERTEX = ("vertex_type", "vertex_id")
 EDGE_COLUMNS = ("edge_type", "src_type", "src_id", "dst_type", "dst_id")
 
 _STEP = (*VERTEX, "next_type", "next_id")
+# A level with a vertex for every so many steps uses up enough of them to store the rest anew.
+_STEPS_PER_VERTEX = 8
 
 
 def _vertices_of(tables: Tables, entity: Entity) -> DataFrame:
@@ -119,9 +121,20 @@ def _both_ways(graph: DataFrame) -> DataFrame:
     return graph.select(F.inline(F.array(step("src", "dst"), step("dst", "src"))))
 
 
+def _arrivals(taken: DataFrame) -> DataFrame:
+    onward = taken.select("next_type", "next_id", F.col("hops") + 1, "origin")
+    return onward.toDF(*VERTEX, "hops", "origin")
+
+
 def _one_hop_from(reached: DataFrame, steps: DataFrame) -> DataFrame:
-    onward = lookup(steps, reached, VERTEX, "inner")
-    return onward.select("next_type", "next_id", F.col("hops") + 1, "origin").toDF(*reached.columns)
+    return _arrivals(lookup(steps, reached, VERTEX, "inner"))
+
+
+def _use_up_steps(reached: DataFrame, steps: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Where the steps from the reached vertices lead, and all other steps, out of one join."""
+    marked = lookup(steps, reached, VERTEX).withColumn("taken", F.isnotnull("hops").cast("int"))
+    marked = materialize(marked, partition_by="taken")
+    return _arrivals(marked.where("taken = 1")), marked.where("taken = 0").select(*_STEP)
 
 
 def distances(graph: DataFrame, starts: DataFrame) -> DataFrame:
@@ -129,14 +142,21 @@ def distances(graph: DataFrame, starts: DataFrame) -> DataFrame:
 
     Each reachable vertex gets its least number of ``hops``, and as ``origin`` the lowest id among
     the starts at that distance. Every level is stored, which keeps plans short on long paths. The
-    neighbours of a level lie at most one level back, so older levels are not read again.
+    neighbours of a level lie at most one level back, so older levels are not read again. A large level
+    takes its steps out of the graph, so that later levels neither scan nor shuffle them.
     """
     steps = materialize(_both_ways(graph))
     origins = {"hops": F.lit(0).cast("long"), "origin": F.col("vertex_id")}
     levels = [materialize(starts.select(*VERTEX).withColumns(origins))]
-    while not levels[-1].isEmpty():
+    steps_left = steps.count()
+    while steps_left and (size := levels[-1].count()):
+        if size * _STEPS_PER_VERTEX < steps_left:
+            arrivals = _one_hop_from(levels[-1], steps)
+        else:
+            arrivals, steps = _use_up_steps(levels[-1], steps)
+            steps_left = steps.count()
         nearest = (
-            stacked([_one_hop_from(levels[-1], steps), *levels[-2:]])
+            stacked([arrivals, *levels[-2:]])
             .groupBy(*VERTEX)
             .agg(F.min(F.struct("hops", "origin")).alias("nearest"))
             .select(*VERTEX, "nearest.*")

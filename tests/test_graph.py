@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from carelake.operators import ontology
-from carelake.operators.graph import edges
+from carelake.operators.graph import distances, edges
+from carelake.operators.joins import lookup
 from carelake.plans import graph
 from carelake.plans.inputs import Source
 from tests.helpers import by_key, records, specified
@@ -50,6 +51,24 @@ def test_reach_follows_a_chain_to_its_end(spark, landing):
     assert by_key(reached, "vertex_id", "hops")["V13"] == 25
 
 
+def test_the_steps_of_a_large_level_are_not_joined_again(spark, monkeypatch):
+    # A hub with 200 spokes, of which one leads on to two more vertices: 202 edges, 404 steps.
+    links = [*(("hub", f"spoke{n}") for n in range(200)), ("spoke0", "near"), ("near", "far")]
+    typed = {name: F.lit("Node") for name in ("src_type", "dst_type")}
+    links = spark.createDataFrame(links, "src_id string, dst_id string").withColumns(typed)
+    joined = []
+
+    def counting(steps, *arguments):
+        joined.append(steps.count())
+        return lookup(steps, *arguments)
+
+    monkeypatch.setattr("carelake.operators.graph.lookup", counting)
+    start = spark.sql("SELECT 'Node' AS vertex_type, 'hub' AS vertex_id")
+    hops = by_key(distances(links, start), "vertex_id", "hops")
+    assert (len(hops), hops["spoke7"], hops["far"]) == (203, 1, 3)
+    assert joined == [404, 404, 203, 203]
+
+
 def test_entities_resolve_by_name_or_synonym(spark, awkward):
     published = graph.graph_vertices(spark, awkward, entities=["Truck Roll", "workorder", "tariff"])
     expected = [row for row in specified("graph_vertices", awkward) if row["vertex_type"] == "Plan"]
