@@ -27,6 +27,8 @@ CAPACITY = 2048
 ID_BYTES = 4
 
 _PIECES_PER_BUCKET = 256
+# One task adds up the sizes of a length's buckets, so beyond this many they grow larger instead.
+_MOST_BUCKETS = 2**20
 _SLOTS = "length long, first_rank long, stop_rank long, copies long, origin long, stride long"
 
 
@@ -121,7 +123,10 @@ def _cut(batch: pa.RecordBatch, encoder: Encoder, capacity: int, end_id: int) ->
 
 def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """Number the pieces of each length from 0, in hash buckets so that no length is a hot key."""
-    sizes = ((length, -(-count // _PIECES_PER_BUCKET)) for length, count in histogram.items())
+    sizes = (
+        (length, min(-(-count // _PIECES_PER_BUCKET), _MOST_BUCKETS))
+        for length, count in histogram.items()
+    )
     sizes = literal_rows(pieces.sparkSession, sizes, StructType.fromDDL("length long, of long"))
     bucketed = pieces.join(F.broadcast(sizes), "length").withColumn(
         "bucket", F.pmod(F.xxhash64("doc_id", "start"), "of")
