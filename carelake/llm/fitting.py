@@ -96,6 +96,18 @@ class Logistic:
     weights: np.ndarray
     bias: float
 
+    def __reduce__(self) -> tuple:
+        """Most hashed columns have no weight, so only the others travel to the executors."""
+        used = np.flatnonzero(self.weights).astype(np.int32)
+        return self.from_sparse, (used, self.weights[used], len(self.weights), self.bias)
+
+    @classmethod
+    def from_sparse(cls, used: np.ndarray, values: np.ndarray, width: int, bias: float) -> Logistic:
+        """The model with the given weights in some of its columns, and 0 in the others."""
+        weights = np.zeros(width)
+        weights[used] = values
+        return cls(weights, bias)
+
     @classmethod
     def fit(cls, features: Features, labels: np.ndarray, penalty: float = 1.0) -> Logistic:
         """Fit with a ridge penalty on all parameters, so that any sample has a solution."""

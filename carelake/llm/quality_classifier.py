@@ -133,7 +133,8 @@ def _matrix(view: pa.Array | pa.ChunkedArray) -> SparseRows:
 def _fit(view: str, *examples: pa.Table) -> Logistic:
     """A logistic regression that penalizes a feature less, the more it goes with a class.
 
-    Otherwise a few telltale words would drown among the many that tell nothing.
+    Otherwise a few telltale words would drown among the many that tell nothing. A feature that only
+    one example has would just memorize it, and gets no weight.
     """
     parts = (table.select([view, "label"]) for table in examples)
     rows = pa.concat_tables(parts, promote_options="default")
@@ -141,12 +142,12 @@ def _fit(view: str, *examples: pa.Table) -> Logistic:
     share = labels.sum() / max(len(labels), 1)
     noise = share * (1 - share) * np.bincount(features.columns, features.values**2, _COLUMNS)
     deviations = np.abs((labels - share) @ features) / np.sqrt(noise + 1e-12)
-    emphasis = np.maximum(deviations - _CHANCE_DEVIATIONS, 1)
+    used = np.bincount(features.columns, minlength=_COLUMNS) > 1
+    emphasis, place = used * np.maximum(deviations - _CHANCE_DEVIATIONS, 1), np.cumsum(used)
     values = features.values * emphasis[features.columns]
-    used, columns = np.unique(features.columns, return_inverse=True)
-    compact = SparseRows(columns, values, features.bounds, len(used))
-    fitted = Logistic.fit(compact, labels, _PENALTIES[view])
-    return Logistic(np.bincount(used, fitted.weights, _COLUMNS) * emphasis, fitted.bias)
+    features = SparseRows(place[features.columns], values, features.bounds, place[-1] + 1)
+    fitted = Logistic.fit(features, labels, _PENALTIES[view])
+    return Logistic(fitted.weights[place] * emphasis, fitted.bias)
 
 
 def _examples(described: DataFrame, chosen: DataFrame) -> pa.Table:

@@ -1,5 +1,6 @@
 """The line model and the co-trained classifier, on held-out text and against enumeration."""
 
+import pickle
 import random
 from itertools import pairwise, product
 
@@ -74,6 +75,14 @@ def test_a_logistic_fit_recovers_the_weights():
     assert [*fitted.weights, fitted.bias] == pytest.approx([2, -1, 0, 0.5], abs=0.08)
 
 
+def test_a_model_travels_without_its_empty_columns():
+    model = Logistic.from_sparse(np.array([3, 70_000]), np.array([0.1, -2.0]), 2**20, 0.5)
+    sent = pickle.dumps(model)
+    received = pickle.loads(sent)
+    assert len(sent) < 1000
+    assert np.array_equal(received.weights, model.weights) and received.bias == 0.5
+
+
 def test_statistics_equal_their_definition(spark, line_model, sample_texts):
     fifth = "a b c d e " * 2 + " ".join(map(str, range(40)))
     lines = "x y\nx y\r\nx y\n \n \n\nx  y\nx y"
