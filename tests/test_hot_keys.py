@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from carelake.operators.joins import fan_out, latest_preceding, lookup
 from carelake.operators.ranking import numbered, numbered_within, top_per_group
+from carelake.plans.service import approx_service_percentiles
 from tests.helpers import assert_same_rows, by_key, physical_plan, records, settings
 
 # Makes a few megabytes behave like a large table: nothing is broadcast or merged into one task.
@@ -45,6 +46,23 @@ def test_a_hot_key_is_split_even_when_the_parents_were_just_grouped(spark):
     assert "skew=true" not in physical_plan(expected)
 
 
+def test_the_readings_of_a_wholesale_account_meet_its_area_in_several_tasks(spark, landing):
+    rng, owners = random.Random(5), [0 if n % 2 else 1 + n % 99 for n in range(40_000)]
+    folder = landing(
+        dim_customer=[{"customer_id": f"C{n}", "geo_id": f"G{min(n, 1)}"} for n in range(100)],
+        dim_account=[{"account_id": f"A{n}", "customer_id": f"C{n}"} for n in range(100)],
+        fact_daily_reading=[
+            {"account_id": f"A{owner}", "circuit_id": n, "latency_ms": rng.uniform(0, 100)}
+            for n, owner in enumerate(owners)
+        ],
+    )
+    areas = approx_service_percentiles(spark, folder)
+    rows = areas.collect()
+    assert {row.geo_id: row.readings for row in rows} == {"G0": 20_000, "G1": 20_000}
+    assert [row.latency_p95 for row in rows] == pytest.approx([95, 95], abs=1)
+    assert "skew=true" in physical_plan(areas)
+
+
 def test_lookup_matches_keys_of_different_widths(spark):
     rows = spark.range(3).select(F.col("id").cast("int"))
     assert lookup(rows, spark.range(3), "id", "inner").count() == 3
