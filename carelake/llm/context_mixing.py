@@ -1,29 +1,33 @@
 """A byte-level language model by logistic context mixing (Mahoney, 2005).
 
 A byte is predicted bit by bit. Several contexts, the last few bytes and the current word, each
-look up how often a 0 and a 1 followed them in one hashed table. A mixer adds their log-odds with
-weights that a gate selects by the bit's place and the evidence for the longest context, and an
-adaptive probability map refines the result.
+look up how often a 0 and a 1 followed them. A mixer adds their log-odds with weights that a gate
+selects by the bit's place and the evidence for the longest context, and an adaptive probability
+map refines the result.
 
 A byte and its context fit one 64-bit *gram*, with the byte on top. Spark counts the grams of all
-training texts exactly and folds them into the table. The mixer and the map then learn online, in
-one pass over the grams. That pass is shared among tasks, whose results add up. Scoring does not
-change the model, so a text's score depends neither on other scored texts nor on partitioning.
+training texts exactly and sums them by context, each under a key of its own. A bounded number of
+frequent contexts is broadcast; a gram gets the counts of all others from a join. The mixer and the
+map then learn online, in one pass over the grams. That pass is shared among tasks, whose results
+add up. Scoring does not change the model, so a text's score depends neither on other scored texts
+nor on partitioning.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm import arrays, frames, words
+from carelake.llm import arrays, context_counts, frames, words
+from carelake.llm.context_counts import FREQUENT_FOLLOWERS, HeldCounts
 from carelake.sources.workspace import materialize
 
 _BITS = np.arange(8)
@@ -31,28 +35,27 @@ _EVIDENCE_STEPS = (1, 3, 10, 50, 500)
 _GATES = len(_BITS) * (len(_EVIDENCE_STEPS) + 1)
 _MAP_REACH = 12
 _MAP_CELLS = 256 * 2 * _MAP_REACH
-_COUNT_LIMIT = np.iinfo(np.uint16).max
-_LOG_OF_COUNT = np.log(np.arange(_COUNT_LIMIT + 1) + 0.4).astype(np.float32)
+_PRIOR_COUNT = 0.4
 _PRIOR_PRECISION = 10.0
 
 _BYTES_AT_ONCE = 2 << 20
 _GRAMS_AT_ONCE = 4096
 _GRAMS_PER_STEP = 512
 _GRAMS_PER_LEARNER = 50_000
+_MEAN_COUNTS_PER_PORTION = 4
 _REMEMBERED_BITS = 21
 
 
 @dataclass(frozen=True)
 class Contexts:
-    """How many preceding bytes each predictor sees, and the size of their common table.
+    """How many preceding bytes each predictor sees.
 
     One more predictor sees the current word, as far as the longest order reaches. All but the
     longest order also see the text's last byte outside ASCII, however far back, which hints at its
-    language. The table takes four bytes a slot, however large the corpus.
+    language.
     """
 
     orders: tuple[int, ...] = (1, 2, 3, 4)
-    table_bits: int = 23
 
     def __post_init__(self):
         if not self.orders or list(self.orders) != sorted(self.orders) or self.orders[-1] > 6:
@@ -78,8 +81,11 @@ class Contexts:
                 grams[early + seen] &= _top_bytes(seen + 1)
             yield grams | accents[start : start + len(grams)]
 
-    def slots(self, grams: np.ndarray) -> np.ndarray:
-        """The table slots by gram, bit and predictor. The longest order comes last."""
+    def keys(self, grams: np.ndarray) -> np.ndarray:
+        """The contexts by gram and predictor. The longest order comes last.
+
+        A key spells out the context's bytes and its predictor, so no two contexts share one.
+        """
         history, word = grams << 8, np.zeros_like(grams)
         in_word = np.ones(len(grams), bool)
         for order in range(1, self.orders[-1] + 1):
@@ -87,29 +93,32 @@ class Contexts:
             word = np.where(in_word, history & _top_bytes(order), word)
         contexts = np.column_stack([word, *(history & _top_bytes(order) for order in self.orders)])
         contexts[:, :-1] |= (grams[:, None] & 0xFF) << 8
-        hashes = arrays.mixed(contexts + np.arange(1, self.predictors + 1, dtype=np.uint64))
-        salts = arrays.mixed(_known_bits(grams).astype(np.uint64)) | 1
-        return ((salts[:, :, None] * hashes[:, None, :]) >> (64 - self.table_bits)).view(np.int64)
+        return contexts.view(np.int64) + np.arange(1, self.predictors + 1)
 
 
 def _top_bytes(count: int) -> np.uint64:
     return np.uint64(2**64 - 2 ** (64 - 8 * count))
 
 
+def _bytes(grams: np.ndarray) -> np.ndarray:
+    return (grams >> 56).astype(np.int64)
+
+
 def _bits(grams: np.ndarray) -> np.ndarray:
     """The bits of each gram's byte, highest first."""
-    return ((grams >> 56).astype(np.int64)[:, None] >> (7 - _BITS)) & 1
+    return (_bytes(grams)[:, None] >> (7 - _BITS)) & 1
 
 
 def _known_bits(grams: np.ndarray) -> np.ndarray:
     """For each bit of each gram's byte, the bits before it behind a leading 1."""
-    return ((grams >> 56).astype(np.int64)[:, None] | 256) >> (8 - _BITS)
+    return (_bytes(grams)[:, None] | 256) >> (8 - _BITS)
 
 
 def _predictions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The predictors' log-odds and the mixer's gate, from counts of zeros and ones."""
-    log_odds = _LOG_OF_COUNT[counts[..., 1]] - _LOG_OF_COUNT[counts[..., 0]]
-    evidence = counts[:, :, -1, 0].astype(np.int32) + counts[:, :, -1, 1]
+    logs = np.log(counts.astype(np.float32) + _PRIOR_COUNT)
+    log_odds = logs[..., 1] - logs[..., 0]
+    evidence = counts[:, :, -1, 0] + counts[:, :, -1, 1]
     return log_odds, np.searchsorted(_EVIDENCE_STEPS, evidence, side="right") * len(_BITS) + _BITS
 
 
@@ -131,21 +140,40 @@ def byte_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class MixingModel:
-    """A trained model. It remembers the cost of recent grams, as most of them come again."""
+    """The part of a model that tasks hold; ``complete`` if all its contexts are ``frequent``.
+
+    It remembers the cost of recent grams, as most of them come again.
+    """
 
     contexts: Contexts
-    table: np.ndarray
+    frequent: HeldCounts
+    complete: bool
     weights: np.ndarray
     corrections: np.ndarray
     _recent: np.ndarray | None = field(default=None, repr=False)
 
-    def gram_bits(self, grams: np.ndarray) -> np.ndarray:
-        """The information in each gram's byte, given its context, in bits."""
-        inputs, gates = _predictions(self.table.take(self.contexts.slots(grams), axis=0))
+    def counts(self, grams: np.ndarray, joined: HeldCounts | None = None) -> np.ndarray:
+        """The zeros and ones by gram, bit and predictor; none for a context that was never seen."""
+        keys = self.contexts.keys(grams)
+        counts = np.zeros((len(grams), len(_BITS), self.contexts.predictors, 2), np.int64)
+        self.frequent.fill(counts, keys, _bytes(grams))
+        if joined is not None:
+            joined.fill(counts, keys, _bytes(grams))
+        return counts
+
+    def gram_bits(self, grams: np.ndarray, joined: HeldCounts | None = None) -> np.ndarray:
+        """The information in each gram's byte, given its context, in bits.
+
+        Without their ``joined`` rare contexts, it is NaN for the grams that may have one.
+        """
+        inputs, gates = _predictions(self.counts(grams, joined))
         log_odds = np.einsum("gbp,gbp->gb", inputs, self.weights.take(gates, axis=0))
         log_odds += self.corrections[_map_cells(grams, log_odds)]
         against = np.where(_bits(grams), -log_odds, log_odds)
-        return np.logaddexp(0, against).sum(axis=1, dtype=np.float64) / np.log(2)
+        bits = np.logaddexp(0, against).sum(axis=1, dtype=np.float64) / np.log(2)
+        if joined is None and not self.complete:
+            bits[self.frequent.lacks(self.contexts.keys(grams)).any(axis=1)] = np.nan
+        return bits
 
     def _remembered_bits(self, grams: np.ndarray) -> np.ndarray:
         if self._recent is None:
@@ -164,40 +192,75 @@ class MixingModel:
         found["bits"][missed] = bits[inverse]
         return found["bits"]
 
-    def text_bits(self, stream: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The information in each text of a :func:`byte_stream`, in bits."""
-        parts = [self._remembered_bits(grams).copy() for grams in self.contexts.grams(stream)]
-        return arrays.sums(np.concatenate(parts), bounds)
+    def text_bits(self, stream: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """The bits of each text of a :func:`byte_stream`, and a list of the grams left out of them.
 
+        The cost of those grams comes from :func:`joined_bits`.
+        """
+        parts, rare_grams = [], []
+        for grams in self.contexts.grams(stream):
+            parts.append(self._remembered_bits(grams).copy())
+            rare_grams.append(grams[np.isnan(parts[-1])].view(np.int64))
+        bits = np.concatenate(parts)
+        rare = np.flatnonzero(np.isnan(bits))
+        bits[rare] = 0
+        return arrays.sums(bits, bounds), pa.LargeListArray.from_arrays(
+            np.searchsorted(rare, bounds), np.concatenate(rare_grams)
+        )
 
-def _bit_counts(batch: pa.RecordBatch, contexts: Contexts) -> frames.Columns:
+
+def _byte_counts(batch: pa.RecordBatch, contexts: Contexts) -> frames.Columns:
     keys, counts = frames.numbers(batch, "key", "count")
     grams = keys.view(np.uint64)
-    outcomes = 2 * contexts.slots(grams) + _bits(grams)[:, :, None]
-    outcomes, counts = arrays.totals_by_key(outcomes.ravel(), np.repeat(counts, outcomes[0].size))
-    return {"slot": outcomes // 2, "seen": counts, "ones": counts * (outcomes % 2)}
+    return {
+        "context": contexts.keys(grams).ravel(),
+        "byte": np.repeat(_bytes(grams), contexts.predictors),
+        "count": np.repeat(counts, contexts.predictors),
+    }
+
+
+def _with_rare_contexts(
+    grams: DataFrame, model: Broadcast[MixingModel], rare_contexts: DataFrame
+) -> DataFrame:
+    """Give each distinct gram the ``rare`` rows of its contexts, at most one for each predictor."""
+
+    def lacking(batch: pa.RecordBatch) -> frames.Columns:
+        (keys,) = frames.numbers(batch, "key")
+        contexts = model.value.contexts.keys(keys.view(np.uint64))
+        gram, predictor = np.nonzero(model.value.frequent.lacks(contexts))
+        return {"key": keys[gram], "context": contexts[gram, predictor]}
+
+    found = (
+        frames.map_batches(grams.select("key"), lacking, "key long, context long")
+        .join(rare_contexts, "context")
+        .groupBy("key")
+        .agg(F.collect_list(F.struct("context", "followers")).alias("rare"))
+    )
+    return grams.join(found, "key", "left")
 
 
-def _table(grams: DataFrame, contexts: Contexts) -> np.ndarray:
-    """The zeros and ones of each slot. Counts beyond the limit are scaled down together."""
-    counts = frames.map_batches(
-        grams.sortWithinPartitions(F.shiftleft("key", 8)),
-        partial(_bit_counts, contexts=contexts),
-        "slot int, seen long, ones long",
-    )
-    seen, ones = F.sum("seen"), F.sum("ones")
-    scale = F.least(F.lit(1), (_COUNT_LIMIT - 1) / seen)
-    totals = counts.groupBy("slot").agg(
-        F.ceil((seen - ones) * scale).cast("int").alias("zeros"),
-        F.ceil(ones * scale).cast("int").alias("ones"),
-    )
-    slot, *outcomes = frames.numbers(totals.toArrow(), "slot", "zeros", "ones")
-    table = np.zeros((1 << contexts.table_bits, 2), np.uint16)
-    table[slot] = np.column_stack(outcomes)
-    return table
+def _joined(rows: pa.RecordBatch | pa.Table) -> HeldCounts:
+    found = pc.list_flatten(rows["rare"])
+    return HeldCounts(pa.table(found.flatten(), ["context", "followers"]))
+
 
+def joined_bits(
+    grams: DataFrame, model: Broadcast[MixingModel], rare_contexts: DataFrame
+) -> DataFrame:
+    """The ``bits`` of each distinct gram ``key``, be its contexts frequent, rare or never seen."""
 
-def _learn(share: pa.Table, table: np.ndarray, contexts: Contexts) -> pa.Table:
+    def costs(batch: pa.RecordBatch) -> frames.Columns:
+        (keys,), joined = frames.numbers(batch, "key"), _joined(batch)
+        parts = np.array_split(keys.view(np.uint64), len(keys) // _GRAMS_AT_ONCE + 1)
+        bits = [model.value.gram_bits(part, joined) for part in parts]
+        return {"key": keys, "bits": np.concatenate(bits)}
+
+    distinct = materialize(grams.select("key").distinct())
+    rows = _with_rare_contexts(distinct, model, rare_contexts)
+    return frames.map_batches(rows, costs, "key long, bits double")
+
+
+def _learn(share: pa.Table, model: MixingModel) -> pa.Table:
     """One online pass with Newton steps: predict a few grams, then adapt to their errors.
 
     A gram's own occurrence is taken out of the counts, so the mixer learns how far to trust each
@@ -206,8 +269,13 @@ def _learn(share: pa.Table, table: np.ndarray, contexts: Contexts) -> pa.Table:
     cell of the map the same.
     """
     keys, counts = frames.numbers(share, "key", "count")
-    order = np.argsort(arrays.mixed(keys.view(np.uint64)))
-    size = contexts.predictors
+    # A frequent gram comes in portions, all over the pass. At once, it would throw the mixer off.
+    portions = np.ceil(counts / (_MEAN_COUNTS_PER_PORTION * counts.mean())).astype(np.int64)
+    owners, counts = arrays.owners(portions), counts / portions
+    turns = arrays.mixed(keys.view(np.uint64))[owners] + arrays.ranges(0, portions).view(np.uint64)
+    order = owners[np.argsort(arrays.mixed(turns))]
+    joined = None if model.complete else _joined(share)
+    size = model.contexts.predictors
     prior = _PRIOR_PRECISION * np.eye(size)
     precision, departure = np.zeros((_GATES, size, size)), np.zeros((_GATES, size))
     map_precision, corrections = np.zeros(_MAP_CELLS), np.zeros(_MAP_CELLS)
@@ -215,7 +283,7 @@ def _learn(share: pa.Table, table: np.ndarray, contexts: Contexts) -> pa.Table:
         grams, times = keys[step].view(np.uint64), counts[step, None]
         bits = _bits(grams)
         own = np.stack([1 - bits, bits], axis=-1)[:, :, None, :]
-        inputs, gates = _predictions(table[contexts.slots(grams)] - own)
+        inputs, gates = _predictions(model.counts(grams, joined) - own)
         log_odds = np.einsum("gbp,gbp->gb", inputs, 1 / size + departure[gates])
 
         error, curvature = _error_and_curvature(log_odds, bits)
@@ -240,29 +308,43 @@ def _learn(share: pa.Table, table: np.ndarray, contexts: Contexts) -> pa.Table:
     return pa.table({"place": np.flatnonzero(values), "value": values[values != 0]})
 
 
-def train(docs: DataFrame, contexts: Contexts = Contexts()) -> MixingModel:
-    """Learn from every ``text``. Without any, the model finds all bytes equally likely."""
+def train(
+    docs: DataFrame, contexts: Contexts = Contexts(), frequent_followers: int = FREQUENT_FOLLOWERS
+) -> tuple[MixingModel, DataFrame | None]:
+    """Learn from every ``text``. Without any, the model finds all bytes equally likely.
+
+    Returns the part of the model that tasks hold, and the other contexts unless it is complete.
+    """
 
     def grams_of(batch: pa.RecordBatch) -> np.ndarray:
         return np.concatenate(list(contexts.grams(byte_stream(batch["text"])[0])))
 
     grams = materialize(frames.key_counts(docs.select("text"), grams_of))
-    table = _table(grams, contexts)
-    shared_table = docs.sparkSession.sparkContext.broadcast(table)
+    seen = frames.map_batches(
+        grams, partial(_byte_counts, contexts=contexts), "context long, byte int, count long"
+    )
+    frequent, rare = context_counts.split(context_counts.totals(seen), frequent_followers)
+    size = contexts.predictors
+    start = MixingModel(
+        contexts, frequent, rare is None, np.full((_GATES, size), 1 / size), np.zeros(_MAP_CELLS)
+    )
+    shared = docs.sparkSession.sparkContext.broadcast(start)
     learners = grams.count() // _GRAMS_PER_LEARNER + 1
+    if rare is not None:
+        grams = _with_rare_contexts(grams, shared, rare)
     shares = grams.withColumn("learner", F.pmod(F.xxhash64("key"), F.lit(learners)))
     tasks = min(learners, docs.sparkSession.sparkContext.defaultParallelism)
     learned = shares.repartition(tasks, "learner").groupBy("learner").applyInArrow(
-        lambda share: _learn(share, shared_table.value, contexts), "place long, value double"
+        lambda share: _learn(share, shared.value), "place long, value double"
     )
     pooled = learned.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
-    shared_table.unpersist()
+    shared.unpersist()
 
-    size = contexts.predictors
     cuts = np.cumsum([_GATES * size * size, _GATES * size, _MAP_CELLS, _MAP_CELLS])
     values = np.bincount(*frames.numbers(pooled, "place", "value"), cuts[-1])
     precision, pull, map_precision, map_pull = np.split(values, cuts[:-1])
     precision = precision.reshape(_GATES, size, size) + _PRIOR_PRECISION * np.eye(size)
     weights = 1 / size + np.linalg.solve(precision, pull.reshape(_GATES, size, 1))[:, :, 0]
     corrections = map_pull / (map_precision + _PRIOR_PRECISION)
-    return MixingModel(contexts, table, weights.astype(np.float32), corrections.astype(np.float32))
+    weights, corrections = weights.astype(np.float32), corrections.astype(np.float32)
+    return replace(start, weights=weights, corrections=corrections), rare

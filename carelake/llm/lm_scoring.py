@@ -2,7 +2,8 @@
 
 The baseline rests on the exact count of every training word. That vocabulary grows with the
 corpus, so only a bounded number of the most frequent words is broadcast. All others, none of
-which can then be a hot key, get their counts from a join.
+which can then be a hot key, get their counts from a join. The mixing model's contexts grow with
+the corpus too, and are divided in the same way.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm import arrays, context_mixing, frames
+from carelake.llm.context_counts import FREQUENT_FOLLOWERS
 from carelake.llm.context_mixing import Contexts, MixingModel
 from carelake.llm.words import Words
 from carelake.sources.workspace import materialize
@@ -27,15 +29,17 @@ FREQUENT_WORDS = 500_000
 _END = 0
 _SMOOTHING = 0.5
 _READING = (
-    "n_bytes long, bits double, n_tokens long, n_known long, log_counts double, rare array<long>"
+    "n_bytes long, bits double, rare_grams array<long>, "
+    "n_tokens long, n_known long, log_counts double, rare array<long>"
 )
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The mixing model, and the ``count`` of each training token by its hash ``key``."""
+    """The mixing model with its rare contexts, and the ``count`` of each token by hash ``key``."""
 
     mixing: MixingModel
+    rare_contexts: DataFrame | None
     vocabulary: DataFrame
 
 
@@ -43,18 +47,25 @@ def _tokens(words: Words) -> np.ndarray:
     return np.insert(words.hashes(), words.bounds[1:], _END).view(np.int64)
 
 
-def train(docs: DataFrame, contexts: Contexts = Contexts()) -> LanguageModel:
-    """Learn from every ``text``, with A to Z in lower case; a repeated row counts again."""
+def train(
+    docs: DataFrame, contexts: Contexts = Contexts(), frequent_followers: int = FREQUENT_FOLLOWERS
+) -> LanguageModel:
+    """Learn from every ``text``, with A to Z in lower case; a repeated row counts again.
+
+    ``frequent_followers`` bounds the pairs of a context and a next byte that are broadcast, and
+    does not change any score.
+    """
     vocabulary = frames.key_counts(
         docs.select("text"), lambda batch: _tokens(Words(pc.ascii_lower(batch["text"])))
     )
-    return LanguageModel(context_mixing.train(docs, contexts), materialize(vocabulary))
+    mixing, rare_contexts = context_mixing.train(docs, contexts, frequent_followers)
+    return LanguageModel(mixing, rare_contexts, materialize(vocabulary))
 
 
 def _read(
     texts: pa.Array, model: MixingModel, frequent: np.ndarray, counts: np.ndarray
 ) -> frames.Columns:
-    """The model's bits, the sums over the frequent tokens, and a list of the other tokens."""
+    """The sums over the frequent grams and tokens, and lists of the other grams and tokens."""
     words = Words(pc.ascii_lower(texts))
     stream, byte_bounds = words.spaced()
     tokens, bounds = _tokens(words), arrays.bounds_of(words.counts + 1)
@@ -65,9 +76,11 @@ def _read(
     log_counts = log_counts[coded.indices.to_numpy()]
     rare = np.flatnonzero(log_counts == 0)
     rare_bounds = np.searchsorted(rare, bounds)
+    bits, rare_grams = model.text_bits(stream, byte_bounds)
     return {
         "n_bytes": np.diff(byte_bounds),
-        "bits": model.text_bits(stream, byte_bounds),
+        "bits": bits,
+        "rare_grams": rare_grams,
         "n_tokens": np.diff(bounds),
         "n_known": np.diff(bounds - rare_bounds),
         "log_counts": arrays.sums(log_counts, bounds),
@@ -93,12 +106,13 @@ def score(docs: DataFrame, model: LanguageModel, frequent_words: int = FREQUENT_
     train_tokens, distinct = int(count @ words), int(words.sum())
     rare_count = int(count[np.cumsum(words) > frequent_words].max(initial=0))
     frequent = model.vocabulary.where(F.col("count") > rare_count).toArrow().sort_by("key")
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (model.mixing, *frames.numbers(frequent, "key", "count"))
-    )
+    shared = docs.sparkSession.sparkContext.broadcast(frames.numbers(frequent, "key", "count"))
+    mixing = docs.sparkSession.sparkContext.broadcast(model.mixing)
 
     rows = docs.select("doc_id", "text")
-    read = frames.with_computed(rows, lambda texts: _read(texts, *shared.value), _READING, "text")
+    read = frames.with_computed(
+        rows, lambda texts: _read(texts, mixing.value, *shared.value), _READING, "text"
+    )
     read = materialize(read.drop("text").withColumn("row", F.monotonically_increasing_id()))
     rare_known = (
         read.select("row", F.explode("rare").alias("key"))
@@ -109,6 +123,12 @@ def score(docs: DataFrame, model: LanguageModel, frequent_words: int = FREQUENT_
             F.sum(F.log10(F.col("count") + _SMOOTHING)).alias("rare_log_counts"),
         )
     )
+    bits = F.col("bits")
+    if model.rare_contexts is not None:
+        grams = read.select("row", F.explode("rare_grams").alias("key"))
+        costs = context_mixing.joined_bits(grams, mixing, model.rare_contexts)
+        rare_bits = grams.join(costs, "key").groupBy("row").agg(F.sum("bits").alias("rare_bits"))
+        read, bits = read.join(rare_bits, "row", "left"), bits + F.zeroifnull("rare_bits")
     n_known = F.col("n_known") + F.zeroifnull("rare_known")
     base_score = (
         F.col("log_counts")
@@ -122,6 +142,6 @@ def score(docs: DataFrame, model: LanguageModel, frequent_words: int = FREQUENT_
         n_known.alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         base_score.alias("base_score"),
-        (-F.col("bits") * math.log10(2)).alias("score"),
-        (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
+        (-bits * math.log10(2)).alias("score"),
+        (bits / F.col("n_bytes")).alias("bits_per_byte"),
     )

@@ -15,7 +15,7 @@ from tests.helpers import by_key, records
 from tests.llm.corpus import ODD_TEXTS, documents, junk, lowered, prose, words_of
 
 TRAINING = [*map(prose, range(400)), *ODD_TEXTS]
-SMALL = Contexts(table_bits=19)
+CONTEXTS = Contexts()
 
 
 def tokens_of(text):
@@ -32,12 +32,28 @@ def assert_baseline(row, text, counts):
 
 def bits_per_byte(mixing, texts):
     stream, bounds = context_mixing.byte_stream(pa.array(texts))
-    return mixing.text_bits(stream, bounds).sum() / len(stream)
+    bits, left_out = mixing.text_bits(stream, bounds)
+    assert len(left_out.flatten()) == 0
+    return bits.sum() / len(stream)
+
+
+def bits_in_context(text):
+    """For each bit of a text and each predictor: all that the predictor sees, and the bit."""
+    data = "".join(f"{word} " for word in words_of(lowered(text))).encode() + b"\n"
+    accent = None
+    for at, byte in enumerate(data):
+        history = data[max(at - 4, 0) : at].rjust(4, b"\0")
+        word = history.rpartition(b" ")[2].rjust(4, b"\0")
+        seen = [(word, accent), *((history[-order:], accent) for order in (1, 2, 3)), history]
+        digits = f"{byte:08b}"
+        for place, bit in enumerate(digits):
+            yield from (((*context, digits[:place]), bit) for context in enumerate(seen))
+        accent = byte if byte >= 0x80 else accent
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return lm_scoring.train(documents(spark, TRAINING), SMALL)
+    return lm_scoring.train(documents(spark, TRAINING), CONTEXTS)
 
 
 @pytest.mark.parametrize("frequent_words", [0, 50, 10**6])
@@ -51,6 +67,39 @@ def test_the_baseline_is_exact_however_many_words_are_broadcast(spark, model, fr
         assert -math.inf < rows[doc_id]["score"] < 0 < rows[doc_id]["bits_per_byte"]
 
 
+def test_every_context_has_its_own_exact_counts(spark):
+    training = [*TRAINING[:40], *ODD_TEXTS, "x" * 70_000]
+    mixing = lm_scoring.train(documents(spark, training)).mixing
+    counts = Counter(pair for text in training for pair in bits_in_context(text))
+    for text in [*ODD_TEXTS, prose(1), prose(1000), junk(1)]:
+        expected = [counts[seen, bit] for seen, _ in bits_in_context(text) for bit in "01"]
+        stream, _ = context_mixing.byte_stream(pa.array([text], pa.string()))
+        grams = np.concatenate(list(mixing.contexts.grams(stream)))
+        assert np.array_equal(mixing.counts(grams).ravel(), expected)
+
+
+def test_contexts_that_were_never_seen_give_no_evidence(spark):
+    mixing = lm_scoring.train(documents(spark, TRAINING)).mixing
+    # No UTF-8 text has the byte 0xFF, with which all these contexts end.
+    unseen = (b"\n\0\0a" + bytes([a, b]) + b"\xffe" for a in range(256) for b in range(256))
+    assert np.ptp(mixing.gram_bits(np.frombuffer(b"".join(unseen), "<u8"))) == 0
+
+
+@pytest.mark.parametrize("frequent_followers", [0, 3000])
+def test_scores_are_the_same_however_many_contexts_are_broadcast(spark, model, frequent_followers):
+    divided = lm_scoring.train(documents(spark, TRAINING), CONTEXTS, frequent_followers)
+    assert len(divided.mixing.frequent._cells) <= frequent_followers
+    assert model.rare_contexts is None and divided.rare_contexts.count() > 0
+    texts = [*ODD_TEXTS, prose(1), prose(1), junk(1), prose(1001, lines=3000)]
+    docs = documents(spark, texts, ids=[None, None, *(at // 2 for at in range(2, len(texts)))])
+    found, expected = (
+        sorted((row["score"], row["bits_per_byte"]) for row in records(lm_scoring.score(docs, m)))
+        for m in (divided, model)
+    )
+    assert found == [pytest.approx(pair, rel=1e-9) for pair in expected]
+    assert records(lm_scoring.score(documents(spark, []), divided)) == []
+
+
 @pytest.mark.parametrize("context", [b"\0\0\0\0", b"the ", b"kalo", b"\xff#?!"])
 def test_the_chances_of_all_next_bytes_add_up_to_one(model, context):
     grams = np.frombuffer(b"".join(bytes(3) + context + bytes([b]) for b in range(256)), "<u8")
@@ -60,7 +109,7 @@ def test_the_chances_of_all_next_bytes_add_up_to_one(model, context):
 def test_grams_see_their_own_text_only_even_across_parts(monkeypatch):
     monkeypatch.setattr(context_mixing, "_BYTES_AT_ONCE", 5)
     texts = [b"ab c\xa9defghi \n", b"\n", b"h \n", b"ijklmnopq \n"]
-    grams = np.concatenate(list(SMALL.grams(np.frombuffer(b"".join(texts), np.uint8))))
+    grams = np.concatenate(list(CONTEXTS.grams(np.frombuffer(b"".join(texts), np.uint8))))
     assert grams.tobytes() == b"".join(
         (b"\xa9" if 0xA9 in text[:at] else b"\n") + text[: at + 1][-5:].rjust(7, b"\0")
         for text in texts
@@ -70,15 +119,15 @@ def test_grams_see_their_own_text_only_even_across_parts(monkeypatch):
 
 def test_remembered_costs_equal_computed_ones(model):
     stream, bounds = context_mixing.byte_stream(pa.array([prose(7, 300) + "\0" * 9]))
-    direct = sum(model.mixing.gram_bits(grams).sum() for grams in SMALL.grams(stream))
+    direct = sum(model.mixing.gram_bits(grams).sum() for grams in CONTEXTS.grams(stream))
     for _ in range(2):
-        assert model.mixing.text_bits(stream, bounds)[0] == pytest.approx(direct, rel=1e-9)
+        assert model.mixing.text_bits(stream, bounds)[0][0] == pytest.approx(direct, rel=1e-9)
 
 
 def test_learned_mixing_beats_each_predictor_and_their_mean_on_held_out_text(model):
     held_out, mixing = [prose(seed) for seed in range(1000, 1100)], model.mixing
     learned = bits_per_byte(mixing, held_out)
-    for weights in (*np.eye(SMALL.predictors), np.full(SMALL.predictors, 1 / SMALL.predictors)):
+    for weights in (*np.eye(CONTEXTS.predictors), np.full(CONTEXTS.predictors, 1 / CONTEXTS.predictors)):
         fixed = dataclasses.replace(
             mixing,
             weights=0 * mixing.weights + weights,
@@ -89,8 +138,21 @@ def test_learned_mixing_beats_each_predictor_and_their_mean_on_held_out_text(mod
     assert learned < 2 < 4 < bits_per_byte(mixing, [text[::-1] for text in held_out])
 
 
+def test_very_frequent_grams_do_not_throw_the_mixer_off(spark, sample_texts):
+    for fold in range(3):
+        training = [text for at, text in enumerate(sample_texts) if at % 3 != fold]
+        held_out = sample_texts[fold::3]
+        mixing, _ = context_mixing.train(documents(spark, training))
+        mean = dataclasses.replace(
+            mixing,
+            weights=0 * mixing.weights + 1 / CONTEXTS.predictors,
+            corrections=0 * mixing.corrections,
+        )
+        assert bits_per_byte(mixing, held_out) < bits_per_byte(mean, held_out)
+
+
 def test_an_untrained_model_and_odd_rows(spark):
-    untrained = lm_scoring.train(documents(spark, []), SMALL)
+    untrained = lm_scoring.train(documents(spark, []), CONTEXTS)
     rows = records(lm_scoring.score(documents(spark, ["a b"] * 3, ids=[1, 1, None]), untrained))
     found = [(r["n_tokens"], r["n_known"], r["base_score"], r["bits_per_byte"]) for r in rows]
     assert found == [pytest.approx((3, 0, 0, 8))] * 3
