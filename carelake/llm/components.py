@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelake.llm import arrays, frames
 from carelake.operators.joins import lookup
 from carelake.sources.workspace import materialize
 
+LINKS = "node long, root long"
+
+
+def forest(doc_ids: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]]) -> frames.Columns:
+    """At most one link per document, connecting the same documents as the pairs of rows do."""
+    ids, node = np.unique(doc_ids, return_inverse=True)
+    left, right = (node[np.concatenate(side)] for side in zip(*pairs))
+    roots = ids[arrays.lowest_connected(len(ids), left, right)]
+    return {"node": ids[ids != roots], "root": roots[ids != roots]}
+
 
 def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
     return edges.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("lowest"))

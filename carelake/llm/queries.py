@@ -18,14 +18,17 @@ from carelake.functions.text import or_empty
 from carelake.llm import (
     chat_format,
     decontamination,
+    filter_audit,
     frames,
     lm_scoring,
     near_dedup,
     packing,
+    periodic_runs,
     quality_classifier,
     quality_rules,
     substring_dedup,
 )
+from carelake.llm.jaccard_join import SimilarityJoin
 from carelake.llm.line_crf import LineCrf
 
 _FOLDS, _HELD_OUT_FOLD = 5, 1
@@ -72,12 +75,16 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _words_digest(text: str) -> Column:
+    """The SHA-256 of a text's words, joined by single spaces."""
+    return F.sha2(F.trim(F.regexp_replace(or_empty(text), r"[ \t-\r]{2,}|[\t-\r]", " ")), 256)
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses in repeated 20-word windows, and a digest of the rest."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    kept_words = F.trim(F.regexp_replace(or_empty("text"), r"[ \t-\r]{2,}|[\t-\r]", " "))
     return substring_dedup.remove_repeats(docs).select(
-        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+        "doc_id", "n_words", "n_removed", _words_digest("text").alias("kept_sha256")
     )
 
 
@@ -120,6 +127,41 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return leaks.select("doc_id", "contaminated", "matches")
 
 
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, what the five text filters A to E do at each step of each of their orders."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    labels = table(spark, folder, "labels").groupBy("doc_id")
+    labels = labels.agg(*(F.bool_or(F.col(name) == 1).alias(name) for name in ("quality", "toxic")))
+    return filter_audit.audit(
+        filter_audit.text_failures(docs).join(labels, "doc_id", "left"),
+        failures=dict(zip("ABCDE", filter_audit.TEXT_FILTERS, strict=True)),
+        part="lang",
+        losses={"good_lost": "quality", "toxic_lost": "toxic"},
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's most repeated run, with digests of all its runs and of the words left."""
+
+    def line(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+
+    collapsed = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    return collapsed.withColumn("top", periodic_runs.most_repeated("runs")).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.*",
+        F.expr("1000 * top.length DIV top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        _words_digest("text").alias("collapsed_sha256"),
+    )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The component of each document, under exact links at a Jaccard similarity of 0.8."""
+    return SimilarityJoin(table(spark, folder, "documents")).components()
+
+
 def _digests(batches: frames.Batches, template: chat_format.Template) -> Iterator[tuple]:
     for conv_id, pieces in groupby(frames.tuples(batches), itemgetter(0)):
         turns, loss, n_turns, loss_chars, formatted_chars = sha256(), sha256(), 0, 0, 0

@@ -14,10 +14,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from carelake.llm import arrays, frames
+from carelake.llm import arrays, equal_sets, frames
 from carelake.llm.words import Words, window_hashes
 
-SKETCH_COLUMNS = "n_shingles long, digest binary, sketch binary, bands array<long>"
+SKETCH_COLUMNS = f"{equal_sets.DIGEST_COLUMNS}, sketch binary, bands array<long>"
 
 _SHINGLES_AT_ONCE = 256
 
@@ -43,6 +43,11 @@ class Similarity:
         if self.bands * self.band_rows > self.samples or self.sketch_bits % 64:
             raise ValueError("Bands must fit the samples, and sketch bits be a multiple of 64")
 
+    @property
+    def floor(self) -> float:
+        """The lowest estimate for which a pair's full sets are compared."""
+        return self.percent / 100 - self.margin
+
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The distinct shingle hashes of each text, with A to Z in lower case.
@@ -73,10 +78,21 @@ def _min_hashes(sets: list[np.ndarray], samples: int) -> np.ndarray:
     return arrays.mixed(lowest + seeds)
 
 
-def _odd_sketches(samples: np.ndarray, bits: int) -> np.ndarray:
-    flipped = (samples % bits).astype(np.int64) + bits * np.arange(len(samples))[:, None]
-    flips = np.bincount(flipped.ravel(), minlength=bits * len(samples))
-    return np.packbits(flips.astype(np.uint8) & 1).reshape(len(samples), bits // 8)
+def parities(sets: list[np.ndarray], bits: int) -> np.ndarray:
+    """For each set of hashes, the bytes of a bitmap in which every hash has flipped one bit."""
+    owner = arrays.owners([len(each) for each in sets])
+    flipped = (np.concatenate(sets) % bits).astype(np.int64) + bits * owner
+    flips = np.bincount(flipped, minlength=bits * len(sets))
+    return np.packbits(flips.astype(np.uint8) & 1).reshape(len(sets), bits // 8)
+
+
+def differing_bits(left: pa.Array, right: pa.Array) -> np.ndarray:
+    """For each bitmap of one column and each of another, the population count of their XOR."""
+    counts = np.zeros((len(left), len(right)), np.int32)
+    rows, columns = (arrays.binary_as_rows(side, np.uint64).T.copy() for side in (left, right))
+    for own, other in zip(rows, columns):
+        counts += np.bitwise_count(own[:, None] ^ other)
+    return counts
 
 
 def sketch(texts: pa.Array, similarity: Similarity) -> frames.Columns:
@@ -85,19 +101,25 @@ def sketch(texts: pa.Array, similarity: Similarity) -> frames.Columns:
     samples = _min_hashes(sets, similarity.samples)
     banded = samples[:, : similarity.bands * similarity.band_rows]
     keys = banded.reshape(-1, similarity.band_rows).sum(axis=1).view(np.int64)
-    shingles, bounds = np.concatenate(sets), arrays.bounds_of([len(each) for each in sets])
-    digest = [arrays.sums(values, bounds) for values in (shingles, arrays.mixed(shingles))]
     return {
-        "n_shingles": np.diff(bounds),
-        "digest": arrays.rows_as_binary(np.column_stack(digest)),
-        "sketch": arrays.rows_as_binary(_odd_sketches(samples, similarity.sketch_bits)),
+        **equal_sets.digests(sets),
+        "sketch": arrays.rows_as_binary(parities(list(samples), similarity.sketch_bits)),
         "bands": pa.FixedSizeListArray.from_arrays(keys, similarity.bands),
     }
 
 
-def estimate(left: np.ndarray, right: np.ndarray, similarity: Similarity) -> np.ndarray:
-    """The Jaccard similarity that pairs of odd sketches, as rows of 64-bit words, suggest."""
+def _suggested_by(odd_bits: np.ndarray, similarity: Similarity) -> np.ndarray:
     bits = similarity.sketch_bits
-    odd_share = np.bitwise_count(left ^ right).sum(axis=-1) / bits
-    differing = -bits / 2 * np.log(np.maximum(1 - 2 * odd_share, 1e-9))
+    differing = -bits / 2 * np.log(np.maximum(1 - 2 * odd_bits / bits, 1e-9))
     return np.maximum(1 - differing / (2 * similarity.samples), 0)
+
+
+def estimate(left: np.ndarray, right: np.ndarray, similarity: Similarity) -> np.ndarray:
+    """The Jaccard similarity that pairs of odd sketches, as rows of 64-bit words, suggest."""
+    return _suggested_by(np.bitwise_count(left ^ right).sum(axis=-1), similarity)
+
+
+def close_pairs(left: pa.RecordBatch, right: pa.RecordBatch, similarity: Similarity) -> np.ndarray:
+    """Marks the pairs from two batches whose ``sketch`` is within the margin of the threshold."""
+    close = _suggested_by(np.arange(similarity.sketch_bits + 1), similarity) >= similarity.floor
+    return close[differing_bits(left["sketch"], right["sketch"])]

@@ -256,7 +256,8 @@ def find_repeats(
     return _chained(_matches(_one_per_id(docs), min_words, anchor_words))
 
 
-def _cut_out(texts: pa.Array, repeats: pa.Array) -> frames.Columns:
+def cut_out(texts: pa.Array, repeats: pa.Array) -> frames.Columns:
+    """The texts without the words from each ``start`` to its ``stop``, and the space after them."""
     words = Words(texts)
     origin = np.repeat(words.bounds[:-1], repeats.value_lengths().fill_null(0).to_numpy())
     start, stop = (origin + repeats.flatten().field(name).to_numpy() for name in ("start", "stop"))
@@ -296,4 +297,4 @@ def remove_repeats(
     repeats = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias(spans))
     marked = stacked([docs.where(F.col("doc_id").isNull()), named.join(repeats, "doc_id", "left")])
     schema = "text string, n_words long, n_removed long"
-    return frames.with_computed(marked, _cut_out, schema, "text", spans).drop(spans)
+    return frames.with_computed(marked, cut_out, schema, "text", spans).drop(spans)

@@ -7,7 +7,8 @@ import random
 import re
 import string
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, groupby
+from operator import eq, itemgetter
 
 import pyarrow as pa
 
@@ -54,6 +55,36 @@ def junk(seed, lines=3):
     return "\n".join(case(joint.join(some_words(rng, 20))) + joint for _ in range(lines))
 
 
+def numbered(prefix, start, stop):
+    """Words that differ only in their number."""
+    return " ".join(f"{prefix}{number}" for number in range(start, stop))
+
+
+def looping_texts():
+    """Texts with runs that nest, overlap, touch the ends, or just miss a limit."""
+    rng, fibonacci = random.Random(12), ["b", "a"]
+    while len(fibonacci[-1]) < 600:
+        fibonacci.append(fibonacci[-1] + fibonacci[-2])
+
+    def looped(period, length):
+        return " ".join(f"w{place % period}" for place in range(length))
+
+    def nested(depth):
+        if depth == 0:
+            return rng.choice(["a ", "b\n", "É\t ", "é "])
+        return "".join(nested(depth - 1) * rng.randint(1, 5) for _ in range(rng.randint(1, 3)))
+
+    limits = [(1, 23), (1, 24), (8, 23), (8, 24), (9, 26), (9, 27), (200, 599), (200, 650)]
+    return [
+        *(looped(*limit) for limit in limits),
+        *(f"Before {looped(*limit)} after" for limit in limits),
+        *("ha " * 12, "ha " * 12, "ha " * 12 + "Ha " + "ha " * 12),
+        " ".join(fibonacci[-1]),
+        ("x " * 30 + "y ") * 3,
+        *(nested(3) for _ in range(40)),
+    ]
+
+
 def documents(spark, texts, ids=None, **more):
     """A documents table of the texts, numbered from 0 unless ids are given."""
     ids = list(range(len(texts))) if ids is None else ids
@@ -89,6 +120,19 @@ def kept_words(texts, width=20):
     return kept
 
 
+def plain_runs(words, min_words=24, min_repeats=3):
+    """The start, length and smallest period of every run, found by trying each period in turn."""
+    periods = {}
+    for period in range(1, len(words) // min_repeats + 1):
+        start = 0
+        for recurs, stretch in groupby(map(eq, words, words[period:])):
+            size = len(list(stretch))
+            if recurs and size + period >= max(min_words, min_repeats * period):
+                periods.setdefault((start, size + period), period)
+            start += size
+    return sorted(((*span, period) for span, period in periods.items()), key=itemgetter(0, 2))
+
+
 def shingles_of(text):
     """The set of five-word shingles."""
     words = words_of(lowered(text))

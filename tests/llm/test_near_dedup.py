@@ -14,16 +14,13 @@ from tests.llm.corpus import (
     documents,
     lowest_reachable,
     near_duplicate_roots,
+    numbered,
     prose,
     shingles_of,
     some_words,
 )
 
 
-def numbered(prefix, start, stop):
-    return " ".join(f"{prefix}{number}" for number in range(start, stop))
-
-
 def hard_corpus():
     rng = random.Random(4)
     base, passage, cloud = some_words(rng, 150), " ".join(some_words(rng, 80)), []

@@ -1,21 +1,37 @@
 """The queries that SQL can restate give the same rows as their statement in DuckDB."""
 
+import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from carelake.llm import queries, sql_specs
-from tests.helpers import assert_same_rows, records, sql_rows
-from tests.llm.corpus import ODD_TEXTS
-
-
-@pytest.mark.parametrize(
-    ("query", "statement"),
-    [
-        (queries.repeated_passages, sql_specs.REPEATED_PASSAGES),
-        (queries.near_duplicate_groups, sql_specs.NEAR_DUPLICATE_GROUPS),
-    ],
-    ids=["repeated passages", "near-duplicate groups"],
-)
-def test_query_matches_its_statement(spark, landing, sample_texts, query, statement):
-    texts = [*ODD_TEXTS, *sample_texts, *ODD_TEXTS]
-    folder = landing(documents=[{"doc_id": at, "text": text} for at, text in enumerate(texts)])
-    assert_same_rows(records(query(spark, folder)), sql_rows(statement, folder))
+from tests.helpers import assert_same_rows, records
+from tests.llm.corpus import ODD_TEXTS, looping_texts
+
+
+def run_digests(spark, folder):
+    return queries.run_digests(queries.table(spark, folder, "documents"))
+
+
+STATEMENTS = {
+    queries.repeated_passages: sql_specs.REPEATED_PASSAGES,
+    queries.near_duplicate_groups: sql_specs.NEAR_DUPLICATE_GROUPS,
+    queries.filter_interactions: sql_specs.FILTER_INTERACTIONS,
+    queries.similar_documents: sql_specs.SIMILAR_DOCUMENTS,
+    run_digests: sql_specs.RUN_DIGESTS,
+}
+
+
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_query_matches_its_statement(spark, tmp_path, sample, sample_texts, query):
+    texts, codes = [*ODD_TEXTS, *sample_texts, *ODD_TEXTS, *looping_texts()], ["en", "", None]
+    rows = [{"doc_id": at, "text": text, "lang": codes[at % 3]} for at, text in enumerate(texts)]
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "documents.parquet")
+    (tmp_path / "labels.parquet").symlink_to(f"{sample}/labels.parquet")
+    with duckdb.connect(config={"temp_directory": ""}) as connection:
+        for name in ("documents", "labels"):
+            connection.read_parquet(f"{tmp_path}/{name}.parquet").create_view(name)
+        stated = connection.sql(STATEMENTS[query])
+        expected = [dict(zip(stated.columns, row)) for row in stated.fetchall()]
+    assert_same_rows(records(query(spark, str(tmp_path))), expected)
