@@ -20,6 +20,13 @@ from carelake.llm import arrays, frames, sketches
 _MARKS_PER_SHARD = 1_000_000
 
 
+def _in_lists(shard: np.ndarray, **columns: np.ndarray | pa.Array) -> frames.Columns:
+    """One row for each run of the same shard, which lists its values of each column."""
+    bounds = arrays.run_bounds(shard)
+    lists = {name: pa.LargeListArray.from_arrays(bounds, columns[name]) for name in columns}
+    return {"shard": shard[bounds[:-1]], **lists}
+
+
 def _deal(
     batches: frames.Batches, width: int, shards: int, stride: int
 ) -> Iterator[frames.Columns]:
@@ -43,16 +50,12 @@ def _deal(
 
         shard = ((shingles >> 32) * shards >> 32).view(np.int64)
         order = np.argsort(shard * (len(batch) + 1) + doc)
-        bounds, doc = arrays.run_bounds(shard), doc[order]
-        holders = batch["doc_id"].take(pa.array(doc, mask=doc == len(batch)))
-        yield {
-            "shard": shard[bounds[:-1]],
-            "marks": pa.LargeListArray.from_arrays(bounds, shingles[order].astype(np.int32)),
-            "holders": pa.LargeListArray.from_arrays(bounds, holders),
-        }
+        holders = batch["doc_id"].take(pa.array(doc[order], mask=doc[order] == len(batch)))
+        yield _in_lists(shard, marks=shingles[order].astype(np.int32), holders=holders)
 
 
-def _count(batch: pa.RecordBatch) -> frames.Columns:
+def _count(batch: pa.RecordBatch, shards: int) -> frames.Columns:
+    """For each document, how many marks of some shards only it has, in lists by hash of its id."""
     shard = np.repeat(batch["shard"].to_numpy(), batch["marks"].value_lengths().to_numpy())
     marks = (shard << 32) + batch["marks"].flatten().to_numpy()
     order = np.argsort(marks)
@@ -60,7 +63,15 @@ def _count(batch: pa.RecordBatch) -> frames.Columns:
     once = order[bounds[:-1][np.diff(bounds) == 1]]
     holders = batch["holders"].flatten().take(once).drop_null()
     doc_ids, counts = np.unique(holders.to_numpy(), return_counts=True)
-    return {"doc_id": doc_ids, "private": counts}
+
+    shard = arrays.mixed(doc_ids.view(np.uint64)) % shards
+    order = np.argsort(shard, kind="stable")
+    return _in_lists(shard[order], doc_ids=doc_ids[order], counts=counts[order])
+
+
+def _add_up(batch: pa.RecordBatch) -> frames.Columns:
+    listed = (batch[name].flatten().to_numpy() for name in ("doc_ids", "counts"))
+    return dict(zip(("doc_id", "private"), arrays.totals_by_key(*listed)))
 
 
 def at_least(texts: DataFrame, width: int, shingles: int, stride: int = 1) -> DataFrame:
@@ -73,8 +84,9 @@ def at_least(texts: DataFrame, width: int, shingles: int, stride: int = 1) -> Da
     deal = partial(_deal, width=width, shards=shards, stride=stride)
     lists = "shard long, marks array<int>, holders array<long>"
     dealt = frames.map_stream(texts.select("doc_id", "text"), deal, lists)
-    counts = frames.map_groups(dealt, "shard", _count, "doc_id long, private long")
-    return counts.groupBy("doc_id").agg(F.sum("private").alias("private"))
+    lists = "shard long, doc_ids array<long>, counts array<int>"
+    counts = frames.map_groups(dealt, "shard", partial(_count, shards=shards), lists)
+    return frames.map_groups(counts, "shard", _add_up, "doc_id long, private long")
 
 
 def may_link(percent: int, smallest: Column | str | None = None) -> Column:
