@@ -17,12 +17,30 @@ from carelake.sources.workspace import materialize
 IDENTITY = ["doc_id", "text_hash"]
 DIGEST_COLUMNS = "n_shingles long, digest binary"
 
+# The filter on wanted ids has 16 bits for each, in rows of 64 bits, up to this many rows.
+_IDS_PER_FILTER_ROW = 4
+_MAX_FILTER_ROWS = 1 << 20
+
 
 def identified(docs: DataFrame) -> DataFrame:
     """The texts with their ``IDENTITY``, which tells apart the rows that share an id."""
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
 
 
+def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the ``text`` to a stored table that has each ``IDENTITY`` once.
+
+    A bitmap of the wanted ids, of bounded size, keeps most other texts out of the join's shuffle.
+    """
+    size = min(wanted.count() // _IDS_PER_FILTER_ROW + 1, _MAX_FILTER_ROWS)
+    row = F.pmod(F.xxhash64("doc_id"), size)
+    bit = F.expr("shiftleft(1L, pmod(hash(doc_id), 64))")
+    bitmap = wanted.groupBy(row.alias("row")).agg(F.bit_or(bit).alias("bits"))
+    likely = identified(docs).withColumn("row", row).join(F.broadcast(bitmap), "row")
+    likely = likely.where(F.col("bits").bitwiseAND(bit) != 0).drop("row", "bits")
+    return likely.join(wanted, IDENTITY).dropDuplicates(IDENTITY).drop("text_hash")
+
+
 def digests(sets: list[np.ndarray]) -> frames.Columns:
     """The size and a 128-bit digest of each set."""
     shingles, bounds = np.concatenate(sets), arrays.bounds_of([len(each) for each in sets])

@@ -226,8 +226,8 @@ class SimilarityJoin:
         private = private_shingles.at_least(rows, self.shingle_words, shingles, stride=2)
         originals = self._classes.where("doc_id = node").join(private, "doc_id", "left")
         near = originals.where(F.col("ambiguous") | private_shingles.may_link(self.percent))
-        texts = rows.join(materialize(near.select(*IDENTITY)), IDENTITY, "left_semi")
-        return materialize(texts.dropDuplicates(IDENTITY).drop("text_hash"), compression="zstd")
+        texts = equal_sets.with_texts(materialize(near.select(*IDENTITY)), self.docs)
+        return materialize(texts, compression="zstd")
 
     @cached_property
     def _members(self) -> DataFrame:
