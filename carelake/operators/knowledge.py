@@ -1,42 +1,78 @@
-"""Help articles as records of the knowledge index."""
+"""Help articles as records of the knowledge index, and what an upload changes in that index."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelake.functions.arrays import present
 from carelake.functions.text import first_line, or_empty
+from carelake.operators import search
 from carelake.operators.joins import lookup
 from carelake.operators.ranking import numbered
+from carelake.session import no_rows, stacked
+from carelake.sources.articles import INDEX_SCHEMA
 
 _ID_PREFIX = "doc"
+_FIELDS = ("title", "content", "source")
+
+
+def _title() -> Column:
+    """The first line without its heading marks, or the file's stem if the article is empty."""
+    content = or_empty("content")
+    heading = F.trim(F.ltrim(first_line(content), F.lit("# ")), F.lit(" \t"))
+    return F.when(content == "", F.regexp_replace("source", r"\.md\z", "")).otherwise(heading)
 
 
 def index_records(articles: DataFrame) -> DataFrame:
     """Markdown articles, given as ``source`` (the file name) and ``content``, as index records.
 
-    Ids follow the order of the file names, and only those names are sorted. The title is the first
-    line without its heading marks, or the file's stem if the article is empty.
+    Ids follow the order of the file names, and only those names are sorted.
     """
     places = numbered(articles.select("source"), ["source"])
-    content = or_empty("content")
-    heading = F.trim(F.ltrim(first_line(content), F.lit("# ")), F.lit(" \t"))
-    stem = F.regexp_replace("source", r"\.md\z", "")
     return articles.join(places, "source").select(
         F.concat(F.lit(_ID_PREFIX), (F.col("position") - 1).cast("string")).alias("id"),
-        F.when(content == "", stem).otherwise(heading).alias("title"),
-        content.alias("content"),
+        _title().alias("title"),
+        or_empty("content").alias("content"),
         "source",
     )
 
 
-def as_articles(records: DataFrame) -> DataFrame:
-    """Index records in the form that is searched, with the number in their id as ``doc_id``."""
-    doc_id = F.substring_index("id", _ID_PREFIX, -1).cast("long")
-    return records.withColumns({"doc_id": doc_id, "text": F.col("content")})
+def uploaded_records(articles: DataFrame) -> DataFrame:
+    """A caller's articles, with an ``id`` and ``content``, as index records.
+
+    ``title`` and ``source`` may be given too. Of several rows with one id, the greatest by title
+    and content counts. A row without an id is an error.
+    """
+    given = stacked([articles, no_rows(articles.sparkSession, INDEX_SCHEMA).drop("id")])
+    checked = F.coalesce(F.col("id").cast("string"), F.raise_error("An article has no id"))
+    filled = {"id": checked, "title": F.coalesce("title", _title()), "content": or_empty("content")}
+    versions = given.withColumns(filled).groupBy("id")
+    return versions.agg(F.max(F.struct(*_FIELDS)).alias("fields")).select("id", "fields.*")
+
+
+def revisions(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """The records that are new or differ from the stored ones, with their ``former`` fields."""
+    former = stored.select("id", F.struct(*_FIELDS).alias("former"))
+    return records.join(former, "id", "left").where(~F.struct(*_FIELDS).eqNullSafe(F.col("former")))
+
+
+def signed_postings(revised: DataFrame) -> DataFrame:
+    """The postings of revised articles with the ``sign`` 1, and their former ones with -1."""
+
+    def version(sign: int, fields: Column) -> Column:
+        text, source = fields["content"].alias("text"), fields["source"].alias("source")
+        return F.when(fields.isNotNull(), F.struct(F.lit(sign).alias("sign"), text, source))
+
+    both = present(version(1, F.struct(*_FIELDS)), version(-1, F.col("former")))
+    return search.postings(revised.select(F.col("id").alias("doc_id"), F.inline(both)), "sign")
+
+
+def in_id_order() -> list[Column | str]:
+    """Orders search results by their record's id, such that ``doc9`` precedes ``doc10``."""
+    return [F.length("doc_id"), "doc_id"]
 
 
 def with_titles(found: DataFrame, records: DataFrame) -> DataFrame:
-    """Search results with the id, title and source of their index record."""
-    shown = as_articles(records).select("doc_id", "id", "title", "source")
-    return lookup(found, shown, "doc_id", "inner").drop("doc_id")
+    """Search results, which carry the ``id`` of a record, with its title and source."""
+    return lookup(found, records.drop("content"), "id", "inner")

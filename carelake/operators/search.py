@@ -1,80 +1,104 @@
 """Exact keyword search for a batch of questions, ranked by BM25.
 
 The ranking follows Robertson and Zaragoza, "The Probabilistic Relevance Framework" (2009). The
-index is two ordinary tables, of postings and of their frequencies.
-
-Questions are taken in blocks of bounded size, whose terms are broadcast to postings that lie by
-article. So only articles that share a term are scored, a common word is no hot key, and each task
-completes its scores and passes on only the best few.
+index is two ordinary tables, of postings and of their frequencies. Each question becomes one query
+for every scope, with posting lists of that scope alone, and ``max_score`` finds its best articles.
+Questions with the same tokens share their queries.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.arrays import present
 from carelake.functions.text import first_line, tokens
+from carelake.operators import max_score
 from carelake.operators.joins import lookup
-from carelake.operators.ranking import top_per_group
-from carelake.session import literal_rows, stacked
+from carelake.operators.max_score import TERMS_PER_BLOCK
+from carelake.session import literal_rows, stacked, together
 from carelake.sources.schemas import TEXT, record
 from carelake.sources.workspace import materialize
 
 ALL_SOURCES = "all"
 ARTICLES_SHOWN = 5
 K1, B = 1.2, 0.75
-TERMS_PER_BLOCK = 500_000
 
 # Every article also gets this token, which no text yields, so the postings describe the corpus.
 _PRESENCE = ""
 
 
-def postings(articles: DataFrame) -> DataFrame:
-    """How often each article uses each ``token``, with its ``length``. Its title counts twice."""
+def _words(articles: DataFrame) -> DataFrame:
     cores = articles.sparkSession.sparkContext.defaultParallelism
     if len(articles.inputFiles()) < cores:
         articles = articles.repartition(cores, "doc_id")
     return (
         articles.withColumn("words", tokens(F.concat_ws("\n", first_line("text"), "text")))
-        .withColumn("length", F.size("words"))
+        .withColumn("length", F.size("words").cast("long"))
         .withColumn("token", F.explode(F.array_append("words", _PRESENCE)))
-        .groupBy("token", "doc_id", "source", "length")
-        .agg(F.count("*").alias("tf"))
     )
 
 
-def frequencies(held: DataFrame) -> DataFrame:
-    """For each token of some postings: in how many articles it occurs, and their mean length."""
-    return held.groupBy("token").agg(F.count("*").alias("df"), F.avg("length").alias("mean_length"))
+def _counted(words: DataFrame, *keep: str) -> DataFrame:
+    return words.groupBy("token", "doc_id", "source", "length", *keep).agg(F.count("*").alias("tf"))
+
+
+def postings(articles: DataFrame, *keep: str) -> DataFrame:
+    """How often each article uses each ``token``, with its ``length``. Its title counts twice."""
+    return _counted(_words(articles), *keep)
+
+
+def frequencies(held: DataFrame, sign: Column | int = 1) -> DataFrame:
+    """For each token of some postings: in how many articles it occurs, and how often in all.
+
+    Both are plain sums, so postings whose ``sign`` is -1 take back what they once added.
+    """
+    occurrences = F.when(F.col("token") == _PRESENCE, F.col("length")).otherwise(F.col("tf"))
+    return held.groupBy("token").agg(
+        F.sum(F.lit(sign)).alias("df"), F.sum(sign * occurrences).alias("occurrences")
+    )
 
 
-def _asked(questions: DataFrame) -> DataFrame:
-    return questions.select("item_id", F.explode(F.array_distinct(tokens("text"))).alias("token"))
+def _corpus(counted: DataFrame) -> tuple[int, float]:
+    """The number of articles, and their mean length."""
+    totals = counted.where(F.col("token") == _PRESENCE).select("df", "occurrences").first()
+    return (totals.df, totals.occurrences / totals.df) if totals else (0, 0.0)
+
+
+def word_statistics(counted: DataFrame) -> DataFrame:
+    """The frequencies of all tokens, each with the number of articles and their mean length."""
+    articles, mean_length = _corpus(counted)
+    return counted.where(F.col("token") != _PRESENCE).withColumns(
+        {"article_count": F.lit(articles).cast("long"), "mean_length": F.lit(mean_length)}
+    )
 
 
 def vocabulary(questions: DataFrame) -> DataFrame:
-    """The tokens whose postings and frequencies are needed to answer the questions."""
+    """The tokens whose postings and frequencies the questions need, each with a ``number``."""
+    asked = questions.select(F.explode(tokens("text")).alias("token"))
     presence = literal_rows(questions.sparkSession, [(_PRESENCE,)], record(token=TEXT))
-    return materialize(stacked([_asked(questions).select("token"), presence]).distinct())
+    distinct = stacked([asked, presence]).distinct()
+    return materialize(distinct.withColumn("number", F.monotonically_increasing_id()))
+
+
+def _wordings(questions: DataFrame) -> DataFrame:
+    """Each ``item_id`` with its distinct ``words``, and a ``wording`` that stands for those."""
+    asked = questions.select("item_id", F.explode(tokens("text")).alias("token"))
+    asked = asked.groupBy("item_id").agg(F.sort_array(F.collect_set("token")).alias("words"))
+    return asked.withColumn("wording", F.unhex(F.sha2(F.array_join("words", " "), 256)))
 
 
-def _scores(held: DataFrame, terms: DataFrame, mean_length: float | None) -> DataFrame:
+def _scoped(held: DataFrame, scopes: Sequence[str], mean_length: float) -> DataFrame:
+    """The postings with their ``gain``, once for each scope. A token in a scope is a ``term``."""
     tf = F.col("tf")
     gain = (K1 + 1) * tf / (tf + K1 * (1 - B + B * F.try_divide("length", F.lit(mean_length))))
-    spark = held.sparkSession
-    # The join makes far more rows than it reads, so its partitions must not be merged by size.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        held.select("token", "doc_id", "source", gain.alias("gain"))
-        .repartition(tasks, "doc_id")
-        .join(F.broadcast(terms), "token")
-        .groupBy("doc_id", "source", "item_id")
-        .agg(F.sum(F.col("idf") * F.col("gain")).alias("score"))
-    )
+    own = F.array_position(F.lit(list(scopes)), F.col("source")) - 1
+    places = F.when(own > 0, F.array(F.lit(0), own)).otherwise(F.array(F.lit(0)))
+    scoped = held.where(F.col("token") != _PRESENCE).withColumn("scope", F.explode(places))
+    term = F.col("number") * len(scopes) + F.col("scope")
+    return scoped.select("token", "scope", term.alias("term"), "doc_id", gain.alias("gain"))
 
 
 def rank(
@@ -84,25 +108,32 @@ def rank(
     sources: Sequence[str] = (),
     limit: int = ARTICLES_SHOWN,
     terms_per_block: int = TERMS_PER_BLOCK,
+    ties: Sequence[Column | str] = ("doc_id",),
 ) -> DataFrame:
-    """Answer questions from postings and frequencies that cover their :func:`vocabulary`."""
+    """Answer questions from frequencies, and from postings joined to their :func:`vocabulary`."""
     if ALL_SOURCES in sources:
         raise ValueError(f"{ALL_SOURCES!r} names the search without a filter, and cannot be one")
-    corpus = counted.where(F.col("token") == _PRESENCE).select("df", "mean_length").first()
-    articles, mean_length = corpus or (0, None)
+    asked, scopes = _wordings(questions), [ALL_SOURCES, *dict.fromkeys(sources)]
+    in_scopes = F.posexplode(F.lit(scopes)).alias("scope", "scope_name")
+    queries = asked.drop("item_id").distinct().select("*", in_scopes)
+    queries, (articles, mean_length) = together(
+        held.sparkSession,
+        partial(materialize, queries.withColumn("query", F.monotonically_increasing_id())),
+        partial(_corpus, counted),
+    )
+
+    scoped = _scoped(held, scopes, mean_length)
+    lists = scoped.groupBy("token", "scope", "term")
+    lists = lists.agg(F.count("*").alias("postings"), F.max("gain").alias("best_gain"))
     idf = F.log(1 + (articles - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    terms = lookup(_asked(questions), counted, "token", "inner")
-    terms = materialize(terms.select("item_id", "token", idf.alias("idf")))
-    blocks = max(math.ceil(terms.count() / terms_per_block), 1)
-    block_of = F.pmod(F.xxhash64("item_id"), F.lit(blocks))
+    lists = lists.join(counted.select("token", idf.alias("weight")), "token")
+    wanted = queries.select("query", "scope", F.explode("words").alias("token"))
+    terms = lookup(wanted, lists, ["token", "scope"], "inner")
 
-    own_scope = F.when(F.col("source").isin(*sources), F.col("source"))
-    scopes = F.explode(present(F.lit(ALL_SOURCES), own_scope))
-    best_first = [F.rint(F.col("score") * 1e6).desc(), "doc_id"]
-    scored = (_scores(held, terms.where(block_of == block), mean_length) for block in range(blocks))
-    matches = stacked(scored).withColumn("scope", scopes)
-    ranked = top_per_group(matches, ["item_id", "scope"], best_first, limit)
-    return ranked.select("item_id", "scope", "position", "doc_id", "score")
+    found = max_score.best_documents(scoped, terms, limit, ties, terms_per_block)
+    askers = lookup(asked.drop("words"), queries.drop("words"), "wording", "inner")
+    answers = askers.join(found, "query")
+    return answers.selectExpr("item_id", "scope_name AS scope", "position", "doc_id", "score")
 
 
 def search(
@@ -117,5 +148,5 @@ def search(
     Articles have a ``doc_id``, ``text`` and ``source``; questions an ``item_id`` and ``text``.
     Scores that agree to six places tie, and the lower ``doc_id`` then comes first.
     """
-    held = materialize(postings(articles).join(vocabulary(questions), "token", "left_semi"))
+    held = materialize(_counted(_words(articles).join(vocabulary(questions), "token"), "number"))
     return rank(held, frequencies(held), questions, sources, limit, terms_per_block)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelake.operators import knowledge, search
 from carelake.session import literal_rows
@@ -13,27 +15,63 @@ from carelake.sources.landing import Landing
 from carelake.sources.schemas import TEXT, WHOLE, record
 from carelake.sources.workspace import materialize, output_folder
 
+log = logging.getLogger(__name__)
+
 INDEX_FOLDER = "knowledge_index"
 
 
+def _index_of(spark: SparkSession, warehouse: str) -> KnowledgeIndex:
+    return KnowledgeIndex(spark, f"{warehouse}/{INDEX_FOLDER}")
+
+
+def _upload(index: KnowledgeIndex, records: DataFrame) -> tuple[int, int]:
+    """Store the records that are new or changed. Returns their number, and how many are new.
+
+    Only their texts are tokenized, and those that they replace.
+    """
+    revised = materialize(knowledge.revisions(records, index.create().read(records.select("id"))))
+    stored, added = revised.agg(F.count("*"), F.count_if(F.col("former").isNull())).first()
+    if stored:
+        signed = materialize(knowledge.signed_postings(revised))
+        index.apply(revised, signed, search.frequencies(signed, F.col("sign")))
+    log.info("Stored %d records in the knowledge index, of which %d are new", stored, added)
+    return stored, added
+
+
 def knowledge_index_load(spark: SparkSession, landing: str, output: str | None = None) -> DataFrame:
     """Turn help articles into index records, and upsert them into the stored index.
 
-    The articles are the folder's ``documents`` table or, without one, its Markdown files. The
-    postings of the whole index are stored with it, so that a lookup reads no article text.
+    The articles are the folder's ``documents`` table or, without one, its Markdown files. Their
+    postings are stored with them, so that a lookup reads no article text.
     """
     folder = Landing(spark, landing)
     if "documents" in folder.names():
         articles = articles_from_table(folder.read("documents"))
     else:
         articles = articles_from_folder(spark, folder.folder)
-    index = KnowledgeIndex(spark, f"{output_folder(spark, output, 'warehouse')}/{INDEX_FOLDER}")
-    index.create().upsert(knowledge.index_records(articles))
-    postings = materialize(search.postings(knowledge.as_articles(index.read())))
-    index.store_terms(postings, search.frequencies(postings))
+    index = _index_of(spark, output_folder(spark, output, "warehouse"))
+    _upload(index, knowledge.index_records(articles))
     return index.read()
 
 
+def knowledge_upload(spark: SparkSession, warehouse: str, articles: str | DataFrame) -> DataFrame:
+    """Add articles to the stored index, or replace those of equal id, and leave the others alone.
+
+    ``articles`` is a table or Parquet folder with ``id`` and ``content``, and optionally ``title``
+    and ``source``. An upload takes effect as a whole or not at all, and repeating it writes
+    nothing. Returns how many articles were stored, and of those how many were added and replaced.
+    """
+    given = spark.read.parquet(articles) if isinstance(articles, str) else articles
+    stored, added = _upload(_index_of(spark, warehouse), knowledge.uploaded_records(given))
+    report = record(stored=WHOLE, added=WHOLE, replaced=WHOLE)
+    return literal_rows(spark, [(stored, added, stored - added)], report)
+
+
+def knowledge_statistics(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Each token of the stored index, with the articles that have it and its occurrences."""
+    return search.word_statistics(_index_of(spark, warehouse).frequencies())
+
+
 def knowledge_search(
     spark: SparkSession,
     landing: str,
@@ -48,12 +86,19 @@ def knowledge_search(
 def knowledge_lookup(
     spark: SparkSession,
     warehouse: str,
-    questions: Sequence[str],
+    questions: Sequence[str] | DataFrame,
     sources: Sequence[str] = (),
     limit: int = search.ARTICLES_SHOWN,
 ) -> DataFrame:
-    """Search a warehouse's stored knowledge index; ``item_id`` numbers the questions from 0."""
-    index = KnowledgeIndex(spark, f"{warehouse}/{INDEX_FOLDER}")
-    asked = literal_rows(spark, enumerate(questions), record(item_id=WHOLE, text=TEXT))
-    found = search.rank(*index.terms(search.vocabulary(asked)), asked, sources, limit)
-    return knowledge.with_titles(found, index.read())
+    """Search a warehouse's stored knowledge index.
+
+    ``questions`` is a table of ``item_id`` and ``text``, or some texts, which are numbered from 0.
+    """
+    if not isinstance(questions, DataFrame):
+        questions = literal_rows(spark, enumerate(questions), record(item_id=WHOLE, text=TEXT))
+    index, wanted = _index_of(spark, warehouse), search.vocabulary(questions)
+    held = materialize(index.postings(wanted).join(wanted, "token"))
+    counted = index.frequencies(wanted)
+    found = search.rank(held, counted, questions, sources, limit, ties=knowledge.in_id_order())
+    found = materialize(found.withColumn("id", F.col("doc_id")).drop("doc_id"))
+    return knowledge.with_titles(found, index.read(found.select("id")))

@@ -68,6 +68,11 @@ def concurrently(
         return [future.result() for future in running]
 
 
+def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """The results of different jobs, which are submitted side by side."""
+    return concurrently(spark, lambda job: job(), jobs)
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few report rows as a DataFrame that needs no Python worker to evaluate."""
     records = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows])

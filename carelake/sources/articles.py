@@ -2,31 +2,31 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carelake.functions.text import file_name
-from carelake.sources import files, slots, staging
-from carelake.sources.incremental import UpsertTable
-from carelake.sources.schemas import TEXT, record
-from carelake.sources.workspace import new_folder
-
-log = logging.getLogger(__name__)
+from carelake.session import stacked, together
+from carelake.sources import files, slots
+from carelake.sources.incremental import REMOVED, UpsertTable
+from carelake.sources.schemas import TEXT, WHOLE, record
+from carelake.sources.workspace import materialize, new_folder
 
 INDEX_SCHEMA = record(id=TEXT, title=TEXT, content=TEXT, source=TEXT)
 
 _ENDING = ".md"
 _HIDDEN = ("_", ".")
-_POSTINGS, _FREQUENCIES = "postings", "frequencies"
+_POSTINGS = record(token=TEXT, doc_id=TEXT, source=TEXT, length=WHOLE, tf=WHOLE)
+_FREQUENCIES = record(token=TEXT, df=WHOLE, occurrences=WHOLE)
 
 
-def articles_from_table(documents: DataFrame) -> DataFrame:
+def articles_from_table(documents: DataFrame, *keep: str) -> DataFrame:
     """Rows of a documents table as articles, each named after its ``doc_id``."""
     name = F.concat(F.col("doc_id").cast("string"), F.lit(_ENDING))
-    return documents.select(name.alias("source"), F.col("text").alias("content"))
+    return documents.select(name.alias("source"), F.col("text").alias("content"), *keep)
 
 
 def articles_from_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,40 +50,68 @@ def articles_from_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class KnowledgeIndex:
-    """The stored index records, and the tables by which they are searched."""
+    """The stored index records, and the postings and frequencies by which they are searched.
+
+    An upload writes its changes to all three tables under one batch number. The records come last,
+    and decide whether that batch counts. An object shows the index as it was when it was opened.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._path = spark, path
-        self._table = UpsertTable(spark, path, INDEX_SCHEMA, key=["id"])
+        def by_token(name: str, columns: StructType, *key: str) -> UpsertTable:
+            schema, key = StructType([*columns]).add(slots.SLOT, "integer"), (slots.SLOT, *key)
+            return UpsertTable(spark, f"{path}/{name}", schema, key, cluster_by=key)
+
+        self._spark = spark
+        self._records = UpsertTable(spark, path, INDEX_SCHEMA, key=["id"], cluster_by=["id"])
+        self._postings = by_token("postings", _POSTINGS, "token", "doc_id")
+        self._frequencies = by_token("frequencies", _FREQUENCIES, "token")
+        self._uploads = self._records.next_batch()
 
     def create(self) -> KnowledgeIndex:
         """Declare the index with its fields, or check that an existing one has the same."""
-        self._table.create()
+        for table in (self._records, self._postings, self._frequencies):
+            table.create()
         return self
 
-    def store_terms(self, postings: DataFrame, frequencies: DataFrame) -> None:
-        """Replace the postings and their frequencies together."""
-        with staging.replacement(self._spark, self._path) as staged:
-            ordered = slots.in_slot_order(postings, "token", "doc_id")
-            files.table_writer(ordered).parquet(f"{staged}/{_POSTINGS}")
-            ordered = slots.in_slot_order(frequencies, "token")
-            files.table_writer(ordered).parquet(f"{staged}/{_FREQUENCIES}")
-
-    def terms(self, tokens: DataFrame) -> list[DataFrame]:
-        """The stored postings and the stored frequencies of some tokens."""
-        if not files.exists(self._spark, f"{self._path}/{_POSTINGS}"):
-            raise LookupError(f"{self._path} cannot be searched; run knowledge_index_load first")
-        paths = (f"{self._path}/{name}" for name in (_POSTINGS, _FREQUENCIES))
-        return [slots.fetch(self._spark.read.parquet(path), tokens, "token") for path in paths]
-
-    def upsert(self, records: DataFrame) -> int:
-        """Replace the records with equal ids, add the others, and return how many were stored."""
-        batch = self._table.next_batch()
-        self._table.upsert(records, batch)
-        stored = self._table.changes_of(batch).count()
-        log.info("Stored %d records in the knowledge index", stored)
-        return stored
-
-    def read(self) -> DataFrame:
-        """All records."""
-        return self._table.read()
+    def read(self, ids: DataFrame | None = None) -> DataFrame:
+        """The records with the given ids, or all."""
+        return self._records.read(self._uploads, matching=ids)
+
+    def postings(self, tokens: DataFrame | None = None) -> DataFrame:
+        """The postings of the given tokens, or of all."""
+        return self._of_tokens(self._postings, tokens)
+
+    def frequencies(self, tokens: DataFrame | None = None) -> DataFrame:
+        """The frequencies of the given tokens, or of all."""
+        return self._of_tokens(self._frequencies, tokens)
+
+    def apply(self, records: DataFrame, signed: DataFrame, differences: DataFrame) -> None:
+        """Store records with their ``signed`` postings and the ``differences`` in frequency.
+
+        A former posting without a successor is removed, and so is a token that no article has left.
+        """
+
+        def store_postings() -> None:
+            versions = slots.in_slot_order(signed, "token", "doc_id").groupBy(*self._postings.key)
+            last = versions.agg(F.max(F.struct("sign", "source", "length", "tf")).alias("last"))
+            changes = last.select("*", "last.*").withColumn(REMOVED, F.col("sign") < 0)
+            self._postings.upsert(changes, self._uploads)
+
+        def store_frequencies() -> None:
+            moved = materialize(differences.where("df <> 0 OR occurrences <> 0"))
+            sums = (F.sum(name).alias(name) for name in ("df", "occurrences"))
+            totals = stacked([self.frequencies(moved), moved]).groupBy("token").agg(*sums)
+            changes = slots.in_slot_order(totals.withColumn(REMOVED, F.col("df") == 0), "token")
+            self._frequencies.upsert(changes, self._uploads)
+
+        for table in (self._postings, self._frequencies):
+            table.withdraw(self._uploads)
+        together(self._spark, store_postings, store_frequencies)
+        self._records.upsert(records, self._uploads)
+        self._uploads += 1
+
+    def _of_tokens(self, table: UpsertTable, tokens: DataFrame | None) -> DataFrame:
+        if not files.exists(self._spark, table.path) or table.next_batch() < self._uploads:
+            raise LookupError(f"{table.path} is missing; run knowledge_index_load on a new index")
+        narrowed = None if tokens is None else lambda rows: slots.narrowed(rows, tokens, "token")
+        return table.read(self._uploads, narrowed=narrowed).drop(slots.SLOT)

@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLOTS = 4096
-
-_SLOT = "key_slot"
+SLOT = "key_slot"
 
 
 def _slot_of(key: str) -> Column:
@@ -20,15 +19,20 @@ def _slot_of(key: str) -> Column:
 
 def in_slot_order(rows: DataFrame, key: str, *spread_by: str) -> DataFrame:
     """The rows as they are to be stored. ``spread_by`` lets a large key fill several files."""
-    order = (_SLOT, key, *spread_by)
-    slotted = rows.withColumn(_SLOT, _slot_of(key))
+    order = (SLOT, key, *spread_by)
+    slotted = rows.withColumn(SLOT, _slot_of(key))
     return slotted.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def fetch(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose key is among the wanted ones, which are read twice."""
+def narrowed(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The stored rows, with their slot, that have one of the wanted keys. Those are read twice."""
     touched = wanted.agg(F.collect_set(_slot_of(key))).first()[0]
     if len(touched) < SLOTS / 2:
         # As one piece of SQL, thousands of numbers take one call to the JVM instead of one each.
-        stored = stored.where(f"{_SLOT} IN ({', '.join(map(str, touched or [-1]))})")
-    return stored.drop(_SLOT).join(wanted.select(key).distinct(), key, "left_semi")
+        stored = stored.where(f"{SLOT} IN ({', '.join(map(str, touched or [-1]))})")
+    return stored.join(wanted.select(key).distinct(), key, "left_semi")
+
+
+def fetch(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key is among the wanted ones, as they were before they got a slot."""
+    return narrowed(stored, wanted, key).drop(SLOT)

@@ -1,12 +1,24 @@
 """The knowledge index and keyword search."""
 
 import math
+import random
+from functools import partial
+from pathlib import Path
 
 import pytest
 
+from carelake.operators import max_score
+from carelake.operators import search as ranking
 from carelake.operators.search import search
-from carelake.plans.knowledge import knowledge_index_load, knowledge_lookup
-from carelake.sources.incremental import read_table
+from carelake.plans.knowledge import (
+    knowledge_index_load,
+    knowledge_lookup,
+    knowledge_search,
+    knowledge_statistics,
+    knowledge_upload,
+)
+from carelake.sources import articles as stored_articles
+from carelake.sources.incremental import UpsertTable, read_table
 from carelake.sources.landing import Landing
 from tests.helpers import assert_same_rows, by_key, physical_plan, records, specified
 
@@ -75,3 +87,110 @@ def test_a_score_worked_out_by_hand_and_a_source_named_all(spark):
     )
     with pytest.raises(ValueError, match="without a filter"):
         search(articles, questions, ["all"])
+
+
+def made_up_text(rng, most_words):
+    """Words of which a few are very common, and most are rare."""
+    return " ".join(f"w{int(400 ** rng.random())}" for _ in range(rng.randint(1, most_words)))
+
+
+def test_pruning_skips_most_pairs_and_changes_no_row(spark, landing, monkeypatch):
+    rng = random.Random(4)
+    texts = [f"{made_up_text(rng, 3)}\n{made_up_text(rng, 60)}" for _ in range(500)]
+    # Seven copies of an article tie across the fifth place.
+    texts += texts[:50] * 6
+    rng.shuffle(texts)
+    questions = [made_up_text(rng, 25) for _ in range(40)] + ["w1", "w1 w2", "w399", "", None]
+    folder = landing(
+        documents=[
+            {"doc_id": n, "text": text, "source": f"src{n % 9}"} for n, text in enumerate(texts)
+        ],
+        benchmark=[{"item_id": n, "text": text} for n, text in enumerate(questions * 2)] * 2,
+    )
+    contenders, scored = max_score.contenders, []
+
+    def counting(postings, terms):
+        scored.append(contenders(postings, terms).count())
+        return contenders(postings, terms)
+
+    monkeypatch.setattr(max_score, "contenders", counting)
+    expected = specified("knowledge_search", folder)
+    assert_same_rows(records(knowledge_search(spark, folder)), expected)
+    monkeypatch.setattr(max_score, "_DEFERRED_SHARE", 1.0)
+    assert_same_rows(records(knowledge_search(spark, folder)), expected)
+    assert scored[0] < len(questions) * len(texts) / 8 and scored[0] < scored[1]
+
+
+def upload(spark, warehouse, texts):
+    given = spark.createDataFrame(list(texts.items()), "id string, content string")
+    return tuple(knowledge_upload(spark, str(warehouse), given).first())
+
+
+def index_tables(spark, warehouse):
+    index = stored_articles.KnowledgeIndex(spark, f"{warehouse}/knowledge_index")
+    return [records(table) for table in (index.read(), index.postings(), index.frequencies())]
+
+
+def test_uploads_leave_the_index_that_one_load_would(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_articles, "UpsertTable", partial(UpsertTable, snapshot_every=3))
+    rng, texts = random.Random(6), {}
+    for _ in range(4):
+        choices = [None, "", "same", *(made_up_text(rng, 20) for _ in range(9))]
+        revised = {f"id {rng.randrange(25)}": rng.choice(choices) for _ in range(12)}
+        upload(spark, tmp_path / "grown", revised)
+        texts |= revised
+    upload(spark, tmp_path / "fresh", texts)
+    folders = [str(tmp_path / name) for name in ("grown", "fresh")]
+    for grown, fresh in zip(*(index_tables(spark, folder) for folder in folders)):
+        assert_same_rows(grown, fresh)
+    questions = ["same", *(made_up_text(rng, 9) for _ in range(9))]
+    assert_same_rows(*(records(knowledge_lookup(spark, folder, questions)) for folder in folders))
+
+
+def test_an_upload_tokenizes_only_what_it_changes(spark, output, monkeypatch):
+    texts = {f"doc{n}": f"Title\nword{n} common" for n in range(30)}
+    assert upload(spark, output, texts) == (30, 30, 0)
+    postings, tokenized = ranking.postings, []
+
+    def watched(articles, *keep):
+        tokenized.append(sorted(row.text for row in articles.collect()))
+        return postings(articles, *keep)
+
+    monkeypatch.setattr(ranking, "postings", watched)
+    assert upload(spark, output, texts | {"extra": "common"}) == (1, 1, 0)
+    assert upload(spark, output, {"doc7": "Fresh"}) == (1, 0, 1)
+    written = sorted(Path(output).rglob("*"))
+    assert upload(spark, output, {"doc7": "Fresh"}) == (0, 0, 0)
+    assert sorted(Path(output).rglob("*")) == written
+    assert tokenized == [["common"], ["Fresh", texts["doc7"]]]
+
+    found = knowledge_lookup(spark, output, ["word7", "fresh", "title"], limit=3)
+    assert [(row.item_id, row.id) for row in found.orderBy("item_id", "position").collect()] == [
+        (1, "doc7"),
+        *((2, f"doc{n}") for n in range(3)),
+    ]
+    statistics = by_key(knowledge_statistics(spark, output), "token")
+    assert "word7" not in statistics
+    assert list(statistics["common"].values())[1:] == [30, 31, 31, (29 * 4 + 2 + 2) / 31]
+
+
+def test_an_upload_that_fails_leaves_no_trace_in_the_next(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_articles, "UpsertTable", partial(UpsertTable, snapshot_every=2))
+    upload(spark, tmp_path, {"a": "first"})
+    before, upsert = index_tables(spark, tmp_path), UpsertTable.upsert
+
+    def all_but_the_records(table, rows, batch):
+        if table.key == ["id"]:
+            raise OSError("simulated fault")
+        upsert(table, rows, batch)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated fault"):
+        patch.setattr(UpsertTable, "upsert", all_but_the_records)
+        upload(spark, tmp_path, {"a": "lost"})
+    for found, expected in zip(index_tables(spark, tmp_path), before):
+        assert_same_rows(found, expected)
+    upload(spark, tmp_path, {"b": "second"})
+    statistics = knowledge_statistics(spark, str(tmp_path))
+    assert by_key(statistics, "token", "df") == {"first": 1, "second": 1}
+    with pytest.raises(Exception, match="has no id"):
+        upload(spark, tmp_path, {None: "nameless"})
