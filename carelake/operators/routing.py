@@ -106,6 +106,11 @@ DEFAULT_JOURNEY = "CrossSell"
 DEFAULT_REASON = "no keyword or profile signal → default agent"
 KEYWORDS_IN_REASON = 6
 
+# How a decision names the signals of a profile.
+FIRST_BILL_NUDGE = "profile: first bill → Billing +1"
+OUTAGE_NUDGE = "profile: recent outage → ServiceRetention +1"
+RISK_NUDGE = "profile: high churn risk → ServiceRetention +1"
+
 SIGNAL_COLUMNS = (
     "customer_id",
     "account_id",
@@ -131,18 +136,19 @@ def keyword_hits(
     return prepared.withColumns(hits).select(*keep, *hits)
 
 
+def _with_signals(profiles: DataFrame, *keep: str) -> DataFrame:
+    """The primary account of each customer, and whether it points to billing or to service."""
+    billing = is_true("last_invoice_is_first_bill").alias("billing_signal")
+    service = is_true(F.col("recent_outage_exposure") | is_high_risk()).alias("service_signal")
+    return primary_accounts(profiles.select("customer_id", "account_id", billing, service, *keep))
+
+
 def profile_signals(profiles: DataFrame) -> DataFrame:
     """The customers whose primary account points to a journey before they have said a word.
 
     A first bill points to billing; a recent outage or high risk points to service.
     """
-    signals = profiles.select(
-        "customer_id",
-        "account_id",
-        is_true("last_invoice_is_first_bill").alias("billing_signal"),
-        is_true(F.col("recent_outage_exposure") | is_high_risk()).alias("service_signal"),
-    )
-    primary = primary_accounts(signals).drop("account_id")
+    primary = _with_signals(profiles).drop("account_id")
     return primary.where(F.col("billing_signal") | F.col("service_signal"))
 
 
@@ -156,6 +162,24 @@ def _reason(hits: Column, signal: Column, score: Column) -> Column:
     return F.concat(grounds, F.lit(" (score "), score.cast("string"), F.lit(")"))
 
 
+def _named(journeys: Sequence[Journey], what: str) -> list[str]:
+    return [f"{journey.prefix}_{what}" for journey in journeys]
+
+
+def _decided(messages: DataFrame, journeys: Sequence[Journey]) -> DataFrame:
+    """Add the scores, ``journey`` and ``reason`` to messages that have their hits and signals."""
+    scores, reasons = {}, []
+    for hits, flag, score in zip(*(_named(journeys, what) for what in ("hits", "signal", "score"))):
+        signal = is_true(flag) if flag in messages.columns else F.lit(False)
+        scores[score] = length_of(hits) + signal.cast("long")
+        reasons.append(_reason(F.col(hits), signal, F.col(score)))
+    top_score = F.greatest(*scores, F.lit(1))
+    wins = [F.col(score) == top_score for score in scores]
+    winner = first_match(zip(wins, (journey.name for journey in journeys)), DEFAULT_JOURNEY)
+    reason = first_match(zip(wins, reasons), DEFAULT_REASON)
+    return messages.withColumns(scores).withColumns({"journey": winner, "reason": reason})
+
+
 def route(
     hits: DataFrame,
     signals: DataFrame,
@@ -167,22 +191,31 @@ def route(
     A journey scores a point for each of its keywords, and one for a signal from the profile. With
     ``evidence``, the hits and signals of all journeys follow the reason.
     """
-    hit_columns = [f"{journey.prefix}_hits" for journey in journeys]
+    hit_columns, scores = _named(journeys, "hits"), _named(journeys, "score")
     kept = [name for name in hits.columns if name not in hit_columns]
-    scores, reasons = {}, []
-    for journey, hit_column in zip(journeys, hit_columns):
-        flag, score = f"{journey.prefix}_signal", f"{journey.prefix}_score"
-        signal = is_true(flag) if flag in signals.columns else F.lit(False)
-        scores[score] = length_of(hit_column) + signal.cast("long")
-        reasons.append(_reason(F.col(hit_column), signal, F.col(score)))
-    top_score = F.greatest(*scores, F.lit(1))
-    wins = [F.col(score) == top_score for score in scores]
-    winner = first_match(zip(wins, (journey.name for journey in journeys)), DEFAULT_JOURNEY)
-    reason = first_match(zip(wins, reasons), DEFAULT_REASON)
-    scored = lookup(hits, signals, "customer_id").withColumns(scores)
     flags = [is_true(name).alias(name) for name in signals.columns if name != "customer_id"]
     shown = [*hit_columns, *flags] if evidence else []
-    return scored.select(*kept, winner.alias("journey"), *scores, reason.alias("reason"), *shown)
+    decided = _decided(lookup(hits, signals, "customer_id"), journeys)
+    return decided.select(*kept, "journey", *scores, "reason", *shown)
+
+
+def whole_decisions(
+    hits: DataFrame, profiles: DataFrame, journeys: Sequence[Journey] = JOURNEYS
+) -> DataFrame:
+    """Route as :func:`route` does, and show all grounds: the account, hits and ``nudges``.
+
+    The nudges say in words which signals of the sender's primary account have added a point.
+    """
+    hit_columns, scores = _named(journeys, "hits"), _named(journeys, "score")
+    kept = [name for name in hits.columns if name not in hit_columns]
+    senders = _with_signals(profiles, "recent_outage_exposure")
+    cause = F.when(F.col("recent_outage_exposure"), OUTAGE_NUDGE).otherwise(RISK_NUDGE)
+    nudges = present(
+        F.when(F.col("billing_signal"), FIRST_BILL_NUDGE), F.when(F.col("service_signal"), cause)
+    )
+    return _decided(lookup(hits, senders, "customer_id"), journeys).select(
+        *kept, "account_id", "journey", *scores, *hit_columns, nudges.alias("nudges"), "reason"
+    )
 
 
 def with_prompt(messages: DataFrame, profiles: DataFrame) -> DataFrame:

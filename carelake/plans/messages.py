@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from carelake.operators import grounding, routing
 from carelake.plans.inputs import AS_OF, Source
 from carelake.session import literal_rows, no_rows, stacked
+from carelake.sources.landing import Landing
 from carelake.sources.schemas import TEXT, record
 from carelake.sources.tables import Tables
 
@@ -69,12 +70,17 @@ def request_routing(
     customer_id: str | None = None,
     as_of: date = AS_OF,
 ) -> DataFrame:
-    """Route requests, given as for ``request_grounding``, with all scores, hits and the reason."""
-    inputs = Source(spark, source, as_of)
+    """Route a caller's requests, and give each whole decision: scores, hits, nudges and reason.
+
+    Requests are given as for ``request_grounding``. By default they are the folder's table
+    ``care_requests`` or, without one, its contacts. A repeated row counts once.
+    """
+    inputs, folder = Source(spark, source, as_of), Landing(spark, source)
+    if requests is None and "care_requests" in folder.names():
+        requests = folder.read("care_requests")
     given = _requests(inputs.tables, requests, message, customer_id)
     hits = routing.keyword_hits(given, "request_id", "customer_id").distinct()
-    signals = routing.profile_signals(inputs.profiles(routing.SIGNAL_COLUMNS))
-    return routing.route(hits, signals, evidence=True)
+    return routing.whole_decisions(hits, inputs.profiles(routing.SIGNAL_COLUMNS))
 
 
 def request_grounding(

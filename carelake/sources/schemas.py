@@ -254,11 +254,13 @@ LANDED_SCHEMAS = {
     "events": record(event_id=WHOLE, ts=TIME, user_id=WHOLE, event_type=TEXT),
     "documents": record(doc_id=WHOLE, text=TEXT, source=TEXT),
     "benchmark": record(item_id=WHOLE, text=TEXT),
+    "care_requests": record(request_id=WHOLE, customer_id=TEXT, message=TEXT),
 }
 
 CHURN_SCORES = "ml_churn_score"
 RECOMMENDATIONS = "ml_crosssell_reco"
 PROFILES = "customer_360"
+BILLING_LEDGER = "billing_ledger"
 
 
 class Nested(NamedTuple):

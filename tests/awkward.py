@@ -346,7 +346,7 @@ def awkward_tables(seed):
     areas = [f"G{n}" for n in range(14)] + ["G1"] * 7 + [None]
     customers = [f"C{n}" for n in range(64)] + ["C1"] * 32 + [None] * 3
     accounts = [f"A{n}" for n in range(126)] + ["A1"] * 63
-    return {
+    tables = {
         **_dimensions(dice, areas, customers),
         **_billing_facts(dice, accounts),
         **_service_facts(dice, areas, accounts),
@@ -354,3 +354,9 @@ def awkward_tables(seed):
         **_shared_tables(dice),
         "event_lines": _event_lines(dice, areas, customers),
     }
+    typed_ids = customers + ["", "c1", " C1"]
+    requests = [
+        {"request_id": n, "customer_id": dice.choice(typed_ids), "message": contact["message"]}
+        for n, contact in enumerate(tables["fact_contact"])
+    ]
+    return tables | {"care_requests": dice.with_copies(requests)}
