@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DecimalType
 
 from carelake.functions.temporal import utc_day
@@ -28,8 +25,8 @@ _TREND_KEY = ("feed", "customer_id", "day")
 _TREND_SCHEMA = record(
     feed=TEXT, customer_id=TEXT, day=DATE, records=WHOLE, seconds=_SECONDS, rest=NUMBER
 )
-_LAST_LINE = record(file_name=TEXT, line_no=WHOLE, raw_line=TEXT)
-_REVISION = record(feed=TEXT, raw_line=TEXT, former_line=TEXT)
+_RECORD_KEY = ("feed", "record_id")
+_ENTRY_SCHEMA = record(feed=TEXT, record_id=TEXT, customer_id=TEXT, day=DATE, lasted=NUMBER)
 
 
 def _sorted_out(lines: DataFrame) -> dict[str, DataFrame]:
@@ -104,57 +101,60 @@ def outage_upsert(
     return table.read()
 
 
-def _revisions(lines: DataFrame) -> DataFrame:
-    """Per batch, the line that becomes the last of each record, and the one that was so before.
+def _latest_entries(lines: DataFrame) -> DataFrame:
+    """For each record that a batch touches: the customer, day and seconds of its last line.
 
-    Spark's keyed state holds each record's last line. No built-in aggregate tells what it has
-    replaced, so this one comparison is made in Python; the lines are parsed afterwards.
+    Spark's keyed state also tells whether the record has had more than one line, and all ``days``
+    that its lines have named.
     """
-    columns = pd.Index(_REVISION.names)
-
-    def revise(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
-        file_name, line_no, raw_line = max(
-            max(zip(part["file_name"].values, part["line_no"].values, part["raw_line"].values))
-            for part in parts
-        )
-        former = state.getOption
-        if former is None or (file_name, line_no) > former[:2]:
-            state.update((file_name, int(line_no), raw_line))
-            revision = np.array([[key[0], raw_line, former and former[2]]], object)
-            yield pd.DataFrame(revision, columns=columns, dtype=object)
-
-    accepted = stacked(
-        feed.accepted(lines).withColumnRenamed(feed.key, "record_id") for feed in FEEDS.values()
-    )
-    return accepted.groupBy("feed", "record_id").applyInPandasWithState(
-        revise, _REVISION, _LAST_LINE, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def _trend_changes(revisions: DataFrame) -> DataFrame:
-    """Per customer and day: what the new lines add, less what the former ones had added."""
-    both = F.create_map(F.lit(1), "raw_line", F.lit(-1), "former_line")
-    signed = revisions.select("feed", F.explode(both).alias("records", "raw_line")).dropna()
 
     def entries(feed: Feed) -> DataFrame:
-        lines = feed.lines(signed).withColumn(feed.key, F.lit(None))
-        seconds = F.zeroifnull(seconds_lasted(feed)) * F.col("records")
-        exact = F.coalesce(seconds.try_cast(_SECONDS), F.lit(0))
-        return feed.typed(lines, "feed", "records").select(
+        return feed.typed(feed.accepted(lines), "feed", *LINE_KEY).select(
             "feed",
+            F.col(feed.key).alias("record_id"),
+            *LINE_KEY,
             "customer_id",
             utc_day(feed.time_column).alias("day"),
-            "records",
-            exact.alias("seconds"),
-            (seconds - exact.cast("double")).alias("rest"),
+            F.zeroifnull(seconds_lasted(feed)).alias("lasted"),
         )
 
-    return _added_up(stacked(map(entries, FEEDS.values())).dropna(subset=_TREND_KEY))
+    return (
+        stacked(map(entries, FEEDS.values()))
+        .groupBy(*_RECORD_KEY)
+        .agg(
+            F.max(F.struct(*LINE_KEY, "customer_id", "day", "lasted")).alias("last"),
+            (F.count("*") > 1).alias("recurs"),
+            F.collect_set("day").alias("days"),
+        )
+        .select(*_RECORD_KEY, "last.customer_id", "last.day", "last.lasted", "recurs", "days")
+    )
 
 
-def _added_up(entries: DataFrame) -> DataFrame:
+def _counted(entries: DataFrame, sign: int) -> DataFrame:
+    """What entries add to the trend, or with the sign -1 what takes them back."""
+    seconds = F.col("lasted") * sign
+    exact = F.coalesce(seconds.try_cast(_SECONDS), F.lit(0))
+    return entries.dropna(subset=_TREND_KEY).select(
+        *_TREND_KEY,
+        F.lit(sign).alias("records"),
+        exact.alias("seconds"),
+        (seconds - exact.cast("double")).alias("rest"),
+    )
+
+
+def _added_up(*parts: DataFrame) -> DataFrame:
     totals = (F.sum(name).alias(name) for name in ("records", "seconds", "rest"))
-    return entries.groupBy(*_TREND_KEY).agg(*totals)
+    return stacked(parts).groupBy(*_TREND_KEY).agg(*totals)
+
+
+def _on_days_of(latest: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Narrows stored rows to those without a day, or on a day that these records have named."""
+
+    def narrowed(stored: DataFrame) -> DataFrame:
+        days = latest.select(F.explode("days").alias("day")).agg(F.collect_set("day")).first()[0]
+        return stored.where(F.col("day").isin(days) | F.col("day").isNull())
+
+    return narrowed
 
 
 def customer_event_trend(
@@ -162,22 +162,26 @@ def customer_event_trend(
 ) -> DataFrame:
     """Keep each customer's daily count and duration of outage events and web sessions.
 
-    A newer line may move a record to another day or customer. So a batch takes back what the
-    replaced lines had added, and reads and rewrites only the days that it changes.
+    A newer line may move a record to another day or customer. So the entry that each record has
+    made is stored, and a batch takes back the entries of those records that recur in it. It reads
+    and rewrites only the days that it changes.
     """
     stream = Stream(spark, "customer_event_trend", landing, output, pace)
     trend = stream.upsert_table("trend", _TREND_SCHEMA, _TREND_KEY, cluster_by=["day"])
+    entered = stream.upsert_table("entries", _ENTRY_SCHEMA, _RECORD_KEY, cluster_by=["day"])
+
+    def store_trend(latest: DataFrame, number: int) -> None:
+        recurring = latest.where("recurs")
+        former = entered.read(number, recurring.select(*_RECORD_KEY), _on_days_of(recurring))
+        with cached(_added_up(_counted(latest, 1), _counted(former, -1))) as changes:
+            so_far = trend.read(number, changes.select(*_TREND_KEY), _on_days_of(latest))
+            days = _added_up(so_far, changes)
+            trend.upsert(days.withColumn(REMOVED, F.col("records") == 0), number)
 
     def store(batch: DataFrame, number: int) -> None:
-        with cached(batch) as revisions, cached(_trend_changes(revisions)) as changes:
-
-            def on_changed_days(stored: DataFrame) -> DataFrame:
-                return stored.where(F.col("day").isin(changes.agg(F.collect_set("day")).first()[0]))
-
-            so_far = trend.read(number, changes.select(*_TREND_KEY), on_changed_days)
-            days = _added_up(stacked([so_far, changes]))
-            trend.upsert(days.withColumn(REMOVED, F.col("records") == 0), number)
+        with cached(batch) as latest:
+            concurrently(spark, lambda write: write(latest, number), (store_trend, entered.upsert))
 
-    stream.run(_revisions(stream.read("event_lines")), store)
+    stream.run(_latest_entries(stream.read("event_lines")), store, mode="update")
     total_seconds = (F.col("seconds").cast("double") + F.col("rest")).alias("total_seconds")
     return trend.read().select(*_TREND_KEY, "records", total_seconds)
