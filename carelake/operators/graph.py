@@ -142,8 +142,8 @@ def distances(graph: DataFrame, starts: DataFrame) -> DataFrame:
 
     Each reachable vertex gets its least number of ``hops``, and as ``origin`` the lowest id among
     the starts at that distance. Every level is stored, which keeps plans short on long paths. The
-    neighbours of a level lie at most one level back, so older levels are not read again. A large level
-    takes its steps out of the graph, so that later levels neither scan nor shuffle them.
+    neighbours of a level lie at most one level back, so older levels are not read again. A large
+    level takes its steps out of the graph, so that later levels neither scan nor shuffle them.
     """
     steps = materialize(_both_ways(graph))
     origins = {"hops": F.lit(0).cast("long"), "origin": F.col("vertex_id")}

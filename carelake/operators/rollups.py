@@ -6,6 +6,9 @@ side, and no fact can multiply the rows of another. A rollup's first column is i
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +17,20 @@ from carelake.operators.glossary import is_active, is_unpaid
 from carelake.operators.joins import lookup
 from carelake.sources.tables import Tables
 
+Rollup = Callable[[Tables], DataFrame]
+
 CANCEL_REQUEST = "cancel_request"
 
+# What counts of an invoice, and its names for the latest one. The first two decide which that is.
+LATEST_INVOICE = {
+    "period_end": "last_period_end",
+    "invoice_id": "last_invoice_id",
+    "amount": "last_invoice_amount",
+    "due_date": "last_invoice_due",
+    "paid": "last_invoice_paid",
+    "is_first_bill": "last_invoice_is_first_bill",
+}
+
 # What a rollup column is for an account that has no such facts. Any other column stays null.
 WITHOUT_FACTS = {
     "active_products": 0,
@@ -28,6 +43,12 @@ WITHOUT_FACTS = {
 }
 
 
+def _per_account(fact: str) -> Callable[[Rollup], Rollup]:
+    """Declares a rollup of one fact by account, which lets it make use of that fact's buckets."""
+    return lambda rollup: wraps(rollup)(lambda tables: tables.per_account(fact, rollup))
+
+
+@_per_account("fact_subscription")
 def subscriptions(tables: Tables) -> DataFrame:
     """Per account: its active subscriptions' number, charge and products, and all it ever held.
 
@@ -52,19 +73,11 @@ def subscriptions(tables: Tables) -> DataFrame:
 
 def newest_invoice(*more: Column) -> Column:
     """Aggregate: the invoice with the greatest period end (unknown ranks lowest), then id."""
-    return F.max(
-        F.struct(
-            F.col("period_end").alias("last_period_end"),
-            F.col("invoice_id").alias("last_invoice_id"),
-            F.col("amount").alias("last_invoice_amount"),
-            F.col("due_date").alias("last_invoice_due"),
-            F.col("paid").alias("last_invoice_paid"),
-            F.col("is_first_bill").alias("last_invoice_is_first_bill"),
-            *more,
-        )
-    )
+    fields = (F.col(name).alias(latest) for name, latest in LATEST_INVOICE.items())
+    return F.max(F.struct(*fields, *more))
 
 
+@_per_account("fact_invoice")
 def latest_invoice(tables: Tables) -> DataFrame:
     """Per account: its latest invoice."""
     invoices = tables.deliveries("fact_invoice")
@@ -72,6 +85,7 @@ def latest_invoice(tables: Tables) -> DataFrame:
     return newest.select("account_id", "newest.*").drop("last_period_end")
 
 
+@_per_account("fact_invoice")
 def unpaid_invoices(tables: Tables) -> DataFrame:
     """Per account: the number and the sum of unpaid invoices, due or not."""
     unpaid = tables.rows("fact_invoice", "account_id", "amount", where=is_unpaid())
@@ -80,12 +94,14 @@ def unpaid_invoices(tables: Tables) -> DataFrame:
     )
 
 
+@_per_account("fact_work_order")
 def open_work_orders(tables: Tables) -> DataFrame:
     """Per account: the number of open work orders."""
     orders = tables.rows("fact_work_order", "account_id", where=F.col("status") == "open")
     return orders.groupBy("account_id").agg(F.count("*").alias("open_work_orders"))
 
 
+@_per_account("fact_daily_reading")
 def line_quality(tables: Tables) -> DataFrame:
     """Per account: mean uptime and latency over all readings of its lines."""
     readings = tables.rows("fact_daily_reading", "account_id", "uptime_pct", "latency_ms")
@@ -94,6 +110,7 @@ def line_quality(tables: Tables) -> DataFrame:
     )
 
 
+@_per_account("fact_feedback")
 def satisfaction(tables: Tables) -> DataFrame:
     """Per account: the mean satisfaction score."""
     responses = tables.rows("fact_feedback", "account_id", "csat")

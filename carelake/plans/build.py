@@ -60,6 +60,7 @@ def run_stages(
     stages: Sequence[str] = STAGES,
     resume: bool = False,
     stand_in_labels: bool = False,
+    buckets: int | None = None,
 ) -> list[str]:
     """Run the chosen stages in build order, and return those that ran.
 
@@ -71,7 +72,7 @@ def run_stages(
     actions = {
         "setup": lambda: loading.prepare(landing, warehouse),
         "bronze": lambda: loading.copy_to_bronze(landing, warehouse),
-        "gold": lambda: loading.promote_to_gold(warehouse),
+        "gold": lambda: loading.promote_to_gold(warehouse, buckets),
         "scores": lambda: scoring.score_and_profile(
             warehouse.tables(), warehouse, as_of, stand_in_labels
         ),
@@ -101,15 +102,17 @@ def warehouse_build(
     stages: Sequence[str] = STAGES,
     resume: bool = False,
     stand_in_labels: bool = False,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Build bronze, gold, scores and profiles, and count the rows of every table.
 
     ``stages`` picks a subset of setup, bronze, gold and scores. ``resume`` continues a build that
     stopped, without redoing the stages that it finished. Until churn has been observed, the scores
-    stage fails unless ``stand_in_labels`` lets it train on drawn ones.
+    stage fails unless ``stand_in_labels`` lets it train on drawn ones. ``buckets`` is as for
+    ``gold_curate``.
     """
     warehouse = output_warehouse(spark, output)
-    run_stages(Landing(spark, landing), warehouse, as_of, stages, resume, stand_in_labels)
+    run_stages(Landing(spark, landing), warehouse, as_of, stages, resume, stand_in_labels, buckets)
     stored = [table for table in BUILT_TABLES if warehouse.has(*table)]
     report = concurrently(spark, lambda table: (*table, warehouse.read(*table).count()), stored)
     return literal_rows(spark, report, record(layer=TEXT, table_name=TEXT, row_count=WHOLE))

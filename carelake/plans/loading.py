@@ -6,12 +6,13 @@ import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from carelake.operators.audit import conversion_report
 from carelake.plans.inputs import output_warehouse
 from carelake.session import concurrently, literal_rows, no_rows
-from carelake.sources.curation import curate
+from carelake.sources.buckets import KEY, count_for
+from carelake.sources.curation import curate, curate_in_buckets
 from carelake.sources.event_feeds import LINE_KEY, OUTAGE_EVENTS, WEB_SESSIONS, Feed
 from carelake.sources.landing import Landing
 from carelake.sources.schemas import (
@@ -54,15 +55,31 @@ def copy_to_bronze(landing: Landing, warehouse: Warehouse) -> dict[str, DataFram
     return dict(zip(names, stored))
 
 
-def promote_to_gold(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Curate the care tables of the bronze layer, and return them as stored."""
+def promote_to_gold(warehouse: Warehouse, buckets: int | None = None) -> dict[str, DataFrame]:
+    """Curate the care tables of the bronze layer, and return them as stored.
+
+    Accounts and their facts are stored in that many ``buckets``: by default as many as their size
+    calls for, and for 0 in ranges of accounts instead.
+    """
     warehouse.create_layers(SILVER, GOLD)
     names = [name for name in warehouse.names(BRONZE) if name in CARE_TABLES]
     if missing := [name for name in CARE_TABLES if name not in names]:
         log.warning("Tables missing from the bronze layer: %s", ", ".join(missing))
-    raw = concurrently(warehouse.spark, lambda name: warehouse.read(BRONZE, name), names)
-    curated = {(GOLD, name): curate(rows, name, clustered=True) for name, rows in zip(names, raw)}
-    return dict(zip(names, warehouse.publish_all(curated)))
+    if buckets is None:
+        buckets = count_for(warehouse.spark, (warehouse.path(BRONZE, name) for name in names))
+
+    def promote(name: str) -> StructType:
+        raw = warehouse.read(BRONZE, name)
+        if not buckets or KEY not in raw.columns:
+            return staged.add(GOLD, name, curate(raw, name, clustered=True)).schema
+        table = curate_in_buckets(raw, name, buckets)
+        staged.add_bucketed(GOLD, name, table)
+        return table.regular.schema
+
+    with warehouse.replacement() as staged:
+        schemas = concurrently(warehouse.spark, promote, names)
+    stored = warehouse.read_all({(GOLD, name): schema for name, schema in zip(names, schemas)})
+    return dict(zip(names, stored))
 
 
 def load_feed(
@@ -106,11 +123,16 @@ def bronze_load(spark: SparkSession, landing: str, output: str | None = None) ->
     return literal_rows(spark, report, schema)
 
 
-def gold_curate(spark: SparkSession, landing: str, output: str | None = None) -> DataFrame:
-    """Load bronze, promote it to typed gold tables, and report how the dates converted."""
+def gold_curate(
+    spark: SparkSession, landing: str, output: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Load bronze, promote it to typed gold tables, and report how the dates converted.
+
+    ``buckets`` overrides the number of buckets by account; 0 stores the tables without any.
+    """
     warehouse = output_warehouse(spark, output)
     bronze = copy_to_bronze(Landing(spark, landing), warehouse)
-    return conversion_report(spark, bronze, promote_to_gold(warehouse))
+    return conversion_report(spark, bronze, promote_to_gold(warehouse, buckets))
 
 
 def outage_events_load(
@@ -141,3 +163,13 @@ def tables_replace(spark: SparkSession, warehouse: str, tables: dict) -> DataFra
     }
     counts = row_counts(dict(zip(tables, Warehouse(spark, warehouse).publish_all(new))))
     return literal_rows(spark, counts.items(), record(table_name=TEXT, row_count=WHOLE))
+
+
+def warehouse_recover(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Put back the tables that a run was switching when it died, and list them.
+
+    Jobs find those tables anyway. This is for tools that read the folders directly, and must not
+    run while a job is publishing.
+    """
+    restored = [(name,) for name in Warehouse(spark, warehouse).recover()]
+    return literal_rows(spark, restored, record(table_name=TEXT))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from carelake.functions.temporal import parse_date, parse_time
+from carelake.sources import buckets
+from carelake.sources.buckets import Bucketed
 from carelake.sources.schemas import CARE_TABLES, DATE, TIME
 
 
@@ -79,3 +81,10 @@ def curate(landed: DataFrame, table: str, *, clustered: bool = False) -> DataFra
     order = [name for name in (*spec.cluster_by, spec.key) if name in landed.columns]
     rows = landed.repartitionByRange(*order).distinct().sortWithinPartitions(*order)
     return with_types(rows, table)
+
+
+def curate_in_buckets(landed: DataFrame, table: str, count: int) -> Bucketed:
+    """The curated form of a table with accounts. One shuffle fills its buckets and drops copies."""
+    _, regular, heavy = buckets.split(landed, count)
+    spread = None if heavy is None else curate(heavy, table, clustered=True)
+    return Bucketed(count, curate(regular, table), spread)

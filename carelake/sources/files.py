@@ -58,9 +58,29 @@ def entries(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
             yield entry.getPath().getName(), entry.getLen()
 
 
-def folders_holding(spark: SparkSession, parent: str, marker: str, depth: int = 1) -> list[str]:
+def count_entries(spark: SparkSession, folder: str) -> int:
+    """How many files and folders lie directly inside a folder; 0 if it is absent."""
+    file_system, location = _locate(spark, folder)
+    return len(file_system.listStatus(location)) if file_system.exists(location) else 0
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def any_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether the name of anything directly inside a folder fits a file pattern."""
+    file_system, location = _locate(spark, f"{as_pattern(folder)}/{pattern}")
+    return bool(file_system.globStatus(location))
+
+
+def folders_holding(
+    spark: SparkSession, parent: str, marker: str, depth: int = 1, prefix: str = ""
+) -> list[str]:
     """The paths from ``parent`` of the folders ``depth`` levels down that hold a ``marker``."""
-    file_system, pattern = _locate(spark, f"{as_pattern(parent)}/{'*/' * depth}{marker}")
+    file_system, pattern = _locate(spark, f"{as_pattern(parent)}/{prefix}{'*/' * depth}{marker}")
     folders = (match.getPath().toString() for match in file_system.globStatus(pattern) or ())
     return sorted("/".join(folder.split("/")[-depth - 1 : -1]) for folder in folders)
 
@@ -70,12 +90,6 @@ def as_pattern(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def completed_at(spark: SparkSession, folder: str) -> int:
-    """When the table in a folder was completed, in milliseconds of the file system's clock."""
-    file_system, location = _locate(spark, f"{folder}/{SUCCESS_MARKER}")
-    return file_system.getFileStatus(location).getModificationTime()
-
-
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that is free."""
     file_system, location = _locate(spark, target)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -11,12 +12,14 @@ from pyspark.sql.types import StructField, StructType
 
 from carelake.functions.text import non_empty, truthy
 from carelake.session import no_rows
-from carelake.sources import files
+from carelake.sources import files, split_csv
 from carelake.sources.schemas import FLAG, TEXT, flat_schema
 from carelake.sources.tables import Tables
 from carelake.sources.workspace import materialize
 
-# A file with line breaks inside values cannot be split between tasks, so files are kept short.
+log = logging.getLogger(__name__)
+
+# Most tools cannot split a file with line breaks inside values, so files are kept short.
 ROWS_PER_CSV_FILE = 1_000_000
 
 # RFC 4180 quoting, with nothing trimmed. Naming the line end keeps carriage returns in values.
@@ -99,7 +102,13 @@ class CsvFolder(FlatFolder):
         reader = self.spark.read.options(multiLine=True, enforceSchema=False, **_DIALECT)
         texts = reader.csv(path)
         has_windows_line_ends = any(column.endswith("\r") for column in texts.columns)
-        return reader.csv(path, lineSep="\r\n") if has_windows_line_ends else texts
+        if has_windows_line_ends:
+            texts = reader.csv(path, lineSep="\r\n")
+        if texts.columns and split_csv.is_worthwhile(self.spark, path):
+            if (records := split_csv.read(self.spark, path, texts.columns, _DIALECT)) is not None:
+                return records
+            log.warning("%s has stray quotes, so each of its files is read by one task", path)
+        return texts
 
 
 class ParquetFolder(FlatFolder):

@@ -147,15 +147,10 @@ class UpsertTable:
     def _clustered(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(*self.cluster_by) if self.cluster_by else rows
 
-    def written_at(self) -> int:
-        """When the last batch was completed, in milliseconds; 0 for a new table."""
-        batch = self.next_batch() - 1
-        return files.completed_at(self.spark, self._changes.folder(batch)) if batch >= 0 else 0
-
-    def changes_of(self, batch: int) -> DataFrame:
-        """The rows that one batch inserted or replaced."""
-        stored = self._changes.read_batches([batch])
-        return stored.where(~F.col(REMOVED)).select(*self.schema.names)
+    def withdraw(self, batch: int) -> None:
+        """Set aside what an attempt at a batch has left, so that other rows may take its place."""
+        for part in (self._snapshots, self._changes):
+            staging.set_aside(self.spark, part.path, f"{BATCH}={batch}")
 
     def read(
         self,
@@ -191,6 +186,11 @@ class UpsertTable:
         return snapshot, [batch for batch in changes if not snapshot or batch > snapshot[0]]
 
 
+def is_table(spark: SparkSession, path: str) -> bool:
+    """Whether a table of either kind has been created at the path."""
+    return files.read_json(spark, f"{path}/{_DECLARATION}") is not None
+
+
 def open_table(spark: SparkSession, path: str) -> AppendTable | UpsertTable:
     """An existing table, of the kind and with the columns that it was created with."""
     declared = files.read_json(spark, f"{path}/{_DECLARATION}")

@@ -42,7 +42,10 @@ class Landing:
 
     def names(self) -> set[str]:
         """The names of everything that has landed, with or without rows."""
-        return {name.removesuffix(_ENDING) for name in files.list_names(self.spark, self.folder)}
+        listed = set(files.list_names(self.spark, self.folder))
+        places = staging.whereabouts(self.spark, self.folder)
+        moved = {name for name in places.displaced if files.exists(self.spark, places.of(name))}
+        return {name.removesuffix(_ENDING) for name in listed - places.displaced.keys() | moved}
 
     def read(self, name: str) -> DataFrame:
         """A table under its declared schema, with repeated rows and dates still as text."""
@@ -103,5 +106,6 @@ class Landing:
         return Tables(self.spark, self.read)
 
     def _path(self, name: str) -> str:
-        path = f"{self.folder}/{name}"
-        return path + _ENDING if files.exists(self.spark, path + _ENDING) else path
+        places = staging.whereabouts(self.spark, self.folder)
+        single_file = places.of(name + _ENDING)
+        return single_file if files.exists(self.spark, single_file) else places.of(name)

@@ -1,39 +1,185 @@
-"""Replacing tables so that a run that fails leaves the last good ones in place.
+"""Replacing tables so that a run that fails, at whatever point, leaves the last good ones.
 
-New tables are written to a staging folder, and renamed into place once all are complete. The
-tables that they replace are never deleted. They move to ``_replaced``, from where they can be
-restored, until the storage's own retention rules expire them.
+New tables are written to a staging folder. Once all are complete, they are *switched* in:
+
+1. The planned renames are recorded in a new folder ``_switch-RUN``.
+2. Each old table is moved into that folder, and its successor into its place.
+3. That folder becomes ``_replaced/RUN``. This one rename commits the switch.
+
+Until then the old tables count, and readers find them by the record. So a run that dies in between
+needs no clean-up: the next run that replaces any of its tables first undoes its renames. Replaced
+tables are never deleted, and can be restored until the storage's own retention rules expire them.
+
+Renaming a folder has to be atomic, and only one run at a time may replace a given table.
 """
 
 from __future__ import annotations
 
+import logging
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
+from typing import NamedTuple, TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from carelake.sources import files
 
+log = logging.getLogger(__name__)
+
+Result = TypeVar("Result")
+
 REPLACED = "_replaced"
 
+_STAGING, _SWITCH = "_staging-", "_switch-"
+_RECORD = "_renames.json"
 
-def _move_all_or_none(spark: SparkSession, moves: Iterable[tuple[str, str]]) -> None:
-    done = []
-    try:
-        for source, target in moves:
-            if files.exists(spark, source):
-                files.move(spark, source, target)
-                done.append((source, target))
-    except BaseException:
-        for source, target in reversed(done):
-            files.move(spark, target, source)
-        raise
+
+@dataclass(frozen=True)
+class Switch:
+    """The renames by which a run replaces the ``old`` tables of a folder with its ``new`` ones."""
+
+    spark: SparkSession
+    root: str
+    run: str
+    old: Sequence[str]
+    new: Sequence[str]
+
+    @property
+    def folder(self) -> str:
+        """Where the record and the old tables are kept until the switch is over."""
+        return f"{self.root}/{_SWITCH}{self.run}"
+
+    @property
+    def names(self) -> list[str]:
+        """All tables that the switch touches."""
+        return list(dict.fromkeys([*self.new, *self.old]))
+
+    def displaced(self) -> list[str]:
+        """The tables whose usual place no longer tells what they were before the switch."""
+        return [
+            name
+            for name in self.names
+            if name not in self.old or files.exists(self.spark, f"{self.folder}/{name}")
+        ]
+
+    def carry_out(self) -> None:
+        """Record the renames, make them, and commit. After an error, try to undo them."""
+        draft = f"{self._staging}/{_SWITCH}{self.run}"
+        try:
+            files.write_json(self.spark, f"{draft}/{_RECORD}", {"old": self.old, "new": self.new})
+            files.move(self.spark, draft, self.folder)
+            for name in self.names:
+                if name in self.old:
+                    self._move(name, self.root, self.folder)
+                if name in self.new:
+                    self._move(name, self._staging, self.root)
+            files.move(self.spark, self.folder, self._archive if self.old else draft)
+        except BaseException:
+            self._give_up()
+            raise
+        files.remove(self.spark, self._staging)
+
+    def abandon(self) -> None:
+        """Undo the switch of a run that has stopped, and archive what that run has left."""
+        self._undo()
+        files.move(self.spark, self.folder, self._archive)
+        if files.exists(self.spark, self._staging):
+            files.move(self.spark, self._staging, f"{self._archive}/_unpublished")
+
+    @property
+    def _staging(self) -> str:
+        return f"{self.root}/{_STAGING}{self.run}"
+
+    @property
+    def _archive(self) -> str:
+        return f"{self.root}/{REPLACED}/{self.run}"
+
+    def _move(self, name: str, source: str, target: str) -> None:
+        files.move(self.spark, f"{source}/{name}", f"{target}/{name}")
+
+    def _undo(self) -> None:
+        """Put the old tables back. This may itself stop anywhere, and be started again."""
+        for name in self.displaced():
+            if files.exists(self.spark, f"{self.root}/{name}"):
+                self._move(name, self.root, self._staging)
+            if name in self.old:
+                self._move(name, self.folder, self.root)
+
+    def _give_up(self) -> None:
+        try:
+            if files.exists(self.spark, self.folder):
+                self._undo()
+                files.remove(self.spark, self.folder)
+            files.remove(self.spark, self._staging)
+        except Exception as error:
+            log.warning("Cannot undo %s now (%s); the old tables still count", self.folder, error)
+
+
+def _unfinished(spark: SparkSession, root: str) -> Iterator[Switch]:
+    for folder in files.folders_holding(spark, root, _RECORD, prefix=_SWITCH):
+        path = f"{root}/{folder}/{_RECORD}"
+        try:
+            planned = files.read_json(spark, path)
+        except Py4JJavaError:
+            if files.exists(spark, path):
+                raise
+            continue
+        if planned is not None:
+            yield Switch(spark, root, folder.removeprefix(_SWITCH), **planned)
+
+
+def recover(spark: SparkSession, root: str, names: Collection[str] | None = None) -> list[str]:
+    """Undo the unfinished switches that touch the given tables, or all. Returns their tables."""
+    restored = []
+    for switch in _unfinished(spark, root):
+        if names is None or not set(names).isdisjoint(switch.names):
+            log.warning("Undoing the unfinished switch of %s in %s", switch.names, root)
+            switch.abandon()
+            restored += switch.names
+    return restored
+
+
+class Whereabouts(NamedTuple):
+    """Where the tables of a folder are at one moment. Every step of a switch changes this."""
+
+    root: str
+    switches: int
+    displaced: dict[str, str]
+
+    def of(self, name: str) -> str:
+        """The path that holds the table, if there is such a table."""
+        return f"{self.displaced.get(name, self.root)}/{name}"
+
+
+def whereabouts(spark: SparkSession, root: str) -> Whereabouts:
+    """Find the tables that count, also during a switch or after one that stopped."""
+    unfinished = _unfinished(spark, root)
+    displaced = {name: switch.folder for switch in unfinished for name in switch.displaced()}
+    return Whereabouts(root, files.count_entries(spark, f"{root}/{REPLACED}"), displaced)
+
+
+def undisturbed(spark: SparkSession, root: str, read: Callable[[Whereabouts], Result]) -> Result:
+    """The outcome of reading tables, which is repeated for as long as a switch gets in between."""
+    after = whereabouts(spark, root)
+    while True:
+        before = after
+        try:
+            result = read(before)
+        except Exception:
+            if (after := whereabouts(spark, root)) == before:
+                raise
+        else:
+            if (after := whereabouts(spark, root)) == before:
+                return result
 
 
 def set_aside(spark: SparkSession, root: str, name: str) -> None:
     """Free a name within ``root``, by moving what has it to the replaced tables."""
-    _move_all_or_none(spark, [(f"{root}/{name}", f"{root}/{REPLACED}/{uuid.uuid4().hex}/{name}")])
+    if files.exists(spark, f"{root}/{name}"):
+        files.move(spark, f"{root}/{name}", f"{root}/{REPLACED}/{uuid.uuid4().hex}/{name}")
 
 
 @contextmanager
@@ -46,16 +192,15 @@ def replacement(
     block writes no successor.
     """
     run = uuid.uuid4().hex
-    staging, replaced = f"{root}/_staging-{run}", f"{root}/{REPLACED}/{run}"
+    staging = f"{root}/{_STAGING}{run}"
     files.make_folder(spark, staging)
     try:
         yield staging
         written = files.folders_holding(spark, staging, files.SUCCESS_MARKER, depth)
-        moves = (
-            (f"{source}/{name}", f"{target}/{name}")
-            for name in dict.fromkeys([*written, *superseded])
-            for source, target in ((root, replaced), (staging, root))
-        )
-        _move_all_or_none(spark, moves)
-    finally:
+        names = list(dict.fromkeys([*written, *superseded]))
+        recover(spark, root, names)
+        old = [name for name in names if files.exists(spark, f"{root}/{name}")]
+    except BaseException:
         files.remove(spark, staging)
+        raise
+    Switch(spark, root, run, old, written).carry_out()

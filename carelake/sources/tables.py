@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.conditional import is_among
 from carelake.session import apply_defaults
+from carelake.sources.buckets import KEY, Bucketed
 from carelake.sources.curation import curate, temporal_fields, with_types
 from carelake.sources.event_feeds import FEEDS
 from carelake.sources.schemas import CARE_TABLES, NESTED_TABLES, SHARED_TABLES, flat_schema
@@ -39,23 +40,40 @@ class Tables:
     """
 
     def __init__(
-        self, spark: SparkSession, read: Callable[[str], DataFrame], *, curated: bool = False
+        self,
+        spark: SparkSession,
+        read: Callable[[str], DataFrame | Bucketed],
+        *,
+        curated: bool = False,
     ):
         apply_defaults(spark)
         self.spark = spark
         self.curated = curated
         # Reading a table lists its files, which is worth doing only once.
-        self._read = cache(read)
+        self._stored = cache(read)
         self._opened: dict[str, DataFrame] = {}
 
     def including(self, derived: Mapping[str, Callable[[], DataFrame]]) -> Tables:
         """These tables and some more, such as scores, which are built when first asked for."""
 
-        def read(name: str) -> DataFrame:
-            return derived[name]() if name in derived else self._read(name)
+        def read(name: str) -> DataFrame | Bucketed:
+            return derived[name]() if name in derived else self._stored(name)
 
         return Tables(self.spark, read, curated=self.curated)
 
+    def per_account(self, name: str, rollup: Callable[[Tables], DataFrame]) -> DataFrame:
+        """Apply a rollup of one table by account, without a shuffle if the table is in buckets.
+
+        Its few heavy accounts are rolled up by many tasks, and their rows then go to the buckets.
+        So the result lies in the same buckets as the accounts do, and joins them where it is.
+        """
+        stored = self._stored(name)
+        if not isinstance(stored, Bucketed) or stored.heavy is None:
+            return rollup(self)
+        regular = rollup(self.including({name: lambda: stored.regular}))
+        heavy = rollup(self.including({name: lambda: stored.heavy}))
+        return regular.union(heavy.repartition(stored.count, KEY))
+
     def for_accounts(self, account_ids: str | Iterable[str] | None) -> Tables:
         """These tables with only the given accounts, filtered in the scan; all for ``None``."""
         if account_ids is None:
@@ -99,6 +117,10 @@ class Tables:
         narrow = _narrowed(self.deliveries(name), [*columns, *unasked], where)
         return narrow.distinct().drop(*unasked)
 
+    def _read(self, name: str) -> DataFrame:
+        stored = self._stored(name)
+        return stored.whole() if isinstance(stored, Bucketed) else stored
+
     def _open(self, name: str) -> DataFrame:
         if name in NESTED_TABLES:
             parent, column = NESTED_TABLES[name]

@@ -6,7 +6,7 @@ a team's own intermediate tables.
 
 from __future__ import annotations
 
-from collections.abc import Hashable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carelake.session import concurrently, stacked
-from carelake.sources import files, staging
+from carelake.sources import buckets, files, staging
+from carelake.sources.buckets import Bucketed
 from carelake.sources.event_feeds import FEEDS
+from carelake.sources.staging import Result, Whereabouts
 from carelake.sources.tables import Tables
 
 BRONZE, SILVER, GOLD = LAYERS = ("bronze", "silver", "gold")
@@ -34,8 +36,17 @@ def row_counts(tables: Mapping[Hashable, DataFrame]) -> dict[Hashable, int]:
     return {name: counts.get(place, 0) for place, name in enumerate(tables)}
 
 
+def _full_name(layer: str, name: str) -> str:
+    if layer not in LAYERS or not name.isidentifier():
+        raise ValueError(f"Not a valid table name: {layer}.{name}")
+    return f"{layer}/{name}"
+
+
 class Warehouse:
-    """Publishes and reads the tables under one root folder, as Parquet or ORC."""
+    """Publishes and reads the tables under one root folder, as Parquet or ORC.
+
+    While tables are being switched, and after a run has died doing so, readers get the old ones.
+    """
 
     def __init__(self, spark: SparkSession, root: str, table_format: str = "parquet"):
         self.spark = spark
@@ -49,11 +60,18 @@ class Warehouse:
 
     def has(self, layer: str, name: str) -> bool:
         """Whether the table has been written completely."""
-        return files.exists(self.spark, f"{self.path(layer, name)}/{files.SUCCESS_MARKER}")
+        return self._look(lambda places: self._is_complete(places, _full_name(layer, name)))
 
     def names(self, layer: str) -> list[str]:
         """The completely written tables of a layer."""
-        return files.folders_holding(self.spark, f"{self.root}/{layer}", files.SUCCESS_MARKER)
+
+        def listed(places: Whereabouts) -> list[str]:
+            usual = files.folders_holding(self.spark, f"{self.root}/{layer}", files.SUCCESS_MARKER)
+            found = {f"{layer}/{name}" for name in usual} - places.displaced.keys()
+            found |= {table for table in places.displaced if self._is_complete(places, table)}
+            return sorted(name for own, name in (t.split("/") for t in found) if own == layer)
+
+        return self._look(listed)
 
     @contextmanager
     def replacement(self) -> Iterator[Warehouse]:
@@ -61,13 +79,25 @@ class Warehouse:
         with staging.replacement(self.spark, self.root, depth=2) as folder:
             yield Warehouse(self.spark, folder, self.table_format)
 
+    def recover(self) -> list[str]:
+        """Put back the tables that stopped runs were switching, and return their names.
+
+        This library reads and writes without that. It is for tools that open the folders directly,
+        and must not be called while another run is publishing.
+        """
+        return [table.replace("/", ".") for table in staging.recover(self.spark, self.root)]
+
     def add(
         self, layer: str, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Write a table that is not there yet, and return it as stored."""
         path = self.path(layer, name)
         files.table_writer(rows).partitionBy(*partition_by).save(path, self.table_format)
-        return self.read(layer, name, rows.schema)
+        return self.spark.read.load(path, self.table_format, rows.schema)
+
+    def add_bucketed(self, layer: str, name: str, table: Bucketed) -> None:
+        """Write a table that is not there yet, in buckets by account."""
+        buckets.write(table, self.path(layer, name), self.table_format)
 
     def publish(
         self, layer: str, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
@@ -81,21 +111,46 @@ class Warehouse:
         """Replace several tables, given by layer and name: all of them, or after an error none."""
         with self.replacement() as staged:
             concurrently(self.spark, lambda table: staged.add(*table, tables[table]), tables)
-        return [self.read(*table, rows.schema) for table, rows in tables.items()]
+        return self.read_all({table: rows.schema for table, rows in tables.items()})
 
     def read(self, layer: str, name: str, schema: StructType | None = None) -> DataFrame:
         """A published table. Its schema, if known, saves opening a file."""
-        if not self.has(layer, name):
-            remedy = f"; run the job {name}_load first" if name in FEEDS else ""
-            raise MissingTableError(f"{layer}.{name} has not been published in {self.root}{remedy}")
-        return self.spark.read.load(self.path(layer, name), self.table_format, schema)
+        return self.read_all({(layer, name): schema})[0]
+
+    def read_all(self, schemas: Mapping[tuple[str, str], StructType | None]) -> list[DataFrame]:
+        """Several tables, given by layer and name, as they all were at one moment."""
+
+        def opened(places: Whereabouts, layer: str, name: str) -> DataFrame:
+            table = _full_name(layer, name)
+            if not self._is_complete(places, table):
+                remedy = f"; run the job {name}_load first" if name in FEEDS else ""
+                message = f"{layer}.{name} has not been published in {self.root}{remedy}"
+                raise MissingTableError(message)
+            return self.spark.read.load(places.of(table), self.table_format, schemas[layer, name])
+
+        return self._look(lambda places: [opened(places, *table) for table in schemas])
+
+    def undisturbed(self, query: Callable[[], Result]) -> Result:
+        """Run a query that opens tables and takes its result, again if a switch gets in between."""
+        return self._look(lambda _: query())
 
     def tables(self) -> Tables:
         """The gold layer."""
-        return Tables(self.spark, lambda name: self.read(GOLD, name), curated=True)
+
+        def opened(name: str) -> DataFrame | Bucketed:
+            def in_buckets(places: Whereabouts) -> Bucketed | None:
+                return buckets.read(self.spark, places.of(f"{GOLD}/{name}"), self.table_format)
+
+            return self._look(in_buckets) or self.read(GOLD, name)
+
+        return Tables(self.spark, opened, curated=True)
 
     def path(self, layer: str, name: str) -> str:
-        """The folder of a table."""
-        if layer not in LAYERS or not name.isidentifier():
-            raise ValueError(f"Not a valid table name: {layer}.{name}")
-        return f"{self.root}/{layer}/{name}"
+        """The usual folder of a table."""
+        return f"{self.root}/{_full_name(layer, name)}"
+
+    def _look(self, read: Callable[[Whereabouts], Result]) -> Result:
+        return staging.undisturbed(self.spark, self.root, read)
+
+    def _is_complete(self, places: Whereabouts, table: str) -> bool:
+        return files.exists(self.spark, f"{places.of(table)}/{files.SUCCESS_MARKER}")

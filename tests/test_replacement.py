@@ -1,5 +1,7 @@
 """A run that fails leaves the last good tables readable, and in agreement with each other."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from carelake.operators import billing as billing_rules
 from carelake.plans import billing, graph, loading
 from carelake.sources import files
+from carelake.sources.landing import Landing
 from carelake.sources.warehouse import MissingTableError, Warehouse
 from tests.helpers import by_key
 
@@ -75,3 +78,102 @@ def test_a_missing_event_table_names_the_job_that_loads_it(spark, landing, outpu
     loading.gold_curate(spark, landing(), output)
     with pytest.raises(MissingTableError, match="run the job outage_events_load"):
         graph.graph_edges(spark, output)
+
+
+TABLES = [("gold", "a"), ("gold", "added"), ("silver", "b")]
+OLD = {("gold", "a"): 1, ("silver", "b"): 2}
+# The record, two old tables out, three new ones in, and the commit.
+RENAMES = 7
+
+
+def publish(spark, output, size):
+    Warehouse(spark, output).publish_all(dict.fromkeys(TABLES, spark.range(size, numPartitions=1)))
+
+
+def found_by_a_new_reader(spark, output):
+    reader = Warehouse(spark, output)
+    tables = [(layer, name) for layer in ("gold", "silver") for name in reader.names(layer)]
+    assert tables == [table for table in TABLES if reader.has(*table)]
+    return {table: reader.read(*table).count() for table in tables}
+
+
+@contextmanager
+def storage_dying_after(monkeypatch, renames):
+    """Lets so many renames pass. From then on nothing can be renamed or removed."""
+    move, done = files.move, []
+
+    def refuse(*_):
+        raise OSError("simulated fault")
+
+    def move_while_alive(*arguments):
+        done.append(move(*arguments) if len(done) < renames else refuse())
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated fault"):
+        patch.setattr(files, "move", move_while_alive)
+        patch.setattr(files, "remove", refuse)
+        yield
+
+
+@pytest.mark.parametrize("renames", range(RENAMES))
+def test_a_run_may_die_at_any_rename(spark, warehouse, output, monkeypatch, renames):
+    with storage_dying_after(monkeypatch, renames):
+        publish(spark, output, 7)
+    left = stored_files(output)
+    assert found_by_a_new_reader(spark, output) == OLD
+    assert stored_files(output) == left
+    publish(spark, output, 8)
+    assert found_by_a_new_reader(spark, output) == dict.fromkeys(TABLES, 8)
+    assert not list(Path(output).glob("_switch-*"))
+
+
+def test_the_recovery_may_die_at_any_rename_too(spark, warehouse, output, monkeypatch):
+    with storage_dying_after(monkeypatch, RENAMES - 1):
+        publish(spark, output, 7)
+    for _ in range(RENAMES):
+        with storage_dying_after(monkeypatch, 1):
+            publish(spark, output, 8)
+        assert found_by_a_new_reader(spark, output) == OLD
+    publish(spark, output, 9)
+    assert found_by_a_new_reader(spark, output) == dict.fromkeys(TABLES, 9)
+
+
+def test_a_reader_between_any_two_renames_finds_one_build(spark, warehouse, output, monkeypatch):
+    move, seen = files.move, []
+
+    def move_then_read(*arguments):
+        move(*arguments)
+        seen.append(found_by_a_new_reader(spark, output))
+
+    monkeypatch.setattr(files, "move", move_then_read)
+    publish(spark, output, 7)
+    assert seen == [OLD] * (RENAMES - 1) + [dict.fromkeys(TABLES, 7)]
+
+
+def test_a_query_that_races_with_switches_finds_tables_that_agree(spark, output):
+    publish(spark, output, 1)
+    reader = Warehouse(spark, output)
+    with ThreadPoolExecutor() as pool:
+        writing = pool.submit(lambda: [publish(spark, output, size) for size in range(2, 8)])
+        while not writing.done():
+            assert len(reader.undisturbed(lambda: {reader.read(*t).count() for t in TABLES})) == 1
+    writing.result()
+
+
+def test_other_tables_are_published_meanwhile_and_folders_can_be_put_back(
+    spark, warehouse, output, monkeypatch
+):
+    with storage_dying_after(monkeypatch, 5):
+        publish(spark, output, 7)
+    warehouse.publish("bronze", "other", spark.range(4))
+    assert not Path(output, "silver/b").exists()
+    restored = loading.warehouse_recover(spark, output)
+    assert sorted(by_key(restored, "table_name")) == ["gold.a", "gold.added", "silver.b"]
+    assert {table: spark.read.parquet(warehouse.path(*table)).count() for table in OLD} == OLD
+    assert warehouse.read("bronze", "other").count() == 4
+
+
+def test_a_landing_folder_survives_an_import_that_dies(spark, landing, monkeypatch):
+    folder = Landing(spark, landing(benchmark=[{"item_id": 1}]))
+    with storage_dying_after(monkeypatch, 3):
+        folder.replace({"benchmark": spark.range(5).toDF("item_id")})
+    assert "benchmark" in folder.names() and folder.read("benchmark").count() == 1
