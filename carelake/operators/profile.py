@@ -8,9 +8,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.operators import churn_rules, offers, outages, rollups
+from carelake.operators import churn_rules, ledger, offers, outages, rollups
 from carelake.operators.glossary import is_new_customer
 from carelake.operators.ranking import numbered, top_overall
+from carelake.sources.schemas import BILLING_LEDGER, PROFILES
 from carelake.sources.tables import Tables
 
 _IDENTITY = (
@@ -108,18 +109,22 @@ def build_profiles(
     )
 
 
-def in_lookup_order(profiles: DataFrame) -> DataFrame:
-    """Profiles as they are stored: each file in customer order, so a lookup reads few pages."""
-    return profiles.sortWithinPartitions("customer_id")
+def as_published(profiles: DataFrame, tables: Tables) -> dict[str, DataFrame]:
+    """The tables that are published together, by name: the profiles, and the ledger behind them.
+
+    Each file of profiles is in customer order, so a lookup reads few pages.
+    """
+    return {
+        PROFILES: profiles.sortWithinPartitions("customer_id"),
+        BILLING_LEDGER: ledger.of(tables.deliveries("fact_invoice")),
+    }
 
 
-def with_billing(profiles: DataFrame, billing: DataFrame) -> DataFrame:
-    """Take the billing columns from a newer billing status, for accounts that have an invoice."""
+def with_billing(profiles: DataFrame, published: DataFrame, streamed: DataFrame) -> DataFrame:
+    """Bring the billing columns up to date, given the profiles' own ledger and a streamed one."""
     columns = [name for name in BILLING_COLUMNS if name in profiles.columns]
-    if not columns:
-        return profiles
-    invoiced = billing.where(F.col("last_invoice_id").isNotNull())
-    newer = invoiced.select("account_id", F.struct(*columns).alias("newer"))
+    status = ledger.merged_status(published, streamed, profiles)
+    newer = status.select("account_id", F.struct(*columns).alias("newer"))
     current = {name: F.nvl2("newer", f"newer.{name}", name) for name in columns}
     return profiles.join(newer, "account_id", "left").withColumns(current).drop("newer")
 

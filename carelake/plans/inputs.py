@@ -9,10 +9,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators import churn_rules, offers
-from carelake.operators.profile import PROFILE_COLUMNS, build_profiles, with_billing
-from carelake.sources import files, incremental
+from carelake.operators.console import CustomerIds, for_customers
+from carelake.operators.profile import (
+    BILLING_COLUMNS,
+    PROFILE_COLUMNS,
+    build_profiles,
+    with_billing,
+)
+from carelake.sources import incremental
 from carelake.sources.landing import Landing
-from carelake.sources.schemas import CHURN_SCORES, PROFILES, RECOMMENDATIONS
+from carelake.sources.schemas import BILLING_LEDGER, CHURN_SCORES, PROFILES, RECOMMENDATIONS
 from carelake.sources.warehouse import GOLD, Warehouse
 from carelake.sources.workspace import output_folder
 
@@ -21,8 +27,8 @@ log = logging.getLogger(__name__)
 # The business date of a run that names none. No job reads the clock, so reruns are repeatable.
 AS_OF = date(2026, 6, 30)
 
-# Where in a warehouse the invoice stream keeps the billing side of the profile.
-STREAMED_BILLING = "streams/profile_refresh/billing_profile"
+# Where in a warehouse the invoice stream keeps the ledger of what it has received.
+STREAMED_LEDGER = "streams/profile_refresh/ledger"
 
 
 class Source:
@@ -48,24 +54,26 @@ class Source:
             return self._warehouse.read(GOLD, RECOMMENDATIONS)
         return offers.recommendations(self.tables, self.as_of)
 
-    def profiles(self, columns: Sequence[str] = PROFILE_COLUMNS) -> DataFrame:
-        """The given columns of the customer profile."""
+    def profiles(
+        self, columns: Sequence[str] = PROFILE_COLUMNS, customer_ids: CustomerIds = None
+    ) -> DataFrame:
+        """The given columns of the customer profile, for all customers or for some.
+
+        Published profiles include the invoices that have been streamed into the warehouse.
+        """
         if PROFILES in self.published:
-            stored = self._warehouse.read(GOLD, PROFILES)
-            stored = stored.select(*dict.fromkeys(["account_id", *columns]))
-            return self._refreshed(stored).select(*columns)
+            return self._warehouse.undisturbed(lambda: self._served(columns, customer_ids))
         scores = self.scores() if self.published else None
-        return build_profiles(self.tables, self.as_of, scores=scores, columns=columns)
-
-    def _refreshed(self, profiles: DataFrame) -> DataFrame:
-        """The profiles with the invoice stream's results, if it has written since they were."""
-        spark, path = self._warehouse.spark, f"{self._warehouse.root}/{STREAMED_BILLING}"
-        if not files.exists(spark, path):
-            return profiles
-        streamed = incremental.open_table(spark, path)
-        built_at = files.completed_at(spark, self._warehouse.path(GOLD, PROFILES))
-        is_newer = streamed.written_at() > built_at
-        return with_billing(profiles, streamed.read()) if is_newer else profiles
+        built = build_profiles(self.tables, self.as_of, scores=scores, columns=columns)
+        return for_customers(built, customer_ids)
+
+    def _served(self, columns: Sequence[str], customer_ids: CustomerIds) -> DataFrame:
+        stored = for_customers(self._warehouse.read(GOLD, PROFILES), customer_ids)
+        spark, path = self._warehouse.spark, f"{self._warehouse.root}/{STREAMED_LEDGER}"
+        if set(columns).isdisjoint(BILLING_COLUMNS) or not incremental.is_table(spark, path):
+            return stored.select(*columns)
+        published = self._warehouse.read(GOLD, BILLING_LEDGER)
+        return with_billing(stored, published, incremental.read_table(spark, path)).select(*columns)
 
 
 def output_warehouse(spark: SparkSession, output: str | None) -> Warehouse:

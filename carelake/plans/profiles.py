@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from carelake.operators import console, profile
 from carelake.plans.inputs import AS_OF, Source, output_warehouse
-from carelake.plans.scoring import score_and_profile
+from carelake.plans.scoring import score_and_profile, scorecard_and_profile
 from carelake.sources.schemas import CHURN_SCORES, PROFILES
 from carelake.sources.warehouse import GOLD, Warehouse
 
@@ -34,7 +34,16 @@ def customer_360(
     """
     tables = Source(spark, source).tables
     built = profile.build_profiles(tables, as_of, scores=scores, recommendations=recommendations)
-    return output_warehouse(spark, output).publish(GOLD, PROFILES, profile.in_lookup_order(built))
+    together = {(GOLD, name): rows for name, rows in profile.as_published(built, tables).items()}
+    return output_warehouse(spark, output).publish_all(together)[0]
+
+
+def customer_360_scored(
+    spark: SparkSession, source: str, output: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Publish the scorecard's scores, the recommendations and the profile on them, together."""
+    tables, warehouse = Source(spark, source).tables, output_warehouse(spark, output)
+    return scorecard_and_profile(tables, warehouse, as_of)
 
 
 def customer_360_learned(
@@ -87,7 +96,7 @@ def profile_lookup(
     inputs = Source(spark, source, as_of)
     if customer_ids is None:
         customer_ids = inputs.tables.deliveries("fact_contact").where(F.col("handoff_to_agent"))
-    found = console.primary_accounts(inputs.profiles(), customer_ids)
+    found = console.primary_accounts(inputs.profiles(customer_ids=customer_ids))
     if product_names:
         return console.with_product_names(found, inputs.tables.rows("dim_product"))
     return found

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import dataclasses
 import logging
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,22 +75,35 @@ def model_scores(
     return model.scores(features, as_of)
 
 
-def score_and_profile(
-    tables: Tables, warehouse: Warehouse, as_of: date, stand_in_labels: bool = False
-) -> DataFrame:
-    """The scoring stage: publish model scores, recommendations and the profile on both together."""
-    makers = {
-        CHURN_SCORES: lambda: model_scores(tables, registry_of(warehouse), as_of, stand_in_labels),
-        RECOMMENDATIONS: lambda: offers.recommendations(tables, as_of),
-    }
+def _publish_with_profile(
+    tables: Tables, warehouse: Warehouse, as_of: date, score: Callable[[], DataFrame]
+) -> dict[str, DataFrame]:
+    """Publish scores, recommendations and the profile on both together, and return them by name."""
+    makers = {CHURN_SCORES: score, RECOMMENDATIONS: lambda: offers.recommendations(tables, as_of)}
     with warehouse.replacement() as staged:
         scores, recommended = concurrently(
             warehouse.spark, lambda name: staged.add(GOLD, name, makers[name]()), makers
         )
         built = profile.build_profiles(tables, as_of, scores=scores, recommendations=recommended)
-        staged.add(GOLD, PROFILES, profile.in_lookup_order(built))
+        served = profile.as_published(built, tables)
+        concurrently(warehouse.spark, lambda name: staged.add(GOLD, name, served[name]), served)
+    written = {CHURN_SCORES: scores, RECOMMENDATIONS: recommended, PROFILES: built}
+    schemas = {(GOLD, name): rows.schema for name, rows in written.items()}
+    return dict(zip(written, warehouse.read_all(schemas)))
+
+
+def scorecard_and_profile(tables: Tables, warehouse: Warehouse, as_of: date) -> DataFrame:
+    """The scoring stage without a model: the fixed scorecard rates the accounts."""
+    score = partial(churn_rules.scorecard_scores, tables, as_of)
+    return _publish_with_profile(tables, warehouse, as_of, score)[PROFILES]
 
-    published = {name: warehouse.read(GOLD, name) for name in (*makers, PROFILES)}
+
+def score_and_profile(
+    tables: Tables, warehouse: Warehouse, as_of: date, stand_in_labels: bool = False
+) -> DataFrame:
+    """The scoring stage: publish model scores, recommendations and the profile on both together."""
+    score = partial(model_scores, tables, registry_of(warehouse), as_of, stand_in_labels)
+    published = _publish_with_profile(tables, warehouse, as_of, score)
     log.info("Published rows: %s", row_counts(published))
     profiles = published[PROFILES]
     sample = profile.unpaid_first_bills(profiles).drop("first_name", "last_name")

@@ -8,16 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.conditional import is_true
-from carelake.functions.numeric import exact_sum
 from carelake.functions.temporal import utc_hour
-from carelake.operators import rollups, routing
+from carelake.operators import ledger, routing
 from carelake.operators.glossary import is_unpaid
+from carelake.operators.rollups import LATEST_INVOICE
 from carelake.plans.inputs import AS_OF, Source
-from carelake.session import no_rows, stacked
-from carelake.sources import slots
+from carelake.session import concurrently, no_rows, stacked
 from carelake.sources.curation import with_types
+from carelake.sources.incremental import REMOVED
+from carelake.sources.schemas import BILLING_LEDGER
+from carelake.sources.warehouse import GOLD, Warehouse
 from carelake.sources.workspace import materialize
-from carelake.streaming.runner import CATCH_UP, Pace, Stream, cached
+from carelake.streaming.runner import CATCH_UP, Pace, Stream, cached, current
+
+_OPEN = "open_invoice"
 
 
 def message_routing(
@@ -49,27 +53,32 @@ def message_routing(
     )
 
 
-def _running_billing_status(invoices: DataFrame) -> DataFrame:
-    """Per account: the latest invoice and the unpaid balance, over all invoices so far.
+def _running_billing_status(
+    accounts: DataFrame, published: DataFrame, arriving: DataFrame
+) -> DataFrame:
+    """Per account: its customer, latest invoice and unpaid balance, over all invoices so far.
 
     A repeated invoice cannot change which one is latest, only the balance. So Spark's state has
     to remember just the ids of the unpaid ones.
     """
+    invoices = stacked([published, arriving.withColumn("streamed", F.lit(True))])
     unpaid = is_true(is_unpaid())
-    headers = invoices.drop("invoice_lines", "period_start", "paid_date")
+    once = invoices.where(unpaid).dropDuplicates(["invoice_id"])
     return (
-        stacked([headers.where(unpaid).dropDuplicates(["invoice_id"]), headers.where(~unpaid)])
+        stacked([accounts, once, invoices.where(~unpaid)])
         .groupBy("account_id")
-        .agg(
-            rollups.newest_invoice().alias("newest"),
-            F.count_if(unpaid).alias("unpaid_ct"),
-            exact_sum(F.when(unpaid, F.col("amount"))).alias("open_balance"),
-        )
-        .select("account_id", "newest.*", "unpaid_ct", "open_balance")
-        .drop("last_period_end")
+        .agg(current("customer_id"), *ledger.status_aggregates(F.col("streamed")))
+        .select("account_id", "customer_id", "newest.*", "unpaid_ct", "open_balance")
     )
 
 
+def _ledger_entries(batch: DataFrame) -> DataFrame:
+    """What a batch adds to the streamed ledger: its unpaid invoices, and its new latest ones."""
+    unpaid = batch.where(F.col(_OPEN).isNotNull()).select(*ledger.COLUMNS, _OPEN).distinct()
+    latest = batch.where("streamed").select("account_id", *LATEST_INVOICE.values())
+    return stacked([unpaid, latest.toDF(*ledger.COLUMNS)])
+
+
 def profile_refresh(
     spark: SparkSession,
     landing: str,
@@ -79,27 +88,40 @@ def profile_refresh(
 ) -> DataFrame:
     """Keep the billing columns of a stored profile current as invoices stream in.
 
-    The first start stores the accounts of ``source`` (by default the landing folder) without any
-    invoices. After that, a batch reads and writes only the accounts that it has invoices for.
-    Reports on the warehouse ``output`` show these columns in place of those of an older profile.
+    Each start continues from the profile that is published in the warehouse ``output``: its
+    accounts and its ledger go into Spark's keyed state, and an invoice that comes again counts
+    once. Without one, the accounts of the landing folder start with no invoices. ``source`` names
+    another folder to take the accounts from.
+
+    A batch reads and writes only the accounts that it has invoices for. It also keeps a ledger of
+    its own, which reports on the warehouse merge with that of whichever build is published then.
     """
     stream = Stream(spark, "profile_refresh", landing, output, pace)
-    status = _running_billing_status(with_types(stream.read("fact_invoice"), "fact_invoice"))
-    ids = Source(spark, source or landing).profiles(("account_id", "customer_id"))
-    slotted = slots.in_slot_order(ids, "account_id")
-    accounts = stream.append_table("accounts", slotted.schema)
-    if not accounts.batches():
-        accounts.append(slotted, 0)
-    known = accounts.read()
-    blank = known.select(*ids.columns).join(no_rows(spark, status.schema), "account_id", "left")
-    table = stream.upsert_table("billing_profile", blank.schema, key=["account_id"])
-    if table.next_batch() == 0:
-        table.upsert(rollups.with_defaults(blank), 0)
+    warehouse = Warehouse(spark, stream.warehouse)
+    arriving = with_types(stream.read("fact_invoice"), "fact_invoice").select(*ledger.COLUMNS)
+    if warehouse.has(GOLD, BILLING_LEDGER):
+        source, billed = source or warehouse.root, warehouse.read(GOLD, BILLING_LEDGER)
+    else:
+        source, billed = source or landing, no_rows(spark, arriving.schema)
+    owners = Source(spark, source).profiles(("account_id", "customer_id"))
+    accounts = stream.read_static("accounts", owners, "account_id")
+    published = stream.read_static("published_invoices", billed, "invoice_id")
+    published = published.where(F.col("account_id").isNotNull()).select(*ledger.COLUMNS)
+
+    status = _running_billing_status(accounts, published, arriving)
+    unpaid = arriving.withColumn(_OPEN, ledger.open_invoice()).where(F.col(_OPEN).isNotNull())
+    shown = status.drop("last_period_end", "streamed").schema
+    profile = stream.upsert_table("billing_profile", shown, key=["account_id"])
+    received = stream.upsert_table("ledger", unpaid.schema, key=["account_id", _OPEN])
 
     def store(batch: DataFrame, number: int) -> None:
-        with cached(batch) as changed:
-            owned = slots.fetch(known, changed, "account_id").join(changed, "account_id")
-            table.upsert(rollups.with_defaults(owned), number + 1)
+        with cached(batch) as rows:
+            changed = rows.where(F.col(_OPEN).isNull())
+            changes = {
+                profile: changed.withColumn(REMOVED, F.col("customer_id").isNull()),
+                received: _ledger_entries(rows),
+            }
+            concurrently(spark, lambda table: table.upsert(changes[table], number), changes)
 
-    stream.run(status, store, mode="update")
-    return table.read()
+    stream.run(stacked([status, unpaid]), store, mode="update")
+    return profile.read()

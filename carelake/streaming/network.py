@@ -17,7 +17,7 @@ from carelake.sources import slots
 from carelake.sources.curation import with_types
 from carelake.sources.schemas import DATE, FLAG, NUMBER, TEXT, WHOLE, record
 from carelake.sources.workspace import materialize
-from carelake.streaming.runner import CATCH_UP, Pace, Stream, cached
+from carelake.streaming.runner import CATCH_UP, Pace, Stream, cached, current
 
 _AREA_DAY = ("geo_id", "reading_date")
 _TALLIES = ("readings", "unhealthy_readings", "uptime_values", "uptime_hundredths")
@@ -59,7 +59,7 @@ def outage_impacts(
 
 
 def _account_days(readings: DataFrame) -> DataFrame:
-    return readings.groupBy("account_id", "reading_date").agg(
+    return readings.groupBy("account_id", *_AREA_DAY).agg(
         F.count("*").alias("readings"),
         F.count_if(~service.is_healthy()).alias("unhealthy_readings"),
         F.count("uptime_pct").alias("uptime_values"),
@@ -85,20 +85,24 @@ def area_health(
 
     Spark's keyed state, which is on disk, recognizes a repeated reading however late it comes. A
     batch is summed per account and day, placed in its areas, and added to just those areas' days.
+    The area of each account is in keyed state too, so a batch reads no table of accounts.
     """
     stream = Stream(spark, "area_health", landing, output, pace)
     areas = service.account_areas(Source(spark, source or landing).tables)
-    areas = materialize(slots.in_slot_order(areas, "account_id"))
     typed = with_types(stream.read("fact_daily_reading"), "fact_daily_reading")
-    readings = typed.where(F.col("reading_date").isNotNull()).dropDuplicates()
+    readings = typed.where(F.col("reading_date").isNotNull())
+    # A reading touches its account's state, which makes Spark pass that account's area on.
+    asked = stacked([stream.read_static("areas", areas, "account_id"), readings])
+    homes = asked.groupBy("account_id").agg(current("geo_id"))
     area_days = stream.upsert_table("area_days", _AREA_DAY_SCHEMA, _AREA_DAY, ["reading_date"])
 
     def store(batch: DataFrame, number: int) -> None:
-        with cached(_account_days(batch)) as tallies:
-            homes = slots.fetch(areas, tallies, "account_id")
-            with cached(_judged(tallies.join(homes, "account_id"))) as added:
+        with cached(_account_days(batch)) as rows:
+            placed = rows.where(F.col("geo_id").isNotNull()).select("account_id", "geo_id")
+            tallies = rows.where(F.col("reading_date").isNotNull()).drop("geo_id")
+            with cached(_judged(tallies.join(placed, "account_id"))) as added:
                 so_far = area_days.read(before=number, matching=added.select(*_AREA_DAY))
                 area_days.upsert(_judged(stacked([so_far, added])), number)
 
-    stream.run(readings, store)
+    stream.run(stacked([readings.dropDuplicates(), homes]), store, mode="update")
     return area_days.read().drop("uptime_values", "uptime_hundredths")

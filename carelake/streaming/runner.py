@@ -7,12 +7,14 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from carelake.sources.incremental import AppendTable, UpsertTable
+from carelake.sources import files, staging
+from carelake.sources.incremental import BATCH, AppendTable, UpsertTable
 from carelake.sources.landing import Landing
-from carelake.sources.workspace import output_folder
+from carelake.sources.workspace import materialize, output_folder
 
 
 @dataclass(frozen=True)
@@ -29,6 +31,13 @@ class Pace:
 
 CATCH_UP = Pace()
 
+_VERSION = "version"
+
+
+def current(name: str) -> Column:
+    """Aggregate: a column of :meth:`Stream.read_static`, as of the key's latest version."""
+    return F.max_by(name, _VERSION).alias(name)
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -56,13 +65,33 @@ class Stream:
     ):
         self.spark = spark
         self.landing = Landing(spark, landing)
-        self.folder = f"{output_folder(spark, output, 'warehouse')}/streams/{name}"
+        self.warehouse = output_folder(spark, output, "warehouse")
+        self.folder = f"{self.warehouse}/streams/{name}"
         self.pace = pace
 
     def read(self, table: str) -> DataFrame:
         """The files of a landed table as they arrive."""
         return self.landing.stream(table, self.pace.bytes_per_batch)
 
+    def read_static(self, name: str, rows: DataFrame, key: str) -> DataFrame:
+        """A table with one row per key as a stream, so that the job can hold it in keyed state.
+
+        The table is then partitioned once, by the first batch, and later batches fetch just their
+        own keys. A restart delivers only the rows that have changed since, under a higher version;
+        a key that is gone comes with nulls.
+        """
+        log = self.append_table(name, rows.withColumn(_VERSION, F.lit(0)).schema)
+        version, values = len(log.batches()), [column for column in rows.columns if column != key]
+        staging.set_aside(self.spark, log.path, f"{BATCH}={version}")
+        if version:
+            held = log.read().groupBy(key).agg(F.struct(*map(current, values)).alias("held"))
+            both = rows.join(held, key, "full")
+            rows = materialize(both.where(~F.struct(*values).eqNullSafe(F.col("held"))))
+        if not rows.isEmpty():
+            log.append(rows.withColumn(_VERSION, F.lit(version)), version)
+        reader = self.spark.readStream.schema(log.schema).option("recursiveFileLookup", True)
+        return reader.parquet(f"{files.as_pattern(log.path)}/{BATCH}=*")
+
     def append_table(
         self, name: str, schema: StructType, partition_by: Sequence[str] = ()
     ) -> AppendTable:

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
@@ -10,6 +11,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from carelake.jobs import jobs
 from carelake.sources import slots
@@ -218,3 +220,75 @@ def test_a_batch_that_was_cut_short_is_not_read(spark, output):
     table = AppendTable(spark, output, LANDED_SCHEMAS["benchmark"])
     write_table(f"{output}/batch=0/part-0.parquet", "benchmark", [{"item_id": 1}])
     assert (table.batches(), table.read().count()) == ([], 0)
+
+
+@pytest.fixture
+def started(monkeypatch):
+    """The streaming queries that the test starts."""
+    queries, start = [], DataStreamWriter.start
+
+    def start_and_keep(writer):
+        queries.append(start(writer))
+        return queries[-1]
+
+    monkeypatch.setattr(DataStreamWriter, "start", start_and_keep)
+    return queries
+
+
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_no_stream_passes_rows_through_python(spark, awkward, started, written_plans, name):
+    jobs()[name](spark, awkward)
+    own_plan = started[0]._jsq.explainInternal(False)
+    assert "FileScan" in own_plan
+    for plan in (own_plan, *written_plans):
+        assert not re.search("EvalPython|InPandas|InArrow|InPySpark", plan)
+
+
+def test_a_newer_line_takes_back_what_the_older_one_added(spark, tmp_path, output):
+    def trend_after(file, customer, time, seconds):
+        line = {"file_name": file, "line_no": 2, "feed": "web_sessions"}
+        line["raw_line"] = f"S1,{customer},{time},,{seconds}" + "," * 9
+        write_table(tmp_path / "event_lines" / f"{file}.parquet", "event_lines", [line])
+        trend = jobs()["stream_customer_event_trend"](spark, str(tmp_path), output).collect()
+        return [(row.customer_id, row.day.day, row.records, row.total_seconds) for row in trend]
+
+    assert trend_after("b", "C1", "2026-06-01 10:00", 5) == [("C1", 1, 1, 5)]
+    assert trend_after("c", "C2", "2026-06-09 10:00", 7) == [("C2", 9, 1, 7)]
+    assert trend_after("a", "C3", "2026-06-20 10:00", 1) == [("C2", 9, 1, 7)]
+    assert trend_after("d", "C2", "n/a", 7) == []
+    assert trend_after("e", "C1", "2026-06-01 23:59", "") == [("C1", 1, 1, 0)]
+
+
+@pytest.mark.parametrize("name", ["stream_area_health", "stream_profile_refresh"])
+def test_accounts_are_read_once_and_then_only_where_they_change(
+    spark, tmp_path, output, started, written_plans, name
+):
+    table, size = STREAMED_TABLES[name], 10_000
+    homes = [{"customer_id": f"C{n}", "geo_id": f"G{n}"} for n in range(2)]
+    accounts = [{"account_id": f"A{n}", "customer_id": "C0"} for n in range(3 * size)]
+    write_table(tmp_path / "dim_customer.parquet", "dim_customer", homes)
+
+    def rows_read_by_batch(*files):
+        write_table(tmp_path / "dim_account.parquet", "dim_account", accounts)
+        for file in files:
+            facts = {"reading_date": f"2026-06-0{file}", "paid": False, "amount": 1}
+            ids = ({"account_id": f"A{n}", "invoice_id": f"{file}/{n}"} for n in range(size))
+            write_table(tmp_path / table / f"{file}.parquet", table, [facts | own for own in ids])
+        result = jobs()[name](spark, str(tmp_path), output, ONE_FILE_AT_A_TIME)
+        sources = (progress.sources for progress in started[-1].recentProgress)
+        static = [sum(s.numInputRows for s in own if "streams" in s.description) for own in sources]
+        return static, result
+
+    assert rows_read_by_batch(1, 2, 3)[0] == [3 * size, 0, 0]
+    assert sum(bool(re.search("dim_account|/areas|/accounts", plan)) for plan in written_plans) == 1
+
+    accounts[0] = {"account_id": "A0", "customer_id": "C1"}
+    del accounts[1]
+    static, result = rows_read_by_batch(4)
+    assert static == [2]
+    if name == "stream_area_health":
+        last_day = result.where("day(reading_date) = 4")
+        assert by_key(last_day, "geo_id", "readings") == {"G0": size - 2, "G1": 1}
+    else:
+        first = result.where("account_id IN ('A0', 'A1')").select("customer_id", "open_balance")
+        assert by_key(first, "customer_id", "open_balance") == {"C1": 4}
