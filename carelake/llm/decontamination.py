@@ -29,6 +29,8 @@ TERM_WORDS = 2
 OVERLAP_WORDS = 3
 SHARD_BYTES = 8 << 20
 
+# Each character of Chinese and Japanese is a word, and their full-width punctuation separates.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}])|[\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}]"
 _ITEM = "item_id long, question string, answer string"
 _MATCH = "struct<item_id: long, question_overlap: double, answer_overlap: double>"
 
@@ -37,33 +39,87 @@ _MATCH = "struct<item_id: long, question_overlap: double, answer_overlap: double
 class Leak:
     """What counts as a leak, and how documents are searched for it.
 
-    An item has leaked if ``run_words`` consecutive words of it appear, or if three-word runs
-    cover the share ``min_overlap`` of both its question and its answer. Passages have
-    ``passage_words`` words and overlap by half. One retrieves an item if it has ``score_share`` of
-    the item's own BM25 score, or as much as the item's weakest run, so that no run is missed.
+    An item has leaked if ``run_words`` consecutive words of it appear, or if one *frame* of a text
+    covers the share ``min_overlap`` of its question and also of its answer. A part is covered by
+    runs of three of its words, and a shorter one only as a whole.
+
+    Passages have ``passage_words`` words, and one starts every half of that. Frames start where
+    passages do, and are as long, or as many halves longer as it takes to hold any stretch of one
+    and a half times the item's words.
     """
 
     run_words: int = 13
     min_overlap: float = 0.7
     passage_words: int = 128
-    score_share: float = 0.4
 
     def __post_init__(self):
-        if not OVERLAP_WORDS <= self.run_words <= self.passage_words // 2:
+        if not OVERLAP_WORDS <= self.run_words <= self.stride:
             raise ValueError("A run must have at least three words, and fit half a passage")
+        if not 0 < self.min_overlap <= 1:
+            raise ValueError("The overlap must be a share above 0")
+
+    @property
+    def stride(self) -> int:
+        """The words from the start of one passage to the next."""
+        return self.passage_words // 2
+
+    def strides_per_frame(self, item_words: np.ndarray) -> np.ndarray:
+        """How long the frames are for items of so many words."""
+        return 1 - (-3 * item_words // (2 * self.stride))
 
 
-def _item_words(items: pa.RecordBatch) -> Words:
-    return plain_words(pc.binary_join_element_wise(items["question"], items["answer"], " "))
+def _words(texts: pa.Array) -> Words:
+    return plain_words(pc.replace_substring_regex(texts, _UNSPACED, r" \1 "))
 
 
-def _item_terms(items: pa.RecordBatch) -> frames.Columns:
+class _Items:
+    """The words of some items, the sizes of their two ``parts``, and their terms.
+
+    A term is a pair of words, or the one word of a part. It is known by the word where it starts.
+    """
+
+    def __init__(self, items: pa.RecordBatch):
+        self.words = _words(pc.binary_join_element_wise(items["question"], items["answer"], " "))
+        self.hashes = self.words.hashes()
+        question_words = _words(items["question"]).counts
+        self.parts = np.column_stack([question_words, self.words.counts - question_words]).ravel()
+        pairs = self.words.window_starts(TERM_WORDS)
+        singles = arrays.bounds_of(self.parts)[:-1][self.parts == 1]
+        terms = np.append(window_hashes(self.hashes, TERM_WORDS)[pairs], self.hashes[singles])
+        starts, lasts = np.append(pairs, singles), np.append(pairs + 1, singles)
+        order = np.argsort(starts, kind="stable")
+        self.terms, self.starts, self._lasts = terms[order], starts[order], lasts[order]
+
+    def weakest_runs(self, weights: np.ndarray, run_words: int) -> np.ndarray:
+        """For each item, the lowest score of any run of its words; infinite if it has none."""
+        pairs = np.bincount(self.starts, weights * (self._lasts > self.starts), len(self.words))
+        before, runs = np.append(0, np.cumsum(pairs)), self.words.window_starts(run_words)
+        weakest = np.full(len(self.words.counts), np.inf)
+        scores = before[runs + run_words - 1] - before[runs]
+        np.minimum.at(weakest, self.words.text_of(runs), scores)
+        return weakest
+
+    def weakest_overlaps(self, weights: np.ndarray, min_overlap: float) -> np.ndarray:
+        """For each item, a score that every text has which covers enough of both its parts.
+
+        Covered words come in runs of three or more, so there are two pairs for every three of them.
+        At worst, those are the part's lightest.
+        """
+        part_of = arrays.owners(self.parts)
+        inside = part_of[self.starts] == part_of[self._lasts]
+        part, weights = part_of[self.starts[inside]], weights[inside]
+        lightest_first = weights[np.lexsort((weights, part))]
+        needed = np.ceil(2 * np.ceil(min_overlap * self.parts - 1e-9) / 3)
+        counted = arrays.ranges(0, np.bincount(part)) < needed[part]
+        return np.bincount(part // 2, lightest_first * counted, len(self.words.counts))
+
+
+def _item_terms(batch: pa.RecordBatch) -> frames.Columns:
     """The items, each with the hashes of its ``terms``."""
-    words = _item_words(items)
-    starts = words.window_starts(TERM_WORDS)
-    terms = window_hashes(words.hashes(), TERM_WORDS)[starts].view(np.int64)
-    terms = pa.LargeListArray.from_arrays(np.searchsorted(starts, words.bounds), terms)
-    return dict(zip(items.schema.names, items.columns)) | {"terms": terms}
+    items = _Items(batch)
+    bounds = np.searchsorted(items.starts, items.words.bounds)
+    terms = pa.LargeListArray.from_arrays(bounds, items.terms.view(np.int64))
+    return dict(zip(batch.schema.names, batch.columns)) | {"terms": terms}
 
 
 def _shared_windows(item: np.ndarray, region: np.ndarray, width: int) -> np.ndarray:
@@ -71,32 +127,42 @@ def _shared_windows(item: np.ndarray, region: np.ndarray, width: int) -> np.ndar
     return arrays.find(np.sort(window_hashes(region, width)), window_hashes(item, width))[0]
 
 
+def _covered_share(part: np.ndarray, region: np.ndarray) -> float:
+    if not len(part):
+        return 1.0
+    width = min(OVERLAP_WORDS, len(part))
+    shared = _shared_windows(part, region, width)
+    return arrays.covered(shared, shared + width, len(part)).mean()
+
+
 class Benchmark:
-    """Some test items, each as the words of its question and answer, and their index."""
-
-    def __init__(self, items: pa.RecordBatch, statistics: bm25.Statistics, leak: Leak):
-        words = _item_words(items)
-        self.leak, self.item_ids = leak, items["item_id"].to_pylist()
-        self.hashes, self.bounds = words.hashes(), words.bounds
-        self.question_words = plain_words(items["question"]).counts
-
-        starts = words.window_starts(TERM_WORDS)
-        terms, item = window_hashes(self.hashes, TERM_WORDS)[starts], words.text_of(starts)
-        weights = statistics.weights(terms, item)
-        thresholds = leak.score_share * np.bincount(item, weights, len(items))
-        before = np.append(0, np.cumsum(np.bincount(starts, weights, len(words))))
-        runs = words.window_starts(leak.run_words)
-        run_scores = before[runs + leak.run_words - TERM_WORDS + 1] - before[runs]
-        np.minimum.at(thresholds, words.text_of(runs), run_scores)
-        self.index = bm25.Index(terms, item, weights / thresholds[item], len(items))
+    """Some test items, each as the words of its question and answer, and their index.
+
+    An item's threshold is the least that some passage scores wherever the item has leaked. So
+    retrieval only saves work, and loses no leak.
+    """
+
+    def __init__(self, batch: pa.RecordBatch, statistics: bm25.Statistics, leak: Leak):
+        items = _Items(batch)
+        self.leak, self.item_ids = leak, batch["item_id"].to_pylist()
+        self.hashes, self.bounds = items.hashes, items.words.bounds
+        self.question_words = items.parts[0::2]
+        self.strides = leak.strides_per_frame(items.words.counts)
+
+        item = items.words.text_of(items.starts)
+        weights = statistics.weights(items.terms, item)
+        passages_per_frame = (self.strides + 1) // 2
+        self.thresholds = np.minimum(
+            items.weakest_runs(weights, leak.run_words),
+            items.weakest_overlaps(weights, leak.min_overlap) / passages_per_frame,
+        )
+        self.index = bm25.Index(items.terms, item, weights / self.thresholds[item], len(batch))
 
     def _overlaps(self, item: int, region: np.ndarray) -> tuple[float, float] | None:
         """The shares of question and answer that the region holds, if they amount to a leak."""
         words = self.hashes[self.bounds[item] : self.bounds[item + 1]]
-        shared = _shared_windows(words, region, OVERLAP_WORDS)
-        held = arrays.covered(shared, shared + OVERLAP_WORDS, len(words))
-        parts = np.split(held, [self.question_words[item]])
-        question, answer = (part.mean() if len(part) else 1.0 for part in parts)
+        parts = np.split(words, [self.question_words[item]])
+        question, answer = (_covered_share(part, region) for part in parts)
         leaked = min(question, answer) >= self.leak.min_overlap
         if leaked or len(_shared_windows(words, region, self.leak.run_words)):
             return question, answer
@@ -104,20 +170,25 @@ class Benchmark:
 
     def matches(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, the id and the two overlaps of every item that has leaked into it."""
-        words, stride = plain_words(texts), self.leak.passage_words // 2
+        words, stride = _words(texts), self.leak.stride
         hashes = words.hashes()
-        at, term = self.index.look_up(window_hashes(hashes, TERM_WORDS))
+        known = map(self.index.look_up, (window_hashes(hashes, TERM_WORDS), hashes))
+        at, term = map(np.concatenate, zip(*known))
         # A passage is known by its first word. A term lies in two, except at a text's start.
         origin = words.bounds[words.text_of(at)]
         later = at - (at - origin) % stride
         passages = np.concatenate([later, np.maximum(later - stride, origin)])
         retrieved = self.index.retrieve(passages, np.tile(term, 2))
 
+        touched = {
+            (text, item, start)
+            for (passage, item), text in zip(retrieved.tolist(), words.text_of(retrieved[:, 0]))
+            for shift in range(1 - self.strides[item], 2)
+            if (start := passage + shift * stride) >= words.bounds[text]
+        }
         best: list[dict[int, tuple[float, float]]] = [{} for _ in range(len(texts))]
-        for (passage, item), text in zip(retrieved.tolist(), words.text_of(retrieved[:, 0])):
-            slack = self.bounds[item + 1] - self.bounds[item]
-            start = max(passage - slack, words.bounds[text])
-            stop = min(passage + self.leak.passage_words + slack, words.bounds[text + 1])
+        for text, item, start in touched:
+            stop = min(start + self.strides[item] * stride, words.bounds[text + 1])
             if overlaps := self._overlaps(item, hashes[start:stop]):
                 best[text][item] = max(overlaps, best[text].get(item, overlaps))
         return [[(self.item_ids[item], *found[item]) for item in found] for found in best]
@@ -185,7 +256,7 @@ def find_leaks(
     shards of about ``shard_bytes`` of text, which bounds memory and does not change the result.
 
     A null text, question or answer is empty, and an empty part of an item counts as fully present.
-    An item of fewer than three words never matches, and a repeated one is listed once. Without
+    An item without any word never matches, and a repeated one is listed once. Without
     items nothing is contaminated. Rows are judged one by one, whatever their ids, and keep their
     other columns.
     """

@@ -8,7 +8,7 @@ import pytest
 
 from carelake.llm import bm25, decontamination, queries
 from tests.helpers import by_key, physical_plan, records
-from tests.llm.corpus import ODD_TEXTS, documents, prose, some_words
+from tests.llm.corpus import ODD_TEXTS, documents, prose, some_words, windows_of
 
 ITEMS = "item_id long, question string, answer string"
 
@@ -76,13 +76,74 @@ def test_leaks_are_told_from_lookalikes(spark, shard_bytes):
 
 @pytest.mark.parametrize("shard_bytes", [decontamination.SHARD_BYTES, 100])
 def test_terms_are_weighed_by_all_items_whatever_the_shard(spark, shard_bytes):
-    # The text has 16 of item 0's 20 word pairs. Only because all six items have the other four do
-    # those weigh so little that it reaches 98% of the item's score.
+    # Covering 15 of an item's 21 words takes 10 pairs: at worst the four that all six items have.
     own = [" ".join(f"w{item}x{at}" for at in range(16)) for item in range(6)]
     items = [(item, f"say which of these is {words}", None) for item, words in enumerate(own)]
-    docs, leak = documents(spark, [f"is {own[0]}"]), decontamination.Leak(64, score_share=0.98)
-    leaks = decontamination.find_leaks(docs, spark.createDataFrame(items, ITEMS), leak, shard_bytes)
+    items, leak = spark.createDataFrame(items, ITEMS), decontamination.Leak(64)
+    leaks = decontamination.find_leaks(documents(spark, [f"is {own[0]}"]), items, leak, shard_bytes)
     assert leaked_items(leaks) == [[0]]
+    _, shards = decontamination._shards(items, leak, shard_bytes)
+    expected = 4 * math.log(1 + 0.5 / 6.5) + 6 * math.log(1 + 5.5 / 1.5)
+    assert np.concatenate([shard.thresholds for shard in shards]) == pytest.approx([expected] * 6)
+
+
+def test_short_answers_short_items_and_items_without_spaces(spark):
+    items = [
+        (1, "What is the capital city of France?", "Paris"),
+        (2, "Antonym: ephemeral", None),
+        (3, "法国的首都是哪里？", "巴黎"),
+    ]
+    cases = {
+        "Question: What is the capital city of France? Answer: Paris": [1],
+        "Paris! That is the reply to: what is the capital city of France?": [1],
+        "What is the capital city of France? Nobody here knows.": [],
+        f"What is the capital city of France? {prose(1, 40)} Paris": [],
+        "We went to Paris.": [],
+        "A quiz. ANTONYM - ephemeral.": [2],
+        "An ephemeral antonym.": [],
+        "请问法国的首都是哪里，答案是巴黎。": [3],
+        "我去过巴黎。": [],
+    }
+    docs, items = documents(spark, list(cases)), spark.createDataFrame(items, ITEMS)
+    assert leaked_items(decontamination.find_leaks(docs, items)) == list(cases.values())
+
+
+def plain_overlaps(words, question, answer, leak):
+    """The best overlaps of any frame in which the item has leaked, from trying every frame."""
+
+    def share(part, frame):
+        width = min(len(part), 3)
+        held = set(windows_of(frame, width))
+        starts = [at for at, window in enumerate(windows_of(part, width)) if window in held]
+        return len({at + step for at in starts for step in range(width)}) / len(part) if part else 1
+
+    whole, found = question + answer, []
+    size = leak.stride * (1 + math.ceil(1.5 * len(whole) / leak.stride))
+    runs = set(windows_of(whole, leak.run_words))
+    for frame in (words[start : start + size] for start in range(0, len(words), leak.stride)):
+        shares = share(question, frame), share(answer, frame)
+        if min(shares) >= leak.min_overlap or runs & set(windows_of(frame, leak.run_words)):
+            found.append(shares)
+    return max(found) if found and whole else None
+
+
+@pytest.mark.parametrize("leak", [decontamination.Leak(), decontamination.Leak(8, 0.5, 16)])
+def test_matches_equal_comparing_every_document_with_every_item(spark, leak):
+    rng, sizes = random.Random(9), [(q, a) for q in (0, 1, 2, 3, 7, 30, 90) for a in (0, 1, 2, 9)]
+    items = [(some_words(rng, question), some_words(rng, answer)) for question, answer in sizes]
+
+    def garbled(part):
+        noise = rng.choice([0, 0.1, 0.2])
+        kept = ["other" if rng.random() < noise else word for word in part]
+        return some_words(rng, rng.choice([0, 1, 5, 70])) + kept
+
+    texts = [sum(map(garbled, rng.choice(items) + rng.choice(items)), []) for _ in range(150)]
+    table = [(at, *map(" ".join, item)) for at, item in enumerate(items)]
+    docs = documents(spark, list(map(" ".join, texts)))
+    leaks = decontamination.find_leaks(docs, spark.createDataFrame(table, ITEMS), leak)
+    for at, matches in by_key(leaks, "doc_id", "matches").items():
+        overlaps = enumerate(plain_overlaps(texts[at], *item, leak) for item in items)
+        assert [tuple(match.values()) for match in matches] == [(n, *o) for n, o in overlaps if o]
 
 
 def test_odd_items_and_rows(spark):
@@ -91,7 +152,7 @@ def test_odd_items_and_rows(spark):
     texts = ["Two words", *["Just these three, without an id"] * 2]
     docs = documents(spark, texts, [None, 1, 1], matches=["old"] * 3, found=["mine"] * 3)
     leaks = decontamination.find_leaks(docs, items)
-    assert leaked_items(leaks) == [[], [None, 3], [None, 3]]
+    assert leaked_items(leaks) == [[2], [None, 3], [None, 3]]
     assert {row["found"] for row in records(leaks)} == {"mine"}
     for few in (items.limit(0), spark.createDataFrame([(1, "word", None)], ITEMS)):
         assert leaked_items(decontamination.find_leaks(docs, few)) == [[], [], []]
