@@ -2,11 +2,10 @@
 
 1. Documents with the same shingle set are represented by the first of them.
 2. Representatives that share a band are compared by their odd sketches. Those that pass are
-   connected into *clusters*. A bucket too large for that joins a cluster as it is.
-3. Clusters are cut into blocks of bounded size, in which links are confirmed on the full sets.
-4. In a cluster of several blocks, links between blocks may still be open. Documents with too many
-   shingles of their own cannot have any. The others meet block by block, except that the
-   cluster's largest component need not meet itself.
+   connected into *groups*. A bucket too large for one task joins a group as it is.
+3. Groups are cut into blocks of bounded size. Where there are several, the odd sketches meet block
+   by block, so every pair has to pass them, whatever the size of its buckets.
+4. Links are confirmed on the full sets, and a text travels only to where a pair of it has passed.
 
 Tasks return only a spanning forest of what they find, so no step lists the pairs of a group.
 """
@@ -14,36 +13,21 @@ Tasks return only a spanning forest of what they find, so no step lists the pair
 from __future__ import annotations
 
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm import arrays, frames, sketches
-from carelake.llm.components import connected_components
+from carelake.llm import arrays, equal_sets, frames, private_shingles, sketches
+from carelake.llm.block_join import BLOCK_DOCS, BlockJoin
+from carelake.llm.components import LINKS, connected_components, forest
+from carelake.llm.equal_sets import IDENTITY
 from carelake.llm.sketches import Similarity
 from carelake.operators.joins import lookup
 from carelake.session import stacked
 from carelake.sources.workspace import materialize
 
-BLOCK_DOCS = 512
-
-_LINKS = "node long, root long"
-# A document counts as one towards a block for each so many shingles, and at least as one.
-_SHINGLES_PER_DOC = 1024
-_SHINGLES_PER_GROUP = 1_000_000
-_COLUMNS_AT_ONCE = 4096
-
-
-def _forest(doc_ids: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]]) -> frames.Columns:
-    """At most one link per document, connecting the same documents as the pairs of rows do."""
-    ids, node = np.unique(doc_ids, return_inverse=True)
-    left, right = (node[np.concatenate(side)] for side in zip(*pairs))
-    roots = ids[arrays.lowest_connected(len(ids), left, right)]
-    return {"node": ids[ids != roots], "root": roots[ids != roots]}
-
 
 def _compare_sketches(batch: pa.RecordBatch, similarity: Similarity) -> frames.Columns:
     """Connect the members of each bucket whose sketches come within the margin of the threshold."""
@@ -55,153 +39,38 @@ def _compare_sketches(batch: pa.RecordBatch, similarity: Similarity) -> frames.C
     for distance in range(1, np.diff(bounds).max() + 1):
         rows = rows[rows + distance < stops[rows]]
         estimate = sketches.estimate(bitmaps[rows], bitmaps[rows + distance], similarity)
-        close = rows[estimate >= similarity.percent / 100 - similarity.margin]
+        close = rows[estimate >= similarity.floor]
         pairs.append((close, close + distance))
-    return _forest(doc_ids, pairs)
+    return forest(doc_ids, pairs)
 
 
-def _clusters(originals: DataFrame, similarity: Similarity, block_docs: int) -> DataFrame:
-    """``doc_id`` and ``cluster`` of the documents that may have a link; none leaves a cluster."""
+def _groups(originals: DataFrame, similarity: Similarity, block_docs: int) -> DataFrame:
+    """``doc_id`` and ``group`` of the documents that may have a link; none leaves a group."""
     entries = originals.select("doc_id", F.explode("bands").alias("band"))
     buckets = entries.groupBy("band").agg(F.count("*").alias("size"), F.min("doc_id").alias("root"))
     members = materialize(lookup(entries, buckets.where("size > 1"), "band", "inner"))
     small = members.where(F.col("size") <= block_docs).select("band", "doc_id")
     small = small.join(originals.select("doc_id", "sketch"), "doc_id")
     compare = partial(_compare_sketches, similarity=similarity)
-    close = frames.map_groups(small, "band", compare, _LINKS)
+    close = frames.map_groups(small, "band", compare, LINKS)
     crowded = members.where(F.col("size") > block_docs).select("doc_id", "root")
     stars = connected_components(close.union(crowded))
-    return stars.union(stars.select("root", "root").distinct()).toDF("doc_id", "cluster")
-
-
-def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
-    """The size of the intersection of every two different sets, by matrix products."""
-    shingles, owner = np.concatenate(sets), arrays.owners([len(each) for each in sets])
-    order = np.argsort(shingles)
-    holders = np.diff(arrays.run_bounds(shingles[order]))
-    row = owner[order][np.repeat(holders > 1, holders)]
-    part, column = np.divmod(arrays.owners(holders[holders > 1]), _COLUMNS_AT_ONCE)
-    overlaps = np.zeros((len(sets), len(sets)))
-    for start, stop in pairwise(arrays.run_bounds(part)):
-        holds = np.zeros((len(sets), column[stop - 1] + 1), np.float32)
-        holds[row[start:stop], column[start:stop]] = 1
-        overlaps += holds @ holds.T
-    return overlaps
-
-
-def _confirm(batch: pa.RecordBatch, similarity: Similarity) -> frames.Columns:
-    """Connect the members of each tile whose full shingle sets are similar enough."""
-    tile, doc_ids = frames.numbers(batch, "tile", "doc_id")
-    sets = sketches.shingle_sets(batch["text"], similarity.shingle_words)
-    pairs = []
-    for start, stop in pairwise(arrays.run_bounds(tile)):
-        sizes, shared = np.array([len(s) for s in sets[start:stop]]), _overlaps(sets[start:stop])
-        linked = 100 * shared >= similarity.percent * (sizes + sizes[:, None] - shared)
-        left, right = np.nonzero(np.triu(linked, 1))
-        pairs.append((start + left, start + right))
-    return _forest(doc_ids, pairs)
-
-
-def _confirmed(members: DataFrame, tiles: Column, similarity: Similarity) -> DataFrame:
-    """The links within tiles, given an array with the tiles of each member."""
-    dealt = members.select(F.explode(tiles).alias("tile"), "doc_id", "text")
-    return frames.map_groups(dealt, "tile", partial(_confirm, similarity=similarity), _LINKS)
-
-
-def _load() -> Column:
-    return F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_DOC))
-
+    return stars.union(stars.select("root", "root").distinct()).toDF("doc_id", "group")
 
-def _block(blocks: str, cut: Column | int = 0) -> Column:
-    return F.pmod(F.xxhash64("doc_id", F.lit(cut)), blocks)
 
-
-def _deal_shingles(batch: pa.RecordBatch, width: int, groups: int) -> frames.Columns:
-    """Each shingle of the batch once, with its document if only one has it, in lists by hash."""
-    sets = sketches.shingle_sets(batch["text"], width)
-    doc = arrays.owners([len(each) for each in sets])
-    shingles, first, holders = np.unique(
-        np.concatenate(sets), return_index=True, return_counts=True
-    )
-    group = (shingles >> 32) * groups >> 32
-    bounds = arrays.run_bounds(group)
-    sole_holders = pa.array(batch["doc_id"].to_numpy()[doc[first]], mask=holders > 1)
-    return {
-        "group": group[bounds[:-1]],
-        "shingles": pa.LargeListArray.from_arrays(bounds, shingles.view(np.int64)),
-        "holders": pa.LargeListArray.from_arrays(bounds, sole_holders),
-    }
-
-
-def _count_private(batch: pa.RecordBatch) -> frames.Columns:
-    shingles = batch["shingles"].flatten().to_numpy()
-    _, first, batches = np.unique(shingles, return_index=True, return_counts=True)
-    holders = batch["holders"].flatten().take(first[batches == 1]).drop_null()
-    doc_ids, counts = np.unique(holders.to_numpy(), return_counts=True)
-    return {"doc_id": doc_ids, "private": counts}
-
-
-def _linkable(members: DataFrame, shingles: int, similarity: Similarity) -> DataFrame:
+def _linkable(members: DataFrame, similarity: Similarity) -> DataFrame:
     """The members that are not ruled out by the shingles that only they have.
 
-    Those shingles are in every union and in no intersection. This clears the documents that only
-    share a common passage, and the copies that have drifted too far, in linear time.
+    This clears the documents that only share a common passage, and the copies that have drifted
+    too far, in linear time.
     """
-    deal = partial(
-        _deal_shingles, width=similarity.shingle_words, groups=-(-shingles // _SHINGLES_PER_GROUP)
-    )
-    lists = "group long, shingles array<long>, holders array<long>"
-    dealt = frames.map_batches(members.select("doc_id", "text"), deal, lists)
-    counts = frames.map_groups(dealt, "group", _count_private, "doc_id long, private long")
-    counts = counts.groupBy("doc_id").agg(F.sum("private").alias("private"))
-    private = F.coalesce("private", F.lit(0))
-    most_shared = 100 * (F.col("n_shingles") - private)
-    hopeful = members.drop("text").join(counts, "doc_id", "left")
-    hopeful = hopeful.where(most_shared >= similarity.percent * F.col("n_shingles"))
-    smallest = hopeful.groupBy("cluster").agg(F.min("n_shingles").alias("smallest"))
-    least_union = private + F.col("smallest")
-    linkable = lookup(hopeful, smallest, "cluster", "inner")
-    linkable = linkable.where(most_shared >= similarity.percent * least_union)
-    return linkable.select("doc_id", "cluster", "n_shingles")
-
-
-def _links_between_blocks(
-    crowded: DataFrame, shingles: int, known: DataFrame, similarity: Similarity, block_docs: int
-) -> DataFrame:
-    """The links that join components of a large cluster that are apart so far."""
-    members = _linkable(crowded, shingles, similarity)
-    members = members.join(known.toDF("doc_id", "root"), "doc_id", "left")
-    members = materialize(members.withColumn("root", F.coalesce("root", "doc_id")))
-    components = members.groupBy("cluster", "root").agg(_load().alias("load"))
-    layout = components.groupBy("cluster").agg(
-        F.max(F.struct("load", "root"))["root"].alias("main"),
-        F.ceil(F.max("load") / block_docs).alias("main_blocks"),
-        F.ceil((F.sum("load") - F.max("load")) / block_docs).alias("other_blocks"),
-    )
-    # The blocks of the largest component have negative numbers, and meet only the others.
-    in_main = F.col("root") == F.col("main")
-    own = F.when(in_main, -1 - _block("main_blocks")).otherwise(_block("other_blocks"))
-    first_partner = F.when(in_main, 0).otherwise(-F.col("main_blocks"))
-    tiles = F.transform(
-        F.sequence(first_partner, F.col("other_blocks") - 1),
-        lambda partner: F.xxhash64("cluster", F.least(own, partner), F.greatest(own, partner)),
-    )
-    placed = lookup(members, layout.where("other_blocks > 0"), "cluster", "inner")
-    return _confirmed(placed.join(crowded.select("doc_id", "text"), "doc_id"), tiles, similarity)
-
-
-def _components(candidates: DataFrame, similarity: Similarity, block_docs: int) -> DataFrame:
-    """The exact components among candidates that carry their cluster, its blocks and their text."""
-    # A second cut, across the first, lets a large group of copies grow together right away.
-    cuts = F.sequence(F.lit(0), (F.col("blocks") > 1).cast("int"))
-    tiles = F.transform(cuts, lambda cut: F.xxhash64("cluster", cut, _block("blocks", cut)))
-    known = connected_components(_confirmed(candidates, tiles, similarity))
-    crowded = candidates.where("blocks > 1")
-    shingles = crowded.agg(F.sum("n_shingles")).first()[0]
-    if not shingles:
-        return known
-    further = _links_between_blocks(crowded, shingles, known, similarity, block_docs)
-    return connected_components(known.union(further))
+    shingles = members.agg(F.sum("n_shingles")).first()[0]
+    private = private_shingles.at_least(members, similarity.shingle_words, shingles)
+    hopeful = members.select("doc_id", "group", "n_shingles").join(private, "doc_id", "left")
+    hopeful = materialize(hopeful.where(private_shingles.may_link(similarity.percent)))
+    smallest = hopeful.groupBy("group").agg(F.min("n_shingles").alias("smallest"))
+    placed = lookup(hopeful, smallest, "group", "inner")
+    return placed.where(private_shingles.may_link(similarity.percent, "smallest"))
 
 
 def near_duplicates(
@@ -217,34 +86,23 @@ def near_duplicates(
     document, that with the lowest ``text_hash``. A row without an id is linked with nothing and
     kept, with a null component. Other columns are ignored.
     """
-    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
-    sketch = partial(sketches.sketch, similarity=similarity)
+    rows, sketch = equal_sets.identified(docs), partial(sketches.sketch, similarity=similarity)
     sketched = frames.with_computed(rows, sketch, sketches.SKETCH_COLUMNS, "text")
     sketched = materialize(sketched.drop("text"))
-
-    version = F.min(F.struct("text_hash", "n_shingles", "digest")).alias("version")
-    named = sketched.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(version)
-    named = named.select("doc_id", "version.*")
-    firsts = named.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"))
-    copies = materialize(lookup(named, firsts, "digest").drop("digest"))
-    originals, identity = copies.where("doc_id = node").drop("node"), ["doc_id", "text_hash"]
-
-    clusters = _clusters(sketched.join(originals, identity, "left_semi"), similarity, block_docs)
-    candidates = originals.join(clusters, "doc_id")
-    blocks = candidates.groupBy("cluster").agg(F.ceil(_load() / block_docs).alias("blocks"))
-    candidates = rows.join(lookup(candidates, blocks, "cluster", "inner"), identity)
-    candidates = materialize(candidates.dropDuplicates(identity), compression="zstd")
-
-    grouped = lookup(copies, _components(candidates, similarity, block_docs), "node")
-    nameless = sketched.where(F.col("doc_id").isNull()).select(*identity, "n_shingles")
-    component_id = F.coalesce("root", "node", "doc_id")
-    return stacked([grouped, nameless]).select(
-        "doc_id",
-        "n_shingles",
-        component_id.alias("component_id"),
-        component_id.eqNullSafe(F.col("doc_id")).alias("kept"),
-        "text_hash",
-    )
+    classes = equal_sets.classes(sketched)
+    originals = sketched.join(classes.where("doc_id = node"), IDENTITY, "left_semi")
+
+    sieve = partial(sketches.close_pairs, similarity=similarity)
+    join = BlockJoin(similarity.percent, similarity.shingle_words, block_docs, sieve)
+    candidates = originals.join(_groups(originals, similarity, block_docs), "doc_id")
+    candidates = candidates.select(*IDENTITY, "group", "n_shingles", "sketch").distinct()
+    candidates = equal_sets.with_texts(materialize(join.with_blocks(candidates)), docs)
+    candidates = materialize(candidates, compression="zstd")
+
+    roots = join.components(candidates, partial(_linkable, similarity=similarity))
+    kept = F.col("component_id").eqNullSafe(F.col("doc_id")).alias("kept")
+    everyone = equal_sets.with_components(sketched, classes, roots)
+    return everyone.select("doc_id", "n_shingles", "component_id", kept, "text_hash")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from carelake.llm import arrays, near_dedup, queries, sketches
+from carelake.llm import arrays, frames, near_dedup, queries, sketches
 from carelake.llm.components import connected_components
 from tests.helpers import by_key, records
 from tests.llm.corpus import (
@@ -52,6 +52,28 @@ def test_groups_equal_brute_force(spark, block_docs):
     assert rows == [(at, len(shingles_of(texts[at])), root, root == at) for at, root in roots]
 
 
+def test_a_large_bucket_sends_sketches_to_its_tiles_and_few_texts(spark, monkeypatch):
+    rng, parts = random.Random(8), [numbered(f"part{n}x", 0, 12) for n in range(40)]
+    texts = [" ".join([numbered("template", 0, 100), *rng.sample(parts, 6)]) for _ in range(600)]
+    texts += [f"{text} and so on" for text in texts[:20]]
+    map_groups, sent = frames.map_groups, []
+
+    def watched(rows, *arguments):
+        sent.append(rows.count() if "text" in rows.columns else 0)
+        return map_groups(rows, *arguments)
+
+    def components(**settings):
+        found = near_dedup.near_duplicates(docs, sketches.Similarity(**settings), block_docs=20)
+        return by_key(found, "doc_id", "component_id")
+
+    docs = documents(spark, texts)
+    monkeypatch.setattr(frames, "map_groups", watched)
+    assert components() == dict(enumerate(near_duplicate_roots(texts)))
+    assert 40 <= sum(sent) < len(texts) / 4
+    # No estimate exceeds 1, so now only a pair that got around the sketches could be linked.
+    assert components(margin=-0.3) == {at: at for at in range(len(texts))}
+
+
 @pytest.mark.parametrize(("shared", "tolerance"), [(300, 0.03), (360, 0.02), (392, 0.01), (400, 0)])
 def test_odd_sketches_are_most_precise_at_high_similarity(shared, tolerance):
     similarity = sketches.Similarity()
