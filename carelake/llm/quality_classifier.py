@@ -2,15 +2,17 @@
 
 One classifier sees what a text says: its words and their stems, its bytes and how much it repeats
 itself. The other sees only the page's metadata: source, language, size and layout. Time and again
-each labels the unlabelled documents that it is surest of, and hands them to the other. In the end
-both are calibrated on labelled documents that neither has learned from. The same documents weigh
-the views against each other, so that evidence which both have does not count twice.
+each labels the unlabelled documents that it is surest of, and hands them to the other. Labelled
+documents that neither learns from decide which view may teach which class, and undo a lesson that
+has done harm. In the end they calibrate both views and weigh them against each other, so that
+evidence which both have does not count twice.
 
 The texts are read once, into a table of hashed features.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -19,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelake.functions.conditional import first_match
 from carelake.llm import arrays, fitting, frames
 from carelake.llm.fitting import Logistic, SparseRows
 from carelake.llm.words import LINE_FEED, Words, plain_words, span_hashes, window_hashes
@@ -39,8 +42,12 @@ _CHANCE_DEVIATIONS = 3
 _BINS_PER_DOUBLING = 3
 _CALIBRATION_FOLDS = 4
 _NOMINEE_SALTS = 256
+_LUCK = 0.1
+_SAME_LOSS = 0.02
 
 Classifiers = Mapping[str, Logistic]
+# For each view and each class that it may teach, how many documents it may hand over.
+Lessons = Mapping[str, Mapping[bool, int]]
 
 
 @dataclass(frozen=True)
@@ -49,7 +56,9 @@ class CoTraining:
 
     They are fitted on at most ``max_labelled`` labelled documents, chosen by hash. Each of the
     ``exchanges`` scores all other documents, and raises by ``per_exchange`` the number that
-    a view may hand over for each class. It must be at least ``confidence`` sure of them.
+    a view may hand over for a class, on average: the classes share them as they do the labels. The
+    view must be at least ``confidence`` sure of them, and when it is that sure of held-out
+    documents, be right clearly more often than guessing would.
     """
 
     max_labelled: int = 8000
@@ -158,14 +167,15 @@ def _examples(described: DataFrame, chosen: DataFrame) -> pa.Table:
 
 
 def _nominate(
-    batches: frames.Batches, classifiers: Classifiers, quota: int, confidence: float
+    batches: frames.Batches, views: Classifiers, lessons: Lessons, confidence: float
 ) -> Iterator[frames.Columns]:
     """For each view and class, the ids of a partition that the view is surest of."""
     best: dict[tuple[str, bool], pa.RecordBatch] = {}
     for batch in batches:
-        for view, classifier in classifiers.items():
-            log_odds = classifier.log_odds(_matrix(batch[view])).round(9)
-            for label, margin in ((True, log_odds), (False, -log_odds)):
+        for view, quotas in lessons.items():
+            log_odds = views[view].log_odds(_matrix(batch[view])).round(9)
+            for label, quota in quotas.items():
+                margin = log_odds if label else -log_odds
                 sure = pa.record_batch({"doc_id": batch["doc_id"], "margin": margin})
                 sure = sure.filter(fitting.probability(margin) >= confidence)
                 rivals = pa.concat_batches([best.get((view, label), sure[:0]), sure])
@@ -177,32 +187,75 @@ def _nominate(
 
 
 def _pseudo_labels(
-    unlabelled: DataFrame, classifiers: Classifiers, quota: int, confidence: float
+    unlabelled: DataFrame, views: Classifiers, lessons: Lessons, confidence: float
 ) -> pa.Table:
-    """At most ``quota`` documents for each ``teacher`` view and ``label``.
+    """The documents of the lessons, each with its ``teacher`` view and its ``label``.
 
     Only ids compete, first within salted groups, so the last ranking has a bounded number of rows
     however many partitions nominate. The winners then fetch their features.
     """
     nominees = frames.map_stream(
-        unlabelled,
-        lambda batches: _nominate(batches, classifiers, quota, confidence),
+        unlabelled.select("doc_id", *lessons),
+        lambda batches: _nominate(batches, views, lessons, confidence),
         "doc_id long, margin double, teacher string, label boolean",
     ).withColumn("salt", F.pmod(F.xxhash64("doc_id", "margin"), F.lit(_NOMINEE_SALTS)))
+    quotas = [
+        ((F.col("teacher") == view) & (F.col("label") == label), quota)
+        for view in lessons
+        for label, quota in lessons[view].items()
+    ]
+    surest, most = [F.desc("margin"), "doc_id"], max(quota for _, quota in quotas)
     for group in (["teacher", "label", "salt"], ["teacher", "label"]):
-        nominees = top_per_group(nominees, group, [F.desc("margin"), "doc_id"], quota)
-        nominees = nominees.drop("position")
+        nominees = top_per_group(nominees, group, surest, most)
+        nominees = nominees.where(F.col("position") <= first_match(quotas)).drop("position")
     return _examples(unlabelled, materialize(nominees.select("doc_id", "teacher", "label")))
 
 
-def _co_train(learning: pa.Table, unlabelled: DataFrame, settings: CoTraining) -> Classifiers:
-    classifiers = {view: _fit(view, learning) for view in VIEWS}
+def _beats_guessing(is_class: np.ndarray, picked: np.ndarray) -> bool:
+    """Whether as many documents, picked at random, would hardly ever hold as many of the class."""
+    total, members, picks = len(is_class), int(is_class.sum()), int(picked.sum())
+    as_good = range(int(is_class[picked].sum()), min(members, picks) + 1)
+    ways = sum(math.comb(members, n) * math.comb(total - members, picks - n) for n in as_good)
+    return ways / math.comb(total, picks) < _LUCK
+
+
+def _lessons(classifiers: Classifiers, held_out: pa.Table, size: int, confidence: float) -> Lessons:
+    """Which classes each view may teach, and their shares of ``size`` documents.
+
+    Being sure is not enough: of a very common class, even a view that knows nothing is sure.
+    """
+    (labels,), lessons = frames.numbers(held_out, "label"), {}
+    for view, log_odds in zip(VIEWS, _both_views(classifiers, held_out).T):
+        for label, margin in ((True, log_odds), (False, -log_odds)):
+            if _beats_guessing(labels == label, fitting.probability(margin) >= confidence):
+                lessons.setdefault(view, {})[label] = math.ceil(size * np.mean(labels == label))
+    return lessons
+
+
+def _combined(views: Classifiers, held_out: pa.Table) -> tuple[Classifiers, Logistic, float]:
+    """The calibrated views, their pooling, and its logistic loss."""
+    views = {view: _calibrated(views[view], view, held_out) for view in VIEWS}
+    each, (labels,) = _both_views(views, held_out), frames.numbers(held_out, "label")
+    pooling = Logistic.fit(each, labels)
+    log_odds = pooling.log_odds(each)
+    return views, pooling, np.sum(np.logaddexp(0, log_odds) - labels * log_odds)
+
+
+def _co_train(
+    learning: pa.Table, held_out: pa.Table, unlabelled: DataFrame, settings: CoTraining
+) -> Classifiers:
+    views = {view: _fit(view, learning) for view in VIEWS}
     for exchange in range(1, settings.exchanges + 1):
-        quota = exchange * settings.per_exchange
-        taught = _pseudo_labels(unlabelled, classifiers, quota, settings.confidence)
+        size = 2 * exchange * settings.per_exchange
+        if not (lessons := _lessons(views, held_out, size, settings.confidence)):
+            break
+        taught = _pseudo_labels(unlabelled, views, lessons, settings.confidence)
         (teacher,) = frames.numbers(taught, "teacher")
-        classifiers = {view: _fit(view, learning, taught.filter(teacher != view)) for view in VIEWS}
-    return classifiers
+        for pupil in (view for view in reversed(VIEWS) if lessons.keys() - {view}):
+            refitted = views | {pupil: _fit(pupil, learning, taught.filter(teacher != pupil))}
+            if _combined(refitted, held_out)[-1] <= _combined(views, held_out)[-1] + _SAME_LOSS:
+                views = refitted
+    return views
 
 
 def _calibrated(classifier: Logistic, view: str, held_out: pa.Table) -> Logistic:
@@ -247,9 +300,7 @@ def train(
     learning, held_out = sample.filter(~calibrating), sample.filter(calibrating)
 
     unlabelled = described.dropna(subset="doc_id").join(F.broadcast(chosen), "doc_id", "left_anti")
-    views = _co_train(learning, unlabelled, settings)
-    views = {view: _calibrated(views[view], view, held_out) for view in VIEWS}
-    pooling = Logistic.fit(_both_views(views, held_out), frames.numbers(held_out, "label")[0])
+    views, pooling, _ = _combined(_co_train(learning, held_out, unlabelled, settings), held_out)
     return CoTrained(label, views, pooling)
 
 

@@ -127,6 +127,49 @@ def test_the_classifier_is_accurate_and_calibrated_on_held_out_labels(halves):
     assert np.mean([(chances[key] - label) ** 2 for key, label in hidden.items()]) < 0.02
 
 
+@pytest.mark.parametrize("label", ["quality", "toxic"])
+def test_exchanges_do_no_harm_on_held_out_labels(spark, sample, label):
+    docs, labels = (queries.table(spark, sample, name) for name in ("documents", "labels"))
+    known = labels.where("doc_id % 2 = 0").select("doc_id", label)
+    hidden = by_key(labels.where("doc_id % 2 = 1"), "doc_id", label)
+
+    def mistakes(settings):
+        chances = by_key(classified(docs, known, settings), "doc_id", f"{label}_probability")
+        return sum((chances[key] > 0.5) != value for key, value in hidden.items())
+
+    shipped, alone = mistakes(CoTraining()), mistakes(CoTraining(exchanges=0))
+    assert shipped < alone if label == "quality" else shipped <= alone
+
+
+def test_pseudo_labels_are_those_of_ranking_all_documents(spark):
+    texts = [*map(prose, range(60)), *map(junk, range(30))] * 2
+    docs = documents(spark, texts, source=[f"site{at % 7}" for at in range(len(texts))])
+    described, rng = quality_classifier.describe(docs, ["source"]), np.random.default_rng(1)
+    views = {view: Logistic(rng.normal(size=2**20), 0.1) for view in quality_classifier.VIEWS}
+    lessons = {"text": {True: 7, False: 500}, "metadata": {False: 20}}
+    taught = quality_classifier._pseudo_labels(described, views, lessons, 0.6).to_pylist()
+
+    def margin(row, view, label):
+        entries = np.frombuffer(row[view], "<u4").tolist()
+        total = sum(views[view].weights[entry // 256] * (entry % 256) / 255 for entry in entries)
+        return round(total + 0.1, 9) * (1 if label else -1)
+
+    rows, expected = records(described), []
+    for view, label in ((view, label) for view in lessons for label in lessons[view]):
+        ranked = sorted((-margin(row, view, label), row["doc_id"]) for row in rows)
+        sure = [(view, label, doc_id) for against, doc_id in ranked if probability(-against) >= 0.6]
+        expected += sure[: lessons[view][label]]
+    found = [(row["teacher"], row["label"], row["doc_id"]) for row in taught]
+    assert len(expected) > 20 and sorted(found) == sorted(expected)
+
+
+def test_a_view_that_only_knows_the_base_rate_teaches_nothing():
+    harmless = np.arange(200) >= 10
+    assert not quality_classifier._beats_guessing(harmless, np.ones(200, bool))
+    assert not quality_classifier._beats_guessing(harmless, np.arange(200) % 2 == 0)
+    assert quality_classifier._beats_guessing(harmless, np.arange(200) >= 100)
+
+
 def test_junk_and_toxic_documents_are_not_kept(spark, tmp_path):
     # Made up: "grumpkin" stands for an insult, in every fifth of the otherwise good texts.
     ids = range(1000)
