@@ -1,15 +1,16 @@
 """A byte-level language model by logistic context mixing (Mahoney, 2005).
 
 A byte is predicted bit by bit. Several contexts, the last few bytes and the current word, each
-look up how often a 0 and a 1 followed them. A mixer adds their log-odds with weights that a gate
-selects by the bit's place and the evidence for the longest context, and an adaptive probability
-map refines the result.
+look up how often a 0 and a 1 followed them in training. One more predictor adapts as a text is
+read, and expects what followed the same words earlier in it (see ``recall``). A mixer adds their
+log-odds with weights that a gate selects by the bit's place, the evidence for the longest context
+and the confidence of that recall. An adaptive probability map refines the result.
 
 A byte and its context fit one 64-bit *gram*, with the byte on top. Spark counts the grams of all
 training texts exactly and sums them by context, each under a key of its own. A bounded number of
 frequent contexts is broadcast; a gram gets the counts of all others from a join. The mixer and the
 map then learn online, in one pass over the grams. That pass is shared among tasks, whose results
-add up. Scoring does not change the model, so a text's score depends neither on other scored texts
+add up. Every text starts from the trained state, so its score depends neither on other scored texts
 nor on partitioning.
 """
 
@@ -26,13 +27,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm import arrays, context_counts, frames, words
+from carelake.llm import arrays, context_counts, frames, recall, words
 from carelake.llm.context_counts import FREQUENT_FOLLOWERS, HeldCounts
 from carelake.sources.workspace import materialize
 
 _BITS = np.arange(8)
 _EVIDENCE_STEPS = (1, 3, 10, 50, 500)
-_GATES = len(_BITS) * (len(_EVIDENCE_STEPS) + 1)
+_GATES_PER_EVIDENCE = len(_BITS) + len(recall.STREAKS)
+_GATES = _GATES_PER_EVIDENCE * (len(_EVIDENCE_STEPS) + 1)
+_LOG_ODDS_PER_LEVEL = 3
 _MAP_REACH = 12
 _MAP_CELLS = 256 * 2 * _MAP_REACH
 _PRIOR_COUNT = 0.4
@@ -58,17 +61,22 @@ class Contexts:
     orders: tuple[int, ...] = (1, 2, 3, 4)
 
     def __post_init__(self):
-        if not self.orders or list(self.orders) != sorted(self.orders) or self.orders[-1] > 6:
-            raise ValueError("Orders must ascend, up to 6 at most")
+        if not self.orders or list(self.orders) != sorted(self.orders) or self.orders[-1] > 4:
+            raise ValueError("Orders must ascend, up to 4 at most")
 
     @property
-    def predictors(self) -> int:
-        """How many predictions the mixer combines."""
+    def counted(self) -> int:
+        """How many predictors rest on counts from training."""
         return len(self.orders) + 1
 
+    @property
+    def predictors(self) -> int:
+        """How many predictions the mixer combines: those, and the recall."""
+        return self.counted + 1
+
     def grams(self, stream: np.ndarray) -> Iterator[np.ndarray]:
         """The gram of each byte of texts that each end with their only line feed, in parts."""
-        reach = self.orders[-1]
+        reach, recalled = self.orders[-1], recall.expectations(stream)
         stream = np.concatenate([np.full(7, words.LINE_FEED, np.uint8), stream])
         marks = np.flatnonzero((stream >= 0x80) | (stream == words.LINE_FEED))
         accents = np.repeat(stream[marks], np.diff(marks, append=len(stream)))[6:]
@@ -79,7 +87,8 @@ class Contexts:
             for seen in range(reach):
                 early = text_starts[(text_starts >= -seen) & (text_starts + seen < len(grams))]
                 grams[early + seen] &= _top_bytes(seen + 1)
-            yield grams | accents[start : start + len(grams)]
+            own = slice(start, start + len(grams))
+            yield grams | (recalled[own].astype(np.uint32) << 8 | accents[own])
 
     def keys(self, grams: np.ndarray) -> np.ndarray:
         """The contexts by gram and predictor. The longest order comes last.
@@ -93,7 +102,7 @@ class Contexts:
             word = np.where(in_word, history & _top_bytes(order), word)
         contexts = np.column_stack([word, *(history & _top_bytes(order) for order in self.orders)])
         contexts[:, :-1] |= (grams[:, None] & 0xFF) << 8
-        return contexts.view(np.int64) + np.arange(1, self.predictors + 1)
+        return contexts.view(np.int64) + np.arange(1, self.counted + 1)
 
 
 def _top_bytes(count: int) -> np.uint64:
@@ -114,12 +123,19 @@ def _known_bits(grams: np.ndarray) -> np.ndarray:
     return (_bytes(grams)[:, None] | 256) >> (8 - _BITS)
 
 
-def _predictions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The predictors' log-odds and the mixer's gate, from counts of zeros and ones."""
+def _predictions(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The predictors' log-odds and the mixer's gate, given the counts of zeros and ones.
+
+    The recall is silent from the first bit on that has proved it wrong.
+    """
+    expected, level = grams << 40, (grams >> 8 & 0xFF).view(np.int64)
+    level = level[:, None] * (_known_bits(expected) == _known_bits(grams))
+    recalled = _LOG_ODDS_PER_LEVEL * level * (2 * _bits(expected) - 1)
     logs = np.log(counts.astype(np.float32) + _PRIOR_COUNT)
-    log_odds = logs[..., 1] - logs[..., 0]
-    evidence = counts[:, :, -1, 0] + counts[:, :, -1, 1]
-    return log_odds, np.searchsorted(_EVIDENCE_STEPS, evidence, side="right") * len(_BITS) + _BITS
+    log_odds = np.dstack([logs[..., 1] - logs[..., 0], recalled.astype(np.float32)])
+    seen = counts[:, :, -1, 0] + counts[:, :, -1, 1]
+    evidence = np.searchsorted(_EVIDENCE_STEPS, seen, side="right")
+    return log_odds, evidence * _GATES_PER_EVIDENCE + np.where(level, _BITS[-1] + level, _BITS)
 
 
 def _map_cells(grams: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
@@ -155,7 +171,7 @@ class MixingModel:
     def counts(self, grams: np.ndarray, joined: HeldCounts | None = None) -> np.ndarray:
         """The zeros and ones by gram, bit and predictor; none for a context that was never seen."""
         keys = self.contexts.keys(grams)
-        counts = np.zeros((len(grams), len(_BITS), self.contexts.predictors, 2), np.int64)
+        counts = np.zeros((len(grams), len(_BITS), self.contexts.counted, 2), np.int64)
         self.frequent.fill(counts, keys, _bytes(grams))
         if joined is not None:
             joined.fill(counts, keys, _bytes(grams))
@@ -166,7 +182,7 @@ class MixingModel:
 
         Without their ``joined`` rare contexts, it is NaN for the grams that may have one.
         """
-        inputs, gates = _predictions(self.counts(grams, joined))
+        inputs, gates = _predictions(grams, self.counts(grams, joined))
         log_odds = np.einsum("gbp,gbp->gb", inputs, self.weights.take(gates, axis=0))
         log_odds += self.corrections[_map_cells(grams, log_odds)]
         against = np.where(_bits(grams), -log_odds, log_odds)
@@ -214,8 +230,8 @@ def _byte_counts(batch: pa.RecordBatch, contexts: Contexts) -> frames.Columns:
     grams = keys.view(np.uint64)
     return {
         "context": contexts.keys(grams).ravel(),
-        "byte": np.repeat(_bytes(grams), contexts.predictors),
-        "count": np.repeat(counts, contexts.predictors),
+        "byte": np.repeat(_bytes(grams), contexts.counted),
+        "count": np.repeat(counts, contexts.counted),
     }
 
 
@@ -283,7 +299,7 @@ def _learn(share: pa.Table, model: MixingModel) -> pa.Table:
         grams, times = keys[step].view(np.uint64), counts[step, None]
         bits = _bits(grams)
         own = np.stack([1 - bits, bits], axis=-1)[:, :, None, :]
-        inputs, gates = _predictions(model.counts(grams, joined) - own)
+        inputs, gates = _predictions(grams, model.counts(grams, joined) - own)
         log_odds = np.einsum("gbp,gbp->gb", inputs, 1 / size + departure[gates])
 
         error, curvature = _error_and_curvature(log_odds, bits)

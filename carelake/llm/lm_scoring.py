@@ -1,9 +1,9 @@
 """Scoring texts with a context-mixing model, beside a word-frequency baseline.
 
 The baseline rests on the exact count of every training word. That vocabulary grows with the
-corpus, so only a bounded number of the most frequent words is broadcast. All others, none of
-which can then be a hot key, get their counts from a join. The mixing model's contexts grow with
-the corpus too, and are divided in the same way.
+corpus, so only a bounded number of the most frequent words is broadcast. All others get their
+counts from a join, in which adaptive execution splits a word that only the scored texts use often.
+The mixing model's contexts grow with the corpus too, and are divided in the same way.
 """
 
 from __future__ import annotations

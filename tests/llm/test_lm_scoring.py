@@ -51,6 +51,37 @@ def bits_in_context(text):
         accent = byte if byte >= 0x80 else accent
 
 
+def recalled_bits(text):
+    """For each bit of a text, the bit that its earlier words suggest and how surely; or (0, 0)."""
+    tokens = [*(f"{word} ".encode() for word in words_of(lowered(text))), b"\n"]
+    followers, streak = {}, 0
+    for at, token in enumerate(tokens):
+        context = tuple(tokens[at - 3 : at]) if at >= 3 else at
+        expected, followers[context] = followers.get(context, b""), token
+        own, suggested = ("".join(f"{byte:08b}" for byte in each) for each in (token, expected))
+        level = sum(streak >= words for words in (0, 1, 4, 16))
+        for place in range(len(own)):
+            holds = place < len(suggested) and own[:place] == suggested[:place]
+            yield (int(suggested[place]), level) if holds else (0, 0)
+        streak = streak + 1 if token == expected else 0
+
+
+def score_bit_by_bit(text, counts, mixing):
+    """The log10 probability of a text, with nothing of the model but its learned weights."""
+    seen, score = list(bits_in_context(text)), 0
+    for at, (suggested, level) in enumerate(recalled_bits(text)):
+        contexts, (bit, *_) = zip(*seen[5 * at : 5 * at + 5])
+        inputs = [math.log((counts[c, "1"] + 0.4) / (counts[c, "0"] + 0.4)) for c in contexts]
+        evidence = counts[contexts[-1], "0"] + counts[contexts[-1], "1"]
+        gate = 12 * sum(evidence >= step for step in (1, 3, 10, 50, 500))
+        gate += 7 + level if level else at % 8
+        log_odds = float(mixing.weights[gate] @ [*inputs, 3 * level * (2 * suggested - 1)])
+        cell = 24 * int(f"1{contexts[0][-1]}", 2) + 12 + min(max(math.floor(log_odds), -12), 11)
+        log_odds += float(mixing.corrections[cell])
+        score -= math.log10(1 + math.exp(-log_odds if bit == "1" else log_odds))
+    return score
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return lm_scoring.train(documents(spark, TRAINING), CONTEXTS)
@@ -78,6 +109,32 @@ def test_every_context_has_its_own_exact_counts(spark):
         assert np.array_equal(mixing.counts(grams).ravel(), expected)
 
 
+def test_scores_equal_reading_bit_by_bit(spark, model):
+    counts = Counter(pair for text in TRAINING for pair in bits_in_context(text))
+    repeats = [f"{prose(7)} " * 3, f"{prose(8)} x {prose(8)[:200]}kalo {prose(8)}", "a b c d a b c"]
+    texts = [*ODD_TEXTS, prose(1), junk(1), *repeats, *repeats]
+    scores = by_key(lm_scoring.score(documents(spark, texts), model), "doc_id", "score")
+    expected = {at: score_bit_by_bit(text, counts, model.mixing) for at, text in enumerate(texts)}
+    assert scores == pytest.approx(expected, rel=1e-4)
+
+
+def test_a_passage_gets_cheaper_as_it_recurs_within_a_text_only(spark, sample_texts):
+    mixing, _ = context_mixing.train(documents(spark, sample_texts))
+    for passage in (prose(1), " ".join(f"слово{number}" for number in range(30))):
+        once = bits_per_byte(mixing, [passage])
+        assert bits_per_byte(mixing, [f"{passage} " * 200]) < once / 4
+        assert bits_per_byte(mixing, [passage] * 200) == pytest.approx(once)
+
+
+def test_pooled_learners_do_as_well_as_one(spark, sample_texts, monkeypatch):
+    def held_out_cost(grams_per_learner):
+        monkeypatch.setattr(context_mixing, "_GRAMS_PER_LEARNER", grams_per_learner)
+        mixing, _ = context_mixing.train(documents(spark, sample_texts[0::2]))
+        return bits_per_byte(mixing, sample_texts[1::2])
+
+    assert held_out_cost(10_000) == pytest.approx(held_out_cost(10**9), rel=0.02)
+
+
 def test_contexts_that_were_never_seen_give_no_evidence(spark):
     mixing = lm_scoring.train(documents(spark, TRAINING)).mixing
     # No UTF-8 text has the byte 0xFF, with which all these contexts end.
@@ -127,7 +184,8 @@ def test_remembered_costs_equal_computed_ones(model):
 def test_learned_mixing_beats_each_predictor_and_their_mean_on_held_out_text(model):
     held_out, mixing = [prose(seed) for seed in range(1000, 1100)], model.mixing
     learned = bits_per_byte(mixing, held_out)
-    for weights in (*np.eye(CONTEXTS.predictors), np.full(CONTEXTS.predictors, 1 / CONTEXTS.predictors)):
+    alone = np.eye(CONTEXTS.predictors)
+    for weights in (*alone, alone.mean(axis=0)):
         fixed = dataclasses.replace(
             mixing,
             weights=0 * mixing.weights + weights,
