@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder with the
-tables ``documents``, ``labels`` and ``benchmark``. All but the last return documents again.
+tables ``documents``, ``labels`` and ``benchmark``. All but the last return documents again: just
+the ``DOCUMENT_COLUMNS``, with nulls for any that the input lacks. Further columns are dropped,
+whatever their names. Every stage reads whole texts, and gives no rows for no documents.
 """
 
 from __future__ import annotations
@@ -19,28 +21,44 @@ from carelake.llm import (
     queries,
     substring_dedup,
 )
-from carelake.session import session_builder
+from carelake.session import no_rows, session_builder, stacked
+from carelake.sources.schemas import TEXT, WHOLE, record
 from carelake.sources.workspace import materialize
 
-DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+DOCUMENTS = record(doc_id=WHOLE, text=TEXT, lang=TEXT, source=TEXT, n_chars=WHOLE)
+DOCUMENT_COLUMNS = tuple(DOCUMENTS.names)
 
 
 def _documents(rows: DataFrame) -> DataFrame:
-    return rows.select(*DOCUMENT_COLUMNS)
+    """The columns of a documents table: one that the rows lack is null, and any others go."""
+    return stacked([rows, no_rows(rows.sparkSession, DOCUMENTS)]).select(*DOCUMENT_COLUMNS)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the quality rules; a null or empty text does not."""
-    return _documents(quality_rules.assess(docs, queries.line_model(spark, sf_dir)).where("kept"))
+    """Keep the documents that pass the quality rules.
+
+    A null or empty text does not. Rows are judged one by one, so repeated rows and those without
+    an id stay if their text passes.
+    """
+    judged = quality_rules.assess(_documents(docs), queries.line_model(spark, sf_dir))
+    return _documents(judged.where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of near duplicates, once."""
+    """Keep the document with the lowest id of each group of near duplicates.
+
+    A null or empty text duplicates nothing, and neither does a row without an id, so they all stay.
+    Of rows that share an id, one stays.
+    """
     return near_dedup.drop_near_duplicates(_documents(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that have occurred before, and drop the documents that this leaves empty."""
+    """Cut passages that have occurred before, and drop the documents that this leaves empty.
+
+    A cut text gets a new ``n_chars``. A text that came null or empty stays as it is, and so does a
+    row without an id. Of rows that share an id, one stays.
+    """
     cut = substring_dedup.remove_repeats(_documents(docs))
     untouched = F.col("n_removed") == 0
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
@@ -49,13 +67,21 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a test item."""
-    leaks = decontamination.find_leaks(docs, queries.benchmark_items(spark, sf_dir))
+    """Drop the documents that contain a test item.
+
+    A null or empty text contains none. Rows are judged one by one, so repeated rows and those
+    without an id stay if their text is clean.
+    """
+    leaks = decontamination.find_leaks(_documents(docs), queries.benchmark_items(spark, sf_dir))
     return _documents(leaks.where(~F.col("contaminated")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents, with their token ids and their places in the sequences."""
+    """The pieces of all documents, with their token ids and their places in the sequences.
+
+    A null or empty text is just the end token. Every row is packed, also one that is repeated or
+    has no id.
+    """
     return packing.pack(docs)
 
 
