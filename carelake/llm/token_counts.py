@@ -141,10 +141,11 @@ def _grow(texts: pa.Array, encoder: Encoder) -> frames.Columns:
 def count_tokens(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Add ``n_tokens`` to every row, and its trees ``char_sums`` and ``token_sums``.
 
-    A null or empty text has no tokens. Rows are counted one by one, whatever their ids, and keep
-    their other columns.
+    A null or empty text has no tokens. Invalid UTF-8 becomes U+FFFD, in the returned text too. Rows
+    are counted one by one, whatever their ids, and keep their other columns.
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer_file)
+    docs = docs.withColumn("text", F.make_valid_utf8("text"))
     return frames.with_computed(docs, lambda texts: _grow(texts, encoder.value), _SUMS, "text")
 
 
@@ -208,7 +209,7 @@ def apply_edits(trees: DataFrame, edits: DataFrame, tokenizer_file: str | None =
         "edit_no",
         F.coalesce("start", F.lit(np.iinfo(_NODE).max)).alias("start"),
         F.coalesce("removed", F.lit(0)).alias("removed"),
-        F.coalesce("inserted", F.lit("")).alias("inserted"),
+        F.coalesce(F.make_valid_utf8("inserted"), F.lit("")).alias("inserted"),
     )
     log = (
         stacked([trees.select(*stored), changes])

@@ -107,3 +107,28 @@ def test_a_huge_conversation_is_split_and_reads_back_whole(spark):
             "formatted_chars": sum(len(row["text"]) for row in rows),
         }
     ]
+
+
+def test_a_random_log_folds_as_replaying_it_does(spark):
+    rng, events, messages = random.Random(10), [], {}
+    for seq in range(3000):
+        conv, turn, message = rng.randrange(8), rng.randrange(12), rng.randrange(2)
+        (kind,) = rng.choices([DELTA, EDIT, REGENERATE, DELETE, "typing"], [12, 6, 2, 1, 1])
+        text, role = rng.choice([None, *FRAGMENTS]), rng.choice([None, None, "user", "assistant"])
+        start, removed = rng.choice([None, -1, 0, 1, 2, 3, 99]), rng.choice([None, -1, 1, 2])
+        events += [(conv, turn, message, seq, kind, role, text, start, removed)] * rng.randint(1, 2)
+        if kind == "typing":
+            continue
+        state = messages.setdefault((conv, turn, message), {"role": "", "text": [], "shown": True})
+        state["role"] = role or state["role"]
+        if kind == DELTA:
+            state["text"] += text or ""
+        elif kind == EDIT and start is not None:
+            state["text"][max(start, 0) : max(start, 0) + max(removed or 0, 0)] = text or ""
+        else:
+            state["text"] = list(text or "")
+            state["shown"] = state["shown"] if kind == EDIT else kind == REGENERATE
+    folded = chat_format.final_messages(log_of(spark, events), section_turns=5).collect()
+    assert sorted(map(tuple, folded)) == sorted(
+        (*key, own["role"], "".join(own["text"])) for key, own in messages.items() if own["shown"]
+    )

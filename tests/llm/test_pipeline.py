@@ -2,10 +2,11 @@
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tests.helpers import records
-from tests.llm.corpus import junk, prose
+from tests.llm.corpus import documents, junk, prose
 from tests.llm.test_packing import filled_sequences, reassembled
 
 ITEM = prose(5000, lines=2)
@@ -61,3 +62,29 @@ def test_every_stage_takes_an_empty_table(spark, tmp_path):
     results = [stage(spark, docs, folder) for _, stage in corpus_pipeline.STAGES]
     assert [records(result) for result in results] == [[]] * 5
     assert {tuple(result.columns) for result in results[:-1]} == {corpus_pipeline.DOCUMENT_COLUMNS}
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("quality_rules", [None, 3, 3, 4, 5]),
+        ("near_dedup", [None, 1, 2, 3, 5]),
+        ("substring_dedup", [None, 1, 2, 3, 5]),
+        ("decontamination", [None, 1, 2, 3, 3, 4, 5]),
+        ("packing", [None, 1, 2, 3, 3, 4, 5]),
+    ],
+)
+def test_a_stage_by_itself_on_odd_rows_and_columns(spark, tmp_path, name, expected):
+    texts = {None: prose(3), 1: None, 2: "", 3: prose(3), 4: prose(3), 5: prose(5, 3000)}
+    ids = [*texts, 3]
+    clashing = ("kept", "text_hash", "n_removed", "n_words", "contaminated", "matches", "start")
+    clutter = {column: ["mine"] * len(ids) for column in clashing}
+    docs = documents(spark, [texts[key] for key in ids], ids, **clutter)
+    rows = records(dict(corpus_pipeline.STAGES)[name](spark, docs, write_corpus(tmp_path, [], {})))
+    if name == "packing":
+        rows = [row for row in rows if row["start"] == 0]
+        assert {row["doc_tokens"] for row in rows if row["doc_id"] in (1, 2)} == {1}
+    else:
+        blank = dict.fromkeys(corpus_pipeline.DOCUMENT_COLUMNS)
+        assert all(r == blank | {"doc_id": r["doc_id"], "text": texts[r["doc_id"]]} for r in rows)
+    assert sorted((row["doc_id"] for row in rows), key=lambda key: key or 0) == expected

@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from carelake.llm import token_counts
 from carelake.llm.token_counts import SumTree
 from tests.helpers import by_key, records
@@ -80,3 +82,12 @@ def test_odd_edits_and_rows(spark):
     }
     nothing = token_counts.count_tokens(documents(spark, []))
     assert records(token_counts.apply_edits(nothing, edits)) == []
+
+
+def test_invalid_utf8_is_repaired_in_texts_and_edits(spark, ids_of):
+    # Made up: bytes that are not UTF-8.
+    garbled = F.unhex(F.lit("61FF20C3")).cast("string")
+    trees = token_counts.count_tokens(documents(spark, [""]).withColumn("text", garbled))
+    edits = spark.createDataFrame([(0, 1, 1, 1, "")], EDITS).withColumn("inserted", garbled)
+    (row,) = records(token_counts.apply_edits(trees, edits))
+    assert row["text"] == "aa\ufffd \ufffd \ufffd" and row["n_tokens"] == len(ids_of(row["text"]))

@@ -1,8 +1,11 @@
 """Rules decide where they fit, and the classifier carries over to sites it has not seen."""
 
+import math
 import random
+import re
 
 import pytest
+from pyspark.ml.feature import HashingTF
 
 from carelake.llm import url_filter
 from carelake.llm.url_filter import ALLOW, BLOCK, Rule
@@ -41,6 +44,21 @@ def test_held_out_urls_are_judged_right(spark, model):
     assert sum((row["verdict"] == BLOCK) == row["blocked"] for row in rows) >= 297
 
 
+def test_probabilities_are_those_of_the_spelled_out_grams(spark, model):
+    urls = [*made_up_urls(3, 4), ("ftp://A1.b2/Ü?casino", None), ("://", None)]
+    hashing, weights = HashingTF(numFeatures=url_filter.FEATURES), model.coefficients.toArray()
+    for row in records(url_filter.judge(spark.createDataFrame(urls, LABELLED), model)):
+        marked = {part: f"^{re.sub('[0-9]', '0', row[part].lower())}$" for part in ("host", "path")}
+        columns = {
+            hashing.indexOf(f"{part}:{text[at : at + size]}")
+            for part, text in marked.items()
+            for size in (3, 4, 5)
+            for at in range(len(text) - size + 1)
+        }
+        log_odds = model.intercept + weights[list(columns)].sum() / math.sqrt(len(columns) or 1)
+        assert row["block_probability"] == pytest.approx(1 / (1 + math.exp(-log_odds)))
+
+
 def test_hosts_paths_and_the_longest_rule(spark, model):
     expected = {
         "https://A.Example.COM/en/X?q=/1#f": ("a.example.com", "/en/X", "example.com/en/", BLOCK),
