@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.arrays import length_of
+from carelake.functions.arrays import length_of, present
 from carelake.functions.conditional import first_match, is_true
 from carelake.functions.text import json_object, or_empty
 from carelake.operators.churn_rules import is_high_risk

@@ -66,7 +66,7 @@ def promote_to_gold(warehouse: Warehouse, buckets: int | None = None) -> dict[st
     if missing := [name for name in CARE_TABLES if name not in names]:
         log.warning("Tables missing from the bronze layer: %s", ", ".join(missing))
     if buckets is None:
-        buckets = count_for(warehouse.spark, (warehouse.path(BRONZE, name) for name in names))
+        buckets = count_for(warehouse.spark, (warehouse.location(BRONZE, name) for name in names))
 
     def promote(name: str) -> StructType:
         raw = warehouse.read(BRONZE, name)

@@ -92,7 +92,8 @@ def read(spark: SparkSession, path: str, table_format: str) -> Bucketed | None:
             f" OPTIONS (path '{location}', pathGlobFilter '{_BUCKET_FILES}')"
             f" CLUSTERED BY ({KEY}) SORTED BY ({KEY}) INTO {layout['buckets']} BUCKETS"
         )
-        regular = spark.table(name)
+        # Columns that still bear the table's name would keep a union from seeing the buckets.
+        regular = spark.table(name).toDF(*schema.names)
     if not layout["heavy"]:
         return Bucketed(layout["buckets"], regular, None)
     heavy = spark.read.load(path, table_format, schema, pathGlobFilter=_OTHER_FILES)

@@ -31,6 +31,8 @@ def register(warehouse: Warehouse) -> list[tuple[str, str]]:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
         for name in warehouse.names(layer):
             table = f"{layer}.{name}"
+            if warehouse.location(layer, name) != warehouse.path(layer, name):
+                raise RuntimeError(f"{table} is being switched; wait, or run warehouse_recover")
             if spark.catalog.tableExists(table):
                 if spark.catalog.getTable(table).tableType != "EXTERNAL":
                     raise ValueError(f"{table} already exists, and is not an external table")

@@ -149,6 +149,10 @@ class Warehouse:
         """The usual folder of a table."""
         return f"{self.root}/{_full_name(layer, name)}"
 
+    def location(self, layer: str, name: str) -> str:
+        """Where a table is now, which during a switch may not be its usual folder."""
+        return staging.whereabouts(self.spark, self.root).of(_full_name(layer, name))
+
     def _look(self, read: Callable[[Whereabouts], Result]) -> Result:
         return staging.undisturbed(self.spark, self.root, read)
 

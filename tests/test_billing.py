@@ -47,3 +47,27 @@ def test_stored_invoices_total_their_stored_lines_also_after_a_rerun(spark, awkw
     for key, invoice in invoices.items():
         assert invoice["line_count"] == len(cents[key])
         assert invoice["amount"] == sum(cents[key]) / 100
+
+
+def test_statements_worked_out_by_hand(spark, landing):
+    held = {"account_id": "A", "start_date": "2026-04-10"}
+    folder = landing(
+        dim_account=[{"account_id": "A", "customer_id": "C", "open_date": "2026-04-10"}],
+        fact_subscription=[
+            held | {"subscription_id": "S2", "product_id": "PROD_TV", "mrc": 40.0},
+            held | {"subscription_id": "S10", "mrc": 25.0},
+        ],
+    )
+    rows = records(billing.billing_statements(spark, folder).orderBy("period_no", "line_no"))
+    shown = ("period_no", "line_no", "description", "amount", "invoice_amount", "due_date")
+    first, second = date(2026, 5, 29), date(2026, 6, 29)
+    assert [tuple(row[name] for name in shown) for row in rows] == [
+        (0, 1, "monthly service", 25, 120, first),
+        (0, 2, "PROD_TV monthly service", 40, 120, first),
+        (0, 3, "One-time activation fee", 35, 120, first),
+        (0, 4, "Partial month proration", 20, 120, first),
+        (1, 1, "monthly service", 25, 65, second),
+        (1, 2, "PROD_TV monthly service", 40, 65, second),
+    ]
+    again = by_key(billing.billing_statements(spark, folder), "invoice_line_id")
+    assert again == {row["invoice_line_id"]: row for row in rows} and None not in again
