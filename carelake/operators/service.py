@@ -62,15 +62,16 @@ def daily_health(tables: Tables) -> DataFrame:
 def service_quality(tables: Tables, since: date | None = None) -> DataFrame:
     """Per account: mean uptime to two places and latency to one, optionally from a date on."""
     recent = None if since is None else F.col("reading_date") >= since
-    return (
-        tables.rows("fact_daily_reading", where=recent)
-        .groupBy("account_id")
-        .agg(
+
+    def means(part: Tables) -> DataFrame:
+        by_account = part.rows("fact_daily_reading", where=recent).groupBy("account_id")
+        return by_account.agg(
             F.count("*").alias("readings"),
             rounded_mean("uptime_pct", 2).alias("avg_uptime"),
             rounded_mean("latency_ms", 1).alias("avg_latency_ms"),
         )
-    )
+
+    return tables.per_account("fact_daily_reading", means)
 
 
 def area_percentiles(tables: Tables) -> DataFrame:
@@ -112,11 +113,10 @@ def usage_series(tables: Tables, since: date | None = None) -> DataFrame:
 
 def usage_summary(tables: Tables, since: date | None = None) -> DataFrame:
     """Per account: total, daily mean and peak day of data and of voice; unknown usage is 0."""
-    summary = (
-        daily_usage(tables, since)
-        .fillna(0)
-        .groupBy("account_id")
-        .agg(
+
+    def totals(part: Tables) -> DataFrame:
+        by_account = daily_usage(part, since).fillna(0).groupBy("account_id")
+        return by_account.agg(
             F.count("*").alias("days"),
             exact_sum("gb_used").alias("total_gb"),
             exact_mean("gb_used").alias("avg_gb"),
@@ -125,7 +125,8 @@ def usage_summary(tables: Tables, since: date | None = None) -> DataFrame:
             (F.sum("minutes_used") / F.count("*")).alias("avg_minutes"),
             F.max("minutes_used").alias("peak_minutes"),
         )
-    )
+
+    summary = tables.per_account("fact_daily_reading", totals)
     return tables.rows("dim_account", "account_id").join(summary, "account_id", "left").fillna(0)
 
 

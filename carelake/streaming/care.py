@@ -76,7 +76,8 @@ def _ledger_entries(batch: DataFrame) -> DataFrame:
     """What a batch adds to the streamed ledger: its unpaid invoices, and its new latest ones."""
     unpaid = batch.where(F.col(_OPEN).isNotNull()).select(*ledger.COLUMNS, _OPEN).distinct()
     latest = batch.where("streamed").select("account_id", *LATEST_INVOICE.values())
-    return stacked([unpaid, latest.toDF(*ledger.COLUMNS)])
+    # Every served profile reads the ledger, so a small batch should not leave many small files.
+    return stacked([unpaid, latest.toDF(*ledger.COLUMNS)]).hint("rebalance")
 
 
 def profile_refresh(

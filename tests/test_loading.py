@@ -83,12 +83,16 @@ def test_every_bad_time_in_a_list_counts_but_only_in_one_copy(spark, landing):
     assert by_key(report, "column_name", "bad_count")["appointments.window_start"] == 2
 
 
-def test_gold_files_hold_runs_of_accounts_and_share_out_a_large_one(spark, awkward, output):
+@pytest.mark.parametrize("buckets", [None, 0])
+def test_gold_files_hold_runs_of_accounts_and_share_out_a_large_one(
+    spark, awkward, output, buckets
+):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        loading.gold_curate(spark, awkward, output)
+        loading.gold_curate(spark, awkward, output, buckets)
     parts = sorted(Path(output, "gold", "fact_daily_reading").glob("*.parquet"))
     runs = [pq.read_table(part)["account_id"].to_pylist() for part in parts]
-    assert sum(runs, []) == sorted(sum(runs, []))
+    # Each bucket is in order by itself. Without buckets, the files also follow one another.
+    assert all(run == sorted(run) for run in ([sum(runs, [])] if buckets == 0 else runs))
     assert sum("A1" in run for run in runs) >= 3
 
 
