@@ -12,16 +12,14 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carelake.functions.text import non_empty
 from carelake.sources import files
 from carelake.sources.workspace import materialize
 
-# Splitting takes several passes over the text, so it pays only for a file of at least this size
-# that would also keep its task busy several times longer than the others.
-_SMALLEST_WORTH_SPLITTING = 16 << 20
-_PASSES = 4
+_FAIR_SHARES = 2
 
 _VALUE = r'(?:(?:"[^"]*+")++|[^",]*+)'
 _WELL_QUOTED = rf"\A{_VALUE}(?:,{_VALUE})*+\r?\z"
@@ -34,10 +32,12 @@ def _split_bytes(spark: SparkSession) -> int:
 
 
 def is_worthwhile(spark: SparkSession, path: str) -> bool:
-    """Whether a file, or any file of a folder, is too large to leave to one task."""
+    """Whether some file is larger than a split, and would leave the other cores waiting for it.
+
+    Splitting takes several passes over the text, so files that keep all cores busy are read whole.
+    """
     total = files.total_bytes(spark, path)
-    fair_share = _PASSES * total // spark.sparkContext.defaultParallelism
-    limit = min(_split_bytes(spark), max(fair_share, _SMALLEST_WORTH_SPLITTING))
+    limit = max(_split_bytes(spark), _FAIR_SHARES * total // spark.sparkContext.defaultParallelism)
     if total <= limit:
         return False
     listing = spark.read.format("binaryFile").load(path).select("length")
@@ -76,7 +76,7 @@ def _is_well_quoted(lines: DataFrame) -> bool:
     opening, closing = (F.when(toggles % 2 == 1, '"').otherwise("") for toggles in at_its_ends)
     whole = F.concat(opening, "value", closing)
     quoted = lines.where(F.col("value").contains('"'))
-    return quoted.where(~F.col("closed") | ~whole.rlike(_WELL_QUOTED)).isEmpty()
+    return quoted.where(~F.col("closed") | ~whole.rlike(_WELL_QUOTED)).count() == 0
 
 
 def _records(lines: DataFrame) -> DataFrame:
@@ -92,6 +92,14 @@ def _records(lines: DataFrame) -> DataFrame:
     return whole.union(mended.select(*whole.columns))
 
 
+def _fields(count: int, dialect: Mapping[str, object]) -> Column:
+    """The fields of a record's ``value``. Only one with quotes needs the parser."""
+    places = [f"c{place}" for place in range(count)]
+    parsed = F.from_csv("value", ", ".join(f"{place} string" for place in places), dict(dialect))
+    listed = F.transform(F.array(parsed), lambda own: F.array(*(own[place] for place in places)))
+    return F.when(F.col("value").contains('"'), listed[0]).otherwise(F.split("value", ","))
+
+
 def read(
     spark: SparkSession, path: str, columns: Sequence[str], dialect: Mapping[str, object]
 ) -> DataFrame | None:
@@ -103,12 +111,15 @@ def read(
     lines = _lines(spark, path)
     if not _is_well_quoted(lines):
         return None
-    value, places = F.col("value"), [f"c{place}" for place in range(len(columns))]
+    value = F.col("value")
     bare = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    fields = F.from_csv(value, ", ".join(f"{place} string" for place in places), dict(dialect))
-    parsed = _records(lines).withColumn("value", bare).where(value != "")
-    headers = parsed.where("is_header").select(fields.alias("fields")).distinct().take(2)
-    for header in headers:
-        if any(name not in (None, column) for name, column in zip(header.fields, columns)):
-            raise ValueError(f"A file in {path} has the header {tuple(header.fields)}")
-    return parsed.where("NOT is_header").select(F.inline(F.array(fields))).toDF(*columns)
+
+    def parsed(some: DataFrame, headers: bool) -> DataFrame:
+        records = _records(some).where(F.col("is_header") == headers).withColumn("value", bare)
+        split = records.where(value != "").select(_fields(len(columns), dialect).alias("fields"))
+        return split.select(*(non_empty(F.get("fields", place)) for place in range(len(columns))))
+
+    for header in parsed(lines.where("split = 0"), headers=True).distinct().take(2):
+        if any(name not in (None, column) for name, column in zip(header, columns)):
+            raise ValueError(f"A file in {path} has the header {tuple(header)}")
+    return parsed(lines, headers=False).toDF(*columns)
