@@ -79,11 +79,14 @@ class SparseRows:
         return len(self.bounds) - 1, self.width
 
     def __matmul__(self, vector: np.ndarray) -> np.ndarray:
-        return arrays.sums(self.values * vector[self.columns], self.bounds)
+        products = vector[self.columns].astype(float, copy=False)
+        products *= self.values
+        return arrays.sums(products, self.bounds)
 
     def __rmatmul__(self, vector: np.ndarray) -> np.ndarray:
-        weighted = self.values * np.repeat(vector, np.diff(self.bounds))
-        return np.bincount(self.columns, weighted, self.width)
+        products = np.repeat(vector.astype(float), np.diff(self.bounds))
+        products *= self.values
+        return np.bincount(self.columns, products, self.width)
 
 
 Features = np.ndarray | SparseRows

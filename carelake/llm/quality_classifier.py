@@ -148,20 +148,27 @@ def _fit(view: str, *examples: pa.Table) -> Logistic:
     parts = (table.select([view, "label"]) for table in examples)
     rows = pa.concat_tables(parts, promote_options="default")
     features, (labels,) = _matrix(rows[view]), frames.numbers(rows, "label")
+    pa.default_memory_pool().release_unused()
     share = labels.sum() / max(len(labels), 1)
     noise = share * (1 - share) * np.bincount(features.columns, features.values**2, _COLUMNS)
     deviations = np.abs((labels - share) @ features) / np.sqrt(noise + 1e-12)
     used = np.bincount(features.columns, minlength=_COLUMNS) > 1
     emphasis, place = used * np.maximum(deviations - _CHANCE_DEVIATIONS, 1), np.cumsum(used)
-    values = features.values * emphasis[features.columns]
-    features = SparseRows(place[features.columns], values, features.bounds, place[-1] + 1)
+    np.multiply(features.values, emphasis[features.columns], out=features.values)
+    features = SparseRows(place[features.columns], features.values, features.bounds, place[-1] + 1)
     fitted = Logistic.fit(features, labels, _PENALTIES[view])
     return Logistic(fitted.weights[place] * emphasis, fitted.bias)
 
 
 def _examples(described: DataFrame, chosen: DataFrame) -> pa.Table:
-    """A bounded number of rows with a ``doc_id``, each with the views of one such document."""
-    found = described.join(F.broadcast(chosen), "doc_id").groupBy(*chosen.columns)
+    """A bounded number of rows with a ``doc_id``, each with the views of one such document.
+
+    A row that has a ``teacher`` comes without that view, as only the other learns from it.
+    """
+    found = described.join(F.broadcast(chosen), "doc_id")
+    if "teacher" in chosen.columns:
+        found = found.withColumns({v: F.when(F.col("teacher") != v, F.col(v)) for v in VIEWS})
+    found = found.groupBy(*chosen.columns)
     found = found.agg(F.min(F.struct(*VIEWS)).alias("views")).select(*chosen.columns, "views.*")
     return found.toArrow().sort_by([("label", "ascending"), ("doc_id", "ascending")])
 
@@ -245,6 +252,7 @@ def _co_train(
     learning: pa.Table, held_out: pa.Table, unlabelled: DataFrame, settings: CoTraining
 ) -> Classifiers:
     views = {view: _fit(view, learning) for view in VIEWS}
+    *_, loss = _combined(views, held_out)
     for exchange in range(1, settings.exchanges + 1):
         size = 2 * exchange * settings.per_exchange
         if not (lessons := _lessons(views, held_out, size, settings.confidence)):
@@ -253,8 +261,9 @@ def _co_train(
         (teacher,) = frames.numbers(taught, "teacher")
         for pupil in (view for view in reversed(VIEWS) if lessons.keys() - {view}):
             refitted = views | {pupil: _fit(pupil, learning, taught.filter(teacher != pupil))}
-            if _combined(refitted, held_out)[-1] <= _combined(views, held_out)[-1] + _SAME_LOSS:
-                views = refitted
+            *_, new_loss = _combined(refitted, held_out)
+            if new_loss <= loss + _SAME_LOSS:
+                views, loss = refitted, new_loss
     return views
 
 
