@@ -9,6 +9,7 @@ to be stored between one batch of edits and the next.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate, groupby, pairwise
 from operator import itemgetter
 
@@ -122,6 +123,11 @@ class _Document:
         self.stale = {leaf + count * (leaf > after) for leaf in self.stale if leaf < used}
 
 
+# Tasks that count and tasks that edit take turns on a worker. With a broadcast for each, it would
+# build a new tokenizer at every turn.
+_one_encoder = lru_cache(maxsize=1)(shared_encoder)
+
+
 def _grow(texts: pa.Array, encoder: Encoder) -> frames.Columns:
     encoded = encoder.encode(texts)
     leaves = -(-np.diff(encoded.chunks_of_texts) // LEAF_WORDS)
@@ -144,7 +150,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | None = None) -> DataFram
     A null or empty text has no tokens. Invalid UTF-8 becomes U+FFFD, in the returned text too. Rows
     are counted one by one, whatever their ids, and keep their other columns.
     """
-    encoder = shared_encoder(docs.sparkSession, tokenizer_file)
+    encoder = _one_encoder(docs.sparkSession, tokenizer_file)
     docs = docs.withColumn("text", F.make_valid_utf8("text"))
     return frames.with_computed(docs, lambda texts: _grow(texts, encoder.value), _SUMS, "text")
 
@@ -202,7 +208,7 @@ def apply_edits(trees: DataFrame, edits: DataFrame, tokenizer_file: str | None =
     is delivered twice counts once, and one for an unknown document is ignored. Of documents that
     share an id, the first by text stays; those without an id pass through unchanged.
     """
-    encoder = shared_encoder(trees.sparkSession, tokenizer_file)
+    encoder = _one_encoder(trees.sparkSession, tokenizer_file)
     stored = ("doc_id", "text", "char_sums", "token_sums")
     changes = edits.select(
         "doc_id",
