@@ -6,6 +6,7 @@ import json
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -59,6 +60,13 @@ def apply_defaults(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+def share_library(spark: SparkSession) -> None:
+    """Let the Python workers of a one-machine session import this library."""
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        context.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[1]))
+
+
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

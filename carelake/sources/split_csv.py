@@ -1,28 +1,52 @@
 """Reading large CSV files with many tasks, although their quoted values may hold line breaks.
 
 Spark gives such a file to one task, since a task that starts in the middle cannot tell whether it
-is inside quotes. A running count tells: a line with an odd number of quotes *toggles* between
-outside and inside. Each split counts its own toggles, and the totals of the splits before it
-complete the count. The lines from the k-th opening toggle to the k-th closing one are one record,
-and every other line is a record by itself.
+is inside quotes. But it can nearly always guess, as only one answer puts all quotes of its split at
+the ends of values (Ge and others, "Speculative Distributed CSV Data Parsing", 2019). So each task
+parses its records at once, and a running count of the splits' quotes then proves the guesses. Only
+the first and the last record of a split are shuffled, to be joined with their other parts.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from functools import partial
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import csv
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from carelake.functions.text import non_empty
+from carelake.session import share_library, together
 from carelake.sources import files
 from carelake.sources.workspace import materialize
 
-_FAIR_SHARES = 2
+# The hash of a file's path, and the offset of a split in it.
+Place = tuple[int, int]
 
-_VALUE = r'(?:(?:"[^"]*+")++|[^",]*+)'
-_WELL_QUOTED = rf"\A{_VALUE}(?:,{_VALUE})*+\r?\z"
+_FAIR_SHARES = 2
+_BLOCK_BYTES = 2 << 20
+_QUOTE, _CR, _LF = b'"\r\n'
+
+_SUMMARY = pa.struct(
+    {
+        "file": pa.int64(),
+        "split": pa.int64(),
+        "quotes": pa.int64(),
+        "guessed_inside": pa.bool_(),
+        "fits_inside": pa.bool_(),
+        "fits_outside": pa.bool_(),
+        "head": pa.string(),
+        "tail": pa.string(),
+    }
+)
 
 
 def _split_bytes(spark: SparkSession) -> int:
@@ -34,7 +58,7 @@ def _split_bytes(spark: SparkSession) -> int:
 def is_worthwhile(spark: SparkSession, path: str) -> bool:
     """Whether some file is larger than a split, and would leave the other cores waiting for it.
 
-    Splitting takes several passes over the text, so files that keep all cores busy are read whole.
+    Splitting stores the parsed records, so files that keep all cores busy are read whole.
     """
     total = files.total_bytes(spark, path)
     limit = max(_split_bytes(spark), _FAIR_SHARES * total // spark.sparkContext.defaultParallelism)
@@ -44,60 +68,150 @@ def is_worthwhile(spark: SparkSession, path: str) -> bool:
     return not listing.where(F.col("length") > limit).isEmpty()
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line with its place, whether it ``toggles``, and the toggles ``so_far`` in its file."""
-    unquoted = F.replace("value", F.lit('"'))
+class _Split:
+    """The lines of one split, with a line end before the first and after the last."""
+
+    def __init__(self, stretches: Iterable[bytes]):
+        self.text = b"\n".join([b"", *stretches, b""])
+        self._bytes = np.frombuffer(self.text, np.uint8)
+        self.quotes = np.flatnonzero(self._bytes == _QUOTE)
+
+    def fits(self, inside: bool) -> bool:
+        """Whether all quotes enclose whole values, if the split starts ``inside`` one or not."""
+        opening, closing = self.quotes[inside::2], self.quotes[1 - inside :: 2]
+        before, after, edges = self._bytes[opening - 1], self._bytes[closing + 1], [*b'",\n']
+        ends_line = (after == _CR) & (self._bytes.take(closing + 2, mode="clip") == _LF)
+        return bool(np.isin(before, edges).all() and (np.isin(after, edges) | ends_line).all())
+
+    def unquoted(self, byte: int, inside: bool) -> np.ndarray:
+        """The positions at which the lines have a byte outside of quotes."""
+        found = np.flatnonzero(self._bytes[1:] == byte) + 1
+        return found[np.searchsorted(self.quotes, found) % 2 == inside]
+
+    def bare_returns(self, inside: bool) -> np.ndarray:
+        """The carriage returns that belong to an unquoted value."""
+        found = self.unquoted(_CR, inside)
+        return found[self._bytes[found + 1] != _LF]
+
+
+def _splits_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Place, _Split]]:
+    """Gather the lines of a task, which come in order, into one split at a time."""
+
+    def stretches(batch: pa.RecordBatch) -> Iterator[tuple[Place, bytes]]:
+        file, split, lines = batch["file"].to_numpy(), batch["split"].to_numpy(), batch["line"]
+        starts = np.flatnonzero(np.append(True, np.diff(file) | np.diff(split)))
+        listed = pa.ListArray.from_arrays([*starts, len(batch)], lines)
+        joined = pc.binary_join(listed, pa.scalar(b"\n", lines.type))
+        return zip(zip(file[starts].tolist(), split[starts].tolist()), joined.to_pylist())
+
+    for place, own in groupby(chain.from_iterable(map(stretches, batches)), itemgetter(0)):
+        yield place, _Split(stretch for _, stretch in own)
+
+
+def _columns(block: bytes, names: Sequence[str]) -> dict[str, pa.Array] | None:
+    """The fields of some whole records; None if one has too few or too many."""
+    reading = csv.ReadOptions(column_names=names, block_size=len(block) + 1, use_threads=False)
+    parsing = csv.ParseOptions(newlines_in_values=True)
+    types = dict.fromkeys(names, pa.string())
+    converting = csv.ConvertOptions(column_types=types, null_values=[""], strings_can_be_null=True)
+    try:
+        table = csv.read_csv(pa.BufferReader(block), reading, parsing, converting)
+    except pa.ArrowInvalid:
+        return None
+    return {name: table[name].combine_chunks() for name in names}
+
+
+def _parse(
+    place: Place, split: _Split, names: Sequence[str], known_inside: Collection[Place]
+) -> Iterator[dict[str, pa.Array]]:
+    """A split's ``summary``, and its inner records: in columns, or if irregular as a ``value``.
+
+    The ``head`` reaches up to the first end of a record, and the ``tail`` follows the last. A split
+    in which no record ends has no tail.
+    """
+    fits_inside, fits_outside = split.fits(True), split.fits(False)
+    inside = place in known_inside or not fits_outside
+    text, ends, returns = split.text, split.unquoted(_LF, inside), split.bare_returns(inside)
+    # Blank lines may precede the header.
+    first = re.match(rb"(?:\r?\n)+", text).end() if place[1] == 0 else 1
+    ends = ends[ends >= first]
+    head = text[first : ends[0]] if len(ends) else text[first:]
+    tail = text[ends[-1] + 1 :] if len(ends) else None
+    summary = (*place, len(split.quotes), inside, fits_inside, fits_outside, head, tail)
+    yield {"summary": pa.array([summary], _SUMMARY)}
+    if not (fits_inside or fits_outside):
+        return
+
+    cuts = np.flatnonzero(np.diff(ends // _BLOCK_BYTES, prepend=-1))
+    for low, high in pairwise(np.union1d(cuts, [len(ends) - 1])):
+        start, stop = ends[low], ends[high]
+        is_regular = np.searchsorted(returns, start) == np.searchsorted(returns, stop)
+        if is_regular and (columns := _columns(text[start : stop + 1], names)):
+            yield columns
+        else:
+            values = [text[before + 1 : end] for before, end in pairwise(ends[low : high + 1])]
+            yield {"value": pa.array(values, pa.string())}
+
+
+def _parsed(
+    spark: SparkSession, path: str, names: Sequence[str], known_inside: Collection[Place]
+) -> DataFrame:
+    """What :func:`_parse` makes of every split, stored in one pass over the files."""
+    schema = pa.schema({"summary": _SUMMARY} | dict.fromkeys(["value", *names], pa.string()))
+
+    def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for place, split in _splits_of(batches):
+            for found in _parse(place, split, names, known_inside):
+                absent = partial(pa.nulls, len(next(iter(found.values()))))
+                columns = [found[f.name] if f.name in found else absent(f.type) for f in schema]
+                yield pa.record_batch(columns, schema)
+
+    share_library(spark)
     lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
+        F.xxhash64("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("row"),
-        ((F.octet_length("value") - F.octet_length(unquoted)) % 2).alias("toggles"),
-        "value",
+        F.make_valid_utf8("value").cast("binary").alias("line"),
     )
-    in_split = Window.partitionBy("file", "split").orderBy("row")
-    counted = {"so_far": F.sum("toggles").over(in_split), "row": F.row_number().over(in_split)}
-    lines = materialize(lines.withColumns(counted))
+    return materialize(lines.mapInArrow(parse, from_arrow_schema(schema)))
+
 
+def _counted(parsed: DataFrame) -> DataFrame:
+    """Each split's summary, whether it starts ``inside`` quotes, and the ``seam`` of its head."""
     in_file = Window.partitionBy("file")
-    totals = lines.groupBy("file", "split").agg(F.sum("toggles").alias("own"))
-    offsets = totals.select(
-        "file",
-        "split",
-        (F.sum("own").over(in_file.orderBy("split")) - F.col("own")).alias("earlier"),
-        (F.sum("own").over(in_file) % 2 == 0).alias("closed"),
-    )
-    placed = lines.join(materialize(offsets), ["file", "split"])
-    return placed.withColumn("so_far", F.col("earlier") + F.col("so_far"))
-
-
-def _is_well_quoted(lines: DataFrame) -> bool:
-    """Whether all quotes enclose whole values, so that counting them is sound."""
-    at_its_ends = (F.col("so_far") - F.col("toggles"), F.col("so_far"))
-    opening, closing = (F.when(toggles % 2 == 1, '"').otherwise("") for toggles in at_its_ends)
-    whole = F.concat(opening, "value", closing)
-    quoted = lines.where(F.col("value").contains('"'))
-    return quoted.where(~F.col("closed") | ~whole.rlike(_WELL_QUOTED)).count() == 0
-
-
-def _records(lines: DataFrame) -> DataFrame:
-    """The ``value`` of each record, and whether it ``is_header``."""
-    is_header = (F.col("split") == 0) & (F.col("row") == 1)
-    is_whole = (F.col("so_far") % 2 == 0) & (F.col("toggles") == 0)
-    in_order = F.sort_array(F.collect_list(F.struct("split", "row", "value")))
-    broken = lines.where(~is_whole).groupBy("file", F.shiftright(F.col("so_far") + 1, 1))
-    mended = broken.agg(
-        F.array_join(in_order["value"], "\n").alias("value"), F.max(is_header).alias("is_header")
-    )
-    whole = lines.where(is_whole).select("value", is_header.alias("is_header"))
-    return whole.union(mended.select(*whole.columns))
+    earlier = in_file.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    counts = {
+        "inside": F.zeroifnull(F.sum("quotes").over(earlier)) % 2 == 1,
+        "closed": F.sum("quotes").over(in_file) % 2 == 0,
+        "seam": F.count("tail").over(earlier),
+    }
+    return parsed.where(F.col("summary.file").isNotNull()).select("summary.*").withColumns(counts)
 
 
-def _fields(count: int, dialect: Mapping[str, object]) -> Column:
-    """The fields of a record's ``value``. Only one with quotes needs the parser."""
-    places = [f"c{place}" for place in range(count)]
-    parsed = F.from_csv("value", ", ".join(f"{place} string" for place in places), dict(dialect))
-    listed = F.transform(F.array(parsed), lambda own: F.array(*(own[place] for place in places)))
-    return F.when(F.col("value").contains('"'), listed[0]).otherwise(F.split("value", ","))
+def _faults(splits: DataFrame) -> list[tuple[int, int, bool]]:
+    """The place of each split with a wrong guess or stray quotes, and whether it has the latter.
+
+    That is at most a row for each split, of which Spark's driver holds a list anyway.
+    """
+    fits = F.when(F.col("inside"), F.col("fits_inside")).otherwise(F.col("fits_outside"))
+    judged = splits.withColumn("is_stray", ~(fits & F.col("closed")))
+    faulty = judged.where("is_stray OR inside <> guessed_inside")
+    return faulty.select("file", "split", "is_stray").collect()
+
+
+def _seams(splits: DataFrame) -> DataFrame:
+    """The ``value`` of each record where splits meet. A file's ``seam`` 0 is its header."""
+    ends = F.stack(F.lit(2), "seam", "head", F.col("seam") + 1, "tail").alias("seam", "part")
+    in_order = F.sort_array(F.collect_list(F.struct("split", "part")))
+    parts = splits.select("file", "split", ends).groupBy("file", "seam")
+    return parts.agg(F.array_join(in_order["part"], "").alias("value"))
+
+
+def _fields(records: DataFrame, names: Sequence[str], dialect: Mapping[str, object]) -> DataFrame:
+    """The fields of each ``value`` that is not blank. Missing ones are null; further ones go."""
+    value = F.regexp_replace("value", r"\r\z", "")
+    parsed = F.from_csv(value, ", ".join(f"{name} string" for name in names), dict(dialect))
+    split = records.where(value != "").select(parsed.alias("fields"))
+    return split.select(*(non_empty(F.col("fields")[name]).alias(name) for name in names))
 
 
 def read(
@@ -106,20 +220,25 @@ def read(
     """The records of headered files as text columns; None if some quote is not as RFC 4180 says.
 
     Records may end in LF or CR LF, and blank lines are skipped. It is an error if the header of a
-    file does not name the ``columns``.
+    file does not name the ``columns``. The files are read once, or again if a guess was wrong, as
+    when one value is longer than a split. A task needs memory of a few times its split.
     """
-    lines = _lines(spark, path)
-    if not _is_well_quoted(lines):
-        return None
-    value = F.col("value")
-    bare = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-
-    def parsed(some: DataFrame, headers: bool) -> DataFrame:
-        records = _records(some).where(F.col("is_header") == headers).withColumn("value", bare)
-        split = records.where(value != "").select(_fields(len(columns), dialect).alias("fields"))
-        return split.select(*(non_empty(F.get("fields", place)) for place in range(len(columns))))
-
-    for header in parsed(lines.where("split = 0"), headers=True).distinct().take(2):
+    names, known_inside = [f"c{place}" for place in range(len(columns))], set()
+    while True:
+        parsed = _parsed(spark, path, names, known_inside)
+        splits = _counted(parsed)
+        seams = _seams(splits)
+        headers = _fields(seams.where("seam = 0"), names, dialect).distinct()
+        faults, headers = together(spark, partial(_faults, splits), partial(headers.take, 2))
+        if any(is_stray for _, _, is_stray in faults):
+            return None
+        if not faults:
+            break
+        known_inside ^= {(file, split) for file, split, _ in faults}
+
+    for header in headers:
         if any(name not in (None, column) for name, column in zip(header, columns)):
             raise ValueError(f"A file in {path} has the header {tuple(header)}")
-    return parsed(lines, headers=False).toDF(*columns)
+    unparsed = parsed.select("value").dropna().union(seams.where("seam > 0").select("value"))
+    regular = parsed.where("summary.file IS NULL AND value IS NULL").select(*names)
+    return regular.union(_fields(unparsed, names, dialect)).toDF(*columns)

@@ -2,6 +2,7 @@
 
 import csv
 import random
+from itertools import pairwise
 
 import pytest
 
@@ -19,6 +20,19 @@ def small_splits(spark):
         yield
 
 
+@pytest.fixture
+def passes(monkeypatch):
+    """What each pass over the files has stored."""
+    stored, parsed = [], split_csv._parsed
+
+    def watched(*arguments):
+        stored.append(parsed(*arguments))
+        return stored[-1]
+
+    monkeypatch.setattr(split_csv, "_parsed", watched)
+    return stored
+
+
 def made_up_rows(count, seed=1):
     rng = random.Random(seed)
     pieces = ["plain", " é😀 ", '"', '""', ",", "\n", "\n\n", "\r\n", "\\", '",\n"', "#", "F1,x,A1"]
@@ -53,14 +67,58 @@ def as_python_reads(*paths):
         {"lineterminator": "\n", "quoting": csv.QUOTE_ALL, "encoding": "utf-8-sig"},
     ],
 )
-def test_one_file_with_line_breaks_in_its_values(spark, tmp_path, dialect):
+def test_one_file_with_line_breaks_in_its_values(spark, tmp_path, dialect, passes):
     path = tmp_path / "fact_feedback.csv"
     write(path, made_up_rows(600), **dialect)
     found = CsvFolder(spark, tmp_path).read("fact_feedback", COLUMNS)
     assert "FileScan csv" not in physical_plan(found)
     assert_same_rows(records(found), as_python_reads(path))
-    splits = split_csv._lines(spark, str(path)).select("split").distinct().count()
+    splits = split_csv._counted(passes[-1]).count()
     assert splits >= path.stat().st_size // SPLIT_BYTES > 10
+    assert len(passes) == 2
+
+
+def test_right_guesses_take_one_pass_and_shuffle_no_lines(spark, tmp_path, passes, written_plans):
+    path = tmp_path / "fact_feedback.csv"
+    write(path, [[f"F{n}", 'They said "soon",\nand\nnobody came', f"A{n}"] for n in range(500)])
+    found = CsvFolder(spark, tmp_path).read("fact_feedback", COLUMNS)
+    assert_same_rows(records(found), as_python_reads(path))
+    assert len(written_plans) == 1 and "Exchange" not in written_plans[0]
+    assert split_csv._counted(passes[0]).where("inside").count() > 2
+    assert passes[0].where("value IS NOT NULL").isEmpty()
+
+
+def test_a_split_may_start_and_end_at_any_line(tmp_path, monkeypatch):
+    monkeypatch.setattr(split_csv, "_BLOCK_BYTES", 64)
+    rows = made_up_rows(40)[:20]
+    write(tmp_path / "rows.csv", rows, lineterminator="\n")
+    lines = (tmp_path / "rows.csv").read_bytes().split(b"\n")[:-1]
+    for size in range(1, len(lines) + 1):
+        found, unfinished, quotes = [], "", 0
+        for start, stop in pairwise(range(0, len(lines) + size, size)):
+            place, split = (0, start), split_csv._Split(lines[start:stop])
+            assert split.fits(quotes % 2 == 1)
+            first, *blocks = split_csv._parse(place, split, COLUMNS, [place] * (quotes % 2))
+            summary = first["summary"][0].as_py()
+            quotes, unfinished = quotes + summary["quotes"], unfinished + summary["head"]
+            if summary["tail"] is not None:
+                found += csv.reader([unfinished])
+                unfinished = summary["tail"]
+            for block in blocks:
+                found += map(list, zip(*(block[c].fill_null("").to_pylist() for c in COLUMNS)))
+        assert found == [COLUMNS, *rows] and not unfinished
+
+
+def test_irregular_records_are_read_as_one_task_reads_them(spark, tmp_path):
+    # Made-up damage: too few and too many fields, a bare CR, a late BOM and invalid UTF-8.
+    odd = [b"F1,short", b'F2,"a\nb",A2,x', b"F3,a\rb,A3", b"\xef\xbb\xbfF4,,", b"F5,\xff,A5", b",,"]
+    lines = [b"", ",".join(COLUMNS).encode(), *(line for line in odd for _ in range(700))]
+    (tmp_path / "fact_feedback.csv").write_bytes(b"\n".join(lines))
+    split = CsvFolder(spark, tmp_path).read("fact_feedback", COLUMNS)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        whole = CsvFolder(spark, tmp_path).read("fact_feedback", COLUMNS)
+        assert "FileScan csv" in physical_plan(whole) and "FileScan csv" not in physical_plan(split)
+        assert_same_rows(records(split), records(whole))
 
 
 def test_several_files_blank_lines_and_no_last_line_end(spark, tmp_path):
@@ -75,9 +133,13 @@ def test_several_files_blank_lines_and_no_last_line_end(spark, tmp_path):
         CsvFolder(spark, tmp_path).read("fact_feedback")
 
 
-def test_stray_quotes_are_not_counted_on(spark, tmp_path, caplog):
+@pytest.mark.parametrize(
+    ("record", "last"),
+    [('F1,a 5" screen,A1\nF2,"two\nlines",A2\n', ""), ("F1,nothing quoted,A1\n", 'F2,x,"cut off')],
+)
+def test_stray_quotes_are_not_counted_on(spark, tmp_path, caplog, record, last):
     path = tmp_path / "fact_feedback.csv"
-    path.write_text(",".join(COLUMNS) + "\n" + 'F1,a 5" screen,A1\nF2,"two\nlines",A2\n' * 200)
+    path.write_text(",".join(COLUMNS) + "\n" + record * 200 + last)
     found = CsvFolder(spark, tmp_path).read("fact_feedback", COLUMNS)
     assert_same_rows(records(found), as_python_reads(path))
     assert "stray quotes" in caplog.text
