@@ -7,14 +7,15 @@ of a batch of texts are examined at once.
 
 from __future__ import annotations
 
-from itertools import pairwise
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from carelake.llm import arrays
 
-_SUFFIXES_AT_ONCE = 1 << 20
+_SUFFIXES_AT_ONCE = 1 << 18
+_ROUNDS_PER_KEPT_RANKS = 3
 
 
 class Children(NamedTuple):
@@ -29,41 +30,46 @@ class Children(NamedTuple):
     largest_stop: np.ndarray
 
 
-def _nearest_smaller(values: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The nearest smaller value on either side of each position; both ends must be smaller."""
+def _last_smaller(values: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Where the nearest smaller value before each position is; the first value must be smaller.
+
+    The search climbs through the minima of ever wider blocks until one has such a value, and then
+    descends into it. All those minima together are no more than the values.
+    """
     own, minima = values[at], [values]
-    while minima[-1].any():
-        width, narrower = 1 << len(minima) - 1, minima[-1]
-        minima.append(np.minimum(narrower, np.append(narrower[width:], np.zeros(width, np.int32))))
-    before, after = at, at + 1
+    height, far = np.zeros(len(at), np.int8), np.arange(len(at))
+    while len(far := far[minima[-1][(at[far] >> len(minima) - 1) - 1] >= own[far]]):
+        height[far] += 1
+        minima.append(np.minimum(minima[-1][:-1:2], minima[-1][1::2]))
+    found = (at >> height) - 1
     for level in reversed(range(len(minima) - 1)):
-        width = 1 << level
-        before = before - width * (minima[level][np.maximum(before - width, 0)] >= own)
-        after = after + width * (minima[level][after] >= own)
-    return before - 1, after
+        far = np.flatnonzero(height > level)
+        found[far] = 2 * found[far] + (minima[level][2 * found[far] + 1] < own[far])
+    return found
 
 
 class SuffixArray:
     """The ``suffixes`` of a sequence in order, their ``inverse``, and their ``lcp`` table.
 
     The last symbol must occur nowhere else. Sorting doubles the length of the compared prefixes,
-    for those suffixes only that are still tied. The ranks of each round are kept, as they tell in
-    one step whether two stretches of that length are equal.
+    for those suffixes only that are still tied. The ranks of every third round are kept, as they
+    tell in one step whether two stretches of that length are equal.
     """
 
     def __init__(self, symbols: np.ndarray):
         size = len(symbols)
         self.suffixes, self.inverse = np.argsort(symbols), np.empty(size, np.int32)
-        self._ranks: list[np.ndarray] = []
+        self._ranks: dict[int, np.ndarray] = {}
         slots, keys = np.arange(size), symbols[self.suffixes]
-        while True:
+        for doublings in count():
             heads = arrays.run_heads(keys)
             self.inverse[self.suffixes[slots]] = np.maximum.accumulate(slots * heads)
             slots = slots[~(heads & np.append(heads[1:], True))]
             if not len(slots):
                 break
-            tied, reach = self.suffixes[slots], 1 << len(self._ranks)
-            self._ranks.append(self.inverse.copy())
+            tied, reach = self.suffixes[slots], 1 << doublings
+            if doublings % _ROUNDS_PER_KEPT_RANKS == 0:
+                self._ranks[reach] = self.inverse.copy()
             keys = self.inverse[tied] * np.int64(size) + self.inverse[tied + reach]
             order = np.argsort(keys)
             self.suffixes[slots], keys = tied[order], keys[order]
@@ -73,40 +79,48 @@ class SuffixArray:
 
     def equal_from(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """For pairs of different positions, how many symbols from there on are equal."""
-        length = np.zeros(len(left), np.int64)
-        for level, ranks in reversed(list(enumerate(self._ranks))):
-            length += (ranks[left + length] == ranks[right + length]) * (1 << level)
-        return length
+        at, apart = left.copy(), right - left
+        for reach, ranks in reversed(self._ranks.items()):
+            going = np.flatnonzero(ranks[at] == ranks[at + apart])
+            while len(going):
+                at[going] = further = at[going] + reach
+                going = going[ranks[further] == ranks[further + apart[going]]]
+        return at - left
 
     def equal_before(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """For pairs of ascending positions, how many symbols right before them are equal."""
-        length = np.zeros(len(left), np.int64)
-        for level, ranks in reversed(list(enumerate(self._ranks))):
-            longer = length + (1 << level)
-            equal = (longer <= left) & (ranks[left - longer] == ranks[right - longer])
-            length = np.where(equal, longer, length)
-        return length
+        at, apart = left.copy(), right - left
+        for reach, ranks in reversed(self._ranks.items()):
+            going = np.arange(len(at))
+            while len(going):
+                earlier = at[going] - reach
+                going = going[(earlier >= 0) & (ranks[earlier] == ranks[earlier + apart[going]])]
+                at[going] -= reach
+        return left - at
+
+    def _cuts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each place where two children meet, with the bounds of their interval, in its order."""
+        last, cuts = len(self.lcp) - 1, np.flatnonzero(self.lcp).astype(np.int32)
+        first = _last_smaller(self.lcp, cuts)
+        beyond = last - _last_smaller(self.lcp[::-1], last - cuts)
+        order = np.argsort(first * np.int64(len(self.lcp)) + beyond, kind="stable")
+        return cuts[order], first[order], beyond[order]
 
     def smaller_children(self) -> Children:
         """All children but the largest, of every interval of suffixes with a common prefix."""
-        size = len(self.lcp)
-        cuts = np.flatnonzero(self.lcp)
-        first, beyond = _nearest_smaller(self.lcp, cuts)
-        order = np.argsort(first * size + beyond, kind="stable")
-        cuts, first, beyond = cuts[order], first[order], beyond[order]
+        cuts, first, beyond = self._cuts()
         bounds = arrays.run_bounds(first, beyond)
         heads = bounds[:-1]
         depth, first, beyond = self.lcp[cuts[heads]], first[heads], beyond[heads]
 
         # An interval with k cuts has k + 1 children.
         start, stop = np.insert(cuts, heads, first), np.insert(cuts, bounds[1:], beyond)
-        parent = arrays.owners(np.diff(bounds) + 1)
-        by_size = np.maximum.reduceat((stop - start) * size + start, heads + np.arange(len(heads)))
-        most, largest = np.divmod(by_size, size)
-        smaller = start != largest[parent]
+        siblings, eldest = np.diff(bounds), heads + np.arange(len(heads))
+        most = np.maximum.reduceat(stop - start, eldest)
+        largest = np.maximum.reduceat(start * (stop - start == most.repeat(siblings + 1)), eldest)
+        smaller = start != largest.repeat(siblings + 1)
         inherited = (depth, first, beyond, largest, largest + most)
-        parent = parent[smaller]
-        return Children(start[smaller], stop[smaller], *(column[parent] for column in inherited))
+        return Children(start[smaller], stop[smaller], *(own.repeat(siblings) for own in inherited))
 
     def branching_squares(self) -> tuple[np.ndarray, np.ndarray]:
         """The start and period of each stretch ``ww`` that the next symbol does not continue.

@@ -1,6 +1,7 @@
 """Runs equal those found by trying every period, and collapsing keeps each run's first period."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -47,6 +48,17 @@ def test_suffixes_are_tested_in_portions_and_only_in_smaller_children(monkeypatc
     assert (children.stop - children.start).sum() == 4999
 
 
+def test_one_endless_word_takes_little_memory_for_each_repeat():
+    symbols = np.append(np.zeros(1_000_000, np.int64), -1)
+    tracemalloc.start()
+    try:
+        runs = periodic_runs.runs_of(symbols, 24, 3)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert runs.T.tolist() == [[0, 1_000_000, 1]] and peak < 160 * len(symbols)
+
+
 def test_texts_equal_brute_force(spark):
     texts = [*looping_texts(), *ODD_TEXTS, prose(1, 100)]
     collapsed = periodic_runs.collapse_runs(documents(spark, texts))
