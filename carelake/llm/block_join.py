@@ -16,7 +16,7 @@ from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.llm import arrays, frames, sketches
@@ -104,13 +104,17 @@ class BlockJoin:
 
     def pairs(self, members: DataFrame) -> DataFrame:
         """Every link once: the lower ``doc_id``, the ``other_id`` and their ``similarity``."""
-        crowded = members.where("blocks > 1")
-        placed = {"block": _block("blocks"), "root": F.col("doc_id")}
-        marked = self._with_bitmaps(crowded).withColumns(placed)
-        meetings = _meetings(marked, F.lit(0), F.col("blocks") - 1)
-        tiles = self._whole_groups(members).union(self._promising(meetings, crowded))
         links = "doc_id long, other_id long, similarity double"
-        return frames.map_groups(tiles, "tile", self._links, links).distinct()
+        return frames.map_groups(self._all_tiles(members), "tile", self._links, links)
+
+    def degrees(self, members: DataFrame) -> DataFrame:
+        """For each linked ``doc_id``, the sum of the ``weight`` of its partners.
+
+        A tile reports one sum for each of its members, so no link leaves its task.
+        """
+        tiles = self._all_tiles(members, "weight")
+        sums = frames.map_groups(tiles, "tile", self._weigh, "doc_id long, weight long")
+        return sums.groupBy("doc_id").agg(F.sum("weight").alias("weight"))
 
     def components(
         self, members: DataFrame, hopeful: Callable[[DataFrame], DataFrame] | None = None
@@ -157,16 +161,34 @@ class BlockJoin:
         first = F.when(in_main, 0).otherwise(-F.col("main_blocks"))
         return _meetings(placed.withColumn("block", block), first, F.col("other_blocks") - 1)
 
-    def _whole_groups(self, members: DataFrame) -> DataFrame:
+    def _all_tiles(self, members: DataFrame, *keep: str) -> DataFrame:
+        """Tiles that hold every link, and tell which one of them owns it.
+
+        A member names the places ``elsewhere`` that come first: its lower groups, and in a tile of
+        two blocks its own block. Two members that name the same place have met there.
+        """
+        lower = Window.partitionBy("doc_id").orderBy("group")
+        elsewhere = F.collect_list("group").over(lower.rowsBetween(Window.unboundedPreceding, -1))
+        placed = {"block": _block("blocks"), "root": F.col("doc_id")}
+        marked = self._with_bitmaps(members.where("blocks > 1")).withColumns(placed)
+        meetings = _meetings(marked, F.lit(0), F.col("blocks") - 1)
+
+        members = materialize(members.withColumn("elsewhere", elsewhere), compression="zstd")
+        with_block = F.array_append("elsewhere", F.xxhash64("group", _block("blocks")))
+        places = F.when(F.col("low") != F.col("high"), with_block).otherwise(F.col("elsewhere"))
+        crowded = self._promising(meetings, members, places.alias("elsewhere"), *keep)
+        return self._whole_groups(members, "elsewhere", *keep).union(crowded)
+
+    def _whole_groups(self, members: DataFrame, *keep: str) -> DataFrame:
         small = members.where("blocks = 1")
-        return small.select(F.xxhash64("group").alias("tile"), "doc_id", "text")
+        return small.select(F.xxhash64("group").alias("tile"), "doc_id", "text", *keep)
 
-    def _promising(self, meetings: DataFrame, texts: DataFrame) -> DataFrame:
+    def _promising(self, meetings: DataFrame, texts: DataFrame, *keep: Column | str) -> DataFrame:
         """The texts for the tiles of some meetings, as far as they may have a partner there."""
         schema = "group long, doc_id long, meeting long, low long, high long"
         wanted = frames.map_groups(meetings, "meeting", self._sift, schema)
         tile = F.xxhash64("meeting", "low", "high").alias("tile")
-        return wanted.join(texts, ["group", "doc_id"]).select(tile, "doc_id", "text")
+        return wanted.join(texts, ["group", "doc_id"]).select(tile, "doc_id", "text", *keep)
 
     def _spanning(self, tiles: DataFrame) -> DataFrame:
         def span(batch: pa.RecordBatch) -> frames.Columns:
@@ -213,7 +235,22 @@ class BlockJoin:
             left, right = np.nonzero(np.triu(100 * shared >= self.percent * united, 1))
             yield start + left, start + right, shared[left, right] / united[left, right]
 
+    def _owned(self, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each tile, those of its links whose ends have not met ``elsewhere``."""
+        listed, tiles = batch["elsewhere"], pairwise(arrays.run_bounds(batch["tile"].to_numpy()))
+        places = np.split(listed.flatten().to_numpy(), listed.value_lengths().to_numpy().cumsum())
+        for (start, stop), (left, right, similarity) in zip(tiles, self._compare(batch)):
+            own = _overlaps(places[start:stop])[left - start, right - start] == 0
+            yield left[own], right[own], similarity[own]
+
+    def _weigh(self, batch: pa.RecordBatch) -> frames.Columns:
+        doc_ids, weights = frames.numbers(batch, "doc_id", "weight")
+        sums = np.zeros(len(batch), np.int64)
+        for left, right, _ in self._owned(batch):
+            np.add.at(sums, np.append(left, right), weights[np.append(right, left)])
+        return {"doc_id": doc_ids[sums > 0], "weight": sums[sums > 0]}
+
     def _links(self, batch: pa.RecordBatch) -> frames.Columns:
-        left, right, similarity = map(np.concatenate, zip(*self._compare(batch)))
+        left, right, similarity = map(np.concatenate, zip(*self._owned(batch)))
         lower, higher = np.sort(batch["doc_id"].to_numpy()[np.array([left, right])], axis=0)
         return {"doc_id": lower, "other_id": higher, "similarity": similarity}

@@ -173,7 +173,7 @@ class SimilarityJoin:
         """Each link between two classes: the lower ``class_id``, ``other_id`` and ``similarity``.
 
         Copies are never expanded, but a large group of near copies has very many links.
-        :meth:`components` does without listing them.
+        :meth:`link_counts` and :meth:`components` do without listing them.
         """
         return self._join.pairs(self._members).withColumnRenamed("doc_id", "class_id")
 
@@ -181,10 +181,8 @@ class SimilarityJoin:
         """Each ``doc_id`` with its ``class_id`` and ``n_links`` to others, copies included."""
         membership = self.membership()
         sizes = materialize(membership.groupBy("class_id").agg(F.count("*").alias("docs")))
-        both_ways = F.stack(F.lit(2), "class_id", "other_id", "other_id", "class_id")
-        ends = self.pairs().select(both_ways.alias("own", "class_id"))
-        partners = lookup(ends, sizes, "class_id", "inner")
-        reached = sizes.union(partners.select("own", "docs")).groupBy("class_id")
+        partners = self._join.degrees(self._members.join(sizes.toDF("doc_id", "weight"), "doc_id"))
+        reached = sizes.union(partners).groupBy("class_id")
         return lookup(membership, reached.agg((F.sum("docs") - 1).alias("n_links")), "class_id")
 
     def components(self) -> DataFrame:

@@ -78,6 +78,24 @@ def test_components_pairs_and_counts_equal_brute_force(spark, percent, block_doc
     ]
 
 
+def test_a_link_counts_once_in_however_many_groups_and_blocks_its_ends_meet(spark):
+    # All 60 texts are linked. The groups overlap, and the last is small enough for one block.
+    groups = {1: range(0, 40), 2: range(20, 60), 3: range(0, 60, 2), 4: range(17, 23)}
+    rows = [
+        (group, at, 97, f"{numbered('near', 0, 100)} own{at}", at + 1)
+        for group, held in groups.items()
+        for at in held
+    ]
+    columns = "group long, doc_id long, n_shingles long, text string, weight long"
+    join = BlockJoin(80, 5, block_docs=7)
+    members = join.with_blocks(spark.createDataFrame(rows, columns))
+    links = {pair for held in groups.values() for pair in combinations(held, 2)}
+    assert sorted(row[:2] for row in join.pairs(members).collect()) == sorted(links)
+    assert by_key(join.degrees(members), "doc_id", "weight") == {
+        at: sum(sum(pair) - at + 1 for pair in links if at in pair) for at in range(60)
+    }
+
+
 def test_regions_and_windows_worked_out_by_hand(spark):
     held = {
         "inside": {1: 100},
