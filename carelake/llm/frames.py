@@ -6,10 +6,8 @@ which are cast to the declared schema here.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
-from pathlib import Path
 from typing import Any
 
 import numpy as np
@@ -21,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from carelake.llm import arrays
-from carelake.session import apply_defaults
+from carelake.session import apply_defaults, share_library
 
 Columns = Mapping[str, Any]
 Batches = Iterator[pa.RecordBatch]
@@ -37,9 +35,7 @@ def _prepare(spark: SparkSession) -> None:
     apply_defaults(spark)
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
-    if spark.sparkContext.master.startswith("local"):
-        root = os.fspath(Path(__file__).resolve().parents[2])
-        spark.sparkContext.environment.setdefault("PYTHONPATH", root)
+    share_library(spark)
 
 
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
