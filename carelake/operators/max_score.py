@@ -12,16 +12,20 @@ it a *bound*. Common terms have the longest posting lists and the lowest bounds,
 Queries are taken in blocks of bounded size, whose terms are broadcast to postings that lie by
 document. So a common term is no hot key, and no pair of a query and a document is shuffled unless
 it is among the best of its task.
+
+For a few queries on a large index, even laying out the long lists is too much. ``shortlist`` then
+names the documents that matter, without reading those lists.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelake.operators.joins import lookup
 from carelake.operators.ranking import top_per_group
 from carelake.session import concurrently, stacked
 from carelake.sources.workspace import materialize
@@ -74,15 +78,13 @@ def _completed(partial: DataFrame, documents: DataFrame, terms: DataFrame) -> Da
     return asked.groupBy("doc_id", "query").agg((F.max("score") + found).alias("score"))
 
 
-def with_thresholds(documents: DataFrame, terms: DataFrame, limit: int) -> DataFrame:
+def _deferring(terms: DataFrame, scored: DataFrame, limit: int) -> DataFrame:
     """Mark the terms that are ``deferred``, and add what is ``needed`` from the others.
 
-    A query with fewer proposals than ``limit`` has no threshold, and defers nothing.
+    ``scored`` has documents with a score that they reach at least. A query with fewer of them than
+    ``limit`` has no threshold, and defers nothing.
     """
     best_first = [F.desc("score"), "doc_id"]
-    proposed = _summed(documents, terms.where("proposes"))
-    proposed = top_per_group(proposed, ["query"], best_first, _PROPOSALS * limit)
-    scored = _completed(proposed, documents, terms.where("NOT proposes"))
     last = top_per_group(scored, ["query"], best_first, limit).where(F.col("position") == limit)
     # The margin admits every document that ties with the last one after rounding.
     threshold = F.zeroifnull(F.col("score") - 2 * 10.0**-DECIMALS)
@@ -93,6 +95,35 @@ def with_thresholds(documents: DataFrame, terms: DataFrame, limit: int) -> DataF
     )
 
 
+def with_thresholds(documents: DataFrame, terms: DataFrame, limit: int) -> DataFrame:
+    """Defer terms by the full scores of the documents that the rarest terms propose."""
+    proposed = _summed(documents, terms.where("proposes"))
+    proposed = top_per_group(proposed, ["query"], [F.desc("score"), "doc_id"], _PROPOSALS * limit)
+    return _deferring(terms, _completed(proposed, documents, terms.where("NOT proposes")), limit)
+
+
+def shortlist(read: Callable[[DataFrame], DataFrame], terms: DataFrame, limit: int) -> DataFrame:
+    """Each ``doc_id`` that may be among the first ``limit`` of some query, or tie with the last.
+
+    ``read`` fetches the postings of some terms, and is not asked for those that are deferred.
+    ``terms`` are as for :func:`best_documents`, but ``postings`` and ``best_gain`` may be too high.
+    """
+
+    def summed(some: DataFrame) -> DataFrame:
+        pairs = lookup(read(some), some.select(*_TERM), "term", "inner")
+        return pairs.groupBy("doc_id", "query").agg(F.expr("sum(weight * gain) AS score"))
+
+    own = Window.partitionBy("query")
+    so_far = F.sum("postings").over(own.orderBy("postings", "term"))
+    is_cheap = so_far <= _PROPOSING_SHARE * F.sum("postings").over(own)
+    proposes = is_cheap | (so_far - F.col("postings") < _PROPOSALS * limit)
+    terms = materialize(_rarest_first(terms, limit).withColumn("proposes", proposes))
+    terms = materialize(_deferring(terms, summed(terms.where("proposes")), limit))
+    needed = terms.select("query", "needed").distinct()
+    partial = lookup(summed(terms.where("NOT deferred")), needed, "query", "inner")
+    return materialize(partial.where("score >= needed").select("doc_id").distinct())
+
+
 def contenders(documents: DataFrame, terms: DataFrame) -> DataFrame:
     """The full ``score`` of every document that the bounds of the deferred terms leave a chance."""
     needed = F.broadcast(terms.select("query", "needed").distinct())

@@ -8,7 +8,7 @@ Questions with the same tokens share their queries.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -101,6 +101,54 @@ def _scoped(held: DataFrame, scopes: Sequence[str], mean_length: float) -> DataF
     return scoped.select("token", "scope", term.alias("term"), "doc_id", gain.alias("gain"))
 
 
+def _scopes(sources: Sequence[str]) -> list[str]:
+    if ALL_SOURCES in sources:
+        raise ValueError(f"{ALL_SOURCES!r} names the search without a filter, and cannot be one")
+    return [ALL_SOURCES, *dict.fromkeys(sources)]
+
+
+def _queries(asked: DataFrame, scopes: Sequence[str]) -> DataFrame:
+    """Each distinct wording in each ``scope``, numbered as a ``query``."""
+    in_scopes = F.posexplode(F.lit(scopes)).alias("scope", "scope_name")
+    queries = asked.drop("item_id").distinct().select("*", in_scopes)
+    return materialize(queries.withColumn("query", F.monotonically_increasing_id()))
+
+
+def _weight(articles: int) -> Column:
+    return F.log(1 + (articles - F.col("df") + 0.5) / (F.col("df") + 0.5)).alias("weight")
+
+
+def shortlist(
+    read: Callable[[DataFrame], DataFrame],
+    counted: DataFrame,
+    questions: DataFrame,
+    sources: Sequence[str] = (),
+    limit: int = ARTICLES_SHOWN,
+) -> DataFrame:
+    """Each ``doc_id`` that some question may show. Ranking just these gives the same answers.
+
+    ``read`` fetches the postings of some tokens, and ``counted`` has the frequencies of the
+    questions' :func:`vocabulary` with its numbers. No gain exceeds ``K1 + 1``, so a common token
+    is ruled out by its frequency alone.
+    """
+    scopes, (articles, mean_length) = _scopes(sources), _corpus(counted)
+    wanted = _queries(_wordings(questions), scopes).withColumn("token", F.explode("words"))
+    terms = lookup(wanted, counted, "token", "inner").select(
+        "query",
+        (F.col("number") * len(scopes) + F.col("scope")).alias("term"),
+        _weight(articles),
+        F.col("df").alias("postings"),
+        F.lit(K1 + 1).alias("best_gain"),
+    )
+
+    def gains(some: DataFrame) -> DataFrame:
+        numbers = some.selectExpr(f"term DIV {len(scopes)} AS number")
+        own = materialize(counted.join(numbers, "number", "left_semi").select("token", "number"))
+        return _scoped(read(own).join(own, "token"), scopes, mean_length)
+
+    return max_score.shortlist(gains, terms, limit)
+
+
 def rank(
     held: DataFrame,
     counted: DataFrame,
@@ -111,22 +159,15 @@ def rank(
     ties: Sequence[Column | str] = ("doc_id",),
 ) -> DataFrame:
     """Answer questions from frequencies, and from postings joined to their :func:`vocabulary`."""
-    if ALL_SOURCES in sources:
-        raise ValueError(f"{ALL_SOURCES!r} names the search without a filter, and cannot be one")
-    asked, scopes = _wordings(questions), [ALL_SOURCES, *dict.fromkeys(sources)]
-    in_scopes = F.posexplode(F.lit(scopes)).alias("scope", "scope_name")
-    queries = asked.drop("item_id").distinct().select("*", in_scopes)
+    asked, scopes = _wordings(questions), _scopes(sources)
     queries, (articles, mean_length) = together(
-        held.sparkSession,
-        partial(materialize, queries.withColumn("query", F.monotonically_increasing_id())),
-        partial(_corpus, counted),
+        held.sparkSession, partial(_queries, asked, scopes), partial(_corpus, counted)
     )
 
     scoped = _scoped(held, scopes, mean_length)
     lists = scoped.groupBy("token", "scope", "term")
     lists = lists.agg(F.count("*").alias("postings"), F.max("gain").alias("best_gain"))
-    idf = F.log(1 + (articles - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    lists = lists.join(counted.select("token", idf.alias("weight")), "token")
+    lists = lists.join(counted.select("token", _weight(articles)), "token")
     wanted = queries.select("query", "scope", F.explode("words").alias("token"))
     terms = lookup(wanted, lists, ["token", "scope"], "inner")
 

@@ -19,6 +19,9 @@ log = logging.getLogger(__name__)
 
 INDEX_FOLDER = "knowledge_index"
 
+# Above so many postings for each question, a shortlist saves more than its extra steps cost.
+SHORTLIST_POSTINGS = 2_000_000
+
 
 def _index_of(spark: SparkSession, warehouse: str) -> KnowledgeIndex:
     return KnowledgeIndex(spark, f"{warehouse}/{INDEX_FOLDER}")
@@ -89,16 +92,21 @@ def knowledge_lookup(
     questions: Sequence[str] | DataFrame,
     sources: Sequence[str] = (),
     limit: int = search.ARTICLES_SHOWN,
+    shortlist_postings: int = SHORTLIST_POSTINGS,
 ) -> DataFrame:
     """Search a warehouse's stored knowledge index.
 
     ``questions`` is a table of ``item_id`` and ``text``, or some texts, which are numbered from 0.
+    If their words have more than ``shortlist_postings`` for each question, the common words are
+    fetched only for the articles that the rare ones leave a chance. That changes no result.
     """
     if not isinstance(questions, DataFrame):
         questions = literal_rows(spark, enumerate(questions), record(item_id=WHOLE, text=TEXT))
     index, wanted = _index_of(spark, warehouse), search.vocabulary(questions)
-    held = materialize(index.postings(wanted).join(wanted, "token"))
-    counted = index.frequencies(wanted)
+    counted, within = materialize(index.frequencies(wanted).join(wanted, "token")), None
+    if counted.agg(F.zeroifnull(F.sum("df"))).first()[0] > shortlist_postings * questions.count():
+        within = search.shortlist(index.postings, counted, questions, sources, limit)
+    held = materialize(index.postings(wanted, within).join(wanted, "token"))
     found = search.rank(held, counted, questions, sources, limit, ties=knowledge.in_id_order())
     found = materialize(found.withColumn("id", F.col("doc_id")).drop("doc_id"))
     return knowledge.with_titles(found, index.read(found.select("id")))

@@ -75,11 +75,14 @@ class KnowledgeIndex:
 
     def read(self, ids: DataFrame | None = None) -> DataFrame:
         """The records with the given ids, or all."""
-        return self._records.read(self._uploads, matching=ids)
+        named = None if ids is None else lambda rows: rows.where(slots.may_be_among(ids, "id"))
+        return self._records.read(self._uploads, matching=ids, narrowed=named)
 
-    def postings(self, tokens: DataFrame | None = None) -> DataFrame:
-        """The postings of the given tokens, or of all."""
-        return self._of_tokens(self._postings, tokens)
+    def postings(
+        self, tokens: DataFrame | None = None, within: DataFrame | None = None
+    ) -> DataFrame:
+        """The postings of the given tokens or of all, ``within`` each given ``doc_id`` or all."""
+        return self._of_tokens(self._postings, tokens, within)
 
     def frequencies(self, tokens: DataFrame | None = None) -> DataFrame:
         """The frequencies of the given tokens, or of all."""
@@ -110,8 +113,14 @@ class KnowledgeIndex:
         self._records.upsert(records, self._uploads)
         self._uploads += 1
 
-    def _of_tokens(self, table: UpsertTable, tokens: DataFrame | None) -> DataFrame:
+    def _of_tokens(
+        self, table: UpsertTable, tokens: DataFrame | None, within: DataFrame | None = None
+    ) -> DataFrame:
+        def narrowed(rows: DataFrame) -> DataFrame:
+            if within is not None:
+                rows = rows.where(slots.may_be_among(within, "doc_id"))
+            return rows if tokens is None else slots.narrowed(rows, tokens, "token")
+
         if not files.exists(self._spark, table.path) or table.next_batch() < self._uploads:
             raise LookupError(f"{table.path} is missing; run knowledge_index_load on a new index")
-        narrowed = None if tokens is None else lambda rows: slots.narrowed(rows, tokens, "token")
-        return table.read(self._uploads, narrowed=narrowed).drop(slots.SLOT)
+        return table.read(self._uploads, within, narrowed).drop(slots.SLOT)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 SLOTS = 4096
 SLOT = "key_slot"
+MOST_KEYS_NAMED = 1000
 
 
 def _slot_of(key: str) -> Column:
@@ -24,6 +25,15 @@ def in_slot_order(rows: DataFrame, key: str, *spread_by: str) -> DataFrame:
     return slotted.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
+def may_be_among(wanted: DataFrame, key: str) -> Column:
+    """A condition by which a scan of rows in key order skips the pages without a wanted key.
+
+    It names the keys if they are few. Otherwise it holds for all rows, so a join has to follow.
+    """
+    named = [row[0] for row in wanted.select(key).take(MOST_KEYS_NAMED + 1)]
+    return F.col(key).isin(named) if len(named) <= MOST_KEYS_NAMED else F.lit(True)
+
+
 def narrowed(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The stored rows, with their slot, that have one of the wanted keys. Those are read twice."""
     touched = wanted.agg(F.collect_set(_slot_of(key))).first()[0]

@@ -18,9 +18,10 @@ from carelake.plans.knowledge import (
     knowledge_upload,
 )
 from carelake.sources import articles as stored_articles
+from carelake.sources import slots
 from carelake.sources.incremental import UpsertTable, read_table
 from carelake.sources.landing import Landing
-from tests.helpers import assert_same_rows, by_key, physical_plan, records, specified
+from tests.helpers import assert_same_rows, by_key, physical_plan, records, settings, specified
 
 
 def test_a_folder_of_markdown_files_is_indexed(spark, tmp_path, output):
@@ -147,6 +148,40 @@ def test_uploads_leave_the_index_that_one_load_would(spark, tmp_path, monkeypatc
     assert_same_rows(*(records(knowledge_lookup(spark, folder, questions)) for folder in folders))
 
 
+def test_a_shortlist_changes_no_answer(spark, output, monkeypatch):
+    rng = random.Random(8)
+    texts = [f"{made_up_text(rng, 3)}\n{made_up_text(rng, 60)}" for _ in range(2000)]
+    # Seven copies of an article tie across the fifth place.
+    rows = [(f"doc{n}", text, f"src{n % 9}") for n, text in enumerate(texts + texts[:200] * 6)]
+    knowledge_upload(spark, output, spark.createDataFrame(rows, ["id", "content", "source"]))
+    questions = [made_up_text(rng, 12) for _ in range(10)] + ["w399", "unknown", "", None]
+    for sources, most_named in (([], len(rows)), (["src3", "absent"], 0)):
+        monkeypatch.setattr(slots, "MOST_KEYS_NAMED", most_named)
+        ask = partial(knowledge_lookup, spark, output, questions, sources)
+        assert_same_rows(records(ask(shortlist_postings=0)), records(ask()))
+
+
+def test_common_words_are_fetched_only_for_shortlisted_articles(spark, output, monkeypatch):
+    texts = {f"doc{n}": "Help\nhow do I " + ("reset" if n < 25 else "pay") for n in range(900)}
+    upload(spark, output, texts)
+    upload(spark, output, {"doc0": texts["doc899"]})
+    postings, fetched = stored_articles.KnowledgeIndex.postings, []
+
+    def watched(index, *narrowing):
+        fetched.append(postings(index, *narrowing))
+        return fetched[-1]
+
+    monkeypatch.setattr(stored_articles.KnowledgeIndex, "postings", watched)
+    found = knowledge_lookup(spark, output, ["How do I reset?"], shortlist_postings=1000)
+    assert by_key(found, "position", "id") == {n: f"doc{n}" for n in range(1, 6)}
+    assert [rows.count() for rows in fetched] == [24, 24, 24 * 5]
+
+    index = stored_articles.KnowledgeIndex(spark, f"{output}/knowledge_index")
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        far_apart = index.read(spark.createDataFrame([("doc0",), ("doc99",)], ["id"]))
+        assert "In(id, [doc0,doc99])" in physical_plan(far_apart)
+
+
 def test_an_upload_tokenizes_only_what_it_changes(spark, output, monkeypatch):
     texts = {f"doc{n}": f"Title\nword{n} common" for n in range(30)}
     assert upload(spark, output, texts) == (30, 30, 0)
