@@ -112,11 +112,12 @@ def build_profiles(
 def as_published(profiles: DataFrame, tables: Tables) -> dict[str, DataFrame]:
     """The tables that are published together, by name: the profiles, and the ledger behind them.
 
-    Each file of profiles is in customer order, so a lookup reads few pages.
+    Profiles are filed by customer and the ledger by account, so a lookup reads few pages.
     """
+    invoices = ledger.of(tables.deliveries("fact_invoice"))
     return {
         PROFILES: profiles.sortWithinPartitions("customer_id"),
-        BILLING_LEDGER: ledger.of(tables.deliveries("fact_invoice")),
+        BILLING_LEDGER: invoices.sortWithinPartitions("account_id"),
     }
 
 

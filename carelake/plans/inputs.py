@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelake.operators import churn_rules, offers
 from carelake.operators.console import CustomerIds, for_customers
@@ -16,7 +17,7 @@ from carelake.operators.profile import (
     build_profiles,
     with_billing,
 )
-from carelake.sources import incremental
+from carelake.sources import incremental, slots
 from carelake.sources.landing import Landing
 from carelake.sources.schemas import BILLING_LEDGER, CHURN_SCORES, PROFILES, RECOMMENDATIONS
 from carelake.sources.warehouse import GOLD, Warehouse
@@ -59,7 +60,8 @@ class Source:
     ) -> DataFrame:
         """The given columns of the customer profile, for all customers or for some.
 
-        Published profiles include the invoices that have been streamed into the warehouse.
+        Published profiles include the invoices that have been streamed into the warehouse. For a
+        few named customers, both ledgers are read only where their accounts lie.
         """
         if PROFILES in self.published:
             return self._warehouse.undisturbed(lambda: self._served(columns, customer_ids))
@@ -72,8 +74,11 @@ class Source:
         spark, path = self._warehouse.spark, f"{self._warehouse.root}/{STREAMED_LEDGER}"
         if set(columns).isdisjoint(BILLING_COLUMNS) or not incremental.is_table(spark, path):
             return stored.select(*columns)
-        published = self._warehouse.read(GOLD, BILLING_LEDGER)
-        return with_billing(stored, published, incremental.read_table(spark, path)).select(*columns)
+        are_named = not isinstance(customer_ids, DataFrame | None)
+        theirs = slots.may_be_among(stored, "account_id") if are_named else F.lit(True)
+        published = self._warehouse.read(GOLD, BILLING_LEDGER).where(theirs)
+        streamed = incremental.open_table(spark, path).read(narrowed=lambda own: own.where(theirs))
+        return with_billing(stored, published, streamed).select(*columns)
 
 
 def output_warehouse(spark: SparkSession, output: str | None) -> Warehouse:

@@ -113,7 +113,8 @@ def profile_refresh(
     unpaid = arriving.withColumn(_OPEN, ledger.open_invoice()).where(F.col(_OPEN).isNotNull())
     shown = status.drop("last_period_end", "streamed").schema
     profile = stream.upsert_table("billing_profile", shown, key=["account_id"])
-    received = stream.upsert_table("ledger", unpaid.schema, key=["account_id", _OPEN])
+    entry = ["account_id", _OPEN]
+    received = stream.upsert_table("ledger", unpaid.schema, key=entry, cluster_by=entry)
 
     def store(batch: DataFrame, number: int) -> None:
         with cached(batch) as rows:

@@ -9,8 +9,17 @@ from pyspark.errors import StreamingQueryException
 from carelake.operators.profile import BILLING_COLUMNS
 from carelake.plans.inputs import Source
 from carelake.plans.profiles import customer_360, customer_360_scored, profile_lookup
+from carelake.sources import slots
 from carelake.streaming.care import profile_refresh
-from tests.helpers import assert_same_rows, by_key, records, specified, write_table
+from tests.helpers import (
+    assert_same_rows,
+    by_key,
+    physical_plan,
+    records,
+    settings,
+    specified,
+    write_table,
+)
 from tests.test_streams import ONE_FILE_AT_A_TIME, crash_after_storing
 
 
@@ -63,6 +72,21 @@ def test_the_stream_continues_from_the_published_balance(provider):
     assert (provider.served(), provider.served("C2")) == ((151, 50), (7, 7))
 
 
+def test_a_lookup_asks_both_ledgers_for_its_accounts_only(spark, provider, monkeypatch):
+    provider.build(bill("old", 100, 3), bill("other", 7, 3, "A2"))
+    provider.deliver(bill("new", 50, 4), bill("another", 1, 4, "A2"))
+    provider.stream()
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = physical_plan(profile_lookup(spark, provider.warehouse, customer_ids="C1"))
+    for table in ("gold/billing_ledger", "profile_refresh/ledger"):
+        scans = [line for line in plan.splitlines() if table in line]
+        assert scans and all("EqualTo(account_id,A1)" in scan for scan in scans)
+    assert provider.served() == (150, 50)
+    assert profile_lookup(spark, provider.warehouse, customer_ids="unknown").isEmpty()
+    monkeypatch.setattr(slots, "MOST_KEYS_NAMED", 0)
+    assert provider.served() == (150, 50)
+
+
 def test_a_stream_that_has_half_caught_up_lowers_nothing(provider, monkeypatch):
     invoices = [bill("I", 100, 3), bill("J", 20, 4)]
     provider.build(*invoices)
