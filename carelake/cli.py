@@ -10,8 +10,12 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame, SparkSession
+
 from carelake.jobs import Job, jobs
 from carelake.session import session_builder
+from carelake.sources.warehouse import GOLD, Warehouse
+from carelake.sources.workspace import checkpointed
 
 # How an argument is read, by the first alternative of its annotation. Arguments of any other type,
 # such as DataFrames, can only be passed from Python.
@@ -62,14 +66,32 @@ def _parser(known: dict[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
+def _result(spark: SparkSession, job: Job, arguments: dict, rows: int | None) -> DataFrame:
+    """A job's result. That of a report, or its first ``rows``, is taken from one build.
+
+    A report reads a ``source`` and has no ``output``. It runs again if a switch gets in between,
+    and is stored before any of it is shown or saved.
+    """
+
+    def stored() -> DataFrame:
+        report = job(spark, **arguments)
+        return checkpointed(report if rows is None else report.limit(rows))
+
+    if "source" in arguments and "output" not in arguments:
+        warehouse = Warehouse(spark, arguments.get("warehouse") or arguments["source"])
+        if warehouse.names(GOLD):
+            return warehouse.undisturbed(stored)
+    return job(spark, **arguments)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and save its result as Parquet or print its first rows."""
     known = jobs()
     given = _parser(known).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("carelake").setLevel(logging.INFO)
-    job = known[given.job]
-    result = job(session_builder().getOrCreate(), **_arguments_for(job, vars(given)))
+    job, rows = known[given.job], None if given.save else given.rows + 1
+    result = _result(session_builder().getOrCreate(), job, _arguments_for(job, vars(given)), rows)
     if given.save:
         result.write.parquet(given.save)
     else:

@@ -1,10 +1,13 @@
 """The command line."""
 
+from functools import wraps
+
 import pytest
 from pyspark.sql import SparkSession
 
 from carelake import cli
 from carelake.jobs import jobs
+from carelake.plans.profiles import customer_360, profile_lookup
 from tests.helpers import by_key
 
 
@@ -31,3 +34,25 @@ def test_a_result_is_printed_unless_saved(landing, capsys):
     statement = "SELECT upper(:word) AS said, count(*) AS customers FROM dim_customer"
     cli.main(["run_sql", landing(), statement, "--parameters", '{"word": "hello"}'])
     assert "HELLO" in capsys.readouterr().out
+
+
+def test_a_report_whose_tables_are_switched_runs_again(spark, landing, tmp_path, monkeypatch):
+    warehouse, saved, runs = str(tmp_path / "warehouse"), str(tmp_path / "saved"), []
+
+    def build(name):
+        customers = [{"customer_id": "C", "last_name": name}]
+        accounts = [{"account_id": "A", "customer_id": "C"}]
+        customer_360(spark, landing(dim_customer=customers, dim_account=accounts), warehouse)
+
+    @wraps(profile_lookup)
+    def overtaken(session, **arguments):
+        runs.append(profile_lookup(session, **arguments))
+        if len(runs) == 1:
+            build("New")
+        return runs[-1]
+
+    build("Old")
+    monkeypatch.setattr(cli, "jobs", lambda: {"profile_lookup": overtaken})
+    cli.main(["profile_lookup", warehouse, "--customer-ids", "C", "--save", saved])
+    assert by_key(spark.read.parquet(saved), "customer_id", "last_name") == {"C": "New"}
+    assert len(runs) == 2
