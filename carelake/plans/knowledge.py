@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 INDEX_FOLDER = "knowledge_index"
 
 # Above so many postings for each question, a shortlist saves more than its extra steps cost.
-SHORTLIST_POSTINGS = 2_000_000
+SHORTLIST_POSTINGS = 8_000_000
 
 
 def _index_of(spark: SparkSession, warehouse: str) -> KnowledgeIndex:
