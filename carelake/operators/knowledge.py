@@ -12,6 +12,7 @@ from carelake.operators.joins import lookup
 from carelake.operators.ranking import numbered
 from carelake.session import no_rows, stacked
 from carelake.sources.articles import INDEX_SCHEMA
+from carelake.sources.incremental import REMOVED
 
 _ID_PREFIX = "doc"
 _FIELDS = ("title", "content", "source")
@@ -54,7 +55,14 @@ def uploaded_records(articles: DataFrame) -> DataFrame:
 def revisions(records: DataFrame, stored: DataFrame) -> DataFrame:
     """The records that are new or differ from the stored ones, with their ``former`` fields."""
     former = stored.select("id", F.struct(*_FIELDS).alias("former"))
-    return records.join(former, "id", "left").where(~F.struct(*_FIELDS).eqNullSafe(F.col("former")))
+    differs = ~F.struct(*_FIELDS).eqNullSafe(F.col("former"))
+    return records.join(former, "id", "left").where(differs).withColumn(REMOVED, F.lit(False))
+
+
+def withdrawals(stored: DataFrame) -> DataFrame:
+    """Revisions that remove some stored records, and leave nothing but their ``former`` fields."""
+    emptied = dict.fromkeys(_FIELDS, F.lit(None).cast("string"))
+    return stored.withColumns({"former": F.struct(*_FIELDS), REMOVED: F.lit(True), **emptied})
 
 
 def signed_postings(revised: DataFrame) -> DataFrame:
@@ -64,7 +72,8 @@ def signed_postings(revised: DataFrame) -> DataFrame:
         text, source = fields["content"].alias("text"), fields["source"].alias("source")
         return F.when(fields.isNotNull(), F.struct(F.lit(sign).alias("sign"), text, source))
 
-    both = present(version(1, F.struct(*_FIELDS)), version(-1, F.col("former")))
+    successor = F.when(~F.col(REMOVED), F.struct(*_FIELDS))
+    both = present(version(1, successor), version(-1, F.col("former")))
     return search.postings(revised.select(F.col("id").alias("doc_id"), F.inline(both)), "sign")
 
 

@@ -27,6 +27,11 @@ def _index_of(spark: SparkSession, warehouse: str) -> KnowledgeIndex:
     return KnowledgeIndex(spark, f"{warehouse}/{INDEX_FOLDER}")
 
 
+def _store(index: KnowledgeIndex, revised: DataFrame) -> None:
+    signed = materialize(knowledge.signed_postings(revised))
+    index.apply(revised, signed, search.frequencies(signed, F.col("sign")))
+
+
 def _upload(index: KnowledgeIndex, records: DataFrame) -> tuple[int, int]:
     """Store the records that are new or changed. Returns their number, and how many are new.
 
@@ -35,8 +40,7 @@ def _upload(index: KnowledgeIndex, records: DataFrame) -> tuple[int, int]:
     revised = materialize(knowledge.revisions(records, index.create().read(records.select("id"))))
     stored, added = revised.agg(F.count("*"), F.count_if(F.col("former").isNull())).first()
     if stored:
-        signed = materialize(knowledge.signed_postings(revised))
-        index.apply(revised, signed, search.frequencies(signed, F.col("sign")))
+        _store(index, revised)
     log.info("Stored %d records in the knowledge index, of which %d are new", stored, added)
     return stored, added
 
@@ -70,6 +74,25 @@ def knowledge_upload(spark: SparkSession, warehouse: str, articles: str | DataFr
     return literal_rows(spark, [(stored, added, stored - added)], report)
 
 
+def knowledge_withdraw(
+    spark: SparkSession, warehouse: str, ids: Sequence[str] | DataFrame
+) -> DataFrame:
+    """Take articles out of the stored index, which then searches as if it had never held them.
+
+    ``ids`` are some record ids, or a table with an ``id``. Only those articles are tokenized. An
+    unknown or null id changes nothing, and neither does repeating a withdrawal. It takes effect as
+    a whole or not at all. Returns how many articles were withdrawn.
+    """
+    if not isinstance(ids, DataFrame):
+        ids = literal_rows(spark, zip([ids] if isinstance(ids, str) else ids), record(id=TEXT))
+    index = _index_of(spark, warehouse).existing()
+    gone = materialize(knowledge.withdrawals(index.read(ids.select(F.col("id").cast("string")))))
+    if withdrawn := gone.count():
+        _store(index, gone)
+    log.info("Withdrew %d records from the knowledge index", withdrawn)
+    return literal_rows(spark, [(withdrawn,)], record(withdrawn=WHOLE))
+
+
 def knowledge_statistics(spark: SparkSession, warehouse: str) -> DataFrame:
     """Each token of the stored index, with the articles that have it and its occurrences."""
     return search.word_statistics(_index_of(spark, warehouse).frequencies())

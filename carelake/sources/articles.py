@@ -73,6 +73,12 @@ class KnowledgeIndex:
             table.create()
         return self
 
+    def existing(self) -> KnowledgeIndex:
+        """Check that the index is there, with the postings and frequencies of all its uploads."""
+        for table in (self._postings, self._frequencies):
+            self._require(table)
+        return self
+
     def read(self, ids: DataFrame | None = None) -> DataFrame:
         """The records with the given ids, or all."""
         named = None if ids is None else lambda rows: rows.where(slots.may_be_among(ids, "id"))
@@ -121,6 +127,9 @@ class KnowledgeIndex:
                 rows = rows.where(slots.may_be_among(within, "doc_id"))
             return rows if tokens is None else slots.narrowed(rows, tokens, "token")
 
+        self._require(table)
+        return table.read(self._uploads, within, narrowed).drop(slots.SLOT)
+
+    def _require(self, table: UpsertTable) -> None:
         if not files.exists(self._spark, table.path) or table.next_batch() < self._uploads:
             raise LookupError(f"{table.path} is missing; run knowledge_index_load on a new index")
-        return table.read(self._uploads, within, narrowed).drop(slots.SLOT)

@@ -16,6 +16,7 @@ from carelake.plans.knowledge import (
     knowledge_search,
     knowledge_statistics,
     knowledge_upload,
+    knowledge_withdraw,
 )
 from carelake.sources import articles as stored_articles
 from carelake.sources import slots
@@ -148,6 +149,36 @@ def test_uploads_leave_the_index_that_one_load_would(spark, tmp_path, monkeypatc
     assert_same_rows(*(records(knowledge_lookup(spark, folder, questions)) for folder in folders))
 
 
+def test_withdrawals_leave_the_index_of_the_other_articles(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_articles, "UpsertTable", partial(UpsertTable, snapshot_every=2))
+    rng, (shrunk, fresh) = random.Random(9), (str(tmp_path / name) for name in ("shrunk", "fresh"))
+    kept = {f"doc{n}": made_up_text(rng, 20) for n in range(20)}
+    gone = {"rare": "Unique\nw1", "copy": kept["doc3"], "empty": "", "null": None}
+    upload(spark, shrunk, kept | gone)
+    upload(spark, fresh, kept)
+    assert knowledge_withdraw(spark, shrunk, [*gone, "rare", "unknown", None]).first() == (4,)
+    for left, expected in zip(index_tables(spark, shrunk), index_tables(spark, fresh)):
+        assert_same_rows(left, expected)
+    questions = ["unique", kept["doc3"]]
+    assert_same_rows(*(records(knowledge_lookup(spark, at, questions)) for at in (shrunk, fresh)))
+
+    written = sorted(Path(shrunk).rglob("*"))
+    for ids in ("rare", []):
+        assert knowledge_withdraw(spark, shrunk, ids).first() == (0,)
+    assert sorted(Path(shrunk).rglob("*")) == written
+
+
+def test_an_index_can_be_emptied_and_filled_again(spark, output):
+    with pytest.raises(LookupError, match="is missing"):
+        knowledge_withdraw(spark, output, ["1"])
+    upload(spark, output, {"1": "first", "2": "second"})
+    assert knowledge_withdraw(spark, output, spark.range(5)).first() == (2,)
+    assert index_tables(spark, output) == [[], [], []]
+    assert knowledge_lookup(spark, output, ["first"]).isEmpty()
+    assert upload(spark, output, {"1": "first"}) == (1, 1, 0)
+    assert by_key(knowledge_statistics(spark, output), "token", "article_count") == {"first": 1}
+
+
 def test_a_shortlist_changes_no_answer(spark, output, monkeypatch):
     rng = random.Random(8)
     texts = [f"{made_up_text(rng, 3)}\n{made_up_text(rng, 60)}" for _ in range(2000)]
