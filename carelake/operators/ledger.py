@@ -3,6 +3,10 @@
 They are its unpaid invoices and the latest of its others. Unlike balances, ledgers can be merged
 without counting twice: the ledger of two ledgers is that of all their invoices, each once. So a
 published build and a stream may overlap in any way, and neither has to wait for the other.
+
+Payments arrive with a build, which has the last word on every invoice that it was made from. The
+keys of those invoices are published beside its ledger, and a streamed entry counts only while it is
+not among them.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from carelake.operators.rollups import LATEST_INVOICE
 from carelake.session import stacked
 
 COLUMNS = ("account_id", *LATEST_INVOICE)
+KEY = ["account_id", "invoice_id"]
 
 
 def open_invoice() -> Column:
@@ -41,10 +46,32 @@ def status_aggregates(*of_latest: Column) -> list[Column]:
     ]
 
 
-def merged_status(published: DataFrame, streamed: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The billing status over both ledgers, of those of the accounts that the second one has."""
+def _built_keys(entries: DataFrame, built: DataFrame) -> DataFrame:
+    """The keys of the entries that a build has. While those are few, its own are not shuffled."""
+    return built.join(entries.select(KEY).distinct(), KEY, "left_semi").distinct()
+
+
+def payments(counted: DataFrame, published: DataFrame, built: DataFrame) -> DataFrame:
+    """Per account: ``paid_ct`` and ``paid_amount`` of the unpaid entries that a build has closed.
+
+    The entries ``counted`` may repeat. The build is given by its ledger and its invoices' keys.
+    """
+    once_open = counted.where(is_unpaid()).groupBy(KEY).agg(F.max("amount").alias("amount"))
+    not_open = once_open.join(published.where(is_unpaid()), KEY, "left_anti")
+    closed = not_open.join(_built_keys(not_open, built), KEY).groupBy("account_id")
+    return closed.agg(F.count("*").alias("paid_ct"), exact_sum("amount").alias("paid_amount"))
+
+
+def merged_status(
+    published: DataFrame, built: DataFrame, streamed: DataFrame, accounts: DataFrame
+) -> DataFrame:
+    """The billing status over a build and a streamed ledger, of the accounts that the latter has.
+
+    The build is given by its ledger and its invoices' keys.
+    """
     touched = accounts.select("account_id").intersect(streamed.select("account_id").distinct())
-    both = stacked(ledger.select(*COLUMNS) for ledger in (published, streamed))
+    since = streamed.join(_built_keys(streamed, built), KEY, "left_anti")
+    both = stacked(ledger.select(*COLUMNS) for ledger in (published, since))
     merged = of(lookup(both, touched, "account_id", "left_semi"))
     status = merged.groupBy("account_id").agg(*status_aggregates())
     return status.select("account_id", "newest.*", "unpaid_ct", "open_balance")

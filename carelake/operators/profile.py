@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from carelake.operators import churn_rules, ledger, offers, outages, rollups
 from carelake.operators.glossary import is_new_customer
 from carelake.operators.ranking import numbered, top_overall
-from carelake.sources.schemas import BILLING_LEDGER, PROFILES
+from carelake.sources.schemas import BILLING_LEDGER, BUILT_INVOICES, PROFILES
 from carelake.sources.tables import Tables
 
 _IDENTITY = (
@@ -110,21 +110,24 @@ def build_profiles(
 
 
 def as_published(profiles: DataFrame, tables: Tables) -> dict[str, DataFrame]:
-    """The tables that are published together, by name: the profiles, and the ledger behind them.
+    """What is published together, by name: the profiles, their ledger and their invoices' keys.
 
-    Profiles are filed by customer and the ledger by account, so a lookup reads few pages.
+    Profiles are filed by customer and the others by account, so a lookup reads few pages.
     """
-    invoices = ledger.of(tables.deliveries("fact_invoice"))
+    invoices = tables.deliveries("fact_invoice")
     return {
         PROFILES: profiles.sortWithinPartitions("customer_id"),
-        BILLING_LEDGER: invoices.sortWithinPartitions("account_id"),
+        BILLING_LEDGER: ledger.of(invoices).sortWithinPartitions("account_id"),
+        BUILT_INVOICES: invoices.select(ledger.KEY).sortWithinPartitions("account_id"),
     }
 
 
-def with_billing(profiles: DataFrame, published: DataFrame, streamed: DataFrame) -> DataFrame:
-    """Bring the billing columns up to date, given the profiles' own ledger and a streamed one."""
+def with_billing(
+    profiles: DataFrame, published: DataFrame, built: DataFrame, streamed: DataFrame
+) -> DataFrame:
+    """Bring the billing columns of :func:`as_published` up to date with a streamed ledger."""
     columns = [name for name in BILLING_COLUMNS if name in profiles.columns]
-    status = ledger.merged_status(published, streamed, profiles)
+    status = ledger.merged_status(published, built, streamed, profiles)
     newer = status.select("account_id", F.struct(*columns).alias("newer"))
     current = {name: F.nvl2("newer", f"newer.{name}", name) for name in columns}
     return profiles.join(newer, "account_id", "left").withColumns(current).drop("newer")

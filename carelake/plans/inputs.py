@@ -19,7 +19,13 @@ from carelake.operators.profile import (
 )
 from carelake.sources import incremental, slots
 from carelake.sources.landing import Landing
-from carelake.sources.schemas import BILLING_LEDGER, CHURN_SCORES, PROFILES, RECOMMENDATIONS
+from carelake.sources.schemas import (
+    BILLING_LEDGER,
+    BUILT_INVOICES,
+    CHURN_SCORES,
+    PROFILES,
+    RECOMMENDATIONS,
+)
 from carelake.sources.warehouse import GOLD, Warehouse
 from carelake.sources.workspace import output_folder
 
@@ -60,7 +66,7 @@ class Source:
     ) -> DataFrame:
         """The given columns of the customer profile, for all customers or for some.
 
-        Published profiles include the invoices that have been streamed into the warehouse. For a
+        Published profiles include the streamed invoices that their build does not have. For a
         few named customers, both ledgers are read only where their accounts lie.
         """
         if PROFILES in self.published:
@@ -77,8 +83,9 @@ class Source:
         are_named = not isinstance(customer_ids, DataFrame | None)
         theirs = slots.may_be_among(stored, "account_id") if are_named else F.lit(True)
         published = self._warehouse.read(GOLD, BILLING_LEDGER).where(theirs)
+        built = self._warehouse.read(GOLD, BUILT_INVOICES).where(theirs)
         streamed = incremental.open_table(spark, path).read(narrowed=lambda own: own.where(theirs))
-        return with_billing(stored, published, streamed).select(*columns)
+        return with_billing(stored, published, built, streamed).select(*columns)
 
 
 def output_warehouse(spark: SparkSession, output: str | None) -> Warehouse:

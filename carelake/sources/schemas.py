@@ -261,6 +261,7 @@ CHURN_SCORES = "ml_churn_score"
 RECOMMENDATIONS = "ml_crosssell_reco"
 PROFILES = "customer_360"
 BILLING_LEDGER = "billing_ledger"
+BUILT_INVOICES = "built_invoice_ids"
 
 
 class Nested(NamedTuple):

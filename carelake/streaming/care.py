@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.conditional import is_true
+from carelake.functions.numeric import exact_difference
 from carelake.functions.temporal import utc_hour
 from carelake.operators import ledger, routing
 from carelake.operators.glossary import is_unpaid
@@ -16,12 +17,13 @@ from carelake.plans.inputs import AS_OF, Source
 from carelake.session import concurrently, no_rows, stacked
 from carelake.sources.curation import with_types
 from carelake.sources.incremental import REMOVED
-from carelake.sources.schemas import BILLING_LEDGER
+from carelake.sources.schemas import BILLING_LEDGER, BUILT_INVOICES
 from carelake.sources.warehouse import GOLD, Warehouse
 from carelake.sources.workspace import materialize
 from carelake.streaming.runner import CATCH_UP, Pace, Stream, cached, current
 
 _OPEN = "open_invoice"
+_PUBLISHED = "published_invoices"
 
 
 def message_routing(
@@ -59,7 +61,8 @@ def _running_billing_status(
     """Per account: its customer, latest invoice and unpaid balance, over all invoices so far.
 
     A repeated invoice cannot change which one is latest, only the balance. So Spark's state has
-    to remember just the ids of the unpaid ones.
+    to remember just the ids of the unpaid ones. What has been paid of them since comes with the
+    accounts, and is taken off.
     """
     invoices = stacked([published, arriving.withColumn("streamed", F.lit(True))])
     unpaid = is_true(is_unpaid())
@@ -67,8 +70,17 @@ def _running_billing_status(
     return (
         stacked([accounts, once, invoices.where(~unpaid)])
         .groupBy("account_id")
-        .agg(current("customer_id"), *ledger.status_aggregates(F.col("streamed")))
-        .select("account_id", "customer_id", "newest.*", "unpaid_ct", "open_balance")
+        .agg(
+            *map(current, ("customer_id", "paid_ct", "paid_amount")),
+            *ledger.status_aggregates(F.col("streamed")),
+        )
+        .select(
+            "account_id",
+            "customer_id",
+            "newest.*",
+            (F.col("unpaid_ct") - F.zeroifnull("paid_ct")).alias("unpaid_ct"),
+            exact_difference("open_balance", F.zeroifnull("paid_amount")).alias("open_balance"),
+        )
     )
 
 
@@ -91,8 +103,9 @@ def profile_refresh(
 
     Each start continues from the profile that is published in the warehouse ``output``: its
     accounts and its ledger go into Spark's keyed state, and an invoice that comes again counts
-    once. Without one, the accounts of the landing folder start with no invoices. ``source`` names
-    another folder to take the accounts from.
+    once. Invoices that the stream has counted so far, and that the build has as paid, leave the
+    balance. Without a build, the accounts of the landing folder start with no invoices. ``source``
+    names another folder to take the accounts from.
 
     A batch reads and writes only the accounts that it has invoices for. It also keeps a ledger of
     its own, which reports on the warehouse merge with that of whichever build is published then.
@@ -101,20 +114,26 @@ def profile_refresh(
     warehouse = Warehouse(spark, stream.warehouse)
     arriving = with_types(stream.read("fact_invoice"), "fact_invoice").select(*ledger.COLUMNS)
     if warehouse.has(GOLD, BILLING_LEDGER):
-        source, billed = source or warehouse.root, warehouse.read(GOLD, BILLING_LEDGER)
+        source = source or warehouse.root
+        build = dict.fromkeys((GOLD, name) for name in (BILLING_LEDGER, BUILT_INVOICES))
+        billed, built = warehouse.read_all(build)
     else:
         source, billed = source or landing, no_rows(spark, arriving.schema)
+        built = billed.select(ledger.KEY)
+    published = stream.read_static(_PUBLISHED, billed, "invoice_id")
+    published = published.where(F.col("account_id").isNotNull()).select(*ledger.COLUMNS)
+    unpaid = arriving.withColumn(_OPEN, ledger.open_invoice()).where(F.col(_OPEN).isNotNull())
+    entry = ["account_id", _OPEN]
+    received = stream.upsert_table("ledger", unpaid.schema, key=entry, cluster_by=entry)
+
+    counted = stacked([stream.delivered(_PUBLISHED), received.read()])
     owners = Source(spark, source).profiles(("account_id", "customer_id"))
+    owners = owners.join(ledger.payments(counted, billed, built), "account_id", "left")
     accounts = stream.read_static("accounts", owners, "account_id")
-    published = stream.read_static("published_invoices", billed, "invoice_id")
-    published = published.where(F.col("account_id").isNotNull()).select(*ledger.COLUMNS)
 
     status = _running_billing_status(accounts, published, arriving)
-    unpaid = arriving.withColumn(_OPEN, ledger.open_invoice()).where(F.col(_OPEN).isNotNull())
     shown = status.drop("last_period_end", "streamed").schema
     profile = stream.upsert_table("billing_profile", shown, key=["account_id"])
-    entry = ["account_id", _OPEN]
-    received = stream.upsert_table("ledger", unpaid.schema, key=entry, cluster_by=entry)
 
     def store(batch: DataFrame, number: int) -> None:
         with cached(batch) as rows:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carelake.sources import files, staging
-from carelake.sources.incremental import BATCH, AppendTable, UpsertTable
+from carelake.sources.incremental import BATCH, AppendTable, UpsertTable, read_table
 from carelake.sources.landing import Landing
 from carelake.sources.workspace import materialize, output_folder
 
@@ -92,6 +92,10 @@ class Stream:
         reader = self.spark.readStream.schema(log.schema).option("recursiveFileLookup", True)
         return reader.parquet(f"{files.as_pattern(log.path)}/{BATCH}=*")
 
+    def delivered(self, name: str) -> DataFrame:
+        """Every version of every row that :meth:`read_static` has delivered under a name."""
+        return read_table(self.spark, f"{self.folder}/{name}")
+
     def append_table(
         self, name: str, schema: StructType, partition_by: Sequence[str] = ()
     ) -> AppendTable:

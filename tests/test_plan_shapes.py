@@ -98,8 +98,9 @@ def test_messages_are_not_shuffled_for_routing(spark, empty):
 
 def test_the_published_profile_reads_subscriptions_once(spark, awkward, written_plans):
     profiles.customer_360(spark, awkward)
-    # One plan writes the profile, and the other its ledger.
-    assert sorted(plan.count("/fact_subscription.parquet") for plan in written_plans) == [0, 1]
+    # One plan writes the profile, and the others its ledger and the keys of its invoices.
+    assert sorted(plan.count("/fact_subscription.parquet") for plan in written_plans) == [0, 0, 1]
+    assert min(plan.count("Exchange") for plan in written_plans) == 0
 
 
 def test_the_account_view_derives_the_scorecard_once(spark, awkward):

@@ -78,7 +78,7 @@ def test_a_lookup_asks_both_ledgers_for_its_accounts_only(spark, provider, monke
     provider.stream()
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = physical_plan(profile_lookup(spark, provider.warehouse, customer_ids="C1"))
-    for table in ("gold/billing_ledger", "profile_refresh/ledger"):
+    for table in ("gold/billing_ledger", "gold/built_invoice_ids", "profile_refresh/ledger"):
         scans = [line for line in plan.splitlines() if table in line]
         assert scans and all("EqualTo(account_id,A1)" in scan for scan in scans)
     assert provider.served() == (150, 50)
@@ -124,3 +124,40 @@ def test_any_overlap_gives_the_status_over_all_invoices(spark, awkward, provider
     columns = ("account_id", *BILLING_COLUMNS)
     expected = [{name: row[name] for name in columns} for row in specified("customer_360", awkward)]
     assert_same_rows(records(Source(spark, provider.warehouse).profiles(columns)), expected)
+
+
+def paid(invoice):
+    return invoice | {"paid": True}
+
+
+def stream_status(provider):
+    rows = provider.stream().collect()
+    return {row.account_id: (row.unpaid_ct, row.open_balance) for row in rows}
+
+
+def test_a_payment_in_a_later_build_lowers_the_balance(spark, provider):
+    built, streamed, newest = bill("I", 0.1, 1), bill("J", 0.2, 2), bill("K", 0.7, 3)
+    other = bill("other", 7, 3, "A2")
+    provider.build(built)
+    provider.deliver(built, streamed, newest, other)
+    assert stream_status(provider) == {"A1": (3, 1), "A2": (1, 7)}
+
+    provider.build(paid(built), paid(streamed), paid(other))
+    assert (provider.served(), provider.served("C2")) == ((0.7, 0.7), (0, 7))
+    everyone = Source(spark, provider.warehouse).profiles()
+    assert by_key(everyone, "account_id", "last_invoice_paid") == {"A1": False, "A2": True}
+    assert stream_status(provider) == {"A1": (1, 0.7), "A2": (0, 0)}
+
+    # The bank has returned one payment.
+    provider.build(built, paid(streamed), paid(other))
+    assert provider.served() == (0.8, 0.7)
+    assert stream_status(provider) == {"A1": (2, 0.8), "A2": (0, 0)}
+
+
+def test_a_lagging_stream_does_not_reopen_a_paid_invoice(provider):
+    old, new = bill("old", 100, 1), bill("new", 50, 3)
+    provider.build(paid(old), bill("latest paid", 9, 2, paid=True))
+    provider.deliver(old, new)
+    provider.stream()
+    assert provider.served() == (50, 50)
+    assert stream_status(provider) == {"A1": (1, 50), "A2": (0, 0)}
