@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.buffer.pageSize", "2m")
+        # Plans must show whole paths, however long the name of the temporary folder is.
+        .config("spark.sql.maxMetadataStringLength", "2000")
         # Far from UTC, so that any dependence on the session's time zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Marquesas")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
