@@ -66,7 +66,10 @@ def withdrawals(stored: DataFrame) -> DataFrame:
 
 
 def signed_postings(revised: DataFrame) -> DataFrame:
-    """The postings of revised articles with the ``sign`` 1, and their former ones with -1."""
+    """The postings of revised articles with the ``sign`` 1, and their former ones with -1.
+
+    Both versions of an article stay in one task, so they can be compared without a shuffle.
+    """
 
     def version(sign: int, fields: Column) -> Column:
         text, source = fields["content"].alias("text"), fields["source"].alias("source")

@@ -18,24 +18,25 @@ from carelake.functions.text import first_line, tokens
 from carelake.operators import max_score
 from carelake.operators.joins import lookup
 from carelake.operators.max_score import TERMS_PER_BLOCK
-from carelake.session import literal_rows, stacked, together
+from carelake.session import literal_rows, stacked, tasks_for, text_bytes, together
 from carelake.sources.schemas import TEXT, record
 from carelake.sources.workspace import materialize
 
 ALL_SOURCES = "all"
 ARTICLES_SHOWN = 5
 K1, B = 1.2, 0.75
+TEXT_BYTES_PER_TASK = 16 << 20
 
 # Every article also gets this token, which no text yields, so the postings describe the corpus.
 _PRESENCE = ""
 
 
 def _words(articles: DataFrame) -> DataFrame:
-    cores = articles.sparkSession.sparkContext.defaultParallelism
-    if len(articles.inputFiles()) < cores:
-        articles = articles.repartition(cores, "doc_id")
+    """Every use of a token. A task gets whole articles, and few enough to count them in memory."""
+    tasks = tasks_for(articles.sparkSession, text_bytes(articles, "text"), TEXT_BYTES_PER_TASK)
     return (
-        articles.withColumn("words", tokens(F.concat_ws("\n", first_line("text"), "text")))
+        articles.repartition(tasks, "doc_id")
+        .withColumn("words", tokens(F.concat_ws("\n", first_line("text"), "text")))
         .withColumn("length", F.size("words").cast("long"))
         .withColumn("token", F.explode(F.array_append("words", _PRESENCE)))
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,8 @@ def _index_of(spark: SparkSession, warehouse: str) -> KnowledgeIndex:
 
 
 def _store(index: KnowledgeIndex, revised: DataFrame) -> None:
-    signed = materialize(knowledge.signed_postings(revised))
-    index.apply(revised, signed, search.frequencies(signed, F.col("sign")))
+    differences = partial(search.frequencies, sign=F.col("sign"))
+    index.apply(revised, knowledge.signed_postings(revised), differences)
 
 
 def _upload(index: KnowledgeIndex, records: DataFrame) -> tuple[int, int]:
@@ -37,7 +38,8 @@ def _upload(index: KnowledgeIndex, records: DataFrame) -> tuple[int, int]:
 
     Only their texts are tokenized, and those that they replace.
     """
-    revised = materialize(knowledge.revisions(records, index.create().read(records.select("id"))))
+    former = index.create().read(records.select("id"))
+    revised = materialize(knowledge.revisions(records, former), compression="zstd")
     stored, added = revised.agg(F.count("*"), F.count_if(F.col("former").isNull())).first()
     if stored:
         _store(index, revised)

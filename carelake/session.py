@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -67,6 +68,16 @@ def share_library(spark: SparkSession) -> None:
         context.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[1]))
 
 
+def tasks_for(spark: SparkSession, amount: int, per_task: int) -> int:
+    """Enough tasks to keep the share of each within ``per_task``, and all cores busy."""
+    return max(math.ceil(amount / per_task), spark.sparkContext.defaultParallelism)
+
+
+def text_bytes(rows: DataFrame, column: str) -> int:
+    """The size of all texts in a column, which that of compressed files does not tell."""
+    return rows.agg(F.zeroifnull(F.sum(F.octet_length(column)))).first()[0]
+
+
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

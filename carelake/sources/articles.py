@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carelake.functions.text import file_name
-from carelake.session import stacked, together
+from carelake.session import stacked
 from carelake.sources import files, slots
 from carelake.sources.incremental import REMOVED, UpsertTable
 from carelake.sources.schemas import TEXT, WHOLE, record
@@ -94,28 +94,31 @@ class KnowledgeIndex:
         """The frequencies of the given tokens, or of all."""
         return self._of_tokens(self._frequencies, tokens)
 
-    def apply(self, records: DataFrame, signed: DataFrame, differences: DataFrame) -> None:
-        """Store records with their ``signed`` postings and the ``differences`` in frequency.
+    def apply(
+        self, records: DataFrame, signed: DataFrame, differences: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Store records with their ``signed`` postings, and those postings' ``differences``.
 
         A former posting without a successor is removed, and so is a token that no article has left.
+        Each task stores the postings of its own articles, in slot order, so none is shuffled. The
+        new ones are read back to be counted.
         """
-
-        def store_postings() -> None:
-            versions = slots.in_slot_order(signed, "token", "doc_id").groupBy(*self._postings.key)
-            last = versions.agg(F.max(F.struct("sign", "source", "length", "tf")).alias("last"))
-            changes = last.select("*", "last.*").withColumn(REMOVED, F.col("sign") < 0)
-            self._postings.upsert(changes, self._uploads)
-
-        def store_frequencies() -> None:
-            moved = materialize(differences.where("df <> 0 OR occurrences <> 0"))
-            sums = (F.sum(name).alias(name) for name in ("df", "occurrences"))
-            totals = stacked([self.frequencies(moved), moved]).groupBy("token").agg(*sums)
-            changes = slots.in_slot_order(totals.withColumn(REMOVED, F.col("df") == 0), "token")
-            self._frequencies.upsert(changes, self._uploads)
-
         for table in (self._postings, self._frequencies):
             table.withdraw(self._uploads)
-        together(self._spark, store_postings, store_frequencies)
+        changes, is_former = slots.with_slot(signed, "token"), F.col("sign") < 0
+        if self._uploads:
+            last = F.max(F.struct("sign", "source", "length", "tf")).alias("last")
+            changes = changes.groupBy(*self._postings.key).agg(last).select("*", "last.*")
+        self._postings.upsert(changes.withColumn(REMOVED, is_former), self._uploads)
+
+        added = self._postings.stored_by(self._uploads).withColumn("sign", F.lit(1))
+        moved = differences(stacked([added, signed.where(is_former)]))
+        moved = materialize(moved.where("df <> 0 OR occurrences <> 0"))
+        sums = (F.sum(name).alias(name) for name in ("df", "occurrences"))
+        totals = stacked([self.frequencies(moved), moved]).groupBy("token").agg(*sums)
+        totals = slots.in_slot_order(totals.withColumn(REMOVED, F.col("df") == 0), "token")
+        self._frequencies.upsert(totals, self._uploads)
+
         self._records.upsert(records, self._uploads)
         self._uploads += 1
 

@@ -147,6 +147,10 @@ class UpsertTable:
     def _clustered(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(*self.cluster_by) if self.cluster_by else rows
 
+    def stored_by(self, batch: int) -> DataFrame:
+        """The rows that a recent batch has inserted or replaced."""
+        return self._changes.read_batches([batch]).where(~F.col(REMOVED)).select(*self.schema.names)
+
     def withdraw(self, batch: int) -> None:
         """Set aside what an attempt at a batch has left, so that other rows may take its place."""
         for part in (self._snapshots, self._changes):

@@ -18,11 +18,15 @@ def _slot_of(key: str) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(SLOTS)).cast("int")
 
 
+def with_slot(rows: DataFrame, key: str) -> DataFrame:
+    """The rows with the slot of their key."""
+    return rows.withColumn(SLOT, _slot_of(key))
+
+
 def in_slot_order(rows: DataFrame, key: str, *spread_by: str) -> DataFrame:
     """The rows as they are to be stored. ``spread_by`` lets a large key fill several files."""
     order = (SLOT, key, *spread_by)
-    slotted = rows.withColumn(SLOT, _slot_of(key))
-    return slotted.repartitionByRange(*order).sortWithinPartitions(*order)
+    return with_slot(rows, key).repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def may_be_among(wanted: DataFrame, key: str) -> Column:

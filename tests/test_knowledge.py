@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from functools import partial
 from pathlib import Path
 
@@ -260,3 +261,21 @@ def test_an_upload_that_fails_leaves_no_trace_in_the_next(spark, tmp_path, monke
     assert by_key(statistics, "token", "df") == {"first": 1, "second": 1}
     with pytest.raises(Exception, match="has no id"):
         upload(spark, tmp_path, {None: "nameless"})
+
+
+def shuffles_of_postings(plans):
+    return re.findall(r"Exchange \w+\([^\n]*token#[^\n]*doc_id#", "\n".join(plans))
+
+
+def test_postings_are_stored_in_bounded_shares_without_a_shuffle(
+    spark, output, monkeypatch, written_plans
+):
+    cores = spark.sparkContext.defaultParallelism
+    texts = {f"doc{n}": "help\nme me" for n in range(40 * cores)}
+    monkeypatch.setattr(ranking, "TEXT_BYTES_PER_TASK", 200)
+    upload(spark, output, texts)
+    assert len(list(Path(output, "knowledge_index/postings").rglob("*.parquet"))) == 2 * cores
+    upload(spark, output, {"doc0": "me"})
+    assert not shuffles_of_postings(written_plans)
+    found = by_key(knowledge_statistics(spark, output), "token", "occurrences")
+    assert found == {"help": 2 * len(texts) - 2, "me": 2 * len(texts)}
