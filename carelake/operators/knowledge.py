@@ -13,6 +13,7 @@ from carelake.operators.ranking import numbered
 from carelake.session import no_rows, stacked
 from carelake.sources.articles import INDEX_SCHEMA
 from carelake.sources.incremental import REMOVED
+from carelake.sources.workspace import materialize
 
 _ID_PREFIX = "doc"
 _FIELDS = ("title", "content", "source")
@@ -25,7 +26,7 @@ def _title() -> Column:
     return F.when(content == "", F.regexp_replace("source", r"\.md\z", "")).otherwise(heading)
 
 
-def index_records(articles: DataFrame) -> DataFrame:
+def index_records(articles: DataFrame, *keep: str) -> DataFrame:
     """Markdown articles, given as ``source`` (the file name) and ``content``, as index records.
 
     Ids follow the order of the file names, and only those names are sorted.
@@ -36,6 +37,7 @@ def index_records(articles: DataFrame) -> DataFrame:
         _title().alias("title"),
         or_empty("content").alias("content"),
         "source",
+        *keep,
     )
 
 
@@ -43,13 +45,18 @@ def uploaded_records(articles: DataFrame) -> DataFrame:
     """A caller's articles, with an ``id`` and ``content``, as index records.
 
     ``title`` and ``source`` may be given too. Of several rows with one id, the greatest by title
-    and content counts. A row without an id is an error.
+    and content counts; only such rows are grouped. A row without an id is an error.
     """
     given = stacked([articles, no_rows(articles.sparkSession, INDEX_SCHEMA).drop("id")])
     checked = F.coalesce(F.col("id").cast("string"), F.raise_error("An article has no id"))
     filled = {"id": checked, "title": F.coalesce("title", _title()), "content": or_empty("content")}
-    versions = given.withColumns(filled).groupBy("id")
-    return versions.agg(F.max(F.struct(*_FIELDS)).alias("fields")).select("id", "fields.*")
+    rows = given.withColumns(filled).select("id", *_FIELDS)
+    repeated = materialize(rows.groupBy("id").count().where("count > 1").select("id"))
+    if repeated.isEmpty():
+        return rows
+    versions = rows.join(repeated, "id", "left_semi").groupBy("id")
+    greatest = versions.agg(F.max(F.struct(*_FIELDS)).alias("fields")).select("id", "fields.*")
+    return stacked([rows.join(repeated, "id", "left_anti"), greatest])
 
 
 def revisions(records: DataFrame, stored: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from carelake.operators import max_score
+from carelake.operators import knowledge, max_score
 from carelake.operators import search as ranking
 from carelake.operators.search import search
 from carelake.plans.knowledge import (
@@ -279,3 +279,18 @@ def test_postings_are_stored_in_bounded_shares_without_a_shuffle(
     assert not shuffles_of_postings(written_plans)
     found = by_key(knowledge_statistics(spark, output), "token", "occurrences")
     assert found == {"help": 2 * len(texts) - 2, "me": 2 * len(texts)}
+
+
+def test_only_the_texts_of_repeated_ids_are_grouped(spark):
+    given = spark.createDataFrame([("a", "one"), ("b", "two"), ("b", "zwei")], ["id", "content"])
+    assert by_key(knowledge.uploaded_records(given), "id", "content") == {"a": "one", "b": "zwei"}
+    unique = knowledge.uploaded_records(given.where("content <> 'zwei'"))
+    assert "Exchange" not in physical_plan(unique)
+    assert by_key(unique, "id", "content") == {"a": "one", "b": "two"}
+
+
+def test_some_records_keep_the_ids_that_they_have_among_all(spark):
+    rows = [("2.md", "two", "late"), ("10.md", "ten", "early")]
+    articles = spark.createDataFrame(rows, ["source", "content", "origin"])
+    late = knowledge.index_records(articles, "origin").where("origin = 'late'")
+    assert by_key(late, "id", "content") == {"doc1": "two"}
