@@ -65,13 +65,22 @@ def promote_to_gold(warehouse: Warehouse, buckets: int | None = None) -> dict[st
     names = [name for name in warehouse.names(BRONZE) if name in CARE_TABLES]
     if missing := [name for name in CARE_TABLES if name not in names]:
         log.warning("Tables missing from the bronze layer: %s", ", ".join(missing))
+    spark, landed = warehouse.spark, {}
+
+    def sized(name: str) -> int:
+        landed[name] = warehouse.read(BRONZE, name)
+        return count_for(landed[name], warehouse.location(BRONZE, name))
+
+    needed = dict(zip(names, concurrently(spark, sized, names)))
+    cores = spark.sparkContext.defaultParallelism
     if buckets is None:
-        buckets = count_for(warehouse.spark, (warehouse.location(BRONZE, name) for name in names))
+        buckets = max([cores, *needed.values()])
 
     def promote(name: str) -> StructType:
-        raw = warehouse.read(BRONZE, name)
+        raw = landed[name]
         if not buckets or KEY not in raw.columns:
-            return staged.add(GOLD, name, curate(raw, name, clustered=True)).schema
+            ranges = max(needed[name], cores) if needed[name] > 1 else None
+            return staged.add(GOLD, name, curate(raw, name, clustered=True, ranges=ranges)).schema
         table = curate_in_buckets(raw, name, buckets)
         staged.add_bucketed(GOLD, name, table)
         return table.regular.schema

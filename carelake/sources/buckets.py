@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -22,7 +22,10 @@ from pyspark.sql.types import StructType
 from carelake.sources import files
 
 KEY = "account_id"
-BUCKET_BYTES = 256 << 20
+# One task holds a bucket to drop its copies and to sort it, at many times its size on disk. Rows
+# limit a narrow table, which compresses best, and bytes a wide one.
+BUCKET_ROWS = 750_000
+BUCKET_BYTES = 16 << 20
 
 _LAYOUT = "_buckets.json"
 # Spark ends the name of a bucket's file in ``_NUMBER.cNNN``, and that of any other in ``-cNNN``.
@@ -41,10 +44,10 @@ class Bucketed(NamedTuple):
         return self.regular if self.heavy is None else self.regular.union(self.heavy)
 
 
-def count_for(spark: SparkSession, folders: Iterable[str]) -> int:
-    """Enough buckets to keep those of the largest table small, and all cores busy."""
-    largest = max((files.total_bytes(spark, folder) for folder in folders), default=0)
-    return max(math.ceil(largest / BUCKET_BYTES), spark.sparkContext.defaultParallelism)
+def count_for(rows: DataFrame, folder: str) -> int:
+    """Enough buckets or ranges to keep those of the table in a folder small."""
+    size = files.total_bytes(rows.sparkSession, folder)
+    return math.ceil(max(rows.count() / BUCKET_ROWS, size / BUCKET_BYTES))
 
 
 def split(rows: DataFrame, count: int) -> Bucketed:

@@ -65,7 +65,9 @@ def with_types(landed: DataFrame, table: str) -> DataFrame:
     return landed.withColumns(typed) if typed else landed
 
 
-def curate(landed: DataFrame, table: str, *, clustered: bool = False) -> DataFrame:
+def curate(
+    landed: DataFrame, table: str, *, clustered: bool = False, ranges: int | None = None
+) -> DataFrame:
     """The curated form of a landed table.
 
     Copies are dropped before typing, because two rows with different bad dates are different
@@ -73,18 +75,19 @@ def curate(landed: DataFrame, table: str, *, clustered: bool = False) -> DataFra
 
     For a table that is to be stored, ``clustered`` makes that one shuffle go by ranges of accounts.
     Every later rollup then shrinks before its shuffle, and a lookup of one account skips nearly all
-    files. A very large account spreads over as many files as it needs.
+    files. A very large account spreads over as many files as it needs. Without a number of
+    ``ranges``, Spark chooses one up to the session's shuffle partitions.
     """
     spec = CARE_TABLES[table]
     if not (clustered and spec.cluster_by):
         return with_types(landed.distinct() if spec.repeats else landed, table)
     order = [name for name in (*spec.cluster_by, spec.key) if name in landed.columns]
-    rows = landed.repartitionByRange(*order).distinct().sortWithinPartitions(*order)
-    return with_types(rows, table)
+    rows = landed.repartitionByRange(*([ranges] if ranges else []), *order)
+    return with_types(rows.distinct().sortWithinPartitions(*order), table)
 
 
 def curate_in_buckets(landed: DataFrame, table: str, count: int) -> Bucketed:
     """The curated form of a table with accounts. One shuffle fills its buckets and drops copies."""
     _, regular, heavy = buckets.split(landed, count)
-    spread = None if heavy is None else curate(heavy, table, clustered=True)
+    spread = None if heavy is None else curate(heavy, table, clustered=True, ranges=count)
     return Bucketed(count, curate(regular, table), spread)

@@ -126,3 +126,16 @@ def test_empty_tables_keep_their_columns(spark, landing, tmp_path):
     warehouse = built(spark, landing(), tmp_path / "warehouse")
     assert "amount" in warehouse.read(GOLD, "fact_invoice").columns
     assert all_rollups(warehouse.tables()).isEmpty()
+
+
+@pytest.mark.parametrize("count", [None, 0])
+def test_buckets_and_ranges_grow_in_number_with_the_rows(spark, tmp_path, monkeypatch, count):
+    monkeypatch.setattr(buckets, "BUCKET_ROWS", 50)
+    wanted = spark.sparkContext.defaultParallelism + 12
+    readings = spark.range(50 * wanted).selectExpr("string(id) AS account_id", "id AS circuit_id")
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.publish("bronze", "fact_daily_reading", readings)
+    stored = loading.promote_to_gold(warehouse, count)["fact_daily_reading"]
+    per_file = Counter(row[0] for row in stored.select(F.input_file_name()).collect())
+    assert len(per_file) == wanted and per_file.total() == 50 * wanted
+    assert max(per_file.values()) < 100
