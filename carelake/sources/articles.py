@@ -57,14 +57,15 @@ class KnowledgeIndex:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        def by_token(name: str, columns: StructType, *key: str) -> UpsertTable:
-            schema, key = StructType([*columns]).add(slots.SLOT, "integer"), (slots.SLOT, *key)
-            return UpsertTable(spark, f"{path}/{name}", schema, key, cluster_by=key)
+        def by_token(name: str, columns: StructType, *unit: str) -> UpsertTable:
+            schema = StructType([*columns]).add(slots.SLOT, "integer")
+            key = (slots.SLOT, "token", *unit)
+            return UpsertTable(spark, f"{path}/{name}", schema, key, cluster_by=key, unit=unit)
 
         self._spark = spark
         self._records = UpsertTable(spark, path, INDEX_SCHEMA, key=["id"], cluster_by=["id"])
-        self._postings = by_token("postings", _POSTINGS, "token", "doc_id")
-        self._frequencies = by_token("frequencies", _FREQUENCIES, "token")
+        self._postings = by_token("postings", _POSTINGS, "doc_id")
+        self._frequencies = by_token("frequencies", _FREQUENCIES)
         self._uploads = self._records.next_batch()
 
     def create(self) -> KnowledgeIndex:

@@ -17,6 +17,7 @@ from carelake.functions.conditional import all_of
 from carelake.session import no_rows, stacked
 from carelake.sources import files, staging
 from carelake.sources.schemas import FLAG, WHOLE, record
+from carelake.sources.workspace import materialize
 
 BATCH = "batch"
 REMOVED = "removed"
@@ -101,6 +102,9 @@ class UpsertTable:
     folded into a snapshot, so reading never has to merge more than that many batches. What the
     snapshot before it had superseded is then retired, which gives readers time to finish. Files
     are sorted by ``cluster_by``, so that a filter on those columns skips most of their content.
+
+    ``unit`` names key columns whose rows a batch always replaces or removes all together. A reader
+    then needs only the newest batch of each changed unit, and does not group the rows by key.
     """
 
     def __init__(
@@ -111,6 +115,7 @@ class UpsertTable:
         key: Sequence[str],
         snapshot_every: int = BATCHES_PER_SNAPSHOT,
         cluster_by: Sequence[str] = (),
+        unit: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
@@ -118,6 +123,7 @@ class UpsertTable:
         self.key = list(key)
         self.snapshot_every = snapshot_every
         self.cluster_by = cluster_by
+        self.unit = list(unit)
         stored = StructType([*schema, *record(removed=FLAG)])
         self._changes = AppendTable(spark, f"{path}/changes", stored)
         self._snapshots = AppendTable(spark, f"{path}/snapshots", stored)
@@ -177,7 +183,13 @@ class UpsertTable:
         if matching is not None and (snapshot or changes):
             versions = versions.where(_within_range_of(matching))
             versions = versions.join(matching, matching.columns, "left_semi")
-        if len(snapshot) + len(changes) > 1:
+        later = [*snapshot, *changes][1:]
+        if later and self.unit:
+            changed = versions.where(F.col(BATCH) >= later[0]).groupBy(*self.unit)
+            newest = materialize(changed.agg(F.max(BATCH).alias("newest")))
+            versions = versions.join(newest, self.unit, "left")
+            versions = versions.where(F.col(BATCH) == F.coalesce("newest", BATCH))
+        elif later:
             values = F.struct(*(name for name in versions.columns if name not in self.key))
             newest = versions.groupBy(*self.key).agg(F.max_by(values, BATCH).alias("newest"))
             versions = newest.select(*self.key, "newest.*")

@@ -294,3 +294,13 @@ def test_some_records_keep_the_ids_that_they_have_among_all(spark):
     articles = spark.createDataFrame(rows, ["source", "content", "origin"])
     late = knowledge.index_records(articles, "origin").where("origin = 'late'")
     assert by_key(late, "id", "content") == {"doc1": "two"}
+
+
+def test_a_search_after_a_withdrawal_does_not_regroup_the_postings(spark, output, written_plans):
+    upload(spark, output, {"a": "router reset", "b": "router bill", "c": "router"})
+    knowledge_withdraw(spark, output, ["a", "b"])
+    upload(spark, output, {"b": "reset"})
+    written_plans.clear()
+    found = knowledge_lookup(spark, output, ["router", "reset", "bill"])
+    assert by_key(found, "item_id", "id") == {0: "c", 1: "b"}
+    assert not shuffles_of_postings(written_plans)
