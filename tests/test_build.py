@@ -10,6 +10,7 @@ from carelake.jobs import jobs
 from carelake.operators.churn_rules import REASONS
 from carelake.plans import build, loading, profiles, reporting, scoring, service
 from carelake.plans.inputs import AS_OF
+from carelake.sources import buckets
 from carelake.sources.landing import Landing
 from carelake.sources.schemas import CARE_TABLES
 from carelake.sources.warehouse import Warehouse
@@ -158,3 +159,16 @@ def test_a_failed_stage_is_named_and_the_build_resumes_there(spark, landing, out
     assert build.finished_stages(warehouse) == ["setup", "bronze"]
     with pytest.raises(ValueError, match="platinum"):
         build.run_stages(source, warehouse, AS_OF, ["platinum"])
+
+
+def test_a_build_sizes_all_buckets_by_the_table_that_needs_most(spark, tmp_path, monkeypatch):
+    wanted = spark.sparkContext.defaultParallelism + 3
+    invoices = spark.range(10 * wanted).selectExpr("string(id) invoice_id", "string(id) account_id")
+    warehouse = Warehouse(spark, tmp_path)
+    landed = {"fact_invoice": invoices, "dim_account": invoices.select("account_id").limit(1)}
+    warehouse.publish_all({("bronze", name): rows for name, rows in landed.items()})
+    monkeypatch.setattr(buckets, "BUCKET_ROWS", 10)
+    build.run_stages(Landing(spark, tmp_path), warehouse, AS_OF, ["gold"])
+    for name, rows in landed.items():
+        stored = buckets.read(spark, warehouse.path("gold", name), "parquet")
+        assert (stored.count, stored.whole().count()) == (wanted, rows.count())
