@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from carelake.operators.joins import lookup
 from carelake.operators.ranking import top_per_group
-from carelake.session import concurrently, stacked
+from carelake.session import concurrently, stacked, tasks_for
 from carelake.sources.workspace import materialize
 
 TERMS_PER_BLOCK = 500_000
@@ -41,7 +41,7 @@ _PROPOSALS = 4
 _DEFERRED_SHARE = 0.6
 
 _POSTINGS_PER_TASK = 4_000_000
-_MOST_WAVES = 16
+_GATHERED_PER_TASK = 1_000_000
 _TERM = ("query", "term", "weight")
 
 
@@ -145,7 +145,7 @@ def best_documents(
     Scores that agree to six places are ordered by ``ties``.
     """
     spark = postings.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = tasks_for(spark, postings.count(), _GATHERED_PER_TASK)
     gains = F.map_from_entries(F.collect_list(F.struct("term", "gain"))).alias("gains")
     documents = postings.repartition(partitions, "doc_id").groupBy("doc_id").agg(gains)
     documents, terms = concurrently(spark, materialize, (documents, _rarest_first(terms, limit)))
@@ -153,8 +153,8 @@ def best_documents(
     size, reach = terms.agg(F.count("*"), F.zeroifnull(F.sum("postings"))).first()
     blocks = max(math.ceil(size / terms_per_block), 1)
     # The joins make far more rows than they read, so their tasks are sized by what they may make.
-    waves = min(reach // (blocks * partitions * _POSTINGS_PER_TASK) + 1, _MOST_WAVES)
-    documents = documents.dropna(subset="doc_id").repartition(waves * partitions, "doc_id")
+    tasks = tasks_for(spark, reach // blocks, _POSTINGS_PER_TASK)
+    documents = documents.dropna(subset="doc_id").repartition(tasks, "doc_id")
     best_first = [F.rint(F.col("score") * 10.0**DECIMALS).desc(), *ties]
 
     def answer(block: int) -> DataFrame:

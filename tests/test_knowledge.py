@@ -304,3 +304,19 @@ def test_a_search_after_a_withdrawal_does_not_regroup_the_postings(spark, output
     found = knowledge_lookup(spark, output, ["router", "reset", "bill"])
     assert by_key(found, "item_id", "id") == {0: "c", 1: "b"}
     assert not shuffles_of_postings(written_plans)
+
+
+def test_scoring_takes_as_many_tasks_as_its_pairs_need(spark, monkeypatch):
+    articles = spark.range(20).selectExpr("id AS doc_id", "'router' AS text", "'faq' AS source")
+    contenders, tasks = max_score.contenders, []
+
+    def watched(documents, terms):
+        tasks.append(documents.rdd.getNumPartitions())
+        return contenders(documents, terms)
+
+    monkeypatch.setattr(max_score, "contenders", watched)
+    monkeypatch.setattr(max_score, "_POSTINGS_PER_TASK", 1)
+    questions = spark.createDataFrame([(1, "router")], ["item_id", "text"])
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        assert by_key(search(articles, questions, limit=2), "position", "doc_id") == {1: 0, 2: 1}
+    assert min(tasks) >= 20
