@@ -72,19 +72,24 @@ def build_profiles(
     *,
     scores: DataFrame | None = None,
     recommendations: DataFrame | None = None,
+    billed: DataFrame | None = None,
     columns: Sequence[str] = PROFILE_COLUMNS,
 ) -> DataFrame:
     """The profile of every account whose customer exists.
 
     ``scores`` and ``recommendations`` join by account, so each account of a customer keeps its
     own. Without them, the scorecard and the cross-sell rules are applied in the same pass. Only
-    the facts behind the requested ``columns`` are read.
+    the facts behind the requested ``columns`` are read. ``billed`` is the ledger of the tables'
+    invoices, if it is at hand. It holds the latest ones, which saves sorting all of them again.
     """
     wanted = set(columns)
     with_risk = not wanted.isdisjoint(_FROM_SCORES.values())
     with_pitch = not wanted.isdisjoint(_FROM_RECOMMENDATIONS.values())
     needed = [rollup for rollup, names in _ROLLUP_COLUMNS.items() if not wanted.isdisjoint(names)]
     given, rules = [], []
+    if billed is not None and rollups.latest_invoice in needed:
+        needed.remove(rollups.latest_invoice)
+        given.append(rollups.latest_of(billed))
     if _EXPOSURE in wanted:
         given.append(outages.exposed_areas(tables, as_of))
     if with_risk and scores is not None:
@@ -109,19 +114,23 @@ def build_profiles(
     )
 
 
-def as_published(profiles: DataFrame, tables: Tables) -> dict[str, DataFrame]:
-    """What is published together, by name: the profiles, their ledger and their invoices' keys.
-
-    Profiles are filed by customer and the others by account, so a lookup reads few pages.
-    """
+def billing_tables(tables: Tables) -> dict[str, DataFrame]:
+    """The ledger of the invoices and their keys, by name, each filed by account."""
     invoices = tables.deliveries("fact_invoice")
     return {
-        PROFILES: profiles.sortWithinPartitions("customer_id"),
         BILLING_LEDGER: ledger.of(invoices).sortWithinPartitions("account_id"),
         BUILT_INVOICES: invoices.select(ledger.KEY).sortWithinPartitions("account_id"),
     }
 
 
+def as_published(profiles: DataFrame, tables: Tables) -> dict[str, DataFrame]:
+    """What is published together, by name: the profiles, their ledger and their invoices' keys.
+
+    Profiles are filed by customer and the others by account, so a lookup reads few pages.
+    """
+    return {PROFILES: profiles.sortWithinPartitions("customer_id")} | billing_tables(tables)
+
+
 def with_billing(
     profiles: DataFrame, published: DataFrame, built: DataFrame, streamed: DataFrame
 ) -> DataFrame:

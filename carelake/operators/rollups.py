@@ -77,12 +77,16 @@ def newest_invoice(*more: Column) -> Column:
     return F.max(F.struct(*fields, *more))
 
 
+def latest_of(invoices: DataFrame) -> DataFrame:
+    """Per account: the latest of these invoices."""
+    newest = invoices.groupBy("account_id").agg(newest_invoice().alias("newest"))
+    return newest.select("account_id", "newest.*").drop("last_period_end")
+
+
 @_per_account("fact_invoice")
 def latest_invoice(tables: Tables) -> DataFrame:
     """Per account: its latest invoice."""
-    invoices = tables.deliveries("fact_invoice")
-    newest = invoices.groupBy("account_id").agg(newest_invoice().alias("newest"))
-    return newest.select("account_id", "newest.*").drop("last_period_end")
+    return latest_of(tables.deliveries("fact_invoice"))
 
 
 @_per_account("fact_invoice")

@@ -18,6 +18,7 @@ from carelake.operators import churn_rules, console, offers, profile, rollups
 from carelake.plans.inputs import AS_OF, Source, output_warehouse
 from carelake.session import concurrently, literal_rows
 from carelake.sources.schemas import (
+    BILLING_LEDGER,
     CHURN_SCORES,
     NUMBER,
     PROFILES,
@@ -80,13 +81,18 @@ def _publish_with_profile(
 ) -> dict[str, DataFrame]:
     """Publish scores, recommendations and the profile on both together, and return them by name."""
     makers = {CHURN_SCORES: score, RECOMMENDATIONS: lambda: offers.recommendations(tables, as_of)}
+    billing = profile.billing_tables(tables)
+
+    def add(name: str) -> tuple[str, DataFrame]:
+        return name, staged.add(GOLD, name, makers[name]() if name in makers else billing[name])
+
     with warehouse.replacement() as staged:
-        scores, recommended = concurrently(
-            warehouse.spark, lambda name: staged.add(GOLD, name, makers[name]()), makers
+        made = dict(concurrently(warehouse.spark, add, [*makers, *billing]))
+        scores, recommended = made[CHURN_SCORES], made[RECOMMENDATIONS]
+        built = profile.build_profiles(
+            tables, as_of, scores=scores, recommendations=recommended, billed=made[BILLING_LEDGER]
         )
-        built = profile.build_profiles(tables, as_of, scores=scores, recommendations=recommended)
-        served = profile.as_published(built, tables)
-        concurrently(warehouse.spark, lambda name: staged.add(GOLD, name, served[name]), served)
+        staged.add(GOLD, PROFILES, profile.as_published(built, tables)[PROFILES])
     written = {CHURN_SCORES: scores, RECOMMENDATIONS: recommended, PROFILES: built}
     schemas = {(GOLD, name): rows.schema for name, rows in written.items()}
     return dict(zip(written, warehouse.read_all(schemas)))

@@ -108,7 +108,10 @@ class Tables:
             # A reading always has an account. Saying so here, as a join would, makes all uses of
             # the table within a query alike, so that they share one scan and one shuffle.
             owned = self._read(name).where(F.col("account_id").isNotNull())
-            return _narrowed(curate(owned, name), columns, where)
+            # Copies are rare, so looking for them before the shuffle only fills memory. Dealt by
+            # line, an account's readings also shrink to a few sums before any further shuffle.
+            by_line = owned.repartition("account_id", "circuit_id")
+            return _narrowed(curate(by_line, name), columns, where)
         identity = flat_schema(name).names[:2] if name in NESTED_TABLES else [spec.key]
         if not columns:
             return _narrowed(self.deliveries(name), columns, where).dropDuplicates(identity)

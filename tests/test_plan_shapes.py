@@ -116,3 +116,13 @@ def test_one_shuffle_drops_copies_and_clusters_a_gold_table(spark, awkward, name
 def test_readings_are_summed_per_account_before_they_meet_an_area(spark, awkward):
     plan = physical_plan(service.outage_aftermath(spark, awkward))
     assert re.search(r"keys=\[account_id#\d+, day#\d+\], functions=\[partial_sum\(uptime", plan)
+
+
+def test_a_scored_build_sorts_invoices_once_and_deals_readings_by_line(
+    spark, awkward, written_plans
+):
+    profiles.customer_360_scored(spark, awkward)
+    plans = "\n".join(written_plans)
+    assert len(re.findall(r"FileScan[^\n]*period_end#[^\n]*/fact_invoice.parquet", plans)) == 1
+    assert re.search(r"hashpartitioning\(account_id#\d+, circuit_id#\d+L, \d+\)", plans)
+    assert not re.search(r"Exchange[^\n]*uptime_pct", plans)
