@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from carelake.functions.text import non_empty, truthy
-from carelake.session import no_rows
+from carelake.session import no_rows, tasks_for, text_bytes
 from carelake.sources import files, split_csv
 from carelake.sources.schemas import FLAG, TEXT, flat_schema
 from carelake.sources.tables import Tables
@@ -21,6 +21,8 @@ log = logging.getLogger(__name__)
 
 # Most tools cannot split a file with line breaks inside values, so files are kept short.
 ROWS_PER_CSV_FILE = 1_000_000
+# A task sorts its records by table, and as fields they take several times the room of their text.
+PACKED_BYTES_PER_TASK = 16 << 20
 
 # RFC 4180 quoting, with nothing trimmed. Naming the line end keeps carriage returns in values.
 _DIALECT = {
@@ -126,13 +128,14 @@ class ParquetFolder(FlatFolder):
 class PackedCsvFiles:
     """CSV files that came as rows of a table, with their ``table_name`` and whole ``content``.
 
-    They are split into fields once, by all tasks together, and kept by table.
+    They are split into fields once, by as many tasks as their size calls for, and kept by table.
     """
 
     def __init__(self, packed: DataFrame):
         content = F.col("content")
         line_end = F.when(F.substring_index(content, "\n", 1).endswith("\r"), r"\r?\n\z")
-        split = packed.hint("rebalance").select(
+        tasks = tasks_for(packed.sparkSession, text_bytes(packed, "content"), PACKED_BYTES_PER_TASK)
+        split = packed.repartition(tasks, F.xxhash64(*packed.columns)).select(
             "table_name",
             line_end.otherwise(r"\n\z").alias("line_end"),
             F.regexp_extract_all(content, F.lit(_RECORD), 0).alias("records"),

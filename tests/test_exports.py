@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from carelake.plans import billing, exports, graph, reporting
+from carelake.sources import flat_files
 from carelake.sources.flat_files import CsvFolder, PackedCsvFiles
 from carelake.sources.landing import Landing
 from carelake.sources.schemas import CARE_TABLES, flat_schema
@@ -212,3 +213,13 @@ def test_the_offline_profile_reads_hand_made_files_by_their_headers(spark, tmp_p
         ("Lee", False, "High"),
         ("Lee", None, None),
     ]
+
+
+def test_packed_files_are_split_by_as_many_tasks_as_their_text_needs(spark, monkeypatch):
+    tasks = spark.sparkContext.defaultParallelism + 12
+    contents = [("dim_account", f"account_id\n{n:08}\n") for n in range(25 * tasks)]
+    monkeypatch.setattr(flat_files, "PACKED_BYTES_PER_TASK", 500)
+    packed = PackedCsvFiles(spark.createDataFrame(contents, ["table_name", "content"]))
+    accounts = packed.read("dim_account")
+    assert len(accounts.inputFiles()) == tasks
+    assert sorted(by_key(accounts, "account_id")) == [f"{n:08}" for n in range(25 * tasks)]
