@@ -151,6 +151,10 @@ def accounts_with(tables: Tables, *rollups: DataFrame) -> DataFrame:
 
     Account rollups all join on one partitioning, as do customer rollups on another. The two halves
     meet in a single join that tolerates a customer with very many accounts.
+
+    Whatever has a row per account or customer is merged, so that a task holds only its share and
+    can spill that. Left to itself, Spark broadcasts such a table while its compressed files look
+    small, and every task then holds all of it at some twenty times that size.
     """
     by_key = {"account_id": [], "customer_id": [], "geo_id": []}
     for rollup in rollups:
@@ -158,9 +162,9 @@ def accounts_with(tables: Tables, *rollups: DataFrame) -> DataFrame:
     accounts = tables.rows("dim_account").withColumnRenamed("status", "account_status")
     customers = tables.rows("dim_customer")
     for rollup in by_key["account_id"]:
-        accounts = accounts.join(rollup, "account_id", "left")
+        accounts = accounts.join(rollup.hint("merge"), "account_id", "left")
     for rollup in by_key["geo_id"]:
         customers = lookup(customers, rollup, "geo_id")
     for rollup in by_key["customer_id"]:
-        customers = customers.join(rollup, "customer_id", "left")
-    return with_defaults(lookup(accounts, customers, "customer_id", "inner"))
+        customers = customers.join(rollup.hint("merge"), "customer_id", "left")
+    return with_defaults(lookup(accounts, customers.hint("merge"), "customer_id", "inner"))

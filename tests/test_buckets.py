@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carelake.jobs import jobs
-from carelake.operators import profile, rollups
+from carelake.operators import offers, profile, rollups
 from carelake.plans import loading
 from carelake.plans.inputs import AS_OF
 from carelake.sources import buckets
@@ -139,3 +139,17 @@ def test_buckets_and_ranges_grow_in_number_with_the_rows(spark, tmp_path, monkey
     per_file = Counter(row[0] for row in stored.select(F.input_file_name()).collect())
     assert len(per_file) == wanted and per_file.total() == 50 * wanted
     assert max(per_file.values()) < 100
+
+
+@pytest.mark.parametrize("in_buckets", [True, False])
+def test_no_task_holds_all_accounts_or_customers_however_small_their_files(
+    spark, awkward, warehouse, tmp_path, in_buckets
+):
+    tables = warehouse.tables() if in_buckets else Landing(spark, awkward).tables()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        recommended = offers.recommendations(tables, AS_OF)
+        stored = Warehouse(spark, str(tmp_path)).publish(GOLD, "recommended", recommended)
+        profiles = profile.build_profiles(tables, AS_OF, recommendations=stored)
+        assert len(profiles.collect()) == len(specified("customer_360", awkward))
+    broadcast = re.findall(r"BroadcastHashJoin.*", physical_plan(profiles))
+    assert broadcast and all("geo_id" in join for join in broadcast)
